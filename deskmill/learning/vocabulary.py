@@ -1,0 +1,15 @@
+"""Choosing the words or labels that a model knows."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from deskmill.operators.ordering import take_first
+
+
+def commonest(rows: DataFrame, value: Column, size: int) -> pa.Table:
+    """The ``size`` commonest values with their ``count``, sorted by ``value``. Ties are settled the same way always."""
+    counts = rows.select(value.alias("value")).groupBy("value").count()
+    return take_first(counts, size, F.desc("count"), "value").toArrow().sort_by("value")
