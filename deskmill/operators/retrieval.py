@@ -43,9 +43,9 @@ def nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> Column:
     return find_cells("embedding")
 
 
-def embedding_key() -> Column:
+def _embedding_key() -> Column:
     """128 bits that stand for an ``embedding`` in shuffles and joins."""
-    return F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low"))
+    return F.concat_ws("-", F.hex(F.xxhash64("embedding")), F.hex(F.xxhash64(F.lit(1), "embedding")))
 
 
 def ranked_hits(found: DataFrame, *columns: str) -> DataFrame:
@@ -90,7 +90,7 @@ class VectorIndex:
         if self.size_bytes <= self._max_broadcast_bytes:
             return rows.withColumn("hits", self._search_in_place(top_k))
         # The rows are needed twice, and may have come out of a model.
-        rows = cut_lineage(rows.withColumn("_query", embedding_key()))
+        rows = cut_lineage(rows.withColumn("_query", _embedding_key()))
         queries = rows.where("embedding IS NOT NULL").select("_query", "embedding").distinct()
         found = attach(rows, self._search_in_tiles(queries, top_k), ["_query"])
         return found.withColumn("hits", F.coalesce("hits", no_hits)).drop("_query")
@@ -182,7 +182,7 @@ class VectorIndex:
             return pa.table({"_query": asking["_query"].take(best.query), "chunk_id": ids[best.vector], "score": best.score})
 
         asking, members = (side.groupBy("cell", "query_block", "vector_block") for side in self._tiles(queries, top_k))
-        schema = "_query struct<high: bigint, low: bigint>, chunk_id bigint, score double"
+        schema = "_query string, chunk_id bigint, score double"
         candidates = asking.cogroup(members).applyInArrow(search_tile, schema)
         best = top_per_key(candidates, ["_query"], [F.desc("score"), "chunk_id"], top_k)
         if len(self._carried) > 1:

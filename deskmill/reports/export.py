@@ -47,12 +47,12 @@ def with_file_outcomes(
     ``quality_score`` is null for a file that never reached the gate.
     """
     passed, fate = F.col("status") == "written", F.col("outcome")
-    judged = judge_files(files, rules).withColumn("problem", F.when(F.col("status") == "parse_error", file_problem()))
+    judged = judge_files(files, rules).withColumn("file_problem", F.when(F.col("status") == "parse_error", file_problem()))
     inputs = with_model_input(with_ticket_blocks(judged), settings)
     gated = with_gate(inputs, model, settings, where=passed)
     answered = with_qa(gated, model, settings, where=passed & F.col("quality_keep"))
     detail = (
-        F.when(fate == "parse_error", F.col("problem"))
+        F.when(fate == "parse_error", F.col("file_problem"))
         .when(fate == "filtered", F.array_join("rejection_reasons", ","))
         .when(fate == "gate_rejected", F.col("quality_reason"))
         .when(fate == "qa_failed", qa_failure())
