@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deskmill.functions.patterns import SQUEEZE_BLANK_LINES, Rewrite, java_regex, rewrite_each
-from deskmill.functions.text import fold, shorten, trim_long
+from deskmill.functions.text import let, shorten, trim_long
 
 # What marks a comment as written by the ticket system rather than by a person.
-_SYSTEM_AUTHOR = "system"
+_SYSTEM_AUTHOR = java_regex(r"(?i)^\s*system\s*$")
 _AUTO_CLOSE_PHRASE = "incident automatically closed"
 
 # The web form's code wrapper, of which the code stays, and the headers left over from mail replies.
@@ -43,7 +43,7 @@ def close_notes_kind(notes: Column) -> Column:
 
 def _human_text(entry: Column) -> Column:
     text = entry["text"]
-    noise = (fold(entry["created_by"]) == _SYSTEM_AUTHOR) | F.lower(text).contains(_AUTO_CLOSE_PHRASE)
+    noise = entry["created_by"].rlike(_SYSTEM_AUTHOR) | F.lower(text).contains(_AUTO_CLOSE_PHRASE)
     return F.when(noise, None).otherwise(trim_long(text))
 
 
@@ -58,6 +58,10 @@ def readable_thread(entries: Column) -> Column:
     return F.coalesce(F.reverse(F.filter(cleaned_texts(entries), lambda text: text != "")), F.array())
 
 
+def _progress(text: Column, count: Column, *, full: bool) -> Column:
+    return F.struct(text.alias("text"), count.alias("count"), F.lit(full).alias("full"))
+
+
 def fit_thread(texts: Column, budget: Column | int) -> Column:
     """Join as many of the texts as fit into ``budget``, as a struct of ``text`` and the number ``omitted``.
 
@@ -66,12 +70,15 @@ def fit_thread(texts: Column, budget: Column | int) -> Column:
     budget, count = F.lit(budget), F.size(texts)
 
     def take(taken: Column, text: Column) -> Column:
-        # A text that is turned away changes nothing, so all later ones are turned away as well.
+        def within(room: Column) -> Column:
+            longer = F.concat(taken["text"], shorten(text, room), F.lit(_JOINT))
+            with_text = _progress(longer, taken["count"] + 1, full=False)
+            without_text = _progress(taken["text"], taken["count"], full=True)
+            return F.when(room > _TOO_LITTLE_ROOM, with_text).otherwise(without_text)
+
         spent = F.length(taken["text"]) - taken["count"] * len(_JOINT)
-        room = budget - spent - F.when(taken["count"] < count - 1, _NOTE_RESERVE).otherwise(0)
-        longer = F.concat(taken["text"], shorten(text, room), F.lit(_JOINT))
-        with_text = F.struct(longer.alias("text"), (taken["count"] + 1).alias("count"))
-        return F.when(room > _TOO_LITTLE_ROOM, with_text).otherwise(taken)
+        reserve = F.when(taken["count"] < count - 1, _NOTE_RESERVE).otherwise(0)
+        return F.when(taken["full"], taken).otherwise(let(budget - spent - reserve, within))
 
     def finish(taken: Column) -> Column:
         omitted = count - taken["count"]
@@ -81,6 +88,6 @@ def fit_thread(texts: Column, budget: Column | int) -> Column:
 
     joined = F.array_join(texts, _JOINT)
     fits_easily = F.octet_length(joined) + (_NOTE_RESERVE + _TOO_LITTLE_ROOM) < budget
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("count"))
+    nothing = _progress(F.lit(""), F.lit(0), full=False)
     everything = F.struct(joined.alias("text"), F.lit(0).alias("omitted"))
     return F.when(fits_easily, everything).otherwise(F.aggregate(texts, nothing, take, finish))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,9 +60,10 @@ def non_blank(texts: Column) -> Column:
     return F.coalesce(F.array_remove(F.transform(texts, trim), ""), F.array())
 
 
-def count_items(items: Column) -> Column:
-    """The length of an array; a null array has none."""
-    return F.coalesce(F.array_size(items), F.lit(0))
+def names_where(tests: Mapping[str, Column]) -> Column:
+    """The non-empty names whose test holds, in the given order."""
+    marked = (F.when(test, name).otherwise("") for name, test in tests.items())
+    return F.array_remove(F.array(*marked).cast("array<string>"), "")
 
 
 def shorten(text: Column, budget: Column | int) -> Column:
@@ -72,12 +73,11 @@ def shorten(text: Column, budget: Column | int) -> Column:
     """
     budget, spaces = F.lit(budget), F.lit(WHITESPACE)
     always_kept = (budget * _MIN_KEPT_SHARE).cast("int") + 1
-    rest = F.regexp_extract(F.substring(text, always_kept + 1, budget - always_kept), _UP_TO_BEST_ENDING, 0)
-    return (
-        F.when((F.octet_length(text) <= budget) | (F.length(text) <= budget), text)
-        .when(rest != "", F.rtrim(F.concat(F.substring(text, 1, always_kept), rest), spaces))
-        .otherwise(F.concat(F.rtrim(F.substring(text, 1, budget), spaces), F.lit("...")))
-    )
+    rest = F.regexp_substr(F.substring(text, always_kept + 1, budget - always_kept), F.lit(_UP_TO_BEST_ENDING))
+    at_ending = F.rtrim(F.concat(F.substring(text, 1, always_kept), rest), spaces)
+    anywhere = F.concat(F.rtrim(F.substring(text, 1, budget), spaces), F.lit("..."))
+    fits = (F.octet_length(text) <= budget) | (F.length(text) <= budget)
+    return F.when(fits, text).otherwise(F.coalesce(at_ending, anywhere))
 
 
 def path_order(path: Column | str) -> Column:

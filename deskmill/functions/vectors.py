@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-SCORE_DECIMALS = 6
-# Score matrices are computed in strips of about this many entries, which keeps them near the CPU cache.
-_STRIP_ENTRIES = 1 << 20
-_MIN_STRIP_ROWS = 64
+# Score matrices are computed in strips of about this many entries, which bounds a task's memory.
+_STRIP_ENTRIES = 1 << 22
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -51,53 +48,15 @@ def sparse_product(
 
 def strips(height: int, width: int) -> Iterator[slice]:
     """Row ranges that cut a ``height`` by ``width`` matrix into pieces of bounded size."""
-    step = max(_MIN_STRIP_ROWS, _STRIP_ENTRIES // max(width, 1))
+    step = max(1, _STRIP_ENTRIES // max(width, 1))
     return (slice(start, start + step) for start in range(0, height, step))
 
 
-class Matches(NamedTuple):
-    """Pairs of a query and a vector, both as row numbers, with their scores."""
-
-    query: np.ndarray
-    vector: np.ndarray
-    score: np.ndarray
-
-    @classmethod
-    def best_of(cls, parts: list[Matches], ids: np.ndarray, count: int) -> Matches:
-        """Each query's ``count`` best pairs, in order of query, falling score and rising id."""
-        nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        query, vector, score = map(np.concatenate, zip(nothing, *parts))
-        order = np.lexsort((ids[vector], -score, query))
-        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        kept = order[place < count]
-        return cls(query[kept], vector[kept], score[kept])
-
-
-def closest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int) -> Matches:
-    """For every unit query the ``count`` unit vectors with the greatest rounded inner product; ties by lower id.
-
-    Single precision finds every pair that may be among the best, and only those are scored in double precision.
-    """
-    if not len(queries) or not len(vectors):
-        return Matches.best_of([], ids, count)
-    count = min(count, len(vectors))
-    doubt = 10.0**-SCORE_DECIMALS + 2 * vectors.shape[1] * float(np.finfo(np.float32).eps)
-    parts = []
-    for strip in strips(len(queries), len(vectors)):
-        rough = queries[strip] @ vectors.T
-        floor = np.partition(rough, -count, axis=1)[:, [-count]] - doubt
-        query, vector = np.divmod(np.flatnonzero(rough >= floor), len(vectors))
-        query += strip.start
-        score = np.einsum("ij,ij->i", queries[query], vectors[vector], dtype=np.float64)
-        parts.append(Matches(query, vector, score.round(SCORE_DECIMALS)))
-    return Matches.best_of(parts, ids, count)
-
-
 def closest_rows(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """For every point the numbers of the ``count`` centres with the greatest inner product, in no order."""
-    chosen = np.empty((len(points), min(count, len(centres))), np.int32)
+    count = min(count, len(centres))
+    chosen = np.empty((len(points), count), np.int32)
     for strip in strips(len(points), len(centres)):
         scores = points[strip] @ centres.T
-        width = chosen.shape[1]
-        chosen[strip] = scores.argmax(axis=1)[:, None] if width == 1 else scores.argpartition(-width)[:, -width:]
+        chosen[strip] = scores.argmax(axis=1)[:, None] if count == 1 else scores.argpartition(-count)[:, -count:]
     return chosen

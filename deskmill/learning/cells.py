@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.vectors import closest_rows, sparse_product, to_matrix, unit_rows
 from deskmill.models.encoders import Encoder
 from deskmill.operators.grounding import with_title_hits
+from deskmill.operators.ordering import draw
 from deskmill.operators.retrieval import MAX_BROADCAST_BYTES, Cells, VectorIndex, ranked_hits
 from deskmill.operators.totals import sum_over_batches
 from deskmill.session import cut_lineage
@@ -83,8 +84,7 @@ def fit_cells(chunks: DataFrame, cell_count: int | None = None, tolerance: float
     if cell_count * dimension * 8 > MAX_BROADCAST_BYTES:
         raise ValueError(f"{cell_count} centres are too many to broadcast; ask for fewer cells.")
 
-    lot = F.xxhash64("embedding")
-    seeds = points.where(F.pmod(lot, distinct) < 2 * cell_count + 100).orderBy(lot).limit(cell_count)
+    seeds = draw(points, cell_count, distinct, "embedding")
     anchors = unit_rows(to_matrix(seeds.toArrow()["embedding"].combine_chunks()).astype(np.float64))
     sums, sizes = _cell_totals(points, anchors)
     while True:
@@ -130,8 +130,9 @@ def with_approximate_hits(
     clustering = fit_cells(vectors, tolerance=_SEARCH_TOLERANCE)
     used = clustering.sizes > 0
     centres = clustering.anchors[used]
-    sample = titles.orderBy(F.xxhash64("record_id")).limit(_TRIAL_QUERIES)
-    measured = _probes_needed(encoder.with_embedding(sample, F.col("short_description")), vectors, centres, top_k, recall)
+    sample = draw(titles, _TRIAL_QUERIES, titles.count(), "record_id")
+    trial = encoder.with_embedding(sample, F.col("short_description"))
+    measured = _probes_needed(trial, vectors, centres, top_k, recall)
     # Even the smallest cells must add up to a full list of hits.
     for_full_lists = int(np.searchsorted(np.sort(clustering.sizes[used]).cumsum(), top_k)) + 1
     cells = Cells(centres, max(measured, for_full_lists))

@@ -46,13 +46,16 @@ def _constant(sql: str) -> PipelineModel:
 
 def fit_prescreen(judged: DataFrame) -> PipelineModel:
     """Learn the ``quality_keep`` of tickets by logistic regression. Without both decisions, it is a constant."""
-    training = cut_lineage(judged.select(_ticket_words().alias("words"), F.col("quality_keep").cast("double").alias("label")))
+    label = F.col("quality_keep").cast("double").alias("label")
+    training = cut_lineage(judged.select(_ticket_words().alias("words"), label))
     kept_share = training.agg(F.avg("label")).first()[0]
     vocabulary = commonest(training, F.explode("words"), _PRESCREEN_WORDS)["value"].to_pylist()
     if kept_share in (None, 0, 1) or not vocabulary:
         return _constant(f"double({0.5 if kept_share is None else kept_share}) AS keep_probability")
     features = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    regression = LogisticRegression(regParam=0.3, maxIter=15, tol=1e-4).fit(features.transform(training))
+    regression = LogisticRegression(regParam=0.3, maxIter=10, tol=1e-4).fit(features.transform(training))
+    # The training summary holds on to the session, which can't be sent to the tasks that apply the model.
+    regression._java_obj.setSummary(judged.sparkSession._jvm.scala.Option.empty())
     return PipelineModel([features, regression])
 
 
@@ -74,7 +77,8 @@ def fit_categories(categorized: DataFrame) -> PipelineModel:
     numbering = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip")
     training = numbering.transform(categorized.select("category", _words_and_title_words().alias("words")))
     bayes = NaiveBayes(smoothing=0.05).fit(features.transform(training))
-    return PipelineModel([features, bayes, IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)])
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
+    return PipelineModel([features, bayes, naming])
 
 
 def with_predicted_category(tickets: DataFrame, classifier: PipelineModel) -> DataFrame:

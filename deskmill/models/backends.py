@@ -25,6 +25,7 @@ STAND_IN = "stand-in"
 # The server can't handle this one request, for example because it is too long for the model.
 _REQUEST_REFUSED = (HTTPStatus.REQUEST_ENTITY_TOO_LARGE, HTTPStatus.BAD_REQUEST)
 _WORTH_WAITING = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS, *range(500, 600))
+_TOO_MANY_REFUSALS = 16
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ class ChatEndpoint:
     """A server with the common ``/v1/chat/completions`` interface. A batch is sent as concurrent requests.
 
     The key, if the server wants one, is read on the executors from the variable OPENAI_API_KEY. A request that
-    the server refuses has no reply. A server that stays away or denies access fails the task, so that an outage
-    isn't recorded as a verdict on the tickets.
+    the server refuses has no reply. A server that stays away, denies access or refuses everything fails the task,
+    so that an outage isn't recorded as a verdict on the tickets.
     """
 
     base_url: str
@@ -43,7 +44,10 @@ class ChatEndpoint:
 
     def __call__(self, requests: Sequence[Request]) -> list[str | None]:
         with ThreadPoolExecutor(len(requests)) as pool:
-            return list(pool.map(self._complete, requests))
+            replies = list(pool.map(self._complete, requests))
+        if len(replies) >= _TOO_MANY_REFUSALS and all(reply is None for reply in replies):
+            raise RuntimeError(f"{self.base_url} answered none of a whole batch; check the model and its token limits.")
+        return replies
 
     def _complete(self, request: Request) -> str | None:
         for pause in self.pauses_seconds:

@@ -15,6 +15,7 @@ from deskmill.session import cut_lineage
 
 # The order of calls in a log.
 CALL_ORDER = ("replied_at", "reply_id")
+_REPLY = ("reply_id", "generated_text")
 
 
 class Request(TypedDict):
@@ -33,6 +34,9 @@ Generate = Callable[[Sequence[Request]], Sequence[str | None]]
 class ChatModel(ABC):
     """Anything that can answer a request for each ticket."""
 
+    # False for a model whose answers don't depend on the request, which then needn't be built.
+    reads_requests = True
+
     @abstractmethod
     def answer(self, rows: DataFrame, stage: str, request: Column, where: Column | None = None) -> DataFrame:
         """Add ``generated_text``, ``replied`` and the call's ``reply_id``, if it has one.
@@ -86,14 +90,15 @@ class BatchedModel(ChatModel):
 class _ReplyTable(ChatModel):
     """Answers from a table with at most one reply for each source_path and stage."""
 
+    reads_requests = False
+
     def __init__(self, replies: DataFrame) -> None:
-        self._replies = replies.select("source_path", "stage", "reply_id", "generated_text")
+        self._replies = replies.select("source_path", "stage", *_REPLY)
 
     def answer(self, rows: DataFrame, stage: str, request: Column, where: Column | None = None) -> DataFrame:
         answered = attach(rows, self._replies.where(F.col("stage") == stage).drop("stage"), ["source_path"])
-        if where is not None:
-            answered = answered.withColumns({name: F.when(where, F.col(name)) for name in ("reply_id", "generated_text")})
-        return answered.withColumn("replied", F.col("reply_id").isNotNull())
+        reply_id, text = (F.col(name) if where is None else F.when(where, F.col(name)) for name in _REPLY)
+        return answered.withColumns({"reply_id": reply_id, "generated_text": text, "replied": reply_id.isNotNull()})
 
     def for_many_runs(self, *stages: str) -> ChatModel:
         return _ReplyTable(cut_lineage(self._replies.where(F.col("stage").isin(*stages))))

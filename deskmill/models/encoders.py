@@ -10,26 +10,28 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deskmill.functions.text import filled, trim
 from deskmill.functions.vectors import sparse_product, to_embeddings, to_matrix
 from deskmill.functions.words import find_words, words
 from deskmill.operators.keyed import attach
-from deskmill.session import cut_lineage
-
-MAX_BROADCAST_BYTES = 128 << 20
+from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage
 
 # A loaded encoder gives one row of numbers for each text of a batch.
 Encode = Callable[[Sequence[str]], np.ndarray]
 
 
 class Encoder(ABC):
-    """Anything that can embed texts. An index records its encoder's ``name`` and refuses to work with another."""
+    """Anything that can embed texts."""
 
     name: str
 
+    def fingerprint(self) -> str:
+        """Tells this encoder from others. An index records it and refuses to work with another."""
+        return self.name
+
     @abstractmethod
     def with_embedding(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the ``embedding`` of ``text``; null for a text that the encoder can't place, such as a blank one."""
@@ -41,8 +43,13 @@ class WordVectorEncoder(Encoder):
     A table that is measured to be small is broadcast; a larger one is joined word by word.
     """
 
-    def __init__(self, vectors: DataFrame, name: str = "word-vectors", max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self.name, self._vectors, self._max_broadcast_bytes = name, vectors, max_broadcast_bytes
+    name = "word-vectors"
+
+    def __init__(self, vectors: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+        self._vectors, self._max_broadcast_bytes = vectors, max_broadcast_bytes
+
+    def fingerprint(self) -> str:
+        return f"{self.name}-{self._facts.digest}"
 
     def with_embedding(self, rows: DataFrame, text: Column) -> DataFrame:
         if self._shared is None:
@@ -69,15 +76,17 @@ class WordVectorEncoder(Encoder):
         return self.with_embedding(rows, text).withColumn("known_words", count_known_words(text))
 
     @cached_property
-    def _size(self) -> tuple[int, int]:
-        """The table's bytes and its vectors' dimension."""
+    def _facts(self) -> Row:
         dimension = F.size("weights")
-        size, most = self._vectors.agg(F.sum(dimension * 8 + F.octet_length("word")), F.max(dimension)).first()
-        return size or 0, most or 0
+        return self._vectors.agg(
+            F.coalesce(F.sum(dimension * 8 + F.octet_length("word")), F.lit(0)).alias("size"),
+            F.max(dimension).alias("dimension"),
+            F.hex(F.bit_xor(F.xxhash64("word", "weights"))).alias("digest"),
+        ).first()
 
     @cached_property
     def _shared(self) -> Broadcast | None:
-        if self._size[0] > self._max_broadcast_bytes:
+        if self._facts.size > self._max_broadcast_bytes:
             return None
         table = self._vectors.toArrow()
         weights = np.asfortranarray(to_matrix(table["weights"].combine_chunks()), np.float64)
@@ -87,7 +96,7 @@ class WordVectorEncoder(Encoder):
         # The rows are needed twice, and may have come out of a model.
         rows = cut_lineage(rows.withColumn("_text", text)).withColumn("_key", F.unhex(F.sha2("_text", 256)))
         occurrences = rows.select("_key", "_text").distinct().select("_key", F.explode(words("_text")).alias("word"))
-        total = F.array(*(F.sum(F.col("weights")[axis]) for axis in range(self._size[1])))
+        total = F.array(*(F.sum(F.col("weights")[axis]) for axis in range(self._facts.dimension)))
         length = F.sqrt(F.aggregate("total", F.lit(0.0), lambda squares, value: squares + value * value))
         unit = F.when(F.col("length") > 0, F.transform("total", lambda value: value / F.col("length")))
         encoded = (

@@ -48,8 +48,8 @@ Rate the ticket below by how much a reader with the same problem would learn fro
 - technical depth, up to 20: it goes into settings, commands or causes;
 - reproducibility, up to 10: a stranger could repeat the steps.
 Give points only for what is written down. Paperwork and tickets without a stated fix belong below 50.
-{retired}Answer with only JSON: an object with "score" (a whole number from 0 to 100), "keep" (true from {threshold} points
-up) and "reason" (one short sentence, at most 200 characters).
+{retired}Answer with only JSON: an object with "score" (a whole number from 0 to 100), "keep" (true from
+{threshold} points up) and "reason" (one short sentence, at most 200 characters).
 
 """
 _RETIRED_NOTE = "These systems are out of service: {names}. Give at most 30 points if one of them is the subject.\n"
@@ -70,7 +70,7 @@ Stay faithful to the ticket: every step and command must come from it. You canno
 them out. Leave out personal data too: names, logins, e-mail addresses and personal folders.
 
 """
-_DOCS_LEAD_IN = "Documentation that may be related. Use it to understand the ticket, not as a source of further steps:\n"
+_DOCS_LEAD_IN = "Documentation that may be related. Use it to understand the ticket, but take no steps from it:\n"
 
 
 def prompt_context(settings: ModelSettings) -> Column:

@@ -19,10 +19,13 @@ def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_steps(rows: DataFrame, steps: Iterable[Step]) -> DataFrame:
-    """Add columns step by step, each step building on the earlier ones. Names that start with ``_`` are dropped."""
-    helpers = []
+def with_steps(rows: DataFrame, steps: Iterable[Step], drop: Iterable[str] = ()) -> DataFrame:
+    """Add columns step by step, each step building on the earlier ones.
+
+    Afterwards the added columns whose names start with ``_`` are dropped, and those in ``drop``.
+    """
+    spent = list(drop)
     for step in steps:
         rows = rows.withColumns(dict(step))
-        helpers += [name for name in step if name.startswith("_")]
-    return rows.drop(*helpers) if helpers else rows
+        spent += [name for name in step if name.startswith("_")]
+    return rows.drop(*spent) if spent else rows

@@ -52,6 +52,7 @@ def _problem(issue: Column, description: Column) -> Column:
 @cache
 def _head_steps() -> tuple[Step, ...]:
     notes = F.col("_notes")
+    is_useful = close_notes_kind(notes) == "useful"
     return (
         {
             "_metadata": _metadata_line(),
@@ -62,9 +63,7 @@ def _head_steps() -> tuple[Step, ...]:
         {
             "metadata_line": shorten(F.col("_metadata"), _budget("metadata")),
             "problem": _problem(F.col("_issue"), F.col("_description")),
-            "resolution": F.when(close_notes_kind(notes) == "useful", shorten(notes, _budget("resolution"))).otherwise(
-                ""
-            ),
+            "resolution": F.when(is_useful, shorten(notes, _budget("resolution"))).otherwise(""),
         },
     )
 

@@ -42,7 +42,23 @@ def number_rows(ordered: DataFrame, name: str) -> Numbered:
 
 
 def take_first(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:
-    """The first ``limit`` rows in the given order."""
+    """The first ``limit`` of narrow rows in the given order."""
     if limit <= _MAX_SINGLE_TASK_LIMIT:
         return rows.orderBy(*order).limit(limit)
     return number_rows(in_order(rows, *order), "_place").rows.where(F.col("_place") < limit).drop("_place")
+
+
+def filter_first(rows: DataFrame, limit: int, unique_key: Column) -> DataFrame:
+    """The ``limit`` rows with the lowest keys, for wide rows.
+
+    Only the keys are ranked. The last one taken then becomes a filter, which lets the scan skip the rest.
+    """
+    last = take_first(rows.select(unique_key.alias("key")), limit, "key").agg(F.max("key").alias("key"))
+    as_json = last.select(F.to_json(F.struct("key"))).first()[0]
+    return rows.where(unique_key <= F.from_json(F.lit(as_json), last.schema)["key"])
+
+
+def draw(rows: DataFrame, size: int, total: int, unique_key: str) -> DataFrame:
+    """A sample of ``size`` of the ``total`` rows. It is drawn by hash, so the same rows give the same sample."""
+    lot = F.xxhash64(unique_key)
+    return rows.where(F.pmod(lot, max(total, 1)) < 2 * size + 100).orderBy(lot).limit(size)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions import jsontext
 from deskmill.functions.patterns import java_regex
-from deskmill.functions.text import filled, non_blank, trim, trim_long
+from deskmill.functions.text import filled, names_where, non_blank, trim, trim_long
 from deskmill.models.prompts import GATE_SCHEMA, QA, QA_SCHEMA
 from deskmill.operators.columns import Step, with_pinned, with_steps
 from deskmill.session import prepare
@@ -37,8 +37,13 @@ def _with_reply(rows: DataFrame, fields: str) -> DataFrame:
     return with_pinned(rows, "_reply", F.try_variant_get(reply_object(), "$", f"struct<{fields}>"))
 
 
+def keeps(threshold: int) -> Column:
+    """Whether ``quality_score`` passes the gate. The model's own ``keep`` is ignored."""
+    return F.col("quality_score") >= threshold
+
+
 @cache
-def _score_steps() -> tuple[Step, ...]:
+def _score_steps(threshold: int) -> tuple[Step, ...]:
     stated, number, raw, parsed = map(F.col, ("_reply.score", "_number", "quality_raw", "quality_parsed"))
     as_number = F.when(
         jsontext.type_name(stated) == "string",
@@ -46,7 +51,9 @@ def _score_steps() -> tuple[Step, ...]:
     ).otherwise(stated.try_cast("double"))
     cut_off = ~parsed & raw.startswith("{")
     salvaged = filled(F.regexp_extract(raw, _SCORE_IN_BROKEN_JSON, 1)).cast("double")
-    score = F.least(F.greatest(F.when(cut_off, salvaged).otherwise(number), F.lit(_LOWEST_SCORE)), F.lit(_HIGHEST_SCORE))
+    # A missing score ends up as the lowest, since greatest skips nulls.
+    unclamped = F.when(cut_off, salvaged).otherwise(number)
+    score = F.least(F.greatest(unclamped, F.lit(_LOWEST_SCORE)), F.lit(_HIGHEST_SCORE))
     reason = (
         F.when(cut_off, "invalid_json_truncated")
         .when(~parsed, "invalid_json_from_llm")
@@ -61,22 +68,16 @@ def _score_steps() -> tuple[Step, ...]:
             "_reason": trim("_reply.reason"),
         },
         {"quality_score": score.cast("int")},
-        {"quality_reason": reason},
+        {"quality_reason": reason, "quality_keep": keeps(threshold)},
     )
 
 
-def with_keep_decision(scored: DataFrame, threshold: int) -> DataFrame:
-    """Add ``quality_keep``. The threshold decides; the model's own ``keep`` is ignored."""
-    return scored.withColumn("quality_keep", F.col("quality_score") >= threshold)
-
-
 def with_gate_scores(rows: DataFrame, threshold: int) -> DataFrame:
     """Read gate replies into the ``quality_…`` columns: score, keep, reason, raw, and whether an object parsed.
 
     Scores are cut to whole numbers from 0 to 100. A reply that ran out of tokens still gives its score.
     """
-    scored = with_steps(_with_reply(rows, "score: variant, reason: string"), _score_steps())
-    return with_keep_decision(scored.drop("_reply"), threshold)
+    return with_steps(_with_reply(rows, "score: variant, reason: string"), _score_steps(threshold), drop=["_reply"])
 
 
 @cache
@@ -92,7 +93,7 @@ def _qa_step() -> Step:
 def with_qa_fields(rows: DataFrame) -> DataFrame:
     """Read Q&A replies into the ``qa_…`` columns, none of which is ever null. Length limits aren't enforced."""
     replies = _with_reply(rows, "question: string, answer: string, summary: string, tags: array<string>")
-    return with_steps(replies, [_qa_step()]).drop("_reply")
+    return with_steps(replies, [_qa_step()], drop=["_reply"])
 
 
 def _satisfies(value: Column, rule: Mapping[str, Any]) -> Column:
@@ -118,10 +119,10 @@ def _satisfies(value: Column, rule: Mapping[str, Any]) -> Column:
 def _violations() -> Column:
     def broken_keys(schema: Mapping[str, Any]) -> Column:
         rules = schema["properties"].items()
-        return F.array(*(F.when(~_satisfies(F.col(f"_reply.{key}"), rule), key) for key, rule in rules))
+        return names_where({key: ~_satisfies(F.col(f"_reply.{key}"), rule) for key, rule in rules})
 
     by_stage = F.when(F.col("stage") == QA, broken_keys(QA_SCHEMA)).otherwise(broken_keys(GATE_SCHEMA))
-    return F.when(F.col("_reply").isNull(), F.array(F.lit("no_object"))).otherwise(F.array_compact(by_stage))
+    return F.when(F.col("_reply").isNull(), F.array(F.lit("no_object"))).otherwise(by_stage)
 
 
 def with_violations(calls: DataFrame) -> DataFrame:

@@ -16,12 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.vectors import Matches, closest, closest_rows, to_lists, to_matrix
+from deskmill.functions.nearest import NO_MATCHES, Block
+from deskmill.functions.vectors import closest_rows, to_lists, to_matrix
 from deskmill.operators.keyed import attach, top_per_key
-from deskmill.session import cut_lineage
+from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage, share
 
-MAX_BROADCAST_BYTES = 128 << 20
-TILE_BYTES = 8 << 20
+TILE_BYTES = 32 << 20
+_MAX_TASKS = 100_000
+_TILE = ("cell", "query_block", "vector_block")
 
 
 class Cells(NamedTuple):
@@ -31,7 +33,7 @@ class Cells(NamedTuple):
     probes: int
 
 
-def nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> Column:
+def _nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> Column:
     """The numbers of the ``count`` centres closest to the ``embedding`` of ``rows``; none for a null embedding."""
     shared = rows.sparkSession.sparkContext.broadcast(centres)
 
@@ -95,39 +97,18 @@ class VectorIndex:
         found = attach(rows, self._search_in_tiles(queries, top_k), ["_query"])
         return found.withColumn("hits", F.coalesce("hits", no_hits)).drop("_query")
 
-    def _broadcast(self, top_k: int) -> Broadcast:
-        """The index sorted by cell: carried columns, vectors, and where each cell starts."""
-        if top_k not in self._broadcasts:
-            table = self._chunks.toArrow().sort_by("chunk_id")
-            vectors = to_matrix(table["embedding"].combine_chunks())
-            # Among copies of a vector only the lowest ids can ever be returned.
-            copies = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
-            order = copies.argsort(kind="stable")
-            kept = np.concatenate([order[:top_k], order[top_k:][copies[order[top_k:]] != copies[order[:-top_k]]]])
-            centres = self._cells.centres if self._cells else vectors[:1]
-            cell = closest_rows(vectors[kept], centres).ravel()
-            kept, starts = kept[cell.argsort()], np.searchsorted(np.sort(cell), np.arange(len(centres) + 1))
-            carried = table.drop_columns("embedding").take(kept).combine_chunks().to_batches()[0]
-            shared = (carried, vectors[kept], centres, starts)
-            self._broadcasts[top_k] = self._chunks.sparkSession.sparkContext.broadcast(shared)
-        return self._broadcasts[top_k]
-
     def _search_in_place(self, top_k: int) -> Column:
-        shared, probes = self._broadcast(top_k), self._cells.probes if self._cells else 1
+        centres, probes = self._cells or (None, None)
+        if top_k not in self._broadcasts:
+            table = self._chunks.toArrow().sort_by("chunk_id").combine_chunks().to_batches()[0]
+            block = Block(to_matrix(table["embedding"]), top_k, centres)
+            self._broadcasts[top_k] = share(self._chunks.sparkSession, (block, table.drop_columns("embedding")))
+        shared = self._broadcasts[top_k]
 
         @F.arrow_udf(self._hits_type)
         def search_index(embeddings: pa.Array) -> pa.Array:
-            carried, vectors, centres, starts = shared.value
-            queries, ids = to_matrix(embeddings), carried["chunk_id"].to_numpy()
-            visits = closest_rows(queries, centres, probes)
-            by_cell = visits.ravel().argsort()
-            cells, firsts = np.unique(visits.ravel()[by_cell], return_index=True)
-            parts = []
-            for cell, visitors in zip(cells, np.split(by_cell // visits.shape[1], firsts[1:])):
-                members = slice(starts[cell], starts[cell + 1])
-                found = closest(queries[visitors], vectors[members], ids[members], top_k)
-                parts.append(Matches(visitors[found.query], found.vector + members.start, found.score))
-            best = Matches.best_of(parts, ids, top_k)
+            block, carried = shared.value
+            best = block.search(to_matrix(embeddings), probes)
             hits = carried.take(best.vector).append_column("score", pa.array(best.score)).to_struct_array()
             asking = np.flatnonzero(np.asarray(embeddings.is_valid()))
             return to_lists(hits, np.bincount(asking[best.query], minlength=len(embeddings)))
@@ -141,22 +122,27 @@ class VectorIndex:
         """
 
         def in_cells(rows: DataFrame, count: int) -> DataFrame:
-            cell = F.explode_outer(nearest_cells(rows, self._cells.centres, count)) if self._cells else F.lit(0)
+            cell = F.explode_outer(_nearest_cells(rows, self._cells.centres, count)) if self._cells else F.lit(0)
             return cut_lineage(rows.withColumn("cell", cell))
 
         vectors = top_per_key(self._chunks.select("chunk_id", "embedding"), ["embedding"], ["chunk_id"], top_k)
         vectors = in_cells(vectors.drop("rank"), 1)
         queries = in_cells(queries, self._cells.probes if self._cells else 1)
 
+        slots = queries.sparkSession.sparkContext.defaultParallelism
+        cell_count = len(self._cells.centres) if self._cells else 1
         blocks = F.ceil(F.sum(F.size("embedding") * 4) / self._tile_bytes)
+        # With few tiles, the queries are cut further so that every task slot gets one.
+        to_fill_slots = F.ceil(slots / cell_count / F.col("vector_blocks"))
         grid = cut_lineage(
             queries.groupBy("cell")
             .agg(blocks.alias("query_blocks"))
             .join(vectors.groupBy("cell").agg(blocks.alias("vector_blocks")), "cell")
+            .withColumn("query_blocks", F.greatest("query_blocks", to_fill_slots))
         )
         tile_count = grid.agg(F.sum(F.col("query_blocks") * F.col("vector_blocks"))).first()[0] or 1
-        cell_count = len(self._cells.centres) if self._cells else 1
-        tasks = max(queries.sparkSession.sparkContext.defaultParallelism, 2 * (tile_count - cell_count))
+        # Tiles fall into tasks by hash, so there are more tasks than tiles to keep them from piling up.
+        tasks = min(max(slots, 4 * (tile_count - cell_count)), _MAX_TASKS)
 
         def spread(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
             # The grid has one row for each centre, and the centres are broadcast themselves.
@@ -167,7 +153,7 @@ class VectorIndex:
                 key,
                 "embedding",
             )
-            return placed.repartition(tasks, "cell", "query_block", "vector_block")
+            return placed.repartition(tasks, *_TILE)
 
         return (
             spread(queries, "_query", "query_block", "vector_block"),
@@ -176,12 +162,13 @@ class VectorIndex:
 
     def _search_in_tiles(self, queries: DataFrame, top_k: int) -> DataFrame:
         def search_tile(asking: pa.Table, members: pa.Table) -> pa.Table:
-            ids = members["chunk_id"].to_numpy()
-            matrices = (to_matrix(side["embedding"].combine_chunks()) for side in (asking, members))
-            best = closest(*matrices, ids, top_k)
-            return pa.table({"_query": asking["_query"].take(best.query), "chunk_id": ids[best.vector], "score": best.score})
+            members = members.sort_by("chunk_id")
+            points, vectors = (to_matrix(side["embedding"].combine_chunks()) for side in (asking, members))
+            best = Block(vectors, top_k).search(points) if len(vectors) else NO_MATCHES
+            pairs = {"_query": asking["_query"].take(best.query), "chunk_id": members["chunk_id"].take(best.vector)}
+            return pa.table({**pairs, "score": best.score})
 
-        asking, members = (side.groupBy("cell", "query_block", "vector_block") for side in self._tiles(queries, top_k))
+        asking, members = (side.groupBy(*_TILE) for side in self._tiles(queries, top_k))
         schema = "_query string, chunk_id bigint, score double"
         candidates = asking.cogroup(members).applyInArrow(search_tile, schema)
         best = top_per_key(candidates, ["_query"], [F.desc("score"), "chunk_id"], top_k)

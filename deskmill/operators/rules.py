@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.patterns import java_regex
-from deskmill.functions.text import trim
+from deskmill.functions.text import names_where, trim
 from deskmill.settings import read_toml
 from deskmill.sources.tables import collect_if_few
 
@@ -109,7 +109,7 @@ def matches_pattern(value: Column, pattern: str) -> Column:
 @lru_cache(maxsize=64)
 def rejection_reasons(rules: RuleSet) -> Column:
     """The fields in which a ticket fails, in the order of ``RULE_FIELDS``; empty for a ticket that is kept."""
-    return F.array_compact(F.array(*(F.when(rules.fails(field), field) for field in RULE_FIELDS)))
+    return names_where({field: rules.fails(field) for field in RULE_FIELDS})
 
 
 @lru_cache(maxsize=64)

@@ -30,7 +30,7 @@ _FILTER_NAMES = {
 _ANYWHERE = "search_blob"
 _RESULT = ("search_id", "shard", "line_no", "incident_number", "short_description")
 
-MAX_INLINE_SEARCHES = 500
+MAX_INLINE_SEARCHES = 200
 _ANCHOR_CHARS = 4
 
 

@@ -33,6 +33,11 @@ def with_model_input(tickets: DataFrame, settings: ModelSettings = DEFAULT_SETTI
     return with_context(with_flat_fields(tickets), settings.context_max_chars).select(*wanted)
 
 
+def with_input_for(tickets: DataFrame, model: ChatModel, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """``with_model_input`` where only the model would read the context, which is left out if it doesn't."""
+    return with_model_input(tickets, settings) if model.reads_requests else with_flat_fields(tickets)
+
+
 def with_gate(
     inputs: DataFrame,
     model: ChatModel,

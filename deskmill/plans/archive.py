@@ -62,7 +62,7 @@ class TicketArchive:
 
     def tickets(self) -> DataFrame:
         """The stored tickets, ready for the model stages and identified by their sys_id."""
-        lines = self.read().select(F.col("sys_id").alias("record_id"), "source_path", F.col("ticket_json").alias("line"))
+        lines = self.read().select("sys_id", "source_path", "ticket_json").toDF("record_id", "source_path", "line")
         return with_ticket_blocks(parse_lines(lines)).drop("line", "document")
 
     def unidentified(self) -> DataFrame:

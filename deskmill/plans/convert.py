@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from deskmill.functions.text import path_order
 from deskmill.operators.export import TICKET_SUFFIX, convert_files, is_ticket_file, status_counts
-from deskmill.operators.ordering import take_first
+from deskmill.operators.ordering import filter_first
 from deskmill.operators.rules import RuleSet
 from deskmill.session import cached
 from deskmill.sinks.outputs import SHARD_SIZE, refuse_existing, refuse_nested, write_parquet, write_shards
@@ -106,4 +106,4 @@ def read_export(
         return read_tree(spark, export, TICKET_SUFFIX, recursive=recursive, limit=limit)
     files = export.where(is_ticket_file())
     files = files if recursive else files.where("NOT contains(path, '/')")
-    return files if limit is None else take_first(files, limit, path_order("path"))
+    return files if limit is None else filter_first(files, limit, path_order("path"))

@@ -10,7 +10,7 @@ from deskmill.models.chat import ChatModel
 from deskmill.models.prompts import GATE, QA
 from deskmill.operators.grounding import Documentation
 from deskmill.operators.keyed import newest_per_key
-from deskmill.operators.synthesis import outcome, with_gate, with_model_input, with_qa, with_redaction
+from deskmill.operators.synthesis import outcome, with_gate, with_input_for, with_qa, with_redaction
 from deskmill.operators.tickets import present, ticket_identity
 from deskmill.schemas import ACCEPTED, ACCEPTED_COLUMNS
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
@@ -40,7 +40,7 @@ class CurrentDataset:
         """Run the model stages on the records that can still decide something, and merge what comes of them."""
         identified = tickets.withColumn("sys_id", ticket_identity()).where("sys_id != ''")
         fresh = self._table.newer_than_stored(newest_per_key(identified, ["sys_id"], _ARRIVAL_ORDER), _ARRIVAL_ORDER)
-        gated = with_gate(with_model_input(fresh, self._settings), model, self._settings)
+        gated = with_gate(with_input_for(fresh, model, self._settings), model, self._settings)
         answered = with_qa(gated, model, self._settings, self._docs).withColumn("accepted", outcome() == "accepted")
         rows = present(answered, *ACCEPTED_COLUMNS, *_ARRIVAL_ORDER, "accepted")
         blanked = {name: F.when(F.col("accepted"), F.col(name)) for name in ACCEPTED_COLUMNS if name != "sys_id"}

@@ -16,6 +16,7 @@ from deskmill.operators.keyed import newest_per_key
 from deskmill.operators.ordering import Numbered, in_order, number_rows
 from deskmill.operators.pages import DEFAULT_CHUNKING, PAGE_SUFFIX, Chunking, chunk_pages, is_page
 from deskmill.schemas import CHUNK_COLUMNS, TABLES
+from deskmill.session import cut_lineage
 from deskmill.sinks.commits import KeyedTable
 from deskmill.sinks.outputs import refuse_existing
 from deskmill.sources.tables import read_parquet
@@ -37,7 +38,8 @@ class IndexReport:
 
 def read_pages(spark: SparkSession, docs: str | DataFrame) -> DataFrame:
     """The readable markdown pages of a folder, or of a table of files (path, content)."""
-    files = read_tree(spark, docs, PAGE_SUFFIX, errors="replace") if isinstance(docs, str) else docs
+    # Pages are sampled, sorted and counted; the checkpoint spares opening every small file each time.
+    files = cut_lineage(read_tree(spark, docs, PAGE_SUFFIX, errors="replace")) if isinstance(docs, str) else docs
     return files.where(is_page()).select("path", "content")
 
 
@@ -50,7 +52,9 @@ def embed_pages(pages: DataFrame, encoder: Encoder, chunking: Chunking = DEFAULT
 class DocsIndex:
     """The stored index. Every write is one commit, so a stopped job leaves the earlier index readable."""
 
-    def __init__(self, spark: SparkSession, folder: str, encoder: Encoder, chunking: Chunking = DEFAULT_CHUNKING):
+    def __init__(
+        self, spark: SparkSession, folder: str, encoder: Encoder, chunking: Chunking = DEFAULT_CHUNKING
+    ) -> None:
         self._spark, self._folder, self._encoder, self._chunking = spark, folder, encoder, chunking
         self._table = KeyedTable(spark, folder, _STORED, ["path"])
         self._encoder_checked = False
@@ -65,7 +69,7 @@ class DocsIndex:
         chunks, count = embed_pages(pages, self._encoder, self._chunking)
         if not count:
             raise ValueError("The documentation yields no chunk; check its root folder.")
-        self._table.replace_all(chunks.withColumn("encoder", F.lit(self._encoder.name)))
+        self._table.replace_all(chunks.withColumn("encoder", F.lit(self._encoder.fingerprint())))
         self._encoder_checked = True
         sizes = chunks.where("embedding IS NOT NULL").select(F.size("embedding")).first()
         report = IndexReport(pages.count(), count, sizes[0] if sizes else 0)
@@ -83,7 +87,7 @@ class DocsIndex:
         pages = fresh.withColumn("content", F.when(~F.col("is_deleted") & is_page(), F.col("content")))
         chunks = chunk_pages(pages, self._chunking, keep_empty=True).select(*CHUNK_COLUMNS, *_CHANGE_ORDER)
         embedded = self._encoder.with_embedding(chunks, F.col("text"))
-        self._table.upsert(embedded.withColumn("encoder", F.lit(self._encoder.name)))
+        self._table.upsert(embedded.withColumn("encoder", F.lit(self._encoder.fingerprint())))
 
     def stored_chunks(self) -> DataFrame:
         """The current chunks as stored. Those of changed pages have a ``change_id`` instead of a ``chunk_id``."""
@@ -99,8 +103,8 @@ class DocsIndex:
 
     def _check_encoder(self) -> None:
         stored = None if self._encoder_checked else self._table.read().select("encoder").first()
-        if stored and stored.encoder != self._encoder.name:
-            raise ValueError(f"{self._folder} was built with {stored.encoder!r}, not with {self._encoder.name!r}.")
+        if stored and stored.encoder != (given := self._encoder.fingerprint()):
+            raise ValueError(f"{self._folder} was built with the encoder {stored.encoder}, not with {given}.")
         self._encoder_checked = True
 
 
@@ -113,4 +117,5 @@ def load_documentation(spark: SparkSession, path: str | None, encoder: Encoder)
         LOG.warning("No documentation index%s; Q&A is written without documentation.", f" at {path}" if path else "")
         return None
     index = DocsIndex(spark, path, encoder)
-    return Documentation(index.chunks() if index.exists() else read_parquet(spark, path, TABLES["handbook_chunks"]), encoder)
+    chunks = index.chunks() if index.exists() else read_parquet(spark, path, TABLES["handbook_chunks"])
+    return Documentation(chunks, encoder)

@@ -38,12 +38,12 @@ def gate_with_retries(
     settled = F.col("quality_parsed")
     verdict = F.struct(F.col("gate_reply_id").alias("reply_id"), "quality_score", "quality_keep")
     for_next_time = F.struct("source_path", "ticket_context", F.col("quality_raw").alias("last_reply"))
-    kept = [settled.alias("settled"), F.when(settled, verdict).alias("verdict"), F.when(~settled, for_next_time).alias("open")]
+    kept = {"settled": settled, "verdict": F.when(settled, verdict), "open": F.when(~settled, for_next_time)}
 
     pending, finished = with_model_input(tickets, settings), []
     for attempt, answering in enumerate(model.attempts(GATE, max_attempts), start=1):
         # Saved, because both the result and the next attempt read it and the model must not be asked twice.
-        asked = cut_lineage(with_gate(pending, answering, settings).select("record_id", *kept))
+        asked = cut_lineage(with_gate(pending, answering, settings).withColumns(kept).select("record_id", *kept))
         done = asked if attempt == max_attempts else asked.where("settled")
         finished.append(done.select("record_id", F.lit(attempt).alias("attempts"), "settled", "verdict.*"))
         pending = asked.where("NOT settled").select("record_id", "open.*")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,9 +20,9 @@ from deskmill.locations import Location
 from deskmill.models.chat import ChatModel
 from deskmill.models.prompts import gate_request, qa_request
 from deskmill.operators.grounding import Documentation
-from deskmill.operators.ordering import take_first
+from deskmill.operators.ordering import filter_first
 from deskmill.operators.records import parse_lines, record_tickets
-from deskmill.operators.replies import with_keep_decision
+from deskmill.operators.replies import keeps
 from deskmill.operators.synthesis import (
     accepted_rows,
     outcome,
@@ -31,7 +32,7 @@ from deskmill.operators.synthesis import (
     with_qa,
     with_redaction,
 )
-from deskmill.schemas import ACCEPTED, FLAT_COLUMNS, QA_COLUMNS
+from deskmill.schemas import FLAT_COLUMNS, QA_COLUMNS
 from deskmill.session import scratch_folder
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.commits import CommitLog
@@ -67,6 +68,10 @@ def read_tickets(spark: SparkSession, shards: str | Sequence[str], *, recursive:
     return record_tickets(parse_lines(read_shard_lines(spark, shards, recursive=recursive)))
 
 
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(others.select("record_id"), "record_id", "left_anti")
+
+
 class SynthesisRun:
     """A run and its saved results. Without ``state``, they go to a new folder under spark.checkpoint.dir.
 
@@ -104,8 +109,11 @@ class SynthesisRun:
             refuse_nested(self._spark, [given, outputs.accepted, outputs.rejected])
         refuse_existing(self._spark, [outputs.accepted, outputs.rejected], outputs.overwrite)
         tickets = source if isinstance(source, DataFrame) else read_tickets(self._spark, shards, recursive=recursive)
+        tickets = tickets if limit is None else filter_first(tickets, limit, F.col("record_id"))
+        if self._gate_log.numbers() and not _without(self._gate_log.read(), tickets).isEmpty():
+            raise ValueError(f"{self.state} holds results about other tickets; this input needs its own state folder.")
         LOG.info("Saving model results in %s.", self.state)
-        self.gate(tickets if limit is None else take_first(tickets, limit, "record_id"))
+        self.gate(tickets)
         self.synthesize()
         return self.publish(outputs)
 
@@ -143,11 +151,11 @@ class SynthesisRun:
 
     def gate_results(self) -> DataFrame:
         """The saved scores, judged by the current threshold. ``commit`` numbers the saves from 1."""
-        return with_keep_decision(self._gate_log.read(), self._settings.threshold)
+        return self._gate_log.read().withColumn("quality_keep", keeps(self._settings.threshold))
 
     def qa_results(self) -> DataFrame:
         """The saved Q&A replies, failed ones included. ``commit`` numbers the saves from 1."""
-        return with_keep_decision(self._qa_log.read(), self._settings.threshold)
+        return self._qa_log.read().withColumn("quality_keep", keeps(self._settings.threshold))
 
     def outcomes(self) -> DataFrame:
         """Every record's gate results and ``outcome``, with its redacted question and answer if it was accepted."""
@@ -158,7 +166,7 @@ class SynthesisRun:
 
     def _complete(self, log: CommitLog, rows: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> None:
         if log.numbers():
-            rows = rows.join(log.read().select("record_id"), "record_id", "left_anti")
+            rows = _without(rows, log.read())
             if rows.isEmpty():
                 return
         for portion in self._portions(rows):
@@ -170,16 +178,24 @@ class SynthesisRun:
         if count == 1:
             yield rows
             return
-        folder, dealt = scratch_folder(self._spark, "portions"), rows.withColumn("portion", F.pmod(F.xxhash64("record_id"), count))
+        folder = scratch_folder(self._spark, "portions")
+        dealt = rows.withColumn("portion", F.pmod(F.xxhash64("record_id"), count))
         dealt.write.partitionBy("portion").parquet(folder)
         stored = self._spark.read.schema(dealt.schema).parquet(folder)
         yield from (stored.where(F.col("portion") == number).drop("portion") for number in range(count))
 
     def _publish(self, rows: DataFrame, folder: str, outputs: Outputs) -> int:
-        origin = (self.state, self._gate_log.last(), self._qa_log.last(), self._settings.threshold, outputs.redact_rejected)
-        stamp = Location(self._spark, f"{folder}/_PUBLISHED-{hashlib.sha256(repr(origin).encode()).hexdigest()[:16]}")
+        stamp = Location(self._spark, f"{folder}/_PUBLISHED-{self._edition(outputs)}")
         if stamp.exists():
-            return read_parquet(self._spark, folder, ACCEPTED).count()
+            return read_parquet(self._spark, folder, "source_path string").count()
         count = write_parquet(rows, folder, overwrite=outputs.overwrite)
         stamp.touch()
         return count
+
+    def _edition(self, outputs: Outputs) -> str:
+        """Stands for all that the outputs depend on. A state folder made anew at an old path has a new identity."""
+        identity = Location(self._spark, f"{self.state}/identity")
+        if not identity.names():
+            Location(self._spark, f"{self.state}/identity/{uuid.uuid4().hex}").touch()
+        saved = (identity.names(), self._gate_log.last(), self._qa_log.last())
+        return hashlib.sha256(repr((saved, self._settings.threshold, outputs.redact_rejected)).encode()).hexdigest()

@@ -12,7 +12,7 @@ from deskmill.models.encoders import WordVectorEncoder
 from deskmill.operators.grounding import Documentation
 from deskmill.operators.records import parse_lines
 from deskmill.operators.rules import RuleSet, load_rule_sets, pick_rule_set
-from deskmill.operators.synthesis import with_gate, with_model_input, with_qa
+from deskmill.operators.synthesis import with_gate, with_input_for, with_qa
 from deskmill.plans.index import DocsIndex, embed_pages, load_documentation, read_pages
 from deskmill.session import scratch_folder
 from deskmill.sources.shards import SHARD_SUFFIXES
@@ -76,7 +76,7 @@ class Desk:
     @cached_property
     def gated(self) -> DataFrame:
         """The tickets with the gate's verdicts."""
-        return with_gate(with_model_input(self.tickets), self.model)
+        return with_gate(with_input_for(self.tickets, self.model), self.model)
 
     @cached_property
     def answered(self) -> DataFrame:

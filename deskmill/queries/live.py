@@ -59,7 +59,7 @@ def live_quality_scoring(spark: SparkSession, tables: str) -> DataFrame:
 def live_qa_generation(spark: SparkSession, tables: str) -> DataFrame:
     """Have the configured model write redacted Q&A, grounded in the handbook, for the tickets the gate kept."""
     desk, settings = Desk(spark, tables), _chat_settings(spark)
-    kept = with_gate(with_model_input(desk.tickets, settings), desk.model, settings).where("quality_keep")
+    kept = with_model_input(with_gate(desk.tickets, desk.model, settings).where("quality_keep"), settings)
     answered = with_qa(kept, live_model(settings), settings, desk.handbook).withColumn("outcome", outcome())
     texts = ("qa_question", "qa_answer", "qa_summary", "qa_tags")
     written = present(with_redaction(answered), "record_id", "source_path", "outcome", *texts, "docs_chunks")

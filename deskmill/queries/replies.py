@@ -31,7 +31,7 @@ def gate_requests(spark: SparkSession, tables: str) -> DataFrame:
 def qa_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The chat request that asks the model for a Q&A record, grounded in the handbook, for each kept ticket."""
     desk = Desk(spark, tables)
-    kept = desk.gated.where("quality_keep")
+    kept = with_model_input(desk.gated.where("quality_keep"))
     grounded = with_docs_context(kept, desk.handbook, DEFAULT_SETTINGS.top_k, F.col("short_description"))
     return grounded.withColumn("request", qa_request(DEFAULT_SETTINGS)).select(
         "record_id",

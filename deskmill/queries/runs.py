@@ -115,7 +115,8 @@ def merge_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
 def retry_failed_replies(spark: SparkSession, tables: str) -> DataFrame:
     """Ask the gate up to four times about tickets with unusable replies, setting aside those that keep failing."""
     desk = Desk(spark, tables)
-    return gate_with_retries(desk.tickets, desk.model, desk.scratch("unsettled")).withColumnRenamed("attempts", "rounds")
+    results = gate_with_retries(desk.tickets, desk.model, desk.scratch("unsettled"))
+    return results.withColumnRenamed("attempts", "rounds")
 
 
 def inspect_run_outputs(spark: SparkSession, tables: str) -> DataFrame:

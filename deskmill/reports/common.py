@@ -27,7 +27,9 @@ def agreement(first: Column, second: Column, only_first: str, only_second: str)
     ]
 
 
-def with_all_keys(figures: DataFrame, keys: Iterable[tuple], schema: str, zeros: Iterable[str] | None = None) -> DataFrame:
+def with_all_keys(
+    figures: DataFrame, keys: Iterable[tuple], schema: str, zeros: Iterable[str] | None = None
+) -> DataFrame:
     """One row for each configured key, also where no data has it. ``zeros`` then are 0, by default all numbers."""
     wanted = literal_rows(figures.sparkSession, keys, schema)
     # The figures have at most one row for each of the configured keys.

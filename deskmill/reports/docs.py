@@ -47,7 +47,9 @@ def coverage_gaps(tickets: DataFrame, chunks: DataFrame, encoder: Encoder, weak_
     )
 
 
-def stale_groundings(accepted: DataFrame, before: DataFrame, after: DataFrame, encoder: Encoder, top_k: int) -> DataFrame:
+def stale_groundings(
+    accepted: DataFrame, before: DataFrame, after: DataFrame, encoder: Encoder, top_k: int
+) -> DataFrame:
     """The accepted records grounded in a chunk of ``before`` whose text is no longer on its page in ``after``."""
     digest = F.sha2("text", 256).alias("digest")
     surviving = after.select("path", digest, F.lit(True).alias("survives")).distinct()

@@ -11,7 +11,7 @@ from deskmill.functions.times import utc_date
 from deskmill.models.chat import ChatModel
 from deskmill.operators.export import export_tickets, file_problem, judge_files
 from deskmill.operators.rules import RuleSet
-from deskmill.operators.synthesis import outcome, qa_failure, with_gate, with_model_input, with_qa
+from deskmill.operators.synthesis import outcome, qa_failure, with_gate, with_input_for, with_qa
 from deskmill.operators.tickets import with_ticket_blocks
 from deskmill.reports.common import by_field
 from deskmill.schemas import TICKET_BLOCKS
@@ -47,8 +47,9 @@ def with_file_outcomes(
     ``quality_score`` is null for a file that never reached the gate.
     """
     passed, fate = F.col("status") == "written", F.col("outcome")
-    judged = judge_files(files, rules).withColumn("file_problem", F.when(F.col("status") == "parse_error", file_problem()))
-    inputs = with_model_input(with_ticket_blocks(judged), settings)
+    problem = F.when(F.col("status") == "parse_error", file_problem())
+    judged = judge_files(files, rules).withColumn("file_problem", problem)
+    inputs = with_input_for(with_ticket_blocks(judged), model, settings)
     gated = with_gate(inputs, model, settings, where=passed)
     answered = with_qa(gated, model, settings, where=passed & F.col("quality_keep"))
     detail = (

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.times import utc_date
-from deskmill.models.chat import CALL_ORDER, ChatModel
+from deskmill.models.chat import CALL_ORDER, ChatModel, RecordedModel
 from deskmill.models.prompts import GATE, GATE_TRIAL
 from deskmill.operators.replies import each_call_once, reply_object, with_gate_scores
-from deskmill.operators.synthesis import qa_failure, with_gate, with_model_input, with_qa
+from deskmill.operators.synthesis import qa_failure, with_gate, with_qa
 from deskmill.reports.common import agreement, by_field, with_all_keys
 from deskmill.session import prepare
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
@@ -38,26 +38,28 @@ def threshold_sweep(
         F.count("*").alias("records"), F.count_if(qa_failure().isNull()).alias("usable")
     )
     keeps, records = (F.col("quality_score") >= F.col("threshold")).cast("int"), F.col("records")
+    kept = F.sum(keeps * records)
     figures = (
         histogram.withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .groupBy("threshold")
         .agg(
-            F.sum(keeps * records).alias("kept"),
+            kept.alias("kept"),
             F.sum((1 - keeps) * records).alias("rejected"),
             F.sum(keeps * F.col("usable")).alias("accepted"),
-            F.try_divide(F.sum(keeps * records * F.col("quality_score")), F.sum(keeps * records)).alias("mean_kept_score"),
+            F.try_divide(F.sum(keeps * records * F.col("quality_score")), kept).alias("mean_kept_score"),
         )
     )
     return with_all_keys(figures, zip(thresholds), "threshold int", zeros=["kept", "rejected", "accepted"])
 
 
-def compare_prompts(tickets: DataFrame, recorded: ChatModel, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def compare_prompts(
+    tickets: DataFrame, recorded: RecordedModel, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per category, how the recorded trial prompt shifts scores and decisions, over tickets that both answered."""
-    current = with_gate(with_model_input(tickets, settings), recorded, settings).where("gate_replied")
+    current = with_gate(tickets, recorded, settings).where("gate_replied")
     verdicts = current.select(
         by_field("category"),
         "source_path",
-        "ticket_context",
         F.col("quality_score").alias("gate_score"),
         F.col("quality_keep").alias("gate_keep"),
     )

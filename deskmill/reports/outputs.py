@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,17 @@ from deskmill.operators.ordering import in_order, number_rows
 from deskmill.operators.records import with_embedded_ticket
 from deskmill.operators.synthesis import REDACTED_COLUMNS
 from deskmill.reports.common import with_all_keys
-from deskmill.sources.tables import literal_rows, read_parquet
-
-QA_VIEW = ("incident_number", "short_description", "qa_question", "qa_answer", "qa_summary", "qa_tags", "quality_reason")
+from deskmill.sources.tables import read_parquet
+
+QA_VIEW = (
+    "incident_number",
+    "short_description",
+    "qa_question",
+    "qa_answer",
+    "qa_summary",
+    "qa_tags",
+    "quality_reason",
+)
 # The columns of each output that hold free text.
 _AUDITED = {"accepted": (*REDACTED_COLUMNS, "qa_tags"), "rejected": ("quality_reason", "quality_raw")}
 
@@ -34,14 +43,22 @@ def row_at(rows: DataFrame, index: int) -> DataFrame:
 
 def inspect_outputs(spark: SparkSession, accepted: str, rejected: str) -> DataFrame:
     """Size, columns and first paths of both output folders, and their total. Fails if one is missing."""
-    facts = []
-    for name, folder in (("accepted", accepted), ("rejected", rejected)):
-        rows = read_parquet(spark, folder)
-        first_paths = [path for (path,) in focused_view(rows, ["source_path"]).collect()]
-        facts.append((name, rows.count(), rows.columns, first_paths))
-    facts.append(("total", sum(count for _, count, _, _ in facts), [], []))
-    schema = "output string, row_count bigint, column_names array<string>, first_paths array<string>"
-    return literal_rows(spark, facts, schema)
+    folders = {"accepted": read_parquet(spark, accepted), "rejected": read_parquet(spark, rejected)}
+    parts = []
+    for name, rows in folders.items():
+        size = rows.agg(F.count("*").alias("row_count"))
+        parts.append(size.withColumn("output", F.explode(F.lit([name, "total"]))))
+        parts.append(focused_view(rows, ["source_path"]).withColumn("output", F.lit(name)))
+    names = (F.when(F.col("output") == name, F.lit(rows.columns)) for name, rows in folders.items())
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("output")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.coalesce(*names, F.array()).alias("column_names"),
+            F.sort_array(F.collect_list("source_path")).alias("first_paths"),
+        )
+    )
 
 
 def _free_texts(rows: DataFrame, output: str) -> DataFrame:
@@ -54,7 +71,8 @@ def _free_texts(rows: DataFrame, output: str) -> DataFrame:
 def pii_audit(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per output and column of free text, the values ``checked``, those ``flagged``, and what was found in them."""
     texts = _free_texts(accepted, "accepted").unionByName(_free_texts(rejected, "rejected"))
-    counted = texts.withColumn("redacted", redact("text")).withColumns(replacement_counts(F.col("text"), F.col("redacted")))
+    counts = replacement_counts(F.col("text"), F.col("redacted"))
+    counted = texts.withColumn("redacted", redact("text")).withColumns(counts)
     figures = counted.groupBy("output", "column_name").agg(
         F.count("*").alias("checked"),
         F.count_if(F.greatest(*PLACEHOLDERS) > 0).alias("flagged"),
@@ -67,9 +85,13 @@ def pii_audit(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
 def top_tags(accepted: DataFrame, count: int = 10) -> DataFrame:
     """The commonest tags of each category, with the number and the ``share`` of its rows that have them."""
     # Every row also gets a null tag, which counts the category's rows in the same pass and ranks first.
-    tags = F.array_append(F.array_distinct(F.transform("qa_tags", lambda tag: F.lower(tag))), F.lit(None).cast("string"))
-    counts = accepted.select(F.lower("category").alias("category"), F.explode(tags).alias("tag")).groupBy("category", "tag").count()
-    ranked = top_per_key(counts, ["category"], [F.desc("count"), F.asc_nulls_first("tag")], count + 1)
-    share = F.col("count") / F.max("count").over(Window.partitionBy("category"))
-    figures = ranked.select("category", (F.col("rank") - 1).alias("rank"), "tag", F.col("count").alias("qa_rows"), share.alias("share"))
-    return figures.where("rank > 0")
+    own_tags = F.array_distinct(F.transform("qa_tags", lambda tag: F.lower(tag)))
+    tags = F.explode(F.array_append(own_tags, F.lit(None).cast("string")))
+    tagged = accepted.select(F.lower("category").alias("category"), tags.alias("tag"))
+    counts = tagged.groupBy("category", "tag").agg(F.count("*").alias("qa_rows"))
+    share = F.col("qa_rows") / F.max("qa_rows").over(Window.partitionBy("category"))
+    return (
+        top_per_key(counts, ["category"], [F.desc("qa_rows"), F.asc_nulls_first("tag")], count + 1)
+        .select("category", (F.col("rank") - 1).alias("rank"), "tag", "qa_rows", share.alias("share"))
+        .where("rank > 0")
+    )

@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.text import trim
+from deskmill.functions.text import names_where, trim
 from deskmill.operators.keyed import top_per_key
 from deskmill.operators.rules import RULE_FIELDS, RuleSet, matches_pattern, passes, rejection_reasons
 from deskmill.reports.common import agreement, by_field, with_all_keys
@@ -48,11 +48,12 @@ def compare_with(tickets: DataFrame, rule_sets: Mapping[str, RuleSet], current:
 
 def pattern_hits(tickets: DataFrame, rule_sets: Mapping[str, RuleSet], examples: int = 3) -> DataFrame:
     """Per title pattern, the tickets ``matched`` and their commonest titles. Shows dead and over-broad patterns."""
-    owned = [(name, pattern) for name, rules in rule_sets.items() for pattern in rules.values("short_description", "pattern")]
-    tests = (F.when(matches_pattern(F.col("title"), pattern), pattern) for pattern in sorted({p for _, p in owned}))
+    patterns = {name: rules.values("short_description", "pattern") for name, rules in rule_sets.items()}
+    owned = [(name, pattern) for name in patterns for pattern in patterns[name]]
+    tests = {pattern: matches_pattern(F.col("title"), pattern) for _, pattern in owned}
     titles = (
         tickets.select(trim("incident_fields.short_description").alias("title"))
-        .withColumn("pattern", F.explode(F.array_compact(F.array(*tests).cast("array<string>"))))
+        .withColumn("pattern", F.explode(names_where(tests)))
         .groupBy("pattern", "title")
         .count()
     )

@@ -23,11 +23,8 @@ def distinct_counts(tickets: DataFrame) -> DataFrame:
         "requesters": fold("incident_fields.sys_created_by"),
         "titles": fold("incident_fields.short_description"),
     }
-    sketches = (
-        tickets.withColumns(values)
-        .groupBy(by_field("category"))
-        .agg(F.count("*").alias("records"), *(F.hll_sketch_agg(filled(F.col(name)), _SKETCH_BITS).alias(name) for name in values))
-    )
+    sketched = (F.hll_sketch_agg(filled(F.col(name)), _SKETCH_BITS).alias(name) for name in values)
+    sketches = tickets.withColumns(values).groupBy(by_field("category")).agg(F.count("*").alias("records"), *sketched)
     overall = sketches.agg(
         F.lit("").alias("category"),
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# Data is broadcast only after it has been measured to be no larger than this.
+MAX_BROADCAST_BYTES = 128 << 20
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, spark-submit decides where it runs."""
@@ -29,8 +34,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     tuning = {
         # Split a hot join key even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Compressed text takes much work per byte, so even a small file is worth several tasks.
+        # Compressed text takes much work per byte, so even a small file or shuffle is worth several tasks.
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Two scans of the same files must split them alike, also while executors come and go.
         "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
     }
@@ -72,3 +78,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+class _WithCode:
+    """Unpickles as the wrapped value, bringing along the classes of this package that it is made of."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of checked size. Unlike a plain broadcast, it may hold objects of this package."""
+    return spark.sparkContext.broadcast(_WithCode(value))

@@ -78,10 +78,6 @@ class KeyedTable:
         """How often the table has been written; 0 if it doesn't exist."""
         return max(self._snapshots.last(), self._changes.last())
 
-    def has_changes(self) -> bool:
-        """Whether it was updated since its last snapshot."""
-        return self._changes.last() > self._snapshots.last()
-
     def read(self) -> DataFrame:
         """The current rows. Later updates don't affect the returned DataFrame."""
         base = self._snapshots.last()

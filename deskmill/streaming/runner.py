@@ -16,6 +16,7 @@ from deskmill.operators.export import TICKET_SUFFIX
 from deskmill.schemas import TABLES
 from deskmill.session import prepare, scratch_folder
 from deskmill.sinks.commits import CommitLog, KeyedTable
+from deskmill.sources.tables import read_parquet
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -93,8 +94,9 @@ def arriving_ticket_files(spark: SparkSession, root: str, files_per_batch: int =
 
     As in any file stream, a file must appear whole; empty ones and names that start with . or _ are passed over.
     """
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{TICKET_SUFFIX}", "maxFilesPerTrigger": files_per_batch}
-    files = prepare(spark).readStream.options(**options).text(literal_glob(root), wholetext=True)
+    reader = prepare(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
+    names = f"*{TICKET_SUFFIX}"
+    files = reader.text(literal_glob(root), wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
     prefix = Location(spark, root).absolute().rstrip("/") + "/"
     return files.select(
         F.substr(readable_path("_metadata.file_path"), F.lit(len(prefix) + 1)).alias("path"),
@@ -106,12 +108,14 @@ def arriving_ticket_files(spark: SparkSession, root: str, files_per_batch: int =
 def replayed_rows(spark: SparkSession, path: str, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, for backfills and rehearsals.
 
-    A table of enough files is streamed where it lies. Otherwise it is first dealt into several files.
+    A table of enough files is streamed where it lies. Otherwise it is first copied into several files.
     """
-    files = Location(spark, f"{literal_glob(path)}/*.parquet").count_matches()
-    if files < batches:
-        landing, files = scratch_folder(spark, table), batches
-        stored = prepare(spark).read.schema(TABLES[table]).parquet(literal_glob(path))
-        stored.repartition(files, stored.columns[0]).write.parquet(landing)
-        path = landing
-    return arriving_rows(spark, path, table, math.ceil(files / batches))
+    if _count_parquet_files(spark, path) < batches:
+        stored, path = read_parquet(spark, path, TABLES[table]), scratch_folder(spark, table)
+        rows_per_file = math.ceil(stored.count() / batches / max(1, stored.rdd.getNumPartitions()))
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    return arriving_rows(spark, path, table, math.ceil(_count_parquet_files(spark, path) / batches))
+
+
+def _count_parquet_files(spark: SparkSession, folder: str) -> int:
+    return Location(spark, f"{literal_glob(folder)}/*.parquet").count_matches()

@@ -73,7 +73,8 @@ class BruteDesk:
             rules = [rule for rule in self.rule_sets.get(rule_set, []) if rule["field_name"] == name]
             given = grouped(rules, lambda rule: tidy(rule["rule_value"]) and rule["kind"])
             allowed, denied, patterns, minimums = (
-                [tidy(rule["rule_value"]) for rule in given.get(kind, [])] for kind in ("allow", "deny", "pattern", "min")
+                [tidy(rule["rule_value"]) for rule in given.get(kind, [])]
+                for kind in ("allow", "deny", "pattern", "min")
             )
             allowed = ["closed", "resolved"] if name == "state" and not rules else allowed
             value = field(ticket, name)
@@ -138,7 +139,8 @@ class BruteDesk:
         return {row["word"]: np.array(row["weights"]) for row in self.table("word_vectors")}
 
     def known_vectors(self, content):
-        return [self._weights[word] for word in re.findall("[a-z0-9]+", (content or "").lower()) if word in self._weights]
+        words = re.findall("[a-z0-9]+", (content or "").lower())
+        return [self._weights[word] for word in words if word in self._weights]
 
     def embed(self, content):
         total = sum(self.known_vectors(content))
@@ -162,7 +164,8 @@ class BruteDesk:
         for change in sorted(self.table("doc_changes"), key=lambda row: (row["changed_at"], row["change_id"])):
             tree[change["path"]] = (None if change["is_deleted"] else change["content"], change["change_id"])
         pages = ((text.page(path, content), change) for path, (content, change) in tree.items())
-        return [(*chunk, self.embed(chunk[-1]), change) for page, change in pages if page for chunk in text.chunks(*page)]
+        chunks = ((chunk, change) for page, change in pages if page for chunk in text.chunks(*page))
+        return [(*chunk, self.embed(chunk[-1]), change) for chunk, change in chunks]
 
     def searcher(self, chunks):
         """Gives a ticket's three best (chunk, score) by scoring every chunk."""

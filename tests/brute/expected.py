@@ -13,6 +13,8 @@ from tests.brute import text
 from tests.brute.desk import RULE_FIELDS, SUMMARY_FIELDS, flat, grouped
 from tests.brute.text import THREADS, dig, field, first_of, items, tidy
 
+_FREE_TEXT = ("short_description", "description", "close_notes")
+
 
 def _mean(values):
     return fmean(values) if values else None
@@ -127,7 +129,8 @@ def upsert_ticket_archive(desk):
         updated, is_file, _, ticket = max(rivals, key=lambda copy: copy[:3])
         change = "inserted" if all(copy[1] for copy in rivals) else ("unchanged", "updated")[is_file]
         if identity:
-            yield identity, ("archive", "export")[is_file], ticket["source_path"], field(ticket, "state"), updated, change
+            origin = "export" if is_file else "archive"
+            yield identity, origin, ticket["source_path"], field(ticket, "state"), updated, change
 
 
 def rule_rejection_reasons(desk):
@@ -143,7 +146,8 @@ def rule_hit_counts(desk):
 
 def compare_rule_sets(desk):
     for rule_set, (category, tickets) in product(desk.rule_sets, _by_field(desk.tickets)):
-        total, both, gained, lost, _ = _agreement([(not desk.reasons(t, rule_set), not desk.reasons(t)) for t in tickets])
+        decisions = [(not desk.reasons(ticket, rule_set), not desk.reasons(ticket)) for ticket in tickets]
+        total, both, gained, lost, _ = _agreement(decisions)
         yield rule_set, category, total, both + gained, gained, lost
 
 
@@ -195,7 +199,7 @@ def build_ticket_context(desk):
 
 
 def redact_ticket_text(desk):
-    for ticket, name in product(desk.tickets, ("short_description", "description", "close_notes")):
+    for ticket, name in product(desk.tickets, _FREE_TEXT):
         yield ticket["record_id"], name, *text.redaction(field(ticket, name))
 
 
@@ -228,7 +232,8 @@ def canonical_ticket_json(desk):
 
 
 def ticket_raw_view(desk):
-    return [(*place, json.dumps(record, sort_keys=True, indent=2, ensure_ascii=False)) for *place, record in desk.records]
+    for *place, record in desk.records:
+        yield *place, json.dumps(record, sort_keys=True, indent=2, ensure_ascii=False)
 
 
 def _search_fields(record):
@@ -278,7 +283,7 @@ def ticket_details(desk):
     ).split()
     for *place, record in desk.records:
         facts = [f"{key}: {value}" for key in keys if (value := first_of(record, key, f"incident_fields.{key}"))]
-        long = (first_of(record, f"incident_fields.{n}", n) for n in ("short_description", "description", "close_notes"))
+        long = (first_of(record, f"incident_fields.{n}", n) for n in _FREE_TEXT)
         threads = ([tidy(dig(entry, "text")) for entry in items(dig(record, f"discussions.{n}"))] for n in THREADS)
         yield *place, facts, *map(tidy, long), *("\n\n".join(filter(None, thread)) for thread in threads)
 
@@ -297,7 +302,8 @@ def unpack_embedded_tickets(desk):
             continue
         given = tidy(record["original_ticket_json"])
         value = text.strict_json(given)
-        kind = "missing" if not given else "raw" if value is text.BROKEN else "object" if type(value) is dict else "value"
+        parsed_kind = "object" if type(value) is dict else "value"
+        kind = "missing" if not given else "raw" if value is text.BROKEN else parsed_kind
         ticket = {"missing": {}, "raw": {"_raw": given}, "object": value, "value": {"_value": value}}[kind]
         yield *place, kind, sorted(ticket), field(ticket, "number"), json.dumps(ticket) if given else None
 
@@ -406,7 +412,8 @@ def live_quality_scoring(desk):
 def replay_model_replies(desk):
     for ticket, stage in product(desk.tickets, ("gate", "qa")):
         calls = desk.calls_about(ticket, stage)
-        yield ticket["record_id"], stage, len(calls), calls[-1]["reply_id"] if calls else None, desk.reply(ticket, stage)
+        reply_id = calls[-1]["reply_id"] if calls else None
+        yield ticket["record_id"], stage, len(calls), reply_id, desk.reply(ticket, stage)
 
 
 def stream_latest_replies(desk):
@@ -565,7 +572,8 @@ def synthesis_counts(desk):
 def inspect_run_outputs(desk):
     accepted, rejected = (sorted(row[0] for row in rows(desk.tickets)) for rows in (desk.accepted, desk.rejected))
     written = ["qa_question", "qa_answer", "qa_summary", "qa_tags", "quality_reason"]
-    yield "accepted", len(accepted), ["source_path", "incident_number", "sys_id", *SUMMARY_FIELDS, *written], accepted[:3]
+    columns = ["source_path", "incident_number", "sys_id", *SUMMARY_FIELDS, *written]
+    yield "accepted", len(accepted), columns, accepted[:3]
     yield "rejected", len(rejected), ["source_path", "quality_score", "quality_reason", "quality_raw"], rejected[:3]
     yield "total", len(accepted + rejected), [], []
 

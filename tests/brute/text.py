@@ -16,7 +16,9 @@ def dig(value, path):
 
 
 def as_text(value):
-    return value if value is None or type(value) is str else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if value is None or type(value) is str:
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def tidy(value):

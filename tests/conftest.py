@@ -12,6 +12,7 @@ from deskmill.queries.catalog import all_queries
 from deskmill.session import build_session
 from tests.brute.desk import BruteDesk
 from tests.made_up import write_made_up_tables
+from tests.support import Witness
 
 MADE_UP = "made-up"
 
@@ -28,7 +29,11 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     # Far from UTC on purpose: no result may depend on the session's time zone.
@@ -65,6 +70,11 @@ def result(spark, tables):
     return cache(lambda name: all_queries()[name](spark, tables).toArrow().to_pylist())
 
 
+@pytest.fixture
+def witness(tmp_path):
+    return Witness(tmp_path)
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session settings for one test."""

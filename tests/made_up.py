@@ -20,10 +20,10 @@ HOT_PATH = "probe/hot.json"
 PROSE = [
     None,
     "",
-    " \x1c　\n",
-    "Write to ann.example+x@mail.example.org or é́@x.example. Ask Doe, Jane (jdoe), or Roe-Poe, Al.",
+    " \x1c\u3000\n",
+    "Write to ann.example+x@mail.example.org or é\u0301@x.example. Ask Doe, Jane (jdoe), or Roe-Poe, Al.",
     "See /global/homes/a/änn²/x and /pscratch/b/bob_1. Éva, Doe and 𝐀Doe, Jane stay. [NAME] and [EMAIL] were here.",
-    "[CODE] <pre><code>\x1f ls -l \n</code></pre> [/code]\n\n\n\nReply From: x@example.org\r\nkept line",
+    "[CODE] <pre><code>\x1f ls -l \n</code></pre>\u00a0[/code]\n\n\n\nReply From: x@example.org\r\nkept\u2028line",
     "From: \n\n____\nFrom: someone\n[code]<pre><code>never closed",
     "reply from: nobody",
     "The INCIDENT automatically CLOSED itself.",
@@ -49,7 +49,7 @@ GATE_REPLIES = [
     '```json\n{"score": 88, "keep": false, "reason": " fenced ``` "}\n```',
     'Sure: {"score": 71.9, "reason": {"a": [1]}} and {"score": 1}',
     'Use {braces} like {"score": 90}',
-    ' {"Score" : 0065, "keep": tr',
+    '\u00a0{"Score" : 0065, "keep": tr',
     '{"score": 99999999999999999999999999999999999999999, "reason": "cut',
     '```\n{"score": 95, "reason": "fenced and cut',
     "{'score': 90}",
@@ -89,16 +89,16 @@ BROKEN_JSON = [
     '{"a": 1}, {"b": 2}',
     '{"a": 1}] and more',
     "{'a': 1}",
-    '﻿{"a": 1}',
+    '\ufeff{"a": 1}',
     '{"a": "raw\ttab"}',
     '{"a": NaN}',
-    ' {"a": 1}\x1c',
+    '\u00a0{"a": 1}\x1c',
 ]
 MISSHAPEN = [
     {},
     {"incident_fields": [], "metadata": "x", "discussions": 5, "attachments": {"file_name": "x"}},
     {"incident_fields": {"state": 7, "number": True, "assignment_group": {"id": 1}}, "source_path": 12},
-    {"￿": 1, "😀": [{"b": 1, "a": "\x7f\x01/é\\\""}], "Z": None, "a.b": 12345678901234567890123},
+    {"\uffff": 1, "😀": [{"b": 1, "a": "\x7f\x01/é\\\""}], "Z": None, "a.b": 12345678901234567890123},
 ]
 
 
@@ -108,7 +108,7 @@ def moment(day, hour=0, minute=0, second=0):
 
 def ticket(number, comments=(), **fields):
     """A ticket that passes the default rules, with any incident fields changed."""
-    usual = {"number": f"INC{number}", "sys_id": f"id{number}", "state": "Closed", "short_description": f"disk {number}"}
+    usual = {"number": f"INC{number}", "sys_id": f"id{number}", "state": "Closed", "short_description": "disk"}
     thread = [{"created_by": "ann", "text": text} for text in comments]
     return {"metadata": {}, "incident_fields": usual | fields, "discussions": {"customer_facing_comments": thread}}
 
@@ -141,13 +141,14 @@ def _phrase(pick, count):
 
 def _random_ticket(pick, number):
     def thread():
-        entries = [{"created_by": pick(["ann", " Ann", " SYSTEM ", "bob", None]), "text": pick(PROSE)} for _ in range(9)]
+        authors = ["ann", " Ann", " SYSTEM ", "bob", None]
+        entries = [{"created_by": pick(authors), "text": pick(PROSE)} for _ in range(9)]
         return pick([None, [], [None], entries[:2], [*entries, None]])
 
     fields = {
         "number": pick([f"INC{number}"] * 4 + ["INC1", "", " ", None]),
         "sys_id": pick([f"id{number}"] * 3 + ["id-hot", " id-hot\n", "", " ", None]),
-        "state": pick(["Closed"] * 5 + [" resolved ", "Active", None]),
+        "state": pick(["Closed"] * 5 + [" resolved\u00a0", "Active", None]),
         "opened_at": pick(["2023-04-05 06:07:08"] * 4 + ["2021-05-01", "2020-01-01", "soon", None]),
         "sys_updated_on": pick(["2024-01-01", " 2024-01-01 ", "2025-01-01", None]),
         "sys_created_by": pick(["ann", "ANN ", "bob", None]),
@@ -171,10 +172,12 @@ def _random_ticket(pick, number):
 
 def _ticket_files(pick):
     attachments = [None, [], "none", [{"file_name": "a.log"}, 5, {"file_name": 7}, {}, {"file_name": " b "}]]
-    tickets = [_random_ticket(pick, n) | {"attachments": pick(attachments), "source_path": "old"} for n in range(40, 100)]
+    tickets = [_random_ticket(pick, number) | {"attachments": pick(attachments)} for number in range(40, 100)]
     for odd in tickets[::7]:
-        odd["discussions"] = {"customer_facing_comments": [5, "x", {"text": 7}], "internal_work_notes": {"attachments": 1}}
-    texts = [json.dumps(value, indent=pick([None, 1]), ensure_ascii=pick([True, False])) for value in tickets + MISSHAPEN]
+        threads = {"customer_facing_comments": [5, "x", {"text": 7}], "internal_work_notes": {"attachments": 1}}
+        odd |= {"discussions": threads}
+    tickets = [value | {"source_path": "old"} for value in tickets] + MISSHAPEN
+    texts = [json.dumps(value, indent=pick([None, 1]), ensure_ascii=pick([True, False])) for value in tickets]
     texts += [None, *BROKEN_JSON, '\r\n{"incident_fields": 1, ' + json.dumps(ticket(7, opened_at="2022"))[1:]]
     names = ["a/{}.json"] * 6 + ["a-1/é +%20{}.json", "{}.json"]
     rows = [(pick(names).format(n), moment(pick([1, 2]), pick([0, 23]), pick([0, 59])), t) for n, t in enumerate(texts)]
@@ -190,31 +193,36 @@ def _shard_lines(pick):
         {"incident_number": f"FLAT{n}", "number": "x", "source_path": f"t/{n}.json", "original_ticket_json": value}
         for n, value in enumerate(embedded)
     ]
-    lines = [json.dumps(value) for value in records + records[:3] + MISSHAPEN] + [t for t in BROKEN_JSON if "\n" not in t]
+    lines = [json.dumps(value) for value in records + records[:3] + MISSHAPEN]
+    lines += [text for text in BROKEN_JSON if "\n" not in text]
     shards = ["b/1.jsonl"] * 4 + ["a/2.jsonl.gz", "B/3.jsonl"]
     rows = [(pick(shards), number * 3, line) for number, line in enumerate(lines)]
     return rows + [(name, 0, lines[0]) for name in ("a/0.jsonl.tmp", "a/0.JSONL")]
 
 
 def _model_replies(pick, paths):
-    asked = [(path, stage) for path in paths for stage in ("gate", "gate_trial", "qa") for _ in range(pick([0, 1, 1, 2, 5]))]
+    stages = ("gate", "gate_trial", "qa")
+    asked = [(path, stage) for path in paths for stage in stages for _ in range(pick([0, 1, 1, 2, 5]))]
     asked += [(HOT_PATH, "gate")] * (len(asked) // 2) + [(None, "gate"), (paths[0], "Gate"), ("unknown", "qa")]
     rows = []
     for reply_id, (path, stage) in enumerate(asked):
-        good = entry(pick(PROSE[3:5]), tags=[pick(WORDS), "a@example.org"]) if stage == "qa" else verdict(pick([65, 90, 90]))
-        text = pick([good, pick(QA_REPLIES if stage == "qa" else GATE_REPLIES)])
+        if stage == "qa":
+            text = pick([entry(pick(PROSE[3:5]), tags=[pick(WORDS), "a@example.org"]), pick(QA_REPLIES)])
+        else:
+            text = pick([verdict(pick([65, 90, 90])), pick(GATE_REPLIES)])
         at = moment(pick([1, 15, 22]), pick([0, 1, 2]), pick([0, 30]), pick([0, 0, 1]))
-        rows.append((reply_id, path, stage, at, pick(["stop", "length", "", None]), pick([0, 7, 2**31 - 1, None]), text))
+        ending = (pick(["stop", "length", "", None]), pick([0, 7, 2**31 - 1, None]))
+        rows.append((reply_id, path, stage, at, *ending, text))
     return rows + rows[::9]
 
 
 def _doc_files(pick):
     marked_up = (
-        "﻿# Not a title\r\n" + "disk " * 20 + "\r# Title  \n## [A](b) \n![x\n](y) [link](z) <!-- a\nb -->\n"
-        "???+ tip 'x'\n    ***kernel*** {: .c } *a\n\n\n\n### deep\n```\n## in a fence\n" + "tape " * 700 + "\n## \n##  \n"
+        "\ufeff# Not a title\r\n" + "disk " * 20 + "\r# Title  \n## [A](b) \n![x\n](y) [link](z) <!-- a\nb -->\n"
+        "???+ tip 'x'\n    ***kernel*** {: .c } *a\n\n\n\n### deep\n```\n## in a fence\n"
     )
     special = {
-        "index.md": marked_up + "mount " * 9,
+        "index.md": marked_up + "tape\u2028" * 700 + "\n## \n##  \n" + "mount " * 9,
         "a/z.md": markdown("Same", "disk quota"),
         "a-1/b.md": markdown("Same", "disk quota"),
         "a/index.md": "x" * 81 + "\n## 39\n" + "y" * 39 + "\n## 40\n" + "z" * 40 + "\n#\n## Late\n# Late title",
@@ -331,7 +339,7 @@ def write_made_up_tables(folder, seed=7):
     weights = dict(zip(WORDS, numbers.normal(size=(len(WORDS), 64)).astype(np.float32)))
     weights["down"] = -weights["up"]
     vectors = [vector / np.linalg.norm(vector) for vector in [*weights.values(), *[weights["disk"]] * 8]]
-    searches = [None, " ", ":", "re:", "STATE:closed disk", "path:t/1", "owner:quota", "a,1", "οδος", "a:b:c", "x"]
+    searches = [None, " ", ":", "re:", "STATE:closed\u00a0disk", "path:t/1", "owner:quota", "a,1", "οδος", "a:b:c", "x"]
     lookups = ["INC1", " INC1\n", "inc1", "", None, "FLAT2", "true", *(f"INC{n}" for n in range(2, 30))]
     return write_tables(
         folder,

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from deskmill.models.backends import load_stand_in
+from deskmill.models.chat import BatchedModel
+from deskmill.models.encoders import BatchedEncoder
 from deskmill.schemas import TABLES
 from deskmill.sources.tables import literal_rows
 
@@ -29,11 +34,76 @@ def apply_to(spark, function, values, kind="string"):
     return [row["result"] for row in sorted(rows, key=lambda row: row["place"])]
 
 
+def column(frame, name):
+    """The sorted values of one column."""
+    return sorted(frame.select(name).toArrow()[0].to_pylist())
+
+
+def write_tree(root, files):
+    """Write texts or bytes by relative path."""
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(root)
+
+
+def snapshot(root):
+    """Every file under ``root`` with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in root.rglob("*") if path.is_file()}
+
+
+class Witness:
+    """Models that note down, from inside their tasks, each batch that they are given."""
+
+    def __init__(self, folder):
+        self.folder = folder / f"witness-{uuid.uuid4().hex}"
+        self.folder.mkdir()
+
+    def _noting(self, load, fail_on):
+        folder = self.folder
+
+        def load_and_note():
+            notes, work = folder / uuid.uuid4().hex, load()
+
+            def note_and_work(batch):
+                if fail_on and fail_on in json.dumps(batch):
+                    raise RuntimeError("The model went away.")
+                with notes.open("a") as file:
+                    print(json.dumps(batch), file=file)
+                return work(batch)
+
+            return note_and_work
+
+        return load_and_note
+
+    def model(self, load=load_stand_in, fail_on=None, **options):
+        return BatchedModel(self._noting(load, fail_on), **options)
+
+    def encoder(self, fail_on=None, **options):
+        """Embeds a text by counting three words."""
+
+        def load():
+            return lambda texts: np.array([[text.count(word) for word in ("disk", "tape", "vpn")] for text in texts])
+
+        return BatchedEncoder("three-words", self._noting(load, fail_on), **options)
+
+    def loads(self):
+        return len(list(self.folder.iterdir()))
+
+    def batches(self):
+        return [json.loads(line) for notes in self.folder.iterdir() for line in notes.read_text().splitlines()]
+
+    def items(self):
+        return [item for batch in self.batches() for item in batch]
+
+    def prompts(self, schema_title):
+        asked = (request for request in self.items() if schema_title in request["response_schema"])
+        return [request["messages"][1]["content"] for request in asked]
+
+
 def _comparable(row):
-    return {
-        name: json.dumps(json.loads(value, parse_int=float), sort_keys=True) if name in _JSON_COLUMNS and value else value
-        for name, value in row.items()
-    }
+    parsed = {name: json.loads(row[name], parse_int=float) for name in _JSON_COLUMNS if row.get(name)}
+    return row | {name: json.dumps(value, sort_keys=True) for name, value in parsed.items()}
 
 
 def _is_inexact(value):
