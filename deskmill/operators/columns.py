@@ -14,7 +14,8 @@ def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters may test without computing it again.
 
     Spark pushes a filter through a projection by copying the column's expression into it. It doesn't push one
-    through a generator, so the value is produced by exploding a list of one.
+    through a generator, so the value is produced by exploding a list of one. Spark doesn't prune nested fields
+    through a generator either: take the ones you need out of their structs first.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 

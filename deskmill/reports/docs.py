@@ -9,7 +9,6 @@ from deskmill.functions.text import fold
 from deskmill.models.encoders import Encoder
 from deskmill.operators.grounding import with_title_hits
 from deskmill.operators.retrieval import VectorIndex, ranked_hits
-from deskmill.reports.common import by_field
 from deskmill.session import cut_lineage
 
 
@@ -30,9 +29,9 @@ def chunk_usage(tickets: DataFrame, chunks: DataFrame, encoder: Encoder, top_k:
     return chunks.select("chunk_id", "url", "section_heading").join(usage, "chunk_id", "left").fillna(0, list(counts))
 
 
-def coverage_gaps(tickets: DataFrame, chunks: DataFrame, encoder: Encoder, weak_below: float = 0.6) -> DataFrame:
-    """Per category and subcategory, the tickets whose title finds no documentation or only a ``weak`` match."""
-    titles = tickets.select(by_field("category"), by_field("subcategory"), "incident_fields.short_description")
+def coverage_gaps(flat: DataFrame, chunks: DataFrame, encoder: Encoder, weak_below: float = 0.6) -> DataFrame:
+    """Per category and subcategory, the tickets ``with_flat_fields`` whose title finds no or a ``weak`` match."""
+    titles = flat.select(*(F.lower(name).alias(name) for name in ("category", "subcategory")), "short_description")
     found = with_title_hits(titles, VectorIndex(chunks.select("chunk_id", "embedding")), encoder, 1)
     best = F.col("best")
     return (

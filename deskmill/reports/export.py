@@ -13,7 +13,6 @@ from deskmill.operators.export import export_tickets, file_problem, judge_files
 from deskmill.operators.rules import RuleSet
 from deskmill.operators.synthesis import outcome, qa_failure, with_gate, with_input_for, with_qa
 from deskmill.operators.tickets import with_ticket_blocks
-from deskmill.reports.common import by_field
 from deskmill.schemas import TICKET_BLOCKS
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 
@@ -49,7 +48,8 @@ def with_file_outcomes(
     passed, fate = F.col("status") == "written", F.col("outcome")
     problem = F.when(F.col("status") == "parse_error", file_problem())
     judged = judge_files(files, rules).withColumn("file_problem", problem)
-    inputs = with_input_for(with_ticket_blocks(judged), model, settings)
+    tickets = with_ticket_blocks(judged).withColumn("opened_at", trim("incident_fields.opened_at"))
+    inputs = with_input_for(tickets, model, settings)
     gated = with_gate(inputs, model, settings, where=passed)
     answered = with_qa(gated, model, settings, where=passed & F.col("quality_keep"))
     detail = (
@@ -65,11 +65,11 @@ def with_file_outcomes(
 
 def funnel_by_month(outcomes: DataFrame) -> DataFrame:
     """Per opening month and category of files ``with_file_outcomes``, how many tickets survive each stage."""
-    month = F.regexp_substr(trim("incident_fields.opened_at"), F.lit("^[0-9]{4}-[0-9]{2}"))
+    month = F.regexp_substr("opened_at", F.lit("^[0-9]{4}-[0-9]{2}"))
     fate = F.col("outcome")
     return (
         outcomes.where(F.col("status").isin("filtered", "written"))
-        .groupBy(F.coalesce(month, F.lit("unknown")).alias("opened_month"), by_field("category"))
+        .groupBy(F.coalesce(month, F.lit("unknown")).alias("opened_month"), F.lower("category").alias("category"))
         .agg(
             F.count("*").alias("tickets"),
             F.count_if(fate != "filtered").alias("passed_rules"),

@@ -56,12 +56,9 @@ def compare_prompts(
     tickets: DataFrame, recorded: RecordedModel, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per category, how the recorded trial prompt shifts scores and decisions, over tickets that both answered."""
-    current = with_gate(tickets, recorded, settings).where("gate_replied")
+    current = with_gate(tickets.select("source_path", by_field("category")), recorded, settings).where("gate_replied")
     verdicts = current.select(
-        by_field("category"),
-        "source_path",
-        F.col("quality_score").alias("gate_score"),
-        F.col("quality_keep").alias("gate_keep"),
+        "source_path", "category", F.col("quality_score").alias("gate_score"), F.col("quality_keep").alias("gate_keep")
     )
     both = with_gate(verdicts, recorded, settings, stage=GATE_TRIAL).where("gate_replied")
     return both.groupBy("category").agg(

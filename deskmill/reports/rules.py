@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.text import names_where, trim
+from deskmill.models.chat import RecordedModel
 from deskmill.operators.keyed import top_per_key
 from deskmill.operators.rules import RULE_FIELDS, RuleSet, matches_pattern, passes, rejection_reasons
+from deskmill.operators.synthesis import with_gate
 from deskmill.reports.common import agreement, by_field, with_all_keys
+from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 
 
 def _per_rule_set(verdicts: Mapping[str, Column], kind: str) -> Column:
@@ -67,11 +70,14 @@ def pattern_hits(tickets: DataFrame, rule_sets: Mapping[str, RuleSet], examples:
     return complete.select("rule_set", "pattern", "matched", F.coalesce("top_titles", F.array()).alias("top_titles"))
 
 
-def yield_by_requester(gated: DataFrame, rules: RuleSet) -> DataFrame:
-    """Per requester, how the rules and the gate judge their tickets.
+def yield_by_requester(
+    tickets: DataFrame, rules: RuleSet, recorded: RecordedModel, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Per requester, how the rules and the recorded gate judge their tickets.
 
     Many ``only_rules`` mean wasted model calls; many ``only_gate`` mean good tickets that the rules drop.
     """
-    judged = gated.withColumn("passed", passes(rules)).groupBy(by_field("sys_created_by", "requester"))
+    judged = tickets.select("source_path", by_field("sys_created_by", "requester"), passes(rules).alias("passed"))
     counts = agreement(F.col("passed"), F.col("quality_keep"), "only_rules", "only_gate")
-    return judged.agg(*counts, F.avg("quality_score").alias("mean_score"))
+    by_requester = with_gate(judged, recorded, settings).groupBy("requester")
+    return by_requester.agg(*counts, F.avg("quality_score").alias("mean_score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -103,7 +104,8 @@ class Witness:
 
 def _comparable(row):
     parsed = {name: json.loads(row[name], parse_int=float) for name in _JSON_COLUMNS if row.get(name)}
-    return row | {name: json.dumps(value, sort_keys=True) for name, value in parsed.items()}
+    in_utc = {name: value.utctimetuple()[:6] for name, value in row.items() if isinstance(value, datetime)}
+    return row | in_utc | {name: json.dumps(value, sort_keys=True) for name, value in parsed.items()}
 
 
 def _is_inexact(value):

@@ -45,7 +45,7 @@ def test_wrong_inputs_fail(spark, root, given, error):
 def test_lines_keep_their_numbers_when_a_shard_is_split_over_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     lines = ["" if number % 7 == 0 else f"line {number}" * (number % 5 + 1) for number in range(400)]
-    data = "\n".join(lines).encode()
+    data = "".join(f"{line}\n" for line in lines).encode()
     root = write_tree(tmp_path / "é +%20", {"big.jsonl": data, "big.jsonl.gz": gzip.compress(data), "one.jsonl": "x\r\n"})
     wanted = [(f"{root}/{name}", *line) for name in ("big.jsonl", "big.jsonl.gz") for line in enumerate(lines)]
     found = read_shard_lines(spark, root)

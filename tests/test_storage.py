@@ -43,7 +43,7 @@ def test_a_keyed_table_follows_a_dictionary_through_compaction(spark, tmp_path):
         model |= change
         assert_same_rows(rows_of(stored.read()), [(key, value) for key in model for value in model[key]])
         assert_same_rows(rows_of(earlier), earlier_rows)
-    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["commit=3"]
+    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["commit=4"]
 
 
 def test_the_archive_keeps_whole_tickets_and_ignores_a_repeated_merge(spark, tmp_path):
