@@ -65,13 +65,25 @@ def variant_keys(value: Column | str) -> Column:
     return F.sort_array(F.map_keys(F.try_variant_get(value, "$", _JUST_KEYS)))
 
 
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
+def is_boolean(value: Column) -> Column:
+    """Whether a variant is true or false."""
+    return F.schema_of_variant(value) == "BOOLEAN"
+
+
 def type_name(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object. A missing value has none."""
-    scalar_types = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))
+    """The JSON type of a variant: object, array, string, boolean, null or number."""
     return (
         F.when(F.try_variant_get(value, "$", _ANY_OBJECT).isNotNull(), "object")
         .when(F.try_variant_get(value, "$", f"array<{_ANY_OBJECT}>").isNotNull(), "array")
-        .when(value.isNotNull(), F.coalesce(scalar_types[F.schema_of_variant(value)], F.lit("number")))
+        .when(is_string(value), "string")
+        .when(is_boolean(value), "boolean")
+        .when(F.is_variant_null(value), "null")
+        .otherwise("number")
     )
 
 

@@ -57,7 +57,7 @@ def labelled(label: str, text: Column) -> Column:
 
 def non_blank(texts: Column) -> Column:
     """The trimmed texts of an array without the empty ones; a null array has none."""
-    return F.coalesce(F.array_remove(F.transform(texts, trim), ""), F.array())
+    return F.coalesce(F.array_remove(F.transform(texts, trim_long), ""), F.array())
 
 
 def names_where(tests: Mapping[str, Column]) -> Column:

@@ -19,9 +19,14 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("[a-z0-9]+"), 0)
 
 
+def spaced_words(text: str) -> bytes:
+    """Inside a task: the words of ``text`` with nothing but spaces between them."""
+    return text.lower().encode().translate(_BLANK_OUT_OTHERS)
+
+
 def find_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Inside a task: for every occurrence of a known word, the number of its text and its place in the vocabulary."""
-    spaced = [(text or "").lower().encode().translate(_BLANK_OUT_OTHERS) for text in texts.to_pylist()]
+    spaced = [spaced_words(text or "") for text in texts.to_pylist()]
     split = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
     places = pc.index_in(split.flatten(), vocabulary)
     known = pc.and_(places.is_valid(), pc.not_equal(split.flatten(), ""))

@@ -16,6 +16,7 @@ from http import HTTPStatus
 from http.client import HTTPException
 from typing import Any
 
+from deskmill.functions.words import spaced_words
 from deskmill.models.chat import BatchedModel, Generate, Request
 from deskmill.models.prompts import GATE_SCHEMA, TICKET_LABEL
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
@@ -104,15 +105,15 @@ def load_stand_in() -> Generate:
     It scores a ticket by its number of different words, and quotes its title and last section as Q&A.
     """
     gate_schema, threshold = json.dumps(GATE_SCHEMA), DEFAULT_SETTINGS.threshold
-    word, title_line = re.compile("[a-z0-9]+"), re.compile("^Issue: (.*)", re.MULTILINE)
+    title_line = re.compile("^Issue: (.*)", re.MULTILINE)
 
     def reply(request: Request) -> dict[str, object]:
         context = request["messages"][-1]["content"].partition(TICKET_LABEL)[2]
         if request["response_schema"] == gate_schema:
-            words = len(set(word.findall(context.lower())))
+            words = len(set(spaced_words(context).split()))
             return {"score": min(words, 100), "keep": words >= threshold, "reason": f"{words} words"}
         title = found[1] if (found := title_line.search(context)) else context.partition("\n")[0]
-        tags = sorted(set(word.findall(title.lower())), key=lambda tag: (-len(tag), tag))[:3]
+        tags = sorted(set(spaced_words(title).decode().split()), key=lambda tag: (-len(tag), tag))[:3]
         return {"question": title, "answer": context.rpartition("\n\n")[2], "summary": title, "tags": tags}
 
     return lambda requests: [json.dumps(reply(request), separators=(",", ":")) for request in requests]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.operators.keyed import attach, newest_per_key, top_per_key
+from deskmill.operators.keyed import attach, newest_per_key, sort_friendly, top_per_key
 from deskmill.session import cut_lineage
 
 # The order of calls in a log.
@@ -48,6 +48,10 @@ class ChatModel(ABC):
         """The models that answer a first, second, … request about the same ticket."""
         return [self] * count
 
+    def about(self, tickets: DataFrame) -> ChatModel:
+        """This model for a run that will ask about these tickets only, which are few among all."""
+        return self
+
     def for_many_runs(self, *stages: str) -> ChatModel:
         """This model, with any work done up front that each run through these stages would repeat."""
         return self
@@ -87,6 +91,10 @@ class BatchedModel(ChatModel):
         return placed.withColumn("generated_text", reply).withColumns(facts)
 
 
+def _concerning(replies: DataFrame, tickets: DataFrame) -> DataFrame:
+    return replies.join(tickets.select("source_path"), "source_path", "left_semi")
+
+
 class _ReplyTable(ChatModel):
     """Answers from a table with at most one reply for each source_path and stage."""
 
@@ -100,6 +108,9 @@ class _ReplyTable(ChatModel):
         reply_id, text = (F.col(name) if where is None else F.when(where, F.col(name)) for name in _REPLY)
         return answered.withColumns({"reply_id": reply_id, "generated_text": text, "replied": reply_id.isNotNull()})
 
+    def about(self, tickets: DataFrame) -> ChatModel:
+        return _ReplyTable(_concerning(self._replies, tickets))
+
     def for_many_runs(self, *stages: str) -> ChatModel:
         return _ReplyTable(cut_lineage(self._replies.where(F.col("stage").isin(*stages))))
 
@@ -114,6 +125,9 @@ class RecordedModel(_ReplyTable):
         self._log = log.where("source_path IS NOT NULL").select("source_path", "stage", *CALL_ORDER, "generated_text")
         super().__init__(newest_per_key(self._log, ["source_path", "stage"], CALL_ORDER))
 
+    def about(self, tickets: DataFrame) -> ChatModel:
+        return RecordedModel(_concerning(self._log, tickets))
+
     def attempts(self, stage: str, count: int) -> list[ChatModel]:
         calls = self._log.where(F.col("stage") == stage).distinct()
         earliest = cut_lineage(top_per_key(calls, ["source_path"], CALL_ORDER, count))
@@ -126,5 +140,6 @@ def latest_calls(calls: DataFrame) -> DataFrame:
     This is a plain aggregate, so it serves streams as well as tables.
     """
     latest = F.max(F.struct(*CALL_ORDER, "generated_text")).alias("latest")
-    grouped = calls.groupBy("source_path", "stage").agg(latest, F.count("*").alias("calls"))
+    keys = ("source_path", "stage")
+    grouped = calls.groupBy(*sort_friendly(keys)).agg(latest, F.count("*").alias("calls"))
     return grouped.select("source_path", "stage", "latest.reply_id", "latest.generated_text", "calls")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions import jsontext
-from deskmill.functions.text import filled, non_blank, trim
+from deskmill.functions.text import filled, first_filled, non_blank, trim
 from deskmill.operators.columns import Step, with_steps
 from deskmill.operators.ordering import in_order, number_rows
-from deskmill.operators.records import first_value
-from deskmill.schemas import SUMMARY_FIELDS, THREADS
+from deskmill.schemas import SUMMARY_FIELDS, THREADS, text_struct
 from deskmill.session import cached
 
 # Each searchable field with the places where nested and flat records keep it, best first.
@@ -47,14 +49,30 @@ _LONG_FIELDS = ("short_description", "description", "close_notes")
 LINE_WIDTH = 160
 
 
+def _read_once(paths: Iterable[str]) -> Step:
+    """Reads the texts at the paths, one or two keys deep, into ``_record``: far cheaper than one by one."""
+    blocks = defaultdict(list)
+    for path in dict.fromkeys(paths):
+        block, _, key = path.rpartition(".")
+        blocks[block].append(key)
+    members = [f"{key}: string" for key in blocks.pop("")]
+    members += [f"{block}: {text_struct(*keys)}" for block, keys in blocks.items()]
+    return {"_record": jsontext.read("document", as_type=f"struct<{', '.join(members)}>")}
+
+
+def _first_of(paths: Iterable[str]) -> Column:
+    return first_filled(*(f"_record.{path}" for path in paths))
+
+
 @cache
 def _search_steps() -> tuple[Step, ...]:
     listed = jsontext.read("document", "rejection_reasons", "array<string>")
-    fields = {name: trim(first_value(*paths)) for name, paths in _SEARCH_SOURCES.items()}
-    fields["reasons"] = F.when(listed.isNotNull(), F.array_join(non_blank(listed), ",")).otherwise(
+    reasons = F.when(listed.isNotNull(), F.array_join(non_blank(listed), ",")).otherwise(
         trim(jsontext.read("document", "rejection_reasons"))
     )
-    return fields, {"search_blob": F.lower(F.array_join(F.array_remove(F.array(*fields), ""), " "))}
+    fields = {name: trim(_first_of(paths)) for name, paths in _SEARCH_SOURCES.items()} | {"reasons": F.col("_reasons")}
+    blob = F.lower(F.array_join(F.array_remove(F.array(*fields), ""), " "))
+    return {**_read_once(chain(*_SEARCH_SOURCES.values())), "_reasons": reasons}, fields, {"search_blob": blob}
 
 
 def with_search_fields(records: DataFrame) -> DataFrame:
@@ -88,17 +106,18 @@ def list_lines(indexed: DataFrame, width: int = LINE_WIDTH) -> DataFrame:
 
 
 @cache
-def _detail_columns() -> dict[str, Column]:
-    facts = (F.concat(F.lit(f"{name}: "), first_value(name, f"incident_fields.{name}")) for name in _FACTS)
-    columns = {"facts": F.array_compact(F.array(*facts))}
-    for name in _LONG_FIELDS:
-        columns[name] = trim(first_value(f"incident_fields.{name}", name))
+def _detail_steps() -> tuple[Step, Step]:
+    facts = {name: (name, f"incident_fields.{name}") for name in _FACTS}
+    long_fields = {name: (f"incident_fields.{name}", name) for name in _LONG_FIELDS}
+    lines = (F.concat(F.lit(f"{name}: "), _first_of(paths)) for name, paths in facts.items())
+    shown = {"facts": F.array_compact(F.array(*lines))}
+    shown |= {name: trim(_first_of(paths)) for name, paths in long_fields.items()}
     for name in THREADS:
         texts = jsontext.read("document", f"discussions.{name}", "array<struct<text: string>>")["text"]
-        columns[name] = F.array_join(non_blank(texts), "\n\n")
-    return columns
+        shown[name] = F.array_join(non_blank(texts), "\n\n")
+    return _read_once(chain(*facts.values(), *long_fields.values())), shown
 
 
 def details(records: DataFrame) -> DataFrame:
     """Each record's ``facts`` as "key: value" lines, its long fields, and both threads uncleaned and as stored."""
-    return records.select("shard", "line_no", *(value.alias(name) for name, value in _detail_columns().items()))
+    return with_steps(records.select("shard", "line_no", "document"), _detail_steps(), drop=["document"])

@@ -110,5 +110,5 @@ def incident_field(name: str) -> Column:
 def attachment_names() -> Column:
     """The file names in the ``attachments`` list of ``document``, leaving out any that isn't a string."""
     names = jsontext.read("document", "attachments", "array<struct<file_name: variant>>")["file_name"]
-    strings = F.filter(names, lambda name: jsontext.type_name(name) == "string")
+    strings = F.filter(names, jsontext.is_string)
     return F.coalesce(strings.cast("array<string>"), F.array())

@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sort_friendly(keys: Sequence[str]) -> list[Column | str]:
+    """Grouping keys led by their hash. Spark sorts fastest when rows differ in their first bytes; paths don't."""
+    return [F.xxhash64(*keys), *keys]
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of every key in the given order, numbered from 1 in ``rank``.
 
     Spark applies the limit within each task before the shuffle, so a hot key arrives as a few rows per task.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*sort_friendly(keys)).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
@@ -29,6 +34,5 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     grouped by the keys would skip its shuffle, so the join also compares the keys' hash, which brings it back.
     """
     theirs = [f"_lookup_{key}" for key in keys]
-    equal = [f"`{ours}` = `{other}`" for ours, other in zip(keys, theirs)]
-    condition = F.expr(" AND ".join(equal)) & (F.hash(*keys) == F.hash(*theirs))
+    condition = [F.hash(*keys) == F.hash(*theirs), *(F.col(ours) == F.col(other) for ours, other in zip(keys, theirs))]
     return rows.join(lookup.withColumnsRenamed(dict(zip(keys, theirs))), condition, how).drop(*theirs)

@@ -16,6 +16,9 @@ from deskmill.operators.tickets import with_ticket_blocks
 from deskmill.schemas import TICKET_BLOCKS
 from deskmill.session import prepare
 
+# Where a record may keep its incident number, best first.
+_NUMBER_SOURCES = ("incident_fields.number", "metadata.incident_number", "incident_number")
+
 
 @cache
 def _document() -> Column:
@@ -28,11 +31,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_pinned(lines, "document", _document()).where("document IS NOT NULL")
 
 
-def first_value(*paths: str) -> Column:
-    """The first of the paths of ``document`` whose value isn't missing, null or the empty string."""
-    return F.coalesce(*(filled(jsontext.read("document", path)) for path in paths))
-
-
 def record_tickets(records: DataFrame, record_id: Column | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Parsed records as tickets for the model stages, by default identified by shard and line number."""
     identity = {
@@ -47,7 +45,7 @@ def first_matches(incidents: DataFrame, records: DataFrame, *carry: str) -> Data
 
     Each gets the shard, line_no and ``carry`` columns of its first match in file order.
     """
-    number = trim(first_value("incident_fields.number", "metadata.incident_number", "incident_number"))
+    number = trim(F.coalesce(*(filled(jsontext.read("document", path)) for path in _NUMBER_SOURCES)))
     numbered = with_pinned(records, "incident_number", number).where("incident_number != ''")
     return (
         attach(numbered, incidents, ["incident_number"], "inner")

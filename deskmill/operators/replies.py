@@ -45,10 +45,8 @@ def keeps(threshold: int) -> Column:
 @cache
 def _score_steps(threshold: int) -> tuple[Step, ...]:
     stated, number, raw, parsed = map(F.col, ("_reply.score", "_number", "quality_raw", "quality_parsed"))
-    as_number = F.when(
-        jsontext.type_name(stated) == "string",
-        F.regexp_substr(trim(stated.cast("string")), F.lit(_DECIMAL)).cast("double"),
-    ).otherwise(stated.try_cast("double"))
+    in_string = F.regexp_substr(trim(stated.cast("string")), F.lit(_DECIMAL)).cast("double")
+    as_number = F.when(jsontext.is_string(stated), in_string).otherwise(stated.try_cast("double"))
     cut_off = ~parsed & raw.startswith("{")
     salvaged = filled(F.regexp_extract(raw, _SCORE_IN_BROKEN_JSON, 1)).cast("double")
     # A missing score ends up as the lowest, since greatest skips nulls.
@@ -100,19 +98,23 @@ def _satisfies(value: Column, rule: Mapping[str, Any]) -> Column:
     """Whether a variant meets the JSON Schema of a single property, as far as the response schemas go."""
 
     def within(size: Column, least: str, most: str) -> Column:
-        return size.between(rule.get(least, float("-inf")), rule.get(most, float("inf")))
-
-    kind, fits = rule["type"], F.lit(True)
-    if kind == "integer":
-        number = value.try_cast("double")
-        kind, fits = "number", (number == F.rint(number)) & within(number, "minimum", "maximum")
-    elif kind == "string":
-        fits = within(F.length(value.try_cast("string")), "minLength", "maxLength")
-    elif kind == "array":
-        items = value.try_cast("array<variant>")
-        each_fits = F.forall(items, lambda item: _satisfies(item, rule["items"]))
-        fits = within(F.array_size(items), "minItems", "maxItems") & each_fits
-    return F.coalesce((jsontext.type_name(value) == kind) & fits, F.lit(False))
+        return size.between(rule[least], rule[most]) if least in rule else F.lit(True)
+
+    match rule["type"]:
+        case "boolean":
+            fits = jsontext.is_boolean(value)
+        case "integer":
+            number, is_number = value.try_cast("double"), ~jsontext.is_string(value) & ~jsontext.is_boolean(value)
+            fits = is_number & (number % 1 == 0) & within(number, "minimum", "maximum")
+        case "string":
+            fits = jsontext.is_string(value) & within(F.length(value.cast("string")), "minLength", "maxLength")
+        case "array":
+            items = value.try_cast("array<variant>")
+            each_fits = F.forall(items, lambda item: _satisfies(item, rule["items"]))
+            fits = within(F.array_size(items), "minItems", "maxItems") & each_fits
+        case other:
+            raise ValueError(f"Replies can't be checked for the type {other}.")
+    return F.coalesce(fits, F.lit(False))
 
 
 @cache

@@ -38,6 +38,7 @@ class CurrentDataset:
 
     def merge(self, tickets: DataFrame, model: ChatModel) -> None:
         """Run the model stages on the records that can still decide something, and merge what comes of them."""
+        model = model.about(tickets)
         identified = tickets.withColumn("sys_id", ticket_identity()).where("sys_id != ''")
         fresh = self._table.newer_than_stored(newest_per_key(identified, ["sys_id"], _ARRIVAL_ORDER), _ARRIVAL_ORDER)
         gated = with_gate(with_input_for(fresh, model, self._settings), model, self._settings)

@@ -13,19 +13,19 @@ from deskmill.streaming import dataset, export, replies
 from deskmill.streaming.runner import StreamRun, replayed_rows
 
 
-def _stream(desk: Desk, table: str) -> DataFrame:
-    return replayed_rows(desk.spark, table_path(desk.folder, table), table)
-
-
-def _backfill(desk: Desk) -> StreamRun:
-    return StreamRun(desk.scratch("stream"))
+def _backfill(desk: Desk, table: str) -> tuple[DataFrame, StreamRun]:
+    """A table as a stream, and a new run whose state has no more partitions than that table needs."""
+    most = int(desk.spark.conf.get("spark.sql.shuffle.partitions"))
+    run = StreamRun(desk.scratch("stream"), state_partitions=min(most, desk.table(table).rdd.getNumPartitions()))
+    return replayed_rows(desk.spark, table_path(desk.folder, table), table), run
 
 
 def stream_convert_export(spark: SparkSession, tables: str) -> DataFrame:
     """Convert ticket files as they arrive, appending those that pass the standard rules to shards exactly once."""
     desk = Desk(spark, tables)
-    files, shards, quarantine = _stream(desk, "ticket_files"), desk.scratch("shards"), desk.scratch("quarantine")
-    export.convert_arrivals(files, desk.rules(), shards, quarantine, _backfill(desk)).awaitTermination()
+    shards = desk.scratch("shards")
+    files, run = _backfill(desk, "ticket_files")
+    export.convert_arrivals(files, desk.rules(), shards, desk.scratch("quarantine"), run).awaitTermination()
     return written_tickets(spark, shards)
 
 
@@ -33,15 +33,17 @@ def stream_convert_progress(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly counts of written, filtered and unparseable files, kept current while an export arrives."""
     desk = Desk(spark, tables)
     table = export.progress_table(spark, desk.scratch("progress"))
-    export.count_arrivals(_stream(desk, "ticket_files"), desk.rules(), table, _backfill(desk)).awaitTermination()
+    files, run = _backfill(desk, "ticket_files")
+    export.count_arrivals(files, desk.rules(), table, run).awaitTermination()
     return table.read()
 
 
 def stream_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
     """Gate, ground and synthesize tickets as they arrive, appending to both outputs exactly once."""
     desk = Desk(spark, tables)
-    tickets, output = _stream(desk, "ticket_records"), desk.scratch("dataset")
-    dataset.synthesize_arrivals(tickets, desk.model, output, _backfill(desk), docs=desk.handbook).awaitTermination()
+    output = desk.scratch("dataset")
+    tickets, run = _backfill(desk, "ticket_records")
+    dataset.synthesize_arrivals(tickets, desk.model, output, run, docs=desk.handbook).awaitTermination()
     return CommitLog(spark, f"{output}/accepted", ACCEPTED).read().drop("commit")
 
 
@@ -49,7 +51,8 @@ def stream_docs_index(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the stored index current from page edits and deletions that may come late or twice."""
     desk = Desk(spark, tables)
     index = desk.stored_index()
-    dataset.index_arrivals(_stream(desk, "doc_changes"), index, _backfill(desk)).awaitTermination()
+    changes, run = _backfill(desk, "doc_changes")
+    dataset.index_arrivals(changes, index, run).awaitTermination()
     return index.stored_chunks().select("path", "position", "section_heading", "text", "embedding", "change_id")
 
 
@@ -57,7 +60,8 @@ def stream_latest_replies(spark: SparkSession, tables: str) -> DataFrame:
     """The current reply per ticket and stage, from a call log with retries, redeliveries and late rows."""
     desk = Desk(spark, tables)
     table = replies.latest_replies_table(spark, desk.scratch("latest-replies"))
-    replies.track_latest_replies(_stream(desk, "model_replies"), table, _backfill(desk)).awaitTermination()
+    log, run = _backfill(desk, "model_replies")
+    replies.track_latest_replies(log, table, run).awaitTermination()
     return table.read()
 
 
@@ -65,7 +69,8 @@ def stream_gate_monitor(spark: SparkSession, tables: str) -> DataFrame:
     """A running gate's keep counts, mean score and unusable replies, over sliding windows of six hours."""
     desk = Desk(spark, tables)
     table = replies.gate_monitor_table(spark, desk.scratch("gate-monitor"))
-    replies.monitor_gate(_stream(desk, "model_replies"), table, _backfill(desk)).awaitTermination()
+    log, run = _backfill(desk, "model_replies")
+    replies.monitor_gate(log, table, run).awaitTermination()
     return table.read()
 
 
@@ -73,6 +78,7 @@ def stream_unanswered_tickets(spark: SparkSession, tables: str) -> DataFrame:
     """Match arriving tickets with arriving gate replies, and list those not answered within an hour."""
     desk = Desk(spark, tables)
     table = replies.unanswered_table(spark, desk.scratch("unanswered"))
-    tickets, log = _stream(desk, "ticket_records"), _stream(desk, "model_replies")
-    replies.track_unanswered(tickets, log, table, _backfill(desk)).awaitTermination()
+    tickets, _ = _backfill(desk, "ticket_records")
+    log, run = _backfill(desk, "model_replies")
+    replies.track_unanswered(tickets, log, table, run).awaitTermination()
     return table.read()

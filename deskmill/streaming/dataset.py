@@ -38,7 +38,8 @@ def synthesize_arrivals(
     saved_columns = ("record_id", *FLAT_COLUMNS, *GATE_COLUMNS, *QA_COLUMNS, "qa_replied", "docs_chunks", digest)
 
     def write(batch: DataFrame, number: int) -> None:
-        answered = with_qa(with_gate(with_model_input(batch, settings), model, settings), model, settings, docs)
+        asked = model.about(batch)
+        answered = with_qa(with_gate(with_model_input(batch, settings), asked, settings), asked, settings, docs)
         results.append(answered.select(*saved_columns), number)
         saved = results.read([number])
         accepted.append(accepted_rows(saved), number)
