@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from deskmill.functions.vectors import closest_rows, sparse_product, strips, unit_rows
+from deskmill.functions.vectors import closest_rows, row_keys, sparse_product, strips, unit_rows
 
 # Scores are rounded to whole millionths.
 _POINTS = 10**6
@@ -72,7 +72,7 @@ class Block:
         self._vectors, self._count = vectors, count
         self._longest = float(np.linalg.norm(vectors, axis=1).max())
         # Among copies of a vector only the first few can ever be returned.
-        copies = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+        copies = row_keys(vectors)
         order = copies.argsort(kind="stable")
         useful = np.concatenate([order[:count], order[count:][copies[order[count:]] != copies[order[:-count]]]])
 

@@ -17,6 +17,11 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(count, -1 if count else 0)
 
 
+def row_keys(matrix: np.ndarray) -> np.ndarray:
+    """One sortable value for each row, equal exactly for equal rows."""
+    return np.ascontiguousarray(matrix).view(f"V{max(matrix.shape[1], 1) * matrix.itemsize}").ravel()
+
+
 def to_lists(values: pa.Array, sizes: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given sizes; ``missing`` marks null lists."""
     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())

@@ -6,8 +6,6 @@ back for a later export.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, SQLTransformer, StringIndexerModel
@@ -15,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.functions.reuse import reusable
 from deskmill.functions.words import words
 from deskmill.learning.vocabulary import commonest
 from deskmill.schemas import THREADS
@@ -26,14 +25,14 @@ _CATEGORY_FEATURES = 1 << 15
 _MAX_CATEGORIES = 256
 
 
-@cache
+@reusable
 def _ticket_words() -> Column:
     threads = (F.col(f"discussions.{name}.text") for name in THREADS)
     fields = (f"incident_fields.{name}" for name in ("short_description", "description", "close_notes"))
     return F.array_distinct(words(F.concat_ws(" ", *fields, *threads)))
 
 
-@cache
+@reusable
 def _words_and_title_words() -> Column:
     """A word in the title says more about the subject, so it is a feature of its own there."""
     marked = F.transform(words("incident_fields.short_description"), lambda word: F.concat(F.lit("title:"), word))

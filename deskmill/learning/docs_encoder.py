@@ -19,7 +19,7 @@ from deskmill.models.encoders import WordVectorEncoder
 from deskmill.operators.totals import sum_over_batches
 from deskmill.schemas import TABLES
 from deskmill.session import cut_lineage
-from deskmill.sinks.outputs import refuse_existing, write_parquet
+from deskmill.sinks.outputs import check_outputs, write_parquet
 from deskmill.sources.tables import read_parquet
 
 _PASSES = 3
@@ -62,6 +62,6 @@ def learn_word_vectors(texts: DataFrame, dimension: int = 64, vocabulary_size: i
 
 def learn_encoder(texts: DataFrame, folder: str, *, overwrite: bool = False) -> WordVectorEncoder:
     """Learn word vectors, store them in ``folder`` and return the encoder that reads them from there."""
-    refuse_existing(texts.sparkSession, [folder], overwrite)
+    check_outputs(texts.sparkSession, [folder], overwrite)
     write_parquet(learn_word_vectors(texts), folder, overwrite=overwrite)
     return WordVectorEncoder(read_parquet(texts.sparkSession, folder, TABLES["word_vectors"]))

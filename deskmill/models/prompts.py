@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskmill.functions.reuse import reusable
 from deskmill.functions.text import trim_long
 from deskmill.settings import ModelSettings
 
@@ -94,7 +94,7 @@ def _request(role: str, task: Column, temperature: float, max_tokens: int, schem
     )
 
 
-@lru_cache(maxsize=16)
+@reusable
 def gate_request(settings: ModelSettings) -> Column:
     """The request that has a ticket scored: a struct of messages, temperature, max_tokens and response_schema."""
     retired = _RETIRED_NOTE.format(names=", ".join(settings.retired_systems)) if settings.retired_systems else ""
@@ -103,7 +103,7 @@ def gate_request(settings: ModelSettings) -> Column:
     return _request(_GATE_ROLE, task, settings.gate_temperature, settings.gate_max_tokens, GATE_SCHEMA)
 
 
-@lru_cache(maxsize=16)
+@reusable
 def qa_request(settings: ModelSettings) -> Column:
     """The request that has a Q&A record written. It mentions documentation only where some was found."""
     docs = prompt_docs()

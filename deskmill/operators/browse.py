@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import cache
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions import jsontext
+from deskmill.functions.reuse import reusable
 from deskmill.functions.text import filled, first_filled, non_blank, trim
 from deskmill.operators.columns import Step, with_steps
 from deskmill.operators.ordering import in_order, number_rows
@@ -64,7 +64,7 @@ def _first_of(paths: Iterable[str]) -> Column:
     return first_filled(*(f"_record.{path}" for path in paths))
 
 
-@cache
+@reusable
 def _search_steps() -> tuple[Step, ...]:
     listed = jsontext.read("document", "rejection_reasons", "array<string>")
     reasons = F.when(listed.isNotNull(), F.array_join(non_blank(listed), ",")).otherwise(
@@ -105,7 +105,7 @@ def list_lines(indexed: DataFrame, width: int = LINE_WIDTH) -> DataFrame:
     return numbered.select("shard", "line_no", "list_index", _summary_line(width).alias("summary_line"))
 
 
-@cache
+@reusable
 def _detail_steps() -> tuple[Step, Step]:
     facts = {name: (name, f"incident_fields.{name}") for name in _FACTS}
     long_fields = {name: (f"incident_fields.{name}", name) for name in _LONG_FIELDS}

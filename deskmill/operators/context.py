@@ -5,12 +5,11 @@ Everything here works row by row inside the JVM. The budget is a column, so one
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.comments import close_notes_kind, fit_thread, readable_thread
+from deskmill.functions.reuse import reusable
 from deskmill.functions.text import filled, labelled, shorten, trim, trim_long
 from deskmill.operators.columns import Step, with_steps
 from deskmill.schemas import THREADS
@@ -49,7 +48,7 @@ def _problem(issue: Column, description: Column) -> Column:
     return F.concat_ws(_DETAILS_LABEL, issue, details)
 
 
-@cache
+@reusable
 def _head_steps() -> tuple[Step, ...]:
     notes = F.col("_notes")
     is_useful = close_notes_kind(notes) == "useful"
@@ -68,12 +67,12 @@ def _head_steps() -> tuple[Step, ...]:
     )
 
 
-@cache
+@reusable
 def _thread_step() -> Step:
     return {name: readable_thread(F.col(f"discussions.{name}")) for name in THREADS}
 
 
-@cache
+@reusable
 def _assembly_steps() -> tuple[Step, ...]:
     spare = F.when(F.col("resolution") == "", (_budget("resolution") / 2).cast("int")).otherwise(0)
     comments, work_notes = map(F.col, THREADS)

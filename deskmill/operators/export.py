@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache, lru_cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions import jsontext
+from deskmill.functions.reuse import reusable
 from deskmill.functions.text import trim
 from deskmill.operators.columns import with_pinned
 from deskmill.operators.rules import RULE_FIELDS, RuleSet, rejection_reasons
@@ -23,12 +22,12 @@ def is_ticket_file() -> Column:
     return F.col("path").endswith(TICKET_SUFFIX)
 
 
-@cache
+@reusable
 def _document() -> Column:
     return F.when(is_ticket_file(), jsontext.parse_object(F.col("content")))
 
 
-@cache
+@reusable
 def file_problem() -> Column:
     """Why a file without a document isn't a ticket: 'unreadable', 'not_object' or 'invalid_json'."""
     content = F.col("content")
@@ -81,7 +80,7 @@ def status_counts() -> list[Column]:
     ]
 
 
-@lru_cache(maxsize=16)
+@reusable
 def _shard_line(keep_attachments: bool, export_root: str | None) -> Column:
     path = F.concat(F.lit(export_root.rstrip("/") + "/"), "path") if export_root else F.col("path")
     dropped = ["source_path"] if keep_attachments else ["source_path", "attachments"]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cache, cached_property
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.markdown import full_heading
+from deskmill.functions.reuse import reusable
 from deskmill.models.encoders import Encoder
 from deskmill.operators.retrieval import VectorIndex
 
@@ -35,7 +36,7 @@ def with_title_hits(rows: DataFrame, index: VectorIndex, encoder: Encoder, top_k
     return index.with_hits(encoder.with_embedding(rows, F.col("short_description")), top_k)
 
 
-@cache
+@reusable
 def _formatted_hits() -> dict[str, Column]:
     blocks = F.transform("hits", lambda hit: F.concat(F.lit("["), hit["heading"], F.lit("]\n"), hit["quote"]))
     return {"docs_context": F.array_join(blocks, _SEPARATOR), "docs_chunks": F.col("hits.heading")}

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions import markdown
+from deskmill.functions.reuse import reusable
 
 PAGE_SUFFIX = ".md"
 # Folders that hold a site's assets rather than its pages.
@@ -26,7 +26,7 @@ class Chunking:
 DEFAULT_CHUNKING = Chunking()
 
 
-@cache
+@reusable
 def is_page() -> Column:
     """Whether a file (path, content) is a readable markdown page outside the asset folders."""
     is_asset = F.arrays_overlap(F.split("path", "/"), F.lit(list(_ASSET_FOLDERS)))
@@ -39,7 +39,7 @@ def with_page_facts(pages: DataFrame, base_url: str = DEFAULT_CHUNKING.base_url)
     return pages.withColumn("content", markdown.unify_line_ends("content")).withColumns(facts)
 
 
-@cache
+@reusable
 def _sections() -> Column:
     return markdown.sections(F.col("content"), F.col("page_title"))
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions import jsontext
+from deskmill.functions.reuse import reusable
 from deskmill.functions.text import filled, let, trim, trim_long
 from deskmill.operators.columns import with_pinned
 from deskmill.operators.keyed import attach
@@ -20,7 +20,7 @@ from deskmill.session import prepare
 _NUMBER_SOURCES = ("incident_fields.number", "metadata.incident_number", "incident_number")
 
 
-@cache
+@reusable
 def _document() -> Column:
     return let(trim_long(F.col("line")), jsontext.parse_object)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions import jsontext
 from deskmill.functions.patterns import java_regex
+from deskmill.functions.reuse import reusable
 from deskmill.functions.text import filled, names_where, non_blank, trim, trim_long
 from deskmill.models.prompts import GATE_SCHEMA, QA, QA_SCHEMA
 from deskmill.operators.columns import Step, with_pinned, with_steps
@@ -26,7 +26,7 @@ def each_call_once(log: DataFrame, *columns: str) -> DataFrame:
     return log.select("reply_id", *columns).distinct()
 
 
-@cache
+@reusable
 def reply_object() -> Column:
     """The JSON object in ``generated_text`` as a variant; null if there is none."""
     return jsontext.find_object(F.col("generated_text"))
@@ -42,7 +42,7 @@ def keeps(threshold: int) -> Column:
     return F.col("quality_score") >= threshold
 
 
-@cache
+@reusable
 def _score_steps(threshold: int) -> tuple[Step, ...]:
     stated, number, raw, parsed = map(F.col, ("_reply.score", "_number", "quality_raw", "quality_parsed"))
     in_string = F.regexp_substr(trim(stated.cast("string")), F.lit(_DECIMAL)).cast("double")
@@ -78,7 +78,7 @@ def with_gate_scores(rows: DataFrame, threshold: int) -> DataFrame:
     return with_steps(_with_reply(rows, "score: variant, reason: string"), _score_steps(threshold), drop=["_reply"])
 
 
-@cache
+@reusable
 def _qa_step() -> Step:
     return {
         "qa_parse_ok": F.col("_reply").isNotNull(),
@@ -117,7 +117,7 @@ def _satisfies(value: Column, rule: Mapping[str, Any]) -> Column:
     return F.coalesce(fits, F.lit(False))
 
 
-@cache
+@reusable
 def _violations() -> Column:
     def broken_keys(schema: Mapping[str, Any]) -> Column:
         rules = schema["properties"].items()

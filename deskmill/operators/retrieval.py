@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.nearest import NO_MATCHES, Block
-from deskmill.functions.vectors import closest_rows, to_lists, to_matrix
+from deskmill.functions.vectors import closest_rows, row_keys, to_lists, to_matrix
 from deskmill.operators.keyed import attach, top_per_key
 from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage, share
 
@@ -107,11 +107,16 @@ class VectorIndex:
 
         @F.arrow_udf(self._hits_type)
         def search_index(embeddings: pa.Array) -> pa.Array:
-            block, carried = shared.value
-            best = block.search(to_matrix(embeddings), probes)
+            (block, carried), queries = shared.value, to_matrix(embeddings)
+            # Repeated titles are searched once.
+            _, distinct, copy_of = np.unique(row_keys(queries), return_index=True, return_inverse=True)
+            best = block.search(queries[distinct], probes)
             hits = carried.take(best.vector).append_column("score", pa.array(best.score)).to_struct_array()
-            asking = np.flatnonzero(np.asarray(embeddings.is_valid()))
-            return to_lists(hits, np.bincount(asking[best.query], minlength=len(embeddings)))
+            # One more, empty list serves the rows without an embedding.
+            lists = to_lists(hits, np.bincount(best.query, minlength=len(distinct) + 1))
+            chosen = np.full(len(embeddings), len(distinct))
+            chosen[np.asarray(embeddings.is_valid())] = copy_of
+            return lists.take(chosen)
 
         return search_index("embedding")
 

@@ -10,13 +10,14 @@ import operator
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.patterns import java_regex
+from deskmill.functions.reuse import reusable
 from deskmill.functions.text import names_where, trim
 from deskmill.settings import read_toml
 from deskmill.sources.tables import collect_if_few
@@ -106,13 +107,13 @@ def matches_pattern(value: Column, pattern: str) -> Column:
     return (value != "") & value.rlike("(?i)" + java_regex(pattern))
 
 
-@lru_cache(maxsize=64)
+@reusable
 def rejection_reasons(rules: RuleSet) -> Column:
     """The fields in which a ticket fails, in the order of ``RULE_FIELDS``; empty for a ticket that is kept."""
     return names_where({field: rules.fails(field) for field in RULE_FIELDS})
 
 
-@lru_cache(maxsize=64)
+@reusable
 def passes(rules: RuleSet) -> Column:
     """Whether a ticket fails in no field. This stops at the first failure."""
     return ~reduce(operator.or_, map(rules.fails, RULE_FIELDS))

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deskmill.functions.patterns import java_regex
+from deskmill.functions.reuse import reusable
 from deskmill.functions.text import fold
 from deskmill.sources.tables import collect_if_few
 
@@ -34,7 +35,7 @@ MAX_INLINE_SEARCHES = 200
 _ANCHOR_CHARS = 4
 
 
-@cache
+@reusable
 def _conditions() -> Column:
     """``query_text`` as a list of structs: the ``needle`` that must occur and the ``column`` to look in."""
 

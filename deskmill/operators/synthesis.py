@@ -7,12 +7,11 @@ one straight plan that calls the model once per record. A plan that branches mus
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.pii import redact, redact_each
+from deskmill.functions.reuse import reusable
 from deskmill.models.chat import ChatModel
 from deskmill.models.prompts import GATE, QA, gate_request, qa_request
 from deskmill.operators.columns import Step, with_steps
@@ -71,7 +70,7 @@ def with_qa(
     return with_qa_fields(replies).drop("generated_text", "reply_id").withColumnRenamed("replied", "qa_replied")
 
 
-@cache
+@reusable
 def qa_failure() -> Column:
     """What is wrong with a record's Q&A: 'qa_missing', 'qa_unparsed', 'qa_blank', or null if nothing is."""
     return (
@@ -81,14 +80,14 @@ def qa_failure() -> Column:
     )
 
 
-@cache
+@reusable
 def outcome() -> Column:
     """How a record fared in both stages: 'gate_rejected', 'qa_failed' or 'accepted'."""
     failed = qa_failure().isNotNull()
     return F.when(~F.col("quality_keep"), "gate_rejected").when(failed, "qa_failed").otherwise("accepted")
 
 
-@cache
+@reusable
 def _redaction_steps() -> tuple[Step, ...]:
     return (
         {"_redacted": redact_each(F.array(*REDACTED_COLUMNS))},

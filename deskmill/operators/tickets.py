@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 
 from deskmill.functions import jsontext
+from deskmill.functions.reuse import reusable
 from deskmill.functions.text import first_filled, trim
 from deskmill.schemas import SUMMARY_FIELDS, TICKET_BLOCKS
 
@@ -21,7 +20,7 @@ def ticket_identity() -> Column:
     return trim(first_filled("incident_fields.sys_id", "metadata.sys_id"))
 
 
-@cache
+@reusable
 def _flat_fields() -> dict[str, Column]:
     return {
         "incident_number": trim(first_filled("incident_fields.number", "metadata.incident_number")),

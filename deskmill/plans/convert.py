@@ -13,7 +13,7 @@ from deskmill.operators.export import TICKET_SUFFIX, convert_files, is_ticket_fi
 from deskmill.operators.ordering import filter_first
 from deskmill.operators.rules import RuleSet
 from deskmill.session import cached
-from deskmill.sinks.outputs import SHARD_SIZE, refuse_existing, refuse_nested, write_parquet, write_shards
+from deskmill.sinks.outputs import SHARD_SIZE, check_outputs, refuse_nested, write_parquet, write_shards
 from deskmill.sources.tree import read_tree
 
 LOG = logging.getLogger(__name__)
@@ -83,7 +83,7 @@ def convert_export(
     """
     rules = RuleSet.from_toml(rules) if isinstance(rules, str) else rules
     refuse_nested(spark, [export if isinstance(export, str) else None, output, quarantine])
-    refuse_existing(spark, [output, quarantine], overwrite)
+    check_outputs(spark, [output, quarantine], overwrite)
     files = read_export(spark, export, recursive=recursive, limit=limit)
     if files.select("path").isEmpty():
         raise FileNotFoundError(f"The export holds no {TICKET_SUFFIX} file.")

@@ -13,7 +13,7 @@ from deskmill.models.prompts import GATE
 from deskmill.operators.synthesis import with_gate, with_model_input
 from deskmill.session import cut_lineage
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
-from deskmill.sinks.outputs import refuse_existing, write_parquet
+from deskmill.sinks.outputs import check_outputs, write_parquet
 
 LOG = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def gate_with_retries(
     """
     if max_attempts < 1:
         raise ValueError("max_attempts must be at least 1.")
-    refuse_existing(tickets.sparkSession, [unsettled_folder], overwrite)
+    check_outputs(tickets.sparkSession, [unsettled_folder], overwrite)
     settled = F.col("quality_parsed")
     verdict = F.struct(F.col("gate_reply_id").alias("reply_id"), "quality_score", "quality_keep")
     for_next_time = F.struct("source_path", "ticket_context", F.col("quality_raw").alias("last_reply"))

@@ -36,7 +36,7 @@ from deskmill.schemas import FLAT_COLUMNS, QA_COLUMNS
 from deskmill.session import scratch_folder
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.commits import CommitLog
-from deskmill.sinks.outputs import refuse_existing, refuse_nested, write_parquet
+from deskmill.sinks.outputs import check_outputs, refuse_nested, write_parquet
 from deskmill.sources.shards import read_shard_lines
 from deskmill.sources.tables import read_parquet
 
@@ -107,7 +107,7 @@ class SynthesisRun:
         shards = [] if isinstance(source, DataFrame) else [source] if isinstance(source, str) else source
         for given in [self.state, *shards]:
             refuse_nested(self._spark, [given, outputs.accepted, outputs.rejected])
-        refuse_existing(self._spark, [outputs.accepted, outputs.rejected], outputs.overwrite)
+        check_outputs(self._spark, [outputs.accepted, outputs.rejected], outputs.overwrite)
         tickets = source if isinstance(source, DataFrame) else read_tickets(self._spark, shards, recursive=recursive)
         tickets = tickets if limit is None else filter_first(tickets, limit, F.col("record_id"))
         if self._gate_log.numbers() and not _without(self._gate_log.read(), tickets).isEmpty():

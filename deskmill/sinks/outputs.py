@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import permutations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.locations import Location, literal_glob
 
 SHARD_SIZE = 10_000
+_OUTPUT_NAMES = "{*.parquet,*.jsonl,*.jsonl.gz,_SUCCESS,_PUBLISHED-*,_temporary}"
 
 
 def refuse_existing(spark: SparkSession, folders: Iterable[str | None], overwrite: bool) -> None:
@@ -28,14 +29,28 @@ def refuse_nested(spark: SparkSession, folders: Iterable[str | None]) -> None:
             raise ValueError(f"{outer} and {inner} must be separate folders.")
 
 
-def _mode(overwrite: bool) -> str:
-    return "overwrite" if overwrite else "errorifexists"
+def check_outputs(spark: SparkSession, folders: Sequence[str | None], overwrite: bool) -> None:
+    """Fail unless each folder is new, or may be replaced and holds nothing but earlier output.
+
+    So a mistyped path can't cost anyone their other files.
+    """
+    refuse_existing(spark, folders, overwrite)
+    for folder in filter(None, folders if overwrite else []):
+        location = Location(spark, folder)
+        entries, ours = (Location(spark, f"{literal_glob(folder)}/{names}") for names in ("*", _OUTPUT_NAMES))
+        if location.exists() and (not location.is_folder() or entries.count_matches() > ours.count_matches()):
+            raise FileExistsError(f"{folder} is not just earlier output, so it is not replaced.")
+
+
+def _writer(rows: DataFrame, folder: str, overwrite: bool) -> DataFrameWriter:
+    check_outputs(rows.sparkSession, [folder], overwrite)
+    return rows.write.mode("overwrite" if overwrite else "errorifexists")
 
 
 def write_parquet(rows: DataFrame, folder: str, *, overwrite: bool = False) -> int:
     """Write a Parquet folder and return its number of rows, counted on the way."""
     seen = Observation()
-    rows.observe(seen, F.count("*").alias("rows")).write.mode(_mode(overwrite)).parquet(folder)
+    _writer(rows.observe(seen, F.count("*").alias("rows")), folder, overwrite).parquet(folder)
     return seen.get["rows"]
 
 
@@ -60,5 +75,5 @@ def write_shards(
         "maxRecordsPerFile": shard_size,
         "compression": "gzip" if gzip else "none",
     }
-    lines.write.mode(_mode(overwrite)).options(**options).csv(folder)
+    _writer(lines, folder, overwrite).options(**options).csv(folder)
     return Location(lines.sparkSession, literal_glob(f"{folder}/{prefix}-") + "*").count_matches()

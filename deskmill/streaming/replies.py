@@ -90,7 +90,8 @@ def track_unanswered(tickets: DataFrame, log: DataFrame, table: KeyedTable, run:
             touched = batch.where("record_id IS NULL").select(*slots.columns)
             new = batch.where("record_id IS NOT NULL").select(*arrivals.columns, F.lit(False).alias("listed"))
             listed = table.read().withColumns({"hour": utc_hour("loaded_at"), "listed": F.lit(True)})
-            judged = attach(new.unionByName(listed), touched, slot, "inner")
+            # Starting from the table, the join runs in its session, where adaptive execution can split a hot slot.
+            judged = attach(listed.unionByName(new), touched, slot, "inner")
             changes = judged.where(F.coalesce(in_time, F.lit(False)) == F.col("listed"))
             table.upsert(changes, delete=F.col("listed"))
 

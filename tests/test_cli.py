@@ -41,7 +41,8 @@ MODELS = "--settings CONFIG/model.toml --word-vectors TABLES/word_vectors.parque
 def test_the_three_jobs_one_by_one(run):
     converted = json.loads(run("convert --export ~/export --output ~/shards --rules CONFIG/rules.toml --gzip"))
     assert [converted[name] for name in ("files", "parse_errors", "filtered", "written")] == [4, 1, 1, 2]
-    assert json.loads(run(f"index --docs ~/docs --output ~/index {MODELS}")) == {"pages": 1, "chunks": 1, "dimension": 64}
+    indexed = json.loads(run(f"index --docs ~/docs --output ~/index {MODELS}"))
+    assert indexed == {"pages": 1, "chunks": 1, "dimension": 64}
     synthesize = f"synthesize --shards ~/shards --output ~/qa --rejected ~/rejected --index ~/index {MODELS}"
     assert json.loads(run(synthesize)) == {"loaded": 2, "kept": 1, "rejected": 1, "accepted": 1}
     assert "exists already" in run(synthesize, status=1)
@@ -49,11 +50,13 @@ def test_the_three_jobs_one_by_one(run):
     [row] = json.loads(run("inspect --accepted ~/qa --columns qa_answer absent"))
     assert list(row) == ["qa_answer"] and row["qa_answer"].endswith("w89 [EMAIL]")
     assert json.loads(run("inspect --accepted ~/qa --row 0"))[0]["kind"] == "missing"
-    assert sorted(row["row_count"] for row in json.loads(run("inspect --accepted ~/qa --rejected ~/rejected"))) == [1, 1, 2]
+    sizes = json.loads(run("inspect --accepted ~/qa --rejected ~/rejected"))
+    assert sorted(row["row_count"] for row in sizes) == [1, 1, 2]
     assert "does not exist" in run("inspect --accepted ~/qa --rejected ~/missing", status=1)
 
     run(f"refresh-index --index ~/index --changes TABLES/doc_changes.parquet {MODELS}")
-    found, missing = json.loads(run(f"trace --shards ~/shards --incidents INC2 INC9 --force-qa --index ~/index {MODELS}"))
+    traced = run(f"trace --shards ~/shards --incidents INC2 INC9 --force-qa --index ~/index {MODELS}")
+    found, missing = json.loads(traced)
     assert (found["qa_question"], len(found["docs_chunks"]), missing["found"]) == ("vpn down", 3, False)
 
 

@@ -41,7 +41,8 @@ def export(tmp_path):
 
 @pytest.fixture
 def many(spark):
-    return table(spark, "ticket_files", [(f"{n}.json", moment(1), json.dumps(ticket(n))) for n in range(25)]).coalesce(1)
+    files = [(f"{number}.json", moment(1), json.dumps(ticket(number))) for number in range(25)]
+    return table(spark, "ticket_files", files).coalesce(1)
 
 
 def test_every_file_of_a_tree_is_accounted_for(spark, export, tmp_path):
@@ -80,6 +81,14 @@ def test_existing_output_is_refused_or_wholly_replaced(spark, many, tmp_path):
     assert set(written(output)) == {"0.json"}
 
 
+@pytest.mark.parametrize("output", ["out", "out/thesis.txt"])
+def test_overwrite_spares_what_is_not_earlier_output(spark, many, tmp_path, output):
+    write_tree(tmp_path / "out", {"old.jsonl": "{}", "thesis.txt": "years of work"})
+    with pytest.raises(FileExistsError, match="not just earlier output"):
+        convert_export(spark, many, str(tmp_path / output), DEFAULT_RULES, overwrite=True)
+    assert (tmp_path / "out" / "thesis.txt").read_text() == "years of work"
+
+
 def test_an_output_that_holds_the_export_is_refused(spark, export, tmp_path):
     with pytest.raises(ValueError, match="separate"):
         convert_export(spark, export, str(tmp_path), DEFAULT_RULES, overwrite=True)
@@ -96,7 +105,8 @@ def test_an_export_without_ticket_files_fails(spark, tmp_path):
 
 def test_an_empty_list_of_states_rejects_everything(spark, many, tmp_path):
     write_tree(tmp_path, {"rules.toml": "[state]\nallowed_states = []"})
-    assert astuple(convert_export(spark, many, str(tmp_path / "out"), str(tmp_path / "rules.toml"))) == (25, 0, 25, 0, 0)
+    report = convert_export(spark, many, str(tmp_path / "out"), str(tmp_path / "rules.toml"))
+    assert astuple(report) == (25, 0, 25, 0, 0)
 
 
 def test_each_key_of_a_rule_file_tests_its_field(spark, tmp_path):

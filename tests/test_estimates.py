@@ -39,7 +39,8 @@ def test_distinct_counts(result, brute):
     groups["all", ""] = brute.tickets
     for row in result("approx_ticket_variety"):
         tickets = groups.pop((row["scope"], row["category"]))
-        values = [(flat(t)[2], field(t, "sys_created_by").lower(), field(t, "short_description").lower()) for t in tickets]
+        names = ("sys_created_by", "short_description")
+        values = [(flat(ticket)[2], *(field(ticket, name).lower() for name in names)) for ticket in tickets]
         exact = [len(set(kind) - {""}) for kind in zip(*values)]
         assert row["records"] == len(tickets)
         assert [row["tickets"], row["requesters"], row["titles"]] == pytest.approx(exact, rel=0.05)
@@ -77,7 +78,8 @@ def test_approximate_retrieval_finds_most_of_the_exact_results(result, brute):
     found = grouped(sorted(result("approx_doc_retrieval"), key=lambda row: row["rank"]), lambda row: row["record_id"])
     hits, by_title = [], {}
     for ticket in brute.tickets:
-        title, exact, rows = field(ticket, "short_description"), brute.in_index(ticket), found.get(ticket["record_id"], [])
+        title, exact = field(ticket, "short_description"), brute.in_index(ticket)
+        rows = found.get(ticket["record_id"], [])
         order = [(-row["score"], row["chunk_id"]) for row in rows]
         assert [row["rank"] for row in rows] == list(range(1, len(exact) + 1))
         assert order == sorted(set(order)) == by_title.setdefault(title, order)
@@ -108,7 +110,8 @@ def test_the_prescreen_ranks_later_tickets(spark, large):
     assert predicted.keys() == {ticket["record_id"] for ticket in later}
     assert all(0 <= probability <= 1 for probability in predicted.values())
     labelled = [ticket for ticket in later if text.reply_object(brute.reply(ticket, "gate")) is not None]
-    kept, rejected = ([predicted[t["record_id"]] for t in labelled if brute.gate(t)[1] == keep] for keep in (True, False))
+    by_label = grouped(labelled, lambda ticket: brute.gate(ticket)[1])
+    kept, rejected = ([predicted[ticket["record_id"]] for ticket in by_label[keep]] for keep in (True, False))
     assert (np.sign(np.subtract.outer(kept, rejected)).mean() + 1) / 2 >= 0.78
 
 
@@ -149,7 +152,8 @@ def test_an_encoder_from_fewer_words_than_dimensions(spark, made_up_tables):
 
 def test_stored_models_predict_and_too_little_data_gives_constants(spark, tmp_path):
     tickets = table(spark, "ticket_records", [record(n, short_description=("disk", "tape")[n % 2]) for n in range(6)])
-    examples = tickets.withColumns({"category": F.col("incident_fields.short_description"), "quality_keep": F.lit(True)})
+    labels = {"category": F.col("incident_fields.short_description"), "quality_keep": F.lit(True)}
+    examples = tickets.withColumns(labels)
     fit_categories(examples).save(str(tmp_path / "model"))
     predicted = with_predicted_category(examples, PipelineModel.load(str(tmp_path / "model")))
     assert predicted.where("category = predicted_category").count() == 6

@@ -56,7 +56,8 @@ def test_a_refresh_embeds_only_changed_pages_and_equals_a_rebuild(spark, folder,
     assert sorted(text.partition(" ")[0] for text in witness.items()) == ["A", "New"]
 
     rebuilt = DocsIndex(spark, str(tmp_path / "rebuilt"), witness.encoder())
-    rebuilt.build(table(spark, "doc_files", [("a.md", CHANGES[0][4]), ("0.md", CHANGES[3][4]), ("c.md", PAGES["c.md"])]))
+    pages = {"a.md": CHANGES[0][4], "0.md": CHANGES[3][4], "c.md": PAGES["c.md"]}
+    rebuilt.build(table(spark, "doc_files", pages.items()))
     assert_same_rows(rows_of(index.chunks()), rows_of(rebuilt.chunks()))
 
 

@@ -36,7 +36,7 @@ def test_the_example_settings_show_the_defaults():
 
 
 def test_settings_from_a_file(tmp_path):
-    (tmp_path / "s.toml").write_text('concurrency = "3"\nqa = 5\n[quality]\nscore_threshold = 60\n[engine_kwargs]\nx = 1')
+    (tmp_path / "s.toml").write_text('concurrency = "3"\nqa = 5\nquality.score_threshold = 60\nengine_kwargs.x = 1')
     wanted = ModelSettings(concurrency=3, threshold=60, engine_options={"x": 1})
     assert ModelSettings.from_toml(tmp_path / "s.toml") == wanted
     with pytest.raises(ValueError, match="batch_size"):
@@ -67,7 +67,8 @@ def test_gate_requests(result, brute):
 
 def test_qa_requests(result, brute):
     rows, kept = result("qa_requests"), [ticket for ticket in brute.tickets if brute.gate(ticket)[1]]
-    wanted = [(t["record_id"], brute.contexts[t["record_id"]].strip()[:12000], brute.docs_context(t)[0].strip()) for t in kept]
+    docs = {ticket["record_id"]: brute.docs_context(ticket)[0].strip() for ticket in kept}
+    wanted = [(record_id, brute.contexts[record_id].strip()[:12000], docs[record_id]) for record_id in docs]
     assert sorted(tuple(row.values())[:3] for row in rows) == sorted(wanted)
     bare, grounded = constant_parts(rows, lambda r: f"{r['docs_context']}\nTicket:\n{r['ticket_context']}".lstrip())
     assert grounded[0].removeprefix(bare[0]).count("\n") == 1 and bare[1:] == grounded[1:]
@@ -127,7 +128,8 @@ def test_an_outage_is_an_error_and_not_a_verdict(server, script, requests):
 def test_a_local_engine_gets_options_and_schema(monkeypatch):
     def engine(**options):
         def chat(conversations, sampling, use_tqdm):
-            return [SimpleNamespace(outputs=[SimpleNamespace(text=(options, *pair))]) for pair in zip(conversations, sampling)]
+            echoes = (SimpleNamespace(text=(options, *pair)) for pair in zip(conversations, sampling))
+            return [SimpleNamespace(outputs=[echo]) for echo in echoes]
 
         return SimpleNamespace(chat=chat)
 

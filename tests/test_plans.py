@@ -59,7 +59,8 @@ def test_reports_read_only_the_columns_and_stages_they_need(plan_of):
 
 
 def test_replies_about_one_ticket_are_thinned_before_the_shuffle(plan_of):
-    assert re.search(r"Exchange hashpartitioning.*source_path.*\n.*WindowGroupLimit .* Partial", plan_of("requester_yield"))
+    plan = plan_of("requester_yield")
+    assert re.search(r"Exchange hashpartitioning.*source_path.*\n.*WindowGroupLimit .* Partial", plan)
 
 
 def test_a_path_that_a_third_of_the_tickets_share_is_split_over_tasks(spark, configure):

@@ -1,5 +1,7 @@
 """Vector search against scoring every pair, and the encoders."""
 
+from itertools import cycle
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -48,9 +50,9 @@ def test_skipping_rings_keeps_the_search_exact(size, dimension, spread, count, u
 
 def search(spark, queries, vectors, count, **options):
     chunks = [(10 * number, f"chunk {number}", vector) for number, vector in enumerate(vectors)] + [(5, "none", None)]
-    index = VectorIndex(literal_rows(spark, chunks[::-1], "chunk_id long, name string, embedding array<float>"), **options)
+    stored = literal_rows(spark, chunks[::-1], "chunk_id bigint, name string, embedding array<float>")
     asking = literal_rows(spark, [*enumerate(queries), (-1, None)], "query int, embedding array<float>")
-    found = index.with_hits(asking, count)
+    found = VectorIndex(stored, **options).with_hits(asking, count)
     assert found.where("query = -1").first().hits == []
     return rows_of(ranked_hits(found, "query"))
 
@@ -59,8 +61,8 @@ def search(spark, queries, vectors, count, **options):
 @pytest.mark.parametrize("options", [{}, {"max_broadcast_bytes": 0, "tile_bytes": 600}], ids=["broadcast", "tiles"])
 def test_both_ways_find_the_best_chunks(spark, size, options):
     queries, vectors = clustered(4, 60), clustered(5, 150)[:size]
-    pairs = enumerate(best_pairs(queries, vectors, 3))
-    wanted = [(query, n % min(size, 3) + 1, 10 * vector, f"chunk {vector}", score) for n, (query, vector, score) in pairs]
+    pairs = zip(cycle(range(1, min(size, 3) + 1)), best_pairs(queries, vectors, 3))
+    wanted = [(query, rank, 10 * vector, f"chunk {vector}", score) for rank, (query, vector, score) in pairs]
     assert_same_rows(search(spark, queries, vectors, 3, **options), wanted)
 
 

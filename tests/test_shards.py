@@ -35,7 +35,12 @@ def test_files_folders_and_globs(spark, root, inputs, options, lines):
 
 @pytest.mark.parametrize(
     ("given", "error"),
-    [("/missing", FileNotFoundError), ("/d.jsonl.tmp", ValueError), ("/z*", FileNotFoundError), ("/d*", FileNotFoundError)],
+    [
+        ("/missing", FileNotFoundError),
+        ("/d.jsonl.tmp", ValueError),
+        ("/z*", FileNotFoundError),
+        ("/d*", FileNotFoundError),
+    ],
 )
 def test_wrong_inputs_fail(spark, root, given, error):
     with pytest.raises(error):
@@ -46,7 +51,8 @@ def test_lines_keep_their_numbers_when_a_shard_is_split_over_tasks(spark, tmp_pa
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     lines = ["" if number % 7 == 0 else f"line {number}" * (number % 5 + 1) for number in range(400)]
     data = "".join(f"{line}\n" for line in lines).encode()
-    root = write_tree(tmp_path / "é +%20", {"big.jsonl": data, "big.jsonl.gz": gzip.compress(data), "one.jsonl": "x\r\n"})
+    files = {"big.jsonl": data, "big.jsonl.gz": gzip.compress(data), "one.jsonl": "x\r\n"}
+    root = write_tree(tmp_path / "é +%20", files)
     wanted = [(f"{root}/{name}", *line) for name in ("big.jsonl", "big.jsonl.gz") for line in enumerate(lines)]
     found = read_shard_lines(spark, root)
     assert found.rdd.getNumPartitions() > 8

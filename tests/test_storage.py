@@ -61,7 +61,7 @@ def test_the_archive_keeps_whole_tickets_and_ignores_a_repeated_merge(spark, tmp
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: {"spark.checkpoint.dir": str(tmp_path)}[key])
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
     assert Path(scratch_folder(spark, "work")).parent == tmp_path
 
 
@@ -83,4 +83,5 @@ def test_a_sample_does_not_depend_on_partitioning(spark):
 
 def test_sums_over_more_tasks_than_are_collected(spark):
     rows = cut_lineage(spark.range(15, numPartitions=20))
-    assert sum_over_batches(rows, lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()])).tolist() == [15, 105]
+    totals = sum_over_batches(rows, lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()]))
+    assert totals.tolist() == [15, 105]

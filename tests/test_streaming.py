@@ -65,7 +65,8 @@ def test_conversion(spark, desk, naive, deliver, tmp_path):
     shards, bad = str(tmp_path / "shards"), str(tmp_path / "bad")
     deliver(lambda files, run: export.convert_arrivals(files, desk.rules(), shards, bad, run), "ticket_files")
     assert_same_rows(rows_of(written_tickets(spark, shards)), expected.convert_ticket_export(naive))
-    assert column(spark.read.parquet(bad), "source_path") == sorted(row[0] for row in expected.quarantine_bad_files(naive))
+    bad_paths = sorted(row[0] for row in expected.quarantine_bad_files(naive))
+    assert column(spark.read.parquet(bad), "source_path") == bad_paths
 
 
 def test_progress(spark, desk, naive, deliver, tmp_path):

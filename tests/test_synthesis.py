@@ -113,6 +113,8 @@ def test_a_run_on_shard_files_keeps_repeated_lines(spark, outputs, tmp_path):
     shards = write_tree(tmp_path / "shards", {"a.jsonl": f"{line}\n{{cut\n\n{line}\n{json.dumps(ticket(2))}"})
     log = table(spark, "model_replies", [call(1, "p", "gate", verdict(70)), call(2, "p", "qa", entry())])
     assert astuple(SynthesisRun(spark, RecordedModel(log)).run(shards, outputs)) == (3, 2, 1, 2)
+    limited = SynthesisRun(spark, RecordedModel(log)).run(shards, replace(outputs, overwrite=True), limit=2)
+    assert astuple(limited) == (2, 2, 0, 2)
 
 
 def test_only_unsettled_tickets_are_asked_again(spark, tickets, tmp_path, witness):
@@ -131,7 +133,8 @@ def test_a_trace_shows_prompts_and_missing_incidents(spark, witness, docs, caplo
     lookups = [(0, "INC1", True), (1, " INC1", None), (2, "INC2", False), (3, "INC9", True)]
     traced = trace(table(spark, "incident_lookups", lookups), lines, witness.model(), docs=docs)
     rows = rows_of(traced.orderBy("lookup_id"))
-    assert [(row["found"], row["qa_ran"]) for row in rows] == [(True, True), (True, False), (True, False), (False, False)]
+    assert [row["found"] for row in rows] == [True, True, True, False]
+    assert [row["qa_ran"] for row in rows] == [True, False, False, False]
     assert (asked_about(witness, "gate_verdict"), asked_about(witness, "qa_record")) == ([1, 2], [1])
     assert rows[0]["gate_messages"][1]["content"] in witness.prompts("gate_verdict")
     assert [rows[0]["qa_messages"][1]["content"]] == witness.prompts("qa_record")
@@ -141,7 +144,10 @@ def test_a_trace_shows_prompts_and_missing_incidents(spark, witness, docs, caplo
 
 def test_a_late_or_repeated_record_changes_no_merged_dataset(spark, tmp_path, witness):
     dataset = CurrentDataset(spark, str(tmp_path / "dataset"))
-    newer = [record(1, at=moment(9), sys_id="a", **scoring(10, 1)), record(2, at=moment(9), sys_id="b", **scoring(80, 2))]
+    newer = [
+        record(1, at=moment(9), sys_id="a", **scoring(10, 1)),
+        record(2, at=moment(9), sys_id="b", **scoring(80, 2)),
+    ]
     older = [record(number, sys_id=identity, **scoring(80, number)) for number, identity in enumerate("abc", 3)]
     for batch in (newer, older, newer):
         dataset.merge(table(spark, "ticket_records", batch), witness.model())
