@@ -92,7 +92,7 @@ class BatchedModel(ChatModel):
 
 
 def _concerning(replies: DataFrame, tickets: DataFrame) -> DataFrame:
-    return replies.join(tickets.select("source_path"), "source_path", "left_semi")
+    return attach(replies, tickets.select("source_path").distinct(), ["source_path"], "left_semi")
 
 
 class _ReplyTable(ChatModel):
