@@ -29,11 +29,12 @@ from deskmill.plans.index import DocsIndex, load_documentation
 from deskmill.plans.synthesize import Outputs, SynthesisRun
 from deskmill.plans.trace import trace
 from deskmill.queries.catalog import all_queries
+from deskmill.queries.desk import SETTINGS_KEY
 from deskmill.reports.outputs import QA_VIEW, focused_view, inspect_outputs, row_at
 from deskmill.schemas import TABLES
 from deskmill.session import build_session
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
-from deskmill.sinks.outputs import refuse_existing, write_parquet
+from deskmill.sinks.outputs import check_outputs, write_parquet
 from deskmill.sources.shards import BROWSABLE_SUFFIXES, read_shard_lines
 from deskmill.sources.tables import literal_rows, read_parquet
 from deskmill.streaming.dataset import synthesize_arrivals
@@ -198,7 +199,9 @@ def _watch_tickets(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a job or report by name on a folder of Parquet tables."""
-    refuse_existing(spark, [options.output], options.overwrite)
+    check_outputs(spark, [options.output], options.overwrite)
+    if options.settings:
+        spark.conf.set(SETTINGS_KEY, options.settings)
     result = all_queries()[options.name](spark, options.tables)
     if options.output:
         _print({"rows": write_parquet(result, options.output, overwrite=options.overwrite)})
@@ -268,7 +271,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] =
     "inspect": (_inspect, "accepted", "rejected columns rows row"),
     "watch-export": (_watch_export, "export output quarantine rules checkpoint", f"{_PACKING} interval"),
     "watch-tickets": (_watch_tickets, "tickets output checkpoint", f"replay index {_ENCODING} interval"),
-    "query": (_query, "tables", "output overwrite rows"),
+    "query": (_query, "tables", "settings output overwrite rows"),
 }
 
 

@@ -39,7 +39,7 @@ class ChatModel(ABC):
 
     @abstractmethod
     def answer(self, rows: DataFrame, stage: str, request: Column, where: Column | None = None) -> DataFrame:
-        """Add ``generated_text``, ``replied`` and the call's ``reply_id``, if it has one.
+        """Add ``generated_text``, ``replied`` and the call's ``reply_id``, if it has one, to rows about tickets.
 
         Only the rows ``where`` says are asked about; the others stay, without a reply.
         """
@@ -86,7 +86,8 @@ class BatchedModel(ChatModel):
 
         # Marked as non-deterministic, the call is never copied or moved by the optimizer.
         reply = ask_model.asNondeterministic()(request if where is None else F.when(where, request))
-        placed = rows.repartition(self._concurrency) if self._concurrency else rows
+        # Placed by key: replies differ from call to call, so rows dealt out in turn could move when a task is retried.
+        placed = rows.repartition(self._concurrency, "record_id") if self._concurrency else rows
         facts = {"replied": F.col("generated_text").isNotNull(), "reply_id": F.lit(None).cast("bigint")}
         return placed.withColumn("generated_text", reply).withColumns(facts)
 

@@ -54,7 +54,7 @@ class TicketArchive:
         with cached(_entries(export_tickets(files), "export", F.lit(None), F.col("content"))) as entries:
             winners = self._table.newer_than_stored(self._identified(entries), _PRECEDENCE)
             change = F.when(F.col("is_new_key"), "inserted").otherwise("updated")
-            self._table.upsert(winners.withColumn("change_kind", change).drop("is_new_key"))
+            self._table.upsert(winners.withColumn("change_kind", change))
 
     def read(self) -> DataFrame:
         """The stored rows. ``change_kind`` says whether a merge 'inserted' or 'updated' one, or left it 'unchanged'."""

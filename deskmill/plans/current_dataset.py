@@ -45,7 +45,7 @@ class CurrentDataset:
         answered = with_qa(gated, model, self._settings, self._docs).withColumn("accepted", outcome() == "accepted")
         rows = present(answered, *ACCEPTED_COLUMNS, *_ARRIVAL_ORDER, "accepted")
         blanked = {name: F.when(F.col("accepted"), F.col(name)) for name in ACCEPTED_COLUMNS if name != "sys_id"}
-        self._table.upsert(with_redaction(rows.withColumns(blanked).drop("accepted")))
+        self._table.upsert(with_redaction(rows.withColumns(blanked)))
 
     def merge_by_week(self, tickets: DataFrame, model: ChatModel) -> None:
         """Catch up on a backlog with one merge per week of ``loaded_at``, oldest first."""

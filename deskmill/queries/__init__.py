@@ -1,4 +1,5 @@
-"""Every job and report as a function of a session and a folder of Parquet tables, with the default settings.
+"""Every job and report as a function of a session and a folder of Parquet tables.
 
-``python -m deskmill query NAME --tables FOLDER`` runs one of them.
+``python -m deskmill query NAME --tables FOLDER`` runs one of them. The model settings are the defaults, unless the
+Spark setting ``spark.deskmill.settings`` names a TOML file.
 """

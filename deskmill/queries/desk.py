@@ -14,10 +14,15 @@ from deskmill.operators.records import parse_lines
 from deskmill.operators.rules import RuleSet, load_rule_sets, pick_rule_set
 from deskmill.operators.synthesis import with_gate, with_input_for, with_qa
 from deskmill.plans.index import DocsIndex, embed_pages, load_documentation, read_pages
+from deskmill.plans.synthesize import SynthesisRun
 from deskmill.session import scratch_folder
+from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sources.shards import SHARD_SUFFIXES
 from deskmill.sources.tables import read_table, table_path
 
+# The Spark setting that names a TOML file of model settings for the queries.
+SETTINGS_KEY = "spark.deskmill.settings"
+
 
 class Desk:
     """The tables of ``schemas.TABLES`` in one folder. Recorded replies are the model and word vectors the encoder."""
@@ -32,6 +37,11 @@ class Desk:
         """A new place for a job's output, in the folder that the cluster shares."""
         return scratch_folder(self.spark, purpose)
 
+    @cached_property
+    def settings(self) -> ModelSettings:
+        path = self.spark.conf.get(SETTINGS_KEY, None)
+        return ModelSettings.from_toml(path) if path else DEFAULT_SETTINGS
+
     @cached_property
     def tickets(self) -> DataFrame:
         return self.table("ticket_records")
@@ -76,18 +86,22 @@ class Desk:
     @cached_property
     def gated(self) -> DataFrame:
         """The tickets with the gate's verdicts."""
-        return with_gate(with_input_for(self.tickets, self.model), self.model)
+        return with_gate(with_input_for(self.tickets, self.model, self.settings), self.model, self.settings)
 
     @cached_property
     def answered(self) -> DataFrame:
         """The tickets after both model stages, without documentation."""
-        return with_qa(self.gated, self.model)
+        return with_qa(self.gated, self.model, self.settings)
 
     @cached_property
     def doc_chunks(self) -> DataFrame:
         """The numbered and embedded chunks of the documentation tree."""
         return embed_pages(self.pages, self.encoder).rows
 
+    def synthesis(self, docs: Documentation | None = None, state: str | None = None) -> SynthesisRun:
+        """A synthesis run that replays the recorded replies."""
+        return SynthesisRun(self.spark, self.model, self.settings, docs, state)
+
     def stored_index(self) -> DocsIndex:
         """A newly built, stored index of the documentation tree."""
         index = DocsIndex(self.spark, self.scratch("docs-index"), self.encoder)

@@ -14,9 +14,6 @@ from deskmill.operators.synthesis import outcome
 from deskmill.queries.desk import Desk
 from deskmill.reports.docs import chunk_usage, coverage_gaps, stale_groundings
 from deskmill.schemas import CHUNK_COLUMNS
-from deskmill.settings import DEFAULT_SETTINGS
-
-_TOP_K = DEFAULT_SETTINGS.top_k
 
 
 def doc_page_catalog(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,7 +52,7 @@ def embed_ticket_titles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _retrieve(desk: Desk, index: VectorIndex) -> DataFrame:
-    return ranked_hits(with_title_hits(desk.titles, index, desk.encoder, _TOP_K), "record_id")
+    return ranked_hits(with_title_hits(desk.titles, index, desk.encoder, desk.settings.top_k), "record_id")
 
 
 def retrieve_doc_chunks(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,8 +76,8 @@ def retrieve_without_broadcast(spark: SparkSession, tables: str) -> DataFrame:
 def approx_doc_retrieval(spark: SparkSession, tables: str) -> DataFrame:
     """Three close chunks of the documentation tree per ticket, without comparing every pair."""
     desk = Desk(spark, tables)
-    found = with_approximate_hits(desk.titles, desk.doc_chunks.select("chunk_id", "embedding"), desk.encoder, _TOP_K)
-    return ranked_hits(found, "record_id")
+    vectors = desk.doc_chunks.select("chunk_id", "embedding")
+    return ranked_hits(with_approximate_hits(desk.titles, vectors, desk.encoder, desk.settings.top_k), "record_id")
 
 
 def cluster_docs_index(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,13 +89,14 @@ def cluster_docs_index(spark: SparkSession, tables: str) -> DataFrame:
 def format_docs_context(spark: SparkSession, tables: str) -> DataFrame:
     """Each ticket's retrieved handbook sections, formatted as the documentation block of its Q&A prompt."""
     desk = Desk(spark, tables)
-    return with_docs_context(desk.titles, desk.handbook, _TOP_K, F.col("short_description")).drop("short_description")
+    grounded = with_docs_context(desk.titles, desk.handbook, desk.settings.top_k, F.col("short_description"))
+    return grounded.drop("short_description")
 
 
 def doc_chunk_usage(spark: SparkSession, tables: str) -> DataFrame:
     """Which handbook sections ground the most tickets, and which are never retrieved."""
     desk = Desk(spark, tables)
-    return chunk_usage(desk.tickets, desk.table("handbook_chunks"), desk.encoder, _TOP_K)
+    return chunk_usage(desk.tickets, desk.table("handbook_chunks"), desk.encoder, desk.settings.top_k)
 
 
 def docs_coverage_gaps(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,4 +112,4 @@ def stale_doc_groundings(spark: SparkSession, tables: str) -> DataFrame:
     before = index.chunks()
     index.refresh(desk.table("doc_changes"))
     accepted = desk.answered.where(outcome() == "accepted")
-    return stale_groundings(accepted, before, index.stored_chunks(), desk.encoder, _TOP_K)
+    return stale_groundings(accepted, before, index.stored_chunks(), desk.encoder, desk.settings.top_k)

@@ -89,7 +89,7 @@ def export_field_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _file_outcomes(desk: Desk) -> DataFrame:
-    return with_file_outcomes(desk.table("ticket_files"), desk.rules(), desk.model)
+    return with_file_outcomes(desk.table("ticket_files"), desk.rules(), desk.model, desk.settings)
 
 
 def export_file_outcomes(spark: SparkSession, tables: str) -> DataFrame:

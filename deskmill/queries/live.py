@@ -19,47 +19,42 @@ from deskmill.models.prompts import GATE, gate_request
 from deskmill.operators.pages import chunk_pages
 from deskmill.operators.synthesis import outcome, with_gate, with_model_input, with_qa, with_redaction
 from deskmill.operators.tickets import present
-from deskmill.queries.desk import Desk
+from deskmill.queries.desk import SETTINGS_KEY, Desk
 from deskmill.schemas import GATE_COLUMNS
 from deskmill.session import cut_lineage
-from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
+from deskmill.settings import ModelSettings
 
 LOG = logging.getLogger(__name__)
 
-SETTINGS_KEY = "spark.deskmill.settings"
 
-
-def _settings(spark: SparkSession) -> ModelSettings:
-    path = spark.conf.get(SETTINGS_KEY, None)
-    return ModelSettings.from_toml(path) if path else DEFAULT_SETTINGS
-
-
-def _chat_settings(spark: SparkSession) -> ModelSettings:
-    settings = _settings(spark)
-    if not settings.model_source:
+def _chat_settings(desk: Desk) -> ModelSettings:
+    if not desk.settings.model_source:
         LOG.warning("%s names no language model; the stand-in answers instead.", SETTINGS_KEY)
-    return replace(settings, model_source=settings.model_source or STAND_IN)
+    return replace(desk.settings, model_source=desk.settings.model_source or STAND_IN)
 
 
 def batch_generate_with_model(spark: SparkSession, tables: str, model: ChatModel | None = None) -> DataFrame:
     """Each ticket's raw reply to its gate request from the caller's model, by default from the stand-in."""
-    model = model or BatchedModel(load_stand_in, concurrency=_settings(spark).concurrency)
-    replies = model.answer(with_model_input(Desk(spark, tables).tickets), GATE, gate_request(DEFAULT_SETTINGS))
+    desk = Desk(spark, tables)
+    model = model or BatchedModel(load_stand_in, desk.settings.batch_size, desk.settings.concurrency)
+    replies = model.answer(with_model_input(desk.tickets, desk.settings), GATE, gate_request(desk.settings))
     return present(replies, "record_id", "source_path", "incident_number", "generated_text")
 
 
 def live_quality_scoring(spark: SparkSession, tables: str) -> DataFrame:
     """Have the configured model score every ticket. The result is saved, so reading it again costs no calls."""
-    settings = _chat_settings(spark)
-    gated = with_gate(with_model_input(Desk(spark, tables).tickets, settings), live_model(settings), settings)
+    desk = Desk(spark, tables)
+    settings = _chat_settings(desk)
+    gated = with_gate(with_model_input(desk.tickets, settings), live_model(settings), settings)
     scores = present(gated, "record_id", "source_path", *GATE_COLUMNS)
     return cut_lineage(scores).withColumn("model", F.lit(settings.model_source))
 
 
 def live_qa_generation(spark: SparkSession, tables: str) -> DataFrame:
     """Have the configured model write redacted Q&A, grounded in the handbook, for the tickets the gate kept."""
-    desk, settings = Desk(spark, tables), _chat_settings(spark)
-    kept = with_model_input(with_gate(desk.tickets, desk.model, settings).where("quality_keep"), settings)
+    desk = Desk(spark, tables)
+    settings = _chat_settings(desk)
+    kept = with_model_input(desk.gated.where("quality_keep"), settings)
     answered = with_qa(kept, live_model(settings), settings, desk.handbook).withColumn("outcome", outcome())
     texts = ("qa_question", "qa_answer", "qa_summary", "qa_tags")
     written = present(with_redaction(answered), "record_id", "source_path", "outcome", *texts, "docs_chunks")
@@ -71,7 +66,8 @@ def neural_text_embedding(spark: SparkSession, tables: str) -> DataFrame:
 
     ``item`` is a title's record_id, or a chunk's path and position. The stand-in is the word_vectors table.
     """
-    desk, source = Desk(spark, tables), _settings(spark).encoder_source
+    desk = Desk(spark, tables)
+    source = desk.settings.encoder_source
     if not source:
         LOG.warning("%s names no pretrained encoder; the word vectors stand in.", SETTINGS_KEY)
     encoder = pretrained_encoder(source) if source else desk.encoder

@@ -15,27 +15,27 @@ from deskmill.operators.synthesis import with_model_input
 from deskmill.queries.desk import Desk
 from deskmill.reports import gate as reports
 from deskmill.schemas import GATE_COLUMNS, QA_COLUMNS
-from deskmill.settings import DEFAULT_SETTINGS
 
 
-def _log(spark: SparkSession, tables: str, *stages: str) -> DataFrame:
-    return Desk(spark, tables).table("model_replies").where(F.col("stage").isin(*stages))
+def _log(desk: Desk, *stages: str) -> DataFrame:
+    return desk.table("model_replies").where(F.col("stage").isin(*stages))
 
 
 def gate_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The chat request that asks the model to score each ticket's worth as Q&A material."""
-    requests = with_model_input(Desk(spark, tables).tickets).withColumn("request", gate_request(DEFAULT_SETTINGS))
-    return requests.select("record_id", prompt_context(DEFAULT_SETTINGS).alias("ticket_context"), "request.*")
+    desk = Desk(spark, tables)
+    requests = with_model_input(desk.tickets, desk.settings).withColumn("request", gate_request(desk.settings))
+    return requests.select("record_id", prompt_context(desk.settings).alias("ticket_context"), "request.*")
 
 
 def qa_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The chat request that asks the model for a Q&A record, grounded in the handbook, for each kept ticket."""
     desk = Desk(spark, tables)
-    kept = with_model_input(desk.gated.where("quality_keep"))
-    grounded = with_docs_context(kept, desk.handbook, DEFAULT_SETTINGS.top_k, F.col("short_description"))
-    return grounded.withColumn("request", qa_request(DEFAULT_SETTINGS)).select(
+    kept = with_model_input(desk.gated.where("quality_keep"), desk.settings)
+    grounded = with_docs_context(kept, desk.handbook, desk.settings.top_k, F.col("short_description"))
+    return grounded.withColumn("request", qa_request(desk.settings)).select(
         "record_id",
-        prompt_context(DEFAULT_SETTINGS).alias("ticket_context"),
+        prompt_context(desk.settings).alias("ticket_context"),
         prompt_docs().alias("docs_context"),
         "request.*",
     )
@@ -43,8 +43,9 @@ def qa_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 def replay_model_replies(spark: SparkSession, tables: str) -> DataFrame:
     """For each ticket and both stages, the number of recorded calls and the latest reply, which a replay gives."""
-    calls = each_call_once(_log(spark, tables, GATE, QA), "source_path", "stage", "replied_at", "generated_text")
-    asked = Desk(spark, tables).tickets.select("record_id", "source_path", F.explode(F.lit([GATE, QA])).alias("stage"))
+    desk = Desk(spark, tables)
+    calls = each_call_once(_log(desk, GATE, QA), "source_path", "stage", "replied_at", "generated_text")
+    asked = desk.tickets.select("record_id", "source_path", F.explode(F.lit([GATE, QA])).alias("stage"))
     answered = attach(asked, latest_calls(calls), ["source_path", "stage"]).fillna({"calls": 0})
     return answered.select("record_id", "stage", "calls", "reply_id", "generated_text")
 
@@ -62,36 +63,39 @@ def extract_reply_json(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_gate_replies(spark: SparkSession, tables: str) -> DataFrame:
     """Each gate reply as a clamped score, a decision and a reason. Scores are salvaged from cut-off JSON."""
-    calls = each_call_once(_log(spark, tables, GATE, GATE_TRIAL), "generated_text")
-    return with_gate_scores(calls, DEFAULT_SETTINGS.threshold).select("reply_id", *GATE_COLUMNS)
+    desk = Desk(spark, tables)
+    calls = each_call_once(_log(desk, GATE, GATE_TRIAL), "generated_text")
+    return with_gate_scores(calls, desk.settings.threshold).select("reply_id", *GATE_COLUMNS)
 
 
 def parse_qa_replies(spark: SparkSession, tables: str) -> DataFrame:
     """Each synthesis reply as question, answer, summary and tags, marking those that fail to parse."""
-    return with_qa_fields(each_call_once(_log(spark, tables, QA), "generated_text")).select("reply_id", *QA_COLUMNS)
+    calls = each_call_once(_log(Desk(spark, tables), QA), "generated_text")
+    return with_qa_fields(calls).select("reply_id", *QA_COLUMNS)
 
 
 def reply_schema_violations(spark: SparkSession, tables: str) -> DataFrame:
     """The replies that break the response schema of their stage, and what they break."""
-    calls = each_call_once(_log(spark, tables, GATE, GATE_TRIAL, QA), "stage", "generated_text")
+    calls = each_call_once(_log(Desk(spark, tables), GATE, GATE_TRIAL, QA), "stage", "generated_text")
     return with_violations(calls).where("size(violations) > 0").select("reply_id", "stage", "violations")
 
 
 def gate_threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """The tickets and Q&A rows that each threshold from 0 to 100, in steps of 5, would yield."""
     desk = Desk(spark, tables)
-    return reports.threshold_sweep(desk.gated, desk.model, range(0, 101, 5))
+    return reports.threshold_sweep(desk.gated, desk.model, range(0, 101, 5), desk.settings)
 
 
 def compare_gate_prompts(spark: SparkSession, tables: str) -> DataFrame:
     """Per category, how the gate prompt on trial shifts scores and decisions against the current one."""
     desk = Desk(spark, tables)
-    return reports.compare_prompts(desk.tickets, desk.model)
+    return reports.compare_prompts(desk.tickets, desk.model, desk.settings)
 
 
 def gate_score_stability(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the gate scores a ticket alike when asked repeatedly, and how often its decision flips."""
-    return reports.score_stability(Desk(spark, tables).table("model_replies"))
+    desk = Desk(spark, tables)
+    return reports.score_stability(desk.table("model_replies"), desk.settings.threshold)
 
 
 def reply_failure_report(spark: SparkSession, tables: str) -> DataFrame:

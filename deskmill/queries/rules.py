@@ -38,4 +38,4 @@ def title_pattern_hits(spark: SparkSession, tables: str) -> DataFrame:
 def requester_yield(spark: SparkSession, tables: str) -> DataFrame:
     """Per requester, where the standard rules and the model's gate agree and disagree."""
     desk = Desk(spark, tables)
-    return reports.yield_by_requester(desk.tickets, desk.rules(), desk.model)
+    return reports.yield_by_requester(desk.tickets, desk.rules(), desk.model, desk.settings)

@@ -20,7 +20,6 @@ from deskmill.queries.desk import Desk
 from deskmill.reports.gate import stage_counts
 from deskmill.reports.outputs import focused_view, inspect_outputs, pii_audit, top_tags
 from deskmill.schemas import ACCEPTED, GATE_COLUMNS, REJECTED
-from deskmill.settings import DEFAULT_SETTINGS
 from deskmill.sources.tables import read_parquet
 
 
@@ -31,7 +30,7 @@ def _both_outputs(desk: Desk) -> Outputs:
 def gate_tickets(spark: SparkSession, tables: str) -> DataFrame:
     """Score every ticket, write the rejected ones with their reasons, and return all verdicts."""
     desk = Desk(spark, tables)
-    run = SynthesisRun(spark, desk.model)
+    run = desk.synthesis()
     run.gate(desk.tickets)
     run.publish(Outputs(rejected=desk.scratch("rejected")))
     return present(run.gate_results(), "record_id", "source_path", *GATE_COLUMNS)
@@ -40,7 +39,7 @@ def gate_tickets(spark: SparkSession, tables: str) -> DataFrame:
 def redacted_rejections(spark: SparkSession, tables: str) -> DataFrame:
     """The rejected output with personal data removed from reasons and replies, so that it can be shared."""
     desk = Desk(spark, tables)
-    run, outputs = SynthesisRun(spark, desk.model), Outputs(rejected=desk.scratch("rejected"), redact_rejected=True)
+    run, outputs = desk.synthesis(), Outputs(rejected=desk.scratch("rejected"), redact_rejected=True)
     run.gate(desk.tickets)
     run.publish(outputs)
     return read_parquet(spark, outputs.rejected, REJECTED)
@@ -50,7 +49,7 @@ def synthesize_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
     """Turn ticket_records into the redacted Q&A dataset, grounded in the handbook, and read it back."""
     desk = Desk(spark, tables)
     outputs = _both_outputs(desk)
-    SynthesisRun(spark, desk.model, docs=desk.handbook).run(desk.tickets, outputs)
+    desk.synthesis(desk.handbook).run(desk.tickets, outputs)
     return read_parquet(spark, outputs.accepted, ACCEPTED)
 
 
@@ -58,7 +57,7 @@ def synthesize_from_raw_shards(spark: SparkSession, tables: str) -> DataFrame:
     """The same job straight on the partly broken lines of shard_lines, without documentation."""
     desk = Desk(spark, tables)
     outputs = Outputs(accepted=desk.scratch("accepted"))
-    SynthesisRun(spark, desk.model).run(record_tickets(desk.records), outputs)
+    desk.synthesis().run(record_tickets(desk.records), outputs)
     return read_parquet(spark, outputs.accepted, ACCEPTED)
 
 
@@ -66,14 +65,16 @@ def export_to_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
     """Run all three jobs, from the raw export and the markdown pages to the finished dataset."""
     desk = Desk(spark, tables)
     export, docs, output = desk.table("ticket_files"), desk.table("doc_files"), desk.scratch("dataset")
-    build_dataset(spark, export, docs, output, rules=desk.rules(), model=desk.model, encoder=desk.encoder)
+    build_dataset(
+        spark, export, docs, output, rules=desk.rules(), model=desk.model, encoder=desk.encoder, settings=desk.settings
+    )
     return read_parquet(spark, f"{output}/accepted", ACCEPTED)
 
 
 def smoke_run_first_tickets(spark: SparkSession, tables: str, limit: int = 50) -> DataFrame:
     """Try the job on the first tickets only, before a full run, and show how each of them fared."""
     desk = Desk(spark, tables)
-    run = SynthesisRun(spark, desk.model)
+    run = desk.synthesis()
     run.run(desk.tickets, Outputs(accepted=desk.scratch("accepted")), limit=limit)
     return run.outcomes().select("record_id", "incident_number", "quality_score", "outcome", "qa_question", "qa_answer")
 
@@ -85,9 +86,9 @@ def resume_qa_synthesis(spark: SparkSession, tables: str, stopped_on: date = dat
     """
     desk = Desk(spark, tables)
     state, outputs = desk.scratch("synthesis"), replace(_both_outputs(desk), overwrite=True)
-    SynthesisRun(spark, desk.model, state=state).gate(desk.tickets.where(F.col("loaded_at") < utc_midnight(stopped_on)))
+    desk.synthesis(state=state).gate(desk.tickets.where(F.col("loaded_at") < utc_midnight(stopped_on)))
     for _ in range(2):
-        run = SynthesisRun(spark, desk.model, state=state)
+        run = desk.synthesis(state=state)
         run.run(desk.tickets, outputs)
     gated_in_run = F.col("commit").alias("gated_in_run")
     return run.outcomes().select("record_id", gated_in_run, "quality_score", "outcome", "qa_question")
@@ -96,18 +97,18 @@ def resume_qa_synthesis(spark: SparkSession, tables: str, stopped_on: date = dat
 def regate_at_new_threshold(spark: SparkSession, tables: str, threshold: int = 60) -> DataFrame:
     """Lower the threshold after a run, reusing its saved scores, and return the rows that the dataset gains."""
     desk = Desk(spark, tables)
-    first, outputs = SynthesisRun(spark, desk.model), _both_outputs(desk)
+    first, outputs = desk.synthesis(), _both_outputs(desk)
     first.run(desk.tickets, outputs)
-    second = SynthesisRun(spark, desk.model, replace(DEFAULT_SETTINGS, threshold=threshold), state=first.state)
+    second = SynthesisRun(spark, desk.model, replace(desk.settings, threshold=threshold), state=first.state)
     second.synthesize()
     second.publish(replace(outputs, overwrite=True))
-    return accepted_rows(second.qa_results().where(F.col("quality_score") < DEFAULT_SETTINGS.threshold))
+    return accepted_rows(second.qa_results().where(F.col("quality_score") < desk.settings.threshold))
 
 
 def merge_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
     """Keep one dataset current over weekly runs: insert new tickets, replace re-exported ones, withdraw others."""
     desk = Desk(spark, tables)
-    dataset = CurrentDataset(spark, desk.scratch("dataset"))
+    dataset = CurrentDataset(spark, desk.scratch("dataset"), desk.settings)
     dataset.merge_by_week(desk.tickets, desk.model)
     return dataset.read()
 
@@ -115,7 +116,7 @@ def merge_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
 def retry_failed_replies(spark: SparkSession, tables: str) -> DataFrame:
     """Ask the gate up to four times about tickets with unusable replies, setting aside those that keep failing."""
     desk = Desk(spark, tables)
-    results = gate_with_retries(desk.tickets, desk.model, desk.scratch("unsettled"))
+    results = gate_with_retries(desk.tickets, desk.model, desk.scratch("unsettled"), desk.settings)
     return results.withColumnRenamed("attempts", "rounds")
 
 
@@ -123,7 +124,7 @@ def inspect_run_outputs(spark: SparkSession, tables: str) -> DataFrame:
     """Run the job, then report the sizes, columns and first rows of its accepted and rejected folders."""
     desk = Desk(spark, tables)
     outputs = _both_outputs(desk)
-    SynthesisRun(spark, desk.model).run(desk.tickets, outputs)
+    desk.synthesis().run(desk.tickets, outputs)
     return inspect_outputs(spark, outputs.accepted, outputs.rejected)
 
 

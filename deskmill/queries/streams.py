@@ -43,7 +43,7 @@ def stream_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
     desk = Desk(spark, tables)
     output = desk.scratch("dataset")
     tickets, run = _backfill(desk, "ticket_records")
-    dataset.synthesize_arrivals(tickets, desk.model, output, run, docs=desk.handbook).awaitTermination()
+    dataset.synthesize_arrivals(tickets, desk.model, output, run, desk.settings, desk.handbook).awaitTermination()
     return CommitLog(spark, f"{output}/accepted", ACCEPTED).read().drop("commit")
 
 
@@ -70,7 +70,7 @@ def stream_gate_monitor(spark: SparkSession, tables: str) -> DataFrame:
     desk = Desk(spark, tables)
     table = replies.gate_monitor_table(spark, desk.scratch("gate-monitor"))
     log, run = _backfill(desk, "model_replies")
-    replies.monitor_gate(log, table, run).awaitTermination()
+    replies.monitor_gate(log, table, run, desk.settings.threshold).awaitTermination()
     return table.read()
 
 

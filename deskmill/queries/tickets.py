@@ -16,9 +16,6 @@ from deskmill.queries.desk import Desk
 from deskmill.reports.context import compare_budgets, length_percentiles, noise_by_author
 from deskmill.reports.variety import distinct_counts, frequent_texts
 from deskmill.schemas import FLAT_COLUMNS, THREADS
-from deskmill.settings import DEFAULT_SETTINGS
-
-_MAX_CHARS = DEFAULT_SETTINGS.context_max_chars
 
 
 def _field(name: str) -> Column:
@@ -76,13 +73,15 @@ def budget_threads(spark: SparkSession, tables: str) -> DataFrame:
 
 def context_head_sections(spark: SparkSession, tables: str) -> DataFrame:
     """The metadata, problem and resolution sections of each context, each within its share of the budget."""
-    sections = with_head_sections(Desk(spark, tables).tickets, _MAX_CHARS)
+    desk = Desk(spark, tables)
+    sections = with_head_sections(desk.tickets, desk.settings.context_max_chars)
     return sections.select("record_id", "metadata_line", "problem", "resolution")
 
 
 def build_ticket_context(spark: SparkSession, tables: str) -> DataFrame:
     """The noise-free, length-budgeted text that the model sees for each ticket."""
-    return with_context(Desk(spark, tables).tickets, _MAX_CHARS).select("record_id", "ticket_context")
+    desk = Desk(spark, tables)
+    return with_context(desk.tickets, desk.settings.context_max_chars).select("record_id", "ticket_context")
 
 
 def redact_ticket_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,7 +108,8 @@ def comment_noise_by_author(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_context_lengths(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated percentiles of the context length per category, to size the model's window and batches."""
-    return length_percentiles(Desk(spark, tables).tickets, _MAX_CHARS)
+    desk = Desk(spark, tables)
+    return length_percentiles(desk.tickets, desk.settings.context_max_chars)
 
 
 def approx_ticket_variety(spark: SparkSession, tables: str) -> DataFrame:

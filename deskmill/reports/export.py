@@ -47,7 +47,7 @@ def with_file_outcomes(
     """
     passed, fate = F.col("status") == "written", F.col("outcome")
     problem = F.when(F.col("status") == "parse_error", file_problem())
-    judged = judge_files(files, rules).withColumn("file_problem", problem)
+    judged = judge_files(files, rules).withColumns({"file_problem": problem, "record_id": F.col("path")})
     tickets = with_ticket_blocks(judged).withColumn("opened_at", trim("incident_fields.opened_at"))
     inputs = with_input_for(tickets, model, settings)
     gated = with_gate(inputs, model, settings, where=passed)

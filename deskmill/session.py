@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from deskmill.locations import Location
+
 # Data is broadcast only after it has been measured to be no larger than this.
 MAX_BROADCAST_BYTES = 128 << 20
 
@@ -51,10 +53,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="deskmill-")
-    if not context.getCheckpointDir():
+    if Location(spark, folder).absolute() not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

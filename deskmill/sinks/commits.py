@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskmill.locations import Location, literal_glob
 from deskmill.operators.keyed import attach
@@ -70,7 +71,7 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], compact_after: int = 16
     ) -> None:
-        self._keys, self._compact_after = list(keys), compact_after
+        self._keys, self._compact_after, self._columns = list(keys), compact_after, StructType.fromDDL(schema).names
         self._snapshots = CommitLog(spark, f"{root}/snapshots", schema)
         self._changes = CommitLog(spark, f"{root}/changes", f"{schema}, _deleted boolean")
 
@@ -94,12 +95,13 @@ class KeyedTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._snapshots.append(rows, self.version() + 1)
+        self._snapshots.append(rows.select(*self._own_columns(rows)), self.version() + 1)
 
     def upsert(self, rows: DataFrame, delete: Column | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their keys. Where ``delete`` holds, just remove those."""
         version = self.version() + 1
-        self._changes.append(rows.withColumn("_deleted", F.lit(False) if delete is None else delete), version)
+        deleted = F.lit(False) if delete is None else delete
+        self._changes.append(rows.select(*self._own_columns(rows), deleted.alias("_deleted")), version)
         if version - self._snapshots.last() >= self._compact_after:
             self.replace_all(self.read())
 
@@ -114,3 +116,7 @@ class KeyedTable:
         stored = versioned.groupBy(*self._keys).agg(F.max(F.struct(*version)).alias("_stored"))
         compared = attach(rows, stored, self._keys).withColumn("is_new_key", F.col("_stored").isNull())
         return compared.where(F.col("is_new_key") | (F.struct(*version) > F.col("_stored"))).drop("_stored")
+
+    def _own_columns(self, rows: DataFrame) -> list[str]:
+        """The columns of ``rows`` that belong to the table. Those that they lack read as null."""
+        return [name for name in self._columns if name in rows.columns]

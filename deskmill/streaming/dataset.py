@@ -38,9 +38,10 @@ def synthesize_arrivals(
     saved_columns = ("record_id", *FLAT_COLUMNS, *GATE_COLUMNS, *QA_COLUMNS, "qa_replied", "docs_chunks", digest)
 
     def write(batch: DataFrame, number: int) -> None:
-        asked = model.about(batch)
-        answered = with_qa(with_gate(with_model_input(batch, settings), asked, settings), asked, settings, docs)
-        results.append(answered.select(*saved_columns), number)
+        if number not in results.numbers():
+            asked = model.about(batch)
+            answered = with_qa(with_gate(with_model_input(batch, settings), asked, settings), asked, settings, docs)
+            results.append(answered.select(*saved_columns), number)
         saved = results.read([number])
         accepted.append(accepted_rows(saved), number)
         rejected.append(rejected_rows(saved), number)

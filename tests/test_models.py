@@ -17,7 +17,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from deskmill.models.backends import ChatEndpoint, live_model, load_engine
 from deskmill.models.encoders import load_onnx, load_sentence_transformer
 from deskmill.models.prompts import GATE_SCHEMA
-from deskmill.queries.live import SETTINGS_KEY, neural_text_embedding
+from deskmill.queries.desk import SETTINGS_KEY
+from deskmill.queries.live import neural_text_embedding
+from deskmill.queries.replies import gate_requests
 from deskmill.settings import ModelSettings
 from tests.brute.text import field, redacted
 from tests.support import rows_of
@@ -65,6 +67,14 @@ def test_gate_requests(result, brute):
     assert all(f"up to {points}" in instruction for points in (30, 40, 20, 10))
 
 
+def test_gate_requests_follow_the_settings_file(spark, made_up_tables, tmp_path, configure):
+    (tmp_path / "s.toml").write_text('context_max_chars = 300\n[quality]\nmax_tokens = 7\nretired_systems = ["Old"]')
+    configure({SETTINGS_KEY: str(tmp_path / "s.toml")})
+    rows = rows_of(gate_requests(spark, made_up_tables))
+    [(instruction, _, _, max_tokens, _)] = constant_parts(rows, lambda row: row["ticket_context"])
+    assert "Old" in instruction and max_tokens == 7 and max(len(row["ticket_context"]) for row in rows) == 300
+
+
 def test_qa_requests(result, brute):
     rows, kept = result("qa_requests"), [ticket for ticket in brute.tickets if brute.gate(ticket)[1]]
     docs = {ticket["record_id"]: brute.docs_context(ticket)[0].strip() for ticket in kept}
