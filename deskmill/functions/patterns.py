@@ -7,7 +7,7 @@ Unicode mode draws those classes differently (its words include combining marks)
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -28,12 +28,11 @@ _CLASSES = {
     r"\v": r"\x0b",
 }
 _INSIDE_BRACKETS = _CLASSES | {r"\b": r"\x08", "[": r"\[", "]": r"\]", "&": r"\&", " ": r"\ ", "#": r"\#"}
-_OUTSIDE_BRACKETS = _CLASSES | {
+_BOUNDARIES = {
     r"\b": f"(?:(?=[{_WORD}])(?<![{_WORD_BEHIND}])|(?![{_WORD}])(?<=[{_WORD_BEHIND}]))",
     r"\B": f"(?:(?=[{_WORD}])(?<=[{_WORD_BEHIND}])|(?![{_WORD}])(?<![{_WORD_BEHIND}]))",
-    r"\Z": r"\z",
-    "{": r"\{",
 }
+_OUTSIDE_BRACKETS = _CLASSES | _BOUNDARIES | {r"\Z": r"\z", "{": r"\{"}
 _TOKEN = re.compile(
     r"""
       (?P<opening>\[\^?+) (?P<members>\]?(?:\\.|[^]\\])*) \]
@@ -67,6 +66,21 @@ def java_regex(pattern: str) -> str:
     return "(?du)" + _TOKEN.sub(_translate, pattern)
 
 
+def _with_pattern(text: Column, pattern: str, use: Callable[[str], Column]) -> Column:
+    """``use`` the Java pattern. On ASCII text Java's own word boundaries are right too, and three times as fast."""
+    exact = plain = java_regex(pattern)
+    for boundary, spelled_out in _BOUNDARIES.items():
+        plain = plain.replace(spelled_out, boundary)
+    if plain == exact:
+        return use(exact)
+    return F.when(F.octet_length(text) == F.length(text), use(plain)).otherwise(use(exact))
+
+
+def occurs_in_any_case(text: Column, pattern: str) -> Column:
+    """Whether ``pattern`` matches anywhere in ``text``, ignoring case."""
+    return _with_pattern(text, pattern, lambda java: text.rlike("(?i)" + java))
+
+
 class Rewrite(NamedTuple):
     """Replaces all matches of ``pattern``; ``$1`` in the replacement is the first group.
 
@@ -79,7 +93,7 @@ class Rewrite(NamedTuple):
     cue: str = ""
 
     def apply(self, text: Column) -> Column:
-        rewritten = F.regexp_replace(text, java_regex(self.pattern), self.replacement)
+        rewritten = _with_pattern(text, self.pattern, lambda java: F.regexp_replace(text, java, self.replacement))
         return F.when(text.contains(self.cue), rewritten).otherwise(text) if self.cue else rewritten
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.patterns import Rewrite, rewrite_each
 
 # Personal data in the order of its replacement: addresses, home and scratch folders, "Last, First (login)".
+# The look-ahead that opens the name pattern only makes it fail sooner.
 _REDACTIONS = (
     Rewrite(r"\b[\w.+-]+@[\w.-]+\.[a-zA-Z]{2,}\b", "[EMAIL]", cue="@"),
     Rewrite(r"/global/homes/[a-z]/\w+", "/global/homes/[USER]", cue="/global/homes/"),

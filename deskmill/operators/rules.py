@@ -16,7 +16,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.patterns import java_regex
+from deskmill.functions.patterns import occurs_in_any_case
 from deskmill.functions.reuse import reusable
 from deskmill.functions.text import names_where, trim
 from deskmill.settings import read_toml
@@ -104,7 +104,7 @@ class RuleSet:
 
 def matches_pattern(value: Column, pattern: str) -> Column:
     """Whether a rule's pattern occurs, in any case, in a trimmed value. Nothing matches an empty value."""
-    return (value != "") & value.rlike("(?i)" + java_regex(pattern))
+    return (value != "") & occurs_in_any_case(value, pattern)
 
 
 @reusable
