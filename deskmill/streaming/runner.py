@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from deskmill.sinks.commits import CommitLog, KeyedTable
 from deskmill.sources.tables import read_parquet
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class StreamRun:
         settings = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _session_settings(spark, settings):
+        with _ONE_START_AT_A_TIME, _session_settings(spark, settings):
             return writer.foreachBatch(write).start()
 
 

@@ -1,6 +1,7 @@
 """Every query with an exact result against its brute-force version."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,6 +12,15 @@ from tests.support import assert_same_rows
 EXACT = [name for name, _ in inspect.getmembers(expected, inspect.isfunction) if name in all_queries()]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def run_side_by_side(request, result):
+    """Small queries mostly wait for their planning, so the selected ones run together. Failures recur in their test."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        for name in sorted(selected):
+            pool.submit(result, name)
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_query_matches_brute_force(name, result, brute):
     assert_same_rows(result(name), getattr(expected, name)(brute))
