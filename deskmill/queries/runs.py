@@ -19,7 +19,8 @@ from deskmill.plans.synthesize import Outputs, SynthesisRun
 from deskmill.queries.desk import Desk
 from deskmill.reports.gate import stage_counts
 from deskmill.reports.outputs import focused_view, inspect_outputs, pii_audit, top_tags
-from deskmill.schemas import ACCEPTED, GATE_COLUMNS, REJECTED
+from deskmill.schemas import ACCEPTED, GATE_COLUMNS, REJECTED, RESULT_COLUMNS
+from deskmill.session import cut_lineage
 from deskmill.sources.tables import read_parquet
 
 
@@ -140,8 +141,8 @@ def synthesis_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def output_pii_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The personal data left in a run's outputs, including the tags and rejected records, which aren't redacted."""
-    desk = Desk(spark, tables)
-    return pii_audit(accepted_rows(desk.answered), rejected_rows(desk.gated))
+    results = cut_lineage(Desk(spark, tables).answered.select(*RESULT_COLUMNS).drop("qa_raw"))
+    return pii_audit(accepted_rows(results), rejected_rows(results))
 
 
 def qa_top_tags(spark: SparkSession, tables: str) -> DataFrame:

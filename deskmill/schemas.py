@@ -66,6 +66,8 @@ SUMMARY_FIELDS = ("state", "category", "subcategory", "u_resource", "short_descr
 FLAT_COLUMNS = ("source_path", "incident_number", "sys_id", *SUMMARY_FIELDS)
 GATE_COLUMNS = ("quality_score", "quality_keep", "quality_reason", "quality_raw")
 QA_COLUMNS = ("qa_parse_ok", "qa_question", "qa_answer", "qa_summary", "qa_tags", "qa_raw")
+# All that the two outputs are made from.
+RESULT_COLUMNS = (*FLAT_COLUMNS, *GATE_COLUMNS, *QA_COLUMNS, "qa_replied")
 CHUNK_COLUMNS = ("path", "position", "url", "page_title", "section_heading", "text")
 
 ACCEPTED_COLUMNS = (*FLAT_COLUMNS, "qa_question", "qa_answer", "qa_summary", "qa_tags", "quality_reason")

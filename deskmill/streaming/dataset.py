@@ -11,7 +11,7 @@ from deskmill.models.prompts import GATE, QA, qa_request
 from deskmill.operators.grounding import Documentation
 from deskmill.operators.synthesis import accepted_rows, rejected_rows, with_gate, with_model_input, with_qa
 from deskmill.plans.index import DocsIndex
-from deskmill.schemas import FLAT_COLUMNS, GATE_COLUMNS, QA_COLUMNS
+from deskmill.schemas import RESULT_COLUMNS
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.commits import CommitLog
 from deskmill.streaming.runner import StreamRun
@@ -35,7 +35,7 @@ def synthesize_arrivals(
     ]
     model = model.for_many_runs(GATE, QA)
     digest = F.when(F.col("quality_keep"), F.xxhash64(qa_request(settings))).alias("request_digest")
-    saved_columns = ("record_id", *FLAT_COLUMNS, *GATE_COLUMNS, *QA_COLUMNS, "qa_replied", "docs_chunks", digest)
+    saved_columns = ("record_id", *RESULT_COLUMNS, "docs_chunks", digest)
 
     def write(batch: DataFrame, number: int) -> None:
         if number not in results.numbers():
