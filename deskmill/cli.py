@@ -56,7 +56,7 @@ def _model(spark: SparkSession, options: Options) -> ChatModel:
 
 def _encoder(spark: SparkSession, options: Options) -> Encoder:
     if options.word_vectors:
-        return WordVectorEncoder(read_parquet(spark, options.word_vectors, TABLES["word_vectors"]))
+        return WordVectorEncoder(read_parquet(spark, options.word_vectors))
     if source := options.encoder or _settings(options).encoder_source:
         return pretrained_encoder(source)
     raise ValueError("Name an encoder with --encoder, with --word-vectors, or as docs.model in the settings.")

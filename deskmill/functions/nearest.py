@@ -12,6 +12,7 @@ from deskmill.functions.vectors import closest_rows, row_keys, sparse_product, s
 # Scores are rounded to whole millionths.
 _POINTS = 10**6
 _NO_MATCH = np.iinfo(np.int64).min
+# A cell's few outliers get rings of their own, so that they don't widen the bound for its core.
 _RING_SHARES = (0.55, 0.9)
 _MIN_SIZE_FOR_RINGS = 64
 _MAX_RING_SIZE = 400
@@ -112,7 +113,8 @@ class Block:
         # The nearest cells come first, because they set a floor that rules out most of the others.
         for wanted in [nearest] if probes else [nearest, ~nearest]:
             for cell, radius, members in self._rings:
-                ring, asking = self._vectors[members], np.flatnonzero(wanted[cell] & (angles[cell] <= reach + radius))
+                ring = self._vectors[members]
+                asking = np.flatnonzero(wanted[cell] & (angles[cell] <= reach + radius))
                 asking = asking[(ring @ queries[asking].T).max(axis=0) >= floor[asking]]
                 if len(asking):
                     points = np.rint(queries[asking].astype(np.float64) @ ring.T.astype(np.float64) * _POINTS)

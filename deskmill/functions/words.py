@@ -1,8 +1,9 @@
-"""Words as the small encoders and classifiers see them: runs of a-z and 0-9 in the lower-cased text."""
+"""Words as the small encoders and classifiers see them: runs of certain characters in the lower-cased text."""
 
 from __future__ import annotations
 
 import string
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,24 +11,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_CHARACTERS = string.ascii_lowercase + string.digits
-_BLANK_OUT_OTHERS = bytes(byte if chr(byte) in _WORD_CHARACTERS else ord(" ") for byte in range(256))
 
+class Alphabet(NamedTuple):
+    """What words are made of: as a pattern for Spark, and as a table that turns all other bytes into spaces."""
 
-def words(text: Column | str) -> Column:
-    """The words of ``text`` in order, repeats included; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("[a-z0-9]+"), 0)
+    pattern: str
+    spacing: bytes
 
+    def words(self, text: Column | str) -> Column:
+        """The words of ``text`` in order, repeats included; none for null."""
+        return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(self.pattern), 0)
 
-def spaced_words(text: str) -> bytes:
-    """Inside a task: the words of ``text`` with nothing but spaces between them."""
-    return text.lower().encode().translate(_BLANK_OUT_OTHERS)
+    def spaced(self, text: str) -> bytes:
+        """Inside a task: the words of ``text`` with nothing but spaces between them."""
+        return text.lower().encode().translate(self.spacing)
 
+    def find(self, texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Inside a task: for each occurrence of a known word, its text's number and its place in the vocabulary."""
+        split = pc.ascii_split_whitespace(pa.array([self.spaced(t or "") for t in texts.to_pylist()], pa.string()))
+        places = pc.index_in(split.flatten(), vocabulary).cast(pa.int64())
+        known = pc.and_(places.is_valid(), pc.not_equal(split.flatten(), ""))
+        return pc.list_parent_indices(split).filter(known).to_numpy(), places.filter(known).to_numpy()
 
-def find_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Inside a task: for every occurrence of a known word, the number of its text and its place in the vocabulary."""
-    spaced = [spaced_words(text or "") for text in texts.to_pylist()]
-    split = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
-    places = pc.index_in(split.flatten(), vocabulary)
-    known = pc.and_(places.is_valid(), pc.not_equal(split.flatten(), ""))
-    return pc.list_parent_indices(split).filter(known).to_numpy(), places.filter(known).to_numpy().astype(np.int64)
+
+_ASCII_SPACING = bytes(code if chr(code) in string.ascii_lowercase + string.digits else ord(" ") for code in range(128))
+
+ASCII_WORDS = Alphabet("[a-z0-9]+", _ASCII_SPACING + b" " * 128)
+# Everything beyond ASCII counts as a letter, which keeps accented words whole and serves any script.
+ANY_SCRIPT_WORDS = Alphabet(r"[a-z0-9\x{80}-\x{10FFFF}]+", _ASCII_SPACING + bytes(range(128, 256)))

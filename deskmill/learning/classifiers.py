@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.reuse import reusable
-from deskmill.functions.words import words
+from deskmill.functions.words import ANY_SCRIPT_WORDS
 from deskmill.learning.vocabulary import commonest
 from deskmill.schemas import THREADS
 from deskmill.session import cut_lineage
@@ -29,13 +29,14 @@ _MAX_CATEGORIES = 256
 def _ticket_words() -> Column:
     threads = (F.col(f"discussions.{name}.text") for name in THREADS)
     fields = (f"incident_fields.{name}" for name in ("short_description", "description", "close_notes"))
-    return F.array_distinct(words(F.concat_ws(" ", *fields, *threads)))
+    return F.array_distinct(ANY_SCRIPT_WORDS.words(F.concat_ws(" ", *fields, *threads)))
 
 
 @reusable
 def _words_and_title_words() -> Column:
     """A word in the title says more about the subject, so it is a feature of its own there."""
-    marked = F.transform(words("incident_fields.short_description"), lambda word: F.concat(F.lit("title:"), word))
+    in_title = ANY_SCRIPT_WORDS.words("incident_fields.short_description")
+    marked = F.transform(in_title, lambda word: F.concat(F.lit("title:"), word))
     return F.concat(_ticket_words(), marked)
 
 

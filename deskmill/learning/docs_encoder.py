@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.vectors import sparse_product, to_lists
-from deskmill.functions.words import find_words, words
+from deskmill.functions.words import ANY_SCRIPT_WORDS
 from deskmill.learning.vocabulary import commonest
 from deskmill.models.encoders import WordVectorEncoder
 from deskmill.operators.totals import sum_over_batches
-from deskmill.schemas import TABLES
 from deskmill.session import cut_lineage
 from deskmill.sinks.outputs import check_outputs, write_parquet
 from deskmill.sources.tables import read_parquet
@@ -31,7 +30,7 @@ def _times_gram_matrix(texts: DataFrame, vocabulary: pa.Array, rarity: np.ndarra
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         known, idf, axes = shared.value
-        text, word = find_words(batch["text"], known)
+        text, word = ANY_SCRIPT_WORDS.find(batch["text"], known)
         pairs, frequency = np.unique(text * len(known) + word, return_counts=True)
         text, word = np.divmod(pairs, len(known))
         weight = frequency * idf[word]
@@ -46,7 +45,7 @@ def _times_gram_matrix(texts: DataFrame, vocabulary: pa.Array, rarity: np.ndarra
 def learn_word_vectors(texts: DataFrame, dimension: int = 64, vocabulary_size: int = 100_000) -> DataFrame:
     """A table (word, weights) for ``WordVectorEncoder``, learned from the ``text`` column alone."""
     texts = cut_lineage(texts.select("text").distinct())
-    common = commonest(texts, F.explode(F.array_distinct(words("text"))), vocabulary_size)
+    common = commonest(texts, F.explode(F.array_distinct(ANY_SCRIPT_WORDS.words("text"))), vocabulary_size)
     vocabulary, weights = common["value"].combine_chunks(), np.zeros((len(common), dimension), np.float32)
     if len(vocabulary):
         rarity = np.log((texts.count() + 1) / common["count"].to_numpy())
@@ -57,11 +56,12 @@ def learn_word_vectors(texts: DataFrame, dimension: int = 64, vocabulary_size: i
         # Weighting the axes by their singular values lets subjects count for more than turns of phrase.
         weights[:, : basis.shape[1]] = basis * np.sqrt(variances) * rarity[:, None]
     lists = to_lists(pa.array(weights.ravel()), np.full(len(weights), dimension))
-    return texts.sparkSession.createDataFrame(pa.table({"word": vocabulary, "weights": lists}))
+    table = texts.sparkSession.createDataFrame(pa.table({"word": vocabulary, "weights": lists}))
+    return table.withColumn("any_script", F.lit(True))
 
 
 def learn_encoder(texts: DataFrame, folder: str, *, overwrite: bool = False) -> WordVectorEncoder:
     """Learn word vectors, store them in ``folder`` and return the encoder that reads them from there."""
     check_outputs(texts.sparkSession, [folder], overwrite)
     write_parquet(learn_word_vectors(texts), folder, overwrite=overwrite)
-    return WordVectorEncoder(read_parquet(texts.sparkSession, folder, TABLES["word_vectors"]))
+    return WordVectorEncoder(read_parquet(texts.sparkSession, folder))

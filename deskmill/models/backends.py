@@ -16,7 +16,7 @@ from http import HTTPStatus
 from http.client import HTTPException
 from typing import Any
 
-from deskmill.functions.words import spaced_words
+from deskmill.functions.words import ASCII_WORDS
 from deskmill.models.chat import BatchedModel, Generate, Request
 from deskmill.models.prompts import GATE_SCHEMA, TICKET_LABEL
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
@@ -64,7 +64,8 @@ class ChatEndpoint:
         body = {"model": self.model, **request}
         schema = json.loads(body.pop("response_schema"))
         body["response_format"] = {"type": "json_schema", "json_schema": {"name": schema["title"], "schema": schema}}
-        call = urllib.request.Request(self.base_url.rstrip("/") + "/v1/chat/completions", json.dumps(body).encode())
+        url = self.base_url.rstrip("/").removesuffix("/v1") + "/v1/chat/completions"
+        call = urllib.request.Request(url, json.dumps(body).encode())
         call.add_header("Content-Type", "application/json")
         if key := os.environ.get("OPENAI_API_KEY"):
             call.add_unredirected_header("Authorization", f"Bearer {key}")
@@ -110,10 +111,10 @@ def load_stand_in() -> Generate:
     def reply(request: Request) -> dict[str, object]:
         context = request["messages"][-1]["content"].partition(TICKET_LABEL)[2]
         if request["response_schema"] == gate_schema:
-            words = len(set(spaced_words(context).split()))
+            words = len(set(ASCII_WORDS.spaced(context).split()))
             return {"score": min(words, 100), "keep": words >= threshold, "reason": f"{words} words"}
         title = found[1] if (found := title_line.search(context)) else context.partition("\n")[0]
-        tags = sorted(set(spaced_words(title).decode().split()), key=lambda tag: (-len(tag), tag))[:3]
+        tags = sorted(set(ASCII_WORDS.spaced(title).decode().split()), key=lambda tag: (-len(tag), tag))[:3]
         return {"question": title, "answer": context.rpartition("\n\n")[2], "summary": title, "tags": tags}
 
     return lambda requests: [json.dumps(reply(request), separators=(",", ":")) for request in requests]

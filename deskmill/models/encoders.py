@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.text import filled, trim
 from deskmill.functions.vectors import sparse_product, to_embeddings, to_matrix
-from deskmill.functions.words import find_words, words
+from deskmill.functions.words import ANY_SCRIPT_WORDS, ASCII_WORDS
 from deskmill.operators.keyed import attach
 from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage
 
@@ -40,13 +40,15 @@ class Encoder(ABC):
 class WordVectorEncoder(Encoder):
     """Adds up the ``weights`` of a text's words from a table (word, weights), ignoring unknown words.
 
-    A table that is measured to be small is broadcast; a larger one is joined word by word.
+    Words are runs of a-z and 0-9, unless a column ``any_script`` marks the table as made for all scripts. A table
+    that is measured to be small is broadcast; a larger one is joined word by word.
     """
 
     name = "word-vectors"
 
     def __init__(self, vectors: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         self._vectors, self._max_broadcast_bytes = vectors, max_broadcast_bytes
+        self._alphabet = ANY_SCRIPT_WORDS if "any_script" in vectors.columns else ASCII_WORDS
 
     def fingerprint(self) -> str:
         return f"{self.name}-{self._facts.digest}"
@@ -54,12 +56,12 @@ class WordVectorEncoder(Encoder):
     def with_embedding(self, rows: DataFrame, text: Column) -> DataFrame:
         if self._shared is None:
             return self._by_join(rows, text).drop("known_words")
-        shared = self._shared
+        shared, alphabet = self._shared, self._alphabet
 
         @F.arrow_udf("array<float>")
         def add_word_vectors(texts: pa.Array) -> pa.Array:
             vocabulary, weights = shared.value
-            return to_embeddings(sparse_product(*find_words(texts, vocabulary), None, weights, len(texts)))
+            return to_embeddings(sparse_product(*alphabet.find(texts, vocabulary), None, weights, len(texts)))
 
         return rows.withColumn("embedding", add_word_vectors(text))
 
@@ -67,11 +69,11 @@ class WordVectorEncoder(Encoder):
         """Also add ``known_words``, the number of words that went into the embedding."""
         if self._shared is None:
             return self._by_join(rows, text)
-        shared = self._shared
+        shared, alphabet = self._shared, self._alphabet
 
         @F.arrow_udf("int")
         def count_known_words(texts: pa.Array) -> pa.Array:
-            return pa.array(np.bincount(find_words(texts, shared.value[0])[0], minlength=len(texts)), pa.int32())
+            return pa.array(np.bincount(alphabet.find(texts, shared.value[0])[0], minlength=len(texts)), pa.int32())
 
         return self.with_embedding(rows, text).withColumn("known_words", count_known_words(text))
 
@@ -95,7 +97,8 @@ class WordVectorEncoder(Encoder):
     def _by_join(self, rows: DataFrame, text: Column) -> DataFrame:
         # The rows are needed twice, and may have come out of a model.
         rows = cut_lineage(rows.withColumn("_text", text)).withColumn("_key", F.unhex(F.sha2("_text", 256)))
-        occurrences = rows.select("_key", "_text").distinct().select("_key", F.explode(words("_text")).alias("word"))
+        each_word = F.explode(self._alphabet.words("_text")).alias("word")
+        occurrences = rows.select("_key", "_text").distinct().select("_key", each_word)
         total = F.array(*(F.sum(F.col("weights")[axis]) for axis in range(self._facts.dimension)))
         length = F.sqrt(F.aggregate("total", F.lit(0.0), lambda squares, value: squares + value * value))
         unit = F.when(F.col("length") > 0, F.transform("total", lambda value: value / F.col("length")))

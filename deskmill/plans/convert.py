@@ -52,6 +52,8 @@ DEFAULT_FORMAT = ShardFormat()
 
 @dataclass(frozen=True)
 class ConversionReport:
+    """The ticket files found, their split into bad, filtered and written ones, and the shards written."""
+
     files: int
     parse_errors: int
     filtered: int

@@ -23,6 +23,8 @@ from deskmill.sources.shards import read_written_lines
 
 @dataclass(frozen=True)
 class DatasetReport:
+    """The counts of all three jobs."""
+
     conversion: ConversionReport
     index: IndexReport
     synthesis: SynthesisReport

@@ -31,6 +31,8 @@ _CHANGE_ORDER = ("changed_at", "change_id")
 
 @dataclass(frozen=True)
 class IndexReport:
+    """The readable pages, the chunks made of them, and the length of an embedding."""
+
     pages: int
     chunks: int
     dimension: int

@@ -57,6 +57,8 @@ class Outputs:
 
 @dataclass(frozen=True)
 class SynthesisReport:
+    """The records gated, their split by the gate, and the rows in the accepted folder, if one was named."""
+
     loaded: int
     kept: int
     rejected: int
@@ -113,26 +115,28 @@ class SynthesisRun:
         if self._gate_log.numbers() and not _without(self._gate_log.read(), tickets).isEmpty():
             raise ValueError(f"{self.state} holds results about other tickets; this input needs its own state folder.")
         LOG.info("Saving model results in %s.", self.state)
-        self.gate(tickets)
-        self.synthesize()
+        self.gate(tickets, few=limit is not None)
+        self.synthesize(few=limit is not None)
         return self.publish(outputs)
 
-    def gate(self, tickets: DataFrame) -> None:
-        """Score the tickets that have no saved score, and save the results."""
+    def gate(self, tickets: DataFrame, *, few: bool = False) -> None:
+        """Score the tickets that have no saved score, and save the results. For ``few``, see ``ChatModel.about``."""
         digest = F.xxhash64(gate_request(self._settings)).alias("request_digest")
 
         def score(pending: DataFrame) -> DataFrame:
-            gated = with_gate(with_model_input(pending, self._settings), self._model, self._settings)
+            model = self._model.about(pending) if few else self._model
+            gated = with_gate(with_model_input(pending, self._settings), model, self._settings)
             return gated.select(*_SAVED_BY_BOTH, "quality_raw", "ticket_context", digest)
 
         self._complete(self._gate_log, tickets, score)
 
-    def synthesize(self) -> None:
+    def synthesize(self, *, few: bool = False) -> None:
         """Have Q&A written for the kept tickets that have none saved, and save the results."""
         digest = F.xxhash64(qa_request(self._settings)).alias("request_digest")
 
         def write(pending: DataFrame) -> DataFrame:
-            answered = with_qa(pending, self._model, self._settings, self._docs)
+            model = self._model.about(pending) if few else self._model
+            answered = with_qa(pending, model, self._settings, self._docs)
             return answered.select(*_SAVED_BY_BOTH, *QA_COLUMNS, "qa_replied", "docs_chunks", digest)
 
         self._complete(self._qa_log, self.gate_results().where("quality_keep"), write)

@@ -61,6 +61,7 @@ class StreamRun:
         preferred = {
             f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         }
         settings = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
         if self.state_partitions:

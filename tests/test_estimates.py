@@ -10,7 +10,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from deskmill.learning.classifiers import fit_categories, fit_prescreen, with_keep_probability, with_predicted_category
+from deskmill.learning.docs_encoder import learn_encoder
+from deskmill.models.encoders import WordVectorEncoder
 from deskmill.queries import learning
+from deskmill.sources.tables import literal_rows
 from tests.brute import expected, text
 from tests.brute.desk import BruteDesk, flat, grouped
 from tests.brute.text import field
@@ -150,6 +153,15 @@ def test_an_encoder_from_fewer_words_than_dimensions(spark, made_up_tables):
     assert vectors.shape[1] == 64 and np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-4)
 
 
+def test_a_stored_encoder_places_titles_in_any_script(spark, tmp_path):
+    texts = ["диск квота", "диск место", "сеть туннель", "сеть маршрут"]
+    learn_encoder(literal_rows(spark, zip(texts), "text string"), str(tmp_path / "encoder"))
+    encoder = WordVectorEncoder(spark.read.parquet(str(tmp_path / "encoder")))
+    asked = literal_rows(spark, zip([*texts, "ТУННЕЛЬ?"]), "text string")
+    vectors = dict(encoder.with_embedding(asked, F.col("text")).collect())
+    assert max(texts, key=lambda known: np.dot(vectors[known], vectors["ТУННЕЛЬ?"])) == "сеть туннель"
+
+
 def test_stored_models_predict_and_too_little_data_gives_constants(spark, tmp_path):
     tickets = table(spark, "ticket_records", [record(n, short_description=("disk", "tape")[n % 2]) for n in range(6)])
     labels = {"category": F.col("incident_fields.short_description"), "quality_keep": F.lit(True)}
