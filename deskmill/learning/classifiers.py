@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.reuse import reusable
 from deskmill.functions.words import ANY_SCRIPT_WORDS
 from deskmill.learning.vocabulary import commonest
-from deskmill.schemas import THREADS
+from deskmill.schemas import TEXT_FIELDS, THREADS
 from deskmill.session import cut_lineage
 
 # These bound the size of the models, which every task receives.
@@ -28,7 +28,7 @@ _MAX_CATEGORIES = 256
 @reusable
 def _ticket_words() -> Column:
     threads = (F.col(f"discussions.{name}.text") for name in THREADS)
-    fields = (f"incident_fields.{name}" for name in ("short_description", "description", "close_notes"))
+    fields = (f"incident_fields.{name}" for name in TEXT_FIELDS)
     return F.array_distinct(ANY_SCRIPT_WORDS.words(F.concat_ws(" ", *fields, *threads)))
 
 

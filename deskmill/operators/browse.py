@@ -14,7 +14,7 @@ from deskmill.functions.reuse import reusable
 from deskmill.functions.text import filled, first_filled, non_blank, trim
 from deskmill.operators.columns import Step, with_steps
 from deskmill.operators.ordering import in_order, number_rows
-from deskmill.schemas import SUMMARY_FIELDS, THREADS, text_struct
+from deskmill.schemas import SUMMARY_FIELDS, TEXT_FIELDS, THREADS, text_struct
 from deskmill.session import cached
 
 # Each searchable field with the places where nested and flat records keep it, best first.
@@ -44,7 +44,6 @@ _FACTS = (
     "close_code",
     "source_path",
 )
-_LONG_FIELDS = ("short_description", "description", "close_notes")
 
 LINE_WIDTH = 160
 
@@ -108,7 +107,7 @@ def list_lines(indexed: DataFrame, width: int = LINE_WIDTH) -> DataFrame:
 @reusable
 def _detail_steps() -> tuple[Step, Step]:
     facts = {name: (name, f"incident_fields.{name}") for name in _FACTS}
-    long_fields = {name: (f"incident_fields.{name}", name) for name in _LONG_FIELDS}
+    long_fields = {name: (f"incident_fields.{name}", name) for name in TEXT_FIELDS}
     lines = (F.concat(F.lit(f"{name}: "), _first_of(paths)) for name, paths in facts.items())
     shown = {"facts": F.array_compact(F.array(*lines))}
     shown |= {name: trim(_first_of(paths)) for name, paths in long_fields.items()}

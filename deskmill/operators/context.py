@@ -14,6 +14,7 @@ from deskmill.functions.text import filled, labelled, shorten, trim, trim_long
 from deskmill.operators.columns import Step, with_steps
 from deskmill.schemas import THREADS
 
+_METADATA_FIELDS = ("u_resource", "category", "subcategory", "u_user_category", "close_code")
 # Each section's share of the budget. Without a resolution, the two threads split its share.
 _SHARES = {"metadata": 0.10, "problem": 0.15, "resolution": 0.20, "comments": 0.30, "work_notes": 0.25}
 # User categories that say nothing about the subject.
@@ -28,8 +29,7 @@ def _budget(section: str) -> Column:
 
 def _metadata_line() -> Column:
     resource, category, subcategory, user_category, close_code = (
-        trim(f"incident_fields.{name}")
-        for name in ("u_resource", "category", "subcategory", "u_user_category", "close_code")
+        trim(f"incident_fields.{name}") for name in _METADATA_FIELDS
     )
     return F.concat_ws(
         " | ",

@@ -10,7 +10,6 @@ from deskmill.functions.reuse import reusable
 from deskmill.functions.text import trim
 from deskmill.operators.columns import with_pinned
 from deskmill.operators.rules import RULE_FIELDS, RuleSet, rejection_reasons
-from deskmill.operators.tickets import with_ticket_blocks
 from deskmill.schemas import text_struct
 from deskmill.session import prepare
 
@@ -42,8 +41,8 @@ def with_documents(files: DataFrame) -> DataFrame:
 
 
 def export_tickets(files: DataFrame) -> DataFrame:
-    """The files that are tickets, with their documents and typed blocks."""
-    return with_ticket_blocks(with_documents(files.where(is_ticket_file())).where("document IS NOT NULL"))
+    """The files that are tickets, with their documents."""
+    return with_documents(files.where(is_ticket_file())).where("document IS NOT NULL")
 
 
 def bad_files(parsed: DataFrame) -> DataFrame:

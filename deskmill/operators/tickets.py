@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from deskmill.functions import jsontext
 from deskmill.functions.reuse import reusable
 from deskmill.functions.text import first_filled, trim
-from deskmill.schemas import SUMMARY_FIELDS, TICKET_BLOCKS
+from deskmill.schemas import MODEL_FIELDS, SUMMARY_FIELDS, TICKET_BLOCKS, text_struct
 
 
-def with_ticket_blocks(parsed: DataFrame) -> DataFrame:
-    """Add ``metadata``, ``incident_fields`` and ``discussions`` from ``document``; misshapen parts are null."""
-    return parsed.withColumns({name: jsontext.read("document", name, kind) for name, kind in TICKET_BLOCKS.items()})
+def with_ticket_blocks(parsed: DataFrame, fields: Iterable[str] = MODEL_FIELDS) -> DataFrame:
+    """Add ``metadata``, ``discussions`` and the chosen ``incident_fields`` of ``document``. Misshapen ones are null."""
+    blocks = TICKET_BLOCKS | {"incident_fields": text_struct(*fields)}
+    return parsed.withColumns({name: jsontext.read("document", name, kind) for name, kind in blocks.items()})
 
 
 def ticket_identity() -> Column:
@@ -37,6 +41,11 @@ def with_flat_fields(tickets: DataFrame) -> DataFrame:
     return tickets.withColumns(_flat_fields())
 
 
+def with_only_fields(tickets: DataFrame, names: Iterable[str] = MODEL_FIELDS) -> DataFrame:
+    """Narrow ``incident_fields`` to the named ones, so that the scan and any shuffle leave out the others."""
+    return tickets.withColumn("incident_fields", F.struct(*(f"incident_fields.{name}" for name in names)))
+
+
 def present(rows: DataFrame, *names: str) -> DataFrame:
     """Select columns for output, with ``source_path`` trimmed like every other field."""
     return rows.select(*(trim(name).alias(name) if name == "source_path" else name for name in names))

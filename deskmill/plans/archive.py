@@ -51,7 +51,8 @@ class TicketArchive:
 
     def merge(self, files: DataFrame) -> None:
         """Take from a raw export the tickets that are new or newer than the stored ones. No rules apply."""
-        with cached(_entries(export_tickets(files), "export", F.lit(None), F.col("content"))) as entries:
+        tickets = with_ticket_blocks(export_tickets(files), ["sys_id", "state", "sys_updated_on"])
+        with cached(_entries(tickets, "export", F.lit(None), F.col("content"))) as entries:
             winners = self._table.newer_than_stored(self._identified(entries), _PRECEDENCE)
             change = F.when(F.col("is_new_key"), "inserted").otherwise("updated")
             self._table.upsert(winners.withColumn("change_kind", change))

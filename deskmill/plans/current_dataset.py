@@ -11,7 +11,7 @@ from deskmill.models.prompts import GATE, QA
 from deskmill.operators.grounding import Documentation
 from deskmill.operators.keyed import newest_per_key
 from deskmill.operators.synthesis import outcome, with_gate, with_input_for, with_qa, with_redaction
-from deskmill.operators.tickets import present, ticket_identity
+from deskmill.operators.tickets import present, ticket_identity, with_only_fields
 from deskmill.schemas import ACCEPTED, ACCEPTED_COLUMNS
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.commits import KeyedTable
@@ -39,7 +39,7 @@ class CurrentDataset:
     def merge(self, tickets: DataFrame, model: ChatModel) -> None:
         """Run the model stages on the records that can still decide something, and merge what comes of them."""
         model = model.about(tickets)
-        identified = tickets.withColumn("sys_id", ticket_identity()).where("sys_id != ''")
+        identified = with_only_fields(tickets).withColumn("sys_id", ticket_identity()).where("sys_id != ''")
         fresh = self._table.newer_than_stored(newest_per_key(identified, ["sys_id"], _ARRIVAL_ORDER), _ARRIVAL_ORDER)
         gated = with_gate(with_input_for(fresh, model, self._settings), model, self._settings)
         answered = with_qa(gated, model, self._settings, self._docs).withColumn("accepted", outcome() == "accepted")

@@ -32,6 +32,7 @@ from deskmill.operators.synthesis import (
     with_qa,
     with_redaction,
 )
+from deskmill.operators.tickets import with_only_fields
 from deskmill.schemas import FLAT_COLUMNS, QA_COLUMNS
 from deskmill.session import scratch_folder
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
@@ -128,7 +129,7 @@ class SynthesisRun:
             gated = with_gate(with_model_input(pending, self._settings), model, self._settings)
             return gated.select(*_SAVED_BY_BOTH, "quality_raw", "ticket_context", digest)
 
-        self._complete(self._gate_log, tickets, score)
+        self._complete(self._gate_log, with_only_fields(tickets), score)
 
     def synthesize(self, *, few: bool = False) -> None:
         """Have Q&A written for the kept tickets that have none saved, and save the results."""

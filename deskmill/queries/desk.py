@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from deskmill.models.chat import RecordedModel
 from deskmill.models.encoders import WordVectorEncoder
+from deskmill.operators.context import with_context
 from deskmill.operators.grounding import Documentation
 from deskmill.operators.records import parse_lines
 from deskmill.operators.rules import RuleSet, load_rule_sets, pick_rule_set
 from deskmill.operators.synthesis import with_gate, with_input_for, with_qa
+from deskmill.operators.tickets import with_only_fields
 from deskmill.plans.index import DocsIndex, embed_pages, load_documentation, read_pages
 from deskmill.plans.synthesize import SynthesisRun
 from deskmill.session import scratch_folder
@@ -88,6 +90,13 @@ class Desk:
         """The tickets with the gate's verdicts."""
         return with_gate(with_input_for(self.tickets, self.model, self.settings), self.model, self.settings)
 
+    @cached_property
+    def kept(self) -> DataFrame:
+        """The tickets that the gate keeps, with their titles and contexts. The others get no context built."""
+        gated = with_gate(with_only_fields(self.tickets), self.model, self.settings)
+        kept = gated.where("quality_keep").select("*", "incident_fields.short_description")
+        return with_context(kept, self.settings.context_max_chars)
+
     @cached_property
     def answered(self) -> DataFrame:
         """The tickets after both model stages, without documentation."""

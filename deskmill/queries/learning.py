@@ -11,8 +11,11 @@ from deskmill.functions.times import utc_midnight
 from deskmill.learning.classifiers import fit_categories, fit_prescreen, with_keep_probability, with_predicted_category
 from deskmill.learning.docs_encoder import learn_encoder
 from deskmill.operators.pages import chunk_pages
+from deskmill.operators.synthesis import with_gate
+from deskmill.operators.tickets import with_only_fields
 from deskmill.queries.desk import Desk
 from deskmill.reports.common import by_field
+from deskmill.schemas import TEXT_FIELDS
 from deskmill.session import cut_lineage
 
 # Tickets loaded before this day are learned from; later ones are predicted.
@@ -22,7 +25,8 @@ TRAINED_UNTIL = date(2026, 1, 22)
 def learn_gate_prescreen(spark: SparkSession, tables: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
     """Learn from past gate decisions how likely the gate is to keep each newer ticket."""
     desk, is_past = Desk(spark, tables), F.col("loaded_at") < utc_midnight(trained_until)
-    prescreen = fit_prescreen(desk.gated.where(is_past & F.col("quality_parsed")))
+    judged = with_gate(with_only_fields(desk.tickets.where(is_past), TEXT_FIELDS), desk.model, desk.settings)
+    prescreen = fit_prescreen(judged.where("quality_parsed"))
     prescreen.save(desk.scratch("prescreen"))
     return with_keep_probability(desk.tickets.where(~is_past), prescreen).select("record_id", "keep_probability")
 

@@ -54,8 +54,7 @@ def live_qa_generation(spark: SparkSession, tables: str) -> DataFrame:
     """Have the configured model write redacted Q&A, grounded in the handbook, for the tickets the gate kept."""
     desk = Desk(spark, tables)
     settings = _chat_settings(desk)
-    kept = with_model_input(desk.gated.where("quality_keep"), settings)
-    answered = with_qa(kept, live_model(settings), settings, desk.handbook).withColumn("outcome", outcome())
+    answered = with_qa(desk.kept, live_model(settings), settings, desk.handbook).withColumn("outcome", outcome())
     texts = ("qa_question", "qa_answer", "qa_summary", "qa_tags")
     written = present(with_redaction(answered), "record_id", "source_path", "outcome", *texts, "docs_chunks")
     return cut_lineage(written).withColumn("model", F.lit(settings.model_source))

@@ -31,8 +31,7 @@ def gate_requests(spark: SparkSession, tables: str) -> DataFrame:
 def qa_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The chat request that asks the model for a Q&A record, grounded in the handbook, for each kept ticket."""
     desk = Desk(spark, tables)
-    kept = with_model_input(desk.gated.where("quality_keep"), desk.settings)
-    grounded = with_docs_context(kept, desk.handbook, desk.settings.top_k, F.col("short_description"))
+    grounded = with_docs_context(desk.kept, desk.handbook, desk.settings.top_k, F.col("short_description"))
     return grounded.withColumn("request", qa_request(desk.settings)).select(
         "record_id",
         prompt_context(desk.settings).alias("ticket_context"),

@@ -15,7 +15,7 @@ from deskmill.operators.tickets import present, with_flat_fields
 from deskmill.queries.desk import Desk
 from deskmill.reports.context import compare_budgets, length_percentiles, noise_by_author
 from deskmill.reports.variety import distinct_counts, frequent_texts
-from deskmill.schemas import FLAT_COLUMNS, THREADS
+from deskmill.schemas import FLAT_COLUMNS, TEXT_FIELDS, THREADS
 
 
 def _field(name: str) -> Column:
@@ -86,7 +86,7 @@ def build_ticket_context(spark: SparkSession, tables: str) -> DataFrame:
 
 def redact_ticket_text(spark: SparkSession, tables: str) -> DataFrame:
     """Title, description and close notes with placeholders for personal data, and the replacements counted."""
-    fields = _one_row_each({name: _field(name) for name in ("short_description", "description", "close_notes")})
+    fields = _one_row_each({name: _field(name) for name in TEXT_FIELDS})
     return (
         Desk(spark, tables)
         .tickets.select("record_id", fields.alias("field_name", "original"))

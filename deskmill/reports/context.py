@@ -35,7 +35,8 @@ def compare_budgets(tickets: DataFrame, budgets: Sequence[int]) -> DataFrame:
 
 def length_percentiles(tickets: DataFrame, max_chars: int, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per category, percentiles of the context length from a mergeable sketch, right to 0.01% of the ranks."""
-    lengths = with_context(tickets, max_chars).select(by_field("category"), F.length("ticket_context").alias("chars"))
+    contexts = with_context(tickets.select("*", by_field("category")), max_chars)
+    lengths = contexts.select("category", F.length("ticket_context").alias("chars"))
     estimates = F.percentile_approx("chars", [percent / 100 for percent in percents], 10_000)
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percent", "context_chars")
     return (

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions import jsontext
-from deskmill.functions.text import WHITESPACE, trim
+from deskmill.functions.text import WHITESPACE
 from deskmill.functions.times import utc_date
 from deskmill.models.chat import ChatModel
-from deskmill.operators.export import export_tickets, file_problem, judge_files
+from deskmill.operators.export import export_tickets, file_problem, incident_field, judge_files
 from deskmill.operators.rules import RuleSet
 from deskmill.operators.synthesis import outcome, qa_failure, with_gate, with_input_for, with_qa
 from deskmill.operators.tickets import with_ticket_blocks
@@ -48,7 +48,7 @@ def with_file_outcomes(
     passed, fate = F.col("status") == "written", F.col("outcome")
     problem = F.when(F.col("status") == "parse_error", file_problem())
     judged = judge_files(files, rules).withColumns({"file_problem": problem, "record_id": F.col("path")})
-    tickets = with_ticket_blocks(judged).withColumn("opened_at", trim("incident_fields.opened_at"))
+    tickets = with_ticket_blocks(judged).withColumn("opened_at", incident_field("opened_at"))
     inputs = with_input_for(tickets, model, settings)
     gated = with_gate(inputs, model, settings, where=passed)
     answered = with_qa(gated, model, settings, where=passed & F.col("quality_keep"))

@@ -63,6 +63,10 @@ TABLES = {
 
 # The incident fields that describe a ticket in lists, searches and the dataset.
 SUMMARY_FIELDS = ("state", "category", "subcategory", "u_resource", "short_description", "close_code")
+TEXT_FIELDS = ("short_description", "description", "close_notes")
+# The incident fields that the model stages read.
+MODEL_FIELDS = ("number", "sys_id", *SUMMARY_FIELDS, "u_user_category", "description", "close_notes")
+
 FLAT_COLUMNS = ("source_path", "incident_number", "sys_id", *SUMMARY_FIELDS)
 GATE_COLUMNS = ("quality_score", "quality_keep", "quality_reason", "quality_raw")
 QA_COLUMNS = ("qa_parse_ok", "qa_question", "qa_answer", "qa_summary", "qa_tags", "qa_raw")

@@ -10,6 +10,7 @@ from deskmill.models.chat import ChatModel
 from deskmill.models.prompts import GATE, QA, qa_request
 from deskmill.operators.grounding import Documentation
 from deskmill.operators.synthesis import accepted_rows, rejected_rows, with_gate, with_model_input, with_qa
+from deskmill.operators.tickets import with_only_fields
 from deskmill.plans.index import DocsIndex
 from deskmill.schemas import RESULT_COLUMNS
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
@@ -46,7 +47,7 @@ def synthesize_arrivals(
         accepted.append(accepted_rows(saved), number)
         rejected.append(rejected_rows(saved), number)
 
-    return run.start(tickets, write, logs=logs)
+    return run.start(with_only_fields(tickets), write, logs=logs)
 
 
 def index_arrivals(changes: DataFrame, index: DocsIndex, run: StreamRun) -> StreamingQuery:
