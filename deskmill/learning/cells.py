@@ -15,7 +15,7 @@ from deskmill.functions.vectors import closest_rows, sparse_product, to_matrix,
 from deskmill.models.encoders import Encoder
 from deskmill.operators.grounding import with_title_hits
 from deskmill.operators.ordering import draw
-from deskmill.operators.retrieval import Cells, VectorIndex, ranked_hits
+from deskmill.operators.retrieval import VectorIndex, ranked_hits
 from deskmill.operators.totals import sum_over_batches
 from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage
 from deskmill.sinks.outputs import refuse_existing, write_parquet
@@ -106,9 +106,9 @@ def cluster_index(chunks: DataFrame, folder: str, *, overwrite: bool = False) ->
     return read_parquet(spark, f"{folder}/cells", ASSIGNMENTS)
 
 
-def _probes_needed(trial: DataFrame, chunks: DataFrame, centres: np.ndarray, top_k: int, recall: float) -> int:
-    """How many cells the trial queries have to visit to find the wanted share of their exact results."""
-    exact = ranked_hits(VectorIndex(chunks).with_hits(trial, top_k), "embedding")
+def _probes_needed(trial: DataFrame, chunks: DataFrame, centres: np.ndarray, recall: float) -> int:
+    """How many cells the trial queries have to visit to find the wanted share of their exact ``hits``."""
+    exact = ranked_hits(trial, "embedding")
     pairs = chunks.withColumnRenamed("embedding", "target").join(F.broadcast(exact), "chunk_id").toArrow()
     if not len(pairs):
         return len(centres)
@@ -130,11 +130,10 @@ def with_approximate_hits(
     clustering = fit_cells(vectors, tolerance=_SEARCH_TOLERANCE)
     used = clustering.sizes > 0
     centres = clustering.anchors[used]
-    sample = draw(titles, _TRIAL_QUERIES, titles.count(), "record_id")
-    trial = encoder.with_embedding(sample, F.col("short_description"))
-    measured = _probes_needed(trial, vectors, centres, top_k, recall)
+    index = VectorIndex(chunks, centres)
+    trial = with_title_hits(draw(titles, _TRIAL_QUERIES, titles.count(), "record_id"), index, encoder, top_k)
     # Even the smallest cells must add up to a full list of hits.
     for_full_lists = int(np.searchsorted(np.sort(clustering.sizes[used]).cumsum(), top_k)) + 1
-    cells = Cells(centres, max(measured, for_full_lists))
-    LOG.info("Each title visits %d of %d cells.", cells.probes, len(centres))
-    return with_title_hits(titles, VectorIndex(chunks, cells), encoder, top_k)
+    probes = max(_probes_needed(trial, vectors, centres, recall), for_full_lists)
+    LOG.info("Each title visits %d of %d cells.", probes, len(centres))
+    return index.with_hits(encoder.with_embedding(titles, F.col("short_description")), top_k, probes)

@@ -1,14 +1,12 @@
 """Top-k search by inner product over unit vectors, for an index of any size.
 
 An index that is measured to be small is broadcast and searched where the queries are, without a shuffle. A larger
-one is cut into blocks; blocks of queries meet them in tiles of bounded size, and only each tile's best pairs leave
-the task. Both ways give the same result, and both can confine a query to its nearest cells instead.
+one is searched in tiles. Both ways give the same result, and both can confine a query to its nearest cells.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,33 +14,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.functions.nearest import NO_MATCHES, Block
+from deskmill.functions.nearest import Block
 from deskmill.functions.vectors import closest_rows, row_keys, to_lists, to_matrix
 from deskmill.operators.keyed import attach, top_per_key
+from deskmill.operators.tiles import TILE_BYTES, search_in_tiles
 from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage, share
 
-TILE_BYTES = 32 << 20
-_MAX_TASKS = 100_000
-_TILE = ("cell", "query_block", "vector_block")
 
-
-class Cells(NamedTuple):
-    """Makes a search approximate: chunks belong to their nearest centre, and a query visits ``probes`` of them."""
-
-    centres: np.ndarray
-    probes: int
-
-
-def _nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> Column:
-    """The numbers of the ``count`` centres closest to the ``embedding`` of ``rows``; none for a null embedding."""
+def _in_nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """Each row once for every ``cell`` among the ``count`` whose centres are closest to its embedding."""
     shared = rows.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("array<int>")
     def find_cells(embeddings: pa.Array) -> pa.Array:
         cells = closest_rows(to_matrix(embeddings), shared.value, count)
-        return to_lists(pa.array(cells.ravel()), np.asarray(embeddings.is_valid()) * cells.shape[1])
+        return to_lists(pa.array(cells.ravel()), np.full(len(cells), cells.shape[1]))
 
-    return find_cells("embedding")
+    return rows.withColumn("cell", F.explode_outer(find_cells("embedding")))
 
 
 def _embedding_key() -> Column:
@@ -52,6 +40,7 @@ def _embedding_key() -> Column:
 
 def ranked_hits(found: DataFrame, *columns: str) -> DataFrame:
     """One row per hit: the chosen columns, ``rank`` from 1, and the fields of the hit."""
+    # A plain explode would get a filter on the list's size, for which the search would run a second time.
     hits = found.select(*columns, F.posexplode_outer("hits").alias("place", "hit")).where("place IS NOT NULL")
     return hits.select(*columns, (F.col("place") + 1).alias("rank"), "hit.*")
 
@@ -62,13 +51,13 @@ class VectorIndex:
     def __init__(
         self,
         chunks: DataFrame,
-        cells: Cells | None = None,
+        centres: np.ndarray | None = None,
         *,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
         tile_bytes: int = TILE_BYTES,
     ) -> None:
-        self._chunks, self._cells, self._tile_bytes = chunks.where("embedding IS NOT NULL"), cells, tile_bytes
-        self._max_broadcast_bytes = max_broadcast_bytes
+        self._chunks, self._centres = chunks.where("embedding IS NOT NULL"), centres
+        self._max_broadcast_bytes, self._tile_bytes = max_broadcast_bytes, tile_bytes
         self._carried = {name: kind for name, kind in chunks.dtypes if name != "embedding"}
         fields = "".join(f"{name}: {kind}, " for name, kind in self._carried.items())
         self._hits_type = f"array<struct<{fields}score: double>>"
@@ -80,28 +69,28 @@ class VectorIndex:
         carried = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in self._carried)))
         return self._chunks.agg(F.sum(F.size("embedding") * 4 + carried + 8 * len(self._carried))).first()[0] or 0
 
-    def with_hits(self, rows: DataFrame, top_k: int) -> DataFrame:
+    def with_hits(self, rows: DataFrame, top_k: int, probes: int | None = None) -> DataFrame:
         """Add ``hits``: the ``top_k`` chunks closest to ``embedding``, each with its ``score``.
 
         Scores are rounded to six decimals; the best comes first, and ties go to the lower chunk_id. A row without
-        an embedding has an empty list.
+        an embedding has an empty list. The search is exact, unless ``probes`` confines it to the chunks around that
+        many of the index's centres.
         """
         no_hits = F.array().cast(self._hits_type)
         if not self.size_bytes:
             return rows.withColumn("hits", no_hits)
         if self.size_bytes <= self._max_broadcast_bytes:
-            return rows.withColumn("hits", self._search_in_place(top_k))
+            return rows.withColumn("hits", self._search_in_place(top_k, probes))
         # The rows are needed twice, and may have come out of a model.
-        rows = cut_lineage(rows.withColumn("_query", _embedding_key()))
-        queries = rows.where("embedding IS NOT NULL").select("_query", "embedding").distinct()
-        found = attach(rows, self._search_in_tiles(queries, top_k), ["_query"])
-        return found.withColumn("hits", F.coalesce("hits", no_hits)).drop("_query")
+        rows = cut_lineage(rows.withColumn("query_key", _embedding_key()))
+        queries = rows.where("embedding IS NOT NULL").select("query_key", "embedding").distinct()
+        found = attach(rows, self._search_in_tiles(queries, top_k, probes), ["query_key"])
+        return found.withColumn("hits", F.coalesce("hits", no_hits)).drop("query_key")
 
-    def _search_in_place(self, top_k: int) -> Column:
-        centres, probes = self._cells or (None, None)
+    def _search_in_place(self, top_k: int, probes: int | None) -> Column:
         if top_k not in self._broadcasts:
             table = self._chunks.toArrow().sort_by("chunk_id").combine_chunks().to_batches()[0]
-            block = Block(to_matrix(table["embedding"]), top_k, centres)
+            block = Block(to_matrix(table["embedding"]), top_k, self._centres)
             self._broadcasts[top_k] = share(self._chunks.sparkSession, (block, table.drop_columns("embedding")))
         shared = self._broadcasts[top_k]
 
@@ -120,64 +109,15 @@ class VectorIndex:
 
         return search_index("embedding")
 
-    def _tiles(self, queries: DataFrame, top_k: int) -> tuple[DataFrame, DataFrame]:
-        """Queries and vectors, each copied into its tiles (cell, query_block, vector_block).
-
-        Every cell is cut by its own counts, so neither a crowded nor a popular cell overloads a task.
-        """
-
-        def in_cells(rows: DataFrame, count: int) -> DataFrame:
-            cell = F.explode_outer(_nearest_cells(rows, self._cells.centres, count)) if self._cells else F.lit(0)
-            return cut_lineage(rows.withColumn("cell", cell))
-
+    def _search_in_tiles(self, queries: DataFrame, top_k: int, probes: int | None) -> DataFrame:
+        # Among copies of a vector only the lowest ids can ever be returned.
         vectors = top_per_key(self._chunks.select("chunk_id", "embedding"), ["embedding"], ["chunk_id"], top_k)
-        vectors = in_cells(vectors.drop("rank"), 1)
-        queries = in_cells(queries, self._cells.probes if self._cells else 1)
-
-        slots = queries.sparkSession.sparkContext.defaultParallelism
-        cell_count = len(self._cells.centres) if self._cells else 1
-        blocks = F.ceil(F.sum(F.size("embedding") * 4) / self._tile_bytes)
-        # With few tiles, the queries are cut further so that every task slot gets one.
-        to_fill_slots = F.ceil(slots / cell_count / F.col("vector_blocks"))
-        grid = cut_lineage(
-            queries.groupBy("cell")
-            .agg(blocks.alias("query_blocks"))
-            .join(vectors.groupBy("cell").agg(blocks.alias("vector_blocks")), "cell")
-            .withColumn("query_blocks", F.greatest("query_blocks", to_fill_slots))
-        )
-        tile_count = grid.agg(F.sum(F.col("query_blocks") * F.col("vector_blocks"))).first()[0] or 1
-        # Tiles fall into tasks by hash, so there are more tasks than tiles to keep them from piling up.
-        tasks = min(max(slots, 4 * (tile_count - cell_count)), _MAX_TASKS)
-
-        def spread(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-            # The grid has one row for each centre, and the centres are broadcast themselves.
-            placed = rows.join(F.broadcast(grid), "cell").select(
-                "cell",
-                F.pmod(F.xxhash64(key), F.col(f"{own}s")).alias(own),
-                F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
-                key,
-                "embedding",
-            )
-            return placed.repartition(tasks, *_TILE)
-
-        return (
-            spread(queries, "_query", "query_block", "vector_block"),
-            spread(vectors, "chunk_id", "vector_block", "query_block"),
-        )
-
-    def _search_in_tiles(self, queries: DataFrame, top_k: int) -> DataFrame:
-        def search_tile(asking: pa.Table, members: pa.Table) -> pa.Table:
-            members = members.sort_by("chunk_id")
-            points, vectors = (to_matrix(side["embedding"].combine_chunks()) for side in (asking, members))
-            best = Block(vectors, top_k).search(points) if len(vectors) else NO_MATCHES
-            pairs = {"_query": asking["_query"].take(best.query), "chunk_id": members["chunk_id"].take(best.vector)}
-            return pa.table({**pairs, "score": best.score})
-
-        asking, members = (side.groupBy(*_TILE) for side in self._tiles(queries, top_k))
-        schema = "_query string, chunk_id bigint, score double"
-        candidates = asking.cogroup(members).applyInArrow(search_tile, schema)
-        best = top_per_key(candidates, ["_query"], [F.desc("score"), "chunk_id"], top_k)
+        if probes:
+            sides = _in_nearest_cells(queries, self._centres, probes), _in_nearest_cells(vectors, self._centres, 1)
+        else:
+            sides = queries.withColumn("cell", F.lit(0)), vectors.withColumn("cell", F.lit(0))
+        best = search_in_tiles(*sides, top_k, len(self._centres) if probes else 1, self._tile_bytes)
         if len(self._carried) > 1:
             best = best.join(self._chunks.drop("embedding"), "chunk_id")
         ranked = F.sort_array(F.collect_list(F.struct("rank", F.struct(*self._carried, "score").alias("hit"))))
-        return best.groupBy("_query").agg(ranked["hit"].alias("hits"))
+        return best.groupBy("query_key").agg(ranked["hit"].alias("hits"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deskmill.functions.nearest import Block
 from deskmill.functions.vectors import unit_rows
 from deskmill.models.encoders import WordVectorEncoder
-from deskmill.operators.retrieval import Cells, VectorIndex, ranked_hits
+from deskmill.operators.retrieval import VectorIndex, ranked_hits
 from deskmill.queries.desk import Desk
 from deskmill.sources.tables import literal_rows
 from tests.brute import expected
@@ -48,11 +48,11 @@ def test_skipping_rings_keeps_the_search_exact(size, dimension, spread, count, u
     assert list(zip(*Block(vectors, count).search(queries))) == best_pairs(queries, vectors, count)
 
 
-def search(spark, queries, vectors, count, **options):
+def search(spark, queries, vectors, count, probes=None, **options):
     chunks = [(10 * number, f"chunk {number}", vector) for number, vector in enumerate(vectors)] + [(5, "none", None)]
     stored = literal_rows(spark, chunks[::-1], "chunk_id bigint, name string, embedding array<float>")
     asking = literal_rows(spark, [*enumerate(queries), (-1, None)], "query int, embedding array<float>")
-    found = VectorIndex(stored, **options).with_hits(asking, count)
+    found = VectorIndex(stored, **options).with_hits(asking, count, probes)
     assert found.where("query = -1").first().hits == []
     return rows_of(ranked_hits(found, "query"))
 
@@ -68,9 +68,9 @@ def test_both_ways_find_the_best_chunks(spark, size, options):
 
 def test_both_ways_agree_when_only_some_cells_are_visited(spark):
     queries, vectors = clustered(4, 60), clustered(5, 150)
-    cells = Cells(vectors[:12].astype(float), probes=2)
-    in_tiles = search(spark, queries, vectors, 3, cells=cells, max_broadcast_bytes=0, tile_bytes=200)
-    assert_same_rows(in_tiles, search(spark, queries, vectors, 3, cells=cells))
+    cells = {"centres": vectors[:12].astype(float), "probes": 2}
+    in_tiles = search(spark, queries, vectors, 3, **cells, max_broadcast_bytes=0, tile_bytes=200)
+    assert_same_rows(in_tiles, search(spark, queries, vectors, 3, **cells))
 
 
 def test_word_vectors_too_large_to_broadcast_give_the_same_embeddings(spark, tables, brute):
