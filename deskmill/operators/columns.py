@@ -1,4 +1,4 @@
-"""Adding costly columns so that Spark computes each of them once."""
+"""Helpers for laying out columns, and for having Spark compute a costly one only once."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 Step = Mapping[str, Column]
 
 
+def named_map(values: Mapping[str, Column]) -> Column:
+    """The values as a map by name. Exploding it gives one row for each."""
+    return F.create_map(*(part for name, value in values.items() for part in (F.lit(name), value)))
+
+
 def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters may test without computing it again.
 

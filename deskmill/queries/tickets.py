@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.comments import close_notes_kind, fit_thread, readable_thread
 from deskmill.functions.pii import redact, replacement_counts
 from deskmill.functions.text import shorten, trim_long
+from deskmill.operators.columns import named_map
 from deskmill.operators.context import with_clean_threads, with_context, with_head_sections
 from deskmill.operators.tickets import present, with_flat_fields
 from deskmill.queries.desk import Desk
@@ -22,10 +21,6 @@ def _field(name: str) -> Column:
     return trim_long(F.col(f"incident_fields.{name}"))
 
 
-def _one_row_each(values: Mapping[str, Column]) -> Column:
-    return F.stack(F.lit(len(values)), *(part for name, value in values.items() for part in (F.lit(name), value)))
-
-
 def flatten_tickets(spark: SparkSession, tables: str) -> DataFrame:
     """The identifying fields that travel through the model stages; ids fall back to the metadata block."""
     return present(with_flat_fields(Desk(spark, tables).tickets), "record_id", *FLAT_COLUMNS)
@@ -51,7 +46,7 @@ def boilerplate_close_notes(spark: SparkSession, tables: str) -> DataFrame:
 
 def clean_comments(spark: SparkSession, tables: str) -> DataFrame:
     """The comments of both threads in time order, without system noise, code wrappers and mail headers."""
-    threads = _one_row_each({name: F.col(f"discussions.{name}") for name in THREADS}).alias("thread", "entries")
+    threads = F.explode(named_map({name: F.col(f"discussions.{name}") for name in THREADS})).alias("thread", "entries")
     texts = F.posexplode(readable_thread(F.col("entries"))).alias("position", "text")
     return Desk(spark, tables).tickets.select("record_id", threads).select("record_id", "thread", texts)
 
@@ -86,7 +81,7 @@ def build_ticket_context(spark: SparkSession, tables: str) -> DataFrame:
 
 def redact_ticket_text(spark: SparkSession, tables: str) -> DataFrame:
     """Title, description and close notes with placeholders for personal data, and the replacements counted."""
-    fields = _one_row_each({name: _field(name) for name in TEXT_FIELDS})
+    fields = F.explode(named_map({name: _field(name) for name in TEXT_FIELDS}))
     return (
         Desk(spark, tables)
         .tickets.select("record_id", fields.alias("field_name", "original"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.pii import PLACEHOLDERS, redact, replacement_counts
+from deskmill.operators.columns import named_map
 from deskmill.operators.keyed import top_per_key
 from deskmill.operators.ordering import in_order, number_rows
 from deskmill.operators.records import with_embedded_ticket
@@ -62,8 +63,7 @@ def inspect_outputs(spark: SparkSession, accepted: str, rejected: str) -> DataFr
 
 
 def _free_texts(rows: DataFrame, output: str) -> DataFrame:
-    as_lists = {name: F.col(name) if name == "qa_tags" else F.array(name) for name in _AUDITED[output]}
-    by_column = F.create_map(*(part for name, texts in as_lists.items() for part in (F.lit(name), texts)))
+    by_column = named_map({name: F.col(name) if name == "qa_tags" else F.array(name) for name in _AUDITED[output]})
     lists = rows.select(F.lit(output).alias("output"), F.explode(by_column).alias("column_name", "texts"))
     return lists.select("output", "column_name", F.explode("texts").alias("text"))
 

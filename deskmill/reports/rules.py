@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.text import names_where, trim
 from deskmill.models.chat import RecordedModel
+from deskmill.operators.columns import named_map
 from deskmill.operators.keyed import top_per_key
 from deskmill.operators.rules import RULE_FIELDS, RuleSet, matches_pattern, passes, rejection_reasons
 from deskmill.operators.synthesis import with_gate
@@ -19,8 +20,7 @@ from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 
 def _per_rule_set(verdicts: Mapping[str, Column], kind: str) -> Column:
     """Explodes to one row of ``rule_set`` and ``verdict`` for every set."""
-    pairs = (part for name, verdict in verdicts.items() for part in (F.lit(name), verdict))
-    return F.explode(F.create_map(*pairs).cast(f"map<string, {kind}>")).alias("rule_set", "verdict")
+    return F.explode(named_map(verdicts).cast(f"map<string, {kind}>")).alias("rule_set", "verdict")
 
 
 def hit_counts(tickets: DataFrame, rule_sets: Mapping[str, RuleSet]) -> DataFrame:

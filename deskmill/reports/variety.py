@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.text import filled, fold
+from deskmill.operators.columns import named_map
 from deskmill.operators.tickets import ticket_identity
 from deskmill.reports.common import by_field
 
@@ -42,10 +43,10 @@ def frequent_texts(tickets: DataFrame, fields: Sequence[str], share: float = 0.0
     """
     # A frequent-items sketch that tracks m texts errs by at most 3.5 / m of the total.
     cut, tracked = 0.75 * share, math.ceil(3.5 / (share / 4))
-    pairs = (part for name in fields for part in (F.lit(name), fold(f"incident_fields.{name}")))
+    texts = named_map({name: fold(f"incident_fields.{name}") for name in fields})
     commonest = F.call_function("approx_top_k", "text", F.lit(math.ceil(2 / share)), F.lit(tracked))
     return (
-        tickets.select(F.explode(F.create_map(*pairs)).alias("field_name", "text"))
+        tickets.select(F.explode(texts).alias("field_name", "text"))
         .where("text != ''")
         .groupBy("field_name")
         .agg(F.count("*").alias("total"), commonest.alias("commonest"))
