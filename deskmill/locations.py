@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ class Location:
     """A path, resolved as Spark's readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = self._hadoop("fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -28,9 +30,16 @@ class Location:
         return self.exists() and self._files.getFileStatus(self._path).isDirectory()
 
     def names(self) -> list[str]:
-        """The names in a small folder; none if it doesn't exist."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return [entries[index].getPath().getName() for index in range(len(entries))]
+        """The names in a folder, fetched from the JVM in one piece; none if it doesn't exist."""
+        if not self.exists():
+            return []
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
+
+    def size_bytes(self) -> int:
+        """The size of the file, or of everything in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def count_matches(self) -> int:
         """How many files and folders the path matches as a glob."""
@@ -45,6 +54,9 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.absolute()} to {target.absolute()}.")
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
+
 
 def literal_glob(path: str) -> str:
     """The glob that matches just ``path``. Spark's readers take every path for a glob."""

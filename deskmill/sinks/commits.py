@@ -36,9 +36,13 @@ class CommitLog:
         """The highest number, or 0 before the first commit."""
         return max(self.numbers(), default=0)
 
+    def size_bytes(self, first: int) -> int:
+        """The size of the commits from number ``first`` on."""
+        return sum(self._location(number).size_bytes() for number in self.numbers() if number >= first)
+
     def commit(self, number: int, write: Callable[[str], object]) -> None:
         """Have ``write`` fill a folder and publish it under ``number``. A number already there is skipped."""
-        target = Location(self._spark, f"{self._root}/{_PREFIX}{number}")
+        target = self._location(number)
         if not target.exists():
             pending = f"{self._root}/_pending-{uuid.uuid4().hex}"
             write(pending)
@@ -60,12 +64,16 @@ class CommitLog:
         reader = reader.schema(self._schema) if self._schema else reader
         return reader.parquet(*(f"{literal_glob(self._root)}/{_PREFIX}{number}" for number in numbers))
 
+    def _location(self, number: int) -> Location:
+        return Location(self._spark, f"{self._root}/{_PREFIX}{number}")
+
 
 class KeyedTable:
     """A Parquet table whose rows are replaced key by key; one key may own several rows.
 
     It is a snapshot plus the changes made since, so an update writes only what changed. Every
-    ``compact_after`` updates the changes are folded into a new snapshot.
+    ``compact_after`` updates, the changes are folded into a new snapshot if they amount to a quarter of the old
+    one. So rewriting costs a fixed multiple of what changed, however large the table is.
     """
 
     def __init__(
@@ -102,7 +110,9 @@ class KeyedTable:
         version = self.version() + 1
         deleted = F.lit(False) if delete is None else delete
         self._changes.append(rows.select(*self._own_columns(rows), deleted.alias("_deleted")), version)
-        if version - self._snapshots.last() >= self._compact_after:
+        base = self._snapshots.last()
+        is_due = (version - base) % self._compact_after == 0
+        if is_due and 4 * self._changes.size_bytes(base) >= self._snapshots.size_bytes(base):
             self.replace_all(self.read())
 
     def newer_than_stored(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:

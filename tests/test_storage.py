@@ -46,6 +46,13 @@ def test_a_keyed_table_follows_a_dictionary_through_compaction(spark, tmp_path):
     assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["commit=4"]
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=1)
+    stored.replace_all(spark.range(5000).select(F.sha1(F.bin("id")).alias("key"), F.lit(0).alias("value")))
+    stored.upsert(literal_rows(spark, [("a", 1)], PAIRS))
+    assert stored.read().count() == 5001 and [path.name for path in (tmp_path / "snapshots").iterdir()] == ["commit=1"]
+
+
 def test_the_archive_keeps_whole_tickets_and_ignores_a_repeated_merge(spark, tmp_path):
     archive = TicketArchive(spark, str(tmp_path))
     archive.load(table(spark, "ticket_records", [record(1, comments=["old"]), record(2), record(3, sys_id=" ")]))
