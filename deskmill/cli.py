@@ -113,6 +113,8 @@ def _index(spark: SparkSession, options: Options) -> None:
 def _refresh_index(spark: SparkSession, options: Options) -> None:
     """Apply a Parquet table of page edits and deletions to a stored index."""
     index = DocsIndex(spark, options.index, _encoder(spark, options), _chunking(options))
+    if not index.exists():
+        raise FileNotFoundError(f"{options.index} holds no index.")
     index.refresh(read_parquet(spark, options.changes, TABLES["doc_changes"]))
 
 

@@ -6,6 +6,7 @@ one is searched in tiles. Both ways give the same result, and both can confine a
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 import numpy as np
@@ -20,6 +21,8 @@ from deskmill.operators.keyed import attach, top_per_key
 from deskmill.operators.tiles import TILE_BYTES, search_in_tiles
 from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage, share
 
+LOG = logging.getLogger(__name__)
+
 
 def _in_nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     """Each row once for every ``cell`` among the ``count`` whose centres are closest to its embedding."""
@@ -78,6 +81,7 @@ class VectorIndex:
         """
         no_hits = F.array().cast(self._hits_type)
         if not self.size_bytes:
+            LOG.warning("The index has no embedded chunk, so nothing is retrieved.")
             return rows.withColumn("hits", no_hits)
         if self.size_bytes <= self._max_broadcast_bytes:
             return rows.withColumn("hits", self._search_in_place(top_k, probes))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 import operator
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -77,13 +78,19 @@ class RuleSet:
 
     @classmethod
     def from_toml(cls, path: str | Path) -> RuleSet:
-        """Read a rule file such as config/rules.toml."""
+        """Read a rule file such as config/rules.toml. A faulty pattern fails here, before any output is touched."""
         settings, rules = read_toml(path), []
         for key in _TOML_KEYS.keys() & settings.keys():
             values = settings[key] if isinstance(settings[key], list) else [settings[key]]
             # An empty list still counts as configured: an empty list of states allows none.
             rules += [(*_TOML_KEYS[key], value) for value in values or [None]]
-        return cls.of(rules)
+        rule_set = cls.of(rules)
+        for pattern in rule_set.values("short_description", "pattern"):
+            try:
+                re.compile(pattern)
+            except re.error as error:
+                raise ValueError(f"The pattern {pattern!r} in {path} is faulty: {error}.") from error
+        return rule_set
 
     def values(self, field: str, kind: str) -> list[str]:
         """The sorted values of one field's rules of one kind."""

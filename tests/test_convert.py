@@ -137,6 +137,12 @@ def test_each_key_of_a_rule_file_tests_its_field(spark, tmp_path):
     assert [row["reasons"] for row in rows_of(tickets.orderBy("record_id").select(reasons))] == list(map(list, faults))
 
 
+def test_a_faulty_pattern_is_named(tmp_path):
+    (tmp_path / "rules.toml").write_text("auto_generated.reject_if_short_description_matches = ['(open']")
+    with pytest.raises(ValueError, match=r"\(open"):
+        RuleSet.from_toml(tmp_path / "rules.toml")
+
+
 def test_unknown_and_repeated_rules_change_nothing(spark, made_up_tables):
     rules = read_table(spark, made_up_tables, "filter_rules")
     noise = table(spark, "filter_rules", [("strict", "priority", "deny", "1"), ("strict", "state", "max", "z")])
