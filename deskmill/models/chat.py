@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.operators.keyed import attach, newest_per_key, sort_friendly, top_per_key
+from deskmill.operators.keyed import attach, having_keys_of, newest_per_key, sort_friendly, top_per_key
 from deskmill.session import cut_lineage
 
 # The order of calls in a log.
@@ -92,10 +92,6 @@ class BatchedModel(ChatModel):
         return placed.withColumn("generated_text", reply).withColumns(facts)
 
 
-def _concerning(replies: DataFrame, tickets: DataFrame) -> DataFrame:
-    return attach(replies, tickets.select("source_path").distinct(), ["source_path"], "left_semi")
-
-
 class _ReplyTable(ChatModel):
     """Answers from a table with at most one reply for each source_path and stage."""
 
@@ -110,7 +106,7 @@ class _ReplyTable(ChatModel):
         return answered.withColumns({"reply_id": reply_id, "generated_text": text, "replied": reply_id.isNotNull()})
 
     def about(self, tickets: DataFrame) -> ChatModel:
-        return _ReplyTable(_concerning(self._replies, tickets))
+        return _ReplyTable(having_keys_of(self._replies, tickets, ["source_path"]))
 
     def for_many_runs(self, *stages: str) -> ChatModel:
         return _ReplyTable(cut_lineage(self._replies.where(F.col("stage").isin(*stages))))
@@ -127,7 +123,7 @@ class RecordedModel(_ReplyTable):
         super().__init__(newest_per_key(self._log, ["source_path", "stage"], CALL_ORDER))
 
     def about(self, tickets: DataFrame) -> ChatModel:
-        return RecordedModel(_concerning(self._log, tickets))
+        return RecordedModel(having_keys_of(self._log, tickets, ["source_path"]))
 
     def attempts(self, stage: str, count: int) -> list[ChatModel]:
         calls = self._log.where(F.col("stage") == stage).distinct()

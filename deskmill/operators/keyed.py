@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,12 +27,25 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_per_key(rows, keys, [F.desc(name) for name in version], 1).drop("rank")
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join to ``rows`` a ``lookup`` that has at most one row for each key.
+def _join_from_shuffles(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, digest: Callable[..., Column]
+) -> DataFrame:
+    """An equi-join in which adaptive execution can split a hot key of ``rows``.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A lookup that was just
-    grouped by the keys would skip its shuffle, so the join also compares the keys' hash, which brings it back.
+    It does so only if both sides come straight from a shuffle. A lookup that was just grouped by the keys would skip
+    its shuffle, so the join also compares a digest of the keys, which brings it back.
     """
     theirs = [f"_lookup_{key}" for key in keys]
-    condition = [F.hash(*keys) == F.hash(*theirs), *(F.col(ours) == F.col(other) for ours, other in zip(keys, theirs))]
+    condition = [digest(*keys) == digest(*theirs), *(F.col(ours) == F.col(other) for ours, other in zip(keys, theirs))]
     return rows.join(lookup.withColumnsRenamed(dict(zip(keys, theirs))), condition, how).drop(*theirs)
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join to ``rows``, which may have hot keys, a ``lookup`` that has at most one row for each key."""
+    return _join_from_shuffles(rows, lookup, keys, how, F.hash)
+
+
+def having_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. Both may have hot keys."""
+    # With the digest of attach, the result would look partitioned for it already, and its hot keys would stay whole.
+    return _join_from_shuffles(rows, others.select(*keys).distinct(), keys, "left_semi", F.xxhash64)

@@ -63,7 +63,8 @@ def test_replies_about_one_ticket_are_thinned_before_the_shuffle(plan_of):
     assert re.search(r"Exchange hashpartitioning.*source_path.*\n.*WindowGroupLimit .* Partial", plan)
 
 
-def test_a_path_that_a_third_of_the_tickets_share_is_split_over_tasks(spark, configure):
+@pytest.mark.parametrize("narrowed", [False, True])
+def test_a_path_that_a_third_of_the_tickets_share_is_split_over_tasks(spark, configure, narrowed):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -77,6 +78,7 @@ def test_a_path_that_a_third_of_the_tickets_share_is_split_over_tasks(spark, con
     tickets = spark.range(30_000, numPartitions=10).select("id", path, F.sha1(F.bin("id")).alias("short_description"))
     facts = {"stage": F.explode(F.lit(["gate", "qa"])), "replied_at": F.now(), "generated_text": F.lit('{"score": 90}')}
     model = RecordedModel(tickets.withColumnRenamed("id", "reply_id").withColumns(facts))
+    model = model.for_many_runs("gate", "qa").about(tickets) if narrowed else model
     answered = with_qa(with_gate(tickets, model).withColumn("gate_task", F.spark_partition_id()), model)
     placed = answered.withColumn("qa_task", F.spark_partition_id()).toArrow().to_pandas()
     assert len(placed) == 30_000 and placed.quality_keep.all()
