@@ -66,6 +66,16 @@ def test_all_jobs_at_once_and_again_with_overwrite(run):
     assert first["synthesis"]["accepted"] == 1 and json.loads(run(f"{build} --overwrite")) == first
 
 
+def test_a_trial_run_grows_into_the_full_run_and_then_gets_a_lower_threshold(spark, run, tmp_path):
+    write_tree(tmp_path / "shards", {"a.jsonl": "\n".join(EXPORT.values()), "b.jsonl": EXPORT["1.json"]})
+    synthesize = "synthesize --shards ~/shards --output ~/qa --state ~/state --settings ~/model.toml --overwrite"
+    for threshold, limit, counts in ((70, "--limit 1", [1, 1, 0, 1]), (70, "", [4, 3, 1, 3]), (1, "", [4, 4, 0, 4])):
+        settings = f"model_source = 'stand-in'\nconcurrency = 2\nsave_points = 2\nquality.score_threshold = {threshold}"
+        write_tree(tmp_path, {"model.toml": settings})
+        assert list(json.loads(run(f"{synthesize} {limit}")).values()) == counts
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("state/gate", "state/qa", "qa")] == [4] * 3
+
+
 def test_browsing(run):
     assert run("search --shards ~/export --query vpn").split() == ["1", "INC2", "Closed", "-", "vpn", "down"]
     assert "state: Closed" in json.loads(run("show --shards ~/export --incident INC2"))["facts"]
