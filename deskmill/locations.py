@@ -23,6 +23,11 @@ class Location:
         """The absolute path as people write it: not encoded, and without a scheme if it is a plain file path."""
         return self._files.makeQualified(self._path).toString().removeprefix("file:")
 
+    def hidden_sibling(self, suffix: str) -> str:
+        """The path ``.<name>.<suffix>`` in the same folder. Spark's readers pass over such names."""
+        path = self._files.makeQualified(self._path)
+        return f"{path.getParent().toString().rstrip('/')}/.{path.getName()}.{suffix}"
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

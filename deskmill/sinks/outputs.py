@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import logging
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from itertools import permutations
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.locations import Location, literal_glob
 
+LOG = logging.getLogger(__name__)
+
 SHARD_SIZE = 10_000
 _OUTPUT_NAMES = "{*.parquet,*.jsonl,*.jsonl.gz,_SUCCESS,_PUBLISHED-*,_temporary}"
 
@@ -42,15 +46,28 @@ def check_outputs(spark: SparkSession, folders: Sequence[str | None], overwrite:
             raise FileExistsError(f"{folder} is not just earlier output, so it is not replaced.")
 
 
-def _writer(rows: DataFrame, folder: str, overwrite: bool) -> DataFrameWriter:
-    check_outputs(rows.sparkSession, [folder], overwrite)
-    return rows.write.mode("overwrite" if overwrite else "errorifexists")
+def _fill(spark: SparkSession, folder: str, overwrite: bool, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill ``folder``. Earlier output gives way only to a complete new one, and is kept beside it.
+
+    Spark's own overwrite mode clears the folder first, so a job that failed would leave no output at all.
+    """
+    check_outputs(spark, [folder], overwrite)
+    target = Location(spark, folder)
+    if not target.exists():
+        write(folder)
+        return
+    edition = uuid.uuid4().hex
+    pending, replaced = (target.hidden_sibling(f"{role}-{edition}") for role in ("pending", "replaced"))
+    write(pending)
+    target.move_to(Location(spark, replaced))
+    LOG.warning("The earlier output of %s is kept in %s.", folder, replaced)
+    Location(spark, pending).move_to(target)
 
 
 def write_parquet(rows: DataFrame, folder: str, *, overwrite: bool = False) -> int:
     """Write a Parquet folder and return its number of rows, counted on the way."""
     seen = Observation()
-    _writer(rows.observe(seen, F.count("*").alias("rows")), folder, overwrite).parquet(folder)
+    _fill(rows.sparkSession, folder, overwrite, rows.observe(seen, F.count("*").alias("rows")).write.parquet)
     return seen.get["rows"]
 
 
@@ -75,5 +92,5 @@ def write_shards(
         "maxRecordsPerFile": shard_size,
         "compression": "gzip" if gzip else "none",
     }
-    _writer(lines, folder, overwrite).options(**options).csv(folder)
+    _fill(lines.sparkSession, folder, overwrite, lines.write.options(**options).csv)
     return Location(lines.sparkSession, literal_glob(f"{folder}/{prefix}-") + "*").count_matches()

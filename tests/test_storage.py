@@ -12,6 +12,7 @@ from deskmill.operators.totals import sum_over_batches
 from deskmill.plans.archive import TicketArchive
 from deskmill.session import cut_lineage, scratch_folder
 from deskmill.sinks.commits import CommitLog, KeyedTable
+from deskmill.sinks.outputs import write_parquet
 from deskmill.sources.tables import literal_rows
 from tests.made_up import moment, record, ticket
 from tests.support import assert_same_rows, column, rows_of, table, write_tree
@@ -92,3 +93,21 @@ def test_sums_over_more_tasks_than_are_collected(spark):
     rows = cut_lineage(spark.range(15, numPartitions=20))
     totals = sum_over_batches(rows, lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()]))
     assert totals.tolist() == [15, 105]
+
+
+def test_a_failed_overwrite_leaves_the_earlier_output(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    write_parquet(spark.range(3), folder)
+    failing = spark.range(4).select(F.when(F.col("id") == 2, F.raise_error("A task failed.")).otherwise(0).alias("id"))
+    with pytest.raises(Exception, match="A task failed"):
+        write_parquet(failing, folder, overwrite=True)
+    assert column(spark.read.parquet(folder), "id") == [0, 1, 2]
+
+
+def test_replaced_output_is_kept_where_readers_do_not_see_it(spark, tmp_path):
+    folder = f"{tmp_path}/week=1/"
+    write_parquet(spark.range(3), folder)
+    assert write_parquet(spark.read.parquet(folder).where("id > 0"), folder, overwrite=True) == 2
+    assert column(spark.read.parquet(str(tmp_path)), "id") == [1, 2]
+    [kept] = tmp_path.glob(".week=1.replaced-*")
+    assert column(spark.read.parquet(*map(str, kept.glob("part-*"))), "id") == [0, 1, 2]
