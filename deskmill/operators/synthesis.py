@@ -1,8 +1,8 @@
 """The two model stages, quality gate and Q&A, and the dataset rows that come of them.
 
-The stages only add columns, and rows that a stage must not ask about pass through it unasked. So a whole run is
-one straight plan that calls the model once per record. A plan that branches must save these results first, as
-``plans.synthesize`` does.
+The stages only add columns, and rows that a stage must not ask about pass through it unasked. So a replayed run
+can be one straight plan. With a live model, each stage's results must be saved before anything else reads them, as
+``plans.synthesize`` and ``finish_gate`` do.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from deskmill.operators.grounding import Documentation, with_docs_context
 from deskmill.operators.replies import with_gate_scores, with_qa_fields
 from deskmill.operators.tickets import present, with_flat_fields
 from deskmill.schemas import ACCEPTED_COLUMNS, FLAT_COLUMNS
+from deskmill.session import cut_lineage
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 
 # The free text of the dataset, which is redacted. Tags are not.
@@ -51,6 +52,14 @@ def with_gate(
     return scored.withColumnsRenamed({"replied": "gate_replied", "reply_id": "gate_reply_id"})
 
 
+def finish_gate(gated: DataFrame, model: ChatModel) -> DataFrame:
+    """Save a live model's verdicts before it writes Q&A.
+
+    A task that ran both stages would hold two copies of the model, and repeat its gate calls if the writing failed.
+    """
+    return cut_lineage(gated) if model.reads_requests else gated
+
+
 def with_qa(
     gated: DataFrame,
     model: ChatModel,

@@ -46,6 +46,11 @@ def with_only_fields(tickets: DataFrame, names: Iterable[str] = MODEL_FIELDS) ->
     return tickets.withColumn("incident_fields", F.struct(*(f"incident_fields.{name}" for name in names)))
 
 
+def ticket_digest() -> Column:
+    """Changes whenever a ticket does. It is taken of JSON, as a hash of the fields would pass over null ones."""
+    return F.xxhash64(F.to_json(F.struct("source_path", *TICKET_BLOCKS))).alias("ticket_digest")
+
+
 def present(rows: DataFrame, *names: str) -> DataFrame:
     """Select columns for output, with ``source_path`` trimmed like every other field."""
     return rows.select(*(trim(name).alias(name) if name == "source_path" else name for name in names))

@@ -10,9 +10,9 @@ from deskmill.models.chat import ChatModel
 from deskmill.models.prompts import GATE, QA
 from deskmill.operators.grounding import Documentation
 from deskmill.operators.keyed import newest_per_key
-from deskmill.operators.synthesis import outcome, with_gate, with_input_for, with_qa, with_redaction
+from deskmill.operators.synthesis import finish_gate, outcome, with_gate, with_input_for, with_qa, with_redaction
 from deskmill.operators.tickets import present, ticket_identity, with_only_fields
-from deskmill.schemas import ACCEPTED, ACCEPTED_COLUMNS
+from deskmill.schemas import ACCEPTED, ACCEPTED_COLUMNS, TICKET_BLOCKS
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.commits import KeyedTable
 
@@ -41,7 +41,8 @@ class CurrentDataset:
         model = model.about(tickets)
         identified = with_only_fields(tickets).withColumn("sys_id", ticket_identity()).where("sys_id != ''")
         fresh = self._table.newer_than_stored(newest_per_key(identified, ["sys_id"], _ARRIVAL_ORDER), _ARRIVAL_ORDER)
-        gated = with_gate(with_input_for(fresh, model, self._settings), model, self._settings)
+        inputs = with_input_for(fresh, model, self._settings).drop(*TICKET_BLOCKS)
+        gated = finish_gate(with_gate(inputs, model, self._settings), model)
         answered = with_qa(gated, model, self._settings, self._docs).withColumn("accepted", outcome() == "accepted")
         rows = present(answered, *ACCEPTED_COLUMNS, *_ARRIVAL_ORDER, "accepted")
         blanked = {name: F.when(F.col("accepted"), F.col(name)) for name in ACCEPTED_COLUMNS if name != "sys_id"}

@@ -32,7 +32,7 @@ from deskmill.operators.synthesis import (
     with_qa,
     with_redaction,
 )
-from deskmill.operators.tickets import with_only_fields
+from deskmill.operators.tickets import ticket_digest, with_only_fields
 from deskmill.schemas import FLAT_COLUMNS, QA_COLUMNS
 from deskmill.session import scratch_folder
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
@@ -113,8 +113,7 @@ class SynthesisRun:
         check_outputs(self._spark, [outputs.accepted, outputs.rejected], outputs.overwrite)
         tickets = source if isinstance(source, DataFrame) else read_tickets(self._spark, shards, recursive=recursive)
         tickets = tickets if limit is None else filter_first(tickets, limit, F.col("record_id"))
-        if self._gate_log.numbers() and not _without(self._gate_log.read(), tickets).isEmpty():
-            raise ValueError(f"{self.state} holds results about other tickets; this input needs its own state folder.")
+        self._check_state(tickets)
         LOG.info("Saving model results in %s.", self.state)
         self.gate(tickets, few=limit is not None)
         self.synthesize(few=limit is not None)
@@ -127,7 +126,7 @@ class SynthesisRun:
         def score(pending: DataFrame) -> DataFrame:
             model = self._model.about(pending) if few else self._model
             gated = with_gate(with_model_input(pending, self._settings), model, self._settings)
-            return gated.select(*_SAVED_BY_BOTH, "quality_raw", "ticket_context", digest)
+            return gated.select(*_SAVED_BY_BOTH, "quality_raw", "ticket_context", digest, ticket_digest())
 
         self._complete(self._gate_log, with_only_fields(tickets), score)
 
@@ -169,6 +168,20 @@ class SynthesisRun:
         fate = F.when(~F.col("quality_keep"), "gate_rejected").when(F.isnull("qa_question"), "qa_failed")
         return joined.withColumn("outcome", fate.otherwise("accepted"))
 
+    def _check_state(self, tickets: DataFrame) -> None:
+        """Fail unless each saved result is about a ticket that the input still holds, unchanged.
+
+        A record_id alone doesn't show that: a file or shard line keeps its id when it is written anew.
+        """
+        if not self._gate_log.numbers():
+            return
+        current = with_only_fields(tickets).select("record_id", ticket_digest())
+        if not self._gate_log.read().join(current, current.columns, "left_anti").isEmpty():
+            raise ValueError(
+                f"{self.state} holds results about other tickets, or about earlier states of these; "
+                "this input needs its own state folder."
+            )
+
     def _complete(self, log: CommitLog, rows: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> None:
         if log.numbers():
             rows = _without(rows, log.read())

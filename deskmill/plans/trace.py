@@ -13,7 +13,7 @@ from deskmill.models.prompts import gate_request, qa_request
 from deskmill.operators.grounding import Documentation, with_docs_context
 from deskmill.operators.keyed import attach
 from deskmill.operators.records import first_matches, parse_lines, record_tickets
-from deskmill.operators.synthesis import with_gate, with_model_input, with_qa
+from deskmill.operators.synthesis import finish_gate, with_gate, with_model_input, with_qa
 from deskmill.operators.tickets import present
 from deskmill.schemas import GATE_COLUMNS, QA_COLUMNS
 from deskmill.session import cut_lineage
@@ -43,7 +43,7 @@ def trace(
 
     inputs = with_model_input(record_tickets(parse_lines(first_lines), carry=("asked", "forced")), settings)
     gated = with_gate(with_docs_context(inputs, docs, settings.top_k, F.col("short_description")), model, settings)
-    answered = with_qa(gated, model, settings, where=F.col("quality_keep") | F.col("forced"))
+    answered = with_qa(finish_gate(gated, model), model, settings, where=F.col("quality_keep") | F.col("forced"))
     prompts = {"gate_messages": gate_request(settings)["messages"], "qa_messages": qa_request(settings)["messages"]}
     traced = present(answered.withColumns(prompts), "asked", *TRACE_COLUMNS, *QA_COLUMNS, *prompts)
 

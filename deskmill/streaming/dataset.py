@@ -12,7 +12,7 @@ from deskmill.operators.grounding import Documentation
 from deskmill.operators.synthesis import accepted_rows, rejected_rows, with_gate, with_model_input, with_qa
 from deskmill.operators.tickets import with_only_fields
 from deskmill.plans.index import DocsIndex
-from deskmill.schemas import RESULT_COLUMNS
+from deskmill.schemas import FLAT_COLUMNS, GATE_COLUMNS, RESULT_COLUMNS
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.commits import CommitLog
 from deskmill.streaming.runner import StreamRun
@@ -28,24 +28,27 @@ def synthesize_arrivals(
 ) -> StreamingQuery:
     """Gate, ground and synthesize arriving tickets, appending to accepted and rejected under ``output``.
 
-    The model's answers for a batch are saved under results first. Both outputs are made from there, also when
-    the batch is repeated after a restart.
+    A batch's scores are saved under gate, and then its Q&A replies under results. The outputs are made from there,
+    so a batch that is repeated after a restart goes on from the last stage that it finished.
     """
-    results, accepted, rejected = logs = [
-        CommitLog(tickets.sparkSession, f"{output}/{name}") for name in ("results", "accepted", "rejected")
+    verdicts, results, accepted, rejected = logs = [
+        CommitLog(tickets.sparkSession, f"{output}/{name}") for name in ("gate", "results", "accepted", "rejected")
     ]
     model = model.for_many_runs(GATE, QA)
-    digest = F.when(F.col("quality_keep"), F.xxhash64(qa_request(settings))).alias("request_digest")
-    saved_columns = ("record_id", *RESULT_COLUMNS, "docs_chunks", digest)
+    kept_context = F.when(F.col("quality_keep"), F.col("ticket_context")).alias("ticket_context")
+    digest = F.xxhash64(qa_request(settings)).alias("request_digest")
 
     def write(batch: DataFrame, number: int) -> None:
+        if number not in verdicts.numbers():
+            scored = with_gate(with_model_input(batch, settings), model.about(batch), settings)
+            verdicts.append(scored.select("record_id", *FLAT_COLUMNS, *GATE_COLUMNS, kept_context), number)
+        gated = verdicts.read([number])
         if number not in results.numbers():
-            asked = model.about(batch)
-            answered = with_qa(with_gate(with_model_input(batch, settings), asked, settings), asked, settings, docs)
-            results.append(answered.select(*saved_columns), number)
-        saved = results.read([number])
-        accepted.append(accepted_rows(saved), number)
-        rejected.append(rejected_rows(saved), number)
+            kept = gated.where("quality_keep")
+            answered = with_qa(kept, model.about(kept), settings, docs)
+            results.append(answered.select("record_id", *RESULT_COLUMNS, "docs_chunks", digest), number)
+        accepted.append(accepted_rows(results.read([number])), number)
+        rejected.append(rejected_rows(gated), number)
 
     return run.start(with_only_fields(tickets), write, logs=logs)
 

@@ -8,12 +8,13 @@ import pytest
 from deskmill.operators.rules import RuleSet
 from deskmill.queries.desk import Desk
 from deskmill.queries.export import written_tickets
+from deskmill.settings import ModelSettings
 from deskmill.streaming import dataset, export, replies
 from deskmill.streaming.runner import StreamRun, arriving_rows, arriving_ticket_files, replayed_rows
 from tests.brute import expected
 from tests.brute.desk import BruteDesk
 from tests.made_up import ticket
-from tests.support import assert_same_rows, column, rows_of, write_tree
+from tests.support import Witness, assert_same_rows, column, rows_of, write_tree
 
 
 @pytest.fixture
@@ -89,6 +90,21 @@ def test_a_repeated_batch_asks_no_model_again(naive, deliver, tmp_path, witness)
     assert len(witness.prompts("qa_record")) == sum(row[3] for row in expected.live_quality_scoring(naive))
 
 
+def test_an_outage_while_writing_repeats_no_gate_call(spark, made_up_tables, naive, tmp_path, witness):
+    (tmp_path / "in").mkdir()
+    pq.write_table(pq.read_table(f"{made_up_tables}/ticket_records.parquet"), tmp_path / "in" / "all.parquet")
+
+    def run(model):
+        tickets, output = arriving_rows(spark, str(tmp_path / "in"), "ticket_records"), str(tmp_path / "out")
+        stream_run = StreamRun(str(tmp_path / "checkpoint"))
+        dataset.synthesize_arrivals(tickets, model, output, stream_run, ModelSettings(threshold=0)).awaitTermination()
+
+    with pytest.raises(Exception, match="went away"):
+        run(Witness(tmp_path).model(fail_on="qa_record"))
+    run(witness.model())
+    assert (len(witness.prompts("gate_verdict")), len(witness.prompts("qa_record"))) == (0, len(naive.tickets))
+
+
 def test_index(desk, naive, deliver):
     index = desk.stored_index()
     deliver(lambda changes, run: dataset.index_arrivals(changes, index, run), "doc_changes")

@@ -5,8 +5,10 @@ import re
 from dataclasses import astuple, replace
 
 import pytest
+from pyspark import TaskContext
 
-from deskmill.models.chat import RecordedModel
+from deskmill.models.backends import load_stand_in
+from deskmill.models.chat import BatchedModel, RecordedModel
 from deskmill.operators.grounding import Documentation
 from deskmill.plans.current_dataset import CurrentDataset
 from deskmill.plans.retry import gate_with_retries
@@ -153,3 +155,28 @@ def test_a_late_or_repeated_record_changes_no_merged_dataset(spark, tmp_path, wi
         dataset.merge(table(spark, "ticket_records", batch), witness.model())
     assert column(dataset.read(), "incident_number") == ["INC2", "INC5"]
     assert asked_about(witness, "gate_verdict") == [1, 2, 5]
+
+
+def test_saved_results_are_not_published_for_a_shard_that_was_rewritten(spark, outputs, tmp_path, witness):
+    def run(score):
+        shards = write_tree(tmp_path / "shards", {"a.jsonl": json.dumps(ticket(1, **scoring(score, 1)))})
+        job = SynthesisRun(spark, witness.model(), state=str(tmp_path / "state"))
+        return astuple(job.run(shards, replace(outputs, overwrite=True)))
+
+    assert run(80) == run(80) == (1, 1, 0, 1)
+    with pytest.raises(ValueError, match="other tickets"):
+        run(10)
+    assert asked_about(witness, "gate_verdict") == [1]
+
+
+def test_a_merge_runs_the_gate_and_the_writing_in_different_tasks(spark, tickets, tmp_path):
+    notes = tmp_path / "tasks"
+    notes.mkdir()
+
+    def load_once_per_task():
+        (notes / str(TaskContext.get().taskAttemptId())).touch(exist_ok=False)
+        return load_stand_in()
+
+    dataset = CurrentDataset(spark, str(tmp_path / "dataset"))
+    dataset.merge(tickets, BatchedModel(load_once_per_task))
+    assert dataset.read().count() == 10
