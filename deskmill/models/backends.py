@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import re
 import time
 import urllib.error
@@ -27,6 +28,15 @@ STAND_IN = "stand-in"
 _REQUEST_REFUSED = (HTTPStatus.REQUEST_ENTITY_TOO_LARGE, HTTPStatus.BAD_REQUEST)
 _WORTH_WAITING = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS, *range(500, 600))
 _TOO_MANY_REFUSALS = 16
+_LONGEST_ASKED_PAUSE_SECONDS = 600
+
+
+def _wait(seconds: float, error: Exception) -> None:
+    """Pause, for longer if the server asks. A random extra keeps all the tasks from coming back at the same moment."""
+    asked = error.headers.get("Retry-After", "") if isinstance(error, urllib.error.HTTPError) else ""
+    if asked.isdecimal():
+        seconds = max(seconds, min(int(asked), _LONGEST_ASKED_PAUSE_SECONDS))
+    time.sleep(seconds * random.uniform(1, 1.5))
 
 
 @dataclass(frozen=True)
@@ -54,10 +64,10 @@ class ChatEndpoint:
         for pause in self.pauses_seconds:
             try:
                 return self._post(request)
-            except (OSError, HTTPException) as error:
+            except (OSError, HTTPException, json.JSONDecodeError) as error:
                 if isinstance(error, urllib.error.HTTPError) and error.code not in _WORTH_WAITING:
                     raise
-                time.sleep(pause)
+                _wait(pause, error)
         return self._post(request)
 
     def _post(self, request: Request) -> str | None:

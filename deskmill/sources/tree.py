@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 import posixpath
-from collections.abc import Iterator
+import time
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -26,6 +27,11 @@ _FOLDERS_PER_TASK = 50
 _FILES_PER_TASK = 20_000
 _ROWS_PER_BATCH = 256
 
+# What is wrong with the file itself, so that reading it again is no use.
+_LASTING_FAULTS = (FileNotFoundError, PermissionError, IsADirectoryError, UnicodeDecodeError)
+_PAUSES_SECONDS = (0.2, 2)
+_FAULTS_OF_AN_OUTAGE = 16
+
 
 def _spread(rows: DataFrame, count: int, per_task: int) -> DataFrame:
     slots = rows.sparkSession.sparkContext.defaultParallelism
@@ -51,21 +57,45 @@ def _entries(folders: DataFrame, uri: str, suffix: str) -> DataFrame:
     return folders.mapInArrow(list_folders, "path string, modified_at timestamp, is_file boolean")
 
 
+def _read_text(files: fs.FileSystem, path: str, errors: str, pauses: tuple[float, ...]) -> str | None:
+    try:
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read().decode("utf-8", errors)
+    except _LASTING_FAULTS:
+        return None
+    except OSError:
+        if not pauses:
+            raise
+    time.sleep(pauses[0])
+    return _read_text(files, path, errors, pauses[1:])
+
+
+def read_texts(
+    files: fs.FileSystem, paths: Iterable[str], errors: str, pauses: tuple[float, ...] = _PAUSES_SECONDS
+) -> Iterator[str | None]:
+    """Inside a task: each file's text, or None if it can't be read. A fault of the storage is tried again.
+
+    Many such faults in a row fail the task, so that an outage doesn't pass for an export of unreadable files.
+    """
+    faults = 0
+    for path in paths:
+        try:
+            text, faults = _read_text(files, path, errors, pauses), 0
+        except OSError:
+            text, faults = None, faults + 1
+            if faults == _FAULTS_OF_AN_OUTAGE:
+                raise
+        yield text
+
+
 def _with_content(listing: DataFrame, uri: str, errors: str) -> DataFrame:
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(uri)
-
-        def read(path: str) -> str | None:
-            try:
-                with files.open_input_stream(posixpath.join(root, path), compression=None) as stream:
-                    return stream.read().decode("utf-8", errors)
-            except (OSError, UnicodeDecodeError):
-                return None
-
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_BATCH):
                 part = batch.slice(start, _ROWS_PER_BATCH)
-                yield part.append_column("content", pa.array(map(read, part["path"].to_pylist()), pa.string()))
+                paths = (posixpath.join(root, path) for path in part["path"].to_pylist())
+                yield part.append_column("content", pa.array(read_texts(files, paths, errors), pa.string()))
 
     return listing.mapInArrow(read_files, "path string, modified_at timestamp, content string")
 

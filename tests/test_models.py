@@ -104,6 +104,8 @@ def server(monkeypatch):
         state.calls.append(call)
         if state.script:
             failure = state.script.pop(0)
+            if isinstance(failure, bytes):
+                return io.BytesIO(failure)
             raise urllib.error.HTTPError(call.full_url, failure, "", {}, None) if isinstance(failure, int) else failure
         return io.BytesIO(b'{"choices": [{"message": {"content": "fine"}}]}')
 
@@ -123,6 +125,20 @@ def test_an_endpoint_gets_the_request_and_is_waited_for(server):
     assert body == {"model": "tiny", "messages": REQUEST["messages"], "temperature": 0.5, "max_tokens": 9}
 
 
+def test_a_cut_off_response_is_asked_for_again(server):
+    server.script = [b'{"choices": [{"mess', b"<html>Starting up</html>"]
+    assert server.endpoint([REQUEST]) == ["fine"]
+
+
+@pytest.mark.parametrize(("asked", "least"), [(None, 2), ("30", 30), ("1", 2), ("soon", 2), ("99999", 600)])
+def test_pauses_are_spread_and_follow_the_server(server, monkeypatch, asked, least):
+    pauses, headers = [], {"Retry-After": asked} if asked else {}
+    monkeypatch.setattr("deskmill.models.backends.time", SimpleNamespace(sleep=pauses.append))
+    server.script = [urllib.error.HTTPError("", 429, "", headers, None)] * 5
+    assert ChatEndpoint("http://models.example/", "tiny", pauses_seconds=(2,) * 5)([REQUEST]) == ["fine"]
+    assert len(set(pauses)) == 5 and all(least <= pause <= 1.5 * least for pause in pauses)
+
+
 def test_one_refused_request_has_no_reply(server):
     server.script = [400]
     assert set(server.endpoint([REQUEST] * 2)) == {None, "fine"}
