@@ -28,15 +28,15 @@ def synthesize_arrivals(
 ) -> StreamingQuery:
     """Gate, ground and synthesize arriving tickets, appending to accepted and rejected under ``output``.
 
-    A batch's scores are saved under gate, and then its Q&A replies under results. The outputs are made from there,
-    so a batch that is repeated after a restart goes on from the last stage that it finished.
+    A batch's scores are saved under gate, and then all its records with their Q&A under results. The outputs are
+    made from there, so a batch that is repeated after a restart goes on from the last stage that it finished.
     """
     verdicts, results, accepted, rejected = logs = [
         CommitLog(tickets.sparkSession, f"{output}/{name}") for name in ("gate", "results", "accepted", "rejected")
     ]
     model = model.for_many_runs(GATE, QA)
     kept_context = F.when(F.col("quality_keep"), F.col("ticket_context")).alias("ticket_context")
-    digest = F.xxhash64(qa_request(settings)).alias("request_digest")
+    digest = F.when(F.col("quality_keep"), F.xxhash64(qa_request(settings))).alias("request_digest")
 
     def write(batch: DataFrame, number: int) -> None:
         if number not in verdicts.numbers():
@@ -44,8 +44,7 @@ def synthesize_arrivals(
             verdicts.append(scored.select("record_id", *FLAT_COLUMNS, *GATE_COLUMNS, kept_context), number)
         gated = verdicts.read([number])
         if number not in results.numbers():
-            kept = gated.where("quality_keep")
-            answered = with_qa(kept, model.about(kept), settings, docs)
+            answered = with_qa(gated, model.about(gated.where("quality_keep")), settings, docs)
             results.append(answered.select("record_id", *RESULT_COLUMNS, "docs_chunks", digest), number)
         accepted.append(accepted_rows(results.read([number])), number)
         rejected.append(rejected_rows(gated), number)
