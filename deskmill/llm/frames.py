@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
@@ -19,18 +20,21 @@ from deskmill.session import cut_lineage, prepare
 MAX_BROADCAST_ROWS = 500_000
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_IN_USE = threading.Lock()
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and free the shuffle files that it took right away."""
     settings = prepare(rows.sparkSession).conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        # A DataFrame reads the setting when it is made.
-        freeing = rows.select("*")
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+    with _SETTING_IN_USE:
+        before = settings.get(_FREE_SHUFFLES)
+        settings.set(_FREE_SHUFFLES, "true")
+        try:
+            # A DataFrame reads the setting when it is made. Naming its columns anew also gives them new identities,
+            # without which Spark confuses two checkpoints of the same columns once they meet in a join.
+            freeing = rows.toDF(*rows.columns)
+        finally:
+            settings.set(_FREE_SHUFFLES, before)
     return cut_lineage(freeing)
 
 
