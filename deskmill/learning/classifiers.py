@@ -1,28 +1,31 @@
 """Ticket classifiers learned from past runs: what the gate will keep, and which category a ticket belongs to.
 
-Both are Spark ML models over a ticket's set of words. ``save`` stores one, and ``PipelineModel.load`` brings it
-back for a later export.
+Both learn from every row and every word. ``save`` stores one, and ``load`` brings it back for a later export.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, SQLTransformer, StringIndexerModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.reuse import reusable
 from deskmill.functions.words import ANY_SCRIPT_WORDS
-from deskmill.learning.vocabulary import commonest
+from deskmill.operators.keyed import attach_measured
 from deskmill.schemas import TEXT_FIELDS, THREADS
 from deskmill.session import cut_lineage
+from deskmill.sources.tables import read_parquet
 
-# These bound the size of the models, which every task receives.
-_PRESCREEN_WORDS = 1000
-_CATEGORY_FEATURES = 1 << 15
-_MAX_CATEGORIES = 256
+# All words are hashed into this many weights, which every task receives.
+_PRESCREEN_WEIGHTS = 1 << 18
+_PRESCREEN_PENALTY = 0.03
+_UNTIL_CONVERGED = 2**31 - 1
+_SMOOTHING = 0.05
 
 
 @reusable
@@ -35,25 +38,22 @@ def _ticket_words() -> Column:
 @reusable
 def _words_and_title_words() -> Column:
     """A word in the title says more about the subject, so it is a feature of its own there."""
-    in_title = ANY_SCRIPT_WORDS.words("incident_fields.short_description")
+    in_title = F.array_distinct(ANY_SCRIPT_WORDS.words("incident_fields.short_description"))
     marked = F.transform(in_title, lambda word: F.concat(F.lit("title:"), word))
     return F.concat(_ticket_words(), marked)
 
 
-def _constant(sql: str) -> PipelineModel:
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {sql} FROM __THIS__")])
-
-
 def fit_prescreen(judged: DataFrame) -> PipelineModel:
     """Learn the ``quality_keep`` of tickets by logistic regression. Without both decisions, it is a constant."""
-    label = F.col("quality_keep").cast("double").alias("label")
-    training = cut_lineage(judged.select(_ticket_words().alias("words"), label))
+    features = HashingTF(numFeatures=_PRESCREEN_WEIGHTS, binary=True, inputCol="words", outputCol="features")
+    labelled = judged.select(_ticket_words().alias("words"), F.col("quality_keep").cast("double").alias("label"))
+    training = cut_lineage(features.transform(labelled).drop("words"))
     kept_share = training.agg(F.avg("label")).first()[0]
-    vocabulary = commonest(training, F.explode("words"), _PRESCREEN_WORDS)["value"].to_pylist()
-    if kept_share in (None, 0, 1) or not vocabulary:
-        return _constant(f"double({0.5 if kept_share is None else kept_share}) AS keep_probability")
-    features = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    regression = LogisticRegression(regParam=0.3, maxIter=10, tol=1e-4).fit(features.transform(training))
+    if kept_share in (None, 0, 1):
+        constant = f"double({0.5 if kept_share is None else kept_share})"
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {constant} AS keep_probability FROM __THIS__")])
+    fit = LogisticRegression(regParam=_PRESCREEN_PENALTY, standardization=False, maxIter=_UNTIL_CONVERGED, tol=1e-6)
+    regression = fit.fit(training)
     # The training summary holds on to the session, which can't be sent to the tasks that apply the model.
     regression._java_obj.setSummary(judged.sparkSession._jvm.scala.Option.empty())
     return PipelineModel([features, regression])
@@ -68,20 +68,60 @@ def with_keep_probability(tickets: DataFrame, prescreen: PipelineModel) -> DataF
     return scored.select(*tickets.columns, "keep_probability")
 
 
-def fit_categories(categorized: DataFrame) -> PipelineModel:
-    """Learn the ``category`` of tickets by naive Bayes, in one pass. Only the commonest categories are suggested."""
-    labels = commonest(categorized, F.col("category"), _MAX_CATEGORIES)["value"].to_pylist()
-    if not labels:
-        return _constant("string(NULL) AS predicted_category")
-    features = HashingTF(numFeatures=_CATEGORY_FEATURES, binary=True, inputCol="words", outputCol="features")
-    numbering = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip")
-    training = numbering.transform(categorized.select("category", _words_and_title_words().alias("words")))
-    bayes = NaiveBayes(smoothing=0.05).fit(features.transform(training))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    return PipelineModel([features, bayes, naming])
-
-
-def with_predicted_category(tickets: DataFrame, classifier: PipelineModel) -> DataFrame:
-    """Add ``predicted_category``, so that category rules can also judge tickets that have none."""
-    predicted = classifier.transform(tickets.withColumn("words", _words_and_title_words()))
-    return predicted.select(*tickets.columns, "predicted_category")
+def _log_points(value: Column) -> Column:
+    """A logarithm in whole millionths, so that sums don't depend on their order."""
+    return F.round(F.log(value) * 1e6).cast("bigint")
+
+
+@dataclass(frozen=True)
+class CategoryModel:
+    """Naive Bayes as two tables, so that it holds any number of categories and words.
+
+    A category scores its ``prior``, its ``per_word`` for each known word of a ticket, and the ``gain`` that ``words``
+    lists for each of those that was seen in that category.
+    """
+
+    categories: DataFrame
+    words: DataFrame
+
+    def save(self, folder: str) -> None:
+        self.categories.write.parquet(f"{folder}/categories")
+        self.words.write.parquet(f"{folder}/words")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> CategoryModel:
+        return cls(read_parquet(spark, f"{folder}/categories"), read_parquet(spark, f"{folder}/words"))
+
+
+def fit_categories(categorized: DataFrame) -> CategoryModel:
+    """Learn the ``category`` of tickets by counting in how many tickets of each category each word occurs."""
+    # The empty word stands for the ticket itself, so that one pass counts both.
+    each_word = F.explode(F.array_append(_words_and_title_words(), "")).alias("word")
+    counts = cut_lineage(categorized.select("category", each_word).groupBy("category", "word").count())
+    is_word, count = F.col("word") != "", F.col("count")
+    vocabulary_size = counts.select("word").distinct().count()
+    categories = counts.groupBy("category").agg(
+        _log_points(F.sum(F.when(~is_word, count))).alias("prior"),
+        _log_points(1 / (F.sum(F.when(is_word, count).otherwise(0)) + _SMOOTHING * vocabulary_size)).alias("per_word"),
+    )
+    gain = _log_points(1 + count / _SMOOTHING).alias("gain")
+    return CategoryModel(categories, counts.where(is_word).select("word", "category", gain))
+
+
+def with_predicted_category(tickets: DataFrame, model: CategoryModel) -> DataFrame:
+    """Add ``predicted_category``, so that category rules can also judge tickets that have none.
+
+    It is the likeliest category that shares a word with the ticket, or else the commonest.
+    """
+    # A row without a category counts the known words.
+    known = model.words.select("word", F.lit(None).alias("category"), F.lit(1).alias("gain")).distinct()
+    words = tickets.select("record_id", F.explode(_words_and_title_words()).alias("word"))
+    matched = attach_measured(words, model.words.unionByName(known), ["word"], "inner")
+    gains = matched.groupBy("record_id", "category").agg(F.sum("gain").alias("gain"))
+    known_words = F.max(F.when(F.isnull("category"), F.col("gain"))).over(Window.partitionBy("record_id"))
+    scored = attach_measured(gains.withColumn("known", known_words), model.categories, ["category"], "inner")
+    score = F.col("prior") + F.col("known") * F.col("per_word") + F.col("gain")
+    best = scored.groupBy("record_id").agg(F.max(F.struct(score, "category"))["category"].alias("predicted_category"))
+    commonest = F.lit(model.categories.agg(F.max(F.struct("prior", "category"))["category"]).first()[0])
+    predicted = F.coalesce("predicted_category", commonest).alias("predicted_category")
+    return tickets.join(best, "record_id", "left").select(*tickets.columns, predicted)

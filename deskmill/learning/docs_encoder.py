@@ -2,62 +2,78 @@
 
 The method is latent semantic analysis (Deerwester et al., 1990): the leading singular vectors of the TF-IDF matrix
 of the chunks, found by subspace iteration (Halko et al., 2011). Each step is one pass over the chunks without a
-shuffle, and only a vocabulary-by-dimension matrix travels.
+shuffle. Words are hashed into a fixed number of slots, so every word gets a vector while the matrix that travels
+stays bounded.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.vectors import sparse_product, to_lists
 from deskmill.functions.words import ANY_SCRIPT_WORDS
-from deskmill.learning.vocabulary import commonest
 from deskmill.models.encoders import WordVectorEncoder
+from deskmill.operators.keyed import attach
 from deskmill.operators.totals import sum_over_batches
 from deskmill.session import cut_lineage
 from deskmill.sinks.outputs import check_outputs, write_parquet
 from deskmill.sources.tables import read_parquet
 
-_PASSES = 3
+_SLOTS = 1 << 17
 
 
-def _times_gram_matrix(texts: DataFrame, vocabulary: pa.Array, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis``, where A has each text's TF-IDF vector, scaled to length 1, as a row."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, rarity, basis))
+def _slot_of(word: Column) -> Column:
+    return F.pmod(F.hash(word), _SLOTS)
+
+
+def _times_gram_matrix(texts: DataFrame, slots: np.ndarray, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``A.T @ A @ basis``, where A has each text's TF-IDF vector over the used ``slots``, scaled to length 1, as a row."""
+    shared = texts.sparkSession.sparkContext.broadcast((slots, rarity, basis))
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
-        known, idf, axes = shared.value
-        text, word = ANY_SCRIPT_WORDS.find(batch["text"], known)
-        pairs, frequency = np.unique(text * len(known) + word, return_counts=True)
-        text, word = np.divmod(pairs, len(known))
+        used, idf, axes = shared.value
+        text, word = pc.list_parent_indices(batch["slots"]).to_numpy(), used.searchsorted(batch["slots"].flatten())
+        pairs, frequency = np.unique(text * len(used) + word, return_counts=True)
+        text, word = np.divmod(pairs, len(used))
         weight = frequency * idf[word]
         weight /= np.sqrt(np.bincount(text, weight * weight))[text]
-        return sparse_product(word, text, weight, sparse_product(text, word, weight, axes, len(batch)), len(known))
+        return sparse_product(word, text, weight, sparse_product(text, word, weight, axes, len(batch)), len(used))
 
-    product = sum_over_batches(texts, measure)
+    product = sum_over_batches(texts.select("slots"), measure)
     shared.destroy()
     return product
 
 
-def learn_word_vectors(texts: DataFrame, dimension: int = 64, vocabulary_size: int = 100_000) -> DataFrame:
-    """A table (word, weights) for ``WordVectorEncoder``, learned from the ``text`` column alone."""
-    texts = cut_lineage(texts.select("text").distinct())
-    common = commonest(texts, F.explode(F.array_distinct(ANY_SCRIPT_WORDS.words("text"))), vocabulary_size)
-    vocabulary, weights = common["value"].combine_chunks(), np.zeros((len(common), dimension), np.float32)
-    if len(vocabulary):
-        rarity = np.log((texts.count() + 1) / common["count"].to_numpy())
-        basis = np.random.default_rng(0).standard_normal((len(vocabulary), dimension))
-        for _ in range(_PASSES):
-            product = _times_gram_matrix(texts, vocabulary, rarity, basis)
-            basis, variances, _ = np.linalg.svd(product, full_matrices=False)
+def _slot_vectors(texts: DataFrame, text_count: int, dimension: int, tolerance: float) -> DataFrame:
+    """Each used ``slot`` with its ``axes``. The passes end once one raises the captured variance by under ``tolerance``."""
+    counts = texts.select(F.explode(F.array_distinct("slots")).alias("slot")).groupBy("slot").count()
+    slots, frequency = (column.to_numpy() for column in counts.toArrow().sort_by("slot").columns)
+    axes = np.zeros((len(slots), dimension), np.float32)
+    basis, captured = np.random.default_rng(0).standard_normal(axes.shape), []
+    while len(slots) and (len(captured) < 3 or captured[-1] > captured[-2] * (1 + tolerance)):
+        product = _times_gram_matrix(texts, slots, np.log((text_count + 1) / frequency), basis)
+        basis, variances, _ = np.linalg.svd(product, full_matrices=False)
+        captured.append(variances.sum())
         # Weighting the axes by their singular values lets subjects count for more than turns of phrase.
-        weights[:, : basis.shape[1]] = basis * np.sqrt(variances) * rarity[:, None]
-    lists = to_lists(pa.array(weights.ravel()), np.full(len(weights), dimension))
-    table = texts.sparkSession.createDataFrame(pa.table({"word": vocabulary, "weights": lists}))
-    return table.withColumn("any_script", F.lit(True))
+        axes[:, : basis.shape[1]] = basis * np.sqrt(variances)
+    lists = to_lists(pa.array(axes.ravel()), np.full(len(axes), dimension))
+    return texts.sparkSession.createDataFrame(pa.table({"slot": slots, "axes": lists}))
+
+
+def learn_word_vectors(texts: DataFrame, dimension: int = 64, tolerance: float = 0.002) -> DataFrame:
+    """A table (word, weights) for ``WordVectorEncoder`` with every word of the ``text`` column, learned from that alone."""
+    split = texts.select("text").distinct().select(ANY_SCRIPT_WORDS.words("text").alias("words"))
+    texts = cut_lineage(split.withColumn("slots", F.transform("words", _slot_of)))
+    text_count = texts.count()
+    words = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    vectors = _slot_vectors(texts, text_count, dimension, tolerance)
+    weights = F.transform("axes", lambda axis: (axis * F.log((text_count + 1) / F.col("count"))).cast("float"))
+    placed = attach(words.withColumn("slot", _slot_of(F.col("word"))), vectors, ["slot"])
+    return placed.select("word", weights.alias("weights"), F.lit(True).alias("any_script"))
 
 
 def learn_encoder(texts: DataFrame, folder: str, *, overwrite: bool = False) -> WordVectorEncoder:

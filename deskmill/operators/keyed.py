@@ -7,6 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskmill.session import MAX_BROADCAST_BYTES
+
+# What a row takes in a broadcast hash table, beside its values.
+_ROW_OVERHEAD_BYTES = 100
+
 
 def sort_friendly(keys: Sequence[str]) -> list[Column | str]:
     """Grouping keys led by their hash. Spark sorts fastest when rows differ in their first bytes; paths don't."""
@@ -45,6 +50,17 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return _join_from_shuffles(rows, lookup, keys, how, F.hash)
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure ``rows``, and tell whether they are small enough to be sent to every task."""
+    size = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns)))
+    return (rows.agg(F.sum(size + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= max_bytes
+
+
+def attach_measured(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``attach``, without a shuffle if ``lookup`` is measured to be small. A key may have several rows there."""
+    return rows.join(F.broadcast(lookup), list(keys), how) if fits_broadcast(lookup) else attach(rows, lookup, keys, how)
+
+
 def having_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``. Both may have hot keys."""
     # With the digest of attach, the result would look partitioned for it already, and its hot keys would stay whole.

@@ -9,7 +9,13 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from deskmill.learning.classifiers import fit_categories, fit_prescreen, with_keep_probability, with_predicted_category
+from deskmill.learning.classifiers import (
+    CategoryModel,
+    fit_categories,
+    fit_prescreen,
+    with_keep_probability,
+    with_predicted_category,
+)
 from deskmill.learning.docs_encoder import learn_encoder
 from deskmill.models.encoders import WordVectorEncoder
 from deskmill.queries import learning
@@ -167,7 +173,31 @@ def test_stored_models_predict_and_too_little_data_gives_constants(spark, tmp_pa
     labels = {"category": F.col("incident_fields.short_description"), "quality_keep": F.lit(True)}
     examples = tickets.withColumns(labels)
     fit_categories(examples).save(str(tmp_path / "model"))
-    predicted = with_predicted_category(examples, PipelineModel.load(str(tmp_path / "model")))
+    predicted = with_predicted_category(examples, CategoryModel.load(spark, str(tmp_path / "model")))
     assert predicted.where("category = predicted_category").count() == 6
     assert with_predicted_category(tickets, fit_categories(examples.limit(0))).first().predicted_category is None
     assert column(with_keep_probability(tickets, fit_prescreen(examples)), "keep_probability") == [1.0] * 6
+
+
+def test_each_of_hundreds_of_categories_is_learned(spark):
+    rows = [record(n, short_description=f"help with topic{n % 400}", category=f"c{n % 400}") for n in range(2000)]
+    tickets = table(spark, "ticket_records", rows).withColumn("category", F.col("incident_fields.category"))
+    predicted = with_predicted_category(tickets.where("record_id >= 1600"), fit_categories(tickets.where("record_id < 1600")))
+    assert predicted.where("category = predicted_category").count() == 400
+
+
+def test_the_stored_prescreen_finds_a_signal_in_rare_words(spark, tmp_path):
+    common = " ".join(f"common{n}" for n in range(1100))
+    rows = [record(n, short_description=f"rare{n % 100}", description=common) for n in range(500)]
+    tickets = table(spark, "ticket_records", rows).withColumn("quality_keep", F.col("record_id") % 2 == 0)
+    fit_prescreen(tickets.where("record_id < 400")).save(str(tmp_path / "model"))
+    scored = with_keep_probability(tickets.where("record_id >= 400"), PipelineModel.load(str(tmp_path / "model")))
+    kept, rejected = (column(scored.where(F.col("quality_keep") == keep), "keep_probability") for keep in (True, False))
+    assert min(kept) > max(rejected)
+
+
+def test_the_learned_encoder_knows_every_word_of_a_large_vocabulary(spark, tmp_path):
+    texts = literal_rows(spark, [(" ".join(f"w{n}x{k}" for k in range(30)),) for n in range(4000)], "text string")
+    encoder = learn_encoder(texts, str(tmp_path / "encoder"))
+    assert spark.read.parquet(str(tmp_path / "encoder")).count() == 120_000
+    assert encoder.with_embedding(texts, F.col("text")).where("embedding IS NULL").count() == 0
