@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from deskmill.functions.patterns import Rewrite, rewrite_each
 
 # Personal data in the order of its replacement: addresses, home and scratch folders, "Last, First (login)".
-# The look-ahead that opens the name pattern only makes it fail sooner.
+# An address is tried only at the first word boundary in a run of address characters, or after the last match: if it
+# fails there it fails at every later one, and trying them all takes quadratic time. The look-ahead that opens the
+# name pattern only makes it fail sooner.
 _REDACTIONS = (
-    Rewrite(r"\b[\w.+-]+@[\w.-]+\.[a-zA-Z]{2,}\b", "[EMAIL]", cue="@"),
+    Rewrite(r"(?:\G|(?<![\w.+-]))((?>[.+-]*?\b))[\w.+-]++@[\w.-]+\.[a-zA-Z]{2,}\b", "$1[EMAIL]", cue="@"),
     Rewrite(r"/global/homes/[a-z]/\w+", "/global/homes/[USER]", cue="/global/homes/"),
     Rewrite(r"/pscratch/[a-z]/\w+", "/pscratch/[USER]", cue="/pscratch/"),
     Rewrite(

@@ -120,10 +120,9 @@ def cleaned(entry):
     text = tidy(dig(entry, "text"))
     if tidy(dig(entry, "created_by")).lower() == "system" or re.search("(?i)incident automatically closed", text):
         return None
-    pieces = re.split(r"(?is)\[code\]\s*<pre><code>(.*?)</code></pre>\s*\[/code\]", text)
-    pieces[1::2] = [f"\n{code.strip()}\n" for code in pieces[1::2]]
-    kept = re.split(r"(?im)reply from:.*\n?|__+\s*\nFrom:|^From:\s*\n", "".join(pieces))
-    return "\n\n".join(re.split("\n\n+", "".join(kept))).strip()
+    text = re.sub(r"(?is)\[code\]\s*<pre><code>(.*?)</code></pre>\s*\[/code\]", lambda m: f"\n{m[1].strip()}\n", text)
+    text = re.sub(r"(?im)reply from:.*?(\n|$)|__+\s*\nFrom:|^From:\s*\n", "", text)
+    return re.sub(r"\n{3,}", "\n\n", text).strip()
 
 
 def thread_texts(ticket, name):
@@ -173,11 +172,11 @@ def context(ticket, budget=12000):
 
 def redaction(text):
     """The redacted text and its numbers of addresses, folders and names."""
-    name = r"[A-Z][a-z]+(?:[- ][A-Z][a-z]+)?"
+    name = r"\b[A-Z][a-z]+(?:[- ][A-Z][a-z]+)?,\s+[A-Z][a-z]+(?:[- ][A-Z][a-z]+)?(?:\s+\(\w+\))?(?=\s|$|[,.])"
     text, emails = re.subn(r"\b[\w.+-]+@[\w.-]+\.[a-zA-Z]{2,}\b", "[EMAIL]", text)
-    text, homes = re.subn(r"(/global/homes)/[a-z]/\w+", r"\1/[USER]", text)
-    text, scratches = re.subn(r"(/pscratch)/[a-z]/\w+", r"\1/[USER]", text)
-    text, names = re.subn(rf"\b{name},\s+{name}(?:\s+\(\w+\))?(?=\s|$|[,.])", "[NAME]", text)
+    text, homes = re.subn(r"/global/homes/[a-z]/\w+", "/global/homes/[USER]", text)
+    text, scratches = re.subn(r"/pscratch/[a-z]/\w+", "/pscratch/[USER]", text)
+    text, names = re.subn(name, "[NAME]", text)
     return text, emails, homes + scratches, names
 
 
@@ -186,17 +185,17 @@ def redacted(text):
 
 
 def plain_text(markdown):
-    for pattern in (
-        r"(?s)!\[.*?\]\(.*?\)()",
-        r"\[([^\]]+)\]\([^\)]+\)",
-        r"(?s)<!--.*?-->()",
-        r"(?m)^[!?]{3}\+?\s+\w+.*$()",
-        r"\{[^}\n]+\}()",
-        r"(?m)^#{1,6}\s+()",
-        r"\*{1,3}([^*\n]+)\*{1,3}",
-        r"(\n\n)\n+",
+    for pattern, replacement in (
+        (r"(?s)!\[.*?\]\(.*?\)", ""),
+        (r"\[([^\]]+)\]\([^\)]+\)", r"\1"),
+        (r"(?s)<!--.*?-->", ""),
+        (r"(?m)^[!?]{3}\+?\s+\w+.*$", ""),
+        (r"\{[^}\n]+\}", ""),
+        (r"(?m)^#{1,6}\s+", ""),
+        (r"\*{1,3}([^*\n]+)\*{1,3}", r"\1"),
+        (r"\n{3,}", "\n\n"),
     ):
-        markdown = "".join(re.split(pattern, markdown))
+        markdown = re.sub(pattern, replacement, markdown)
     return markdown.strip()
 
 

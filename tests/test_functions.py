@@ -6,6 +6,7 @@ All texts are made up for these tests, the names, addresses and corrupted JSON i
 import json
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,19 @@ def test_redaction_and_its_counts_on_generated_text(spark):
     assert [tuple(row.values()) for row in found] == list(map(naive.redaction, texts))
 
 
+def test_addresses_that_touch_each_other_are_found_as_the_plain_pattern_finds_them(spark):
+    texts = jumbles(["a", "é", "𝐀", "_", ".", "+", "-", "@", "b@c.de", "@x.org", " "], 4000, 9)
+    assert apply_to(spark, redact, texts) == list(map(naive.redacted, texts))
+
+
+def test_redaction_takes_linear_time_on_one_long_token(spark):
+    token = "a-" * 125_000
+    texts = [f"{token} x@y.org", f"é {token}@{token}", f"x@{'a.' * 125_000}", f"{'-' * 250_000}x@y.org", f"{token}@y.org"]
+    began = time.monotonic()
+    assert apply_to(spark, redact, texts) == [f"{token} [EMAIL]", *texts[1:3], f"{'-' * 250_000}[EMAIL]", "[EMAIL]"]
+    assert time.monotonic() - began < 30
+
+
 def test_comment_cleaning_on_generated_text(spark):
     pieces = ["[code]", "[CODE] <pre><code>", "</code></pre>[/code]", "Reply from:", "From:", "__", "\n", "\n", "x"]
     entries = [{"created_by": "ann", "text": text} for text in jumbles(pieces * 3 + ODD_CHARACTERS)]
