@@ -15,18 +15,19 @@ from pyspark.sql.types import DataType
 
 from deskmill.operators.keyed import attach
 from deskmill.session import cut_lineage, prepare
+from deskmill.workers import once_per_worker
 
 # Lookups of a few numbers a row are broadcast up to this many rows, which take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SETTING_IN_USE = threading.Lock()
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and free the shuffle files that it took right away."""
     settings = prepare(rows.sparkSession).conf
-    with _SETTING_IN_USE:
+    # A global lock would keep the classes that call this from being sent to tasks.
+    with once_per_worker("settings lock", None, threading.Lock):
         before = settings.get(_FREE_SHUFFLES)
         settings.set(_FREE_SHUFFLES, "true")
         try:
