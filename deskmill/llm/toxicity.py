@@ -20,15 +20,19 @@ _CERTAIN = 50.0
 Curve = list[tuple[float, float]]
 
 
-def rising_curve(bins: Iterable[tuple[float, int, int]]) -> Curve:
-    """Centred isotonic regression on bins of (sum of log-ratios, toxic texts, texts), in the order of their ratios."""
-    pools: list[tuple[float, int, int]] = []
-    for pool in bins:
-        while pools and pools[-1][1] * pool[2] >= pool[1] * pools[-1][2]:
-            pool = tuple(ours + theirs for ours, theirs in zip(pool, pools.pop()))
-        pools.append(pool)
-    centres = [(ratios / texts, 0.001 + 0.998 * toxic / texts) for ratios, toxic, texts in pools]
-    return [(-_CERTAIN, 0.0), *centres, (_CERTAIN, 1.0)]
+def rising_curve(bins: Iterable[tuple[float, float, int, int]]) -> Curve:
+    """Isotonic regression on ascending bins of (lowest log-ratio, highest log-ratio, toxic texts, texts).
+
+    The curve is tilted very slightly, so that it still ranks the texts within a pool.
+    """
+    pools: list[tuple[float, float, int, int]] = []
+    for lowest, highest, toxic, texts in bins:
+        while pools and pools[-1][2] * texts >= toxic * pools[-1][3]:
+            lowest, _, more_toxic, more_texts = pools.pop()
+            toxic, texts = toxic + more_toxic, texts + more_texts
+        pools.append((lowest, highest, toxic, texts))
+    chances = {-_CERTAIN: 0.0, **{edge: toxic / texts for *edges, toxic, texts in pools for edge in edges}, _CERTAIN: 1.0}
+    return [(edge, 0.998 * chances[edge] + 0.002 * place / (len(chances) - 1)) for place, edge in enumerate(chances)]
 
 
 def _calibrate(models: ClassModels | None, examples: DataFrame) -> Curve | None:
@@ -37,8 +41,9 @@ def _calibrate(models: ClassModels | None, examples: DataFrame) -> Curve | None:
         return None
     ratios = models.log_ratios(examples.withColumn("text_key", digest("text")), "text_key", "is_toxic")
     binned = ratios.groupBy(F.round(8 * F.asinh(500 * F.col("log_ratio"))).alias("bin"))
-    bins = [tuple(row[1:]) for row in sorted(binned.agg(F.sum("log_ratio"), F.count_if("is_toxic"), F.count("*")).collect())]
-    return rising_curve(bins) if 0 < sum(toxic for _, toxic, _ in bins) < sum(texts for *_, texts in bins) else None
+    figures = F.min("log_ratio"), F.max("log_ratio"), F.count_if("is_toxic").alias("toxic"), F.count("*").alias("texts")
+    bins = sorted(binned.agg(*figures).drop("bin").collect())
+    return rising_curve(bins) if 0 < sum(row.toxic for row in bins) < sum(row.texts for row in bins) else None
 
 
 def _along(curve: Curve, ratio: Column) -> Column:
