@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The absolute, percent-encoded URI."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The absolute, percent-encoded URI, with the scheme by which Arrow's file systems know it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def absolute(self) -> str:
         """The absolute path as people write it: not encoded, and without a scheme if it is a plain file path."""
@@ -35,12 +36,20 @@ class Location:
         return self.exists() and self._files.getFileStatus(self._path).isDirectory()
 
     def names(self) -> list[str]:
-        """The names in a folder, fetched from the JVM in one piece; none if it doesn't exist."""
-        if not self.exists():
+        """The names in a folder; none if it doesn't exist."""
+        entries = self._paths_of(self._files.listStatus(self._path)) if self.exists() else []
+        return [path.rpartition("/")[2] for path in entries]
+
+    def matches(self) -> list[str]:
+        """The files and folders that the path matches as a glob, hidden ones included, in the form of ``absolute``."""
+        return [path.removeprefix("file:") for path in self._paths_of(self._files.globStatus(self._path))]
+
+    def _paths_of(self, statuses: JavaArray | None) -> list[str]:
+        """Fetched from the JVM in one piece."""
+        if not statuses:
             return []
-        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
-        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
+        paths = self._hadoop("fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def size_bytes(self) -> int:
         """The size of the file, or of everything in the folder."""

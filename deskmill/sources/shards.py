@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import io
+import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmill.locations import Location, literal_glob, readable_path
+from deskmill.schemas import TABLES
 from deskmill.session import cut_lineage, prepare
+from deskmill.sources.tables import literal_rows
 
 SHARD_SUFFIXES = (".jsonl", ".jsonl.gz")
 # Other tools also name their JSONL files .json, so browsing takes those as well.
 BROWSABLE_SUFFIXES = (*SHARD_SUFFIXES, ".json", ".json.gz")
 
 _MAX_BROADCAST_SPLITS = 500_000
+_LINES_PER_BATCH = 1024
+# The folders in which Spark and this package keep unfinished or replaced output.
+_WORK_FOLDER = re.compile(r"/(?:_temporary|\.spark-staging-[^/]+|(?:_|\.[^/]+\.)(?:pending|replaced)-[0-9a-f]{32})/")
 
 
 def _at_every_depth(spark: SparkSession, pattern: str) -> Iterator[str]:
@@ -46,6 +57,32 @@ def _scan(spark: SparkSession, globs: Sequence[str], suffixes: tuple[str, ...])
     return prepare(spark).read.text(list(globs), recursiveFileLookup=True, pathGlobFilter=names)
 
 
+def _passed_over(scan: DataFrame, globs: Sequence[str], suffixes: tuple[str, ...]) -> list[Location]:
+    """The shards that a scan leaves out, as it does where a name starts with ``_`` or ``.``, but not work in progress."""
+    spark, found = scan.sparkSession, set()
+    for glob in globs:
+        below = _at_every_depth(spark, f"{glob.rstrip('/')}/**/*")
+        found.update(path for pattern in (glob, *below) for path in Location(spark, pattern).matches())
+    found -= {re.sub("^file:(//)?", "", unquote(uri)) for uri in scan.inputFiles()}
+    shards = (Location(spark, path) for path in found if path.endswith(suffixes) and not _WORK_FOLDER.search(path))
+    return [shard for shard in shards if not shard.is_folder() and shard.size_bytes()]
+
+
+def _read_in_tasks(spark: SparkSession, shards: Sequence[Location]) -> DataFrame:
+    """The numbered lines of shards that Spark's reader won't open. Each shard is streamed by one task."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (row for batch in batches for row in batch.to_pylist()):
+            files, path = fs.FileSystem.from_uri(shard["uri"])
+            with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace") as text:
+                numbered = ((shard["path"], number, line.removesuffix("\n")) for number, line in enumerate(text))
+                while some := list(islice(numbered, _LINES_PER_BATCH)):
+                    yield pa.record_batch(list(map(list, zip(*some))), ["shard", "line_no", "line"])
+
+    listed = literal_rows(spark, ((shard.absolute(), shard.uri()) for shard in shards), "path string, uri string")
+    return listed.repartition(len(shards)).mapInArrow(read, TABLES["shard_lines"])
+
+
 def read_written_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``line`` values of all shards under one folder, in a single pass and without their positions."""
     return _scan(spark, [literal_glob(folder)], SHARD_SUFFIXES).toDF("line")
@@ -58,14 +95,16 @@ def read_shard_lines(
     recursive: bool = True,
     suffixes: tuple[str, ...] = SHARD_SUFFIXES,
 ) -> DataFrame:
-    """Every line of the shards as ``shard``, ``line_no`` (from 0) and ``line``. Fails if there is none.
+    """Every line of the shards, whatever their names, as ``shard``, ``line_no`` (from 0) and ``line``. Fails if none.
 
     A large shard is read by many tasks. A first pass counts the lines of each split, which tells the second
     where each split starts, so the lines get their numbers without being sorted.
     """
     inputs = [inputs] if isinstance(inputs, str) else inputs
     globs = [glob for given in inputs for glob in _globs(spark, given, recursive, suffixes)]
-    lines = _scan(spark, [glob for glob in globs if Location(spark, glob).count_matches()], suffixes).select(
+    scan = _scan(spark, [glob for glob in globs if Location(spark, glob).count_matches()], suffixes)
+    hidden = _passed_over(scan, globs, suffixes)
+    lines = scan.where(~F.col("_metadata.file_path").rlike(_WORK_FOLDER.pattern)).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("serial"),
@@ -76,7 +115,7 @@ def read_shard_lines(
     before = F.sum("size").over(Window.partitionBy("file").orderBy("start")) - F.col("size")
     splits = cut_lineage(splits.withColumns({"before": before, "shard": readable_path("file")}))
     split_count = splits.count()
-    if not split_count:
+    if not split_count and not hidden:
         raise FileNotFoundError(f"No shard with any lines in {', '.join(inputs)}.")
 
     offset = F.col("serial") - F.col("first")
@@ -84,4 +123,5 @@ def read_shard_lines(
         F.raise_error("The shards or the spark.sql.files settings changed while the shards were being read.")
     )
     splits = F.broadcast(splits) if split_count <= _MAX_BROADCAST_SPLITS else splits
-    return lines.join(splits, ["file", "start"], "left").select("shard", line_no.alias("line_no"), "line")
+    numbered = lines.join(splits, ["file", "start"], "left").select("shard", line_no.alias("line_no"), "line")
+    return numbered.union(_read_in_tasks(spark, hidden)) if hidden else numbered

@@ -8,10 +8,12 @@ here each of those has to be accounted for.
 from __future__ import annotations
 
 import math
+import os
 import posixpath
 import time
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +25,8 @@ from deskmill.locations import Location
 from deskmill.operators.ordering import take_first
 from deskmill.session import cut_lineage, prepare
 
+LISTING = "path string, modified_at timestamp"
+
 _FOLDERS_PER_TASK = 50
 _FILES_PER_TASK = 20_000
 _ROWS_PER_BATCH = 256
@@ -30,7 +34,6 @@ _ROWS_PER_BATCH = 256
 # What is wrong with the file itself, so that reading it again is no use.
 _LASTING_FAULTS = (FileNotFoundError, PermissionError, IsADirectoryError, UnicodeDecodeError)
 _PAUSES_SECONDS = (0.2, 2)
-_FAULTS_OF_AN_OUTAGE = 16
 
 
 def _spread(rows: DataFrame, count: int, per_task: int) -> DataFrame:
@@ -38,23 +41,34 @@ def _spread(rows: DataFrame, count: int, per_task: int) -> DataFrame:
     return rows.repartition(max(1, min(count, slots), math.ceil(count / per_task)), "path")
 
 
+def _folder_pages(files: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
+    """A folder's entries, a bounded number at a time on a mounted file system. Other stores give one list a folder."""
+    if not isinstance(files, fs.LocalFileSystem):
+        yield files.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        while page := [entry.path for entry in islice(entries, _FILES_PER_TASK)]:
+            yield files.get_file_info(page)
+
+
 def _entries(folders: DataFrame, uri: str, suffix: str) -> DataFrame:
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(uri)
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            found = [
-                entry
-                for entry in files.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
-                if entry.type == fs.FileType.Directory or (entry.is_file and entry.base_name.endswith(suffix))
-            ]
-            columns = {
-                "path": pa.array([posixpath.join(folder, entry.base_name) for entry in found], pa.string()),
-                "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
-                "is_file": pa.array([entry.is_file for entry in found], pa.bool_()),
-            }
-            yield from pa.table(columns).to_batches(_FILES_PER_TASK)
-
-    return folders.mapInArrow(list_folders, "path string, modified_at timestamp, is_file boolean")
+            for page in _folder_pages(files, posixpath.join(root, folder)):
+                found = [
+                    entry
+                    for entry in page
+                    if entry.type == fs.FileType.Directory or (entry.is_file and entry.base_name.endswith(suffix))
+                ]
+                columns = {
+                    "path": pa.array([posixpath.join(folder, entry.base_name) for entry in found], pa.string()),
+                    "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
+                    "is_file": pa.array([entry.is_file for entry in found], pa.bool_()),
+                }
+                yield from pa.table(columns).to_batches(_FILES_PER_TASK)
+
+    return folders.mapInArrow(list_folders, f"{LISTING}, is_file boolean")
 
 
 def _read_text(files: fs.FileSystem, path: str, errors: str, pauses: tuple[float, ...]) -> str | None:
@@ -73,56 +87,46 @@ def _read_text(files: fs.FileSystem, path: str, errors: str, pauses: tuple[float
 def read_texts(
     files: fs.FileSystem, paths: Iterable[str], errors: str, pauses: tuple[float, ...] = _PAUSES_SECONDS
 ) -> Iterator[str | None]:
-    """Inside a task: each file's text, or None if it can't be read. A fault of the storage is tried again.
+    """Inside a task: each file's text, or None if the file itself is at fault.
+
+    A fault of the storage is tried again and then fails the task, so that an outage never passes for unreadable files.
+    """
+    return (_read_text(files, path, errors, pauses) for path in paths)
+
+
+def with_content(listing: DataFrame, root: str, errors: str = "strict") -> DataFrame:
+    """Add the ``content`` of the files of ``list_tree``, in a table or a stream; null where a file can't be read.
 
-    Many such faults in a row fail the task, so that an outage doesn't pass for an export of unreadable files.
+    Bytes that aren't UTF-8 make a file unreadable, unless ``errors`` is "replace".
     """
-    faults = 0
-    for path in paths:
-        try:
-            text, faults = _read_text(files, path, errors, pauses), 0
-        except OSError:
-            text, faults = None, faults + 1
-            if faults == _FAULTS_OF_AN_OUTAGE:
-                raise
-        yield text
-
-
-def _with_content(listing: DataFrame, uri: str, errors: str) -> DataFrame:
+    uri = Location(listing.sparkSession, root).uri()
+
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(uri)
+        files, top = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_BATCH):
                 part = batch.slice(start, _ROWS_PER_BATCH)
-                paths = (posixpath.join(root, path) for path in part["path"].to_pylist())
+                paths = (posixpath.join(top, path) for path in part["path"].to_pylist())
                 yield part.append_column("content", pa.array(read_texts(files, paths, errors), pa.string()))
 
-    return listing.mapInArrow(read_files, "path string, modified_at timestamp, content string")
+    return listing.mapInArrow(read_files, f"{LISTING}, content string")
 
 
-def read_tree(
-    spark: SparkSession,
-    root: str,
-    suffix: str,
-    *,
-    recursive: bool = True,
-    limit: int | None = None,
-    errors: str = "strict",
+def list_tree(
+    spark: SparkSession, root: str, suffix: str, *, recursive: bool = True, limit: int | None = None
 ) -> DataFrame:
-    """The files under ``root`` that end in ``suffix``: relative ``path``, ``modified_at`` and ``content``.
+    """The relative ``path`` and ``modified_at`` of the files under ``root`` that end in ``suffix``, spread over tasks.
 
-    ``content`` is null where a file can't be read. Bytes that aren't UTF-8 make it unreadable, unless ``errors``
-    is "replace". With ``limit``, only the first files in path order are opened.
+    With ``limit``, they are the first files in path order.
     """
     location = Location(prepare(spark), root)
     if not location.is_folder():
         raise NotADirectoryError(f"{root} is not a folder.")
-    uri = location.uri().replace("s3a://", "s3://", 1)
 
     levels, file_count = [], 0
     folders, folder_count = spark.range(1).select(F.lit("").alias("path")), 1
     while folder_count:
-        level = cut_lineage(_entries(_spread(folders, folder_count, _FOLDERS_PER_TASK), uri, suffix))
+        level = cut_lineage(_entries(_spread(folders, folder_count, _FOLDERS_PER_TASK), location.uri(), suffix))
         files, entries = level.agg(F.count_if("is_file"), F.count("*")).first()
         levels.append(level.where("is_file").drop("is_file"))
         file_count += files
@@ -131,4 +135,17 @@ def read_tree(
     listing = reduce(DataFrame.unionByName, levels)
     if limit is not None:
         listing, file_count = take_first(listing, limit, path_order("path")), min(limit, file_count)
-    return _with_content(_spread(listing, file_count, _FILES_PER_TASK), uri, errors)
+    return _spread(listing, file_count, _FILES_PER_TASK)
+
+
+def read_tree(
+    spark: SparkSession,
+    root: str,
+    suffix: str,
+    *,
+    recursive: bool = True,
+    limit: int | None = None,
+    errors: str = "strict",
+) -> DataFrame:
+    """The files of ``list_tree``, ``with_content``. No other file is opened."""
+    return with_content(list_tree(spark, root, suffix, recursive=recursive, limit=limit), root, errors)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import uuid
 from datetime import datetime
+from decimal import Context, Decimal
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -40,6 +42,12 @@ def column(frame, name):
     return sorted(frame.select(name).toArrow()[0].to_pylist())
 
 
+def shuffled_columns(frame):
+    """For each shuffle in the plan, the names of the columns that cross it."""
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", names)) for names in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
 def write_tree(root, files):
     """Write texts or bytes by relative path."""
     for path, content in files.items():
@@ -78,7 +86,7 @@ class Witness:
         return load_and_note
 
     def model(self, load=load_stand_in, fail_on=None, **options):
-        return BatchedModel(self._noting(load, fail_on), **options)
+        return BatchedModel(self._noting(load, fail_on), name="witness", **options)
 
     def encoder(self, fail_on=None, **options):
         """Embeds a text by counting three words."""
@@ -102,8 +110,17 @@ class Witness:
         return [request["messages"][1]["content"] for request in asked]
 
 
+def exact_json(text):
+    """The value of a JSON text, with each number as its exact digits and exponent."""
+
+    def number(literal):
+        return ["number", str(Decimal(literal).normalize(Context(prec=len(literal))))]
+
+    return json.loads(text, parse_int=number, parse_float=number)
+
+
 def _comparable(row):
-    parsed = {name: json.loads(row[name], parse_int=float) for name in _JSON_COLUMNS if row.get(name)}
+    parsed = {name: exact_json(row[name]) for name in _JSON_COLUMNS if row.get(name)}
     in_utc = {name: value.utctimetuple()[:6] for name, value in row.items() if isinstance(value, datetime)}
     return row | in_utc | {name: json.dumps(value, sort_keys=True) for name, value in parsed.items()}
 

@@ -1,16 +1,19 @@
 """Streams that are stopped and restarted, with the last batch repeated, still end with the right rows."""
 
 import json
+import threading
 
 import pyarrow.parquet as pq
 import pytest
 
 from deskmill.operators.rules import RuleSet
+from deskmill.plans.convert import convert_export
 from deskmill.queries.desk import Desk
 from deskmill.queries.export import written_tickets
 from deskmill.settings import ModelSettings
 from deskmill.streaming import dataset, export, replies
-from deskmill.streaming.runner import StreamRun, arriving_rows, arriving_ticket_files, replayed_rows
+from deskmill.streaming.manifest import ExportManifest
+from deskmill.streaming.runner import StreamRun, arriving_rows, replayed_rows
 from tests.brute import expected
 from tests.brute.desk import BruteDesk
 from tests.made_up import ticket
@@ -126,20 +129,44 @@ def test_watching_the_call_log(spark, naive, deliver, tmp_path, make_table, job,
     assert_same_rows(rows_of(stored.read()), wanted(naive))
 
 
-def test_files_arriving_in_a_tree(spark, tmp_path):
+def test_files_arriving_in_a_tree_end_as_in_a_batch_run_even_hidden_and_empty_ones(spark, tmp_path):
     def convert(checkpoint):
-        files, run = arriving_ticket_files(spark, str(tmp_path / "in é")), StreamRun(str(tmp_path / checkpoint))
-        export.convert_arrivals(files, RuleSet.of([]), shards, str(tmp_path / "bad"), run).awaitTermination()
-
-    shards = str(tmp_path / "shards")
-    for number, path in enumerate(["a/1 +%20é.json", "b/c/2.json"]):
-        write_tree(tmp_path / "in é", {path: json.dumps(ticket(number), indent=1), f"{path}.tmp": "{}"})
+        files, run = ExportManifest(spark, root, f"{shards}/_files").files(), StreamRun(str(tmp_path / checkpoint))
+        export.convert_arrivals(files, RuleSet.of([]), shards, bad, run).awaitTermination()
+
+    root, shards, bad, batch_shards, batch_bad = (str(tmp_path / name) for name in ("in é", "s1", "b1", "s2", "b2"))
+    deliveries = [["a/1 +%20é.json", "_2.json"], [".b/c/3.json", "a/.4.json"]]
+    for number, paths in enumerate(deliveries):
+        others = {f"empty{number}.json": "", f"_latin{number}.json": b"\xe9", f"{number}.json.tmp": "{}"}
+        write_tree(tmp_path / "in é", dict.fromkeys(paths, json.dumps(ticket(number), indent=1)) | others)
         convert("checkpoint")
-    assert column(written_tickets(spark, shards), "source_path") == ["a/1 +%20é.json", "b/c/2.json"]
+    convert_export(spark, root, batch_shards, RuleSet.of([]), quarantine=batch_bad)
+    assert column(written_tickets(spark, shards), "source_path") == sorted(deliveries[0] + deliveries[1])
+    assert_same_rows(rows_of(written_tickets(spark, shards)), rows_of(written_tickets(spark, batch_shards)))
+    assert spark.read.parquet(bad).count() == 4
+    assert_same_rows(rows_of(spark.read.parquet(bad).drop("commit")), rows_of(spark.read.parquet(batch_bad)))
     with pytest.raises(FileExistsError, match="another checkpoint"):
         convert("other")
 
 
+def test_a_running_stream_picks_up_files_that_arrive_later(spark, tmp_path):
+    manifest, seen = ExportManifest(spark, write_tree(tmp_path / "in", {"1.json": ""}), str(tmp_path / "files")), []
+
+    def note(batch, _):
+        seen.extend(column(batch, "path"))
+        write_tree(tmp_path / "in", {"_2.json": ""})
+        if len(seen) == 2:
+            raise RuntimeError("Seen enough.")
+
+    query = StreamRun(str(tmp_path / "checkpoint"), "1 second").start(manifest.files(), note)
+    give_up = threading.Timer(120, query.stop)
+    give_up.start()
+    with pytest.raises(Exception, match="Seen enough"):
+        manifest.follow(query, "1 second")
+    give_up.cancel()
+    assert seen == ["1.json", "_2.json"]
+
+
 def test_a_stored_table_is_replayed_in_several_batches(spark, data_dir, tmp_path):
     path, sizes = str(data_dir / "sf0.01" / "model_replies.parquet"), []
     stream = replayed_rows(spark, path, "model_replies")

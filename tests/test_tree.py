@@ -24,14 +24,12 @@ class FlakyStorage:
         return list(read_texts(self, paths, "strict", pauses=(0, 0)))
 
 
-def test_a_passing_fault_costs_no_file_and_a_lasting_one_only_its_own():
-    storage = FlakyStorage({"slow": [TimeoutError()] * 2, "locked": [PermissionError()], "broken": [OSError()] * 9})
-    assert storage.read(["slow", "locked", "broken", "fine"]) == ["slow", None, None, "fine"]
-    assert storage.opened == {"slow": 3, "locked": 1, "broken": 3, "fine": 1}
+def test_a_passing_fault_costs_no_file_and_a_bad_file_only_itself():
+    storage = FlakyStorage({"slow": [TimeoutError()] * 2, "locked": [PermissionError()]})
+    assert storage.read(["slow", "locked", "fine"]) == ["slow", None, "fine"]
+    assert storage.opened == {"slow": 3, "locked": 1, "fine": 1}
 
 
-def test_an_outage_fails_the_task_but_scattered_faults_do_not():
-    paths = [str(number) for number in range(60)]
-    assert FlakyStorage({path: [OSError()] * 9 for path in paths[::2]}).read(paths).count(None) == 30
+def test_a_fault_that_outlasts_the_retries_fails_the_task_even_for_one_file():
     with pytest.raises(ConnectionError):
-        FlakyStorage({path: [ConnectionError()] * 9 for path in paths}).read(paths)
+        FlakyStorage({"away": [ConnectionError()] * 9}).read(["fine", "away", "fine"])
