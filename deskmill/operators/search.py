@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from deskmill.functions.patterns import java_regex
 from deskmill.functions.reuse import reusable
 from deskmill.functions.text import fold
+from deskmill.operators.keyed import attach_measured, fits_broadcast
+from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage
 from deskmill.sources.tables import collect_if_few
 
 # The columns that a filter can address, with the names that a search may use for them.
@@ -33,6 +35,7 @@ _RESULT = ("search_id", "shard", "line_no", "incident_number", "short_descriptio
 
 MAX_INLINE_SEARCHES = 200
 _ANCHOR_CHARS = 4
+_SALTS = 16
 
 
 @reusable
@@ -63,32 +66,66 @@ def _match_inline(records: DataFrame, searches: Sequence[Row]) -> DataFrame:
     return records.withColumn("search_id", F.explode(F.array_compact(F.array(*hits).cast("array<bigint>"))))
 
 
-def _match_by_anchor(records: DataFrame, searches: DataFrame) -> DataFrame:
-    """Join each search to the records that contain a short piece of it, then test it in full.
+def _with_anchor(searches: DataFrame) -> DataFrame:
+    """Add the short ``piece`` that every match contains: the end of the longest needle, where numbers and paths differ.
 
-    The piece is the end of its longest needle, since numbers and paths differ most there. Every field is part of
-    the search blob, so no match is missed. Both sides ignore that a sigma is written differently at a word's end.
+    Here and in the records, it doesn't matter that a sigma is written differently at a word's end.
     """
     longest = F.array_max(F.transform("conditions.needle", lambda text: F.struct(F.length(text), text.alias("text"))))
-    anchor = F.right(F.coalesce(longest["text"], F.lit("")), F.lit(_ANCHOR_CHARS))
-    anchored = searches.withColumn("piece", F.translate(anchor, "ς", "σ"))
+    return searches.withColumn("piece", F.translate(F.right(longest["text"], F.lit(_ANCHOR_CHARS)), "ς", "σ"))
 
+
+def _each_piece(sizes: Sequence[int]) -> Column:
+    """The distinct pieces of a record that have one of the sizes. Every field is part of the search blob."""
     blob = F.translate(f"haystacks.{_ANYWHERE}", "ς", "σ")
-    by_size = (F.regexp_extract_all(blob, F.lit(f"(?=([^ ]{{{size}}}))")) for size in range(1, _ANCHOR_CHARS + 1))
-    pieces = records.withColumn("piece", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *by_size))))
+    by_size = (F.regexp_extract_all(blob, F.lit(f"(?=([^ ]{{{size}}}))")) for size in sizes)
+    return F.explode(F.array_distinct(F.concat(F.array().cast("array<string>"), *by_size))).alias("piece")
+
+
+def _pair_through_shuffle(records: DataFrame, anchored: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Pair numbered records with searches of any number. Only anchors are shuffled, salted and with just that number."""
+    pieces = records.select("serial", _each_piece(sizes))
+    anchors = attach_measured(pieces, anchored.select("piece").distinct(), ["piece"], "left_semi")
+    salted = anchors.withColumn("salt", F.pmod(F.hash("serial"), _SALTS))
+    copies = anchored.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return salted.join(copies, ["piece", "salt"]).select("serial", "search_id", "conditions").join(records, "serial")
+
+
+def _match_by_anchor(records: DataFrame, searches: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Join each search to the records that contain its anchor, then test it in full. Blank searches need no join."""
+    is_blank = F.size("conditions") == 0
+    anchored = cut_lineage(_with_anchor(searches.where(~is_blank)))
+    sizes = anchored.agg(F.collect_set(F.length("piece"))).first()[0]
+    if fits_broadcast(anchored, max_broadcast_bytes):
+        paired = records.select("*", _each_piece(sizes)).join(F.broadcast(anchored), "piece")
+    else:
+        records = cut_lineage(records.withColumn("serial", F.monotonically_increasing_id()))
+        paired = _pair_through_shuffle(records, anchored, sizes)
 
     def holds(condition: Column) -> Column:
         fields = (F.when(condition["column"] == name, F.col(f"haystacks.{name}")) for name in _FILTER_NAMES)
         return F.coalesce(*fields, f"haystacks.{_ANYWHERE}").contains(condition["needle"])
 
-    return pieces.join(anchored, "piece").where(F.forall("conditions", holds))
+    found, blank = paired.where(F.forall("conditions", holds)).select(*_RESULT), searches.where(is_blank)
+    if blank.isEmpty():
+        return found
+    everything = records.withColumn("search_ids", blank.agg(F.collect_list("search_id")).scalar())
+    return found.union(everything.withColumn("search_id", F.explode("search_ids")).select(*_RESULT))
 
 
-def run_searches(indexed: DataFrame, searches: DataFrame, max_inline: int = MAX_INLINE_SEARCHES) -> DataFrame:
+def run_searches(
+    indexed: DataFrame,
+    searches: DataFrame,
+    max_inline: int = MAX_INLINE_SEARCHES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """One row for each search (search_id, query_text) and each record ``with_search_fields`` that it matches.
 
-    A filter on an unknown field looks everywhere, and a blank search matches every record.
+    A filter on an unknown field looks everywhere, and a blank search matches every record. No record is shuffled
+    unless the searches are too many to broadcast.
     """
     searches = searches.select("search_id", _conditions().alias("conditions"))
     records, few = _with_haystacks(indexed), collect_if_few(searches, max_inline)
-    return (_match_by_anchor(records, searches) if few is None else _match_inline(records, few)).select(*_RESULT)
+    if few is None:
+        return _match_by_anchor(records, searches, max_broadcast_bytes)
+    return _match_inline(records, few).select(*_RESULT)

@@ -1,15 +1,17 @@
 """Finding, numbering and searching JSONL shards."""
 
 import gzip
+import json
 
 import pytest
 
 from deskmill.operators.browse import with_search_fields
+from deskmill.operators.records import parse_lines
 from deskmill.operators.search import run_searches
 from deskmill.queries.desk import Desk
 from deskmill.sources.shards import BROWSABLE_SUFFIXES, read_shard_lines
 from tests.brute import expected
-from tests.support import assert_same_rows, column, rows_of, write_tree
+from tests.support import assert_same_rows, column, rows_of, shuffled_columns, table, write_tree
 
 
 @pytest.fixture
@@ -33,6 +35,31 @@ def test_files_folders_and_globs(spark, root, inputs, options, lines):
     assert column(read_shard_lines(spark, [root + given for given in inputs], **options), "line") == list(lines)
 
 
+@pytest.mark.parametrize(
+    ("inputs", "options", "lines"),
+    [
+        ([""], {}, "abcde"),
+        ([""], {"recursive": False}, "abc"),
+        (["/*.jsonl"], {}, "abc"),
+        (["/**/*.jsonl*"], {}, "abcde"),
+        (["/_b.jsonl", "/.c.jsonl", "/_b.jsonl"], {}, "bc"),
+        (["/_old", "", "/_old/d.jsonl"], {}, "abcde"),
+    ],
+)
+def test_hidden_names_are_read_but_unfinished_output_is_not(spark, tmp_path, inputs, options, lines):
+    files = {"a.jsonl": "a", "_b.jsonl": "b", ".c.jsonl": "c", "_old/d.jsonl": "d", "_empty.jsonl": ""}
+    files |= {"x/.é %20/_e.jsonl.gz": gzip.compress(b"e"), "_f.txt": "f", "_temporary/0/g.jsonl": "g"}
+    root = write_tree(tmp_path / "é +%20", files | {f"_pending-{'0' * 32}/h.jsonl": "h", f".x.replaced-{'0' * 32}/i.jsonl": "i"})
+    assert column(read_shard_lines(spark, [root + given for given in inputs], **options), "line") == list(lines)
+
+
+def test_a_hidden_shard_gets_the_lines_and_numbers_of_a_visible_one(spark, tmp_path):
+    root = write_tree(tmp_path, dict.fromkeys(["a.jsonl", "_a.jsonl"], "\ufeffone\r\n\ntwo\u2028\rthree\n"))
+    lines = list(enumerate(["one", "", "two\u2028", "three"]))
+    wanted = [(f"{root}/{name}", *line) for name in ("a.jsonl", "_a.jsonl") for line in lines]
+    assert_same_rows(rows_of(read_shard_lines(spark, root)), wanted)
+
+
 @pytest.mark.parametrize(
     ("given", "error"),
     [
@@ -66,7 +93,18 @@ def test_splitting_differently_afterwards_fails_rather_than_misnumbers(spark, tm
         found.collect()
 
 
-def test_searches_too_many_to_inline_give_the_same_result(spark, tables, brute):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
+def test_searches_too_many_to_inline_give_the_same_result(spark, tables, brute, max_broadcast_bytes):
     desk = Desk(spark, tables)
-    found = run_searches(with_search_fields(desk.records), desk.table("saved_searches"), max_inline=0)
+    found = run_searches(with_search_fields(desk.records), desk.table("saved_searches"), 0, max_broadcast_bytes)
     assert_same_rows(rows_of(found), expected.search_tickets(brute))
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
+def test_thousands_of_searches_shuffle_no_record_once_for_each_piece(spark, configure, max_broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = table(spark, "shard_lines", [("s", n, json.dumps({"incident_number": f"INC{n:05}"})) for n in range(200)])
+    searches = table(spark, "saved_searches", [(n, " " if n % 1000 == 999 else f"inc{n:05}") for n in range(5000)])
+    found = run_searches(with_search_fields(parse_lines(lines)), searches, max_broadcast_bytes=max_broadcast_bytes)
+    assert column(found, "search_id") == sorted([*range(200), *[*range(999, 5000, 1000)] * 200])
+    assert not [columns for columns in shuffled_columns(found) if {"piece", "haystacks"} <= columns]
