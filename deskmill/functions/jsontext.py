@@ -2,17 +2,22 @@
 
 ``parse`` turns text into a *document*, which ``read`` and ``keys`` look into. A value of the wrong shape reads
 as null, and any value read as a string gives its compact JSON text. Repeated keys need ``session.prepare``.
+
+All texts are parsed and printed in the JVM. Only those that it would refuse for their size, or alter, go to Python.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StringType, VariantType
 
+from deskmill.functions.jsonexact import as_document, first_object, reprinted, with_members
 from deskmill.functions.text import let, trim
 
 # Reading a value as this type costs nothing and succeeds exactly for objects.
@@ -20,24 +25,39 @@ _ANY_OBJECT = "struct<>"
 _JUST_KEYS = f"map<string, {_ANY_OBJECT}>"
 # Code fences that models put around their JSON, in the order of their removal.
 _FENCES = ("```json", "```JSON", "```")
+# Spark's parser refuses 1,000 digits or levels, and far longer strings and keys, so never a text shorter than this.
+_LEAST_OVERSIZED_BYTES = 1000
+# What Spark may print as another value: a fraction, an exponent, a very long integer, or half of a surrogate pair.
+_FRAGILE = (
+    r"[:,\[]\s*+-?(?:[0-9]{38}|[0-9]++[.eE])"
+    r"|\\(?:\\u[dD]|u[dD][89abAB]..(?!\\u[dD][c-fC-F])|(?<!\\u[dD][89abAB]..\\)u[dD][c-fC-F])"
+)
+
+
+def _for_the_few(function: Callable[..., object], returns: DataType, text: Column, *more: Column) -> Column:
+    """``function`` of each ``text`` that isn't null, computed in Python."""
+    kind = to_arrow_type(returns)
 
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns))
+        return pa.array([None if row[0] is None else function(*row) for row in rows], kind)
 
-def _parse_if(text: Column, wanted: Callable[[Column], Column]) -> Column:
+    return F.arrow_udf(on_batch, returns)(text, *more)
+
+
+def parse(text: Column) -> Column:
+    """The document of a text that is exactly one valid JSON value within Spark's size limits; otherwise null."""
     # Spark stops reading after the first value and ignores the rest. Parsing the list [text, hash of text]
     # shows that nothing followed: only then is the hash its second element.
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return let(sealed, lambda both: F.when((F.try_variant_get(both, "$[1]", "string") == seal) & wanted(both), both))
+    return let(sealed, lambda both: F.when(F.try_variant_get(both, "$[1]", "string") == seal, both))
 
 
-def parse(text: Column) -> Column:
-    """The document of a text that is exactly one valid JSON value; otherwise null."""
-    return _parse_if(text, lambda document: F.lit(True))
-
-
-def parse_object(text: Column) -> Column:
-    """The document of a text that is exactly one valid JSON object; otherwise null."""
-    return _parse_if(text, is_object)
+def parse_oversized(text: Column, document: Column) -> Column:
+    """``document``, or where that is null because Spark found the ``text`` too large, its document after all."""
+    suspect = F.when(document.isNull() & (F.octet_length(text) >= _LEAST_OVERSIZED_BYTES), text)
+    return F.coalesce(document, _for_the_few(as_document, VariantType(), suspect))
 
 
 def read(document: Column | str, path: str = "", as_type: str = "string") -> Column:
@@ -87,6 +107,13 @@ def type_name(value: Column) -> Column:
     )
 
 
+def _unfenced(reply: Column) -> Column:
+    unfenced = reply
+    for fence in _FENCES:
+        unfenced = F.replace(unfenced, F.lit(fence))
+    return F.when(reply.contains(_FENCES[-1]), unfenced).otherwise(reply)
+
+
 def find_object(reply: Column) -> Column:
     """The object that starts at the first brace of a model's reply, as a variant; otherwise null.
 
@@ -101,28 +128,43 @@ def find_object(reply: Column) -> Column:
         candidate = F.when(start == 1, text).when((start > 1) & ~other_value, F.substr(text, start))
         return F.try_parse_json(candidate)
 
-    unfenced = reply
-    for fence in _FENCES:
-        unfenced = F.replace(unfenced, F.lit(fence))
-    return let(F.when(reply.contains(_FENCES[-1]), unfenced).otherwise(reply), from_first_brace)
+    return let(_unfenced(reply), from_first_brace)
+
 
+def found_text(reply_column: str, found_column: str) -> Column:
+    """JSON text of exactly the value that ``find_object`` found in a reply, given the names of both columns."""
+    reply, found = F.col(reply_column), F.col(found_column)
+    fragile = F.when(found.isNotNull() & reply.rlike(_FRAGILE), _unfenced(reply))
+    return F.coalesce(_for_the_few(first_object, StringType(), fragile), found.cast("string"))
 
-def _reprint(text: Column | str, **layout: object) -> Column:
-    # Spark's JSON writer has no say over escapes, key order or long integers, so Python's does the printing.
-    @F.arrow_udf("string")
-    def reprint_json(texts: pa.Array) -> pa.Array:
-        encode = json.JSONEncoder(sort_keys=True, **layout).encode
-        printed = (value and encode(json.loads(value)) for value in texts.to_pylist())
-        return pa.array([value and value.encode(errors="backslashreplace") for value in printed], pa.string())
 
-    return reprint_json(text)
+def with_member(text: Column, document: Column, key: str, value: Column, dropped: Collection[str] = ()) -> Column:
+    """An object on one line, with ``key`` set to a string and the ``dropped`` keys gone. No other value changes."""
+    members = F.map_filter(read(document, as_type="map<string, variant>"), lambda name, _: ~name.isin(key, *dropped))
+    printed = F.to_json(F.map_concat(members, F.create_map(F.lit(key), value.cast("variant"))))
 
+    def edit(original: str, string: str) -> str:
+        return with_members(original, dropped, {key: string})
 
-def canonical(text: Column | str) -> Column:
-    """Valid JSON text in one spelling: sorted keys, no spacing, and escapes for all but printable ASCII."""
-    return _reprint(text, separators=(",", ":"))
+    return F.coalesce(_for_the_few(edit, StringType(), F.when(_is_fragile(text, document), text), value), printed)
+
+
+def _is_fragile(text: Column, document: Column) -> Column:
+    """Whether printing the document might not give the value of the text. One from Python has no second element."""
+    return document.isNotNull() & (F.try_variant_get(document, "$[1]", "string").isNull() | text.rlike(_FRAGILE))
+
+
+def canonical(text: Column, document: Column) -> Column:
+    """Valid JSON text in one spelling: sorted keys, no spacing, and escapes for all but printable ASCII.
+
+    Spark prints just that as long as no such escape is needed.
+    """
+    needs_python = text.rlike(r"[^ -~]|\\u") | _is_fragile(text, document)
+    compact = partial(reprinted, separators=(",", ":"))
+    printed = F.to_json(read(document, as_type="variant"))
+    return F.coalesce(_for_the_few(compact, StringType(), F.when(needs_python, text)), printed)
 
 
-def indented(text: Column | str) -> Column:
+def indented(text: Column) -> Column:
     """Valid JSON text laid out for people: sorted keys, one value per line."""
-    return _reprint(text, indent=2, ensure_ascii=False)
+    return _for_the_few(partial(reprinted, indent=2, ensure_ascii=False), StringType(), text)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from deskmill.functions import jsontext
 from deskmill.functions.reuse import reusable
 from deskmill.functions.text import trim
 from deskmill.operators.columns import with_pinned
+from deskmill.operators.documents import with_document
 from deskmill.operators.rules import RULE_FIELDS, RuleSet, rejection_reasons
 from deskmill.schemas import text_struct
-from deskmill.session import prepare
+
+LOG = logging.getLogger(__name__)
 
 TICKET_SUFFIX = ".json"
 
@@ -21,23 +26,16 @@ def is_ticket_file() -> Column:
     return F.col("path").endswith(TICKET_SUFFIX)
 
 
-@reusable
-def _document() -> Column:
-    return F.when(is_ticket_file(), jsontext.parse_object(F.col("content")))
-
-
 @reusable
 def file_problem() -> Column:
     """Why a file without a document isn't a ticket: 'unreadable', 'not_object' or 'invalid_json'."""
-    content = F.col("content")
-    is_json = jsontext.parse(content).isNotNull()
-    return F.when(content.isNull(), "unreadable").when(is_json, "not_object").otherwise("invalid_json")
+    return F.when(F.isnull("content"), "unreadable").when(F.col("is_json"), "not_object").otherwise("invalid_json")
 
 
 def with_documents(files: DataFrame) -> DataFrame:
     """Add ``source_path`` and the parsed ``document``, which is null unless the file is one JSON object."""
-    prepare(files.sparkSession)
-    return with_pinned(files, "document", _document()).withColumn("source_path", F.col("path"))
+    named = {"source_path": F.col("path"), "document": F.when(is_ticket_file(), F.col("document"))}
+    return with_document(files, "content").withColumns(named)
 
 
 def export_tickets(files: DataFrame) -> DataFrame:
@@ -79,13 +77,23 @@ def status_counts() -> list[Column]:
     ]
 
 
+def first_bad_paths(path: Column) -> Column:
+    """An aggregate of bounded size: the first ten ``path`` values that aren't null, listed in the text ``bad_paths``."""
+    first = InternalFunction.collect_top_k(F.struct(path.isNull(), path.alias("path")), 10, True)
+    return F.array_join(first["path"], ", ").alias("bad_paths")
+
+
+def log_bad_files(count: int, bad_paths: str) -> None:
+    """Warn of files that are no tickets, naming the ``first_bad_paths``."""
+    if count:
+        LOG.warning("Skipped %d files that are no tickets, first: %s", count, bad_paths)
+
+
 @reusable
 def _shard_line(keep_attachments: bool, export_root: str | None) -> Column:
     path = F.concat(F.lit(export_root.rstrip("/") + "/"), "path") if export_root else F.col("path")
-    dropped = ["source_path"] if keep_attachments else ["source_path", "attachments"]
-    members = jsontext.read("document", as_type="map<string, variant>")
-    kept = F.map_filter(members, lambda key, _: ~key.isin(dropped))
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit("source_path"), path.cast("variant"))))
+    written, dropped = F.when(F.col("status") == "written", F.col("document")), () if keep_attachments else ("attachments",)
+    return jsontext.with_member(F.col("content"), written, "source_path", path, dropped)
 
 
 def convert_files(files: DataFrame, rules: RuleSet, keep_attachments: bool, export_root: str | None) -> DataFrame:
@@ -95,7 +103,7 @@ def convert_files(files: DataFrame, rules: RuleSet, keep_attachments: bool, expo
     that is given. A file that is no ticket has ``bad``: a struct of source_path, reason and content.
     """
     status = F.col("status")
-    line = F.when(status == "written", _shard_line(keep_attachments, export_root))
+    line = _shard_line(keep_attachments, export_root)
     bad = F.when(status == "parse_error", F.struct("source_path", file_problem().alias("reason"), "content"))
     return judge_files(files.where(is_ticket_file()), rules).select("status", line.alias("line"), bad.alias("bad"))
 

@@ -8,27 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions import jsontext
-from deskmill.functions.reuse import reusable
-from deskmill.functions.text import filled, let, trim, trim_long
+from deskmill.functions.text import filled, trim
 from deskmill.operators.columns import with_pinned
+from deskmill.operators.documents import with_document
 from deskmill.operators.keyed import attach
 from deskmill.operators.tickets import with_ticket_blocks
 from deskmill.schemas import TICKET_BLOCKS
-from deskmill.session import prepare
 
 # Where a record may keep its incident number, best first.
 _NUMBER_SOURCES = ("incident_fields.number", "metadata.incident_number", "incident_number")
 
 
-@reusable
-def _document() -> Column:
-    return let(trim_long(F.col("line")), jsontext.parse_object)
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The rows whose ``line`` is one JSON object, with that ``document``. Blank and broken lines are skipped."""
-    prepare(lines.sparkSession)
-    return with_pinned(lines, "document", _document()).where("document IS NOT NULL")
+    return with_document(lines, "line", trimmed=True).where("document IS NOT NULL").drop("is_json")
 
 
 def record_tickets(records: DataFrame, record_id: Column | None = None, carry: Sequence[str] = ()) -> DataFrame:

@@ -7,9 +7,17 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from deskmill.functions.text import path_order
-from deskmill.operators.export import TICKET_SUFFIX, convert_files, is_ticket_file, status_counts
+from deskmill.operators.export import (
+    TICKET_SUFFIX,
+    convert_files,
+    first_bad_paths,
+    is_ticket_file,
+    log_bad_files,
+    status_counts,
+)
 from deskmill.operators.ordering import filter_first
 from deskmill.operators.rules import RuleSet
 from deskmill.session import cached
@@ -90,12 +98,15 @@ def convert_export(
     if files.select("path").isEmpty():
         raise FileNotFoundError(f"The export holds no {TICKET_SUFFIX} file.")
 
-    counts, converted = Observation(), shard_format.convert(files, rules)
+    seen, converted = Observation(), shard_format.convert(files, rules)
     with cached(converted) if quarantine else nullcontext():
-        shards = shard_format.write(converted.observe(counts, *status_counts()), output, overwrite)
+        observed = converted.observe(seen, *status_counts(), first_bad_paths(F.col("bad.source_path")))
+        shards = shard_format.write(observed, output, overwrite)
         if quarantine:
             write_parquet(quarantined(converted), quarantine, overwrite=overwrite)
-    report = ConversionReport(**counts.get, shards=shards if counts.get["written"] else 0)
+    counts = dict(seen.get)
+    log_bad_files(counts["parse_errors"], counts.pop("bad_paths"))
+    report = ConversionReport(**counts, shards=shards if counts["written"] else 0)
     LOG.info("Converted the export: %s", report)
     return report
 

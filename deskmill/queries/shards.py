@@ -28,7 +28,7 @@ def scan_shard_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def canonical_ticket_json(spark: SparkSession, tables: str) -> DataFrame:
     """Each whole record in one canonical JSON form, so that equal tickets have equal text."""
-    canonical = jsontext.canonical(trim_long(F.col("line"))).alias("original_ticket_json")
+    canonical = jsontext.canonical(trim_long(F.col("line")), F.col("document")).alias("original_ticket_json")
     return Desk(spark, tables).records.select("shard", "line_no", canonical)
 
 
@@ -83,5 +83,5 @@ def unpack_embedded_tickets(spark: SparkSession, tables: str) -> DataFrame:
 def trace_incidents(spark: SparkSession, tables: str) -> DataFrame:
     """The requested incidents after context, retrieval, gate and synthesis. Those not found are logged."""
     desk = Desk(spark, tables)
-    traced = trace(desk.table("incident_lookups"), desk.lines, desk.model, docs=desk.handbook)
+    traced = trace(desk.table("incident_lookups"), desk.lines, desk.model, desk.settings, desk.handbook)
     return traced.where("found").select("lookup_id", *TRACE_COLUMNS, "qa_ran", *QA_COLUMNS)

@@ -28,20 +28,24 @@ def plan_of(spark, made_up_tables, capsys, configure):
 @pytest.mark.parametrize(
     "name",
     [
-        "scan_ticket_files",
         "rule_rejection_reasons",
         "build_ticket_context",
         "gate_requests",
         "redact_ticket_text",
         "chunk_doc_pages",
-        "search_tickets",
-        "ticket_details",
     ],
 )
 def test_text_work_needs_no_shuffle_and_no_python(plan_of, name):
     assert not re.search("Exchange|Python", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["scan_ticket_files", "search_tickets", "ticket_details"])
+def test_json_work_needs_no_shuffle_and_python_sees_only_long_refused_texts(plan_of, name):
+    plan = plan_of(name)
+    assert "Exchange" not in plan and plan.count("Python") == 1
+    assert re.search(r"ArrowEvalPython \[\w+\(CASE WHEN \(isnull\(document#\d+\) AND \(octet_length", plan)
+
+
 def test_a_small_index_is_searched_in_one_python_step_without_a_shuffle(plan_of):
     plan = plan_of("format_docs_context")
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
