@@ -85,7 +85,7 @@ class DocsIndex:
         harmless.
         """
         self._check_encoder()
-        fresh = self._table.newer_than_stored(newest_per_key(changes, ["path"], _CHANGE_ORDER), _CHANGE_ORDER)
+        fresh = self._table.newer_than_stored(newest_per_key(changes, ["path"], _CHANGE_ORDER), _CHANGE_ORDER, changes)
         pages = fresh.withColumn("content", F.when(~F.col("is_deleted") & is_page(), F.col("content")))
         chunks = chunk_pages(pages, self._chunking, keep_empty=True).select(*CHUNK_COLUMNS, *_CHANGE_ORDER)
         embedded = self._encoder.with_embedding(chunks, F.col("text"))

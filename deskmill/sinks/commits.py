@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from deskmill.locations import Location, literal_glob
 from deskmill.operators.keyed import attach
+from deskmill.operators.parts import PART, by_hash, in_parts, only_touched
 from deskmill.sources.tables import literal_rows
 
 _PREFIX = "commit="
@@ -74,27 +75,36 @@ class KeyedTable:
     It is a snapshot plus the changes made since, so an update writes only what changed. Every
     ``compact_after`` updates, the changes are folded into a new snapshot if they amount to a quarter of the old
     one. So rewriting costs a fixed multiple of what changed, however large the table is.
+
+    Rows are stored by ``part``, which must be the same for all versions of a key, and by default is its hash.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        part: Column | None = None,
     ) -> None:
         self._keys, self._compact_after, self._columns = list(keys), compact_after, StructType.fromDDL(schema).names
-        self._snapshots = CommitLog(spark, f"{root}/snapshots", schema)
-        self._changes = CommitLog(spark, f"{root}/changes", f"{schema}, _deleted boolean")
+        self._part = by_hash(*keys) if part is None else part
+        self._snapshots = CommitLog(spark, f"{root}/snapshots", f"{schema}, {PART} bigint")
+        self._changes = CommitLog(spark, f"{root}/changes", f"{schema}, {PART} bigint, _deleted boolean")
 
     def version(self) -> int:
         """How often the table has been written; 0 if it doesn't exist."""
         return max(self._snapshots.last(), self._changes.last())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later updates don't affect the returned DataFrame."""
-        base = self._snapshots.last()
-        snapshot = self._snapshots.read([base] if base else []).drop("commit")
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those in the parts of the rows ``near``. Later updates don't affect the result."""
+        base, wanted = self._snapshots.last(), F.lit(True) if near is None else only_touched(near, self._part)
+        snapshot = self._snapshots.read([base] if base else []).where(wanted).select(*self._columns)
         later = [number for number in self._changes.numbers() if number > base]
         if not later:
             return snapshot
-        changes = newest = self._changes.read(later)
+        changes = newest = self._changes.read(later).where(wanted)
         if len(later) > 1:
             age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("commit")))
             newest = changes.withColumn("_age", age).where("_age = 1")
@@ -103,26 +113,27 @@ class KeyedTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._snapshots.append(rows.select(*self._own_columns(rows)), self.version() + 1)
+        self._snapshots.append(in_parts(rows.select(*self._own_columns(rows)), self._part), self.version() + 1)
 
     def upsert(self, rows: DataFrame, delete: Column | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their keys. Where ``delete`` holds, just remove those."""
         version = self.version() + 1
         deleted = F.lit(False) if delete is None else delete
-        self._changes.append(rows.select(*self._own_columns(rows), deleted.alias("_deleted")), version)
+        self._changes.append(in_parts(rows.select(*self._own_columns(rows), deleted.alias("_deleted")), self._part), version)
         base = self._snapshots.last()
         is_due = (version - base) % self._compact_after == 0
         if is_due and 4 * self._changes.size_bytes(base) >= self._snapshots.size_bytes(base):
             self.replace_all(self.read())
 
-    def newer_than_stored(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
+    def newer_than_stored(self, rows: DataFrame, version: Sequence[str], batch: DataFrame | None = None) -> DataFrame:
         """The ``rows`` whose ``version`` columns exceed those stored for their key.
 
-        The added ``is_new_key`` tells that no version was stored at all.
+        The added ``is_new_key`` tells that no version was stored at all. If a ``batch`` that is cheap to read holds all
+        their keys, only its parts of the table are read.
         """
         if not self.version():
             return rows.withColumn("is_new_key", F.lit(True))
-        versioned = self.read().where(F.col(version[0]).isNotNull())
+        versioned = self.read(near=batch).where(F.col(version[0]).isNotNull())
         stored = versioned.groupBy(*self._keys).agg(F.max(F.struct(*version)).alias("_stored"))
         compared = attach(rows, stored, self._keys).withColumn("is_new_key", F.col("_stored").isNull())
         return compared.where(F.col("is_new_key") | (F.struct(*version) > F.col("_stored"))).drop("_stored")

@@ -56,8 +56,9 @@ def monitor_gate(
 
 
 def unanswered_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored tickets that have no timely gate reply so far."""
-    return KeyedTable(spark, folder, "record_id bigint, source_path string, loaded_at timestamp", ["record_id"])
+    """The stored tickets that have no timely gate reply so far, in parts by the hour of their arrival."""
+    schema = "record_id bigint, source_path string, loaded_at timestamp"
+    return KeyedTable(spark, folder, schema, ["record_id"], part=F.unix_seconds(utc_hour("loaded_at")))
 
 
 def track_unanswered(tickets: DataFrame, log: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
@@ -89,7 +90,8 @@ def track_unanswered(tickets: DataFrame, log: DataFrame, table: KeyedTable, run:
         with cached(batch):
             touched = batch.where("record_id IS NULL").select(*slots.columns)
             new = batch.where("record_id IS NOT NULL").select(*arrivals.columns, F.lit(False).alias("listed"))
-            listed = table.read().withColumns({"hour": utc_hour("loaded_at"), "listed": F.lit(True)})
+            stored = table.read(near=touched.select(F.col("hour").alias("loaded_at")))
+            listed = stored.withColumns({"hour": utc_hour("loaded_at"), "listed": F.lit(True)})
             # Starting from the table, the join runs in its session, where adaptive execution can split a hot slot.
             judged = attach(listed.unionByName(new), touched, slot, "inner")
             changes = judged.where(F.coalesce(in_time, F.lit(False)) == F.col("listed"))
