@@ -9,6 +9,8 @@ import numpy as np
 
 from deskmill.functions.vectors import closest_rows, row_keys, sparse_product, strips, unit_rows
 
+SAMPLE_PER_CENTRE = 30
+
 # Scores are rounded to whole millionths.
 _POINTS = 10**6
 _NO_MATCH = np.iinfo(np.int64).min
@@ -51,10 +53,10 @@ def _largest(merits: np.ndarray, count: int) -> np.ndarray:
     return np.column_stack(taken)
 
 
-def _rough_centres(directions: np.ndarray) -> np.ndarray:
-    """About √n centres from a few k-means steps on a sample. Poor ones cost speed, never correctness."""
-    count = math.isqrt(len(directions))
-    sample = directions[np.random.default_rng(0).permutation(len(directions))[: 30 * count]]
+def rough_centres(directions: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` centres from a few k-means steps on a sample. Poor ones cost speed, never correctness."""
+    count = min(count, len(directions))
+    sample = directions[np.random.default_rng(0).permutation(len(directions))[: SAMPLE_PER_CENTRE * count]]
     centres = sample[:count]
     for _ in range(4):
         cells = closest_rows(sample, centres).ravel()
@@ -62,6 +64,18 @@ def _rough_centres(directions: np.ndarray) -> np.ndarray:
     return centres
 
 
+def nearest_cells(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's cell, and its angle to that cell's centre."""
+    cells = closest_rows(vectors, centres).ravel()
+    return cells, _angles(np.einsum("ij,ij->i", unit_rows(vectors), centres[cells]))
+
+
+def best_possible(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray, longest: float) -> np.ndarray:
+    """For each query and cell, a positive bound on the rounded score of any vector within the cell's radius."""
+    gaps = _angles(unit_rows(queries) @ centres.T) - radii - _ANGLE_SLACK
+    return np.cos(gaps.clip(0, np.pi / 2)) * longest * np.linalg.norm(queries, axis=1)[:, None] * 1.0001 + 1 / _POINTS
+
+
 class Block:
     """Vectors grouped into cells around centres, for finding the ``count`` best. Ties go to the earlier vector.
 
@@ -78,9 +92,8 @@ class Block:
         useful = np.concatenate([order[:count], order[count:][copies[order[count:]] != copies[order[:-count]]]])
 
         directions = unit_rows(vectors[useful])
-        self._centres = _rough_centres(directions) if centres is None else centres
-        cells = closest_rows(vectors[useful], self._centres).ravel()
-        angles = _angles(np.einsum("ij,ij->i", directions, self._centres[cells]))
+        self._centres = rough_centres(directions, math.isqrt(len(directions))) if centres is None else centres
+        cells, angles = nearest_cells(vectors[useful], self._centres)
         order = np.lexsort((angles, cells))
         self._rings = [
             (cells[ring[0]], angles[ring[-1]] + _ANGLE_SLACK, useful[ring])

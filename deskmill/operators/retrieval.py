@@ -1,7 +1,8 @@
 """Top-k search by inner product over unit vectors, for an index of any size.
 
 An index that is measured to be small is broadcast and searched where the queries are, without a shuffle. A larger
-one is searched in tiles. Both ways give the same result, and both can confine a query to its nearest cells.
+one is searched in tiles, of which a query visits only those that can matter. Both ways give the same result, and both
+can confine a query to its nearest cells.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deskmill.functions.nearest import Block
 from deskmill.functions.vectors import closest_rows, row_keys, to_lists, to_matrix
 from deskmill.operators.keyed import attach, top_per_key
+from deskmill.operators.pruning import CellIndex
 from deskmill.operators.tiles import TILE_BYTES, search_in_tiles
 from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage, share
 
@@ -65,12 +67,23 @@ class VectorIndex:
         fields = "".join(f"{name}: {kind}, " for name, kind in self._carried.items())
         self._hits_type = f"array<struct<{fields}score: double>>"
         self._broadcasts: dict[int, Broadcast] = {}
+        self._cells: dict[int, CellIndex] = {}
 
     @cached_property
+    def _facts(self) -> Row:
+        carried = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in self._carried)))
+        size = F.sum(F.size("embedding") * 4 + carried + 8 * len(self._carried))
+        return self._chunks.agg(size.alias("size"), F.bit_xor(F.xxhash64("*")).alias("digest")).first()
+
+    @property
     def size_bytes(self) -> int:
         """The measured size of the vectors and carried columns."""
-        carried = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in self._carried)))
-        return self._chunks.agg(F.sum(F.size("embedding") * 4 + carried + 8 * len(self._carried))).first()[0] or 0
+        return self._facts.size or 0
+
+    @property
+    def digest(self) -> int | None:
+        """A hash of all chunks, in any order."""
+        return self._facts.digest
 
     def with_hits(self, rows: DataFrame, top_k: int, probes: int | None = None) -> DataFrame:
         """Add ``hits``: the ``top_k`` chunks closest to ``embedding``, each with its ``score``.
@@ -117,10 +130,12 @@ class VectorIndex:
         # Among copies of a vector only the lowest ids can ever be returned.
         vectors = top_per_key(self._chunks.select("chunk_id", "embedding"), ["embedding"], ["chunk_id"], top_k)
         if probes:
-            sides = _in_nearest_cells(queries, self._centres, probes), _in_nearest_cells(vectors, self._centres, 1)
+            visits, stored = _in_nearest_cells(queries, self._centres, probes), _in_nearest_cells(vectors, self._centres, 1)
+            best = search_in_tiles(visits, cut_lineage(stored), top_k, len(self._centres), self._tile_bytes)
         else:
-            sides = queries.withColumn("cell", F.lit(0)), vectors.withColumn("cell", F.lit(0))
-        best = search_in_tiles(*sides, top_k, len(self._centres) if probes else 1, self._tile_bytes)
+            if top_k not in self._cells:
+                self._cells[top_k] = CellIndex(vectors.drop("rank"), self._tile_bytes)
+            best = self._cells[top_k].search(queries, top_k)
         if len(self._carried) > 1:
             best = best.join(self._chunks.drop("embedding"), "chunk_id")
         ranked = F.sort_array(F.collect_list(F.struct("rank", F.struct(*self._carried, "score").alias("hit"))))

@@ -1,7 +1,7 @@
 """Top-k search when neither the queries nor the vectors fit in one task.
 
 Both sides are cut into blocks. Each block of queries meets each block of vectors of the same cell in a tile of
-bounded size, and only a tile's best pairs leave its task. An exact search has a single cell.
+bounded size, and only a tile's best pairs leave its task.
 """
 
 from __future__ import annotations
@@ -36,8 +36,9 @@ def search_in_tiles(queries: DataFrame, vectors: DataFrame, top_k: int, cell_cou
     """Each query's best vectors among the cells that it visits, as query_key, chunk_id, score and rank.
 
     ``queries`` has a row (query_key, embedding, cell) for every visit, and ``vectors`` is (chunk_id, embedding, cell).
+    The vectors are read twice, so they should be stored.
     """
-    queries, vectors = cut_lineage(queries), cut_lineage(vectors)
+    queries = cut_lineage(queries)
     slots = queries.sparkSession.sparkContext.defaultParallelism
     grid = cut_lineage(_grid(queries, vectors, tile_bytes, slots / cell_count))
     tile_count = grid.agg(F.sum(F.col("query_blocks") * F.col("vector_blocks"))).first()[0] or 1

@@ -10,6 +10,7 @@ from deskmill.learning.cells import cluster_index, with_approximate_hits
 from deskmill.operators.grounding import with_docs_context, with_title_hits
 from deskmill.operators.pages import chunk_pages, with_page_facts
 from deskmill.operators.retrieval import VectorIndex, ranked_hits
+from deskmill.operators.tiles import TILE_BYTES
 from deskmill.operators.synthesis import outcome
 from deskmill.queries.desk import Desk
 from deskmill.reports.docs import chunk_usage, coverage_gaps, stale_groundings
@@ -67,10 +68,11 @@ def retrieve_from_large_index(spark: SparkSession, tables: str) -> DataFrame:
     return _retrieve(desk, VectorIndex(desk.doc_chunks.select("chunk_id", "url", "section_heading", "embedding")))
 
 
-def retrieve_without_broadcast(spark: SparkSession, tables: str) -> DataFrame:
+def retrieve_without_broadcast(spark: SparkSession, tables: str, tile_bytes: int = TILE_BYTES) -> DataFrame:
     """The exact search over the documentation tree, always in tiles, for executors with little memory to spare."""
     desk = Desk(spark, tables)
-    return _retrieve(desk, VectorIndex(desk.doc_chunks.select("chunk_id", "embedding"), max_broadcast_bytes=0))
+    vectors = desk.doc_chunks.select("chunk_id", "embedding")
+    return _retrieve(desk, VectorIndex(vectors, max_broadcast_bytes=0, tile_bytes=tile_bytes))
 
 
 def approx_doc_retrieval(spark: SparkSession, tables: str) -> DataFrame:

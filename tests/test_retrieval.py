@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from deskmill.functions.nearest import Block
 from deskmill.functions.vectors import unit_rows
 from deskmill.models.encoders import WordVectorEncoder
+from deskmill.operators import pruning
 from deskmill.operators.retrieval import VectorIndex, ranked_hits
+from deskmill.operators.tiles import search_in_tiles
 from deskmill.queries.desk import Desk
 from deskmill.sources.tables import literal_rows
 from tests.brute import expected
@@ -66,6 +68,22 @@ def test_both_ways_find_the_best_chunks(spark, size, options):
     assert_same_rows(search(spark, queries, vectors, 3, **options), wanted)
 
 
+def test_clustered_queries_are_shuffled_to_a_small_part_of_the_grid(spark, monkeypatch):
+    chance, visits = np.random.default_rng(1), []
+    themes = chance.normal(size=(60, 16))
+    points = unit_rows(themes[chance.integers(60, size=6300)] + 0.05 * chance.normal(size=(6300, 16))).astype(np.float32)
+    queries, vectors, vector_blocks = points[:300], points[300:], 100
+
+    def count_and_search(asking, *others):
+        visits.append(asking.count())
+        return search_in_tiles(asking, *others)
+
+    monkeypatch.setattr(pruning, "search_in_tiles", count_and_search)
+    found = search(spark, queries, vectors, 3, max_broadcast_bytes=0, tile_bytes=vectors.nbytes // vector_blocks)
+    assert sorted((row["query"], row["chunk_id"] // 10, row["score"]) for row in found) == sorted(best_pairs(queries, vectors, 3))
+    assert sum(visits) < len(queries) * vector_blocks / 10
+
+
 def test_both_ways_agree_when_only_some_cells_are_visited(spark):
     queries, vectors = clustered(4, 60), clustered(5, 150)
     cells = {"centres": vectors[:12].astype(float), "probes": 2}
