@@ -9,13 +9,13 @@ import re
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException
-from typing import Any
+from typing import Any, BinaryIO
 
 from deskmill.functions.words import ASCII_WORDS
 from deskmill.models.chat import BatchedModel, Generate, Request
@@ -24,10 +24,13 @@ from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 
 STAND_IN = "stand-in"
 
+# Sends a request within a timeout and gives the response's body, as ``urllib.request.urlopen`` does.
+Transport = Callable[..., BinaryIO]
+
 # The server can't handle this one request, for example because it is too long for the model.
 _REQUEST_REFUSED = (HTTPStatus.REQUEST_ENTITY_TOO_LARGE, HTTPStatus.BAD_REQUEST)
 _WORTH_WAITING = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS, *range(500, 600))
-_TOO_MANY_REFUSALS = 16
+_SHORTEST_CHAT = [{"role": "user", "content": "Reply with any object that fits the schema."}]
 _LONGEST_ASKED_PAUSE_SECONDS = 600
 
 
@@ -44,20 +47,21 @@ class ChatEndpoint:
     """A server with the common ``/v1/chat/completions`` interface. A batch is sent as concurrent requests.
 
     The key, if the server wants one, is read on the executors from the variable OPENAI_API_KEY. A request that
-    the server refuses has no reply. A server that stays away, denies access or refuses everything fails the task,
-    so that an outage isn't recorded as a verdict on the tickets.
+    the server refuses has no reply. A server that stays away, denies access or refuses even the shortest chat fails
+    the task, so that an outage isn't blamed on the tickets. ``transport`` replaces plain HTTP, for example to sign calls.
     """
 
     base_url: str
     model: str
     timeout_seconds: float = 600
     pauses_seconds: tuple[float, ...] = (1, 4, 15, 60)
+    transport: Transport | None = None
 
     def __call__(self, requests: Sequence[Request]) -> list[str | None]:
         with ThreadPoolExecutor(len(requests)) as pool:
             replies = list(pool.map(self._complete, requests))
-        if len(replies) >= _TOO_MANY_REFUSALS and all(reply is None for reply in replies):
-            raise RuntimeError(f"{self.base_url} answered none of a whole batch; check the model and its token limits.")
+        if set(replies) == {None} and self._complete({**requests[0], "messages": _SHORTEST_CHAT}) is None:
+            raise RuntimeError(f"{self.base_url} refuses even the shortest request; check the model and its token limits.")
         return replies
 
     def _complete(self, request: Request) -> str | None:
@@ -80,7 +84,7 @@ class ChatEndpoint:
         if key := os.environ.get("OPENAI_API_KEY"):
             call.add_unredirected_header("Authorization", f"Bearer {key}")
         try:
-            with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
+            with (self.transport or urllib.request.urlopen)(call, timeout=self.timeout_seconds) as response:
                 return json.load(response)["choices"][0]["message"].get("content")
         except urllib.error.HTTPError as error:
             if error.code in _REQUEST_REFUSED:
@@ -130,14 +134,14 @@ def load_stand_in() -> Generate:
     return lambda requests: [json.dumps(reply(request), separators=(",", ":")) for request in requests]
 
 
-def live_model(settings: ModelSettings) -> BatchedModel:
+def live_model(settings: ModelSettings, transport: Transport | None = None) -> BatchedModel:
     """The model that the settings name: served at ``endpoint``, loaded in the tasks, or the stand-in."""
     if not settings.model_source:
         raise ValueError(f"Set model_source to a model's name, or to {STAND_IN!r} for a rehearsal.")
     if settings.model_source == STAND_IN:
         load = load_stand_in
     elif settings.endpoint:
-        load = partial(ChatEndpoint, settings.endpoint, settings.model_source)
+        load = partial(ChatEndpoint, settings.endpoint, settings.model_source, transport=transport)
     else:
         load = partial(load_engine, settings.model_source, dict(settings.engine_options))
-    return BatchedModel(load, settings.batch_size, settings.concurrency)
+    return BatchedModel(load, settings.batch_size, settings.concurrency, settings.model_source)

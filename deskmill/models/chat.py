@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from types import CodeType
 from typing import TypedDict
 
 import pyarrow as pa
@@ -11,7 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.operators.keyed import attach, having_keys_of, newest_per_key, sort_friendly, top_per_key
-from deskmill.session import cut_lineage
+from deskmill.operators.parts import by_hash, in_parts, only_touched
+from deskmill.session import cut_lineage, scratch_folder
+from deskmill.sources.tables import read_parquet
+from deskmill.workers import once_per_worker
 
 # The order of calls in a log.
 CALL_ORDER = ("replied_at", "reply_id")
@@ -37,6 +45,10 @@ class ChatModel(ABC):
     # False for a model whose answers don't depend on the request, which then needn't be built.
     reads_requests = True
 
+    def fingerprint(self) -> str:
+        """Tells this model from others. Saved results record it, and a run with another model refuses them."""
+        return type(self).__qualname__
+
     @abstractmethod
     def answer(self, rows: DataFrame, stage: str, request: Column, where: Column | None = None) -> DataFrame:
         """Add ``generated_text``, ``replied`` and the call's ``reply_id``, if it has one, to rows about tickets.
@@ -57,29 +69,45 @@ class ChatModel(ABC):
         return self
 
 
+def _describe(load: object) -> str:
+    """A loader by its name, the constants in its code and any plain values bound to it."""
+    if isinstance(load, partial):
+        return f"{_describe(load.func)}{[*map(_describe, (*load.args, *load.keywords.values()))]}"
+    if isinstance(load, CodeType):
+        digest = hashlib.sha256(repr([load.co_names, *map(_describe, load.co_consts)]).encode()).hexdigest()
+        return f"{load.co_qualname}-{digest[:8]}"
+    if hasattr(load, "__code__"):
+        return _describe(load.__code__)
+    return repr(load) if isinstance(load, str | int | float) else getattr(load, "__qualname__", type(load).__qualname__)
+
+
 class BatchedModel(ChatModel):
-    """Runs a model inside tasks. Each task calls ``load`` once and reuses the result for all its batches.
+    """Runs a model inside tasks. Each Python worker calls ``load`` once and reuses the result for all its tasks.
 
     ``concurrency`` is the number of tasks, and so the most copies at work. Without it the rows stay where they
-    are, and every task slot may hold a copy.
+    are, and every task slot may hold a copy. ``name`` says which model this is; without one, it is told by ``load``.
     """
 
-    def __init__(self, load: Callable[[], Generate], batch_size: int = 32, concurrency: int | None = None) -> None:
-        self._load, self._batch_size, self._concurrency = load, batch_size, concurrency
+    def __init__(
+        self, load: Callable[[], Generate], batch_size: int = 32, concurrency: int | None = None, name: str = ""
+    ) -> None:
+        self._load = partial(once_per_worker, "chat model", uuid.uuid4(), load)
+        self._batch_size, self._concurrency, self._name = batch_size, concurrency, name or _describe(load)
+
+    def fingerprint(self) -> str:
+        return self._name
 
     def answer(self, rows: DataFrame, stage: str, request: Column, where: Column | None = None) -> DataFrame:
         load, batch_size = self._load, self._batch_size
 
         @F.arrow_udf("string")
         def ask_model(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            generate = None
             for column in columns:
                 replies: list[str | None] = [None] * len(column)
                 asked = [place for place, wanted in enumerate(column.is_valid().to_pylist()) if wanted]
                 for start in range(0, len(asked), batch_size):
-                    generate = load() if generate is None else generate
                     places = asked[start : start + batch_size]
-                    for place, reply in zip(places, generate(column.take(places).to_pylist()), strict=True):
+                    for place, reply in zip(places, load()(column.take(places).to_pylist()), strict=True):
                         replies[place] = reply
                 # A reply cut inside a surrogate pair has no UTF-8 form.
                 yield pa.array([reply and reply.encode(errors="replace") for reply in replies], pa.string())
@@ -100,6 +128,11 @@ class _ReplyTable(ChatModel):
     def __init__(self, replies: DataFrame) -> None:
         self._replies = replies.select("source_path", "stage", *_REPLY)
 
+    def fingerprint(self) -> str:
+        """The tables that the replies are read from, which may grow by further parts and partitions."""
+        tables = {re.sub(r"(/[^/]+=[^/]*)*/part-[^/]*$", "", file) for file in self._replies.inputFiles()}
+        return " ".join(["recorded", *sorted(tables)])
+
     def answer(self, rows: DataFrame, stage: str, request: Column, where: Column | None = None) -> DataFrame:
         answered = attach(rows, self._replies.where(F.col("stage") == stage).drop("stage"), ["source_path"])
         reply_id, text = (F.col(name) if where is None else F.when(where, F.col(name)) for name in _REPLY)
@@ -109,7 +142,20 @@ class _ReplyTable(ChatModel):
         return _ReplyTable(having_keys_of(self._replies, tickets, ["source_path"]))
 
     def for_many_runs(self, *stages: str) -> ChatModel:
-        return _ReplyTable(cut_lineage(self._replies.where(F.col("stage").isin(*stages))))
+        return _StoredReplies(self._replies.where(F.col("stage").isin(*stages)))
+
+
+class _StoredReplies(_ReplyTable):
+    """Replies saved in the order of their paths' hashes, so that a small run reads only the pages that it needs."""
+
+    def __init__(self, replies: DataFrame) -> None:
+        folder = scratch_folder(replies.sparkSession, "replies")
+        in_parts(replies, by_hash("source_path"), together=True).write.parquet(folder)
+        self._stored = read_parquet(replies.sparkSession, folder)
+        super().__init__(self._stored)
+
+    def about(self, tickets: DataFrame) -> ChatModel:
+        return _ReplyTable(self._stored.where(only_touched(tickets, by_hash("source_path")))).about(tickets)
 
 
 class RecordedModel(_ReplyTable):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
@@ -18,6 +19,7 @@ from deskmill.functions.vectors import sparse_product, to_embeddings, to_matrix
 from deskmill.functions.words import ANY_SCRIPT_WORDS, ASCII_WORDS
 from deskmill.operators.keyed import attach
 from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage
+from deskmill.workers import once_per_worker
 
 # A loaded encoder gives one row of numbers for each text of a batch.
 Encode = Callable[[Sequence[str]], np.ndarray]
@@ -113,17 +115,17 @@ class WordVectorEncoder(Encoder):
 
 
 class BatchedEncoder(Encoder):
-    """Runs any embedding model inside tasks. Each task calls ``load`` once and reuses the result."""
+    """Runs any embedding model inside tasks. Each Python worker calls ``load`` once and reuses the result."""
 
     def __init__(self, name: str, load: Callable[[], Encode], batch_size: int = 64) -> None:
-        self.name, self._load, self._batch_size = name, load, batch_size
+        self.name, self._batch_size = name, batch_size
+        self._load = partial(once_per_worker, "encoder", uuid.uuid4(), load)
 
     def with_embedding(self, rows: DataFrame, text: Column) -> DataFrame:
         load, batch_size = self._load, self._batch_size
 
         @F.arrow_udf("array<float>")
         def run_encoder(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = None
             for column in columns:
                 # A repeated text is encoded once, and texts of like length share a batch, which saves padding.
                 coded = column.dictionary_encode()
@@ -131,7 +133,7 @@ class BatchedEncoder(Encoder):
                 if not texts:
                     yield pa.nulls(len(column), pa.list_(pa.float32()))
                     continue
-                encode = load() if encode is None else encode
+                encode = load()
                 order = np.argsort([len(text) for text in texts])
                 batches = (order[start : start + batch_size] for start in range(0, len(order), batch_size))
                 vectors = np.vstack([encode([texts[place] for place in batch]) for batch in batches])

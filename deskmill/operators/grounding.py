@@ -30,6 +30,10 @@ class Documentation:
         quote = F.substring("text", 1, _QUOTED_CHARS).alias("quote")
         return VectorIndex(self.chunks.select("chunk_id", "embedding", heading, quote))
 
+    def fingerprint(self) -> str:
+        """Changes whenever the encoder or anything that a prompt could quote does."""
+        return f"{self.encoder.fingerprint()} {self.index.digest}"
+
 
 def with_title_hits(rows: DataFrame, index: VectorIndex, encoder: Encoder, top_k: int) -> DataFrame:
     """Add the ``embedding`` of each row's ``short_description`` and its ``hits`` in the index."""

@@ -2,7 +2,8 @@
 
 Model calls are the costly part, so each stage saves its results before anything reads them. A run that is started
 again with the same state folder asks only about what is missing. That also serves to lower the threshold: the
-saved scores are reused, and only the newly kept tickets go on to synthesis.
+saved scores are reused, and only the newly kept tickets go on to synthesis. Results that were saved with another
+model, prompt or documentation index are refused.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.locations import Location
@@ -33,13 +35,13 @@ from deskmill.operators.synthesis import (
     with_redaction,
 )
 from deskmill.operators.tickets import ticket_digest, with_only_fields
-from deskmill.schemas import FLAT_COLUMNS, QA_COLUMNS
-from deskmill.session import scratch_folder
+from deskmill.schemas import FLAT_COLUMNS, QA_COLUMNS, TICKET_BLOCKS
+from deskmill.session import cut_lineage, scratch_folder
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.commits import CommitLog
 from deskmill.sinks.outputs import check_outputs, refuse_nested, write_parquet
 from deskmill.sources.shards import read_shard_lines
-from deskmill.sources.tables import read_parquet
+from deskmill.sources.tables import literal_rows, read_parquet
 
 LOG = logging.getLogger(__name__)
 
@@ -79,7 +81,8 @@ class SynthesisRun:
     """A run and its saved results. Without ``state``, they go to a new folder under spark.checkpoint.dir.
 
     The saved results hold ticket text that isn't redacted. Each row has a ``request_digest``, which shows whether
-    two results were given for the same prompt.
+    two results were given for the same prompt. A request that a live model left ``unanswered`` is saved as such, and
+    the next run with the same state asks again.
     """
 
     def __init__(
@@ -114,6 +117,7 @@ class SynthesisRun:
         tickets = source if isinstance(source, DataFrame) else read_tickets(self._spark, shards, recursive=recursive)
         tickets = tickets if limit is None else filter_first(tickets, limit, F.col("record_id"))
         self._check_state(tickets)
+        self._check_basis(self._qa_log, self._qa_basis)
         LOG.info("Saving model results in %s.", self.state)
         self.gate(tickets, few=limit is not None)
         self.synthesize(few=limit is not None)
@@ -125,10 +129,13 @@ class SynthesisRun:
 
         def score(pending: DataFrame) -> DataFrame:
             model = self._model.about(pending) if few else self._model
-            gated = with_gate(with_model_input(pending, self._settings), model, self._settings)
-            return gated.select(*_SAVED_BY_BOTH, "quality_raw", "ticket_context", digest, ticket_digest())
+            inputs = with_model_input(pending.select("*", ticket_digest()), self._settings).drop(*TICKET_BLOCKS)
+            gated = with_gate(inputs, model, self._settings).withColumn("unanswered", self._unanswered("gate_replied"))
+            reason = F.when(F.col("unanswered"), "unanswered").otherwise(F.col("quality_reason"))
+            saved = (*_SAVED_BY_BOTH, "quality_raw", "ticket_context", "ticket_digest", "unanswered", digest)
+            return gated.withColumn("quality_reason", reason).select(*saved)
 
-        self._complete(self._gate_log, with_only_fields(tickets), score)
+        self._complete(self._gate_log, self._gate_basis, with_only_fields(tickets), score)
 
     def synthesize(self, *, few: bool = False) -> None:
         """Have Q&A written for the kept tickets that have none saved, and save the results."""
@@ -137,29 +144,32 @@ class SynthesisRun:
         def write(pending: DataFrame) -> DataFrame:
             model = self._model.about(pending) if few else self._model
             answered = with_qa(pending, model, self._settings, self._docs)
-            return answered.select(*_SAVED_BY_BOTH, *QA_COLUMNS, "qa_replied", "docs_chunks", digest)
+            unanswered = self._unanswered("qa_replied").alias("unanswered")
+            return answered.select(*_SAVED_BY_BOTH, *QA_COLUMNS, "qa_replied", "docs_chunks", unanswered, digest)
 
-        self._complete(self._qa_log, self.gate_results().where("quality_keep"), write)
+        self._complete(self._qa_log, self._qa_basis, self.gate_results().where("quality_keep"), write)
 
     def publish(self, outputs: Outputs) -> SynthesisReport:
         """Write the outputs from the saved results, each record once. An output that is current is left alone."""
-        gated, accepted = self.gate_results(), 0
-        if outputs.rejected:
-            self._publish(rejected_rows(gated, redacted=outputs.redact_rejected), outputs.rejected, outputs)
+        gated, seen, accepted = self.gate_results(), None, 0
+        counts = F.count("*").alias("loaded"), F.count_if("quality_keep").alias("kept")
+        if outputs.rejected and not self._stamp(outputs.rejected, outputs).exists():
+            observed = gated.observe(seen := Observation(), *counts)
+            self._publish(rejected_rows(observed, redacted=outputs.redact_rejected), outputs.rejected, outputs)
         if outputs.accepted:
             accepted = self._publish(accepted_rows(self.qa_results()), outputs.accepted, outputs)
-        loaded, kept = gated.agg(F.count("*"), F.count_if("quality_keep")).first()
+        loaded, kept = (seen.get["loaded"], seen.get["kept"]) if seen else gated.agg(*counts).first()
         report = SynthesisReport(loaded, kept, loaded - kept, accepted)
         LOG.info("Published the run: %s", report)
         return report
 
     def gate_results(self) -> DataFrame:
         """The saved scores, judged by the current threshold. ``commit`` numbers the saves from 1."""
-        return self._gate_log.read().withColumn("quality_keep", keeps(self._settings.threshold))
+        return self._saved(self._gate_log).withColumn("quality_keep", keeps(self._settings.threshold))
 
     def qa_results(self) -> DataFrame:
         """The saved Q&A replies, failed ones included. ``commit`` numbers the saves from 1."""
-        return self._qa_log.read().withColumn("quality_keep", keeps(self._settings.threshold))
+        return self._saved(self._qa_log).withColumn("quality_keep", keeps(self._settings.threshold))
 
     def outcomes(self) -> DataFrame:
         """Every record's gate results and ``outcome``, with its redacted question and answer if it was accepted."""
@@ -182,13 +192,58 @@ class SynthesisRun:
                 "this input needs its own state folder."
             )
 
-    def _complete(self, log: CommitLog, rows: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> None:
+    @cached_property
+    def _gate_basis(self) -> str:
+        """The prompt names the threshold, but scores stay comparable without it, so that regating can reuse them."""
+        return self._basis(gate_request(replace(self._settings, threshold=DEFAULT_SETTINGS.threshold)))
+
+    @cached_property
+    def _qa_basis(self) -> str:
+        grounding = (self._docs.fingerprint(), self._settings.top_k) if self._docs else ()
+        return self._basis(qa_request(self._settings), *grounding)
+
+    def _basis(self, request: Column, *more: object) -> str:
+        """Stands for all that a stage's results depend on, apart from the ticket."""
+        blank = literal_rows(self._spark, [("-", "-")], "ticket_context string, docs_context string")
+        parts = self._model.fingerprint(), blank.select(F.to_json(request)).first()[0], self._settings.context_max_chars
+        return hashlib.sha256(repr((*parts, *more)).encode()).hexdigest()
+
+    def _check_basis(self, log: CommitLog, basis: str) -> None:
+        if not log.numbers():
+            return
+        saved = log.read()
+        if "basis" not in saved.columns or not saved.where(F.col("basis") != basis).isEmpty():
+            raise ValueError(
+                f"{self.state} holds results of another model, prompt or documentation index; "
+                "this run needs its own state folder."
+            )
+
+    def _unanswered(self, replied: str) -> Column:
+        """Whether to ask again later. A log of calls that lacks a reply has nothing more to say."""
+        return ~F.col(replied) if self._model.reads_requests else F.lit(False)
+
+    def _saved(self, log: CommitLog) -> DataFrame:
+        """One saved row for each record: its answer, or else the note that it has none so far."""
+        saved = log.read()
+        if len(log.numbers()) == 1 or saved.where("unanswered").isEmpty():
+            return saved
+        answered = saved.where("NOT unanswered")
+        return answered.unionByName(_without(saved.where("unanswered"), answered))
+
+    def _complete(self, log: CommitLog, basis: str, rows: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> None:
+        self._check_basis(log, basis)
+        noted = None
         if log.numbers():
-            rows = _without(rows, log.read())
+            saved = log.read()
+            rows = _without(rows, saved.where("NOT unanswered"))
             if rows.isEmpty():
                 return
+            noted = saved.where("unanswered").select("record_id", "unanswered")
         for portion in self._portions(rows):
-            log.append(stage(portion))
+            results = stage(portion).withColumn("basis", F.lit(basis))
+            if noted is not None and not noted.isEmpty():
+                results = cut_lineage(results).join(noted, noted.columns, "left_anti")
+            log.append(results)
 
     def _portions(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Deal the rows into one portion per save point, so that a failure repeats the calls of one at most."""
@@ -203,13 +258,17 @@ class SynthesisRun:
         yield from (stored.where(F.col("portion") == number).drop("portion") for number in range(count))
 
     def _publish(self, rows: DataFrame, folder: str, outputs: Outputs) -> int:
-        stamp = Location(self._spark, f"{folder}/_PUBLISHED-{self._edition(outputs)}")
+        stamp = self._stamp(folder, outputs)
         if stamp.exists():
             return read_parquet(self._spark, folder, "source_path string").count()
         count = write_parquet(rows, folder, overwrite=outputs.overwrite)
         stamp.touch()
         return count
 
+    def _stamp(self, folder: str, outputs: Outputs) -> Location:
+        """The file whose presence shows that an output is current."""
+        return Location(self._spark, f"{folder}/_PUBLISHED-{self._edition(outputs)}")
+
     def _edition(self, outputs: Outputs) -> str:
         """Stands for all that the outputs depend on. A state folder made anew at an old path has a new identity."""
         identity = Location(self._spark, f"{self.state}/identity")

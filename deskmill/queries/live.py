@@ -1,7 +1,8 @@
 """Queries that run a model inside tasks instead of replaying its log.
 
-The Spark setting ``spark.deskmill.settings`` names the TOML file that says which language model and which encoder
-to use. Where it names none, a stand-in takes their place, and the result's ``model`` or ``encoder`` column says so.
+Each takes its language model or encoder as an argument, or else from the TOML file that the Spark setting
+``spark.deskmill.settings`` names. With neither, the run is a rehearsal: a stand-in answers, a warning is logged, and
+the result's ``model`` or ``encoder`` column says so.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskmill.models.backends import STAND_IN, live_model, load_stand_in
 from deskmill.models.chat import BatchedModel, ChatModel
-from deskmill.models.encoders import pretrained_encoder
+from deskmill.models.encoders import Encoder, pretrained_encoder
 from deskmill.models.prompts import GATE, gate_request
 from deskmill.operators.pages import chunk_pages
 from deskmill.operators.synthesis import outcome, with_gate, with_model_input, with_qa, with_redaction
@@ -22,15 +23,21 @@ from deskmill.operators.tickets import present
 from deskmill.queries.desk import SETTINGS_KEY, Desk
 from deskmill.schemas import GATE_COLUMNS
 from deskmill.session import cut_lineage
-from deskmill.settings import ModelSettings
 
 LOG = logging.getLogger(__name__)
 
 
-def _chat_settings(desk: Desk) -> ModelSettings:
+def _configured_model(desk: Desk) -> ChatModel:
     if not desk.settings.model_source:
         LOG.warning("%s names no language model; the stand-in answers instead.", SETTINGS_KEY)
-    return replace(desk.settings, model_source=desk.settings.model_source or STAND_IN)
+    return live_model(replace(desk.settings, model_source=desk.settings.model_source or STAND_IN))
+
+
+def _configured_encoder(desk: Desk) -> Encoder:
+    if desk.settings.encoder_source:
+        return pretrained_encoder(desk.settings.encoder_source)
+    LOG.warning("%s names no pretrained encoder; the word vectors stand in.", SETTINGS_KEY)
+    return desk.encoder
 
 
 def batch_generate_with_model(spark: SparkSession, tables: str, model: ChatModel | None = None) -> DataFrame:
@@ -41,35 +48,32 @@ def batch_generate_with_model(spark: SparkSession, tables: str, model: ChatModel
     return present(replies, "record_id", "source_path", "incident_number", "generated_text")
 
 
-def live_quality_scoring(spark: SparkSession, tables: str) -> DataFrame:
-    """Have the configured model score every ticket. The result is saved, so reading it again costs no calls."""
+def live_quality_scoring(spark: SparkSession, tables: str, model: ChatModel | None = None) -> DataFrame:
+    """Have the model score every ticket. The result is saved, so reading it again costs no calls."""
     desk = Desk(spark, tables)
-    settings = _chat_settings(desk)
-    gated = with_gate(with_model_input(desk.tickets, settings), live_model(settings), settings)
+    model, settings = model or _configured_model(desk), desk.settings
+    gated = with_gate(with_model_input(desk.tickets, settings), model, settings)
     scores = present(gated, "record_id", "source_path", *GATE_COLUMNS)
-    return cut_lineage(scores).withColumn("model", F.lit(settings.model_source))
+    return cut_lineage(scores).withColumn("model", F.lit(model.fingerprint()))
 
 
-def live_qa_generation(spark: SparkSession, tables: str) -> DataFrame:
-    """Have the configured model write redacted Q&A, grounded in the handbook, for the tickets the gate kept."""
+def live_qa_generation(spark: SparkSession, tables: str, model: ChatModel | None = None) -> DataFrame:
+    """Have the model write redacted Q&A, grounded in the handbook, for the tickets the gate kept."""
     desk = Desk(spark, tables)
-    settings = _chat_settings(desk)
-    answered = with_qa(desk.kept, live_model(settings), settings, desk.handbook).withColumn("outcome", outcome())
+    model, settings = model or _configured_model(desk), desk.settings
+    answered = with_qa(desk.kept, model, settings, desk.handbook).withColumn("outcome", outcome())
     texts = ("qa_question", "qa_answer", "qa_summary", "qa_tags")
     written = present(with_redaction(answered), "record_id", "source_path", "outcome", *texts, "docs_chunks")
-    return cut_lineage(written).withColumn("model", F.lit(settings.model_source))
+    return cut_lineage(written).withColumn("model", F.lit(model.fingerprint()))
 
 
-def neural_text_embedding(spark: SparkSession, tables: str) -> DataFrame:
-    """Documentation chunks and ticket titles as unit vectors from the same configured sentence encoder.
+def neural_text_embedding(spark: SparkSession, tables: str, encoder: Encoder | None = None) -> DataFrame:
+    """Documentation chunks and ticket titles as unit vectors from the same sentence encoder.
 
     ``item`` is a title's record_id, or a chunk's path and position. The stand-in is the word_vectors table.
     """
     desk = Desk(spark, tables)
-    source = desk.settings.encoder_source
-    if not source:
-        LOG.warning("%s names no pretrained encoder; the word vectors stand in.", SETTINGS_KEY)
-    encoder = pretrained_encoder(source) if source else desk.encoder
+    encoder = encoder or _configured_encoder(desk)
     chunks = chunk_pages(desk.pages).select(F.lit("chunk"), F.concat_ws("#", "path", "position"), "text")
     titles = desk.titles.select(F.lit("title"), F.col("record_id").cast("string"), "short_description")
     embedded = encoder.with_embedding(chunks.union(titles).toDF("kind", "item", "text"), F.col("text"))

@@ -18,9 +18,11 @@ from deskmill.models.backends import ChatEndpoint, live_model, load_engine
 from deskmill.models.encoders import load_onnx, load_sentence_transformer
 from deskmill.models.prompts import GATE_SCHEMA
 from deskmill.queries.desk import SETTINGS_KEY
-from deskmill.queries.live import neural_text_embedding
+from deskmill.queries.live import live_qa_generation, live_quality_scoring, neural_text_embedding
 from deskmill.queries.replies import gate_requests
+from deskmill.queries.shards import trace_incidents
 from deskmill.settings import ModelSettings
+from tests.brute.desk import BruteDesk
 from tests.brute.text import field, redacted
 from tests.support import rows_of
 
@@ -139,12 +141,43 @@ def test_pauses_are_spread_and_follow_the_server(server, monkeypatch, asked, lea
     assert len(set(pauses)) == 5 and all(least <= pause <= 1.5 * least for pause in pauses)
 
 
-def test_one_refused_request_has_no_reply(server):
+def test_one_refused_request_has_no_reply_even_alone_in_its_batch(server):
     server.script = [400]
     assert set(server.endpoint([REQUEST] * 2)) == {None, "fine"}
+    server.script = [413]
+    assert server.endpoint([REQUEST]) == [None]
+
+
+def test_both_live_queries_through_an_endpoint_with_its_own_transport(spark, made_up_tables):
+    def transport(call, timeout):
+        body = json.loads(call.data)
+        size = len(body["messages"][1]["content"].partition("Ticket:\n")[2])
+        replies = {
+            "gate_verdict": {"score": size % 101, "keep": True, "reason": body["model"]},
+            "qa_record": {"question": str(size), "answer": "Ask x@example.org", "summary": "s", "tags": ["t"]},
+        }
+        content = json.dumps(replies[body["response_format"]["json_schema"]["name"]])
+        return io.BytesIO(json.dumps({"choices": [{"message": {"content": content}}]}).encode())
+
+    model = live_model(ModelSettings("tiny", "http://models.example", batch_size=5, concurrency=3), transport)
+    sizes = {key: len(context.strip()[:12000]) for key, context in BruteDesk(made_up_tables).contexts.items()}
+    scores = rows_of(live_quality_scoring(spark, made_up_tables, model))
+    assert {row["record_id"]: row["quality_score"] for row in scores} == {key: size % 101 for key, size in sizes.items()}
+    assert {(row["quality_reason"], row["model"]) for row in scores} == {("tiny", "tiny")}
+    written = rows_of(live_qa_generation(spark, made_up_tables, model))
+    assert all(row["qa_question"] == str(sizes[row["record_id"]]) for row in written)
+    assert {(row["outcome"], row["qa_answer"], row["model"]) for row in written} == {("accepted", "Ask [EMAIL]", "tiny")}
+
+
+def test_traces_follow_the_settings_file(spark, made_up_tables, tmp_path, configure):
+    (tmp_path / "s.toml").write_text("context_max_chars = 60\nquality.score_threshold = 0\ndocs.top_k = 1")
+    configure({SETTINGS_KEY: str(tmp_path / "s.toml")})
+    rows = rows_of(trace_incidents(spark, made_up_tables))
+    assert all(row["quality_keep"] and len(row["ticket_context"]) <= 63 for row in rows)
+    assert max(len(row["docs_chunks"]) for row in rows) == 1
 
 
-@pytest.mark.parametrize(("script", "requests"), [([503] * 3, 1), ([401], 1), ([400] * 16, 16)])
+@pytest.mark.parametrize(("script", "requests"), [([503] * 3, 1), ([401], 1), ([400] * 99, 1), ([400] * 99, 15)])
 def test_an_outage_is_an_error_and_not_a_verdict(server, script, requests):
     server.script = script
     with pytest.raises((urllib.error.HTTPError, RuntimeError)):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from deskmill.models.chat import RecordedModel
 from deskmill.operators.ordering import draw, filter_first, in_order, number_rows
 from deskmill.operators.totals import sum_over_batches
 from deskmill.plans.archive import TicketArchive
@@ -111,3 +112,26 @@ def test_replaced_output_is_kept_where_readers_do_not_see_it(spark, tmp_path):
     assert column(spark.read.parquet(str(tmp_path)), "id") == [1, 2]
     [kept] = tmp_path.glob(".week=1.replaced-*")
     assert column(spark.read.parquet(*map(str, kept.glob("part-*"))), "id") == [0, 1, 2]
+
+
+def rows_scanned(frame):
+    """How many rows the file scans of a query hand on, after skipping what they can."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def test_a_small_batch_reads_only_the_parts_of_stored_tables_that_it_touches(spark, tmp_path, configure):
+    configure({"parquet.page.row.count.limit": "100", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(50_000, numPartitions=1).selectExpr("string(id) AS source_path", "id AS reply_id")
+    batch = rows.where("reply_id % 2000 = 0").withColumn("reply_id", F.lit(25_000).cast("bigint"))
+    stored = KeyedTable(spark, str(tmp_path), "source_path string, reply_id bigint", ["source_path"])
+    stored.replace_all(rows)
+    stored.upsert(rows.where("reply_id < 5000"), delete=F.col("reply_id") == 0)
+    newer = stored.newer_than_stored(batch, ["reply_id"], batch)
+    assert column(newer, "is_new_key") == [False] * 12 + [True] and 0 < rows_scanned(newer) < 10_000
+
+    log = rows.selectExpr("*", "'gate' AS stage", "now() AS replied_at", "'{}' AS generated_text")
+    answered = RecordedModel(log).for_many_runs("gate").about(batch).answer(batch.drop("reply_id"), "gate", F.lit(None))
+    assert column(answered, "reply_id") == list(range(0, 50_000, 2000)) and 0 < rows_scanned(answered) < 10_000

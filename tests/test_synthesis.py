@@ -1,22 +1,27 @@
 """The synthesis job and its relatives with a model that runs in tasks. Tickets and replies are made up."""
 
 import json
+import os
 import re
 from dataclasses import astuple, replace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from deskmill.models.backends import load_stand_in
 from deskmill.models.chat import BatchedModel, RecordedModel
+from deskmill.models.encoders import BatchedEncoder
 from deskmill.operators.grounding import Documentation
 from deskmill.plans.current_dataset import CurrentDataset
 from deskmill.plans.retry import gate_with_retries
 from deskmill.plans.synthesize import Outputs, SynthesisRun
 from deskmill.plans.trace import trace
+from deskmill.queries.desk import Desk
 from deskmill.settings import ModelSettings
+from deskmill.sinks.commits import CommitLog
 from tests.made_up import call, entry, moment, record, ticket, verdict
-from tests.support import Witness, column, rows_of, snapshot, table, write_tree
+from tests.support import Witness, column, rows_of, shuffled_columns, snapshot, table, write_tree
 
 
 def scoring(score, number):
@@ -58,7 +63,70 @@ def test_each_record_is_asked_once_and_only_kept_ones_get_documentation(spark, t
 
 def test_batch_size_and_concurrency_are_kept(spark, tickets, witness):
     SynthesisRun(spark, witness.model(batch_size=4, concurrency=2)).gate(tickets)
-    assert (witness.loads(), max(map(len, witness.batches())), len(witness.items())) == (2, 4, 30)
+    assert witness.loads() <= 2 and (max(map(len, witness.batches())), len(witness.items())) == (4, 30)
+
+
+def test_many_tasks_load_a_model_and_an_encoder_once_for_each_worker(spark, tmp_path):
+    def once(kind, work):
+        def load():
+            (tmp_path / f"{kind}-{os.getpid()}").touch(exist_ok=False)
+            return work
+
+        return load
+
+    model = BatchedModel(once("model", lambda requests: ["{}"] * len(requests)))
+    encoder = BatchedEncoder("ones", once("encoder", lambda texts: [[1.0]] * len(texts)))
+    rows = spark.range(96, numPartitions=96).withColumn("text", F.col("id").cast("string"))
+    assert len(rows_of(model.answer(rows, "gate", F.struct("text")))) == 96
+    assert len(rows_of(encoder.with_embedding(rows, F.col("text")))) == 96
+    assert all(0 < len(list(tmp_path.glob(f"{kind}-*"))) < 96 for kind in ("model", "encoder"))
+
+
+def test_results_of_another_model_prompt_or_index_are_refused(spark, tickets, outputs, docs):
+    model, again = BatchedModel(lambda: lambda requests: ['{"score": 99}'] * len(requests)), replace(outputs, overwrite=True)
+    first = SynthesisRun(spark, model, docs=docs)
+    first.run(tickets, outputs)
+    edited = Documentation(docs.chunks.withColumn("text", F.upper("text")), docs.encoder)
+    for other in (
+        {"model": BatchedModel(lambda: lambda requests: ['{"score": 0}'] * len(requests))},
+        {"settings": ModelSettings(retired_systems=("Old",))},
+        {"settings": ModelSettings(context_max_chars=500)},
+        {"settings": ModelSettings(qa_temperature=1)},
+        {"settings": ModelSettings(top_k=1)},
+        {"docs": edited},
+        {"docs": None},
+    ):
+        with pytest.raises(ValueError, match="another model, prompt or documentation"):
+            SynthesisRun(spark, **{"model": model, "docs": docs, **other}, state=first.state).run(tickets, again)
+    harmless = ModelSettings(threshold=100, batch_size=1, save_points=2)
+    assert astuple(SynthesisRun(spark, model, harmless, docs, first.state).run(tickets, again)) == (30, 0, 30, 0)
+
+
+def test_refused_requests_are_no_verdicts_and_are_asked_again(spark, tickets, outputs, tmp_path, witness):
+    def load_choosy():
+        def refuses(request):
+            return re.search(r"disk n0\\n.*gate_verdict|disk n3\\n.*qa_record", json.dumps(request))
+
+        return lambda requests: [None if refuses(request) else load_stand_in()([request])[0] for request in requests]
+
+    def run(model):
+        job = SynthesisRun(spark, model, state=str(tmp_path / "state"))
+        return astuple(job.run(tickets, replace(outputs, overwrite=True)))
+
+    for _ in range(2):
+        assert run(Witness(tmp_path).model(load_choosy)) == (30, 9, 21, 8)
+        assert column(spark.read.parquet(outputs.rejected), "quality_reason").count("unanswered") == 1
+    assert run(witness.model()) == (30, 10, 20, 10)
+    assert (asked_about(witness, "gate_verdict"), asked_about(witness, "qa_record")) == ([0], [0, 3])
+
+
+def test_the_gate_shuffles_contexts_but_not_the_raw_tickets(spark, made_up_tables, witness, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    desk, shuffles = Desk(spark, made_up_tables), []
+    monkeypatch.setattr(CommitLog, "append", lambda _, rows: shuffles.append(set().union(*shuffled_columns(rows))))
+    for model in (desk.model, witness.model(concurrency=2)):
+        SynthesisRun(spark, model).gate(desk.tickets)
+    assert [columns & {"ticket_context", "discussions", "incident_fields"} for columns in shuffles] == [{"ticket_context"}] * 2
 
 
 def test_a_model_that_drops_replies_fails_the_job(spark, tickets, witness):
@@ -173,10 +241,12 @@ def test_a_merge_runs_the_gate_and_the_writing_in_different_tasks(spark, tickets
     notes = tmp_path / "tasks"
     notes.mkdir()
 
-    def load_once_per_task():
-        (notes / str(TaskContext.get().taskAttemptId())).touch(exist_ok=False)
-        return load_stand_in()
+    def generate_and_note(requests):
+        stage = json.loads(requests[0]["response_schema"])["title"]
+        (notes / f"{TaskContext.get().taskAttemptId()}.{stage}").touch()
+        return load_stand_in()(requests)
 
     dataset = CurrentDataset(spark, str(tmp_path / "dataset"))
-    dataset.merge(tickets, BatchedModel(load_once_per_task))
+    dataset.merge(tickets, BatchedModel(lambda: generate_and_note))
+    assert len({note.stem for note in notes.iterdir()}) == len(list(notes.iterdir()))
     assert dataset.read().count() == 10
