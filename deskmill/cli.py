@@ -26,11 +26,12 @@ from deskmill.operators.search import run_searches
 from deskmill.plans.convert import DEFAULT_FORMAT, ShardFormat, convert_export
 from deskmill.plans.end_to_end import build_dataset
 from deskmill.plans.index import DocsIndex, load_documentation
+from deskmill.plans.suggest import suggest_answers
 from deskmill.plans.synthesize import Outputs, SynthesisRun
 from deskmill.plans.trace import trace
 from deskmill.queries.catalog import all_queries
 from deskmill.queries.desk import SETTINGS_KEY
-from deskmill.reports.outputs import QA_VIEW, focused_view, inspect_outputs, row_at
+from deskmill.reports.outputs import QA_VIEW, focused_view, inspect_outputs, row_at, with_original_ticket
 from deskmill.schemas import TABLES
 from deskmill.session import build_session
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
@@ -39,7 +40,8 @@ from deskmill.sources.shards import BROWSABLE_SUFFIXES, read_shard_lines
 from deskmill.sources.tables import literal_rows, read_parquet
 from deskmill.streaming.dataset import synthesize_arrivals
 from deskmill.streaming.export import convert_arrivals
-from deskmill.streaming.runner import StreamRun, arriving_rows, arriving_ticket_files
+from deskmill.streaming.manifest import ExportManifest
+from deskmill.streaming.runner import StreamRun, arriving_rows
 
 Options = argparse.Namespace
 
@@ -175,20 +177,31 @@ def _trace(spark: SparkSession, options: Options) -> None:
 
 
 def _inspect(spark: SparkSession, options: Options) -> None:
-    """Show the sizes and columns of a run's outputs, its first accepted rows, or one whole row."""
+    """Show the sizes and columns of both outputs of a run, or the first rows or one whole row of either."""
+    folder = options.accepted or options.rejected
+    if not folder:
+        raise ValueError("Name a folder with --accepted or --rejected.")
     if options.row is not None:
-        _print_rows(row_at(read_parquet(spark, options.accepted), options.row))
-    elif options.rejected:
+        _print_rows(with_original_ticket(row_at(read_parquet(spark, folder), options.row)))
+    elif options.accepted and options.rejected:
         _print_rows(inspect_outputs(spark, options.accepted, options.rejected))
     else:
-        _print_rows(focused_view(read_parquet(spark, options.accepted), options.columns, options.rows))
+        rows = read_parquet(spark, folder)
+        _print_rows(focused_view(rows, options.columns or (QA_VIEW if options.accepted else rows.columns), options.rows))
+
+
+def _suggest(spark: SparkSession, options: Options) -> None:
+    """Suggest past answers from a Q&A dataset for the open tickets of an export."""
+    folders = options.accepted, options.export, options.output
+    _print(asdict(suggest_answers(spark, *folders, _encoder(spark, options), overwrite=options.overwrite)))
 
 
 def _watch_export(spark: SparkSession, options: Options) -> None:
     """Convert ticket files as they arrive in a folder."""
-    files, rules = arriving_ticket_files(spark, options.export), RuleSet.from_toml(options.rules)
+    rules, manifest = RuleSet.from_toml(options.rules), ExportManifest(spark, options.export, f"{options.output}/_files")
     run, packing = StreamRun(options.checkpoint, options.interval), _shard_format(spark, options)
-    convert_arrivals(files, rules, options.output, options.quarantine, run, packing).awaitTermination()
+    query = convert_arrivals(manifest.files(), rules, options.output, options.quarantine, run, packing)
+    manifest.follow(query, options.interval)
 
 
 def _watch_tickets(spark: SparkSession, options: Options) -> None:
@@ -243,8 +256,8 @@ _FLAGS = {
     "query": {"default": "", "help": "for example 'state:closed vpn'"},
     "width": {"type": int, "default": LINE_WIDTH, "help": "longest line"},
     "rows": {"type": int, "default": 20, "help": "how many rows to print"},
-    "row": {"type": int, "help": "print the whole row at this place in path order"},
-    "columns": {"nargs": "+", "default": QA_VIEW, "help": "columns to print; absent ones are ignored"},
+    "row": {"type": int, "nargs": "?", "const": 0, "help": "print the whole row at this index, by default the first"},
+    "columns": {"nargs": "+", "help": "columns to print; absent ones are ignored"},
     "incident": {"help": "incident number"},
     "incidents": {"nargs": "+", "help": "incident numbers"},
     "raw": {"action": "store_true", "help": "print the record's whole JSON"},
@@ -270,7 +283,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] =
     "search": (_search, "shards", "query width rows no-recursive"),
     "show": (_show, "shards incident", "raw no-recursive"),
     "trace": (_trace, "shards incidents", f"force-qa replay index {_ENCODING} no-recursive"),
-    "inspect": (_inspect, "accepted", "rejected columns rows row"),
+    "inspect": (_inspect, "", "accepted rejected columns rows row"),
+    "suggest": (_suggest, "accepted export output", f"{_ENCODING} overwrite"),
     "watch-export": (_watch_export, "export output quarantine rules checkpoint", f"{_PACKING} interval"),
     "watch-tickets": (_watch_tickets, "tickets output checkpoint", f"replay index {_ENCODING} interval"),
     "query": (_query, "tables", "settings output overwrite rows"),

@@ -11,16 +11,28 @@ from pyspark.sql import functions as F
 from deskmill.functions.times import utc_midnight
 from deskmill.operators.records import record_tickets
 from deskmill.operators.synthesis import accepted_rows, rejected_rows
-from deskmill.operators.tickets import present
+from deskmill.operators.tickets import present, with_flat_fields
 from deskmill.plans.current_dataset import CurrentDataset
 from deskmill.plans.end_to_end import build_dataset
 from deskmill.plans.retry import gate_with_retries
+from deskmill.plans.suggest import suggest_answers
 from deskmill.plans.synthesize import Outputs, SynthesisRun
 from deskmill.queries.desk import Desk
+from deskmill.reports.audits import account_leaks, faithfulness
 from deskmill.reports.gate import stage_counts
-from deskmill.reports.outputs import focused_view, inspect_outputs, pii_audit, top_tags
-from deskmill.schemas import ACCEPTED, GATE_COLUMNS, REJECTED, RESULT_COLUMNS
+from deskmill.reports.outputs import (
+    browse_output,
+    field_by_field,
+    focused_view,
+    inspect_outputs,
+    pii_audit,
+    row_at,
+    top_tags,
+    with_row_index,
+)
+from deskmill.schemas import ACCEPTED, GATE_COLUMNS, REJECTED, RESULT_COLUMNS, TICKET_BLOCKS
 from deskmill.session import cut_lineage
+from deskmill.sinks.outputs import write_parquet
 from deskmill.sources.tables import read_parquet
 
 
@@ -28,6 +40,20 @@ def _both_outputs(desk: Desk) -> Outputs:
     return Outputs(desk.scratch("accepted"), desk.scratch("rejected"))
 
 
+def _stored_dataset(desk: Desk) -> DataFrame:
+    """The accepted rows of the recorded replies, written to a folder and read from there alone."""
+    folder = desk.scratch("accepted")
+    write_parquet(accepted_rows(desk.answered), folder)
+    return read_parquet(desk.spark, folder)
+
+
+def _merged_dataset(desk: Desk) -> str:
+    """The folder of a dataset into which all tickets were merged week by week."""
+    folder = desk.scratch("dataset")
+    CurrentDataset(desk.spark, folder, desk.settings).merge_by_week(desk.tickets, desk.model)
+    return folder
+
+
 def gate_tickets(spark: SparkSession, tables: str) -> DataFrame:
     """Score every ticket, write the rejected ones with their reasons, and return all verdicts."""
     desk = Desk(spark, tables)
@@ -108,10 +134,7 @@ def regate_at_new_threshold(spark: SparkSession, tables: str, threshold: int = 6
 
 def merge_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
     """Keep one dataset current over weekly runs: insert new tickets, replace re-exported ones, withdraw others."""
-    desk = Desk(spark, tables)
-    dataset = CurrentDataset(spark, desk.scratch("dataset"), desk.settings)
-    dataset.merge_by_week(desk.tickets, desk.model)
-    return dataset.read()
+    return CurrentDataset(spark, _merged_dataset(Desk(spark, tables))).read()
 
 
 def retry_failed_replies(spark: SparkSession, tables: str) -> DataFrame:
@@ -129,9 +152,44 @@ def inspect_run_outputs(spark: SparkSession, tables: str) -> DataFrame:
     return inspect_outputs(spark, outputs.accepted, outputs.rejected)
 
 
-def preview_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
-    """The dataset's first three rows in path order, with just the columns that a reader checks."""
-    return focused_view(accepted_rows(Desk(spark, tables).answered))
+def preview_qa_dataset(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """A stored dataset's first three rows, with just the columns that a reader checks. Without ``folder``, one is made."""
+    return focused_view(read_parquet(spark, folder) if folder else _stored_dataset(Desk(spark, tables)))
+
+
+def qa_row_details(spark: SparkSession, tables: str, folder: str | None = None, index: int | None = None) -> DataFrame:
+    """A stored dataset's rows, or the one at ``index``, field by field under a stable index."""
+    stored = read_parquet(spark, folder) if folder else _stored_dataset(Desk(spark, tables))
+    return field_by_field(with_row_index(stored) if index is None else row_at(stored, index))
+
+
+def browse_rejected_output(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """A run's stored rejections with scores, reasons and raw replies, numbered in a stable order for paging."""
+    if not folder:
+        desk = Desk(spark, tables)
+        write_parquet(rejected_rows(desk.gated), folder := desk.scratch("rejected"))
+    return browse_output(spark, folder)
+
+
+def audit_qa_faithfulness(spark: SparkSession, tables: str) -> DataFrame:
+    """For each accepted record, the flags, versions, codes and tags that its ticket never mentions."""
+    desk = Desk(spark, tables)
+    kept = with_flat_fields(desk.kept).drop(*TICKET_BLOCKS)
+    return faithfulness(with_qa(kept, desk.model, desk.settings, desk.handbook), desk.settings)
+
+
+def find_account_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the login names of requesters and staff survive redaction in the dataset."""
+    desk = Desk(spark, tables)
+    return account_leaks(desk.answered, desk.tickets)
+
+
+def suggest_answers_for_open_tickets(spark: SparkSession, tables: str) -> DataFrame:
+    """For each open ticket of the export, the three closest questions of the merged dataset, with their answers."""
+    desk = Desk(spark, tables)
+    output = desk.scratch("suggested")
+    suggest_answers(spark, _merged_dataset(desk), desk.table("ticket_files"), output, desk.encoder)
+    return read_parquet(spark, f"{output}/suggestions")
 
 
 def synthesis_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,16 +30,56 @@ QA_VIEW = (
 _AUDITED = {"accepted": (*REDACTED_COLUMNS, "qa_tags"), "rejected": ("quality_reason", "quality_raw")}
 
 
+def _total_order(rows: DataFrame) -> list[str]:
+    """By source_path and then by every other column, so that only equal rows tie."""
+    return sorted(rows.columns, key=lambda name: name != "source_path")
+
+
 def focused_view(rows: DataFrame, columns: Sequence[str] = QA_VIEW, count: int = 3) -> DataFrame:
-    """The first rows in source_path order, showing those of the chosen columns that exist."""
-    return rows.orderBy("source_path").limit(count).select(*(name for name in columns if name in rows.columns))
+    """The first rows of ``with_row_index``, showing those of the chosen columns that exist."""
+    return rows.orderBy(_total_order(rows)).limit(count).select(*(name for name in columns if name in rows.columns))
+
+
+def with_row_index(rows: DataFrame) -> DataFrame:
+    """The rows led by ``row_index``: their place from 0 in an order that doesn't depend on how they are stored."""
+    return number_rows(in_order(rows, *_total_order(rows)), "row_index").rows.select("row_index", *rows.columns)
+
+
+def row_at(rows: DataFrame, index: int = 0) -> DataFrame:
+    """One row of ``with_row_index``. Only the paths are ranked, and then just the rows of the path found."""
+    paths, count = number_rows(in_order(rows.select("source_path"), "source_path"), "row_index")
+    if not 0 <= index < count:
+        raise ValueError(f"There is no row {index} among {count} rows.")
+    same_path = F.col("source_path").eqNullSafe(paths.where(F.col("row_index") == index).first().source_path)
+    shifted = F.col("row_index") + paths.where(same_path).agg(F.min("row_index")).first()[0]
+    return with_row_index(rows.where(same_path)).withColumn("row_index", shifted).where(F.col("row_index") == index)
 
 
-def row_at(rows: DataFrame, index: int) -> DataFrame:
-    """The row at a place in source_path order, counted from 0. An embedded original ticket is unpacked."""
-    row = number_rows(in_order(rows, "source_path"), "row_index").rows.where(F.col("row_index") == index)
+def with_original_ticket(rows: DataFrame) -> DataFrame:
+    """Unpack the original ticket, if the rows have one embedded."""
     embedded = F.col("original_ticket_json") if "original_ticket_json" in rows.columns else F.lit(None)
-    return with_embedded_ticket(row, embedded)
+    return with_embedded_ticket(rows, embedded)
+
+
+def field_by_field(indexed: DataFrame) -> DataFrame:
+    """One row for each ``row_index`` and column: its ``position``, ``column_name`` and ``value`` as text."""
+
+    def shown(name: str, kind: str) -> Column:
+        listed = kind == "array<string>"
+        text = F.when(F.size(name) > 0, F.array_join(name, ", ")) if listed else F.col(name).cast("string")
+        return F.coalesce(text, F.lit("[missing]"))
+
+    fields = named_map({name: shown(name, kind) for name, kind in indexed.dtypes if name != "row_index"})
+    return indexed.select("row_index", F.posexplode(fields).alias("position", "column_name", "value"))
+
+
+def browse_output(
+    spark: SparkSession, folder: str, columns: Sequence[str] | None = None, *, head: bool = False, count: int = 3
+) -> DataFrame:
+    """A stored output ``with_row_index``: all rows, or with ``head`` the first ``count``. Absent columns are ignored."""
+    stored = read_parquet(spark, folder)
+    indexed = with_row_index(focused_view(stored, stored.columns, count) if head else stored)
+    return indexed.select("row_index", *(name for name in columns or stored.columns if name in stored.columns))
 
 
 def inspect_outputs(spark: SparkSession, accepted: str, rejected: str) -> DataFrame:
@@ -49,7 +89,7 @@ def inspect_outputs(spark: SparkSession, accepted: str, rejected: str) -> DataFr
     for name, rows in folders.items():
         size = rows.agg(F.count("*").alias("row_count"))
         parts.append(size.withColumn("output", F.explode(F.lit([name, "total"]))))
-        parts.append(focused_view(rows, ["source_path"]).withColumn("output", F.lit(name)))
+        parts.append(focused_view(rows.select("source_path"), ["source_path"]).withColumn("output", F.lit(name)))
     names = (F.when(F.col("output") == name, F.lit(rows.columns)) for name, rows in folders.items())
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -14,6 +14,7 @@ from tests.brute.desk import RULE_FIELDS, SUMMARY_FIELDS, flat, grouped
 from tests.brute.text import THREADS, dig, field, first_of, items, tidy
 
 _FREE_TEXT = ("short_description", "description", "close_notes")
+_WRITTEN_BY_MODEL = ("qa_question", "qa_answer", "qa_summary", "qa_tags", "quality_reason")
 
 
 def _mean(values):
@@ -595,3 +596,57 @@ def qa_top_tags(desk):
         tags = (tag for row in rows for tag in set(map(str.lower, row[12])))
         for rank, (tag, count) in enumerate(_commonest(tags, 10), 1):
             yield category, rank, tag, count, count / len(rows)
+
+
+def preview_qa_dataset(desk):
+    return [(row[1], row[7], *row[9:]) for row in sorted(desk.accepted(desk.tickets))[:3]]
+
+
+def browse_rejected_output(desk):
+    return [(index, *row) for index, row in enumerate(sorted(desk.rejected(desk.tickets)))]
+
+
+def qa_row_details(desk):
+    names = ("source_path", "incident_number", "sys_id", *SUMMARY_FIELDS, *_WRITTEN_BY_MODEL)
+    for index, row in enumerate(sorted(desk.accepted(desk.tickets))):
+        for position, (name, value) in enumerate(zip(names, row, strict=True)):
+            yield index, position, name, (", ".join(value) or "[missing]") if name == "qa_tags" else value
+
+
+def audit_qa_faithfulness(desk):
+    def tokens(content):
+        return {run.rstrip(".-") for run in re.findall("[a-z0-9_.-]+", content.lower())}
+
+    for t in (ticket for ticket in desk.tickets if desk.outcome(ticket) == "accepted"):
+        _, _, answer, _, tags, _ = text.qa_fields(desk.reply(t, "qa"))
+        shown, docs = desk.contexts[t["record_id"]].strip()[:12000].lower(), tokens(desk.docs_context(t)[0])
+        terms = {token for token in tokens(answer) if token.startswith("--") or re.search("[0-9]", token)}
+        foreign, odd_tags = terms - tokens(shown), {tag.lower() for tag in tags if tag.lower() not in shown}
+        lists = map(sorted, (foreign & docs, foreign - docs, odd_tags))
+        yield t["record_id"], flat(t)[1], len(terms), len(terms - foreign), *lists
+
+
+def find_account_leaks(desk):
+    def accounts(t):
+        authors = (dig(entry, "created_by") for name in THREADS for entry in items(dig(t, f"discussions.{name}")))
+        return {tidy(name).lower() for name in (field(t, "sys_created_by"), *authors)} - {"", "system"}
+
+    known = set().union(*map(accounts, desk.tickets))
+    for t in desk.tickets:
+        for row in desk.accepted([t]):
+            for name, value in zip(("short_description", *_WRITTEN_BY_MODEL), (row[7], *row[9:])):
+                texts = [content.lower() for content in (value if name == "qa_tags" else [value])]
+                for account in (account for account in known if any(account in content for content in texts)):
+                    pattern = f"(?<![a-z0-9_])(?={re.escape(account)}(?![a-z0-9_]))"
+                    if mentions := sum(len(re.findall(pattern, content)) for content in texts):
+                        yield t["record_id"], row[1], name, account, mentions, account in accounts(t)
+
+
+def suggest_answers_for_open_tickets(desk):
+    entries = [(row[2], *row[9:11], vector) for row in merge_qa_dataset(desk) if (vector := desk.embed(row[9]))]
+    for t in desk.exported:
+        asked = desk.embed(f"{field(t, 'short_description')} {field(t, 'description')}")
+        if asked and field(t, "active").lower() == "true":
+            others = (entry for entry in entries if entry[0] != flat(t)[2])
+            scored = sorted((-round(sum(a * b for a, b in zip(asked, vector)), 6), *entry) for *entry, vector in others)
+            yield from ((t["source_path"], rank, *entry, -score) for rank, (score, *entry) in enumerate(scored[:3], 1))

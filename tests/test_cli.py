@@ -50,6 +50,9 @@ def test_the_three_jobs_one_by_one(run):
     [row] = json.loads(run("inspect --accepted ~/qa --columns qa_answer absent"))
     assert list(row) == ["qa_answer"] and row["qa_answer"].endswith("w89 [EMAIL]")
     assert json.loads(run("inspect --accepted ~/qa --row 0"))[0]["kind"] == "missing"
+    assert "no row 1" in run("inspect --accepted ~/qa --row 1", status=1)
+    [rejection] = json.loads(run("inspect --rejected ~/rejected"))
+    assert list(rejection) == ["source_path", "quality_score", "quality_reason", "quality_raw"]
     sizes = json.loads(run("inspect --accepted ~/qa --rejected ~/rejected"))
     assert sorted(row["row_count"] for row in sizes) == [1, 1, 2]
     assert "does not exist" in run("inspect --accepted ~/qa --rejected ~/missing", status=1)

@@ -99,13 +99,6 @@ def test_approximate_retrieval_finds_most_of_the_exact_results(result, brute):
     assert np.mean(hits) >= 0.9
 
 
-def test_the_preview_shows_the_first_accepted_rows(result, brute):
-    accepted = sorted(brute.accepted(brute.tickets))
-    candidates = [(row[1], row[7], *row[9:]) for row in accepted if row[0] <= accepted[2][0]]
-    rows = result("preview_qa_dataset")
-    assert len(rows) == 3 and all(tuple(row.values()) in candidates for row in rows)
-
-
 @pytest.fixture(scope="module")
 def large(data_dir):
     """Tables with enough rows to learn from, and their brute-force view."""
