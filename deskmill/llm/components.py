@@ -72,7 +72,7 @@ def _end(column: str, upward: int) -> Column:
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give distinct ``nodes`` (``node``, ``first_id``) the least of each that they reach: ``root``, ``component_id``."""
+    """Give distinct ``nodes`` the least ``node`` and ``first_id`` that they reach, as ``root`` and ``component_id``."""
     roots = find_roots(links).withColumnRenamed("parent", "root")
     members = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
     firsts = members.join(nodes.select("node", "first_id"), "node")

@@ -61,7 +61,7 @@ def as_bytes(text: Column | str) -> Column:
 
 
 def join_counted(rows: DataFrame, lookup: DataFrame, count: int, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a narrow ``lookup`` of ``count`` rows: by broadcast if that is few, else by a shuffle that splits hot keys."""
+    """Join a narrow ``lookup`` of ``count`` rows: by broadcast if they are few, else splitting hot keys."""
     if count <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return attach(rows, lookup, keys, how)

@@ -50,7 +50,7 @@ def _words(text: Column | str) -> Column:
 
 
 def subwords(words: str, bucket_bits: int) -> Iterator[np.ndarray]:
-    """The buckets of all runs of one to four characters within a word and its two spaces, a bounded number at a time."""
+    """The buckets of all runs of one to four characters within a word and its two spaces, in bounded parts."""
     for start in range(0, len(words), _CHARACTERS_AT_ONCE):
         part = words[start : start + _CHARACTERS_AT_ONCE + _LONGEST_SUBWORD - 1]
         codes = np.frombuffer(part.encode("utf-32-le"), np.uint32)
@@ -126,12 +126,17 @@ class LanguageModel:
         self, held_back: Sequence[tuple[str, int]], precision: float, random: np.random.Generator
     ) -> LanguageModel:
         """With the temperature of least log loss on unseen snippets, and the threshold that reaches ``precision``."""
-        trials = [(_snippet(words, length, random), label) for words, label in held_back for length in _SNIPPET_CHARACTERS]
-        logits, labels = np.array([self._logits(words) for words, _ in trials]), np.array([label for _, label in trials])
+        snippets = (_snippet(words, length, random) for words, _ in held_back for length in _SNIPPET_CHARACTERS)
+        logits = np.array([self._logits(snippet) for snippet in snippets])
+        labels = np.repeat([label for _, label in held_back], len(_SNIPPET_CHARACTERS))
         # A little doubt about each label keeps a faultless sample from driving the temperature to zero.
-        doubt = 1 / (len(trials) + 2)
+        doubt = 1 / (len(labels) + 2)
         targets = np.eye(len(self.languages))[labels] * (1 - doubt) + doubt / len(self.languages)
-        temperature = min(np.geomspace(0.1, 10, 81), key=lambda t: -(targets * np.log(_softmax(logits / t) + 1e-300)).sum())
+
+        def log_loss(temperature: float) -> float:
+            return -(targets * np.log(_softmax(logits / temperature) + 1e-300)).sum()
+
+        temperature = min(np.geomspace(0.1, 10, 81), key=log_loss)
         confidence = _softmax(logits / temperature).max(axis=1)
         order = np.argsort(-confidence)
         right_so_far = np.cumsum((logits.argmax(axis=1) == labels)[order]) / np.arange(1, len(order) + 1)
@@ -163,7 +168,7 @@ def _snippet(words: str, length: int, random: np.random.Generator) -> str:
 
 
 def _draw_sample(labelled: DataFrame, training: Training) -> list[tuple[str, str]]:
-    """The words and language of the sampled texts. Only hashes and sizes are ranked; the texts are fetched afterwards."""
+    """The words and language of the sampled texts. Only hashes and sizes are ranked; texts are fetched afterwards."""
     size = F.octet_length("text")
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (size <= training.max_bytes)
     lots = labelled.where(usable).select("text", "lang", F.xxhash64("text", "lang").alias("lot"), size.alias("size"))
@@ -172,6 +177,8 @@ def _draw_sample(labelled: DataFrame, training: Training) -> list[tuple[str, str
     # Lots are uniform, so this estimates a text's rank in its language without sorting a language in one task.
     rank = (F.col("lot") / 2.0**64 + 0.5) * F.col("texts")
     first = counted.orderBy(rank, "lot").limit(training.max_texts).select("lot", "size").collect()
-    fitting = [(row.lot,) for row, total in zip(first, accumulate(row.size for row in first)) if total <= training.max_bytes]
-    chosen = lots.join(F.broadcast(literal_rows(labelled.sparkSession, fitting, "lot long")), "lot").dropDuplicates(["lot"])
+    totals = accumulate(row.size for row in first)
+    fitting = [(row.lot,) for row, total in zip(first, totals) if total <= training.max_bytes]
+    drawn = F.broadcast(literal_rows(labelled.sparkSession, fitting, "lot long"))
+    chosen = lots.join(drawn, "lot").dropDuplicates(["lot"])
     return [(words, language) for _, words, language in sorted(chosen.select("lot", _words("text"), "lang").collect())]

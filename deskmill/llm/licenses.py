@@ -77,7 +77,8 @@ class LicenseScan:
 
     def _matches(self, documents: DataFrame, wordings: Sequence[tuple[str, str]]) -> DataFrame:
         numbered = ((number, *wording) for number, wording in enumerate(wordings))
-        templates = _with_words(literal_rows(documents.sparkSession, numbered, "template int, license string, text string"))
+        listed = literal_rows(documents.sparkSession, numbered, "template int, license string, text string")
+        templates = _with_words(listed)
         segments = self._segments(templates)
         shortest = segments.agg(F.min(F.size(self._shingles(F.col("words"))))).first()[0]
         if not shortest:
@@ -97,10 +98,11 @@ class LicenseScan:
         wanted = templates.select("template", "license", self._shingles(F.col("words")).alias("wanted"))
         shared = F.size(F.array_intersect("wanted", self._shingles(F.split("passage", " "))))
         verified = candidates.join(F.broadcast(wanted), "template").withColumn("containment", shared / F.size("wanted"))
-        return verified.where(F.col("containment") >= self.min_containment).select("doc_id", "license", "containment", "start")
+        matches = verified.where(F.col("containment") >= self.min_containment)
+        return matches.select("doc_id", "license", "containment", "start")
 
     def _segments(self, templates: DataFrame) -> DataFrame:
-        """The ``words`` of each template in even segments of up to a stride of shingles; ``reach`` is its own length."""
+        """The ``words`` of each template in even segments of up to a stride of shingles; ``reach`` is its length."""
         shingles = F.greatest(F.size("words") - self.shingle_words + 1, F.lit(1)).cast("long")
         count = F.ceil(shingles / self.stride)
         first, after = (F.floor((F.col("segment") + step) * shingles / count).cast("int") for step in (0, 1))

@@ -16,11 +16,13 @@ from deskmill.operators.keyed import attach
 def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of every host that a seed reaches.
 
-    ``links`` has ``source`` and ``target`` hosts; repeats count once, and nulls and self-links not at all. ``seeds`` has
-    ``host`` and whether it is ``trusted``. Each seed starts with 1, and at each step a host passes ``damping`` of what
-    has just reached it to its neighbours in equal parts. A score is all that ever reached a host. That is its PageRank
-    up to a constant factor, on a scale that doesn't shrink as seeds are added. The steps end once less than
-    ``tolerance`` for each seed is still moving in either direction, so after ``log(tolerance) / log(damping)`` at most.
+    ``links`` has ``source`` and ``target`` hosts; repeats count once, and nulls and self-links not at all. ``seeds``
+    has ``host`` and whether it is ``trusted``.
+
+    Each seed starts with 1, and at each step a host passes ``damping`` of what has just reached it to its neighbours
+    in equal parts. A score is all that ever reached a host. That is its PageRank up to a constant factor, on a scale
+    that doesn't shrink as seeds are added. The steps end once less than ``tolerance`` for each seed is still moving in
+    either direction, so after ``log(tolerance) / log(damping)`` at most.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must be from 0 to below 1, and the tolerance positive.")

@@ -60,7 +60,8 @@ def _with_targets(sources: DataFrame, total_share: float, max_copies: int) -> Da
         words, placed, open_weight = (value or 0 for value in sources.agg(*sums).first())
         raised = (total_share * words - placed) / open_weight if open_weight else level
         if raised <= level * (1 + 1e-12):
-            return sources.select("source_key", "source_size", "documents", F.least(weight * level, room).alias("target"))
+            target = F.least(weight * level, room).alias("target")
+            return sources.select("source_key", "source_size", "documents", target)
         level = raised
 
 
@@ -86,7 +87,7 @@ def pivot(chances: Sequence[float], sizes: Sequence[int], draws: Sequence[float]
 
 
 def _round_node(node: pa.Table, seed: int) -> pa.Table:
-    """Round the chances that meet at one node of the tree. Large documents go first, so a small one tends to be left."""
+    """Round the chances that meet at one node of the tree. Large documents go first, so a small one tends to stay."""
     node = node.sort_by([("size", "descending"), ("key", "ascending")])
     draws = np.random.default_rng([seed, node["nodes"][0].as_py(), *node["key"][0].as_py()]).random(len(node))
     chances = pivot(node["chance"].to_pylist(), node["size"].to_pylist(), draws.tolist())
@@ -139,7 +140,7 @@ def assign_copies(
     seed: int = 0,
     into: str = "mix",
 ) -> DataFrame:
-    """Add the struct ``into``: a document's ``size`` in words, its source's ``source_size`` and ``target``, and ``copies``.
+    """Add the struct ``into``: a document's ``size`` in words, its ``source_size`` and ``target``, and its ``copies``.
 
     The sources share ``total_share`` of all words by weight, none getting more than ``max_copies`` times its size.
     Each source's copies miss its target by at most half of one document. The same rows and ``seed`` give the same

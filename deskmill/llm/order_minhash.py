@@ -69,7 +69,8 @@ class OrderMinHash:
 
     def _kmers(self, tokens: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - self.kmer_tokens, F.lit(0)))
-        return F.transform(starts, lambda start: F.xxhash64(*(F.get(tokens, start + i) for i in range(self.kmer_tokens))))
+        offsets = range(self.kmer_tokens)
+        return F.transform(starts, lambda start: F.xxhash64(*(F.get(tokens, start + offset) for offset in offsets)))
 
     @staticmethod
     def _ring(hashes: Column) -> Column:

@@ -60,7 +60,8 @@ class _Stock:
         found = None if parts is None else []
         if parts:
             possible = np.flatnonzero((self._ways[1, : gap + 1] > 0) & (self._ways[parts - 1, gap::-1] > 0))
-            tried = ((first, self.complement(first, gap - first)) for first in possible[possible * parts >= gap].tolist())
+            longest = possible[possible * parts >= gap].tolist()
+            tried = ((first, self.complement(first, gap - first)) for first in longest)
             found = next([first, *rest] for first, rest in tried if rest is not None and len(rest) < parts)
         self.add(length, 1)
         return found
@@ -130,7 +131,8 @@ def pack_documents(
     stored = settle(pieces.withColumn("serial", F.monotonically_increasing_id()))
     slots = list(_slots(dict(stored.groupBy("length").count().collect()), capacity))
     numbered = number_rows(in_order(stored, "length", "doc_id", "piece", "ids_crc32", "serial"), "number").rows
-    offered = join_counted(numbered, literal_rows(documents.sparkSession, slots, _SLOTS), len(slots), ["length"], "inner")
+    slot_table = literal_rows(documents.sparkSession, slots, _SLOTS)
+    offered = join_counted(numbered, slot_table, len(slots), ["length"], "inner")
     turn = F.col("number") - F.col("first_number")
     return offered.where((turn >= 0) & (turn < F.col("pieces"))).select(
         *pieces.columns,
@@ -140,7 +142,7 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence of ``pack_documents``: its ``ids`` end to end, and the ``offsets`` where pieces start."""
+    """One row for each sequence of ``pack_documents``: its ``ids`` end to end, and the ``offsets`` of its pieces."""
     pieces = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     return pieces.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))

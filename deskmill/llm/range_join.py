@@ -76,7 +76,7 @@ def _draw_pivots(vectors: DataFrame, threshold: float, cell_size: int) -> Pivots
 def deal_to_tiles(vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """Each vector once for each pair of blocks (``low``, ``high``) in which it has to be compared.
 
-    ``is_high`` tells the two sides apart, and is null where a block meets itself. Vectors of different widths never meet.
+    ``is_high`` tells the two sides apart, and is null where a block meets itself. Different widths never meet.
     """
     pivots = share(vectors.sparkSession, _draw_pivots(vectors, threshold, max(1, block_size // 2)))
     place = per_value(lambda vector: pivots.value.place(vector), "cell int, near array<int>")

@@ -110,7 +110,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_size
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     fingerprint = per_value(partial(simhash, shingle_words=shingle_words), "long")(as_bytes("text"))
-    signed = settle(documents.select("doc_id", row_key("doc_id", digest("text")).alias("key"), fingerprint.alias("node")))
+    key = row_key("doc_id", digest("text")).alias("key")
+    signed = settle(documents.select("doc_id", key, fingerprint.alias("node")))
     distinct = settle(signed.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     return attach(signed, with_component_ids(distinct, link_fingerprints(distinct, max_distance)), ["node"])
 
@@ -137,5 +138,5 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     winners = top_per_key(grouped, ["root"], [F.asc_nulls_last("doc_id"), "key"], 1).select(F.col("key").alias(key))
     rest = F.to_json(F.struct(*(documents[index] for index, name in enumerate(documents.columns) if name != "text")))
     keyed = documents.withColumn(key, row_key("doc_id", digest("text")))
-    single = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(rest))).where(F.col(place) == 1)
-    return single.join(winners, key, "semi").drop(key, place)
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
+    return numbered.where(F.col(place) == 1).join(winners, key, "semi").drop(key, place)

@@ -1,4 +1,4 @@
-"""Allowing or blocking pages by their URL: by rules where one fits, and else by their host's place in the link graph."""
+"""Allowing or blocking pages by their URL: by rules where one fits, else by their host's place in the link graph."""
 
 from __future__ import annotations
 
@@ -69,14 +69,16 @@ def judge_urls(
 ) -> DataFrame:
     """One row for each page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
-    A rule (``host``, ``path``, ``verdict`` of allow or block) fits its host and all subdomains if the page's path starts
-    with its own. The longest wins, then the one with the longer host, then block. Rules that lack a host or verdict are
-    ignored. Without a fitting rule the host decides. It is a seed if a rule fits its front page, or else, as blocked,
-    if one of the ``spam_terms`` is a word of its name. A seed keeps its verdict. Any other host is blocked if its
-    distrust is at least ``min_distrust`` and more than its trust.
+    A rule (``host``, ``path``, ``verdict`` of allow or block) fits its host and all subdomains if the page's path
+    starts with its own. The longest wins, then the one with the longer host, then block. Rules that lack a host or
+    verdict are ignored.
 
-    A URL that is null or has no ``://`` has an empty host and path, and is allowed. Null ``html`` has no links. Null ids
-    and repeated rows each get their row, other columns are ignored, and no rows give no rows.
+    Without a fitting rule the host decides. It is a seed if a rule fits its front page, or else, as blocked, if one of
+    the ``spam_terms`` is a word of its name. A seed keeps its verdict. Any other host is blocked if its distrust is at
+    least ``min_distrust`` and more than its trust.
+
+    A URL that is null or has no ``://`` has an empty host and path, and is allowed. Null ``html`` has no links. Null
+    ids and repeated rows each get their row, other columns are ignored, and no rows give no rows.
     """
     located = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     links = settle(host_links(pages))

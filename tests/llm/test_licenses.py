@@ -27,7 +27,12 @@ def plain_scan(rows):
 
 
 def test_every_notice_is_found_at_every_alignment_and_after_an_edit(spark):
-    texts = [f"{prose(1, before)} {wording.upper()}\n{prose(2, after)}" for _, wording in NOTICES for before in range(8) for after in (0, 20)]
+    texts = [
+        f"{prose(1, before)} {wording.upper()}\n{prose(2, after)}"
+        for _, wording in NOTICES
+        for before in range(8)
+        for after in (0, 20)
+    ]
     for _, wording in NOTICES:
         words = wording.split()
         texts.append(" ".join([prose(3, 30), *words[: len(words) // 2], "edited", *words[len(words) // 2 + 1 :]]))

@@ -68,7 +68,8 @@ def test_distrust_flows_backwards_and_trust_outweighs_it(spark):
         "affiliate.net": (linking("uncrawled.banned.net"), "block"),
     }
     pages = [(number, f"http://{host}/x", html) for number, (host, (html, _)) in enumerate(sites.items())]
-    rules = literal_rows(spark, [*URL_RULES, ("Banned.net", None, "block"), (None, "/", "block"), ("net", "/", None)], RULES)
+    odd_rules = [("Banned.net", None, "block"), (None, "/", "block"), ("net", "/", None)]
+    rules = literal_rows(spark, [*URL_RULES, *odd_rules], RULES)
     judged = judge_urls(literal_rows(spark, pages, PAGES), rules)
     assert_native(judged)
     assert dict(tuples(judged, "host", "verdict")) == {host: verdict for host, (_, verdict) in sites.items()}
@@ -94,7 +95,8 @@ def test_odd_urls_and_clashing_columns(spark):
 def test_ties_between_rules_go_to_the_longer_host_and_then_to_block(spark):
     rules = [("a.net", "/", "allow"), ("net", "/xy", "block"), ("b.net", "/", "allow"), ("b.net", "/", "block")]
     pages = literal_rows(spark, [(1, "http://a.net/xy", None), (2, "http://b.net/", None)], PAGES)
-    assert tuples(judge_urls(pages, literal_rows(spark, rules, RULES)), "page_id", "verdict") == [(1, "allow"), (2, "block")]
+    judged = judge_urls(pages, literal_rows(spark, rules, RULES))
+    assert tuples(judged, "page_id", "verdict") == [(1, "allow"), (2, "block")]
 
 
 def test_no_pages_and_no_rules(spark):
