@@ -187,7 +187,8 @@ def _inspect(spark: SparkSession, options: Options) -> None:
         _print_rows(inspect_outputs(spark, options.accepted, options.rejected))
     else:
         rows = read_parquet(spark, folder)
-        _print_rows(focused_view(rows, options.columns or (QA_VIEW if options.accepted else rows.columns), options.rows))
+        columns = options.columns or (QA_VIEW if options.accepted else rows.columns)
+        _print_rows(focused_view(rows, columns, options.rows))
 
 
 def _suggest(spark: SparkSession, options: Options) -> None:
@@ -198,7 +199,8 @@ def _suggest(spark: SparkSession, options: Options) -> None:
 
 def _watch_export(spark: SparkSession, options: Options) -> None:
     """Convert ticket files as they arrive in a folder."""
-    rules, manifest = RuleSet.from_toml(options.rules), ExportManifest(spark, options.export, f"{options.output}/_files")
+    rules = RuleSet.from_toml(options.rules)
+    manifest = ExportManifest(spark, options.export, f"{options.output}/_files")
     run, packing = StreamRun(options.checkpoint, options.interval), _shard_format(spark, options)
     query = convert_arrivals(manifest.files(), rules, options.output, options.quarantine, run, packing)
     manifest.follow(query, options.interval)

@@ -31,7 +31,7 @@ def _slot_of(word: Column) -> Column:
 
 
 def _times_gram_matrix(texts: DataFrame, slots: np.ndarray, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis``, where A has each text's TF-IDF vector over the used ``slots``, scaled to length 1, as a row."""
+    """``A.T @ A @ basis``, where A has each text's TF-IDF vector over the used ``slots``, of length 1, as a row."""
     shared = texts.sparkSession.sparkContext.broadcast((slots, rarity, basis))
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
@@ -49,7 +49,7 @@ def _times_gram_matrix(texts: DataFrame, slots: np.ndarray, rarity: np.ndarray,
 
 
 def _slot_vectors(texts: DataFrame, text_count: int, dimension: int, tolerance: float) -> DataFrame:
-    """Each used ``slot`` with its ``axes``. The passes end once one raises the captured variance by under ``tolerance``."""
+    """Each used ``slot`` with its ``axes``. Passes go on while they raise the captured variance by ``tolerance``."""
     counts = texts.select(F.explode(F.array_distinct("slots")).alias("slot")).groupBy("slot").count()
     slots, frequency = (column.to_numpy() for column in counts.toArrow().sort_by("slot").columns)
     axes = np.zeros((len(slots), dimension), np.float32)
@@ -65,7 +65,7 @@ def _slot_vectors(texts: DataFrame, text_count: int, dimension: int, tolerance:
 
 
 def learn_word_vectors(texts: DataFrame, dimension: int = 64, tolerance: float = 0.002) -> DataFrame:
-    """A table (word, weights) for ``WordVectorEncoder`` with every word of the ``text`` column, learned from that alone."""
+    """A table (word, weights) for ``WordVectorEncoder`` with every word of ``text``, learned from that column alone."""
     split = texts.select("text").distinct().select(ANY_SCRIPT_WORDS.words("text").alias("words"))
     texts = cut_lineage(split.withColumn("slots", F.transform("words", _slot_of)))
     text_count = texts.count()

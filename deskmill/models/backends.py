@@ -48,7 +48,7 @@ class ChatEndpoint:
 
     The key, if the server wants one, is read on the executors from the variable OPENAI_API_KEY. A request that
     the server refuses has no reply. A server that stays away, denies access or refuses even the shortest chat fails
-    the task, so that an outage isn't blamed on the tickets. ``transport`` replaces plain HTTP, for example to sign calls.
+    the task, so that an outage isn't blamed on the tickets. ``transport`` replaces plain HTTP, say to sign calls.
     """
 
     base_url: str
@@ -61,7 +61,7 @@ class ChatEndpoint:
         with ThreadPoolExecutor(len(requests)) as pool:
             replies = list(pool.map(self._complete, requests))
         if set(replies) == {None} and self._complete({**requests[0], "messages": _SHORTEST_CHAT}) is None:
-            raise RuntimeError(f"{self.base_url} refuses even the shortest request; check the model and its token limits.")
+            raise RuntimeError(f"{self.base_url} refuses even the shortest chat; check the model and its token limits.")
         return replies
 
     def _complete(self, request: Request) -> str | None:

@@ -78,7 +78,7 @@ def status_counts() -> list[Column]:
 
 
 def first_bad_paths(path: Column) -> Column:
-    """An aggregate of bounded size: the first ten ``path`` values that aren't null, listed in the text ``bad_paths``."""
+    """An aggregate of bounded size: the first ten ``path`` values that aren't null, as the text ``bad_paths``."""
     first = InternalFunction.collect_top_k(F.struct(path.isNull(), path.alias("path")), 10, True)
     return F.array_join(first["path"], ", ").alias("bad_paths")
 
@@ -92,7 +92,8 @@ def log_bad_files(count: int, bad_paths: str) -> None:
 @reusable
 def _shard_line(keep_attachments: bool, export_root: str | None) -> Column:
     path = F.concat(F.lit(export_root.rstrip("/") + "/"), "path") if export_root else F.col("path")
-    written, dropped = F.when(F.col("status") == "written", F.col("document")), () if keep_attachments else ("attachments",)
+    written = F.when(F.col("status") == "written", F.col("document"))
+    dropped = () if keep_attachments else ("attachments",)
     return jsontext.with_member(F.col("content"), written, "source_path", path, dropped)
 
 

@@ -58,7 +58,9 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
 
 def attach_measured(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """``attach``, without a shuffle if ``lookup`` is measured to be small. A key may have several rows there."""
-    return rows.join(F.broadcast(lookup), list(keys), how) if fits_broadcast(lookup) else attach(rows, lookup, keys, how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return attach(rows, lookup, keys, how)
 
 
 def having_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

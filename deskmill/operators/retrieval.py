@@ -130,8 +130,9 @@ class VectorIndex:
         # Among copies of a vector only the lowest ids can ever be returned.
         vectors = top_per_key(self._chunks.select("chunk_id", "embedding"), ["embedding"], ["chunk_id"], top_k)
         if probes:
-            visits, stored = _in_nearest_cells(queries, self._centres, probes), _in_nearest_cells(vectors, self._centres, 1)
-            best = search_in_tiles(visits, cut_lineage(stored), top_k, len(self._centres), self._tile_bytes)
+            visits = _in_nearest_cells(queries, self._centres, probes)
+            stored = cut_lineage(_in_nearest_cells(vectors, self._centres, 1))
+            best = search_in_tiles(visits, stored, top_k, len(self._centres), self._tile_bytes)
         else:
             if top_k not in self._cells:
                 self._cells[top_k] = CellIndex(vectors.drop("rank"), self._tile_bytes)

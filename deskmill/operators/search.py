@@ -83,7 +83,7 @@ def _each_piece(sizes: Sequence[int]) -> Column:
 
 
 def _pair_through_shuffle(records: DataFrame, anchored: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Pair numbered records with searches of any number. Only anchors are shuffled, salted and with just that number."""
+    """Pair records with any number of searches. Only anchors are shuffled, salted and with just a record's serial."""
     pieces = records.select("serial", _each_piece(sizes))
     anchors = attach_measured(pieces, anchored.select("piece").distinct(), ["piece"], "left_semi")
     salted = anchors.withColumn("salt", F.pmod(F.hash("serial"), _SALTS))

@@ -78,7 +78,8 @@ def suggest_answers(
     refuse_nested(spark, [dataset, export if isinstance(export, str) else None, output])
     check_outputs(spark, [f"{output}/suggestions"], overwrite)
     merged = CurrentDataset(spark, dataset)
-    entries = store_entries(merged.read() if merged.exists() else read_parquet(spark, dataset), encoder, f"{output}/entries")
+    stored = merged.read() if merged.exists() else read_parquet(spark, dataset)
+    entries = store_entries(stored, encoder, f"{output}/entries")
 
     files, is_bad = cut_lineage(_open_and_bad(read_export(spark, export))), F.col("is_bad")
     counts = F.count_if(~is_bad), F.count_if(is_bad), first_bad_paths(F.when(is_bad, F.col("source_path")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskmill.functions.times import utc_midnight
 from deskmill.operators.records import record_tickets
-from deskmill.operators.synthesis import accepted_rows, rejected_rows
+from deskmill.operators.synthesis import accepted_rows, rejected_rows, with_qa
 from deskmill.operators.tickets import present, with_flat_fields
 from deskmill.plans.current_dataset import CurrentDataset
 from deskmill.plans.end_to_end import build_dataset
@@ -153,7 +153,7 @@ def inspect_run_outputs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def preview_qa_dataset(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """A stored dataset's first three rows, with just the columns that a reader checks. Without ``folder``, one is made."""
+    """A stored dataset's first three rows, with the columns that a reader checks. Without ``folder``, one is made."""
     return focused_view(read_parquet(spark, folder) if folder else _stored_dataset(Desk(spark, tables)))
 
 

@@ -26,8 +26,8 @@ def _tokens(lowered: Column | str) -> Column:
 def faithfulness(answered: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """For each accepted record, where the answer's *terms* (flags, and anything with a digit) and its tags come from.
 
-    A term is ``supported`` if the ticket has it, as the model was shown it. Of the others, ``docs_only_terms`` are in the
-    quoted documentation and ``unsupported_terms`` nowhere. ``unsupported_tags`` don't occur in the ticket.
+    A term is ``supported`` if the ticket has it, as the model was shown it. Of the others, ``docs_only_terms`` are in
+    the quoted documentation and ``unsupported_terms`` nowhere. ``unsupported_tags`` don't occur in the ticket.
     """
     lowered = answered.where(outcome() == "accepted").select(
         "record_id",
@@ -66,8 +66,8 @@ def _each_part(text: Column | str) -> Column:
 def account_leaks(answered: DataFrame, tickets: DataFrame) -> DataFrame:
     """Where the accepted, redacted records still name an account of any of the ``tickets``, as a whole word.
 
-    One row for each record, ``column_name`` and ``account``, with its ``mentions`` and whether it is an ``own_account`` of
-    that record. An account is looked for only in the texts that hold its rarest part.
+    One row for each record, ``column_name`` and ``account``, with its ``mentions`` and whether it is that record's
+    ``own_account``. An account is looked for only in the texts that hold its rarest part.
     """
     owned = cut_lineage(_accounts(tickets))
     parts = owned.select("account").distinct().select("account", _each_part("account"))
@@ -85,4 +85,5 @@ def account_leaks(answered: DataFrame, tickets: DataFrame) -> DataFrame:
     mentions = F.aggregate("texts", F.lit(0), lambda total, text: total + F.regexp_count(text, start))
     found = with_pinned(suspects.join(cells, place), "mentions", mentions).where("mentions > 0")
     marked = found.join(owned.withColumn("own", F.lit(True)), ["record_id", "account"], "left")
-    return marked.select("record_id", "incident_number", "column_name", "account", "mentions", F.isnotnull("own").alias("own_account"))
+    own_account = F.isnotnull("own").alias("own_account")
+    return marked.select("record_id", "incident_number", "column_name", "account", "mentions", own_account)

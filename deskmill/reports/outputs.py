@@ -76,7 +76,7 @@ def field_by_field(indexed: DataFrame) -> DataFrame:
 def browse_output(
     spark: SparkSession, folder: str, columns: Sequence[str] | None = None, *, head: bool = False, count: int = 3
 ) -> DataFrame:
-    """A stored output ``with_row_index``: all rows, or with ``head`` the first ``count``. Absent columns are ignored."""
+    """A stored output ``with_row_index``: all rows, or with ``head`` the first ``count``, in the columns that exist."""
     stored = read_parquet(spark, folder)
     indexed = with_row_index(focused_view(stored, stored.columns, count) if head else stored)
     return indexed.select("row_index", *(name for name in columns or stored.columns if name in stored.columns))

@@ -119,7 +119,8 @@ class KeyedTable:
         """Put ``rows`` in place of all stored rows with their keys. Where ``delete`` holds, just remove those."""
         version = self.version() + 1
         deleted = F.lit(False) if delete is None else delete
-        self._changes.append(in_parts(rows.select(*self._own_columns(rows), deleted.alias("_deleted")), self._part), version)
+        changes = rows.select(*self._own_columns(rows), deleted.alias("_deleted"))
+        self._changes.append(in_parts(changes, self._part), version)
         base = self._snapshots.last()
         is_due = (version - base) % self._compact_after == 0
         if is_due and 4 * self._changes.size_bytes(base) >= self._snapshots.size_bytes(base):

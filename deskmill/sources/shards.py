@@ -58,7 +58,7 @@ def _scan(spark: SparkSession, globs: Sequence[str], suffixes: tuple[str, ...])
 
 
 def _passed_over(scan: DataFrame, globs: Sequence[str], suffixes: tuple[str, ...]) -> list[Location]:
-    """The shards that a scan leaves out, as it does where a name starts with ``_`` or ``.``, but not work in progress."""
+    """The finished shards that a scan leaves out, as it does where a name starts with ``_`` or ``.``."""
     spark, found = scan.sparkSession, set()
     for glob in globs:
         below = _at_every_depth(spark, f"{glob.rstrip('/')}/**/*")

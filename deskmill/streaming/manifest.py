@@ -34,7 +34,7 @@ class ExportManifest:
             self._log.commit(self._log.last() + 1, new.write.option("maxRecordsPerFile", _PATHS_PER_FILE).parquet)
 
     def files(self, files_per_batch: int = 1_000_000) -> DataFrame:
-        """The files that are there now, and those that ``update`` adds, as a stream of path, modified_at and content."""
+        """The present files, and those that ``update`` adds, as a stream of path, modified_at and content."""
         self.update()
         reader = self._spark.readStream.option("maxFilesPerTrigger", max(1, files_per_batch // _PATHS_PER_FILE))
         paths = reader.schema(LISTING).parquet(literal_glob(self._folder), recursiveFileLookup=True)

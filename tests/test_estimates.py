@@ -175,7 +175,8 @@ def test_stored_models_predict_and_too_little_data_gives_constants(spark, tmp_pa
 def test_each_of_hundreds_of_categories_is_learned(spark):
     rows = [record(n, short_description=f"help with topic{n % 400}", category=f"c{n % 400}") for n in range(2000)]
     tickets = table(spark, "ticket_records", rows).withColumn("category", F.col("incident_fields.category"))
-    predicted = with_predicted_category(tickets.where("record_id >= 1600"), fit_categories(tickets.where("record_id < 1600")))
+    model = fit_categories(tickets.where("record_id < 1600"))
+    predicted = with_predicted_category(tickets.where("record_id >= 1600"), model)
     assert predicted.where("category = predicted_category").count() == 400
 
 

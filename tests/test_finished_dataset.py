@@ -33,14 +33,16 @@ def answer_first(spark, records, answer, tags):
     """The tickets, and their results when only the first is kept and answered."""
     tickets = table(spark, "ticket_records", records)
     path, reply = tickets.first().source_path, json.dumps({"question": "Why?", "answer": answer, "tags": tags})
-    model = RecordedModel(table(spark, "model_replies", [call(1, path, "gate", verdict(90)), call(2, path, "qa", reply)]))
+    log = [call(1, path, "gate", verdict(90)), call(2, path, "qa", reply)]
+    model = RecordedModel(table(spark, "model_replies", log))
     return tickets, with_qa(with_gate(with_model_input(tickets), model), model)
 
 
 def test_accounts_are_found_literally_as_whole_words_and_overlapping(spark):
     names = [" Ann ", "a.a", "x+(y", "李", "bo b", "SYSTEM", "a.c"]
     records = [record(number, sys_created_by=name) for number, name in enumerate(names)]
-    tickets, answered = answer_first(spark, records, "ANN, anna, ann_: a.a.a x+(y 李李 system abc", ["bo", "b", "ann", "-ann"])
+    answer = "ANN, anna, ann_: a.a.a x+(y 李李 system abc"
+    tickets, answered = answer_first(spark, records, answer, ["bo", "b", "ann", "-ann"])
     found = account_leaks(answered, tickets).drop("record_id", "incident_number")
     in_answer = [("ann", 1, True), ("a.a", 2, False), ("x+(y", 1, False), ("李", 2, False)]
     assert_same_rows(rows_of(found), [*(("qa_answer", *row) for row in in_answer), ("qa_tags", "ann", 2, True)])
@@ -54,15 +56,19 @@ def test_terms_must_be_whole_tokens_of_the_ticket(spark):
 
 def test_suggestions_skip_a_tickets_own_entry_and_reuse_the_stored_entries(spark, tmp_path, witness, caplog):
     entries = [("id1", "disk", "own"), ("z", "disk?", "late"), ("b", "disk!", "early"), ("c", "tape", "far")]
-    literal_rows(spark, entries, "sys_id string, qa_question string, qa_answer string").write.parquet(str(tmp_path / "qa"))
-    problem = {"short_description": "my", "description": "disk"}
-    files = {f"{n}.json": json.dumps(ticket(n, active=active, **problem)) for n, active in enumerate(["false", " TRUE"])}
+    dataset = literal_rows(spark, entries, "sys_id string, qa_question string, qa_answer string")
+    dataset.write.parquet(str(tmp_path / "qa"))
+    files = {
+        f"{number}.json": json.dumps(ticket(number, active=active, short_description="my", description="disk"))
+        for number, active in enumerate(["false", " TRUE"])
+    }
     folders = str(tmp_path / "qa"), write_tree(tmp_path / "in", files | {"cut.json": "{"}), str(tmp_path / "out")
 
     for overwrite in (False, True):
         assert astuple(suggest_answers(spark, *folders, witness.encoder(), overwrite=overwrite)) == (1, 1, 3)
     found = spark.read.parquet(f"{folders[2]}/suggestions").select("source_path", "rank", "qa_answer", "score")
-    assert_same_rows(rows_of(found), [("1.json", 1, "early", 1.0), ("1.json", 2, "late", 1.0), ("1.json", 3, "far", 0.0)])
+    ranked = [(1, "early", 1.0), (2, "late", 1.0), (3, "far", 0.0)]
+    assert_same_rows(rows_of(found), [("1.json", *row) for row in ranked])
     assert witness.items().count("tape") == 1 and "first: cut.json" in caplog.text
     with pytest.raises(FileExistsError):
         suggest_answers(spark, *folders, witness.encoder())

@@ -75,7 +75,8 @@ def test_addresses_that_touch_each_other_are_found_as_the_plain_pattern_finds_th
 
 def test_redaction_takes_linear_time_on_one_long_token(spark):
     token = "a-" * 125_000
-    texts = [f"{token} x@y.org", f"é {token}@{token}", f"x@{'a.' * 125_000}", f"{'-' * 250_000}x@y.org", f"{token}@y.org"]
+    texts = [f"{token} x@y.org", f"é {token}@{token}", f"x@{'a.' * 125_000}"]
+    texts += [f"{'-' * 250_000}x@y.org", f"{token}@y.org"]
     began = time.monotonic()
     assert apply_to(spark, redact, texts) == [f"{token} [EMAIL]", *texts[1:3], f"{'-' * 250_000}[EMAIL]", "[EMAIL]"]
     assert time.monotonic() - began < 30

@@ -162,11 +162,12 @@ def test_both_live_queries_through_an_endpoint_with_its_own_transport(spark, mad
     model = live_model(ModelSettings("tiny", "http://models.example", batch_size=5, concurrency=3), transport)
     sizes = {key: len(context.strip()[:12000]) for key, context in BruteDesk(made_up_tables).contexts.items()}
     scores = rows_of(live_quality_scoring(spark, made_up_tables, model))
-    assert {row["record_id"]: row["quality_score"] for row in scores} == {key: size % 101 for key, size in sizes.items()}
+    assert {row["record_id"]: row["quality_score"] for row in scores} == {key: sizes[key] % 101 for key in sizes}
     assert {(row["quality_reason"], row["model"]) for row in scores} == {("tiny", "tiny")}
     written = rows_of(live_qa_generation(spark, made_up_tables, model))
     assert all(row["qa_question"] == str(sizes[row["record_id"]]) for row in written)
-    assert {(row["outcome"], row["qa_answer"], row["model"]) for row in written} == {("accepted", "Ask [EMAIL]", "tiny")}
+    outcomes = {(row["outcome"], row["qa_answer"], row["model"]) for row in written}
+    assert outcomes == {("accepted", "Ask [EMAIL]", "tiny")}
 
 
 def test_traces_follow_the_settings_file(spark, made_up_tables, tmp_path, configure):

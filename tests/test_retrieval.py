@@ -71,7 +71,8 @@ def test_both_ways_find_the_best_chunks(spark, size, options):
 def test_clustered_queries_are_shuffled_to_a_small_part_of_the_grid(spark, monkeypatch):
     chance, visits = np.random.default_rng(1), []
     themes = chance.normal(size=(60, 16))
-    points = unit_rows(themes[chance.integers(60, size=6300)] + 0.05 * chance.normal(size=(6300, 16))).astype(np.float32)
+    noisy = themes[chance.integers(60, size=6300)] + 0.05 * chance.normal(size=(6300, 16))
+    points = unit_rows(noisy).astype(np.float32)
     queries, vectors, vector_blocks = points[:300], points[300:], 100
 
     def count_and_search(asking, *others):
@@ -80,7 +81,8 @@ def test_clustered_queries_are_shuffled_to_a_small_part_of_the_grid(spark, monke
 
     monkeypatch.setattr(pruning, "search_in_tiles", count_and_search)
     found = search(spark, queries, vectors, 3, max_broadcast_bytes=0, tile_bytes=vectors.nbytes // vector_blocks)
-    assert sorted((row["query"], row["chunk_id"] // 10, row["score"]) for row in found) == sorted(best_pairs(queries, vectors, 3))
+    pairs = [(row["query"], row["chunk_id"] // 10, row["score"]) for row in found]
+    assert sorted(pairs) == sorted(best_pairs(queries, vectors, 3))
     assert sum(visits) < len(queries) * vector_blocks / 10
 
 

@@ -49,7 +49,8 @@ def test_files_folders_and_globs(spark, root, inputs, options, lines):
 def test_hidden_names_are_read_but_unfinished_output_is_not(spark, tmp_path, inputs, options, lines):
     files = {"a.jsonl": "a", "_b.jsonl": "b", ".c.jsonl": "c", "_old/d.jsonl": "d", "_empty.jsonl": ""}
     files |= {"x/.é %20/_e.jsonl.gz": gzip.compress(b"e"), "_f.txt": "f", "_temporary/0/g.jsonl": "g"}
-    root = write_tree(tmp_path / "é +%20", files | {f"_pending-{'0' * 32}/h.jsonl": "h", f".x.replaced-{'0' * 32}/i.jsonl": "i"})
+    files |= {f"_pending-{'0' * 32}/h.jsonl": "h", f".x.replaced-{'0' * 32}/i.jsonl": "i"}
+    root = write_tree(tmp_path / "é +%20", files)
     assert column(read_shard_lines(spark, [root + given for given in inputs], **options), "line") == list(lines)
 
 

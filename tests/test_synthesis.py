@@ -83,7 +83,8 @@ def test_many_tasks_load_a_model_and_an_encoder_once_for_each_worker(spark, tmp_
 
 
 def test_results_of_another_model_prompt_or_index_are_refused(spark, tickets, outputs, docs):
-    model, again = BatchedModel(lambda: lambda requests: ['{"score": 99}'] * len(requests)), replace(outputs, overwrite=True)
+    model = BatchedModel(lambda: lambda requests: ['{"score": 99}'] * len(requests))
+    again = replace(outputs, overwrite=True)
     first = SynthesisRun(spark, model, docs=docs)
     first.run(tickets, outputs)
     edited = Documentation(docs.chunks.withColumn("text", F.upper("text")), docs.encoder)
@@ -126,7 +127,8 @@ def test_the_gate_shuffles_contexts_but_not_the_raw_tickets(spark, made_up_table
     monkeypatch.setattr(CommitLog, "append", lambda _, rows: shuffles.append(set().union(*shuffled_columns(rows))))
     for model in (desk.model, witness.model(concurrency=2)):
         SynthesisRun(spark, model).gate(desk.tickets)
-    assert [columns & {"ticket_context", "discussions", "incident_fields"} for columns in shuffles] == [{"ticket_context"}] * 2
+    watched = {"ticket_context", "discussions", "incident_fields"}
+    assert [columns & watched for columns in shuffles] == [{"ticket_context"}] * 2
 
 
 def test_a_model_that_drops_replies_fails_the_job(spark, tickets, witness):
