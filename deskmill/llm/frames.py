@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from typing import Any
+from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, StructType
 
 from deskmill.operators.keyed import attach
 from deskmill.session import cut_lineage, prepare
@@ -79,20 +77,8 @@ def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
     return joined.withColumns({column: F.col(found)[column] for column in added}).drop(name, found)
 
 
-def per_value(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
-    """A column function that calls ``function`` on each row's values, which travel in Arrow batches.
-
-    Only one row at a time is turned into Python objects, so a batch of long texts isn't held twice.
-    """
-    kind = DataType.fromDDL(returns)
-    arrow_kind = to_arrow_type(kind)
-
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array((function(*(value.as_py() for value in row)) for row in zip(*columns)), arrow_kind)
-
-    return F.arrow_udf(on_batch, kind)
-
-
-def rows_in(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """The rows of a batch as tuples, made one at a time."""
-    return (tuple(value.as_py() for value in row) for row in zip(*batch.columns))
+def constant_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows of settings as a constant of the plan."""
+    fields = StructType.fromDDL(schema)
+    listed = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), ArrayType(fields))))

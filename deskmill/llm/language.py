@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.llm.frames import per_value, settle, spare_name
+from deskmill.llm.batches import per_value
+from deskmill.llm.frames import settle, spare_name
 from deskmill.operators.keyed import attach
 from deskmill.session import share
 from deskmill.sources.tables import literal_rows

@@ -3,7 +3,8 @@
 Texts are read in windows of two strides of shingles, one starting at each stride, so any stride's worth of shingles
 lies whole in some window. Templates are cut into segments no longer than that. If a passage holds a given share of a
 template, it holds that share of some segment, which bounds the Jaccard similarity of the segment and its window from
-below. The number of bands follows from that bound. Only DataFrame functions are used, and no text is shuffled.
+below. The number of bands follows from that bound. Only DataFrame functions are used, and only the retrieved
+passages are shuffled.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.llm.arrays import let
+from deskmill.llm.frames import constant_rows
 from deskmill.llm.license_notices import NOTICES
-from deskmill.sources.tables import literal_rows
 
 _WORD = r"[\p{L}\p{N}]+"
 # The index of templates with this many characters takes some tens of megabytes. More are searched in further scans.
@@ -77,7 +78,7 @@ class LicenseScan:
 
     def _matches(self, documents: DataFrame, wordings: Sequence[tuple[str, str]]) -> DataFrame:
         numbered = ((number, *wording) for number, wording in enumerate(wordings))
-        listed = literal_rows(documents.sparkSession, numbered, "template int, license string, text string")
+        listed = constant_rows(documents.sparkSession, numbered, "template int, license string, text string")
         templates = _with_words(listed)
         segments = self._segments(templates)
         shortest = segments.agg(F.min(F.size(self._shingles(F.col("words"))))).first()[0]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from deskmill.llm.arrays import count_below, let
 
 # Kana, ideographs and Thai are written without spaces, so each of their characters is a token.
-_UNSPACED = r"฀-๿぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{E00}-\x{E7F}"
 _TOKEN = rf"[^\s{_UNSPACED}]{{1,32}}|[{_UNSPACED}]"
 # A k-mer is one number, which sorts fast: a hash in the upper half and its position in the lower.
 _POSITION = 0xFFFFFFFF

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.llm import recipe
-from deskmill.llm.frames import as_bytes
+from deskmill.llm.frames import as_bytes, constant_rows
 from deskmill.llm.language import LanguageModel
 from deskmill.llm.licenses import LicenseScan
 from deskmill.llm.mixing import assign_copies
@@ -16,7 +16,6 @@ from deskmill.llm.recipe import is_held_out, read
 from deskmill.llm.repeats import kept_bytes, mark_repeats
 from deskmill.llm.simhash import group_near_copies
 from deskmill.llm.urls import judge_urls
-from deskmill.sources.tables import literal_rows
 
 
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,5 +76,5 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page is allowed or blocked, with the rule or the scores that decided it."""
-    rules = literal_rows(spark, recipe.URL_RULES, "host string, path string, verdict string")
+    rules = constant_rows(spark, recipe.URL_RULES, "host string, path string, verdict string")
     return judge_urls(read(spark, tables, "pages"), rules)

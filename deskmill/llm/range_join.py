@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.llm.batches import per_value
 from deskmill.llm.components import Forest, with_component_ids
-from deskmill.llm.frames import join_counted, per_value, settle
+from deskmill.llm.frames import join_counted, settle
 from deskmill.operators.keyed import attach
 from deskmill.operators.ordering import draw
 from deskmill.session import share

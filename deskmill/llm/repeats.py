@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from deskmill.llm.frames import as_bytes, digest, join_counted, per_value, rows_in, settle, spare_name, with_lookup
+from deskmill.llm.batches import in_batches, per_value, rows_in
+from deskmill.llm.frames import as_bytes, digest, join_counted, settle, spare_name, with_lookup
 from deskmill.llm.suffixes import bucket_pointers, find_stretches, runs_of
 from deskmill.operators.keyed import attach
 
@@ -46,18 +47,19 @@ def _anchors(data: bytes, window: int, anchor: int) -> list[int]:
     return [value for value, _, _, again in find_stretches(data, window, anchor) for _ in range(1 + again)]
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
+def _cut(wholes: DataFrame, window: int, anchor: int) -> DataFrame:
     """Cut the stretches of the ``wanted`` buckets, or all if that is null, out of texts or out of other stretches."""
-    stretches = (
-        (bucket, text_key, start + first, copies, data[first : first + windows + window - 1])
-        for batch in batches
-        for text_key, start, copies, data, wanted in rows_in(batch)
-        for chosen in [wanted and set(wanted)]
-        for bucket, first, windows, _ in find_stretches(data, window, anchor)
-        if chosen is None or bucket in chosen
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for text_key, start, copies, data, wanted in chain.from_iterable(map(rows_in, batches)):
+            chosen = wanted and set(wanted)
+            for bucket, first, windows, _ in find_stretches(data, window, anchor):
+                if chosen is None or bucket in chosen:
+                    yield bucket, text_key, start + first, copies, data[first : first + windows + window - 1]
+
+    return wholes.select("text_key", "start", "copies", "data", "wanted").mapInArrow(
+        lambda batches: in_batches(stretches(batches), _STRETCH, _STRETCHES_AT_ONCE), from_arrow_schema(_STRETCH)
     )
-    while some := list(islice(stretches, _STRETCHES_AT_ONCE)):
-        yield pa.record_batch([list(column) for column in zip(*some)], _STRETCH)
 
 
 def _candidates(documents: DataFrame, window: int, anchor: int) -> DataFrame:
@@ -70,10 +72,8 @@ def _candidates(documents: DataFrame, window: int, anchor: int) -> DataFrame:
     recurring = settle(anchors.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
     wanted = attach(anchors, recurring, ["bucket"], "left_semi")
     by_text = settle(wanted.groupBy("text_key").agg(F.collect_set("bucket").alias("wanted")))
-    whole = attach(texts, by_text, ["text_key"], "inner").select(
-        "text_key", F.lit(0).alias("start"), F.lit(1).alias("copies"), "data", "wanted"
-    )
-    return settle(whole.mapInArrow(partial(_cut, window=window, anchor=anchor), from_arrow_schema(_STRETCH)))
+    wholes = attach(texts, by_text, ["text_key"], "inner").withColumns({"start": F.lit(0), "copies": F.lit(1)})
+    return settle(_cut(wholes, window, anchor))
 
 
 def _bounded_buckets(stretches: DataFrame, window: int, anchor: int, max_bucket_bytes: int) -> DataFrame:
@@ -92,8 +92,7 @@ def _bounded_buckets(stretches: DataFrame, window: int, anchor: int, max_bucket_
         done.append(join_counted(distinct, crowded, count, ["bucket"], "left_anti"))
         anchor = window - (window - anchor) // _NARROWING
         again = join_counted(distinct, crowded, count, ["bucket"], "left_semi")
-        whole = again.select("text_key", "start", "copies", "data", F.lit(None).cast("array<long>").alias("wanted"))
-        stretches = whole.mapInArrow(partial(_cut, window=window, anchor=anchor), from_arrow_schema(_STRETCH))
+        stretches = _cut(again.withColumn("wanted", F.lit(None).cast("array<long>")), window, anchor)
 
 
 def _unique_runs(stretches: pa.StructArray, window: int) -> pa.RecordBatch:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from deskmill.llm.batches import per_value, rows_in
 from deskmill.llm.components import LINKS, spanning_links, with_component_ids
-from deskmill.llm.frames import as_bytes, digest, join_counted, per_value, row_key, rows_in, settle, spare_name
+from deskmill.llm.frames import as_bytes, digest, join_counted, row_key, settle, spare_name
 from deskmill.operators.keyed import attach, top_per_key
 
 _SEED = 42

@@ -8,7 +8,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from deskmill.llm.frames import as_bytes, rows_in
+from deskmill.llm.batches import in_batches, rows_in
+from deskmill.llm.frames import as_bytes
 from deskmill.workers import once_per_worker
 
 _ID_BYTES = 4
@@ -88,22 +89,17 @@ class Vocabulary:
         return words.encode
 
 
-def _pieces(batch: pa.RecordBatch, vocabulary: Vocabulary, capacity: int, keep_ids: bool) -> Iterator[tuple]:
+def _pieces(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, keep_ids: bool
+) -> Iterator[tuple]:
     encode, end = once_per_worker("tokenizer", vocabulary, vocabulary.load), array("I", [vocabulary.end_id]).tobytes()
-    for doc_id, data in rows_in(batch):
+    for doc_id, data in chain.from_iterable(map(rows_in, batches)):
         ids = encode(data) + end
         for piece, start in enumerate(range(0, len(ids) // _ID_BYTES, capacity)):
             cut = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
             yield doc_id, piece, start, len(cut) // _ID_BYTES, zlib.crc32(cut), cut if keep_ids else None
 
 
-def _cut(batches: Iterator[pa.RecordBatch], pieces_of: Callable[..., Iterator[tuple]]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pieces = pieces_of(batch)
-        while some := list(islice(pieces, _PIECES_AT_ONCE)):
-            yield pa.record_batch([list(column) for column in zip(*some)], _PIECE)
-
-
 def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, keep_ids: bool = True) -> DataFrame:
     """Each text's ids and the end id, in pieces of ``capacity`` ids of which only the last may be shorter.
 
@@ -113,5 +109,7 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int,
     """
     pieces_of = partial(_pieces, vocabulary=vocabulary, capacity=capacity, keep_ids=keep_ids)
     texts = documents.select(F.col("doc_id").cast("long"), as_bytes("text").alias("data"))
-    pieces = texts.mapInArrow(partial(_cut, pieces_of=pieces_of), from_arrow_schema(_PIECE))
+    pieces = texts.mapInArrow(
+        lambda batches: in_batches(pieces_of(batches), _PIECE, _PIECES_AT_ONCE), from_arrow_schema(_PIECE)
+    )
     return pieces if keep_ids else pieces.drop("ids")
