@@ -57,8 +57,9 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     links = links.select("node", "parent")
     while True:
-        met = links.mapInArrow(_thin, LINKS).repartition("node").sortWithinPartitions("node")
-        links = settle(met.mapInArrow(_thin, LINKS))
+        # Sorted, a task that runs again thins its links alike, so a shuffle may mix the output of both attempts.
+        thinned = links.sortWithinPartitions("parent", "node").mapInArrow(_thin, LINKS)
+        links = settle(thinned.repartition("node").sortWithinPartitions("node").mapInArrow(_thin, LINKS))
         ends = links.select(F.inline(F.array(_end("node", upward=1), _end("parent", upward=0))))
         tangled = ends.groupBy("end").agg(F.sum("upward").alias("upward"), F.count("*").alias("all"))
         if not tangled.where((F.col("upward") > 0) & (F.col("all") > 1)).count():
