@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from deskmill.llm.batches import per_value, rows_in
-from deskmill.llm.components import LINKS, spanning_links, with_component_ids
+from deskmill.functions.vectors import strips
+from deskmill.llm.batches import per_value
+from deskmill.llm.components import LINKS, Forest, with_component_ids
 from deskmill.llm.frames import as_bytes, digest, join_counted, row_key, settle, spare_name
 from deskmill.operators.keyed import attach, top_per_key
 
@@ -80,21 +81,25 @@ def _close_values(blocks: DataFrame) -> DataFrame:
     return one_apart.union(shared.select("segment", "value", F.col("value").alias("other")).distinct())
 
 
+def _connect(members: np.ndarray, others: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Compare two blocks bit by bit, and give just enough links to connect the fingerprints that are close."""
+    nodes = np.concatenate([members, others])
+    forest = Forest(len(nodes))
+    for strip in strips(len(members), 4 * len(others)):
+        ours, theirs = np.nonzero(np.bitwise_count((members[strip, None] ^ others).view(np.uint64)) <= max_distance)
+        forest.unite(strip.start + ours, len(members) + theirs)
+    parents = nodes[forest.roots]
+    return nodes[nodes != parents], parents[nodes != parents]
+
+
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare pairs of blocks bit by bit, and give just enough links to connect the fingerprints that are close."""
-    for batch in batches:
-        found = []
-        for members, others in rows_in(batch):
-            members, others = np.array(members, np.int64), np.array(others, np.int64)
-            distances = np.bitwise_count((members[:, None] ^ others).view(np.uint64))
-            ours, theirs = np.nonzero(distances <= max_distance)
-            if len(ours):
-                found.append(spanning_links(members[ours], others[theirs]))
-        if found:
-            yield pa.record_batch([np.concatenate(side) for side in zip(*found)], ["node", "parent"])
-
-
-def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_size: int = 512) -> DataFrame:
+    for batch in filter(len, batches):
+        pairs = zip(batch["members"], batch["others"])
+        found = [_connect(ours.values.to_numpy(), theirs.values.to_numpy(), max_distance) for ours, theirs in pairs]
+        yield pa.record_batch([np.concatenate(side) for side in zip(*found)], ["node", "parent"])
+
+
+def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_size: int = 16_384) -> DataFrame:
     """Links (``node``, ``parent``) that connect the distinct fingerprints in ``node`` as all their close pairs would.
 
     A segment value that more than ``block_size`` fingerprints share is compared in blocks, spread over tasks.
@@ -102,11 +107,14 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_size
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits.")
     blocks = _segment_blocks(fingerprints, max_distance // 2 + 1, block_size)
-    theirs = blocks.select("segment", "value", "block", "members").toDF("segment", "other", "other_block", "others")
-    meetings = _close_values(blocks).join(blocks, ["segment", "value"]).join(theirs, ["segment", "other"])
-    once = meetings.where((F.col("value") != F.col("other")) | (F.col("block") <= F.col("other_block")))
-    spread = once.repartition("value", "other", "block", "other_block").select("members", "others")
-    return spread.mapInArrow(partial(_verify, max_distance=max_distance), LINKS)
+    ours, theirs = ["segment", "value", "block"], ["segment", "other", "other_block"]
+    own_blocks = blocks.select(*ours, "members")
+    other_blocks = own_blocks.toDF(*theirs, "others")
+    # Blocks are paired by number first, so that the members of a crowded value never meet in one task.
+    paired = _close_values(blocks).join(own_blocks.select(ours), ours[:2]).join(other_blocks.select(theirs), theirs[:2])
+    once = paired.where((F.col("value") != F.col("other")) | (F.col("block") <= F.col("other_block")))
+    filled = once.join(own_blocks, ours).join(other_blocks, theirs).select("members", "others")
+    return filled.mapInArrow(partial(_verify, max_distance=max_distance), LINKS)
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
