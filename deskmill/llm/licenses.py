@@ -9,7 +9,9 @@ passages are shuffled.
 
 from __future__ import annotations
 
+import json
 import math
+import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -32,7 +34,8 @@ class LicenseScan:
     """A search for ``templates``, pairs of a license's name and a wording of at least ``shingle_words`` words.
 
     A passage as long as a template that holds ``min_containment`` of its shingles is retrieved with at least the
-    chance ``recall``. Words are lower-cased runs of letters and digits.
+    chance ``recall``. Words are lower-cased runs of letters and digits. More ``band_rows`` retrieve fewer false
+    candidates but take many more bands, which pays only if all templates are long.
     """
 
     templates: Sequence[tuple[str, str]] = NOTICES
@@ -40,20 +43,21 @@ class LicenseScan:
     recall: float = 0.9999
     shingle_words: int = 3
     stride: int = 6
+    band_rows: int = 1
 
     def __post_init__(self) -> None:
         if not (self.templates and 0 < self.min_containment <= 1 and 0 < self.recall < 1):
             raise ValueError("A scan needs templates, a containment up to 1 and a recall below 1.")
 
     def bands(self, shortest_segment: int) -> int:
-        """How many bands, of one hash each, make a segment of so many shingles collide with the chance ``recall``."""
+        """How many bands make a segment of so many shingles collide with the chance ``recall``."""
 
         def least_similarity(shingles: int) -> float:
             shared = math.ceil(self.min_containment * shingles - 1e-9)
             return shared / (2 * self.stride + shingles - shared)
 
         similarity = min(map(least_similarity, range(shortest_segment, self.stride + 1)))
-        return math.ceil(math.log(1 - self.recall) / math.log(1 - similarity))
+        return math.ceil(math.log(1 - self.recall) / math.log(1 - similarity**self.band_rows))
 
     def find(self, documents: DataFrame) -> DataFrame:
         """One row for each ``doc_id`` and ``license`` found, with the best ``containment`` of one of its wordings.
@@ -120,10 +124,10 @@ class LicenseScan:
         return let(words, distinct_shingles)
 
     def _band_keys(self, windows: DataFrame, bands: int) -> DataFrame:
-        """A row for each band of the window of ``words`` at ``start``, with the band and its MinHash in ``band_key``.
+        """A row for each band of the window of ``words`` at ``start``, with the band and its MinHashes in ``band_key``.
 
         Shingles are columns rather than an array, which keeps this hot loop in generated code. A window that reaches
-        past the end repeats the last shingle. Each band permutes the 31-bit hashes by an odd factor of its own.
+        past the end repeats the last shingle. Each MinHash permutes the 31-bit hashes by an odd factor of its own.
         """
         last = F.size("words") - self.shingle_words
         hashes = {
@@ -132,10 +136,15 @@ class LicenseScan:
             ).bitwiseAND(_LOW_31_BITS)
             for place in range(2 * self.stride)
         }
-        factors = F.array(*(F.xxhash64(F.lit(band)).bitwiseAND(_LOW_31_BITS).bitwiseOR(1) for band in range(bands)))
-        banded = windows.withColumns(hashes).withColumn("factor", F.explode(factors))
-        least = F.least(*((F.col(name) * F.col("factor")).bitwiseAND(_LOW_31_BITS) for name in hashes))
-        return banded.withColumn("band_key", F.shiftleft("factor", 31).bitwiseOR(least))
+        draw = random.Random(0).getrandbits
+        factors = [{f"factor_{row}": draw(31) | 1 for row in range(self.band_rows)} for _ in range(bands)]
+        kind = f"array<struct<{', '.join(f'{name}: long' for name in factors[0])}>>"
+        banded = windows.withColumns(hashes).select("*", F.inline(F.from_json(F.lit(json.dumps(factors)), kind)))
+        minima = (
+            F.least(*((F.col(name) * F.col(factor)).bitwiseAND(_LOW_31_BITS) for name in hashes))
+            for factor in factors[0]
+        )
+        return banded.withColumn("band_key", F.xxhash64("factor_0", *minima))
 
 
 def _with_words(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def plain_scan(rows):
     return in_order((*key, share) for key, share in best.items() if share >= LicenseScan().min_containment)
 
 
-def test_every_notice_is_found_at_every_alignment_and_after_an_edit(spark):
+@pytest.mark.parametrize("band_rows", [1, 2])
+def test_every_notice_is_found_at_every_alignment_and_after_an_edit(spark, band_rows):
     texts = [
         f"{prose(1, before)} {wording.upper()}\n{prose(2, after)}"
         for _, wording in NOTICES
@@ -37,7 +38,7 @@ def test_every_notice_is_found_at_every_alignment_and_after_an_edit(spark):
         words = wording.split()
         texts.append(" ".join([prose(3, 30), *words[: len(words) // 2], "edited", *words[len(words) // 2 + 1 :]]))
     rows = list(enumerate(texts))
-    found = LicenseScan().find(documents(spark, rows))
+    found = LicenseScan(band_rows=band_rows).find(documents(spark, rows))
     assert_native(found)
     assert tuples(found, *FOUND) == plain_scan(rows)
     assert any(share < 1 for *_, share in plain_scan(rows))
