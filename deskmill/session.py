@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import pickle
 import tempfile
 import uuid
@@ -49,13 +50,18 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting.
+
+    It then gets a temporary folder, which is removed when the program ends, as it holds unredacted text.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="deskmill-")
+        own = tempfile.TemporaryDirectory(prefix="deskmill-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     if Location(spark, folder).absolute() not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
