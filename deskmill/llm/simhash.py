@@ -145,7 +145,7 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     grouped = _grouped(documents, shingle_words, max_distance)
     key, place = spare_name("key"), spare_name("place")
     winners = top_per_key(grouped, ["root"], [F.asc_nulls_last("doc_id"), "key"], 1).select(F.col("key").alias(key))
-    rest = F.to_json(F.struct(*(documents[index] for index, name in enumerate(documents.columns) if name != "text")))
+    rest = F.to_json(F.struct("*").dropFields("text"))
     keyed = documents.withColumn(key, row_key("doc_id", digest("text")))
     numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
     return numbered.where(F.col(place) == 1).join(winners, key, "semi").drop(key, place)

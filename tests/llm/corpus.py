@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from deskmill.sources.tables import literal_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "bucket component_id copies count data fingerprint is_toxic key length license lot mix node offset phrase piece "
-    "rank root rows score size spans start target text_key toxic weight words"
+    "rank root rows score size spans start target text_key toxic weight words meta.data"
 ).split()
 
 
