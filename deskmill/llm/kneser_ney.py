@@ -27,6 +27,7 @@ DISCOUNT = 0.75
 _PHRASE_END = r"[.,;:!?\n。、！？]+"
 # Long words are cut, so that inflected forms share their stem and scripts without spaces get tokens too.
 _TOKEN = r"[\p{L}\p{M}\p{N}]{1,6}"
+_LOWER_HALF = 0xFFFFFFFF
 _TELLING_ODDS = 4.0
 # Critical values of the G-test: one in a hundred for tokens, one in a million for the far more numerous pairs.
 _TOKEN_EVIDENCE, _PAIR_EVIDENCE = 6.63, 23.93
@@ -37,32 +38,37 @@ def phrases_of(text: Column | str) -> Column:
     return F.split(F.lower(text), _PHRASE_END)
 
 
-def with_token_pairs(phrases: DataFrame, distinct: bool = False) -> DataFrame:
-    """A row for each hashed ``token`` of each ``phrase`` with the ``previous`` one. An empty token marks both ends."""
-    tokens = F.transform(F.regexp_extract_all("phrase", F.lit(_TOKEN), 0), lambda token: F.hash(token))
-    edge = F.array(F.hash(F.lit("")))
+def _padded_tokens(phrases: DataFrame) -> DataFrame:
+    """Each ``phrase`` as its ``tokens`` between two empty ones, which mark its ends."""
+    edge = F.array(F.lit(""))
+    return phrases.withColumn("tokens", F.concat(edge, F.regexp_extract_all("phrase", F.lit(_TOKEN), 0), edge))
 
-    def pairs_of(hashes: Column) -> Column:
-        pairs = F.zip_with(F.concat(edge, hashes), F.concat(hashes, edge), _pair)
-        return F.when(F.size(hashes) > 0, F.array_distinct(pairs) if distinct else pairs)
 
-    paired = phrases.withColumn("pair", F.explode(F.transform(F.array(tokens), pairs_of)[0])).drop("phrase")
-    halves = {"previous": F.shiftright("pair", 32), "token": F.shiftright(F.shiftleft("pair", 32), 32)}
-    return paired.withColumns({name: half.cast("int") for name, half in halves.items()})
+def _pair_places() -> Column:
+    return F.when(F.size("tokens") > 2, F.sequence(F.lit(1), F.size("tokens") - 1))
 
 
-def _pair(previous: Column, token: Column) -> Column:
-    return F.shiftleft(previous.cast("long"), 32).bitwiseOR(token.cast("long").bitwiseAND(0xFFFFFFFF))
+def _pair_at(place: Column) -> Column:
+    """Two neighbouring tokens as one number: the hash of the first in the upper half, never 0, and the second below."""
+    previous, token = (F.hash(F.col("tokens")[at]).bitwiseOR(1).cast("long") for at in (place - 1, place))
+    return F.shiftleft(previous, 32).bitwiseOR(token.bitwiseAND(_LOWER_HALF))
+
+
+def _with_halves(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"previous": F.shiftrightunsigned("pair", 32), "token": F.col("pair").bitwiseAND(_LOWER_HALF)})
 
 
 def count_expressions(phrases: DataFrame, counted: dict[str, Column]) -> DataFrame:
-    """How often each pair occurs in the phrases that meet each condition. A phrase counts once for each of its pairs.
+    """How often each ``pair`` occurs in the phrases that meet each condition. A phrase counts once for each of its pairs.
 
-    Rows with a null ``previous`` or a null ``token`` hold the sums over that side.
+    Rows whose ``previous`` or ``token`` is 0 hold the sums over that side. A pair seen once is too rare ever to be
+    kept, so it appears only in those sums.
     """
-    sides = [["previous", "token"], ["previous"], ["token"]]
-    grouped = with_token_pairs(phrases, distinct=True).groupingSets(sides, "previous", "token")
-    return grouped.agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    pairs = _padded_tokens(phrases).withColumn("pair", F.explode(F.array_distinct(F.transform(_pair_places(), _pair_at))))
+    sides = F.array("pair", F.col("pair").bitwiseAND(_LOWER_HALF), F.col("pair").bitwiseAND(~_LOWER_HALF))
+    grouped = pairs.withColumn("pair", F.explode(sides)).groupBy("pair")
+    counts = _with_halves(grouped.agg(*(F.count_if(condition).alias(name) for name, condition in counted.items())))
+    return settle(counts.where((F.least("previous", "token") == 0) | (sum(map(F.col, CLASSES)) > 1)))
 
 
 def _is_telling(toxic_share: float, evidence: float) -> Column:
@@ -99,7 +105,7 @@ class ClassModels:
     @classmethod
     def from_counts(cls, counts: DataFrame) -> ClassModels | None:
         """The models for ``count_expressions`` with one column for each class, or None if a class has no text."""
-        is_token, is_history = F.col("previous").isNull(), F.col("token").isNull()
+        is_token, is_history = F.col("previous") == 0, F.col("token") == 0
         totals = counts.where(is_token).agg(*(F.sum(name).alias(name) for name in CLASSES)).first()
         if not all(totals):
             return None
@@ -133,7 +139,8 @@ class ClassModels:
 
         of_tokens = self.tokens.select("token", (log_ratio("alone") + log_ratio("backoff")).alias("of_token"))
         of_pairs = self.pairs.select("pair", (log_ratio("own", "lower") - log_ratio("lower")).alias("of_pair"))
-        seen = with_token_pairs(texts.select(*keys, F.explode(phrases_of("text")).alias("phrase")))
+        phrases = _padded_tokens(texts.select(*keys, F.explode(phrases_of("text")).alias("phrase")))
+        seen = _with_halves(phrases.withColumn("place", F.explode(_pair_places())).withColumn("pair", _pair_at(F.col("place"))))
         seen = join_counted(seen, of_tokens, of_tokens.count(), ["token"])
         seen = join_counted(seen, of_pairs, of_pairs.count(), ["pair"])
         each = F.coalesce("of_token", F.lit(self.shared_log_ratio)) + F.coalesce("of_pair", F.lit(0.0))
@@ -146,7 +153,7 @@ def _token_counts(counts: DataFrame, is_kept_pair: Column, is_telling_token: Col
     ``merged_*`` is what kept pairs take from a token's ``contexts_*``, and ``spent_*`` what they take from ``after_*``.
     """
     flagged = counts.withColumns({"kept": is_kept_pair, "telling": is_telling_token})
-    relevant = flagged.where(F.col("kept") | F.col("previous").isNull() | F.col("token").isNull())
+    relevant = flagged.where(F.col("kept") | (F.least("previous", "token") == 0))
     sides = relevant.select(*CLASSES, "kept", "telling", F.posexplode(F.array("previous", "token")).alias("side", "token"))
     leads, kept = F.col("side") == 0, F.col("kept")
 
@@ -163,7 +170,7 @@ def _token_counts(counts: DataFrame, is_kept_pair: Column, is_telling_token: Col
             F.greatest(total(leads & ~kept, F.col(name)), F.lit(1)).alias(f"after_{name}"),
         ]
     flags = F.bool_or("telling").alias("telling"), F.bool_or("kept").alias("paired")
-    by_token = sides.where(F.col("token").isNotNull()).groupBy("token").agg(*flags, *sums)
+    by_token = sides.where(F.col("token") != 0).groupBy("token").agg(*flags, *sums)
     return by_token.where(F.col("telling") | F.col("paired"))
 
 
@@ -175,7 +182,7 @@ def _pair_terms(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
     pairs = join_counted(pairs, before, count, ["previous"])
     pairs = join_counted(pairs, tokens.select("token", *(f"alone_{name}" for name in CLASSES)), count, ["token"])
     return pairs.select(
-        _pair(F.col("previous"), F.col("token")).alias("pair"),
+        "pair",
         *((_discounted(F.col(name)) / F.col(f"after_{name}")).alias(f"own_{name}") for name in CLASSES),
         *((F.col(f"backoff_{name}") * F.col(f"alone_{name}")).alias(f"lower_{name}") for name in CLASSES),
     )

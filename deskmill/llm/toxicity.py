@@ -77,8 +77,6 @@ class ToxicityModel:
         classes = dict(zip(CLASSES, (F.col("is_toxic"), ~F.col("is_toxic"))))
         held_back = {f"held_back_{name}": member & F.col("held_back") for name, member in classes.items()}
         counts = count_expressions(phrases, classes | held_back)
-        # A pair seen once is too rare to be kept, and the sums over its sides already include it.
-        counts = settle(counts.where(F.isnull("previous") | F.isnull("token") | (sum(map(F.col, CLASSES)) > 1)))
 
         models = ClassModels.from_counts(counts)
         trial_counts = counts.withColumns({name: F.col(name) - F.col(f"held_back_{name}") for name in CLASSES})
