@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -34,23 +35,54 @@ _PIECE = pa.schema(
 )
 # A worker remembers this many words of up to this many bytes, which takes about 150 MB.
 _REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 1_000_000, 40
-_PROBE = "Two words,\tthen\n it's 42."
+_PROBE = "Two wörds,\tthen\n it's 42. ΟΔΟΣ."
+
+
+def _encode(tokenizer: Tokenizer, data: bytes) -> bytes:
+    return array("I", tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
+
+
+class _Spellings(dict):
+    """How a tokenizer's own preparation spells each letter within a word; a space if it splits the word there."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        word = f"x{chr(code)}x"
+        word = self._normalizer.normalize_str(word) if self._normalizer else word
+        parts = self._splitter.pre_tokenize_str(word) if self._splitter else []
+        self[code] = parts[0][0][1:-1] if len(parts) == 1 else " "
+        return self[code]
 
 
 class _RememberedWords(dict):
-    """The ids of words, each worked out when it is first asked for."""
+    """The ids of words, each worked out when it is first asked for.
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self._encode = encode
+    Most of a tokenizer's time goes into preparing text, so a word of plain letters goes straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model, self._spellings = tokenizer, tokenizer.model, _Spellings(tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
+        text = word.decode(errors="replace")
+        if text[-1] in ".,;:!?" and text[:-1].isalpha() and self._spelled(text[:-1]):
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif text.isalpha() and (spelled := self._spelled(text)):
+            ids = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+        else:
+            ids = _encode(self._tokenizer, word)
         if len(word) <= _REMEMBERED_WORD_BYTES:
             if len(self) >= _REMEMBERED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+    def _spelled(self, letters: str) -> str | None:
+        spelled = letters.translate(self._spellings)
+        return spelled if " " not in spelled and unicodedata.is_normalized("NFKC", letters) else None
+
     def encode(self, data: bytes) -> bytes:
         return b"".join(map(self.__getitem__, data.split()))
 
@@ -59,8 +91,8 @@ class _RememberedWords(dict):
 class Vocabulary:
     """A ``tokenizers`` file that every executor can open, and the id that ends each document.
 
-    Set ``by_word`` if the tokenizer drops white space and joins nothing across it. Each distinct word is then encoded
-    only once, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer drops white space and splits words from punctuation. Each distinct word is then
+    encoded only once, which gives the same ids several times faster.
     """
 
     path: str
@@ -77,15 +109,12 @@ class Vocabulary:
         tokenizer = Tokenizer.from_file(self.path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode(data: bytes) -> bytes:
-            return array("I", tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
-
+        encode = partial(_encode, tokenizer)
         if not self.by_word:
             return encode
-        words = _RememberedWords(encode)
+        words = _RememberedWords(tokenizer)
         if words.encode(_PROBE.encode()) != encode(_PROBE.encode()):
-            raise ValueError(f"{self.path} encodes white space, so it can't be used word by word.")
+            raise ValueError(f"{self.path} encodes white space or punctuation with words, so it can't be used word by word.")
         return words.encode
 
 
