@@ -63,16 +63,17 @@ def _cut(wholes: DataFrame, window: int, anchor: int) -> DataFrame:
 
 
 def _candidates(documents: DataFrame, window: int, anchor: int) -> DataFrame:
-    """Every stretch whose anchor recurs, once for each row that holds it."""
+    """Every stretch whose anchor recurs, once for each distinct text, with that text's number of ``copies``."""
     texts = documents.select(digest("text").alias("text_key"), as_bytes("text").alias("data"))
     texts = texts.where(F.length("data") >= window)
     anchors_of = per_value(partial(_anchors, window=window, anchor=anchor), "array<long>")
     listed = settle(texts.select("text_key", anchors_of("data").alias("buckets")))
-    anchors = listed.select("text_key", F.explode("buckets").alias("bucket"))
-    recurring = settle(anchors.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
+    distinct = settle(listed.groupBy("text_key").agg(F.first("buckets").alias("buckets"), F.count("*").alias("copies")))
+    anchors = distinct.select("text_key", "copies", F.explode("buckets").alias("bucket"))
+    recurring = settle(anchors.groupBy("bucket").agg(F.sum("copies").alias("all")).where("all > 1").select("bucket"))
     wanted = attach(anchors, recurring, ["bucket"], "left_semi")
-    by_text = settle(wanted.groupBy("text_key").agg(F.collect_set("bucket").alias("wanted")))
-    wholes = attach(texts, by_text, ["text_key"], "inner").withColumns({"start": F.lit(0), "copies": F.lit(1)})
+    by_text = settle(wanted.groupBy("text_key", "copies").agg(F.collect_set("bucket").alias("wanted")))
+    wholes = texts.dropDuplicates(["text_key"]).join(by_text, "text_key").withColumn("start", F.lit(0))
     return settle(_cut(wholes, window, anchor))
 
 
