@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,17 +59,21 @@ def _with_halves(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"previous": F.shiftrightunsigned("pair", 32), "token": F.col("pair").bitwiseAND(_LOWER_HALF)})
 
 
-def count_expressions(phrases: DataFrame, counted: dict[str, Column]) -> DataFrame:
-    """How often each ``pair`` occurs in the phrases that meet each condition. A phrase counts once for each of its pairs.
+def count_expressions(phrases: DataFrame, counted: dict[str, Column], passes: int = 2) -> DataFrame:
+    """How often each ``pair`` occurs in the phrases that meet each condition, counted once in a phrase.
 
     Rows whose ``previous`` or ``token`` is 0 hold the sums over that side. A pair seen once is too rare ever to be
-    kept, so it appears only in those sums.
+    kept, so it appears only in those sums. Such pairs make the shuffle larger than the text, so each of the ``passes``
+    counts its share of the pairs and frees that disk space for the next.
     """
-    pairs = _padded_tokens(phrases).withColumn("pair", F.explode(F.array_distinct(F.transform(_pair_places(), _pair_at))))
+    distinct_pairs = F.array_distinct(F.transform(_pair_places(), _pair_at))
+    pairs = _padded_tokens(phrases).withColumn("pair", F.explode(distinct_pairs))
     sides = F.array("pair", F.col("pair").bitwiseAND(_LOWER_HALF), F.col("pair").bitwiseAND(~_LOWER_HALF))
     grouped = pairs.withColumn("pair", F.explode(sides)).groupBy("pair")
     counts = _with_halves(grouped.agg(*(F.count_if(condition).alias(name) for name, condition in counted.items())))
-    return settle(counts.where((F.least("previous", "token") == 0) | (sum(map(F.col, CLASSES)) > 1)))
+    needed = counts.where((F.least("previous", "token") == 0) | (sum(map(F.col, CLASSES)) > 1))
+    shares = (settle(needed.where(F.pmod(F.xxhash64("pair"), passes) == share)) for share in range(passes))
+    return reduce(DataFrame.union, shares)
 
 
 def _is_telling(toxic_share: float, evidence: float) -> Column:
