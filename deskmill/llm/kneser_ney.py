@@ -56,7 +56,8 @@ def _pair_at(place: Column) -> Column:
 
 
 def _with_halves(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"previous": F.shiftrightunsigned("pair", 32), "token": F.col("pair").bitwiseAND(_LOWER_HALF)})
+    pair = F.col("pair")
+    return rows.withColumns({"previous": F.shiftrightunsigned(pair, 32), "token": pair.bitwiseAND(_LOWER_HALF)})
 
 
 def count_expressions(phrases: DataFrame, counted: dict[str, Column], passes: int = 2) -> DataFrame:
@@ -118,8 +119,10 @@ class ClassModels:
         is_kept_pair = ~is_token & ~is_history & _is_telling(share, _PAIR_EVIDENCE)
         tokens = settle(_token_counts(counts, is_kept_pair, is_token & _is_telling(share, _TOKEN_EVIDENCE)))
 
-        own = {name: F.when(F.col("telling"), _discounted(F.col(f"contexts_{name}"))).otherwise(0.0) for name in CLASSES}
-        sums = tokens.agg(*(F.struct(F.sum(f"merged_{name}"), F.sum(own[name])).alias(name) for name in CLASSES)).first()
+        telling = F.col("telling")
+        own = {name: F.when(telling, _discounted(F.col(f"contexts_{name}"))).otherwise(0.0) for name in CLASSES}
+        merged_and_own = (F.struct(F.sum(f"merged_{name}"), F.sum(own[name])).alias(name) for name in CLASSES)
+        sums = tokens.agg(*merged_and_own).first()
         contexts = {name: totals[name] - (sums[name][0] or 0) for name in CLASSES}
         backoff = {name: 1 - (sums[name][1] or 0) / contexts[name] for name in CLASSES}
         shared = sum(F.col(f"contexts_{name}") for name in CLASSES) / sum(contexts.values())
@@ -133,7 +136,7 @@ class ClassModels:
         return cls(tokens, pairs, math.log(backoff["toxic"] / backoff["ordinary"]))
 
     def log_ratios(self, texts: DataFrame, *keys: str) -> DataFrame:
-        """For each key whose ``text`` has tokens, ``log_ratio``: toxic less ordinary log-likelihood, for each token.
+        """For each key whose ``text`` has tokens, ``log_ratio``: toxic minus ordinary log-likelihood, per token.
 
         Each token is followed by exactly one other, so its backoff weight is looked up together with it.
         """
@@ -145,11 +148,13 @@ class ClassModels:
         of_tokens = self.tokens.select("token", (log_ratio("alone") + log_ratio("backoff")).alias("of_token"))
         of_pairs = self.pairs.select("pair", (log_ratio("own", "lower") - log_ratio("lower")).alias("of_pair"))
         phrases = _padded_tokens(texts.select(*keys, F.explode(phrases_of("text")).alias("phrase")))
-        seen = _with_halves(phrases.withColumn("place", F.explode(_pair_places())).withColumn("pair", _pair_at(F.col("place"))))
+        places = phrases.withColumn("place", F.explode(_pair_places()))
+        seen = _with_halves(places.withColumn("pair", _pair_at(F.col("place"))))
         seen = join_counted(seen, of_tokens, of_tokens.count(), ["token"])
         seen = join_counted(seen, of_pairs, of_pairs.count(), ["pair"])
         each = F.coalesce("of_token", F.lit(self.shared_log_ratio)) + F.coalesce("of_pair", F.lit(0.0))
-        return seen.groupBy(*keys).agg(F.avg(each).alias("log_ratio"))
+        # Rounding hides the last digits, which depend on the order of the sum.
+        return seen.groupBy(*keys).agg(F.round(F.avg(each), 9).alias("log_ratio"))
 
 
 def _token_counts(counts: DataFrame, is_kept_pair: Column, is_telling_token: Column) -> DataFrame:
@@ -159,7 +164,8 @@ def _token_counts(counts: DataFrame, is_kept_pair: Column, is_telling_token: Col
     """
     flagged = counts.withColumns({"kept": is_kept_pair, "telling": is_telling_token})
     relevant = flagged.where(F.col("kept") | (F.least("previous", "token") == 0))
-    sides = relevant.select(*CLASSES, "kept", "telling", F.posexplode(F.array("previous", "token")).alias("side", "token"))
+    each_side = F.posexplode(F.array("previous", "token")).alias("side", "token")
+    sides = relevant.select(*CLASSES, "kept", "telling", each_side)
     leads, kept = F.col("side") == 0, F.col("kept")
 
     def total(condition: Column, value: Column) -> Column:

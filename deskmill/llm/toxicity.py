@@ -31,12 +31,13 @@ def rising_curve(bins: Iterable[tuple[float, float, int, int]]) -> Curve:
             lowest, _, more_toxic, more_texts = pools.pop()
             toxic, texts = toxic + more_toxic, texts + more_texts
         pools.append((lowest, highest, toxic, texts))
-    chances = {-_CERTAIN: 0.0, **{edge: toxic / texts for *edges, toxic, texts in pools for edge in edges}, _CERTAIN: 1.0}
+    seen = {edge: toxic / texts for *edges, toxic, texts in pools for edge in edges}
+    chances = {-_CERTAIN: 0.0, **seen, _CERTAIN: 1.0}
     return [(edge, 0.998 * chances[edge] + 0.002 * place / (len(chances) - 1)) for place, edge in enumerate(chances)]
 
 
 def _calibrate(models: ClassModels | None, examples: DataFrame) -> Curve | None:
-    """The curve that labelled ``examples`` show, or None unless they hold both classes. Some hundred bins are collected."""
+    """The curve that labelled ``examples`` show, from under 200 bins, or None unless they hold both classes."""
     if models is None:
         return None
     ratios = models.log_ratios(examples.withColumn("text_key", digest("text")), "text_key", "is_toxic")
@@ -87,7 +88,8 @@ class ToxicityModel:
         """Add ``into``: the chance, from 0 to 1, that the whole text is toxic. Nothing but the text is looked at.
 
         Texts that are null or have no letter or digit score 0, as does every text if the labels lacked a class.
-        Repeated rows each get their score, and no rows give no rows.
+        Long texts count in full, repeated rows each get their score, a column named ``into`` is replaced, and no rows
+        give no rows.
         """
         if self.curve is None:
             return documents.withColumn(into, F.lit(0.0))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,12 +54,14 @@ def test_log_ratios_are_those_of_two_proper_language_models(spark):
 
     chance, words = random.Random(0), ["a", "b", "c", "d", "e"]
     endings = [("zorb", True), ("grim nack", True), ("nack grim", False), ("a", False)] * 150
-    rows = [(" ".join([*chance.choices(words, k=4), end, *chance.choices(words, k=2)]), toxic) for end, toxic in endings]
+    rows = [(f"{' '.join(chance.choices(words, k=4))} {end} {chance.choice(words)}", toxic) for end, toxic in endings]
     classes = dict(zip(CLASSES, (F.col("is_toxic"), ~F.col("is_toxic"))))
-    models = ClassModels.from_counts(count_expressions(literal_rows(spark, rows, "phrase string, is_toxic boolean"), classes))
+    phrases = literal_rows(spark, rows, "phrase string, is_toxic boolean")
+    models = ClassModels.from_counts(count_expressions(phrases, classes))
 
     vocabulary = ["", "zorb", "grim", "nack", *words]
-    named = dict(tuples(literal_rows(spark, zip(vocabulary), "word string").selectExpr("(hash(word) | 1) & 4294967295", "word")))
+    listed = literal_rows(spark, zip(vocabulary), "word string")
+    named = dict(tuples(listed.selectExpr("(hash(word) | 1) & 4294967295", "word")))
     halves = tuples(models.pairs.selectExpr("shiftrightunsigned(pair, 32)", "pair & 4294967295"))
     kept = {(named[previous], named[token]) for previous, token in halves}
     assert ("grim", "nack") in kept and ("b", "c") not in kept
@@ -72,8 +75,7 @@ def test_log_ratios_are_those_of_two_proper_language_models(spark):
             assert sum(model.chance(previous, token) for token in vocabulary) == pytest.approx(1)
     texts = ["a zorb b", "grim nack", "nack grim", "a b c", "zorb zorb zorb", "e grim a nack"]
     expected = {
-        text: sum(math.log(toxic.chance(*pair) / ordinary.chance(*pair)) for pair in pairs_of(text)) / len(pairs_of(text))
-        for text in texts
+        text: fmean(math.log(toxic.chance(*pair) / ordinary.chance(*pair)) for pair in pairs_of(text)) for text in texts
     }
     asked = literal_rows(spark, zip(texts, texts), "name string, text string")
     assert dict(tuples(models.log_ratios(asked, "name"))) == pytest.approx(expected)
