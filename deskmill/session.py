@@ -40,6 +40,8 @@ def prepare(spark: SparkSession) -> SparkSession:
         # Compressed text takes much work per byte, so even a small file or shuffle is worth several tasks.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # An idle Python worker keeps the memory that its largest batch of texts took.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
         # Two scans of the same files must split them alike, also while executors come and go.
         "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
     }
