@@ -130,7 +130,10 @@ def pack_documents(
     # The serial lets a range boundary fall between repeated rows.
     stored = settle(pieces.withColumn("serial", F.monotonically_increasing_id()))
     slots = list(_slots(dict(stored.groupBy("length").count().collect()), capacity))
-    numbered = number_rows(in_order(stored, "length", "doc_id", "piece", "ids_crc32", "serial"), "number").rows
+    ordered = in_order(stored.drop("ids"), "length", "doc_id", "piece", "ids_crc32", "serial")
+    numbered = number_rows(ordered, "number").rows
+    if keep_ids:
+        numbered = numbered.join(stored.select("serial", "ids"), "serial")
     slot_table = literal_rows(documents.sparkSession, slots, _SLOTS)
     offered = join_counted(numbered, slot_table, len(slots), ["length"], "inner")
     turn = F.col("number") - F.col("first_number")
