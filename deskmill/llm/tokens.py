@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import os
-import unicodedata
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
+from unicodedata import is_normalized
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from deskmill.llm.batches import in_batches, rows_in
-from deskmill.llm.frames import as_bytes
+from deskmill.llm.batches import in_batches, slices_of
 from deskmill.workers import once_per_worker
 
 _ID_BYTES = 4
+_BYTES_AT_ONCE = 8 << 20
 _PIECES_AT_ONCE = 1024
 _PIECE = pa.schema(
     {
@@ -33,8 +35,8 @@ _PIECE = pa.schema(
         "ids": pa.binary(),
     }
 )
-# A worker remembers this many words of up to this many bytes, which takes about 150 MB.
-_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 1_000_000, 40
+# A worker remembers this many words of up to this many bytes, which takes about 90 MB.
+_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 600_000, 40
 _PROBE = "Two wörds,\tthen\n it's 42. ΟΔΟΣ."
 
 
@@ -64,27 +66,33 @@ class _RememberedWords(dict):
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer, self._model, self._spellings = tokenizer, tokenizer.model, _Spellings(tokenizer)
+        self._marks = {mark: _encode(tokenizer, bytes([mark])) for mark in b".,;:!?"}
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if text[-1] in ".,;:!?" and text[:-1].isalpha() and self._spelled(text[:-1]):
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif text.isalpha() and (spelled := self._spelled(text)):
-            ids = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
-        else:
-            ids = _encode(self._tokenizer, word)
-        if len(word) <= _REMEMBERED_WORD_BYTES:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def _spelled(self, letters: str) -> str | None:
-        spelled = letters.translate(self._spellings)
-        return spelled if " " not in spelled and unicodedata.is_normalized("NFKC", letters) else None
-
-    def encode(self, data: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, data.split()))
+        mark = self._marks.get(word[-1], b"") if word else b""
+        letters = word[:-1] if mark else word
+        if mark and letters in self:
+            return self[letters] + mark
+        text = letters.decode(errors="replace")
+        if not (text.isalpha() and is_normalized("NFKC", text)) or " " in (spelled := text.translate(self._spellings)):
+            return _encode(self._tokenizer, word)
+        ids = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+        if len(self) < _REMEMBERED_WORDS and len(letters) <= _REMEMBERED_WORD_BYTES:
+            self[letters] = ids
+        return ids + mark
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text. Arrow splits several megabytes at a time, and Python sees just their distinct words."""
+        return chain.from_iterable(map(self._encode_some, slices_of(texts, pc.binary_length(texts), _BYTES_AT_ONCE)))
+
+    def _encode_some(self, texts: pa.Array) -> Iterator[bytes]:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        ids = pa.array(map(self.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        edges = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()].tolist()
+        return (data[start:end].to_pybytes() for start, end in pairwise(edges))
 
 
 @dataclass(frozen=True)
@@ -104,17 +112,20 @@ class Vocabulary:
         """The file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
         return cls(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), end_id, by_word)
 
-    def load(self) -> Callable[[bytes], bytes]:
-        """A function from UTF-8 text to its ids as unsigned 32-bit numbers, without special tokens or ``end_id``."""
+    def load(self) -> Callable[[pa.Array], Iterator[bytes]]:
+        """A function from texts to their ids as unsigned 32-bit numbers, without special tokens or ``end_id``."""
         tokenizer = Tokenizer.from_file(self.path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = partial(_encode, tokenizer)
+
+        def encode_whole(texts: pa.Array) -> Iterator[bytes]:
+            return (_encode(tokenizer, text.as_py()) for text in texts.cast(pa.large_binary()))
+
         if not self.by_word:
-            return encode
-        words = _RememberedWords(tokenizer)
-        if words.encode(_PROBE.encode()) != encode(_PROBE.encode()):
-            raise ValueError(f"{self.path} encodes white space or punctuation with words, so it can't be used word by word.")
+            return encode_whole
+        words, probe = _RememberedWords(tokenizer), pa.array([_PROBE])
+        if list(words.encode(probe)) != list(encode_whole(probe)):
+            raise ValueError(f"{self.path} can't be used word by word: it joins white space or punctuation to words.")
         return words.encode
 
 
@@ -122,8 +133,9 @@ def _pieces(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, keep_ids: bool
 ) -> Iterator[tuple]:
     encode, end = once_per_worker("tokenizer", vocabulary, vocabulary.load), array("I", [vocabulary.end_id]).tobytes()
-    for doc_id, data in chain.from_iterable(map(rows_in, batches)):
-        ids = encode(data) + end
+    encoded = (zip(batch["doc_id"].to_pylist(), encode(batch["text"])) for batch in batches)
+    for doc_id, ids in chain.from_iterable(encoded):
+        ids += end
         for piece, start in enumerate(range(0, len(ids) // _ID_BYTES, capacity)):
             cut = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
             yield doc_id, piece, start, len(cut) // _ID_BYTES, zlib.crc32(cut), cut if keep_ids else None
@@ -137,7 +149,7 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int,
     ids and repeated rows are cut like any other row, and other columns are ignored.
     """
     pieces_of = partial(_pieces, vocabulary=vocabulary, capacity=capacity, keep_ids=keep_ids)
-    texts = documents.select(F.col("doc_id").cast("long"), as_bytes("text").alias("data"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     pieces = texts.mapInArrow(
         lambda batches: in_batches(pieces_of(batches), _PIECE, _PIECES_AT_ONCE), from_arrow_schema(_PIECE)
     )

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
@@ -69,11 +70,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
     @settings(deadline=None, max_examples=500)
     @for_all(st.lists(parts | letters | st.text(max_size=4)).map("".join))
     def check(text):
-        assert by_word(text.encode()) == whole(text.encode())
+        assert list(by_word(pa.array([text, "", text]))) == list(whole(pa.array([text, "", text])))
 
     check()
     every_letter = " ".join(f"{letter}{letter}a{letter}." for letter in map(chr, range(0x32400)) if letter.isalpha())
-    assert zlib.crc32(by_word(every_letter.encode())) == zlib.crc32(whole(every_letter.encode()))
+    assert zlib.crc32(*by_word(pa.array([every_letter]))) == zlib.crc32(*whole(pa.array([every_letter])))
+    assert list(by_word(pa.array([""]))) == [b""]
 
 
 def test_a_tokenizer_that_keeps_spaces_is_refused_word_by_word():
