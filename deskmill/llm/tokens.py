@@ -139,6 +139,7 @@ def _pieces(
         for piece, start in enumerate(range(0, len(ids) // _ID_BYTES, capacity)):
             cut = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
             yield doc_id, piece, start, len(cut) // _ID_BYTES, zlib.crc32(cut), cut if keep_ids else None
+    pa.default_memory_pool().release_unused()
 
 
 def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, keep_ids: bool = True) -> DataFrame:
