@@ -34,7 +34,8 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     assert {doc_id for doc_id, _ in given - harmless} == set(TOXIC) and not harmless - given
     assert Counter(doc_id for doc_id, _ in (harmless - single).elements()) == Counter([2, 3, 901, 902, 906, None])
     assert set(trimmed - single) == {(4, f"{prose(4, 99)}<>"), (5, f"[]{prose(5, 99)}")} and len(trimmed) == len(single)
-    assert all(count == len(text) for text, count in tuples(results[3].dropna(), "text", "n_chars"))
+    counted = tuples(results[3], "text", "n_chars")
+    assert all(count == (None if text is None else len(text)) for text, count in counted)
     assert set(mixed) <= set(trimmed) and max(mixed.values()) == 2
     firsts = Counter(doc_id for (doc_id,) in tuples(results[-1].where("piece = 0"), "doc_id"))
     assert firsts == Counter(doc_id for doc_id, _ in mixed.elements())
