@@ -16,9 +16,10 @@ from deskmill.functions.comments import cleaned_texts, close_notes_kind, fit_thr
 from deskmill.functions.patterns import java_regex
 from deskmill.functions.pii import redact, replacement_counts
 from deskmill.functions.text import shorten, trim, trim_long
+from deskmill.operators.documents import with_document
 from tests.brute import text as naive
 from tests.made_up import BROKEN_JSON
-from tests.support import apply_to
+from tests.support import apply_to, table
 
 ODD_CHARACTERS = list("\n\r\x1c\x85\xa0\u2028\u0301\u200dé²½_𝐀😀İſ٣ ")
 
@@ -142,7 +143,12 @@ def test_finding_the_object_in_generated_replies(spark):
 
 
 def test_canonical_json_keeps_long_integers_and_is_a_fixed_point(spark):
+    def canonical(lines):
+        records = with_document(table(spark, "shard_lines", [("s", *line) for line in enumerate(lines)]), "line")
+        printed = records.select("line_no", jsontext.canonical(F.col("line"), F.col("document")))
+        return [text for _, text in sorted(printed.collect())]
+
     texts = ['{"b": [%s], "a": "\\ud83d é\\u001F\\/", "a ": {"z": 1, "y": 2}}' % ("9" * 60), None]
-    once = apply_to(spark, jsontext.canonical, texts)
+    once = canonical(texts)
     assert once == ['{"a":"\\ud83d \\u00e9\\u001f/","a ":{"y":2,"z":1},"b":[%s]}' % ("9" * 60), None]
-    assert apply_to(spark, jsontext.canonical, once) == once
+    assert canonical(once) == once
