@@ -8,20 +8,26 @@ from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 from itertools import chain, pairwise
+from pathlib import Path
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from deskmill.llm.batches import in_batches, slices_of
+from deskmill.session import MAX_BROADCAST_BYTES, share
 from deskmill.workers import once_per_worker
 
+# From texts to their ids as unsigned 32-bit numbers, without special tokens or the end id.
+Encode = Callable[[pa.Array], Iterator[bytes]]
+
 _ID_BYTES = 4
 _BYTES_AT_ONCE = 8 << 20
 _PIECES_AT_ONCE = 1024
@@ -97,7 +103,7 @@ class _RememberedWords(dict):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A ``tokenizers`` file that every executor can open, and the id that ends each document.
+    """A ``tokenizers`` file on the machine that starts the job, and the id that ends each document.
 
     Set ``by_word`` if the tokenizer drops white space and splits words from punctuation. Each distinct word is then
     encoded only once, which gives the same ids several times faster.
@@ -112,9 +118,20 @@ class Vocabulary:
         """The file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
         return cls(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), end_id, by_word)
 
-    def load(self) -> Callable[[pa.Array], Iterator[bytes]]:
-        """A function from texts to their ids as unsigned 32-bit numbers, without special tokens or ``end_id``."""
-        tokenizer = Tokenizer.from_file(self.path)
+    def send(self, spark: SparkSession) -> Callable[[], Encode]:
+        """Broadcast the file. Tasks call the result to get the tokenizer, which each worker builds only once."""
+        if os.path.getsize(self.path) > MAX_BROADCAST_BYTES:
+            raise ValueError(f"{self.path} is too large to be sent to every executor.")
+        content = Path(self.path).read_bytes()
+        sent, identity = share(spark, content), (self, sha256(content).digest())
+        return lambda: once_per_worker("tokenizer", identity, lambda: self._build(sent.value))
+
+    def load(self) -> Encode:
+        """The tokenizer, for use in this process."""
+        return self._build(Path(self.path).read_bytes())
+
+    def _build(self, content: bytes) -> Encode:
+        tokenizer = Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
@@ -130,9 +147,9 @@ class Vocabulary:
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, keep_ids: bool
+    batches: Iterator[pa.RecordBatch], load: Callable[[], Encode], end_id: int, capacity: int, keep_ids: bool
 ) -> Iterator[tuple]:
-    encode, end = once_per_worker("tokenizer", vocabulary, vocabulary.load), array("I", [vocabulary.end_id]).tobytes()
+    encode, end = load(), array("I", [end_id]).tobytes()
     encoded = (zip(batch["doc_id"].to_pylist(), encode(batch["text"])) for batch in batches)
     for doc_id, ids in chain.from_iterable(encoded):
         ids += end
@@ -149,7 +166,8 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int,
     ``keep_ids``, the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Null
     ids and repeated rows are cut like any other row, and other columns are ignored.
     """
-    pieces_of = partial(_pieces, vocabulary=vocabulary, capacity=capacity, keep_ids=keep_ids)
+    load = vocabulary.send(documents.sparkSession)
+    pieces_of = partial(_pieces, load=load, end_id=vocabulary.end_id, capacity=capacity, keep_ids=keep_ids)
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     pieces = texts.mapInArrow(
         lambda batches: in_batches(pieces_of(batches), _PIECE, _PIECES_AT_ONCE), from_arrow_schema(_PIECE)

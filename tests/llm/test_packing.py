@@ -12,11 +12,12 @@ from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from deskmill.llm import recipe
 from deskmill.llm.packing import assemble_sequences, pack_documents, plan_patterns
 from deskmill.llm.queries import packed_pieces
-from deskmill.llm.tokens import Vocabulary
+from deskmill.llm.tokens import Vocabulary, cut_into_pieces
 from tests.llm.corpus import documents, given, in_order, odd_rows, prose, tuples, with_clashing_columns
 from tests.support import rows_of
 
@@ -83,6 +84,16 @@ def test_a_tokenizer_that_keeps_spaces_is_refused_word_by_word():
         Vocabulary.named("byte_bpe_50k.json", by_word=True).load()
 
 
+def test_tasks_use_the_tokenizer_that_was_sent_and_never_open_its_file(spark, tmp_path):
+    path, planned = tmp_path / "tokenizer.json", {}
+    for word_id in (1, 2):
+        Tokenizer(WordLevel({"end": 0, "word": word_id, "other": 3 - word_id}, "other")).save(str(path))
+        planned[word_id] = cut_into_pieces(documents(spark, [(1, "word")]), Vocabulary(str(path)), capacity=8)
+    path.write_text("")
+    for word_id, pieces in planned.items():
+        assert tuples(pieces, "ids") == [(np.array([word_id, 0], "<u4").tobytes(),)]
+
+
 def test_sequences_give_back_the_ids_of_odd_rows(spark):
     rows = odd_rows() + [(number, prose(number, number)) for number in range(60)] + [(1, "a hot row")] * 200
     packed = pack_documents(with_clashing_columns(documents(spark, rows)), recipe.vocabulary(), capacity=128)
