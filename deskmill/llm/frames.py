@@ -6,6 +6,7 @@ import json
 import threading
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from deskmill.workers import once_per_worker
 # Lookups of a few numbers a row are broadcast up to this many rows, which take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# A Bloom filter of so many 64-bit words passes about 1 in 500 strangers at a million keys, and 1 in 20 at five million.
+_FILTER_WORDS, _BITS_PER_KEY = 500_000, 3
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -65,6 +68,26 @@ def join_counted(rows: DataFrame, lookup: DataFrame, count: int, keys: Sequence[
     return attach(rows, lookup, keys, how)
 
 
+def screen(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` occurs in ``lookup``, and few others. The key must have the same type in both.
+
+    The rows aren't shuffled. They meet a Bloom filter, whose size is the same however large the lookup is.
+    """
+    word, bits = spare_name("word"), spare_name("bits")
+    place, one = F.pmod(F.xxhash64(key), _FILTER_WORDS), F.lit(1).cast("long")
+    probes = (F.call_function("shiftleft", one, F.pmod(F.hash(key, F.lit(turn)), 64)) for turn in range(_BITS_PER_KEY))
+    mask = reduce(Column.bitwiseOR, probes)
+    words = F.broadcast(lookup.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits)))
+    return rows.join(words, (place == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask), "left_semi")
+
+
+def join_rare(rows: DataFrame, lookup: DataFrame, count: int, key: str) -> DataFrame:
+    """An inner ``join_counted`` for wide ``rows`` of which few match. Most of the others are never shuffled."""
+    lookup = lookup.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
+    candidates = rows if count <= MAX_BROADCAST_ROWS else screen(rows, lookup, key)
+    return join_counted(candidates, lookup, count, [key], "inner")
+
+
 def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
     """Add to ``rows`` the columns of the ``lookup`` row whose first column equals ``key``, or nulls if there is none.
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.llm.frames import digest, join_counted, settle, spare_name, with_lookup
+from deskmill.llm.frames import digest, join_rare, settle, spare_name, with_lookup
 from deskmill.llm.kneser_ney import CLASSES, ClassModels, count_expressions, phrases_of
 
 # One labelled text in so many is held back to see which log-ratios mean what.
@@ -70,7 +70,7 @@ class ToxicityModel:
         """
         known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         verdicts = settle(known.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("is_toxic")))
-        examples = join_counted(documents.select("doc_id", "text"), verdicts, verdicts.count(), ["doc_id"], "inner")
+        examples = join_rare(documents.select("doc_id", "text"), verdicts, verdicts.count(), "doc_id")
         examples = examples.withColumn("held_back", F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0)
 
         spoken = examples.select("is_toxic", "held_back", F.explode(phrases_of("text")).alias("phrase"))
