@@ -6,18 +6,62 @@ blocked seeds: a host is tainted by what it links to, but not by who links to it
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.llm.frames import settle
-from deskmill.operators.keyed import attach
+from deskmill.llm.frames import join_counted, settle
+from deskmill.session import cached
+
+_HOST = ["trusted", "host"]
+_PART = ["host", "trusted", "part"]
+
+
+@dataclass(frozen=True)
+class HostGraph:
+    """Links laid out once for many steps, so that a step shuffles only the mass that moves.
+
+    ``ways`` has each link forwards (``trusted``) and backwards, partitioned and sorted by host and ``part``. ``fans``
+    has each host's number of ``parts``, and the ``share`` of its mass that each ``neighbour`` gets.
+    """
+
+    ways: DataFrame
+    fans: DataFrame
+
+    @classmethod
+    def of(cls, links: DataFrame, damping: float, part_size: int) -> HostGraph:
+        """The graph of ``links``. A host with more than ``part_size`` neighbours is spread over several parts."""
+        edges = links.where(F.col("source") != F.col("target")).select("source", "target").distinct()
+        directions = (
+            F.struct(F.lit(trusted).alias("trusted"), F.col(host).alias("host"), F.col(neighbour).alias("neighbour"))
+            for trusted, host, neighbour in ((True, "source", "target"), (False, "target", "source"))
+        )
+        ways, degree = settle(edges.select(F.inline(F.array(*directions)))), F.count("*")
+        share, parts = (damping / degree).alias("share"), F.ceil(degree / part_size).alias("parts")
+        fans = settle(ways.groupBy(*_HOST).agg(share, parts))
+        hubs = fans.where(F.col("parts") > 1).drop("share")
+        part = F.pmod(F.xxhash64("neighbour"), F.coalesce("parts", F.lit(1))).alias("part")
+        parted = join_counted(ways, hubs, hubs.count(), _HOST).select(*_HOST, part, "neighbour")
+        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(parted.repartition(partitions, *_PART).sortWithinPartitions(*_PART), fans)
+
+    def pass_on(self, moving: DataFrame) -> DataFrame:
+        """The ``mass`` that arrives at each host when the hosts of ``moving`` pass theirs to their neighbours."""
+        each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        leaving = moving.join(self.fans, _HOST).select(*_HOST, each_part, "mass", "share")
+        arriving = self.ways.join(leaving, _PART).groupBy("trusted", F.col("neighbour").alias("host"))
+        return arriving.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def spread_trust(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, part_size: int = 10_000
+) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of every host that a seed reaches.
 
     ``links`` has ``source`` and ``target`` hosts; repeats count once, and nulls and self-links not at all. ``seeds``
-    has ``host`` and whether it is ``trusted``.
+    has ``host`` and whether it is ``trusted``. About ``part_size`` links of one host lie together. The links are cached
+    between steps, and what a lost executor held is laid out again from the shared folder.
 
     Each seed starts with 1, and at each step a host passes ``damping`` of what has just reached it to its neighbours
     in equal parts. A score is all that ever reached a host. That is its PageRank up to a constant factor, on a scale
@@ -26,24 +70,16 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tole
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must be from 0 to below 1, and the tolerance positive.")
-    edges = links.where(F.col("source") != F.col("target")).select("source", "target").distinct()
-    directions = (
-        F.struct(F.lit(trusted).alias("trusted"), F.col(host).alias("host"), F.col(neighbour).alias("neighbour"))
-        for trusted, host, neighbour in ((True, "source", "target"), (False, "target", "source"))
-    )
-    ways = settle(edges.select(F.inline(F.array(*directions))))
-    keys = ["trusted", "host"]
-    shares = settle(ways.groupBy(*keys).agg((damping / F.count("*")).alias("share")))
-
-    moving = settle(seeds.select(*keys).dropna().distinct().withColumn("mass", F.lit(1.0)))
+    graph = HostGraph.of(links, damping, part_size)
+    moving = settle(seeds.select(*_HOST).dropna().distinct().withColumn("mass", F.lit(1.0)))
     started, reached = _totals(moving), moving
-    while True:
-        leaving = moving.join(shares, keys).select(*keys, (F.col("mass") * F.col("share")).alias("mass"))
-        arriving = attach(ways, leaving, keys, "inner").groupBy("trusted", F.col("neighbour").alias("host"))
-        moving = settle(arriving.agg(F.sum("mass").alias("mass")))
-        reached = reached.unionByName(moving)
-        if all(mass < tolerance * started[trusted] for trusted, mass in _totals(moving).items()):
-            break
+    with cached(graph.ways) as ways:
+        # Spark knows how cached rows are partitioned only once it has computed them.
+        spreading = ways.count() > 0
+        while spreading:
+            moving = settle(graph.pass_on(moving))
+            reached = reached.unionByName(moving)
+            spreading = any(mass >= tolerance * started[trusted] for trusted, mass in _totals(moving).items())
     sides = {"trust": F.col("trusted"), "distrust": ~F.col("trusted")}
     sums = (F.sum(F.when(side, F.col("mass")).otherwise(0.0)).alias(name) for name, side in sides.items())
     return reached.groupBy("host").agg(*sums)

@@ -5,11 +5,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from deskmill.llm.link_trust import spread_trust
+from deskmill.llm.link_trust import HostGraph, spread_trust
 from deskmill.llm.queries import url_verdicts
 from deskmill.llm.recipe import URL_RULES
 from deskmill.llm.urls import host_links, judge_urls
+from deskmill.session import cached
 from deskmill.sources.tables import literal_rows
 from tests.llm.corpus import assert_native, given, in_order, tuples, with_clashing_columns
 
@@ -37,7 +39,8 @@ def linking(*hosts):
     return "".join(f'<a href="https://{host}/page">link</a>' for host in hosts)
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+@pytest.mark.parametrize("part_size", [2, 100])
+def test_scores_solve_the_pagerank_equations(spark, part_size):
     chance = random.Random(0)
     links = [(chance.randrange(30), chance.randrange(30)) for _ in range(70)] + [(host, 5) for host in range(20)]
     adjacent = np.zeros((30, 30))
@@ -51,11 +54,23 @@ def test_scores_solve_the_pagerank_equations(spark):
     table = literal_rows(spark, [*links, (None, 1), (1, None)], "source int, target int")
     seeds = literal_rows(spark, [(0, True), (0, True), (1, True), (5, False), (6, None)], "host int, trusted boolean")
     found = np.zeros((30, 2))
-    for host, *scores in tuples(spread_trust(table, seeds, damping=0.4, tolerance=1e-3)):
+    for host, *scores in tuples(spread_trust(table, seeds, damping=0.4, tolerance=1e-3, part_size=part_size)):
         found[host] = scores
     assert found == pytest.approx(np.column_stack([solved(adjacent, [0, 1]), solved(adjacent.T, [5])]), abs=1e-3)
 
 
+def test_a_step_leaves_the_links_where_they_are_and_a_hub_is_spread_over_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    graph = HostGraph.of(spark.range(1, 3001).selectExpr("id AS source", "0L AS target"), damping=0.5, part_size=30)
+    with cached(graph.ways) as ways:
+        assert ways.count() == 6000
+        assert max(tuples(ways.where("host = 0").groupBy(F.spark_partition_id()).count(), "count")) < (1500,)
+        step = graph.pass_on(literal_rows(spark, [(False, 0, 6000.0)], "trusted boolean, host long, mass double"))
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+        assert [mass for (mass,) in tuples(step, "mass")] == pytest.approx([1.0] * 3000)
+
+
 def test_distrust_flows_backwards_and_trust_outweighs_it(spark):
     sites = {
         "library.org": (linking("review.net"), "allow"),
