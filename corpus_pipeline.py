@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.llm import recipe
+from deskmill.llm.cli import main
 from deskmill.llm.mixing import mix_sources
 from deskmill.llm.packing import pack_documents
 from deskmill.llm.repeats import remove_repeats
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = read_parquet(spark, f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs=[run])

@@ -10,6 +10,7 @@ from deskmill.llm.frames import as_bytes, constant_rows
 from deskmill.llm.language import LanguageModel
 from deskmill.llm.licenses import LicenseScan
 from deskmill.llm.mixing import assign_copies
+from deskmill.llm.order_minhash import OrderMinHash
 from deskmill.llm.packing import pack_documents
 from deskmill.llm.range_join import group_near_vectors
 from deskmill.llm.recipe import is_held_out, read
@@ -69,6 +70,11 @@ def repeated_spans(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's Order MinHash fingerprint, to be stored and compared with later versions."""
+    return read(spark, tables, "documents").select("doc_id", OrderMinHash().fingerprint("text").alias("fingerprint"))
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """The place of each piece of each document in the training sequences."""
     return pack_documents(read(spark, tables, "documents"), recipe.vocabulary(), recipe.SEQUENCE_TOKENS, keep_ids=False)
