@@ -1,37 +1,54 @@
 """Near-duplicate embeddings, by an exact range join in the metric space of unit vectors.
 
-A cosine of at least ``t`` is a distance of at most ``sqrt(2 - 2t)``. Each vector belongs to the cell of its nearest
-pivot, and is copied towards another cell only if the triangle inequality lets it have a partner there. Cells are cut
-into blocks of bounded size, and each block joins itself, and each neighbouring block, in a group of its own.
-
-How much is pruned depends on the data. Vectors spread evenly over many dimensions are all near every boundary.
+A cosine of at least ``t`` is a distance of at most ``sqrt(2 - 2t)``, the *radius*. Each vector is a *resident* of the
+cell of its nearest pivot. The way between residents of two cells crosses the plane halfway between the pivots. If they
+link, then by the triangle inequality their distances to that plane, their *depths*, add up to the radius at most. So
+the shallower one lies within half the radius, and only such vectors are copied to the other cell, as its *guests*.
+
+Each cell joins its residents with each other and with its guests, apart from all other cells. A crowded cell does so
+in tiles of bounded size. How much is pruned depends on the data: vectors that are spread evenly over many dimensions
+lie near many boundaries.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from deskmill.llm.batches import per_value
+from deskmill.functions.vectors import strips
 from deskmill.llm.components import Forest, with_component_ids
 from deskmill.llm.frames import join_counted, settle
 from deskmill.operators.keyed import attach
 from deskmill.operators.ordering import draw
 from deskmill.session import share
 
-# Comparisons this close to a bound are not left to the rounding of a matrix product.
-_SLACK = 1e-9
+Arrays = tuple[np.ndarray, ...]
+
+# Directions are rounded to this step. Their dot products are then exact in whatever order they are summed, so all
+# tasks agree on which of two vectors is the shallower, and no link is counted twice or missed.
+_GRID = 2.0**-24
 _ROWS_AT_ONCE = 256
 # The pivots hold at most this many numbers. Beyond that, cells grow and are cut into more blocks.
 _MAX_PIVOT_NUMBERS = 4 << 20
+# A tile takes this many blocks of guests up to this width, and fewer of wider ones.
+_GUEST_BLOCKS, _NARROW = 8, 64
+_RESIDENT = -1
+_PLACE = "home int, visited array<int>"
 _FINDINGS = "node long, parent long, links long"
 
 
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    return embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+
+
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors in double precision, scaled by powers of two so that no square overflows, and their lengths."""
     vectors = np.asarray(vectors, np.float64)
@@ -39,82 +56,148 @@ def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.sqrt((vectors * vectors).sum(axis=-1))
 
 
-def _direction(vector: list[float], width: int) -> np.ndarray:
-    """The unit vector, cut or padded to ``width``. Neither brings two vectors further apart."""
-    scaled, length = _scaled(vector)
-    fitted = np.zeros(width)
-    fitted[: len(scaled)] = scaled[:width] / length
-    return fitted
-
+def _cosines(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    (ours, our_lengths), (theirs, their_lengths) = _scaled(ours), _scaled(theirs)
+    return (ours * theirs).sum(axis=-1) / (our_lengths * their_lengths)
 
-@dataclass(frozen=True)
-class Pivots:
-    """Unit vectors whose Voronoi cells divide the space, and the ``radius`` within which vectors link."""
-
-    points: np.ndarray
-    radius: float
 
-    def place(self, vector: list[float]) -> tuple[int, list[int]]:
-        """A vector's cell, and the cells where it may have a partner, its own included.
+def directions_of(vectors: np.ndarray) -> np.ndarray:
+    """The unit vectors, rounded to the grid."""
+    scaled, lengths = _scaled(vectors)
+    return np.rint(scaled / (lengths[..., None] * _GRID)) * _GRID
 
-        The way to any point of another cell crosses the plane halfway between the two pivots. By the triangle
-        inequality, that point is at least as far away as the plane.
-        """
-        closeness = self.points @ _direction(vector, self.points.shape[1])
-        cell = int(closeness.argmax())
-        pivot_distances = np.linalg.norm(self.points - self.points[cell], axis=1)
-        return cell, np.flatnonzero(closeness[cell] - closeness <= self.radius * pivot_distances + _SLACK).tolist()
 
+def _grid_error(width: int) -> float:
+    """More than rounding to the grid can change the distance or the cosine of two directions."""
+    return 2 * _GRID * math.sqrt(width)
 
-def _draw_pivots(vectors: DataFrame, threshold: float, cell_size: int) -> Pivots:
-    count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    wanted = max(1, min(math.ceil(count / cell_size), _MAX_PIVOT_NUMBERS // width))
-    drawn = draw(vectors.select("embedding"), wanted, count, "embedding").collect()
-    points = np.array([_direction(row.embedding, width) for row in drawn]).reshape(-1, width)
-    return Pivots(points, math.sqrt(2 - 2 * threshold + _SLACK))
 
+@dataclass(frozen=True)
+class Pivots:
+    """Directions whose Voronoi cells divide the space, and the ``threshold`` from which cosines link.
 
-def deal_to_tiles(vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Each vector once for each pair of blocks (``low``, ``high``) in which it has to be compared.
+    The ``points`` are as wide as the widest vector. Narrower vectors count as padded with zeros.
+    """
 
-    ``is_high`` tells the two sides apart, and is null where a block meets itself. Different widths never meet.
+    points: np.ndarray
+    threshold: float
+
+    @classmethod
+    def draw(cls, vectors: DataFrame, threshold: float, cell_size: int) -> Pivots:
+        """One of every ``cell_size`` of the distinct ``vectors``, chosen by hash, up to a fixed number of bytes."""
+        count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+        wanted = max(1, min(math.ceil(count / cell_size), _MAX_PIVOT_NUMBERS // width))
+        drawn = [row.embedding for row in draw(vectors.select("embedding"), wanted, count, "embedding").collect()]
+        padded = np.array([np.pad(vector, (0, width - len(vector))) for vector in drawn]).reshape(-1, width)
+        return cls(directions_of(padded), threshold)
+
+    @property
+    def radius(self) -> float:
+        """The greatest distance between the directions of vectors that link."""
+        return math.sqrt(2 - 2 * self.threshold) + _grid_error(self.points.shape[1])
+
+    def place(self, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each direction, and for each direction and cell whether it is a guest there."""
+        closeness = directions @ self.points[:, : directions.shape[1]].T
+        homes, squares = closeness.argmax(axis=1), np.einsum("ij,ij->i", self.points, self.points)
+        pivot_distances = np.sqrt(squares[homes, None] + squares - 2 * self.points[homes] @ self.points.T)
+        is_guest = closeness.max(axis=1, keepdims=True) - closeness <= self.radius / 2 * pivot_distances
+        is_guest[np.arange(len(homes)), homes] = False
+        return homes, is_guest
+
+
+def _place(batches: Iterator[pa.RecordBatch], pivots: Pivots) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        widths = batch["width"].to_numpy()
+        for alike in (batch.filter(widths == width) for width in np.unique(widths)):
+            for some in (alike[strip] for strip in strips(len(alike), len(pivots.points))):
+                homes, is_guest = pivots.place(directions_of(_matrix(some["embedding"])))
+                offsets, cells = np.append(0, is_guest.sum(axis=1).cumsum()), np.nonzero(is_guest)[1]
+                visited = pa.ListArray.from_arrays(offsets.astype(np.int32), cells.astype(np.int32))
+                yield some.append_column("home", pa.array(homes, pa.int32())).append_column("visited", visited)
+
+
+def deal_to_tiles(vectors: DataFrame, pivots: Broadcast, block_size: int) -> DataFrame:
+    """Each vector once for each tile that needs it. ``origin`` is a guest's own cell, and -1 for a resident.
+
+    A tile holds one ``block`` of a ``cell``'s residents and one ``party`` of its guests, to which the residents of the
+    cell's earlier blocks belong too. Different widths never meet.
     """
-    pivots = share(vectors.sparkSession, _draw_pivots(vectors, threshold, max(1, block_size // 2)))
-    place = per_value(lambda vector: pivots.value.place(vector), "cell int, near array<int>")
-    located = vectors.withColumns({"place": place("embedding"), "width": F.size("embedding")})
-    placed = settle(located.select("node", "copies", "embedding", "width", "place.*"))
-    cells = settle(placed.groupBy("width", "cell").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    sized = vectors.select("node", "copies", "embedding", F.size("embedding").alias("width"))
+    schema = StructType([*sized.schema, *StructType.fromDDL(_PLACE)])
+    placed = settle(sized.mapInArrow(lambda batches: _place(batches, pivots.value), schema))
+    stays = placed.withColumn("cell", F.explode(F.array_append("visited", F.col("home")))).drop("visited")
+
+    at_home = F.col("cell") == F.col("home")
+    guest_blocks = F.ceil(_GUEST_BLOCKS * _NARROW / F.greatest("width", F.lit(_NARROW)))
+    blocks = F.ceil(F.count_if(at_home) / block_size).alias("blocks")
+    parties = F.ceil(F.count("*") / (block_size * guest_blocks)).alias("parties")
+    cells = settle(stays.groupBy("width", "cell").agg(blocks, parties).where(F.col("blocks") > 0))
+    homes = cells.select("width", F.col("cell").alias("home"), F.col("blocks").alias("home_blocks"))
     count = cells.count()
+    stays = join_counted(join_counted(stays, homes, count, ["width", "home"]), cells, count, ["width", "cell"], "inner")
 
-    home = F.struct("cell", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
-    housed = join_counted(placed, cells, count, ["width", "cell"]).withColumn("home", home)
-    visits = housed.drop("blocks").withColumn("cell", F.explode("near")).drop("near")
-    visits = join_counted(visits, cells, count, ["width", "cell"], "inner")
-    visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    home, host = F.col("home"), F.struct("cell", "block")
-    sides = {"low": F.least(home, host), "high": F.greatest(home, host), "is_high": F.when(home != host, home > host)}
-    return visits.withColumns(sides).select("node", "copies", "embedding", "width", *sides)
+    # Guests from one block stay in one party, since a tile measures its residents' depths once for each origin.
+    own_block = F.pmod(F.xxhash64("node"), F.col("home_blocks"))
+    own_party = F.pmod(F.xxhash64("home", own_block), F.col("parties"))
+    resident = at_home & (F.col("block") == own_block)
+    block = F.sequence(F.when(at_home, own_block).otherwise(0), F.col("blocks") - 1)
+    party = F.when(resident, F.sequence(F.lit(0), F.col("parties") - 1)).otherwise(F.array(own_party))
+    origin = F.when(resident, _RESIDENT).otherwise(F.col("home")).alias("origin")
+    dealt = stays.withColumn("block", F.explode(block)).withColumn("party", F.explode(party))
+    return dealt.select("width", "cell", "block", "party", origin, "node", "copies", "embedding")
 
 
-def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _by_depth(rows: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(depths)
+    return rows[order], depths[order]
+
+
+def _meetings(tile: pa.Table, directions: np.ndarray, pivots: Pivots) -> Iterator[Arrays]:
+    """For each origin in a tile: its rows, the residents, and for each row where its run of them begins and ends.
+
+    A resident meets those after it, in the tile of the first party. A guest meets those that are deeper than itself
+    but within the radius; the shallower ones come to its own cell instead. At equal depth, the higher cell is the host.
+    Within one cell all depths are 0, so a guest from another block meets everyone. Later runs lie within earlier ones.
+    """
+    cell, origins = tile["cell"][0].as_py(), tile["origin"].to_numpy()
+    residents = np.flatnonzero(origins == _RESIDENT)
+    if tile["party"][0].as_py() == 0:
+        yield residents, residents, np.arange(len(residents)) + 1, np.full(len(residents), len(residents))
+    inside = directions[residents]
+    for origin in np.unique(origins[origins != _RESIDENT]):
+        axis, guests = pivots.points[cell] - pivots.points[origin], np.flatnonzero(origins == origin)
+        reach, axis = pivots.radius * np.linalg.norm(axis), axis[: directions.shape[1]]
+        hosts, host_depths = _by_depth(residents, inside @ axis)
+        guests, depths = _by_depth(guests, directions[guests] @ -axis)
+        begins = np.searchsorted(host_depths, depths, "left" if origin <= cell else "right")
+        yield guests, hosts, begins, np.searchsorted(host_depths, reach - depths, "right")
+
+
+def _linked_rows(tile: pa.Table, pivots: Pivots) -> Iterator[Arrays]:
+    """The pairs of a tile's rows that link and that no other tile finds, a bounded number at a time."""
+    vectors = _matrix(tile["embedding"].combine_chunks())
+    directions, error = directions_of(vectors), _grid_error(vectors.shape[1])
+    for rows, hosts, begins, ends in _meetings(tile, directions, pivots):
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            run = hosts[begins[start] : ends[start]]
+            cosines = (directions[rows[start : start + _ROWS_AT_ONCE]] @ directions[run].T).ravel()
+            close = np.flatnonzero(cosines >= pivots.threshold - error)
+            if not len(close):
+                continue
+            row, host = start + close // len(run), begins[start] + close % len(run)
+            ours, theirs, linked = rows[row], hosts[host], host >= begins[row]
+            doubtful = np.flatnonzero(linked & (cosines[close] < pivots.threshold + error))
+            for some in (doubtful[strip] for strip in strips(len(doubtful), vectors.shape[1])):
+                linked[some] = _cosines(vectors[ours[some]], vectors[theirs[some]]) >= pivots.threshold
+            yield ours[linked], theirs[linked]
+
+
+def _join_tile(tile: pa.Table, pivots: Pivots) -> pa.Table:
     """For each vector with partners in the tile: their number, and the ``parent`` that its group is linked to."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    vectors, lengths = _scaled(tile["embedding"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1))
-    within = tile["is_high"].null_count > 0
-    is_high = tile["is_high"].fill_null(True).to_numpy()
-    lows, highs = np.flatnonzero(within | ~is_high), np.flatnonzero(is_high)
-    directions = (vectors[highs] / lengths[highs, None]).T
     forest, links = Forest(len(tile)), np.zeros(len(tile), np.int64)
-    for start in range(0, len(lows) if len(highs) else 0, _ROWS_AT_ONCE):
-        some = lows[start : start + _ROWS_AT_ONCE]
-        cosines = ((vectors[some] / lengths[some, None]) @ directions).ravel()
-        close = np.flatnonzero(cosines >= threshold - _SLACK)
-        ours, theirs = some[close // len(highs)], highs[close % len(highs)]
-        linked = ours < theirs if within else np.ones(len(close), bool)
-        for pair in np.flatnonzero(linked & (cosines[close] < threshold + _SLACK)):
-            one, other = ours[pair], theirs[pair]
-            linked[pair] = (vectors[one] * vectors[other]).sum() / (lengths[one] * lengths[other]) >= threshold
-        ours, theirs = ours[linked], theirs[linked]
+    for ours, theirs in _linked_rows(tile, pivots):
         np.add.at(links, ours, copies[theirs])
         np.add.at(links, theirs, copies[ours])
         forest.unite(ours, theirs)
@@ -138,8 +221,9 @@ def group_near_vectors(embeddings: DataFrame, threshold: float = 0.9, block_size
     distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     vectors = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    tiles = deal_to_tiles(vectors, threshold, block_size).groupBy("width", "low", "high")
-    findings = settle(tiles.applyInArrow(lambda tile: _join_tile(tile, threshold), _FINDINGS))
+    pivots = share(embeddings.sparkSession, Pivots.draw(vectors, threshold, max(1, block_size // 2)))
+    tiles = deal_to_tiles(vectors, pivots, block_size).groupBy("width", "cell", "block", "party")
+    findings = settle(tiles.applyInArrow(lambda tile: _join_tile(tile, pivots.value), _FINDINGS))
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = with_component_ids(vectors, findings).join(links, "node", "left")
 
