@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Each stage takes the session, the documents that the stage before kept, and the folder of tables.
+Each stage takes the session, the documents that the stage before kept, and the folder of tables. All stages read
+whole texts however long, give no rows for no rows, and accept nulls in any column. Further columns, whatever their
+names, pass through unchanged until packing leaves them behind.
 """
 
 from __future__ import annotations
@@ -19,27 +21,42 @@ from deskmill.sources.tables import read_parquet
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model learned from the folder's labels doesn't reject."""
+    """The documents that a model learned from the folder's labels doesn't reject.
+
+    Null and empty texts stay, repeated rows share one fate, and everything stays if the labels lack a class.
+    """
     return recipe.toxicity_model(spark, docs, sf_dir).drop_toxic(docs, recipe.TOXIC_FROM)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies: that with the smallest id, null last, ties going by the text.
+
+    Repeated rows are copies of each other, and so are all null and blank texts.
+    """
     return drop_near_copies(docs, **recipe.SIMHASH)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with long repeats cut out and ``n_chars`` counted anew. Those with nothing left go."""
+    """The documents with long repeats cut out and ``n_chars`` counted anew. Those with nothing left go.
+
+    Every occurrence is cut, so repeated rows cut each other. Null, empty and short texts stay as they are.
+    """
     return remove_repeats(docs, recipe.REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's weight asks, which may be never. Copies keep their id."""
+    """Each document as often as its source's weight asks, which may be never. Copies keep their id.
+
+    The null source is a source. Null and blank texts have no words to give and go, and repeated rows each count.
+    """
     return mix_sources(docs, **recipe.MIX)
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each document, with its sequence and its offset there."""
+    """The token ids of each piece of each document, with its sequence and its offset there.
+
+    A null or empty text is the end id alone. Each copy of a document is packed, under the same id.
+    """
     return pack_documents(docs, recipe.vocabulary(), recipe.SEQUENCE_TOKENS)
 
 

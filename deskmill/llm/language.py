@@ -155,7 +155,8 @@ class LanguageModel:
 
         Only the text is looked at, all of it. A text that is null or has no letter is ``und`` with score 0 and is
         rejected, as is every text if nothing was learned. Ties go to the language that sorts first. Repeated rows each
-        get their result, and no rows give no rows. The model's size is fixed by ``Training``, and it is broadcast.
+        get their result, columns with the three names are replaced, and no rows give no rows. The model's size is fixed
+        by ``Training``, and it is broadcast.
         """
         model, found = share(documents.sparkSession, self), spare_name("language")
         predict = per_value(lambda words: model.value._predict(words), _PREDICTION)

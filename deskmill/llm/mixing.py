@@ -148,7 +148,8 @@ def assign_copies(
 
     The null source is a source, and a null id an id. Null and blank texts have size 0 and get no copy; a long text is
     taken whole or not at all. Null and negative weights count as 0. Rows that agree in id, source and text share their
-    copies as evenly as can be; if they fill several tasks, each task may be one copy off. No rows give no rows.
+    copies as evenly as can be; if they fill several tasks, each task may be one copy off. A column named ``into`` is
+    replaced, all others pass through, and no rows give no rows.
     """
     if total_share < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("The share can't be negative, and at least one copy and a fan-in of two are needed.")

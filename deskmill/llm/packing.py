@@ -122,7 +122,7 @@ def pack_documents(
 
     Only documents of more than ``capacity`` ids are cut. Null and empty texts take one id, repeated rows are each
     packed, and no rows give no rows. Pieces of equal length are placed in the order of their ids, so reruns agree.
-    Without ``keep_ids`` only the layout is made, and no token is shuffled.
+    Other columns are ignored. Without ``keep_ids`` only the layout is made, and no token is shuffled.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one id.")

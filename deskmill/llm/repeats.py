@@ -163,7 +163,8 @@ def mark_repeats(
 
     A string recurs if it also starts anywhere else, in the same text or another, overlapping or not; no string crosses
     texts. All its occurrences are marked. Null, empty and short texts have no spans, and long ones are searched in
-    full. Ids play no part, so repeated rows are copies of each other. No rows give no rows.
+    full. Ids play no part, so repeated rows are copies of each other. A column named ``into`` is replaced, all others
+    pass through, and no rows give no rows.
     """
     if min_bytes < 1:
         raise ValueError("A repeat is at least one byte long.")
