@@ -65,21 +65,23 @@ def spread_trust(
 
     Each seed starts with 1, and at each step a host passes ``damping`` of what has just reached it to its neighbours
     in equal parts. A score is all that ever reached a host. That is its PageRank up to a constant factor, on a scale
-    that doesn't shrink as seeds are added. The steps end once less than ``tolerance`` for each seed is still moving in
-    either direction, so after ``log(tolerance) / log(damping)`` at most.
+    that doesn't shrink as seeds are added. The steps end once all that is yet to arrive, summed over the hosts, is less
+    than ``tolerance`` in each direction. So no score is short by that much, however many seeds there are, and the
+    number of steps grows only with the logarithm of the number of linked seeds.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must be from 0 to below 1, and the tolerance positive.")
     graph = HostGraph.of(links, damping, part_size)
     moving = settle(seeds.select(*_HOST).dropna().distinct().withColumn("mass", F.lit(1.0)))
-    started, reached = _totals(moving), moving
+    # Mass counts at each host that it reaches, so a unit can still add damping + damping² + ... to the scores.
+    reached, yet_to_arrive = moving, damping / (1 - damping)
     with cached(graph.ways) as ways:
         # Spark knows how cached rows are partitioned only once it has computed them.
         spreading = ways.count() > 0
         while spreading:
             moving = settle(graph.pass_on(moving))
             reached = reached.unionByName(moving)
-            spreading = any(mass >= tolerance * started[trusted] for trusted, mass in _totals(moving).items())
+            spreading = any(mass * yet_to_arrive >= tolerance for mass in _totals(moving).values())
     sides = {"trust": F.col("trusted"), "distrust": ~F.col("trusted")}
     sums = (F.sum(F.when(side, F.col("mass")).otherwise(0.0)).alias(name) for name, side in sides.items())
     return reached.groupBy("host").agg(*sums)

@@ -75,7 +75,8 @@ def judge_urls(
 
     Without a fitting rule the host decides. It is a seed if a rule fits its front page, or else, as blocked, if one of
     the ``spam_terms`` is a word of its name. A seed keeps its verdict. Any other host is blocked if its distrust is at
-    least ``min_distrust`` and more than its trust.
+    least ``min_distrust`` and more than its trust. Scores are exact to within ``tolerance``, so keep that well below
+    ``min_distrust``.
 
     A URL that is null or has no ``://`` has an empty host and path, and is allowed. Null ``html`` has no links. Null
     ids and repeated rows each get their row, other columns are ignored, and no rows give no rows.

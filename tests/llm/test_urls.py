@@ -90,6 +90,21 @@ def test_distrust_flows_backwards_and_trust_outweighs_it(spark):
     assert dict(tuples(judged, "host", "verdict")) == {host: verdict for host, (_, verdict) in sites.items()}
 
 
+def test_unlinked_seeds_change_no_score_and_no_verdict(spark):
+    chain = ["big-casino.net", "farm.net", "feeder.net", "far.net"]
+    linked = [(host, linking(target)) for target, host in zip(chain, chain[1:])]
+    unlinked = [(f"site{n}.org", None) for n in range(1000)] + [(f"casino{n}.net", None) for n in range(2000)]
+
+    def judged(sites):
+        pages = [(number, f"http://{host}/x", html) for number, (host, html) in enumerate(sites)]
+        verdicts = judge_urls(literal_rows(spark, pages, PAGES), literal_rows(spark, URL_RULES, RULES))
+        return tuples(verdicts.where(F.col("page_id") < len(linked)), "page_id", "verdict", "distrust")
+
+    expected = [(number, "block", pytest.approx(0.85 ** (number + 1))) for number in range(len(linked))]
+    assert judged(linked + unlinked) == expected
+    assert judged(linked) == expected
+
+
 def test_links_are_read_from_anchors_only(spark):
     html = """<A class=x HREF = 'HTTP://One.net?q'>, <a href=//two.net>, <a href="/own">, <a href="http://me.net/">,
         <img src="http://image.net/">, <a data-href="http://data.net/">, <area href="http://area.net/">"""
