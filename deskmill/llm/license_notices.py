@@ -1,4 +1,7 @@
-"""The standard wordings by which texts announce common licenses, as pairs of an SPDX identifier and a wording."""
+"""The standard wordings by which texts announce common licenses, as pairs of an SPDX identifier and a wording.
+
+Double braces mark the key phrases of a wording that related licenses share but for a word or two.
+"""
 
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -9,12 +12,18 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 _GNU = {
-    "GPL-2.0": "GNU General Public License, version 2",
-    "GPL-3.0": "GNU General Public License, version 3",
-    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
-    "LGPL-3.0": "GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "GNU Affero General Public License, version 3",
+    "GPL-2.0": ("GNU General Public License", "version 2"),
+    "GPL-3.0": ("GNU General Public License", "version 3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "version 2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "version 3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "version 3"),
 }
+# The title, and the grant in the standard header with and without the choice of a later version.
+_GNU_WORDINGS = (
+    "%s, %s",
+    "under the terms of the {{%s}} as published by the Free Software Foundation, either {{%s}} of the License",
+    "under the terms of the {{%s}} as published by the Free Software Foundation, {{%s}}",
+)
 
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -36,7 +45,7 @@ NOTICES = (
     *((f"CC-{terms}-4.0", f"under CC {terms} 4.0") for terms in _CREATIVE_COMMONS),
     *((f"CC-{terms}-4.0", f"Creative Commons {name} 4.0") for terms, name in _CREATIVE_COMMONS.items()),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    *_GNU.items(),
+    *((name, wording % title) for name, title in _GNU.items() for wording in _GNU_WORDINGS),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "

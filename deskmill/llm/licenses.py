@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 import random
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -36,6 +37,9 @@ class LicenseScan:
     A passage as long as a template that holds ``min_containment`` of its shingles is retrieved with at least the
     chance ``recall``. Words are lower-cased runs of letters and digits. More ``band_rows`` retrieve fewer false
     candidates but take many more bands, which pays only if all templates are long.
+
+    A wording may mark ``{{key phrases}}``, such as a name and a version. A passage must hold these word for word, in
+    order, and at most twice as far apart as the wording does.
     """
 
     templates: Sequence[tuple[str, str]] = NOTICES
@@ -81,9 +85,9 @@ class LicenseScan:
         yield batch
 
     def _matches(self, documents: DataFrame, wordings: Sequence[tuple[str, str]]) -> DataFrame:
-        numbered = ((number, *wording) for number, wording in enumerate(wordings))
-        listed = constant_rows(documents.sparkSession, numbered, "template int, license string, text string")
-        templates = _with_words(listed)
+        numbered = ((number, name, text, _key_pattern(text)) for number, (name, text) in enumerate(wordings))
+        fields = "template int, license string, text string, key_pattern string"
+        templates = _with_words(constant_rows(documents.sparkSession, numbered, fields))
         segments = self._segments(templates)
         shortest = segments.agg(F.min(F.size(self._shingles(F.col("words"))))).first()[0]
         if not shortest:
@@ -100,10 +104,11 @@ class LicenseScan:
         after = F.col("start") + 2 * self.stride + F.col("reach")
         passage = F.array_join(F.slice("words", first + 1, after - first), " ").alias("passage")
         candidates = collisions.select("doc_id", "start", "template", passage).distinct()
-        wanted = templates.select("template", "license", self._shingles(F.col("words")).alias("wanted"))
+        wanted = templates.select("template", "license", "key_pattern", self._shingles(F.col("words")).alias("wanted"))
         shared = F.size(F.array_intersect("wanted", self._shingles(F.split("passage", " "))))
         verified = candidates.join(F.broadcast(wanted), "template").withColumn("containment", shared / F.size("wanted"))
-        matches = verified.where(F.col("containment") >= self.min_containment)
+        has_keys = F.regexp_like(F.concat(F.lit(" "), "passage", F.lit(" ")), "key_pattern")
+        matches = verified.where((F.col("containment") >= self.min_containment) & has_keys)
         return matches.select("doc_id", "license", "containment", "start")
 
     def _segments(self, templates: DataFrame) -> DataFrame:
@@ -147,5 +152,15 @@ class LicenseScan:
         return banded.withColumn("band_key", F.xxhash64("factor_0", *minima))
 
 
+def _key_pattern(wording: str) -> str:
+    """A pattern for the wording's key phrases among words that stand between spaces. Without any, all passages fit."""
+    parts = (re.findall(r"[^\W_]+", part) for part in re.split(r"\{\{|\}\}", wording.lower())[1:-1])
+    steps = (
+        f"(?: [^ ]+){{0,{2 * len(words)}}}" if place % 2 else "".join(f" {word}" for word in words)
+        for place, words in enumerate(parts)
+    )
+    return "".join(steps) + " "
+
+
 def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0))

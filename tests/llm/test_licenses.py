@@ -12,17 +12,30 @@ from tests.llm.corpus import assert_native, documents, given, in_order, odd_rows
 FOUND = ("doc_id", "license", "containment")
 
 
+def words_of(text):
+    return regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
+
+
 def shingles(text):
-    words = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
+    words = words_of(text)
     return set(zip(words, words[1:], words[2:]))
 
 
+def spaced(text):
+    return f" {' '.join(words_of(text))} "
+
+
+def key_phrases(wording):
+    return [spaced(phrase) for phrase in regex.findall(r"\{\{(.*?)\}\}", wording)]
+
+
 def plain_scan(rows):
-    best, templates = {}, [(name, shingles(wording)) for name, wording in NOTICES]
+    best, templates = {}, [(name, shingles(wording), key_phrases(wording)) for name, wording in NOTICES]
     for doc_id, text, *_ in rows:
-        present = shingles(text)
-        for name, wanted in templates:
-            best[doc_id, name] = max(best.get((doc_id, name), 0), len(wanted & present) / len(wanted))
+        present, whole = shingles(text), spaced(text)
+        for name, wanted, keys in templates:
+            if all(key in whole for key in keys):
+                best[doc_id, name] = max(best.get((doc_id, name), 0), len(wanted & present) / len(wanted))
     return in_order((*key, share) for key, share in best.items() if share >= LicenseScan().min_containment)
 
 
@@ -50,6 +63,32 @@ def test_a_notice_is_not_taken_for_a_related_license():
     )
 
 
+def test_a_standard_gnu_header_gives_its_own_license_and_no_related_one(spark):
+    def header(kind, grant):
+        return f"""# Frobnicate is free software: you can redistribute it and/or modify
+            # it under the terms of the GNU {kind} General Public License as published by
+            # the Free Software Foundation; {grant}.
+            #
+            # You should have received a copy of the GNU {kind} General Public License along with this program.
+            """
+
+    grants = [
+        "either version %s of the License, or\n# (at your option) any later version",
+        "either version %s, or (at your option) any later version",
+        "version %s of the License",
+        "version %s",
+        "only version %s of the License",
+    ]
+    kinds = {"GPL-2.0": ("", 2), "GPL-3.0": ("", 3), "LGPL-2.1": ("Lesser", 2.1), "LGPL-3.0": ("Lesser", 3)}
+    kinds["AGPL-3.0"] = ("Affero", 3)
+    cases = [(header(kind, grant % version), [name]) for name, (kind, version) in kinds.items() for grant in grants]
+    cases.append((header("", grants[0] % 2) + header("Lesser", grants[0] % 3), ["GPL-2.0", "LGPL-3.0"]))
+    cases += [(header("", grants[0] % 1), []), (header("", grants[0] % 30), [])]
+    found = LicenseScan().find(documents(spark, list(enumerate(text for text, _ in cases))))
+    expected = in_order((number, name) for number, (_, names) in enumerate(cases) for name in names)
+    assert tuples(found, "doc_id", "license") == expected
+
+
 def test_odd_rows_and_templates_in_several_batches(spark, monkeypatch):
     monkeypatch.setattr(licenses, "_MAX_BROADCAST_CHARACTERS", 1200)
     notice = "Released under the MIT License."
