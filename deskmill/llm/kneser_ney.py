@@ -61,7 +61,7 @@ def _with_halves(rows: DataFrame) -> DataFrame:
 
 
 def count_expressions(phrases: DataFrame, counted: dict[str, Column], passes: int = 2) -> DataFrame:
-    """How often each ``pair`` occurs in the phrases that meet each condition, counted once in a phrase.
+    """For each ``pair``, the sum of each ``counted`` weight over the phrases that hold it. True weighs 1.
 
     Rows whose ``previous`` or ``token`` is 0 hold the sums over that side. A pair seen once is too rare ever to be
     kept, so it appears only in those sums. Such pairs make the shuffle larger than the text, so each of the ``passes``
@@ -71,7 +71,7 @@ def count_expressions(phrases: DataFrame, counted: dict[str, Column], passes: in
     pairs = _padded_tokens(phrases).withColumn("pair", F.explode(distinct_pairs))
     sides = F.array("pair", F.col("pair").bitwiseAND(_LOWER_HALF), F.col("pair").bitwiseAND(~_LOWER_HALF))
     grouped = pairs.withColumn("pair", F.explode(sides)).groupBy("pair")
-    counts = _with_halves(grouped.agg(*(F.count_if(condition).alias(name) for name, condition in counted.items())))
+    counts = _with_halves(grouped.agg(*(F.sum(weight.cast("long")).alias(name) for name, weight in counted.items())))
     needed = counts.where((F.least("previous", "token") == 0) | (sum(map(F.col, CLASSES)) > 1))
     shares = (settle(needed.where(F.pmod(F.xxhash64("pair"), passes) == share)) for share in range(passes))
     return reduce(DataFrame.union, shares)

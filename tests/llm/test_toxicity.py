@@ -106,6 +106,24 @@ def test_words_and_pairs_are_caught_among_odd_rows_by_broadcast_and_by_shuffle(s
     assert kept.columns == table.columns and tuples(kept, "score") == [("theirs",)] * (750 + len(odd))
 
 
+def test_a_stock_insult_is_learned_from_different_texts_but_not_from_copies_or_repeats(spark):
+    def text(number):
+        return f"{prose(number, 10)}. {'Good day' if number % 4 else 'Utter zorb'}! {prose(-number, 10)}"
+
+    labelled = [(number, text(number), int(number % 4 == 0)) for number in range(400)]
+    labelled += [(1000 + copy, "Utter zorb! " + "Quib wug. " * 50, 1) for copy in range(49)]
+    labelled += [(2000 + copy, f"Frell dask. {prose(2000 + copy, 3)}", 0) for copy in range(2500)]
+    labels = literal_rows(spark, [(number, toxic) for number, _, toxic in labelled], LABELS)
+    model = ToxicityModel.fit(documents(spark, [row[:2] for row in labelled]), labels)
+
+    unseen = documents(spark, [(number, text(number)) for number in range(400, 500)])
+    flagged = {doc_id for doc_id, score in tuples(model.score(unseen), "doc_id", "score") if score >= 0.3}
+    assert flagged == set(range(400, 500, 4))
+    asked = [("copied", "quib wug"), ("nearly copied", "frell dask"), ("unknown", "yarp snib")]
+    ratios = dict(tuples(model.models.log_ratios(literal_rows(spark, asked, "name string, text string"), "name")))
+    assert ratios["copied"] == ratios["nearly copied"] == ratios["unknown"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "only one class")]])
 def test_nothing_is_toxic_without_both_classes(spark, rows):
     model = ToxicityModel.fit(documents(spark, rows), literal_rows(spark, [(1, 1)], LABELS))
