@@ -157,8 +157,8 @@ def _search(spark: SparkSession, options: Options) -> None:
 def _show(spark: SparkSession, options: Options) -> None:
     """Show the first shard record of an incident."""
     wanted = literal_rows(spark, [(options.incident.strip(),)], "incident_number string")
-    found = first_matches(wanted, _browsed_records(spark, options), "line")
-    row = (found.select(jsontext.indented(trim("line"))) if options.raw else details(parse_lines(found))).first()
+    found = parse_lines(first_matches(wanted, _browsed_records(spark, options), "line"))
+    row = (found.select(jsontext.indented(trim("line"), found["document"])) if options.raw else details(found)).first()
     if row is None:
         raise ValueError(f"No record has the incident number {options.incident}.")
     if options.raw:

@@ -32,6 +32,11 @@ _FRAGILE = (
     r"[:,\[]\s*+-?(?:[0-9]{38}|[0-9]++[.eE])"
     r"|\\(?:\\u[dD]|u[dD][89abAB]..(?!\\u[dD][c-fC-F])|(?<!\\u[dD][89abAB]..\\)u[dD][c-fC-F])"
 )
+# Characters that Spark escapes in upper case, or sorts after those beyond U+FFFF.
+_SPELLED_OR_SORTED_OTHERWISE = r"\\u(?:00[01]|[eEfF])|[\uE000-\uFFFF]"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A bracket and all that follows it on the same level. Empty lists and objects count as plain values.
+_RUN = rf'[\[\]{{}}](?:{_STRING}|[^"\[\]{{}}]++|\[\]|\{{\}})*+'
 
 
 def _for_the_few(function: Callable[..., object], returns: DataType, text: Column, *more: Column) -> Column:
@@ -165,6 +170,41 @@ def canonical(text: Column, document: Column) -> Column:
     return F.coalesce(_for_the_few(compact, StringType(), F.when(needs_python, text)), printed)
 
 
-def indented(text: Column) -> Column:
+def _laid_out(compact: Column) -> Column:
+    """Compact JSON with one value per line and two spaces per level."""
+    spaced = compact
+    for mark, space in ((":", " "), (",", "\n")):
+        spaced = F.regexp_replace(spaced, rf'\G(?:{_STRING}|[^"{mark}]++)*+{mark}', f"$0{space}")
+    runs = F.regexp_extract_all(spaced, F.lit(_RUN), 0)
+    placed = F.transform(runs, lambda text, place: F.struct(place.alias("place"), text.alias("text")))
+
+    def opens(run: Column) -> Column:
+        return run["text"].startswith("{") | run["text"].startswith("[")
+
+    def at_depth(run: Column, text: Column, depth: Column) -> Column:
+        line_start = F.concat(F.lit("\n"), F.repeat(F.lit("  "), depth))
+        return F.struct(run["place"].alias("place"), F.replace(text, F.lit("\n"), line_start).alias("text"))
+
+    # Of the brackets before a run, ``rank`` are of its own kind. That gives its depth without a running sum, which
+    # would copy the text so far at every step.
+    def opening(run: Column, rank: Column) -> Column:
+        text = F.concat(F.substring(run["text"], 1, 1), F.lit("\n"), F.substr(run["text"], F.lit(2)))
+        return at_depth(run, text, 2 * rank - run["place"] + 1)
+
+    def closing(run: Column, rank: Column) -> Column:
+        return at_depth(run, F.concat(F.lit("\n"), run["text"]), run["place"] - 2 * rank - 1)
+
+    def joined(all_runs: Column) -> Column:
+        opened = F.transform(F.filter(all_runs, opens), opening)
+        closed = F.transform(F.filter(all_runs, lambda run: ~opens(run)), closing)
+        return F.array_join(F.sort_array(F.concat(opened, closed))["text"], "")
+
+    return F.when(F.substring(compact, 1, 2).rlike(r"[\[{][^\]}]"), let(placed, joined)).otherwise(compact)
+
+
+def indented(text: Column, document: Column) -> Column:
     """Valid JSON text laid out for people: sorted keys, one value per line."""
-    return _for_the_few(partial(reprinted, indent=2, ensure_ascii=False), StringType(), text)
+    needs_python = text.rlike(_SPELLED_OR_SORTED_OTHERWISE) | _is_fragile(text, document)
+    spacious = partial(reprinted, indent=2, ensure_ascii=False)
+    printed = let(F.to_json(read(document, as_type="variant")), _laid_out)
+    return F.coalesce(_for_the_few(spacious, StringType(), F.when(needs_python, text)), printed)

@@ -34,7 +34,7 @@ def canonical_ticket_json(spark: SparkSession, tables: str) -> DataFrame:
 
 def ticket_raw_view(spark: SparkSession, tables: str) -> DataFrame:
     """Each whole record as indented JSON with sorted keys, for reading what the detail view leaves out."""
-    indented = jsontext.indented(trim_long(F.col("line"))).alias("raw_view")
+    indented = jsontext.indented(trim_long(F.col("line")), F.col("document")).alias("raw_view")
     return Desk(spark, tables).records.select("shard", "line_no", indented)
 
 
