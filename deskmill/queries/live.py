@@ -1,24 +1,23 @@
-"""Queries that run a model inside tasks instead of replaying its log.
+"""Queries that run a model inside tasks.
 
 Each takes its language model or encoder as an argument, or else from the TOML file that the Spark setting
-``spark.deskmill.settings`` names. With neither, the run is a rehearsal: a stand-in answers, a warning is logged, and
-the result's ``model`` or ``encoder`` column says so.
+``spark.deskmill.settings`` names. With neither, the recorded replies answer for the model and the word vectors for the
+encoder; a warning is logged, and the result's ``model`` or ``encoder`` column says so.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmill.models.backends import STAND_IN, live_model, load_stand_in
+from deskmill.models.backends import live_model, load_stand_in
 from deskmill.models.chat import BatchedModel, ChatModel
 from deskmill.models.encoders import Encoder, pretrained_encoder
 from deskmill.models.prompts import GATE, gate_request
 from deskmill.operators.pages import chunk_pages
-from deskmill.operators.synthesis import outcome, with_gate, with_model_input, with_qa, with_redaction
+from deskmill.operators.synthesis import outcome, with_gate, with_input_for, with_model_input, with_qa, with_redaction
 from deskmill.operators.tickets import present
 from deskmill.queries.desk import SETTINGS_KEY, Desk
 from deskmill.schemas import GATE_COLUMNS
@@ -26,11 +25,16 @@ from deskmill.session import cut_lineage
 
 LOG = logging.getLogger(__name__)
 
+# What the ``model`` column says where the replies come from the model_replies table.
+RECORDED = "recorded"
 
-def _configured_model(desk: Desk) -> ChatModel:
-    if not desk.settings.model_source:
-        LOG.warning("%s names no language model; the stand-in answers instead.", SETTINGS_KEY)
-    return live_model(replace(desk.settings, model_source=desk.settings.model_source or STAND_IN))
+
+def _model_and_name(desk: Desk, given: ChatModel | None) -> tuple[ChatModel, str]:
+    if given or desk.settings.model_source:
+        model = given or live_model(desk.settings)
+        return model, model.fingerprint()
+    LOG.warning("%s names no language model; the recorded replies answer instead.", SETTINGS_KEY)
+    return desk.model, RECORDED
 
 
 def _configured_encoder(desk: Desk) -> Encoder:
@@ -51,20 +55,20 @@ def batch_generate_with_model(spark: SparkSession, tables: str, model: ChatModel
 def live_quality_scoring(spark: SparkSession, tables: str, model: ChatModel | None = None) -> DataFrame:
     """Have the model score every ticket. The result is saved, so reading it again costs no calls."""
     desk = Desk(spark, tables)
-    model, settings = model or _configured_model(desk), desk.settings
-    gated = with_gate(with_model_input(desk.tickets, settings), model, settings)
+    model, name = _model_and_name(desk, model)
+    gated = with_gate(with_input_for(desk.tickets, model, desk.settings), model, desk.settings)
     scores = present(gated, "record_id", "source_path", *GATE_COLUMNS)
-    return cut_lineage(scores).withColumn("model", F.lit(model.fingerprint()))
+    return cut_lineage(scores).withColumn("model", F.lit(name))
 
 
 def live_qa_generation(spark: SparkSession, tables: str, model: ChatModel | None = None) -> DataFrame:
     """Have the model write redacted Q&A, grounded in the handbook, for the tickets the gate kept."""
     desk = Desk(spark, tables)
-    model, settings = model or _configured_model(desk), desk.settings
-    answered = with_qa(desk.kept, model, settings, desk.handbook).withColumn("outcome", outcome())
+    model, name = _model_and_name(desk, model)
+    answered = with_qa(desk.kept, model, desk.settings, desk.handbook).withColumn("outcome", outcome())
     texts = ("qa_question", "qa_answer", "qa_summary", "qa_tags")
     written = present(with_redaction(answered), "record_id", "source_path", "outcome", *texts, "docs_chunks")
-    return cut_lineage(written).withColumn("model", F.lit(model.fingerprint()))
+    return cut_lineage(written).withColumn("model", F.lit(name))
 
 
 def neural_text_embedding(spark: SparkSession, tables: str, encoder: Encoder | None = None) -> DataFrame:

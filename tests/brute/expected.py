@@ -407,6 +407,10 @@ def batch_generate_with_model(desk):
 
 
 def live_quality_scoring(desk):
+    return [(*row, "recorded") for row in gate_tickets(desk)]
+
+
+def scores_of_the_stand_in(desk):
     return [(key, path, *text.verdict(reply), "stand-in") for key, path, _, reply in batch_generate_with_model(desk)]
 
 

@@ -23,8 +23,9 @@ from deskmill.queries.replies import gate_requests
 from deskmill.queries.shards import trace_incidents
 from deskmill.settings import ModelSettings
 from tests.brute.desk import BruteDesk
-from tests.brute.text import field, redacted
-from tests.support import rows_of
+from tests.brute.expected import scores_of_the_stand_in
+from tests.brute.text import field, qa_fields, redacted
+from tests.support import assert_same_rows, rows_of
 
 REQUEST = {
     "messages": [{"role": "user", "content": "Rate this."}],
@@ -87,10 +88,31 @@ def test_qa_requests(result, brute):
     assert bare[2:4] == (0.1, 512) and json.loads(bare[4])["required"] == ["question", "answer", "summary", "tags"]
 
 
-def test_live_generation_covers_the_kept_tickets_and_names_its_model(result, brute):
+def test_without_a_model_the_recorded_replies_answer_and_are_named(result, brute):
     rows = {row["record_id"]: row for row in result("live_qa_generation")}
     kept = {ticket["record_id"]: ticket for ticket in brute.tickets if brute.gate(ticket)[1]}
     assert rows.keys() == kept.keys()
+    for record_id, ticket in kept.items():
+        row, (_, *texts, tags, _) = rows[record_id], qa_fields(brute.reply(ticket, "qa"))
+        assert [row["qa_question"], row["qa_answer"], row["qa_summary"]] == list(map(redacted, texts))
+        assert (row["qa_tags"], row["outcome"], row["model"]) == (tags, brute.outcome(ticket), "recorded")
+        assert row["docs_chunks"] == brute.docs_context(ticket)[1]
+
+
+@pytest.fixture
+def stand_in(tmp_path, configure):
+    (tmp_path / "s.toml").write_text("model_source = 'stand-in'")
+    configure({SETTINGS_KEY: str(tmp_path / "s.toml")})
+
+
+def test_live_scoring_asks_the_configured_model(spark, tables, brute, stand_in):
+    assert_same_rows(rows_of(live_quality_scoring(spark, tables)), scores_of_the_stand_in(brute))
+
+
+def test_live_generation_covers_the_kept_tickets_and_names_its_model(spark, tables, brute, stand_in):
+    rows = {row["record_id"]: row for row in rows_of(live_qa_generation(spark, tables))}
+    kept = {ticket["record_id"]: ticket for ticket in brute.tickets if brute.gate(ticket)[1]}
+    assert rows.keys() == kept.keys()
     for record_id, row in rows.items():
         last_section = brute.contexts[record_id].strip()[:12000].split("\n\n")[-1].strip()
         assert (row["qa_answer"], row["model"]) == (redacted(last_section), "stand-in")

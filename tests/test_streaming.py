@@ -90,7 +90,7 @@ def test_a_repeated_batch_asks_no_model_again(naive, deliver, tmp_path, witness)
     output = str(tmp_path / "out")
     deliver(lambda tickets, run: dataset.synthesize_arrivals(tickets, witness.model(), output, run), "ticket_records")
     assert len(witness.prompts("gate_verdict")) == len(naive.tickets)
-    assert len(witness.prompts("qa_record")) == sum(row[3] for row in expected.live_quality_scoring(naive))
+    assert len(witness.prompts("qa_record")) == sum(row[3] for row in expected.scores_of_the_stand_in(naive))
 
 
 def test_an_outage_while_writing_repeats_no_gate_call(spark, made_up_tables, naive, tmp_path, witness):
