@@ -24,6 +24,9 @@ JOBS = (
     queries.document_fingerprints,
     queries.packed_pieces,
     queries.url_verdicts,
+    queries.whitened_embeddings,
+    queries.piece_round_trips,
+    queries.spelling_variants,
 )
 
 

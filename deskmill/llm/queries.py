@@ -16,7 +16,9 @@ from deskmill.llm.range_join import group_near_vectors
 from deskmill.llm.recipe import is_held_out, read
 from deskmill.llm.repeats import kept_bytes, mark_repeats
 from deskmill.llm.simhash import group_near_copies
+from deskmill.llm.spelling import count_words, group_variants, word_occurrences
 from deskmill.llm.urls import judge_urls
+from deskmill.llm.whitening import Whitening
 
 
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,3 +86,25 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page is allowed or blocked, with the rule or the scores that decided it."""
     rules = constant_rows(spark, recipe.URL_RULES, "host string, path string, verdict string")
     return judge_urls(read(spark, tables, "pages"), rules)
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's coordinates on the leading principal components, scaled to a variance of 1."""
+    embeddings = read(spark, tables, "embeddings")
+    return Whitening.fit(embeddings, recipe.WHITENED_COMPONENTS).apply(embeddings).select("vec_id", "whitened")
+
+
+def piece_round_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of those ids and of the text that they decode to."""
+    pieces = recipe.sentence_pieces()
+    return pieces.decode(pieces.encode(read(spark, tables, "documents"))).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """The frequent long words of the documents, each with the commoner spelling that it is a variant of."""
+    return group_variants(count_words(word_occurrences(read(spark, tables, "documents"))))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.llm.mixing import cycling_weights
+from deskmill.llm.pieces import SentencePieces
 from deskmill.llm.tokens import Vocabulary
 from deskmill.llm.toxicity import ToxicityModel
 from deskmill.sources.tables import read_parquet, table_path
@@ -16,6 +17,7 @@ REPEAT_BYTES = 200
 MIX = {"weigh": cycling_weights((5, 2, 1)), "total_share": 1.5, "max_copies": 2}
 SEQUENCE_TOKENS = 2048
 NEAR_COSINE = 0.9
+WHITENED_COMPONENTS = 16
 # Host, path and verdict.
 URL_RULES = (
     ("org", "/", "allow"),
@@ -41,6 +43,11 @@ def vocabulary() -> Vocabulary:
     return Vocabulary.named("word_bpe_49k.json", end_id=0, by_word=True)
 
 
+def sentence_pieces() -> SentencePieces:
+    """The SentencePiece model that texts are encoded with."""
+    return SentencePieces.named("piece_bpe_32k.model")
+
+
 def toxicity_model(spark: SparkSession, documents: DataFrame, tables: str) -> ToxicityModel:
     """The toxicity model of those ``documents`` that the folder has labels for and that aren't held out."""
     return ToxicityModel.fit(documents, read(spark, tables, "labels").where(~is_held_out()))
