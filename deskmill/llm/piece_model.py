@@ -1,24 +1,18 @@
-"""A SentencePiece vocabulary of the merge (BPE) type: reading its file, and encoding and decoding one text."""
+"""A SentencePiece vocabulary of the merge (BPE) type: reading its file, and turning its ids back into text."""
 
 from __future__ import annotations
 
 import re
 import struct
-from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
-from itertools import groupby, pairwise
-
-import numpy as np
+from itertools import groupby
 
 SPACE = "▁"
 
 # The kinds of pieces, and the merge type among the kinds of models, as the file format numbers them.
-_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 _MERGE_TYPE = 2
-# A worker remembers the ids of this many segments of up to this many characters, which takes about 100 MB.
-_REMEMBERED_SEGMENTS, _REMEMBERED_CHARS = 600_000, 32
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -64,11 +58,11 @@ class PieceModel:
         sections = list(_fields(content))
         entries = [dict(_fields(section)) for number, section in sections if number == 1]
         trainer, normalizer, denormalizer = (dict(_fields(dict(sections).get(number, b""))) for number in (2, 3, 5))
-        kinds = [entry.get(3, _NORMAL) for entry in entries]
+        kinds = [entry.get(3, NORMAL) for entry in entries]
         if trainer.get(3) != _MERGE_TYPE:
             raise ValueError("Only SentencePiece models of the merge (BPE) type are supported.")
         unsupported = {
-            "unused pieces": _UNUSED in kinds,
+            "unused pieces": UNUSED in kinds,
             "spaces as suffixes": trainer.get(24),
             "unescaped spaces": not normalizer.get(5, True),
             "rules for decoding": denormalizer.get(2),
@@ -91,88 +85,17 @@ class PieceModel:
         return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] == kind}
 
 
-def merge_symbols(text: str, ranks: dict[str, int]) -> list[str]:
-    """The symbols left of ``text`` after merging neighbours into pieces: lowest rank first, then leftmost first.
-
-    The agenda holds each pair that makes a piece as (rank, start, end). A symbol is known by its start, and ``ends``
-    has its end, or 0 once it is swallowed. So an entry is still valid exactly if two symbols span it.
-    """
-    size, rank_of = len(text), ranks.get
-    ends, starts_before = [*range(1, size + 1), 0], list(range(-1, size))
-    pairs = map(rank_of, map(str.__add__, text, text[1:]))
-    agenda = [(rank, start, start + 2) for start, rank in enumerate(pairs) if rank]
-    heapify(agenda)
-    while agenda:
-        _, start, end = heappop(agenda)
-        middle = ends[start]
-        if not middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], starts_before[end] = end, 0, start
-        if start and (rank := rank_of(text[starts_before[start] : end])):
-            heappush(agenda, (rank, starts_before[start], end))
-        if end < size and (rank := rank_of(text[start : ends[end]])):
-            heappush(agenda, (rank, start, ends[end]))
-    return [text[start:end] for start, end in enumerate(ends) if end]
-
-
-class PieceEncoder(dict):
-    """Encodes normalised texts. As a dictionary, it gives the packed ids of a segment, and remembers short ones.
-
-    A text is cut into segments before each space that no piece joins to the character before it. No merge crosses such
-    a cut, so a frequent word goes through the agenda only once.
-    """
-
-    def __init__(self, model: PieceModel) -> None:
-        self._ids, self._fixed = model.ids_of(_NORMAL), model.ids_of(_USER_DEFINED)
-        (self._unknown,), bytes_ids = model.ids_of(_UNKNOWN).values(), model.ids_of(_BYTE)
-        self._bytes = [bytes_ids[f"<0x{byte:02X}>"] for byte in range(256)] if model.byte_fallback else None
-        by_score = {score: rank for rank, score in enumerate(sorted(set(model.scores), reverse=True), start=1)}
-        self._ranks = {piece: by_score[model.scores[number]] for piece, number in self._ids.items()}
-
-        joining = {SPACE, *(before for piece in self._ids for before, after in pairwise(piece) if after == SPACE)}
-        joined_space = f"(?<=[{re.escape(''.join(sorted(joining)))}]){SPACE}"
-        self._segments = re.compile(f"(?s).[^{SPACE}]*+(?:{joined_space}[^{SPACE}]*+)*+").findall
-        longest_first = "|".join(map(re.escape, sorted(self._fixed, key=len, reverse=True)))
-        self._around_fixed = re.compile(f"({longest_first})").split if self._fixed else lambda text: [text]
-
-    def __missing__(self, segment: str) -> bytes:
-        ids = array("i")
-        for symbol in merge_symbols(segment, self._ranks):
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
-            else:
-                ids.extend(map(self._bytes.__getitem__, symbol.encode()) if self._bytes else [self._unknown])
-        packed = ids.tobytes()
-        if len(segment) <= _REMEMBERED_CHARS:
-            if len(self) >= _REMEMBERED_SEGMENTS:
-                self.clear()
-            self[segment] = packed
-        return packed
-
-    def encode(self, normalised: str) -> np.ndarray:
-        """The ids of a text whose spaces are escaped. User-defined pieces are never merged or split."""
-        packed = (
-            struct.pack("i", self._fixed[part]) if place % 2 else b"".join(map(self.__getitem__, self._segments(part)))
-            for place, part in enumerate(self._around_fixed(normalised))
-        )
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        if self._bytes:
-            return ids
-        # A run of unknown characters is one id.
-        return ids[(ids != self._unknown) | (np.diff(ids, prepend=-1) != 0)]
-
-
 class PieceDecoder:
     """Turns ids back into text."""
 
     def __init__(self, model: PieceModel) -> None:
         def surface(piece: str, kind: int) -> bytes:
-            if kind == _BYTE:
+            if kind == BYTE:
                 return bytes.fromhex(piece[3:5])
-            return {_CONTROL: b"", _UNKNOWN: model.unknown_surface}.get(kind, piece.replace(SPACE, " ").encode())
+            return {CONTROL: b"", UNKNOWN: model.unknown_surface}.get(kind, piece.replace(SPACE, " ").encode())
 
         self._model, self._surfaces = model, list(map(surface, model.pieces, model.kinds))
-        self._controls = frozenset(model.ids_of(_CONTROL).values())
+        self._controls = frozenset(model.ids_of(CONTROL).values())
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of valid ids. Control ids have none, and each byte that makes no character becomes U+FFFD."""

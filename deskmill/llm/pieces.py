@@ -1,6 +1,6 @@
 """Encoding texts into SentencePiece ids and decoding them, where the rows lie and without a shuffle.
 
-The ids come from the agenda of ``piece_model``. Each Arrow batch is also given to the sentencepiece library, and any
+The ids come from ``piece_agenda``. Each Arrow batch is also given to the sentencepiece library, and any
 difference fails the task, so that no training run starts from ids that its model's tokenizer wouldn't give.
 """
 
@@ -12,15 +12,14 @@ from dataclasses import dataclass
 from hashlib import sha256
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from deskmill.functions.vectors import to_lists
 from deskmill.llm.frames import as_bytes
-from deskmill.llm.piece_model import SPACE, PieceDecoder, PieceEncoder, PieceModel
+from deskmill.llm.piece_agenda import PieceEncoder
+from deskmill.llm.piece_model import SPACE, PieceDecoder, PieceModel
 from deskmill.session import MAX_BROADCAST_BYTES, prepare
 from deskmill.workers import once_per_worker
 
@@ -34,13 +33,12 @@ class Codec:
 
     def encode(self, texts: pa.Array, checked: bool) -> pa.Array:
         """The ids of each text, which is given as bytes."""
-        found = []
-        for value in texts:
-            text = value.as_py().decode(errors="replace")
-            found.append(ids := self._encoder.encode(self._normalised(text)))
-            if checked and ids.tolist() != self._library.encode(text):
+        readable = [text.decode(errors="replace") for text in texts.to_pylist()]
+        found = self._encoder.encode([self._normalised(text) for text in readable])
+        for text, ids in zip(readable, found) if checked else ():
+            if ids.values.to_numpy().tolist() != self._library.encode(text):
                 raise ValueError(f"The sentencepiece library encodes this text otherwise: {text[:80]!r}")
-        return to_lists(pa.array(np.concatenate([np.empty(0, np.int32), *found])), np.array(list(map(len, found)), int))
+        return found
 
     def decode(self, lists: pa.Array, checked: bool) -> pa.Array:
         """The text of each list of ids."""
@@ -68,7 +66,7 @@ class Codec:
 class SentencePieces:
     """The merge-type model in the file at ``path``, which is needed only where the job starts.
 
-    ``checked`` compares every result with the sentencepiece library, at about twice the time.
+    ``checked`` compares every result with the sentencepiece library, which takes most of the time.
     """
 
     path: str

@@ -12,7 +12,7 @@ from hypothesis import settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from deskmill.llm import piece_model, queries, recipe
+from deskmill.llm import piece_agenda, queries, recipe
 from deskmill.llm.pieces import Codec, SentencePieces
 from deskmill.sources.tables import literal_rows
 from tests.llm.corpus import documents, given, in_order, odd_rows, tuples, with_clashing_columns
@@ -33,7 +33,8 @@ def small_model(*more, model_type=2, adds_space=True, squeezes_spaces=False):
     merges = {"aa": -1, "ab": -1, "ba": -1, "a▁": -2, "a▁b": -3, "▁b": -2, "aab": 0, "▁▁": -4, "abab": -5}
     singles = dict.fromkeys("abc▁", -9)
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *((*item, NORMAL) for item in (merges | singles).items())]
-    entries = (field(1, text.encode()) + field(2, float(score)) + field(3, kind) for text, score, kind in [*pieces, *more])
+    pieces += more
+    entries = (field(1, text.encode()) + field(2, float(score)) + field(3, kind) for text, score, kind in pieces)
     normalizer = field(3, adds_space) + field(4, squeezes_spaces)
     return b"".join(field(1, entry) for entry in entries) + field(2, field(3, model_type)) + field(3, normalizer)
 
@@ -53,16 +54,16 @@ def both(name):
     return Codec(content), SentencePieceProcessor(model_proto=content)
 
 
-def encoded(codec, text):
-    return codec.encode(pa.array([text.encode()]), checked=False)[0].as_py()
+def encoded(codec, texts):
+    return codec.encode(pa.array(texts, pa.binary()), checked=False).to_pylist()
 
 
 @pytest.mark.parametrize("name", MODELS)
-@settings(max_examples=400, deadline=None)
-@any_of(st.text("aabbcx  ▁", max_size=60) | st.text() | st.text(" \n\ttheingß日🙂0", max_size=80))
-def test_encoding_equals_the_library(name, text):
+@settings(max_examples=100, deadline=None)
+@any_of(st.lists(st.text("abcx ▁") | st.text("ab ", min_size=50) | st.text() | st.text(" \n\ttheingß日🙂0")))
+def test_encoding_equals_the_library(name, texts):
     codec, library = both(name)
-    assert encoded(codec, text) == library.encode(text)
+    assert encoded(codec, texts) == [library.encode(text) for text in texts]
 
 
 @pytest.mark.parametrize("name", MODELS)
@@ -79,16 +80,16 @@ def test_decoding_any_ids_equals_the_library(name, data):
 @pytest.mark.parametrize("text", [" " * 5000, "a" * 50_000, "日本語" * 20_000], ids=["spaces", "letter", "no spaces"])
 def test_one_very_long_segment_is_merged_whole(text):
     codec, library = both("public")
-    assert encoded(codec, text) == library.encode(text)
+    assert encoded(codec, [text]) == [library.encode(text)]
 
 
 def test_a_difference_from_the_library_fails_the_batch(monkeypatch):
-    monkeypatch.setattr(piece_model, "merge_symbols", lambda text, ranks: list(text))
+    monkeypatch.setattr(piece_agenda, "merge_symbols", lambda text, ranks: list(text))
     with pytest.raises(ValueError, match="encodes this text otherwise"):
-        Codec(small_model()).encode(pa.array([b"c", b"abab"]), checked=True)
+        Codec(small_model()).encode(pa.array([b"c", b"abab" * 20]), checked=True)
 
 
-@pytest.mark.parametrize("content", [small_model(model_type=1), small_model(("cc", 0, UNUSED))], ids=["unigram", "unused"])
+@pytest.mark.parametrize("content", [small_model(model_type=1), small_model(("cc", 0, UNUSED))], ids=["type", "unused"])
 def test_other_models_are_refused_before_any_task_runs(spark, tmp_path, content):
     (tmp_path / "other.model").write_bytes(content)
     with pytest.raises(ValueError, match="supported"):
