@@ -30,7 +30,7 @@ def word_occurrences(documents: DataFrame, pattern: str = LATIN_WORD) -> DataFra
 
 
 def count_words(occurrences: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
-    """Each ``word`` of at least ``min_length`` code points that occurs at least ``min_count`` times, with that ``n``."""
+    """Each ``word`` of at least ``min_length`` code points that occurs at least ``min_count`` times, as ``n``."""
     long_enough = occurrences.where(F.length("word") >= min_length)
     return long_enough.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 

@@ -30,9 +30,8 @@ def plain_variants(counts, ratio=5):
     def root(word):
         return root(forms[word]) if word in forms else word
 
-    return in_order(
-        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()
-    )
+    formed = ((word, forms.get(word)) for word in counts)
+    return in_order((word, form, root(word), counts[word], len(near[word]), counts.get(form)) for word, form in formed)
 
 
 def plain_words(text):
@@ -59,7 +58,7 @@ def test_the_given_documents_match_the_plain_version(spark, data_dir):
     assert found == plain_variants(counts) and any(form for _, form, *_ in found)
 
 
-@pytest.mark.parametrize(("groups", "task_words"), [(16, 20_000), (5, 60), (2, 15)], ids=["one task", "nodes", "leaves"])
+@pytest.mark.parametrize(("groups", "task_words"), [(16, 20_000), (5, 60), (2, 15)], ids=["whole", "nodes", "leaves"])
 def test_the_result_is_the_same_however_the_trie_is_cut(spark, groups, task_words):
     chance = random.Random(groups)
     words = {"".join(chance.choices("abcqé🙂", k=chance.randint(0, 6))) for _ in range(1500)}
