@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass
 from pyspark.sql import Column, SparkSession
@@ -40,10 +42,6 @@ class Location:
         entries = self._paths_of(self._files.listStatus(self._path)) if self.exists() else []
         return [path.rpartition("/")[2] for path in entries]
 
-    def matches(self) -> list[str]:
-        """The files and folders that the path matches as a glob, hidden ones included, in the form of ``absolute``."""
-        return [path.removeprefix("file:") for path in self._paths_of(self._files.globStatus(self._path))]
-
     def _paths_of(self, statuses: JavaArray | None) -> list[str]:
         """Fetched from the JVM in one piece."""
         if not statuses:
@@ -63,6 +61,18 @@ class Location:
         """Create an empty file, unless there is one."""
         self._files.createNewFile(self._path)
 
+    def write_text(self, text: str) -> None:
+        """Make a short text the content of the file."""
+        with closing(self._files.create(self._path)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_text(self) -> str:
+        """The content of a small file; empty if there is none."""
+        if not self.exists():
+            return ""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that is still free."""
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -56,9 +56,11 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
     return (rows.agg(F.sum(size + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= max_bytes
 
 
-def attach_measured(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach_measured(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """``attach``, without a shuffle if ``lookup`` is measured to be small. A key may have several rows there."""
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, max_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return attach(rows, lookup, keys, how)
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmill.session import cut_lineage
@@ -41,6 +42,17 @@ def number_rows(ordered: DataFrame, name: str) -> Numbered:
     return Numbered(placed.withColumn(name, F.col("_serial") + shift).drop("_range", "_serial"), count)
 
 
+def with_sum_before(ordered: DataFrame, size: str, name: str) -> DataFrame:
+    """Add to rows that are ``in_order`` the sum of ``size`` over all earlier ones. One sum a range is collected."""
+    placed = ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    placed = cut_lineage(placed)
+    sums = dict(placed.groupBy("_range").sum(size).collect())
+    starts = list(accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0))
+    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("_range")]
+    so_far = F.sum(size).over(Window.partitionBy("_range").orderBy("_serial"))
+    return placed.withColumn(name, start + so_far - F.col(size)).drop("_range", "_serial")
+
+
 def take_first(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:
     """The first ``limit`` of narrow rows in the given order."""
     if limit <= _MAX_SINGLE_TASK_LIMIT:

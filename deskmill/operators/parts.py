@@ -6,7 +6,7 @@ of other parts, without one small file for each.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +37,23 @@ def only_touched(batch: DataFrame, part: Column) -> Column:
     touched = collect_if_few(batch.select(part).dropna().distinct(), _MAX_LISTED_PARTS)
     if touched is None:
         return F.lit(True)
-    return F.expr(f"{_among(sorted(value for (value,) in touched))} OR {PART} IS NULL")
+    return among(PART, [value for (value,) in touched]) | F.isnull(PART)
 
 
-def _among(parts: Sequence[int]) -> str:
-    """A binary search for sorted ``parts``. As SQL, it reaches the JVM in one call instead of one for each value."""
-    if len(parts) <= _MAX_PUSHED_LIST:
-        return f"{PART} IN ({', '.join(f'{part}L' for part in parts) or 'NULL'})"
-    lower, upper = parts[: len(parts) // 2], parts[len(parts) // 2 :]
-    return f"({PART} < {upper[0]}L AND {_among(lower)} OR {PART} >= {upper[0]}L AND {_among(upper)})"
+def among(column: str, values: Collection[int]) -> Column:
+    """A filter for the rows whose ``column``, by which they are sorted, has one of the values.
+
+    For a few values Parquet skips every page without one. For more, it skips the row groups whose dictionary or Bloom
+    filter has none.
+    """
+    longest_list = _MAX_PUSHED_LIST if len(values) <= _MAX_LISTED_PARTS else len(values)
+
+    def binary_search(some: Sequence[int]) -> str:
+        if len(some) <= longest_list:
+            return f"{column} IN ({', '.join(f'{value}L' for value in some) or 'NULL'})"
+        lower, upper = some[: len(some) // 2], some[len(some) // 2 :]
+        below, above = f"{column} < {upper[0]}L", f"{column} >= {upper[0]}L"
+        return f"({below} AND {binary_search(lower)} OR {above} AND {binary_search(upper)})"
+
+    # As SQL, it reaches the JVM in one call instead of one for each value.
+    return F.expr(binary_search(sorted(values)))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskmill.models.chat import RecordedModel
 from deskmill.models.encoders import WordVectorEncoder
@@ -19,7 +18,7 @@ from deskmill.plans.index import DocsIndex, embed_pages, load_documentation, rea
 from deskmill.plans.synthesize import SynthesisRun
 from deskmill.session import scratch_folder
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
-from deskmill.sources.shards import SHARD_SUFFIXES
+from deskmill.sources.shards import shard_lines_of
 from deskmill.sources.tables import read_table, table_path
 
 # The Spark setting that names a TOML file of model settings for the queries.
@@ -55,8 +54,7 @@ class Desk:
     @cached_property
     def lines(self) -> DataFrame:
         """The lines of the finished shards."""
-        plain, compressed = (F.col("shard").endswith(suffix) for suffix in SHARD_SUFFIXES)
-        return self.table("shard_lines").where(plain | compressed)
+        return shard_lines_of(self.spark, self.table("shard_lines"))
 
     @cached_property
     def records(self) -> DataFrame:

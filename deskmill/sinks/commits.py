@@ -7,8 +7,9 @@ Nothing is ever deleted here.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from deskmill.operators.parts import PART, by_hash, in_parts, only_touched
 from deskmill.sources.tables import literal_rows
 
 _PREFIX = "commit="
+_NOTES = "_NOTES"
 
 
 class CommitLog:
@@ -41,17 +43,27 @@ class CommitLog:
         """The size of the commits from number ``first`` on."""
         return sum(self._location(number).size_bytes() for number in self.numbers() if number >= first)
 
-    def commit(self, number: int, write: Callable[[str], object]) -> None:
-        """Have ``write`` fill a folder and publish it under ``number``. A number already there is skipped."""
+    def commit(self, number: int, write: Callable[[str], object] | None = None, notes: Mapping | None = None) -> None:
+        """Have ``write`` fill a folder and publish it under ``number``. A number already there is skipped.
+
+        ``notes`` are a few plain values that become visible together with the commit.
+        """
         target = self._location(number)
         if not target.exists():
             pending = f"{self._root}/_pending-{uuid.uuid4().hex}"
-            write(pending)
+            if write:
+                write(pending)
+            if notes is not None:
+                Location(self._spark, f"{pending}/{_NOTES}").write_text(json.dumps(notes))
             Location(self._spark, pending).move_to(target)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
+    def notes(self, number: int) -> dict:
+        """The notes of a commit; none if it has none or doesn't exist."""
+        return json.loads(Location(self._spark, f"{self.folder(number)}/{_NOTES}").read_text() or "{}")
+
+    def append(self, rows: DataFrame, number: int | None = None, notes: Mapping | None = None) -> None:
         """Commit ``rows`` as Parquet, by default under the next number."""
-        self.commit(self.last() + 1 if number is None else number, rows.write.parquet)
+        self.commit(self.last() + 1 if number is None else number, rows.write.parquet, notes)
         self._schema = self._schema or ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
@@ -65,8 +77,18 @@ class CommitLog:
         reader = reader.schema(self._schema) if self._schema else reader
         return reader.parquet(*(f"{literal_glob(self._root)}/{_PREFIX}{number}" for number in numbers))
 
+    def read_inside(self, numbers: Sequence[int], table: str, schema: str) -> DataFrame:
+        """The rows of the Parquet folder ``table`` in each of the chosen commits."""
+        if not numbers:
+            return literal_rows(self._spark, [], schema)
+        folders = (literal_glob(f"{self.folder(number)}/{table}") for number in numbers)
+        return self._spark.read.schema(schema).parquet(*folders)
+
+    def folder(self, number: int) -> str:
+        return f"{self._root}/{_PREFIX}{number}"
+
     def _location(self, number: int) -> Location:
-        return Location(self._spark, f"{self._root}/{_PREFIX}{number}")
+        return Location(self._spark, self.folder(number))
 
 
 class KeyedTable:
@@ -104,12 +126,16 @@ class KeyedTable:
         later = [number for number in self._changes.numbers() if number > base]
         if not later:
             return snapshot
-        changes = newest = self._changes.read(later).where(wanted)
-        if len(later) > 1:
-            age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("commit")))
-            newest = changes.withColumn("_age", age).where("_age = 1")
+        changes = self._changes.read(later).where(wanted)
         untouched = snapshot.join(changes.select(*self._keys), self._keys, "left_anti")
-        return newest.where("NOT _deleted").select(*snapshot.columns).unionByName(untouched)
+        return self._newest(changes, later).where("NOT _deleted").select(*snapshot.columns).unionByName(untouched)
+
+    def changed_since(self, version: int) -> DataFrame | None:
+        """The latest rows of the keys written after ``version``, with ``_deleted``; None if all were written anew."""
+        if self._snapshots.last() > version:
+            return None
+        later = [number for number in self._changes.numbers() if number > version]
+        return self._newest(self._changes.read(later), later).select(*self._columns, "_deleted")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -139,6 +165,10 @@ class KeyedTable:
         compared = attach(rows, stored, self._keys).withColumn("is_new_key", F.col("_stored").isNull())
         return compared.where(F.col("is_new_key") | (F.struct(*version) > F.col("_stored"))).drop("_stored")
 
+    def _newest(self, changes: DataFrame, commits: Sequence[int]) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("commit")))
+        return changes.withColumn("_age", age).where("_age = 1") if len(commits) > 1 else changes
+
     def _own_columns(self, rows: DataFrame) -> list[str]:
         """The columns of ``rows`` that belong to the table. Those that they lack read as null."""
         return [name for name in self._columns if name in rows.columns]

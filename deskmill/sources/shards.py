@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import io
-import re
+import operator
+import posixpath
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import islice
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,18 +15,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmill.locations import Location, literal_glob, readable_path
+from deskmill.operators.keyed import attach_measured
 from deskmill.schemas import TABLES
 from deskmill.session import cut_lineage, prepare
-from deskmill.sources.tables import literal_rows
+from deskmill.sources.globs import list_matches
+from deskmill.sources.tables import collect_if_few
 
 SHARD_SUFFIXES = (".jsonl", ".jsonl.gz")
 # Other tools also name their JSONL files .json, so browsing takes those as well.
 BROWSABLE_SUFFIXES = (*SHARD_SUFFIXES, ".json", ".json.gz")
 
 _MAX_BROADCAST_SPLITS = 500_000
+_MAX_NAMED_SHARDS = 10_000
+_MAX_READING_TASKS = 100_000
 _LINES_PER_BATCH = 1024
 # The folders in which Spark and this package keep unfinished or replaced output.
-_WORK_FOLDER = re.compile(r"/(?:_temporary|\.spark-staging-[^/]+|(?:_|\.[^/]+\.)(?:pending|replaced)-[0-9a-f]{32})/")
+_WORK_FOLDER = r"/(?:_temporary|\.spark-staging-[^/]+|(?:_|\.[^/]+\.)(?:pending|replaced)-[0-9a-f]{32})/"
 
 
 def _at_every_depth(spark: SparkSession, pattern: str) -> Iterator[str]:
@@ -57,30 +62,19 @@ def _scan(spark: SparkSession, globs: Sequence[str], suffixes: tuple[str, ...])
     return prepare(spark).read.text(list(globs), recursiveFileLookup=True, pathGlobFilter=names)
 
 
-def _passed_over(scan: DataFrame, globs: Sequence[str], suffixes: tuple[str, ...]) -> list[Location]:
-    """The finished shards that a scan leaves out, as it does where a name starts with ``_`` or ``.``."""
-    spark, found = scan.sparkSession, set()
-    for glob in globs:
-        below = _at_every_depth(spark, f"{glob.rstrip('/')}/**/*")
-        found.update(path for pattern in (glob, *below) for path in Location(spark, pattern).matches())
-    found -= {re.sub("^file:(//)?", "", unquote(uri)) for uri in scan.inputFiles()}
-    shards = (Location(spark, path) for path in found if path.endswith(suffixes) and not _WORK_FOLDER.search(path))
-    return [shard for shard in shards if not shard.is_folder() and shard.size_bytes()]
-
-
-def _read_in_tasks(spark: SparkSession, shards: Sequence[Location]) -> DataFrame:
-    """The numbered lines of shards that Spark's reader won't open. Each shard is streamed by one task."""
+def _read_in_tasks(shards: DataFrame, count: int) -> DataFrame:
+    """The numbered lines of listed shards that Spark's reader won't open. Each shard is streamed by one task."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row for batch in batches for row in batch.to_pylist()):
-            files, path = fs.FileSystem.from_uri(shard["uri"])
+            files, root = fs.FileSystem.from_uri(shard["root_uri"])
+            path = posixpath.join(root, shard["relative_path"]).rstrip("/")
             with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace") as text:
-                numbered = ((shard["path"], number, line.removesuffix("\n")) for number, line in enumerate(text))
+                numbered = ((shard["shard"], number, line.removesuffix("\n")) for number, line in enumerate(text))
                 while some := list(islice(numbered, _LINES_PER_BATCH)):
                     yield pa.record_batch(list(map(list, zip(*some))), ["shard", "line_no", "line"])
 
-    listed = literal_rows(spark, ((shard.absolute(), shard.uri()) for shard in shards), "path string, uri string")
-    return listed.repartition(len(shards)).mapInArrow(read, TABLES["shard_lines"])
+    return shards.repartition(min(count, _MAX_READING_TASKS), "shard").mapInArrow(read, TABLES["shard_lines"])
 
 
 def read_written_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,40 +82,76 @@ def read_written_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark, [literal_glob(folder)], SHARD_SUFFIXES).toDF("line")
 
 
-def read_shard_lines(
-    spark: SparkSession,
-    inputs: str | Sequence[str],
-    *,
-    recursive: bool = True,
-    suffixes: tuple[str, ...] = SHARD_SUFFIXES,
-) -> DataFrame:
-    """Every line of the shards, whatever their names, as ``shard``, ``line_no`` (from 0) and ``line``. Fails if none.
+def _numbered(scan: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The lines of a scan with their numbers, the ``shard`` of each split that it read, and how many those are.
 
-    A large shard is read by many tasks. A first pass counts the lines of each split, which tells the second
-    where each split starts, so the lines get their numbers without being sorted.
+    A first pass counts the lines of each split, which tells the second where each split starts, so the lines get their
+    numbers without being sorted.
     """
-    inputs = [inputs] if isinstance(inputs, str) else inputs
-    globs = [glob for given in inputs for glob in _globs(spark, given, recursive, suffixes)]
-    scan = _scan(spark, [glob for glob in globs if Location(spark, glob).count_matches()], suffixes)
-    hidden = _passed_over(scan, globs, suffixes)
-    lines = scan.where(~F.col("_metadata.file_path").rlike(_WORK_FOLDER.pattern)).select(
+    lines = scan.where(~F.col("_metadata.file_path").rlike(_WORK_FOLDER)).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-
     splits = lines.groupBy("file", "start").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
     before = F.sum("size").over(Window.partitionBy("file").orderBy("start")) - F.col("size")
     splits = cut_lineage(splits.withColumns({"before": before, "shard": readable_path("file")}))
-    split_count = splits.count()
-    if not split_count and not hidden:
-        raise FileNotFoundError(f"No shard with any lines in {', '.join(inputs)}.")
+    count = splits.count()
 
     offset = F.col("serial") - F.col("first")
     line_no = F.when(offset.between(0, F.col("size") - 1), F.col("before") + offset).otherwise(
         F.raise_error("The shards or the spark.sql.files settings changed while the shards were being read.")
     )
-    splits = F.broadcast(splits) if split_count <= _MAX_BROADCAST_SPLITS else splits
-    numbered = lines.join(splits, ["file", "start"], "left").select("shard", line_no.alias("line_no"), "line")
-    return numbered.union(_read_in_tasks(spark, hidden)) if hidden else numbered
+    joined = lines.join(F.broadcast(splits) if count <= _MAX_BROADCAST_SPLITS else splits, ["file", "start"], "left")
+    return joined.select("shard", line_no.alias("line_no"), "line"), splits.select("shard"), count
+
+
+def read_shard_lines(
+    spark: SparkSession,
+    inputs: str | Sequence[str],
+    *,
+    recursive: bool = True,
+    suffixes: tuple[str, ...] = SHARD_SUFFIXES,
+    skipped: DataFrame | None = None,
+) -> DataFrame:
+    """Every line of the shards, whatever their names, as ``shard``, ``line_no`` (from 0) and ``line``. Fails if none.
+
+    Spark's scan reads a large shard with many tasks, but passes over names that start with ``_`` or ``.``. So tasks
+    list the inputs too, and what the scan lacks of that listing is read separately.
+
+    Each ``shard`` of ``skipped`` is left out, and then none need remain. If few remain, no other is even opened.
+    """
+    inputs = [inputs] if isinstance(inputs, str) else inputs
+    globs = [glob for given in inputs for glob in _globs(spark, given, recursive, suffixes)]
+    globs = [glob for glob in globs if Location(spark, glob).count_matches()]
+    listed = list_matches(spark, globs, suffixes).withColumnRenamed("path", "shard")
+    listed = _without(listed.where(~F.col("shard").rlike(_WORK_FOLDER)), skipped)
+    remaining = None if skipped is None else collect_if_few(listed.select("shard"), _MAX_NAMED_SHARDS)
+    scanned_globs = globs if remaining is None else [literal_glob(shard) for (shard,) in remaining]
+
+    lines, scanned, split_count = _numbered(_scan(spark, scanned_globs, suffixes))
+    hidden = cut_lineage(listed.join(scanned, "shard", "left_anti"))
+    if hidden_count := hidden.count():
+        lines = lines.union(_read_in_tasks(hidden, hidden_count))
+    if skipped is None and not split_count and lines.isEmpty():
+        raise FileNotFoundError(f"No shard with any lines in {', '.join(inputs)}.")
+    return _without(lines, skipped) if remaining is None else lines
+
+
+def shard_lines_of(
+    spark: SparkSession,
+    source: DataFrame | str | Sequence[str],
+    *,
+    recursive: bool = True,
+    suffixes: tuple[str, ...] = SHARD_SUFFIXES,
+    skipped: DataFrame | None = None,
+) -> DataFrame:
+    """``read_shard_lines``, or for a table of shard lines, its rows that the same choices leave."""
+    if not isinstance(source, DataFrame):
+        return read_shard_lines(spark, source, recursive=recursive, suffixes=suffixes, skipped=skipped)
+    return _without(source.where(reduce(operator.or_, map(F.col("shard").endswith, suffixes))), skipped)
+
+
+def _without(rows: DataFrame, skipped: DataFrame | None) -> DataFrame:
+    return rows if skipped is None else attach_measured(rows, skipped, ["shard"], "left_anti")

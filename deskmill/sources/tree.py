@@ -17,7 +17,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.text import path_order
@@ -51,7 +51,7 @@ def _folder_pages(files: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInf
             yield files.get_file_info(page)
 
 
-def _entries(folders: DataFrame, uri: str, suffix: str) -> DataFrame:
+def _entries(folders: DataFrame, uri: str, suffix: str | tuple[str, ...]) -> DataFrame:
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(uri)
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
@@ -113,24 +113,32 @@ def with_content(listing: DataFrame, root: str, errors: str = "strict") -> DataF
 
 
 def list_tree(
-    spark: SparkSession, root: str, suffix: str, *, recursive: bool = True, limit: int | None = None
+    spark: SparkSession,
+    root: str,
+    suffix: str | tuple[str, ...],
+    *,
+    recursive: bool = True,
+    limit: int | None = None,
+    opened: Column | None = None,
 ) -> DataFrame:
     """The relative ``path`` and ``modified_at`` of the files under ``root`` that end in ``suffix``, spread over tasks.
 
-    With ``limit``, they are the first files in path order.
+    With ``limit``, they are the first files in path order. With ``opened``, only the folders whose ``path`` meets that
+    condition are looked into.
     """
     location = Location(prepare(spark), root)
     if not location.is_folder():
         raise NotADirectoryError(f"{root} is not a folder.")
 
+    is_opened = ~F.col("is_file") & F.lit(recursive) & (F.lit(True) if opened is None else opened)
     levels, file_count = [], 0
     folders, folder_count = spark.range(1).select(F.lit("").alias("path")), 1
     while folder_count:
         level = cut_lineage(_entries(_spread(folders, folder_count, _FOLDERS_PER_TASK), location.uri(), suffix))
-        files, entries = level.agg(F.count_if("is_file"), F.count("*")).first()
+        files, folder_count = level.agg(F.count_if("is_file"), F.count_if(is_opened)).first()
         levels.append(level.where("is_file").drop("is_file"))
         file_count += files
-        folders, folder_count = level.where("NOT is_file").select("path"), (entries - files if recursive else 0)
+        folders = level.where(is_opened).select("path")
 
     listing = reduce(DataFrame.unionByName, levels)
     if limit is not None:
