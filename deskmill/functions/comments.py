@@ -13,9 +13,11 @@ _SYSTEM_AUTHOR = java_regex(r"(?i)^\s*system\s*$")
 _AUTO_CLOSE_PHRASE = "incident automatically closed"
 
 # The web form's code wrapper, of which the code stays, and the headers left over from mail replies.
+# To keep the time linear, a wrapper is tried only at the first opening after the last match, since no later one is
+# closed if that isn't, and a run of spaces or underscores only from its start.
 _COMMENT_REWRITES = (
-    Rewrite(r"(?is)\[code\]\s*<pre><code>\s*+(.*?)\s*</code></pre>\s*\[/code\]", "\n$1\n", cue="[/"),
-    Rewrite(r"(?im)reply from:.*?(\n|$)|__+\s*\nFrom:|^From:\s*\n", "", cue=":"),
+    Rewrite(r"(?is)\G(?>(.*?)\[code\]\s*+<pre><code>)\s*+(|.*?\S)\s*+</code></pre>\s*+\[/code\]", "$1\n$2\n", cue="[/"),
+    Rewrite(r"(?im)reply from:.*?(\n|$)|_(?<!__)_++\s*\nFrom:|^From:\s*\n", "", cue=":"),
     SQUEEZE_BLANK_LINES,
 )
 

@@ -10,12 +10,14 @@ from deskmill.functions.text import let, trim, trim_long
 
 # Markup in the order of its removal: images, links, comments, admonition markers, attribute lists,
 # heading marks and emphasis.
+# The search only moves forward. Where an opening mark isn't closed, the others up to where that showed aren't either.
+# A second alternative then takes all that text and puts it back, instead of searching it again from each of them.
 _MARKUP = (
-    Rewrite(r"(?s)!\[.*?\]\(.*?\)", "", cue="!["),
-    Rewrite(r"\[([^\]]+)\]\([^\)]+\)", "$1", cue="]("),
-    Rewrite(r"(?s)<!--.*?-->", "", cue="-->"),
+    Rewrite(r"(?s)!\[(?>.*?\]\()[^)]*+\)|(!\[.*)", "$1", cue="!["),
+    Rewrite(r"\[([^\]]++)\]\([^)]++\)|(\[[^\]]++(?:\]\([^)]*+\Z)?)", "$1$2", cue="]("),
+    Rewrite(r"(?s)<!--.*?-->|(<!--.*)", "$1", cue="-->"),
     Rewrite(r"(?m)^[!?]{3}\+?\s+\w+.*$", ""),
-    Rewrite(r"\{[^}\n]+\}", "", cue="}"),
+    Rewrite(r"\{[^}\n]++\}|(\{[^}\n]++)", "$1", cue="}"),
     Rewrite(r"(?m)^#{1,6}\s+", "", cue="#"),
     Rewrite(r"\*{1,3}([^*\n]+)\*{1,3}", "$1", cue="*"),
     SQUEEZE_BLANK_LINES,

@@ -152,3 +152,30 @@ def test_canonical_json_keeps_long_integers_and_is_a_fixed_point(spark):
     once = canonical(texts)
     assert once == ['{"a":"\\ud83d \\u00e9\\u001f/","a ":{"y":2,"z":1},"b":[%s]}' % ("9" * 60), None]
     assert canonical(once) == once
+
+
+def cleaned_text(text):
+    return cleaned_texts(F.array(F.struct(F.lit("ann").alias("created_by"), text.alias("text"))))[0]
+
+
+def test_unclosed_marks_are_stripped_as_by_backtracking(spark):
+    pages = jumbles(["![", "[", "]", "](", "(", ")", "<!--", "-->", "-", "{", "}", "\n", "a", "$1", "\\"], 20_000, 18)
+    assert apply_to(spark, markdown.plain_text, pages) == list(map(naive.plain_text, pages))
+    pieces = ["[code]", "<pre><code>", "[code]<pre><code>", "</code></pre>", "[/code]", "</code></pre> [/CODE]"]
+    comments = jumbles([*pieces, " ", "\n", "a", "_", "__", "\nFrom:", "reply from:"], 20_000)
+    assert apply_to(spark, cleaned_text, comments) == [naive.cleaned({"text": text}) for text in comments]
+
+
+@pytest.mark.parametrize(
+    ("clean", "heads", "repeated"),
+    [
+        (markdown.plain_text, ["-->}](", "!!!", "*"], ["![a](", "![a] ", "[", "[a](", "[](", "<!--", "{", " ", "\n"]),
+        (cleaned_text, [":[/", ":[/[code]<pre><code>a"], ["[code]<pre><code>", "</code></pre>", "_", " ", "__\n"]),
+    ],
+    ids=["pages", "comments"],
+)
+def test_a_quarter_million_unclosed_marks_take_linear_time(spark, clean, heads, repeated):
+    texts = [head + part * (250_000 // len(part)) + end for head in heads for part in repeated for end in ".)"]
+    start = time.monotonic()
+    assert None not in apply_to(spark, clean, texts)
+    assert time.monotonic() - start < len(texts)
