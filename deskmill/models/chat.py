@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import inspect
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence, Set
 from functools import partial
-from types import CodeType
+from pathlib import PurePath
+from types import CodeType, FunctionType, MethodType, ModuleType
 from typing import TypedDict
 
 import pyarrow as pa
@@ -24,6 +26,7 @@ from deskmill.workers import once_per_worker
 # The order of calls in a log.
 CALL_ORDER = ("replied_at", "reply_id")
 _REPLY = ("reply_id", "generated_text")
+_DESCRIBED_LEVELS = 12
 
 
 class Request(TypedDict):
@@ -44,6 +47,8 @@ class ChatModel(ABC):
 
     # False for a model whose answers don't depend on the request, which then needn't be built.
     reads_requests = True
+    # False for a model that has nothing more to say about a request that it left unanswered.
+    may_answer_later = True
 
     def fingerprint(self) -> str:
         """Tells this model from others. Saved results record it, and a run with another model refuses them."""
@@ -69,16 +74,37 @@ class ChatModel(ABC):
         return self
 
 
-def _describe(load: object) -> str:
-    """A loader by its name, the constants in its code and any plain values bound to it."""
-    if isinstance(load, partial):
-        return f"{_describe(load.func)}{[*map(_describe, (*load.args, *load.keywords.values()))]}"
-    if isinstance(load, CodeType):
-        digest = hashlib.sha256(repr([load.co_names, *map(_describe, load.co_consts)]).encode()).hexdigest()
-        return f"{load.co_qualname}-{digest[:8]}"
-    if hasattr(load, "__code__"):
-        return _describe(load.__code__)
-    return repr(load) if isinstance(load, str | int | float) else getattr(load, "__qualname__", type(load).__qualname__)
+def _describe(load: object, within: tuple[int, ...] = ()) -> str:
+    """A loader by its name, its code, and the values that are bound to it, that it closes over or that it holds."""
+    if isinstance(load, str | bytes | int | float | PurePath | None):
+        return repr(load)
+    name = getattr(load, "__qualname__", type(load).__qualname__)
+    if id(load) in within or len(within) > _DESCRIBED_LEVELS or not (parts := _parts_of(load)):
+        return name
+    described = [_describe(part, (*within, id(load))) for part in parts]
+    listed = sorted(described) if isinstance(load, Set | Mapping) else described
+    return f"{name}-{hashlib.sha256(repr(listed).encode()).hexdigest()[:16]}"
+
+
+def _parts_of(value: object) -> Collection[object]:
+    match value:
+        case partial():
+            return value.func, value.args, value.keywords
+        case MethodType():
+            return value.__func__, value.__self__
+        case FunctionType():
+            bound = inspect.getclosurevars(value)
+            settings = {name: text for name, text in bound.globals.items() if isinstance(text, str)}
+            return value.__code__, value.__defaults__, value.__kwdefaults__, bound.nonlocals, settings
+        case CodeType():
+            return value.co_names, value.co_consts
+        case Mapping():
+            return list(value.items())
+        case list() | tuple() | Set():
+            return value
+        case type() | ModuleType():
+            return ()
+    return list(getattr(value, "__dict__", {}).items())
 
 
 class BatchedModel(ChatModel):
@@ -123,7 +149,7 @@ class BatchedModel(ChatModel):
 class _ReplyTable(ChatModel):
     """Answers from a table with at most one reply for each source_path and stage."""
 
-    reads_requests = False
+    reads_requests = may_answer_later = False
 
     def __init__(self, replies: DataFrame) -> None:
         self._replies = replies.select("source_path", "stage", *_REPLY)
@@ -177,6 +203,37 @@ class RecordedModel(_ReplyTable):
         return [_ReplyTable(earliest.where(F.col("rank") == attempt)) for attempt in range(1, count + 1)]
 
 
+class GrowingLog(ChatModel):
+    """Replays a log that is still being written, as by a batch service: a missing or null reply may yet come."""
+
+    reads_requests = False
+
+    def __init__(self, replay: ChatModel) -> None:
+        self._replay = replay
+
+    def fingerprint(self) -> str:
+        return self._replay.fingerprint()
+
+    def answer(self, rows: DataFrame, stage: str, request: Column, where: Column | None = None) -> DataFrame:
+        return self._replay.answer(rows, stage, request, where).withColumn("replied", F.isnotnull("generated_text"))
+
+    def about(self, tickets: DataFrame) -> ChatModel:
+        return GrowingLog(self._replay.about(tickets))
+
+    def for_many_runs(self, *stages: str) -> ChatModel:
+        return GrowingLog(self._replay.for_many_runs(*stages))
+
+
+class OfflineModel(ChatModel):
+    """Answers nothing. A run with it takes in new records while the real model is down, and queues them."""
+
+    reads_requests = False
+
+    def answer(self, rows: DataFrame, stage: str, request: Column, where: Column | None = None) -> DataFrame:
+        reply_id, text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+        return rows.withColumns({"reply_id": reply_id, "generated_text": text, "replied": F.lit(False)})
+
+
 def latest_calls(calls: DataFrame) -> DataFrame:
     """Per source_path and stage, the latest reply and the number of ``calls``, from a log that has each call once.
 

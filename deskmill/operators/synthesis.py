@@ -2,7 +2,7 @@
 
 The stages only add columns, and rows that a stage must not ask about pass through it unasked. So a replayed run
 can be one straight plan. With a live model, each stage's results must be saved before anything else reads them, as
-``plans.synthesize`` and ``finish_gate`` do.
+``plans.synthesize``, ``plans.queue`` and ``finish_gate`` do.
 """
 
 from __future__ import annotations
@@ -79,6 +79,11 @@ def with_qa(
     return with_qa_fields(replies).drop("generated_text", "reply_id").withColumnRenamed("replied", "qa_replied")
 
 
+def unanswered(model: ChatModel, replied: str) -> Column:
+    """Whether to ask again later, given the column that tells of a reply. A finished log has nothing more to say."""
+    return ~F.col(replied) if model.may_answer_later else F.lit(False)
+
+
 @reusable
 def qa_failure() -> Column:
     """What is wrong with a record's Q&A: 'qa_missing', 'qa_unparsed', 'qa_blank', or null if nothing is."""

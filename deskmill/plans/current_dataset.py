@@ -10,20 +10,23 @@ from deskmill.models.chat import ChatModel
 from deskmill.models.prompts import GATE, QA
 from deskmill.operators.grounding import Documentation
 from deskmill.operators.keyed import newest_per_key
-from deskmill.operators.synthesis import finish_gate, outcome, with_gate, with_input_for, with_qa, with_redaction
+from deskmill.operators.synthesis import with_redaction
 from deskmill.operators.tickets import present, ticket_identity, with_only_fields
-from deskmill.schemas import ACCEPTED, ACCEPTED_COLUMNS, TICKET_BLOCKS
+from deskmill.plans.queue import ARRIVAL_ORDER, RequestQueue, RunReport
+from deskmill.schemas import ACCEPTED, ACCEPTED_COLUMNS
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.commits import KeyedTable
+from deskmill.sources.tables import read_parquet
 
-_ARRIVAL_ORDER = ("loaded_at", "record_id")
+_STORED = f"{ACCEPTED}, loaded_at timestamp, record_id bigint, status string"
 
 
 class CurrentDataset:
-    """A dataset keyed by sys_id, in which each ticket's newest record decides.
+    """A dataset keyed by sys_id, in which each ticket's newest record decides once the model has answered about it.
 
     If that record is accepted, its row replaces the stored one; otherwise the ticket is withdrawn. A withdrawn
-    ticket keeps its key and arrival time, so that an older record can't bring it back. Each merge is one commit.
+    ticket keeps its key and arrival time, so that an older record can't bring it back. A record without an answer
+    waits in the ``queue`` and changes no stored row. Each merge is one commit.
     """
 
     def __init__(
@@ -33,23 +36,25 @@ class CurrentDataset:
         settings: ModelSettings = DEFAULT_SETTINGS,
         docs: Documentation | None = None,
     ) -> None:
-        self._settings, self._docs = settings, docs
-        self._table = KeyedTable(spark, folder, f"{ACCEPTED}, loaded_at timestamp, record_id bigint", ["sys_id"])
+        self._table = KeyedTable(spark, folder, _STORED, ["sys_id"])
+        self.queue = RequestQueue(spark, f"{folder}/requests", self._publish, settings, docs)
 
     def exists(self) -> bool:
         return self._table.version() > 0
 
-    def merge(self, tickets: DataFrame, model: ChatModel) -> None:
-        """Run the model stages on the records that can still decide something, and merge what comes of them."""
-        model = model.about(tickets)
+    def merge(self, tickets: DataFrame, model: ChatModel) -> RunReport:
+        """Ask about the queue and the records that can still decide something, and merge what comes of them.
+
+        A newer record of a ticket displaces the one that is queued.
+        """
+        model = self.queue.narrowed(model, tickets)
         identified = with_only_fields(tickets).withColumn("sys_id", ticket_identity()).where("sys_id != ''")
-        fresh = self._table.newer_than_stored(newest_per_key(identified, ["sys_id"], _ARRIVAL_ORDER), _ARRIVAL_ORDER)
-        inputs = with_input_for(fresh, model, self._settings).drop(*TICKET_BLOCKS)
-        gated = finish_gate(with_gate(inputs, model, self._settings), model)
-        answered = with_qa(gated, model, self._settings, self._docs).withColumn("accepted", outcome() == "accepted")
-        rows = present(answered, *ACCEPTED_COLUMNS, *_ARRIVAL_ORDER, "accepted")
-        blanked = {name: F.when(F.col("accepted"), F.col(name)) for name in ACCEPTED_COLUMNS if name != "sys_id"}
-        self._table.upsert(with_redaction(rows.withColumns(blanked)))
+        fresh = self._table.newer_than_stored(newest_per_key(identified, ["sys_id"], ARRIVAL_ORDER), ARRIVAL_ORDER)
+        return self.queue.run(model, fresh, key="sys_id")
+
+    def drain(self, model: ChatModel) -> RunReport:
+        """Ask about the queued records alone. With none, nothing runs, and the last run's report is returned."""
+        return self.queue.run(model)
 
     def merge_by_week(self, tickets: DataFrame, model: ChatModel) -> None:
         """Catch up on a backlog with one merge per week of ``loaded_at``, oldest first."""
@@ -61,3 +66,28 @@ class CurrentDataset:
     def read(self) -> DataFrame:
         """The current dataset."""
         return self._table.read().where("qa_question IS NOT NULL").select(*ACCEPTED_COLUMNS)
+
+    def statuses(self) -> DataFrame:
+        """Each ticket seen so far: its newest ``record_id``, that record's ``status``, and what is published of it.
+
+        Later merges don't affect the result.
+        """
+        queued = self.queue.waiting().select("sys_id", F.struct("record_id", "status").alias("queued"))
+        return self._table.read().join(queued, "sys_id", "full").select(
+            "sys_id",
+            *(F.coalesce(f"queued.{name}", name).alias(name) for name in ("record_id", "status")),
+            F.col("source_path").alias("published_path"),
+            F.col("qa_question").alias("published_question"),
+        )
+
+    def _publish(self, decided: DataFrame, run: int) -> None:
+        accepted = F.col("status") == "accepted"
+        blanked = {name: F.when(accepted, F.col(name)) for name in ACCEPTED_COLUMNS if name != "sys_id"}
+        rows = present(decided, *ACCEPTED_COLUMNS, *ARRIVAL_ORDER, "status")
+        self._table.upsert(with_redaction(rows.withColumns(blanked)))
+
+
+def read_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a merged dataset, or of the accepted folder of a run or stream. The folder has to exist."""
+    merged = CurrentDataset(spark, folder)
+    return merged.read() if merged.exists() else read_parquet(spark, folder)

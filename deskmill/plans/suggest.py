@@ -16,7 +16,7 @@ from deskmill.operators.ordering import in_order, number_rows
 from deskmill.operators.retrieval import VectorIndex, ranked_hits
 from deskmill.operators.tickets import ticket_identity, with_ticket_blocks
 from deskmill.plans.convert import read_export
-from deskmill.plans.current_dataset import CurrentDataset
+from deskmill.plans.current_dataset import read_dataset
 from deskmill.session import cut_lineage
 from deskmill.sinks.outputs import check_outputs, refuse_nested, write_parquet
 from deskmill.sources.tables import read_parquet
@@ -77,9 +77,7 @@ def suggest_answers(
     """
     refuse_nested(spark, [dataset, export if isinstance(export, str) else None, output])
     check_outputs(spark, [f"{output}/suggestions"], overwrite)
-    merged = CurrentDataset(spark, dataset)
-    stored = merged.read() if merged.exists() else read_parquet(spark, dataset)
-    entries = store_entries(stored, encoder, f"{output}/entries")
+    entries = store_entries(read_dataset(spark, dataset), encoder, f"{output}/entries")
 
     files, is_bad = cut_lineage(_open_and_bad(read_export(spark, export))), F.col("is_bad")
     counts = F.count_if(~is_bad), F.count_if(is_bad), first_bad_paths(F.when(is_bad, F.col("source_path")))

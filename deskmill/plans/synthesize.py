@@ -12,10 +12,9 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.locations import Location
@@ -29,19 +28,21 @@ from deskmill.operators.synthesis import (
     accepted_rows,
     outcome,
     rejected_rows,
+    unanswered,
     with_gate,
     with_model_input,
     with_qa,
     with_redaction,
 )
 from deskmill.operators.tickets import ticket_digest, with_only_fields
+from deskmill.plans.basis import Basis
 from deskmill.schemas import FLAT_COLUMNS, QA_COLUMNS, TICKET_BLOCKS
 from deskmill.session import cut_lineage, scratch_folder
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.commits import CommitLog
 from deskmill.sinks.outputs import check_outputs, refuse_nested, write_parquet
 from deskmill.sources.shards import read_shard_lines
-from deskmill.sources.tables import literal_rows, read_parquet
+from deskmill.sources.tables import read_parquet
 
 LOG = logging.getLogger(__name__)
 
@@ -96,6 +97,7 @@ class SynthesisRun:
         self.state = state or scratch_folder(spark, "synthesis")
         self._spark, self._model, self._docs = spark, model, docs
         self._settings = ModelSettings.from_toml(settings) if isinstance(settings, str) else settings
+        self._basis = Basis(spark, model, self._settings, docs)
         self._gate_log, self._qa_log = (CommitLog(spark, f"{self.state}/{stage}") for stage in ("gate", "qa"))
 
     def run(
@@ -117,7 +119,7 @@ class SynthesisRun:
         tickets = source if isinstance(source, DataFrame) else read_tickets(self._spark, shards, recursive=recursive)
         tickets = tickets if limit is None else filter_first(tickets, limit, F.col("record_id"))
         self._check_state(tickets)
-        self._check_basis(self._qa_log, self._qa_basis)
+        self._check_basis(self._qa_log, self._basis.qa)
         LOG.info("Saving model results in %s.", self.state)
         self.gate(tickets, few=limit is not None)
         self.synthesize(few=limit is not None)
@@ -130,12 +132,12 @@ class SynthesisRun:
         def score(pending: DataFrame) -> DataFrame:
             model = self._model.about(pending) if few else self._model
             inputs = with_model_input(pending.select("*", ticket_digest()), self._settings).drop(*TICKET_BLOCKS)
-            gated = with_gate(inputs, model, self._settings).withColumn("unanswered", self._unanswered("gate_replied"))
+            gated = with_gate(inputs, model, self._settings).withColumn("unanswered", unanswered(model, "gate_replied"))
             reason = F.when(F.col("unanswered"), "unanswered").otherwise(F.col("quality_reason"))
             saved = (*_SAVED_BY_BOTH, "quality_raw", "ticket_context", "ticket_digest", "unanswered", digest)
             return gated.withColumn("quality_reason", reason).select(*saved)
 
-        self._complete(self._gate_log, self._gate_basis, with_only_fields(tickets), score)
+        self._complete(self._gate_log, self._basis.gate, with_only_fields(tickets), score)
 
     def synthesize(self, *, few: bool = False) -> None:
         """Have Q&A written for the kept tickets that have none saved, and save the results."""
@@ -144,10 +146,10 @@ class SynthesisRun:
         def write(pending: DataFrame) -> DataFrame:
             model = self._model.about(pending) if few else self._model
             answered = with_qa(pending, model, self._settings, self._docs)
-            unanswered = self._unanswered("qa_replied").alias("unanswered")
-            return answered.select(*_SAVED_BY_BOTH, *QA_COLUMNS, "qa_replied", "docs_chunks", unanswered, digest)
+            is_open = unanswered(model, "qa_replied").alias("unanswered")
+            return answered.select(*_SAVED_BY_BOTH, *QA_COLUMNS, "qa_replied", "docs_chunks", is_open, digest)
 
-        self._complete(self._qa_log, self._qa_basis, self.gate_results().where("quality_keep"), write)
+        self._complete(self._qa_log, self._basis.qa, self.gate_results().where("quality_keep"), write)
 
     def publish(self, outputs: Outputs) -> SynthesisReport:
         """Write the outputs from the saved results, each record once. An output that is current is left alone."""
@@ -192,22 +194,6 @@ class SynthesisRun:
                 "this input needs its own state folder."
             )
 
-    @cached_property
-    def _gate_basis(self) -> str:
-        """The prompt names the threshold, but scores stay comparable without it, so that regating can reuse them."""
-        return self._basis(gate_request(replace(self._settings, threshold=DEFAULT_SETTINGS.threshold)))
-
-    @cached_property
-    def _qa_basis(self) -> str:
-        grounding = (self._docs.fingerprint(), self._settings.top_k) if self._docs else ()
-        return self._basis(qa_request(self._settings), *grounding)
-
-    def _basis(self, request: Column, *more: object) -> str:
-        """Stands for all that a stage's results depend on, apart from the ticket."""
-        blank = literal_rows(self._spark, [("-", "-")], "ticket_context string, docs_context string")
-        parts = self._model.fingerprint(), blank.select(F.to_json(request)).first()[0], self._settings.context_max_chars
-        return hashlib.sha256(repr((*parts, *more)).encode()).hexdigest()
-
     def _check_basis(self, log: CommitLog, basis: str) -> None:
         if not log.numbers():
             return
@@ -218,10 +204,6 @@ class SynthesisRun:
                 "this run needs its own state folder."
             )
 
-    def _unanswered(self, replied: str) -> Column:
-        """Whether to ask again later. A log of calls that lacks a reply has nothing more to say."""
-        return ~F.col(replied) if self._model.reads_requests else F.lit(False)
-
     def _saved(self, log: CommitLog) -> DataFrame:
         """One saved row for each record: its answer, or else the note that it has none so far."""
         saved = log.read()

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from deskmill.models.chat import ChatModel
-from deskmill.models.prompts import GATE, QA, qa_request
+from deskmill.models.prompts import GATE, QA
 from deskmill.operators.grounding import Documentation
-from deskmill.operators.synthesis import accepted_rows, rejected_rows, with_gate, with_model_input, with_qa
+from deskmill.operators.synthesis import accepted_rows, rejected_rows
 from deskmill.operators.tickets import with_only_fields
+from deskmill.plans.basis import Basis
+from deskmill.plans.current_dataset import CurrentDataset
 from deskmill.plans.index import DocsIndex
-from deskmill.schemas import FLAT_COLUMNS, GATE_COLUMNS, RESULT_COLUMNS
+from deskmill.plans.queue import RequestQueue
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.commits import CommitLog
 from deskmill.streaming.runner import StreamRun
 
 
+def appending_queue(
+    spark: SparkSession, output: str, settings: ModelSettings = DEFAULT_SETTINGS, docs: Documentation | None = None
+) -> RequestQueue:
+    """The queue under ``output`` whose runs each append one commit to accepted and rejected there."""
+
+    def publish(decided: DataFrame, number: int) -> None:
+        for name, rows in (("accepted", accepted_rows), ("rejected", rejected_rows)):
+            CommitLog(spark, f"{output}/{name}").append(rows(decided), number)
+
+    return RequestQueue(spark, output, publish, settings, docs)
+
+
 def synthesize_arrivals(
     tickets: DataFrame,
     model: ChatModel,
@@ -28,28 +41,31 @@ def synthesize_arrivals(
 ) -> StreamingQuery:
     """Gate, ground and synthesize arriving tickets, appending to accepted and rejected under ``output``.
 
-    A batch's scores are saved under gate, and then all its records with their Q&A under results. The outputs are
-    made from there, so a batch that is repeated after a restart goes on from the last stage that it finished.
+    A batch that is repeated after a restart goes on from the last stage that it finished. A record without an answer
+    is in neither output: it is queued, and asked about again at every start and with every batch. A restart with
+    another model, prompt or threshold is refused, but the documentation may change.
     """
-    verdicts, results, accepted, rejected = logs = [
-        CommitLog(tickets.sparkSession, f"{output}/{name}") for name in ("gate", "results", "accepted", "rejected")
-    ]
+    spark = tickets.sparkSession
+    queue = appending_queue(spark, output, settings, docs)
+    run.check_owns(spark, queue.logs)
+    Basis(spark, model, settings, None).claim(output, has_results=any(log.numbers() for log in queue.logs))
     model = model.for_many_runs(GATE, QA)
-    kept_context = F.when(F.col("quality_keep"), F.col("ticket_context")).alias("ticket_context")
-    digest = F.when(F.col("quality_keep"), F.xxhash64(qa_request(settings))).alias("request_digest")
+    queue.run(model)
 
     def write(batch: DataFrame, number: int) -> None:
-        if number not in verdicts.numbers():
-            scored = with_gate(with_model_input(batch, settings), model.about(batch), settings)
-            verdicts.append(scored.select("record_id", *FLAT_COLUMNS, *GATE_COLUMNS, kept_context), number)
-        gated = verdicts.read([number])
-        if number not in results.numbers():
-            answered = with_qa(gated, model.about(gated.where("quality_keep")), settings, docs)
-            results.append(answered.select("record_id", *RESULT_COLUMNS, "docs_chunks", digest), number)
-        accepted.append(accepted_rows(results.read([number])), number)
-        rejected.append(rejected_rows(gated), number)
-
-    return run.start(with_only_fields(tickets), write, logs=logs)
+        queue.run(queue.narrowed(model, batch), batch, batch=number)
+
+    return run.start(with_only_fields(tickets), write)
+
+
+def merge_arrivals(tickets: DataFrame, model: ChatModel, dataset: CurrentDataset, run: StreamRun) -> StreamingQuery:
+    """Merge arriving tickets into a dataset, sharing its queue with batch merges.
+
+    The dataset itself knows which records it has seen, so a repeated batch changes nothing.
+    """
+    model = model.for_many_runs(GATE, QA)
+    dataset.drain(model)
+    return run.start(with_only_fields(tickets), lambda batch, _: dataset.merge(batch, model))
 
 
 def index_arrivals(changes: DataFrame, index: DocsIndex, run: StreamRun) -> StreamingQuery:

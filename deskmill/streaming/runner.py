@@ -37,6 +37,11 @@ class StreamRun:
         """Mirror a streaming aggregate in a stored table, writing only the groups that a batch changes."""
         return self.start(aggregate, lambda batch, _: table.upsert(batch), mode="update")
 
+    def check_owns(self, spark: SparkSession, logs: Sequence[CommitLog]) -> None:
+        """Fail if the checkpoint is new although the ``logs`` hold commits, whose batches it would take for its own."""
+        if not Location(spark, self.checkpoint).names() and any(log.numbers() for log in logs):
+            raise FileExistsError(f"The outputs were written with another checkpoint than {self.checkpoint}.")
+
     def start(
         self,
         stream: DataFrame,
@@ -47,12 +52,10 @@ class StreamRun:
     ) -> StreamingQuery:
         """Call ``write`` with each batch and its number. After a restart, the last batch may come again.
 
-        ``logs`` are the outputs that ``write`` commits to under the batch's number. A new checkpoint counts from
-        0 again and would take their old commits for its own, so it needs them empty.
+        ``logs`` are the outputs that ``write`` commits to under the batch's number; see ``check_owns``.
         """
         spark = prepare(stream.sparkSession)
-        if not Location(spark, self.checkpoint).names() and any(log.numbers() for log in logs):
-            raise FileExistsError(f"The outputs were written with another checkpoint than {self.checkpoint}.")
+        self.check_owns(spark, logs)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**trigger)
         # State never expires here, so it belongs on disk, with only its changes uploaded after each batch.

@@ -15,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from deskmill.models.backends import ChatEndpoint, live_model, load_engine
+from deskmill.models.chat import BatchedModel
 from deskmill.models.encoders import load_onnx, load_sentence_transformer
 from deskmill.models.prompts import GATE_SCHEMA
 from deskmill.queries.desk import SETTINGS_KEY
@@ -271,3 +272,18 @@ def test_the_configured_encoder_embeds_chunks_and_titles(spark, made_up_tables,
     assert {row["encoder"] for row in rows.values()} == {onnx_file}
     assert rows[str(record_id)]["embedding"] == pytest.approx([0, 0.5**0.5, 0.5**0.5])
     assert np.dot(rows["a/z.md#0"]["embedding"], rows[str(record_id)]["embedding"]) > 0.99
+
+
+def test_loaders_that_differ_only_in_their_values_have_different_fingerprints():
+    class Client:
+        def __init__(self, name):
+            self.options, self.owner = {"model": [name]}, self
+
+        def __call__(self):
+            return self
+
+    def loaders(name):
+        return lambda: Client(name), lambda given=name: given, Client(name), Client(name).__call__
+
+    small, again, large = ([BatchedModel(load).fingerprint() for load in loaders(name)] for name in ("s", "s", "l"))
+    assert small == again and len({*small, *large}) == 8
