@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +15,21 @@ _QUOTED_CHARS = 1000
 _SEPARATOR = "\n\n---\n\n"
 
 
+def quoted_columns() -> tuple[Column, Column]:
+    """What a prompt quotes of a chunk: its ``heading`` and ``quote``."""
+    heading = full_heading(F.col("page_title"), F.col("section_heading"))
+    return heading.alias("heading"), F.substring("text", 1, _QUOTED_CHARS).alias("quote")
+
+
 class Documentation:
-    """Embedded chunks together with the encoder that embedded them, which titles have to share."""
+    """Embedded chunks together with the encoder that embedded them, which titles have to share.
 
-    def __init__(self, chunks: DataFrame, encoder: Encoder) -> None:
-        self.chunks, self.encoder = chunks, encoder
+    The hits of the search ``index`` carry what a prompt quotes. It is made from the chunks unless a saved one is given.
+    """
 
-    @cached_property
-    def index(self) -> VectorIndex:
-        """The search index, whose hits carry what a prompt quotes."""
-        heading = full_heading(F.col("page_title"), F.col("section_heading")).alias("heading")
-        quote = F.substring("text", 1, _QUOTED_CHARS).alias("quote")
-        return VectorIndex(self.chunks.select("chunk_id", "embedding", heading, quote))
+    def __init__(self, chunks: DataFrame, encoder: Encoder, index: VectorIndex | None = None) -> None:
+        self.chunks, self.encoder = chunks, encoder
+        self.index = index or VectorIndex(chunks.select("chunk_id", "embedding", *quoted_columns()))
 
     def fingerprint(self) -> str:
         """Changes whenever the encoder or anything that a prompt could quote does."""

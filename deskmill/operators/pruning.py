@@ -7,10 +7,12 @@ k-th best score sets a floor. By the triangle inequality, it then needs only the
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.functions.nearest import SAMPLE_PER_CENTRE, best_possible, nearest_cells, rough_centres
@@ -22,43 +24,41 @@ from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage
 
 # Smaller cells prune more. Where nothing can be pruned, a query is copied this many times for each tile of vectors.
 _CELLS_PER_TILE = 2
+# The radius of a cell without vectors.
+_UNUSED = -1.0
 
 
-class CellIndex:
-    """Vectors (chunk_id, embedding) in cells. Only a sample of bounded size and each cell's radius are collected."""
+def cells_needed(vector_bytes: int, tile_bytes: int) -> int:
+    """Into how many cells an index of this size is cut."""
+    return math.ceil(_CELLS_PER_TILE * vector_bytes / tile_bytes) if vector_bytes > tile_bytes else 1
 
-    def __init__(self, vectors: DataFrame, tile_bytes: int) -> None:
-        self._tile_bytes, vectors = tile_bytes, cut_lineage(vectors)
-        count, width = vectors.agg(F.count("*"), F.max(F.size("embedding")) * 4).first()
-        self._cell_count = 1
-        if count * width <= tile_bytes:
-            self._vectors = vectors.withColumn("cell", F.lit(0))
-            return
-        wanted = math.ceil(_CELLS_PER_TILE * count * width / tile_bytes)
-        sample = draw(vectors, min(SAMPLE_PER_CENTRE * wanted, MAX_BROADCAST_BYTES // width), count, "chunk_id")
-        centres = rough_centres(unit_rows(to_matrix(sample.toArrow()["embedding"].combine_chunks())), wanted)
-        self._cell_count, self._centres = len(centres), vectors.sparkSession.sparkContext.broadcast(centres)
-        self._vectors = cut_lineage(self._placed(vectors))
-        extents = self._vectors.groupBy("cell").agg(F.max("angle"), F.max("length")).toArrow()
-        self._used, self._radii, lengths = (column.to_numpy() for column in extents.columns)
-        self._longest = float(lengths.max())
 
-    def search(self, queries: DataFrame, top_k: int) -> DataFrame:
-        """The best vectors of all for each query (query_key, embedding), as query_key, chunk_id, score and rank."""
-        if self._cell_count == 1:
-            return self._visit(queries.withColumn("cell", F.lit(0)), top_k)
-        at_home = cut_lineage(self._placed(queries).select("query_key", "embedding", "cell"))
-        first = cut_lineage(self._visit(at_home, top_k))
-        floors = first.where(F.col("rank") == top_k).select("query_key", F.col("score").alias("floor"))
-        away = at_home.join(floors, "query_key", "left").withColumn("cell", F.explode_outer(self._promising_cells()))
-        second = self._visit(away.where("cell IS NOT NULL"), top_k)
-        return top_per_key(first.unionByName(second), ["query_key"], [F.desc("score"), "chunk_id"], top_k)
+@dataclass(frozen=True)
+class Cells:
+    """The ``centres``, the widest angle between each and its vectors, and the length of the ``longest`` vector."""
 
-    def _visit(self, visits: DataFrame, top_k: int) -> DataFrame:
-        return search_in_tiles(visits, self._vectors, top_k, self._cell_count, self._tile_bytes)
+    centres: np.ndarray
+    radii: np.ndarray
+    longest: float = 0.0
+
+    @classmethod
+    def fit(cls, vectors: DataFrame, count: int, width: int, wanted: int) -> Cells:
+        """Empty cells for ``count`` vectors of ``width`` bytes. Only a sample of bounded size is collected.
+
+        A single cell needs no centre.
+        """
+        centres = np.zeros((1, 0), np.float32)
+        if min(count, wanted) > 1:
+            size = min(SAMPLE_PER_CENTRE * wanted, MAX_BROADCAST_BYTES // width)
+            sample = draw(vectors.select("chunk_id", "embedding"), size, count, "chunk_id").toArrow()
+            centres = rough_centres(unit_rows(to_matrix(sample["embedding"].combine_chunks())), wanted)
+        return cls(centres, np.full(len(centres), _UNUSED, np.float32))
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        centres = self._centres
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the nearest ``cell`` to each ``embedding``, its ``angle`` to that centre, and its ``length``."""
+        if len(self.centres) == 1:
+            return rows.withColumns({"cell": F.lit(0), "angle": F.lit(0.0), "length": F.lit(0.0)})
+        centres = rows.sparkSession.sparkContext.broadcast(self.centres)
 
         @F.arrow_udf("cell int, angle float, length float")
         def place(embeddings: pa.Array) -> pa.Array:
@@ -68,18 +68,61 @@ class CellIndex:
 
         return rows.withColumn("place", place("embedding")).select(*rows.columns, "place.*")
 
-    def _promising_cells(self) -> Column:
-        """The cells other than a query's own that may hold a score as high as its ``floor``; all if it has none."""
-        centres, used, radii, longest = self._centres, self._used, self._radii, self._longest
+    def covering(self, placed: DataFrame) -> Cells:
+        """These cells, widened to hold the ``placed`` vectors as well."""
+        extents = placed.groupBy("cell").agg(F.max("angle"), F.max("length")).toArrow()
+        (used, angles, lengths), radii = (column.to_numpy() for column in extents.columns), self.radii.copy()
+        radii[used] = np.maximum(radii[used], angles)
+        return Cells(self.centres, radii, float(lengths.max(initial=self.longest)))
+
+    def promising(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every other ``cell`` that may hold a score as high as its ``floor``, if it has one."""
+        used, longest = np.flatnonzero(self.radii != _UNUSED).astype(np.int32), self.longest
+        shared = queries.sparkSession.sparkContext.broadcast((used, self.centres[used], self.radii[used]))
 
         @F.arrow_udf("array<int>")
         def promising(embeddings: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
-            queries, homes, floors = to_matrix(embeddings), homes.to_numpy(), floors.fill_null(-math.inf).to_numpy()
-            lists = []
-            for strip in strips(len(queries), len(used)):
-                reach = best_possible(queries[strip], centres.value[used], radii, longest)
-                wanted = (reach >= floors[strip, None]) & (used != homes[strip, None])
-                lists.append(to_lists(pa.array(used[np.nonzero(wanted)[1]]), wanted.sum(axis=1)))
+            points, homes, floors = to_matrix(embeddings), homes.to_numpy(), floors.fill_null(-math.inf).to_numpy()
+            (cells, centres, radii), lists = shared.value, []
+            for strip in strips(len(points), len(cells)):
+                reach = best_possible(points[strip], centres, radii, longest)
+                wanted = (reach >= floors[strip, None]) & (cells != homes[strip, None])
+                lists.append(to_lists(pa.array(cells[np.nonzero(wanted)[1]]), wanted.sum(axis=1)))
             return pa.concat_arrays(lists)
 
-        return promising("embedding", "cell", "floor")
+        visits = queries.withColumn("cell", F.explode_outer(promising("embedding", "cell", "floor")))
+        return visits.where("cell IS NOT NULL")
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Vectors in ``cells``. For some visits, ``members`` gives (chunk_id, embedding, cell) of at least their cells."""
+
+    cells: Cells
+    members: Callable[[DataFrame], DataFrame]
+    tile_bytes: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, tile_bytes: int) -> CellIndex:
+        """Cluster vectors (chunk_id, embedding) for this session only."""
+        vectors = cut_lineage(vectors)
+        count, width = vectors.agg(F.count("*"), F.max(F.size("embedding")) * 4).first()
+        cells = Cells.fit(vectors, count, width, cells_needed(count * width, tile_bytes))
+        placed = cells.place(vectors)
+        if len(cells.centres) > 1:
+            placed = cut_lineage(placed)
+            cells = cells.covering(placed)
+        return cls(cells, lambda visits: placed, tile_bytes)
+
+    def search(self, queries: DataFrame, top_k: int) -> DataFrame:
+        """The best vectors of all for each query (query_key, embedding), as query_key, chunk_id, score and rank."""
+        at_home = cut_lineage(self.cells.place(queries).select("query_key", "embedding", "cell"))
+        if len(self.cells.centres) == 1:
+            return self._visit(at_home, top_k)
+        first = cut_lineage(self._visit(at_home, top_k))
+        floors = first.where(F.col("rank") == top_k).select("query_key", F.col("score").alias("floor"))
+        second = self._visit(cut_lineage(self.cells.promising(at_home.join(floors, "query_key", "left"))), top_k)
+        return top_per_key(first.unionByName(second), ["query_key"], [F.desc("score"), "chunk_id"], top_k)
+
+    def _visit(self, visits: DataFrame, top_k: int) -> DataFrame:
+        return search_in_tiles(visits, self.members(visits), top_k, len(self.cells.centres), self.tile_bytes)

@@ -43,6 +43,12 @@ def _embedding_key() -> Column:
     return F.concat_ws("-", F.hex(F.xxhash64("embedding")), F.hex(F.xxhash64(F.lit(1), "embedding")))
 
 
+def entry_bytes(chunks: DataFrame) -> Column:
+    """What a row of ``chunks`` takes in a broadcast index."""
+    carried = [F.col(name).cast("string") for name in chunks.columns if name != "embedding"]
+    return F.size("embedding") * 4 + F.octet_length(F.concat_ws("", *carried)) + 8 * len(carried)
+
+
 def ranked_hits(found: DataFrame, *columns: str) -> DataFrame:
     """One row per hit: the chosen columns, ``rank`` from 1, and the fields of the hit."""
     # A plain explode would get a filter on the list's size, for which the search would run a second time.
@@ -61,7 +67,7 @@ class VectorIndex:
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
         tile_bytes: int = TILE_BYTES,
     ) -> None:
-        self._chunks, self._centres = chunks.where("embedding IS NOT NULL"), centres
+        self._given, self._centres = chunks, centres
         self._max_broadcast_bytes, self._tile_bytes = max_broadcast_bytes, tile_bytes
         self._carried = {name: kind for name, kind in chunks.dtypes if name != "embedding"}
         fields = "".join(f"{name}: {kind}, " for name, kind in self._carried.items())
@@ -69,10 +75,13 @@ class VectorIndex:
         self._broadcasts: dict[int, Broadcast] = {}
         self._cells: dict[int, CellIndex] = {}
 
+    @cached_property
+    def _chunks(self) -> DataFrame:
+        return self._given.where("embedding IS NOT NULL")
+
     @cached_property
     def _facts(self) -> Row:
-        carried = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in self._carried)))
-        size = F.sum(F.size("embedding") * 4 + carried + 8 * len(self._carried))
+        size = F.sum(entry_bytes(self._chunks))
         return self._chunks.agg(size.alias("size"), F.bit_xor(F.xxhash64("*")).alias("digest")).first()
 
     @property
@@ -126,18 +135,25 @@ class VectorIndex:
 
         return search_index("embedding")
 
+    def _useful_vectors(self, top_k: int) -> DataFrame:
+        """Among copies of a vector only the lowest ids can ever be returned."""
+        vectors = self._chunks.select("chunk_id", "embedding")
+        return top_per_key(vectors, ["embedding"], ["chunk_id"], top_k).drop("rank")
+
+    def _exact_search(self, queries: DataFrame, top_k: int) -> tuple[DataFrame, DataFrame]:
+        """Each query's best chunk ids, and chunks among which those are."""
+        if top_k not in self._cells:
+            self._cells[top_k] = CellIndex.of(self._useful_vectors(top_k), self._tile_bytes)
+        return self._cells[top_k].search(queries, top_k), self._chunks
+
     def _search_in_tiles(self, queries: DataFrame, top_k: int, probes: int | None) -> DataFrame:
-        # Among copies of a vector only the lowest ids can ever be returned.
-        vectors = top_per_key(self._chunks.select("chunk_id", "embedding"), ["embedding"], ["chunk_id"], top_k)
         if probes:
-            visits = _in_nearest_cells(queries, self._centres, probes)
-            stored = cut_lineage(_in_nearest_cells(vectors, self._centres, 1))
-            best = search_in_tiles(visits, stored, top_k, len(self._centres), self._tile_bytes)
+            visits = cut_lineage(_in_nearest_cells(queries, self._centres, probes))
+            stored = cut_lineage(_in_nearest_cells(self._useful_vectors(top_k), self._centres, 1))
+            best, chunks = search_in_tiles(visits, stored, top_k, len(self._centres), self._tile_bytes), self._chunks
         else:
-            if top_k not in self._cells:
-                self._cells[top_k] = CellIndex(vectors.drop("rank"), self._tile_bytes)
-            best = self._cells[top_k].search(queries, top_k)
+            best, chunks = self._exact_search(queries, top_k)
         if len(self._carried) > 1:
-            best = best.join(self._chunks.drop("embedding"), "chunk_id")
+            best = best.join(chunks.select(*self._carried), "chunk_id")
         ranked = F.sort_array(F.collect_list(F.struct("rank", F.struct(*self._carried, "score").alias("hit"))))
         return best.groupBy("query_key").agg(ranked["hit"].alias("hits"))

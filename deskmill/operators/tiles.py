@@ -36,9 +36,8 @@ def search_in_tiles(queries: DataFrame, vectors: DataFrame, top_k: int, cell_cou
     """Each query's best vectors among the cells that it visits, as query_key, chunk_id, score and rank.
 
     ``queries`` has a row (query_key, embedding, cell) for every visit, and ``vectors`` is (chunk_id, embedding, cell).
-    The vectors are read twice, so they should be stored.
+    Both are read twice, so they should be stored.
     """
-    queries = cut_lineage(queries)
     slots = queries.sparkSession.sparkContext.defaultParallelism
     grid = cut_lineage(_grid(queries, vectors, tile_bytes, slots / cell_count))
     tile_count = grid.agg(F.sum(F.col("query_blocks") * F.col("vector_blocks"))).first()[0] or 1
@@ -66,6 +65,6 @@ def search_in_tiles(queries: DataFrame, vectors: DataFrame, top_k: int, cell_cou
     candidates = (
         by_tile(queries, "query_key", "query_block", "vector_block")
         .cogroup(by_tile(vectors, "chunk_id", "vector_block", "query_block"))
-        .applyInArrow(search_tile, "query_key string, chunk_id bigint, score double")
+        .applyInArrow(search_tile, f"query_key string, chunk_id {dict(vectors.dtypes)['chunk_id']}, score double")
     )
     return top_per_key(candidates, ["query_key"], [F.desc("score"), "chunk_id"], top_k)

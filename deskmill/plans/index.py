@@ -15,6 +15,8 @@ from deskmill.operators.grounding import Documentation
 from deskmill.operators.keyed import newest_per_key
 from deskmill.operators.ordering import Numbered, in_order, number_rows
 from deskmill.operators.pages import DEFAULT_CHUNKING, PAGE_SUFFIX, Chunking, chunk_pages, is_page
+from deskmill.operators.tiles import TILE_BYTES
+from deskmill.plans.saved_cells import SavedCells, SavedIndex, search_entries
 from deskmill.schemas import CHUNK_COLUMNS, TABLES
 from deskmill.session import cut_lineage
 from deskmill.sinks.commits import KeyedTable
@@ -52,13 +54,17 @@ def embed_pages(pages: DataFrame, encoder: Encoder, chunking: Chunking = DEFAULT
 
 
 class DocsIndex:
-    """The stored index. Every write is one commit, so a stopped job leaves the earlier index readable."""
+    """The stored index. Every write is one commit, so a stopped job leaves the earlier index readable.
+
+    Once its search structure is saved, which a build does by itself for a large index, every write keeps that current.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, encoder: Encoder, chunking: Chunking = DEFAULT_CHUNKING
     ) -> None:
-        self._spark, self._folder, self._encoder, self._chunking = spark, folder, encoder, chunking
+        self._spark, self._folder, self.encoder, self._chunking = spark, folder, encoder, chunking
         self._table = KeyedTable(spark, folder, _STORED, ["path"])
+        self._cells = SavedCells(spark, f"{folder}/cells")
         self._encoder_checked = False
 
     def exists(self) -> bool:
@@ -68,13 +74,15 @@ class DocsIndex:
         """Index a whole documentation tree. Fails, and changes nothing, if it yields no chunk."""
         refuse_existing(self._spark, [self._folder], overwrite)
         pages = read_pages(self._spark, docs)
-        chunks, count = embed_pages(pages, self._encoder, self._chunking)
+        chunks, count = embed_pages(pages, self.encoder, self._chunking)
         if not count:
             raise ValueError("The documentation yields no chunk; check its root folder.")
-        self._table.replace_all(chunks.withColumn("encoder", F.lit(self._encoder.fingerprint())))
+        self._table.replace_all(chunks.withColumn("encoder", F.lit(self.encoder.fingerprint())))
         self._encoder_checked = True
         sizes = chunks.where("embedding IS NOT NULL").select(F.size("embedding")).first()
         report = IndexReport(pages.count(), count, sizes[0] if sizes else 0)
+        if self._cells.edition() or 4 * report.chunks * report.dimension > TILE_BYTES:
+            self._save_cells()
         LOG.info("Built the documentation index: %s", report)
         return report
 
@@ -88,8 +96,31 @@ class DocsIndex:
         fresh = self._table.newer_than_stored(newest_per_key(changes, ["path"], _CHANGE_ORDER), _CHANGE_ORDER, changes)
         pages = fresh.withColumn("content", F.when(~F.col("is_deleted") & is_page(), F.col("content")))
         chunks = chunk_pages(pages, self._chunking, keep_empty=True).select(*CHUNK_COLUMNS, *_CHANGE_ORDER)
-        embedded = self._encoder.with_embedding(chunks, F.col("text"))
-        self._table.upsert(embedded.withColumn("encoder", F.lit(self._encoder.fingerprint())))
+        embedded = self.encoder.with_embedding(chunks, F.col("text"))
+        self._table.upsert(embedded.withColumn("encoder", F.lit(self.encoder.fingerprint())))
+        if self._cells.edition():
+            self._save_cells()
+
+    def prepare_search(self, cell_count: int | None = None, **limits: int) -> SavedIndex:
+        """Save the search structure unless it is current, and load it. ``limits`` are those of ``VectorIndex``.
+
+        Changed pages go into the cells that exist. Centres are fitted, ``cell_count`` of them, only at first and after
+        the index has been written anew, by a build or because its changes have added up.
+        """
+        self._check_encoder()
+        self._save_cells(cell_count)
+        return self.saved_search(**limits)
+
+    def saved_search(self, **limits: int) -> SavedIndex | None:
+        """The saved search structure, or None if there is none for the current chunks. Nothing is written."""
+        self._check_encoder()
+        edition = self._cells.edition()
+        is_current = edition and edition.version == self._table.version()
+        return SavedIndex(self._cells, edition, **limits) if is_current else None
+
+    def changed_since(self, version: int) -> DataFrame | None:
+        """The rows of the pages changed after a version, at least one each; None if the index was written anew."""
+        return self._table.changed_since(version)
 
     def stored_chunks(self) -> DataFrame:
         """The current chunks as stored. Those of changed pages have a ``change_id`` instead of a ``chunk_id``."""
@@ -103,9 +134,20 @@ class DocsIndex:
             chunks = number_rows(in_order(chunks, path_order("path"), "position"), "chunk_id").rows
         return chunks.select("chunk_id", *CHUNK_COLUMNS, "embedding")
 
+    def _save_cells(self, cell_count: int | None = None) -> None:
+        version, edition = self._table.version(), self._cells.edition()
+        if not version:
+            raise FileNotFoundError(f"{self._folder} holds no index.")
+        if edition and edition.version == version:
+            return
+        if edition and (changes := self.changed_since(edition.base)) is not None:
+            self._cells.amend(version, changes.select("path").distinct(), search_entries(changes))
+        else:
+            self._cells.fit(version, search_entries(self.stored_chunks()), cell_count)
+
     def _check_encoder(self) -> None:
         stored = None if self._encoder_checked else self._table.read().select("encoder").first()
-        if stored and stored.encoder != (given := self._encoder.fingerprint()):
+        if stored and stored.encoder != (given := self.encoder.fingerprint()):
             raise ValueError(f"{self._folder} was built with the encoder {stored.encoder}, not with {given}.")
         self._encoder_checked = True
 
@@ -119,5 +161,7 @@ def load_documentation(spark: SparkSession, path: str | None, encoder: Encoder)
         LOG.warning("No documentation index%s; Q&A is written without documentation.", f" at {path}" if path else "")
         return None
     index = DocsIndex(spark, path, encoder)
-    chunks = index.chunks() if index.exists() else read_parquet(spark, path, TABLES["handbook_chunks"])
-    return Documentation(chunks, encoder)
+    if not index.exists():
+        return Documentation(read_parquet(spark, path, TABLES["handbook_chunks"]), encoder)
+    saved = index.saved_search()
+    return Documentation(index.stored_chunks() if saved else index.chunks(), encoder, saved)

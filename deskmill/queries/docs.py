@@ -10,8 +10,9 @@ from deskmill.learning.cells import cluster_index, with_approximate_hits
 from deskmill.operators.grounding import with_docs_context, with_title_hits
 from deskmill.operators.pages import chunk_pages, with_page_facts
 from deskmill.operators.retrieval import VectorIndex, ranked_hits
-from deskmill.operators.tiles import TILE_BYTES
 from deskmill.operators.synthesis import outcome
+from deskmill.operators.tiles import TILE_BYTES
+from deskmill.plans.groundings import Groundings
 from deskmill.queries.desk import Desk
 from deskmill.reports.docs import chunk_usage, coverage_gaps, stale_groundings
 from deskmill.schemas import CHUNK_COLUMNS
@@ -115,3 +116,17 @@ def stale_doc_groundings(spark: SparkSession, tables: str) -> DataFrame:
     index.refresh(desk.table("doc_changes"))
     accepted = desk.answered.where(outcome() == "accepted")
     return stale_groundings(accepted, before, index.stored_chunks(), desk.encoder, desk.settings.top_k)
+
+
+def reground_tickets(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the searchable index and each ticket's groundings, apply doc_changes, and bring the groundings up to date.
+
+    ``previous_rank`` tells the groundings that a ticket had before from those that are new to it.
+    """
+    desk = Desk(spark, tables)
+    index = desk.stored_index()
+    groundings = Groundings(spark, desk.scratch("groundings"), index, desk.settings.top_k)
+    groundings.add(desk.titles)
+    index.refresh(desk.table("doc_changes"))
+    groundings.update()
+    return groundings.read()

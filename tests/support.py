@@ -6,6 +6,7 @@ import json
 import math
 import re
 import uuid
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Context, Decimal
 
@@ -150,3 +151,18 @@ def assert_same_rows(actual, expected):
         assert list(left) == list(right)
         differing = {name: (left[name], right[name]) for name in left if not _close(left[name], right[name])}
         assert not differing, f"in row {str(left)[:200]}"
+
+
+@contextmanager
+def parquet_rows_read(spark):
+    """Gives a list that afterwards holds how many rows the stages of the block read from files."""
+    context, group, total = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    total.append(sum(store.lastStageAttempt(stage).inputRecords() for stage in stages))
