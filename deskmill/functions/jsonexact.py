@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import re
 import sys
+import uuid
 from collections.abc import Collection, Iterator
+from contextlib import suppress
 
 from pyspark.sql.variant_utils import VariantBuilder
 
@@ -14,9 +16,11 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"?'
 _STRING_OR_MARK = re.compile(_STRING + "|[][{},]", re.DOTALL)
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 _SPACE = " \t\r\n"
+_COLON = re.compile(f"[{_SPACE}]*+:")
 # A variant holds no more bytes, and no more digits in a number.
 _MAX_VARIANT_BYTES, _MAX_DIGITS = 128 << 20, 38
-_LEVELS_AT_ONCE = 200
+# As deep as Spark's own parser goes, so that whatever a small text can hold looks the same in a large one.
+_LEVELS_AT_ONCE = 1000
 
 
 class _LargeVariantBuilder(VariantBuilder):
@@ -30,14 +34,13 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON.")
 
 
-def _number(text: str) -> int | float | str:
-    """A number that a variant can hold, or else its text."""
-    value = json.loads(text) if len(text) <= _MAX_DIGITS else text
-    return text if value in (float("inf"), float("-inf")) else value
+def _number(text: str) -> int | float:
+    """Like Spark's parser, this takes a number with too many digits for a variant as a double, so it stays a number."""
+    return int(text) if len(text.lstrip("-")) <= _MAX_DIGITS else float(text)
 
 
 def _load(text: str) -> object:
-    return json.loads(text, parse_int=_number, parse_float=_number, parse_constant=_refuse)
+    return json.loads(text, parse_int=_number, parse_constant=_refuse)
 
 
 def _marks(text: str) -> Iterator[tuple[str, int, int]]:
@@ -50,36 +53,61 @@ def _marks(text: str) -> Iterator[tuple[str, int, int]]:
             depth -= mark in "]}"
 
 
-def _load_at_any_depth(text: str) -> object:
-    """Parse layer by layer, without deep recursion. A value below the first layer is checked and kept as its text."""
-    layers, starts, done = [[]], [], 0
-    for mark, place, depth in _marks(text):
+def _layers(text: str, token: str) -> tuple[list[str], dict[str, slice]]:
+    """A text cut into layers that need no deep recursion, the outermost last, and where each inner one stood.
+
+    In its parent, a layer is replaced by the string of ``token`` and its number. Layers that aren't closed, or that
+    stand where only a string may, raise ValueError.
+    """
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 5 * _LEVELS_AT_ONCE))
+    finished, places, unfinished, starts, done = [], {}, [[]], [], 0
+    for mark, place, depth in _marks(text) if text.count("[") + text.count("{") > _LEVELS_AT_ONCE else ():
         if mark == "," or depth <= 1 or depth % _LEVELS_AT_ONCE != 1:
             continue
         if mark in "[{":
-            layers[-1].append(text[done:place])
-            layers.append([])
+            unfinished[-1].append(text[done:place])
+            unfinished.append([])
             starts.append(done := place)
         else:
-            _load("null".join([*layers.pop(), text[done : place + 1]]))
-            start, done = starts.pop(), place + 1
-            if not starts:
-                layers[0].append(json.dumps(text[start:done]))
+            name = f'"{token}{len(finished)}"'
+            finished.append("".join([*unfinished.pop(), text[done : (done := place + 1)]]))
+            places[name] = slice(starts.pop(), done)
+            unfinished[-1].append(name)
+            if _COLON.match(text, done):
+                raise ValueError("Only a string can be a key.")
     if starts:
         raise ValueError("A value is never closed.")
-    if layers[0]:
-        _load("null".join([*layers[0][::2], text[done:]]))
-    return _load("".join([*layers[0], text[done:]]))
+    return [*finished, "".join([*unfinished[0], text[done:]])], places
+
+
+def _load_at_any_depth(text: str) -> object:
+    """Parse layer by layer. A value below the first layer is checked and kept as its text."""
+    token = uuid.uuid4().hex
+    (*inner, outermost), places = _layers(text, token)
+    for layer in inner:
+        _load(layer)
+    return _load(re.sub(f'"{token}[0-9]+"', lambda name: json.dumps(text[places[name[0]]]), outermost))
+
+
+def _as_variant(value: object) -> dict[str, bytes]:
+    plain = _LONE_SURROGATE.sub("?", json.dumps(value, ensure_ascii=False))
+    return dict(zip(("value", "metadata"), _LargeVariantBuilder(_MAX_VARIANT_BYTES).build(plain)))
 
 
 def as_document(text: str) -> dict[str, bytes] | None:
     """The variant that ``jsontext.parse`` would give without its parser's limits; None if invalid or over 128 MB."""
-    try:
-        plain = _LONE_SURROGATE.sub("?", json.dumps([_load_at_any_depth(text)], ensure_ascii=False))
-        value, metadata = _LargeVariantBuilder(_MAX_VARIANT_BYTES).build(plain)
-    except ValueError:
+    with suppress(ValueError):
+        return _as_variant([_load_at_any_depth(text)])
+    return None
+
+
+def object_in_reply(reply: str) -> dict[str, bytes] | None:
+    """The variant that ``jsontext.find_object`` would give for an unfenced reply without its parser's limits."""
+    if reply.lstrip().startswith(("[", '"')) and as_document(reply.strip()):
         return None
-    return {"value": value, "metadata": metadata}
+    with suppress(ValueError, StopIteration):
+        return _as_variant(_load_at_any_depth(first_object(reply)))
+    return None
 
 
 def first_object(text: str) -> str:
@@ -88,20 +116,53 @@ def first_object(text: str) -> str:
     return text[: next(place for mark, place, depth in _marks(text) if mark == "}" and depth == 1) + 1]
 
 
-def with_members(text: str, dropped: Collection[str], added: dict[str, str]) -> str:
-    """A valid object on one line, with some members dropped and others added. The rest keep their own spelling."""
+def _members(text: str) -> dict[str, str]:
+    """The members of a valid object by key, each as it is spelled there. Of repeated keys the last counts."""
     cuts = [place for _, place, depth in _marks(text) if depth == 1]
     members = filter(None, (text[before + 1 : after].strip(_SPACE) for before, after in zip(cuts, cuts[1:])))
-    by_key = {json.JSONDecoder().raw_decode(member)[0]: member for member in members}
-    by_key |= {key: f"{json.dumps(key)}:{json.dumps(value)}" for key, value in added.items()}
+    return {json.JSONDecoder().raw_decode(member)[0]: member for member in members}
+
+
+def member_text(text: str, key: str) -> str | None:
+    """The JSON text of the value under ``key`` in a valid object; None if that is missing, null or a string."""
+    if (member := _members(text).get(key)) is None:
+        return None
+    value = member[json.JSONDecoder().raw_decode(member)[1] :].lstrip(_SPACE + ":")
+    return None if value == "null" or value.startswith('"') else value
+
+
+def with_members(text: str, dropped: Collection[str], added: dict[str, str]) -> str:
+    """A valid object on one line, with some members dropped and others added. The rest keep their own spelling."""
+    by_key = _members(text) | {key: f"{json.dumps(key)}:{json.dumps(value)}" for key, value in added.items()}
     return re.sub(r"[\r\n][ \t\r\n]*", "", "{" + ",".join(by_key[key] for key in by_key if key not in dropped) + "}")
 
 
-def reprinted(text: str, **layout: object) -> bytes:
-    """Valid JSON with sorted keys, in a layout of ``json.dumps``. Integers keep all their digits."""
-    sys.set_int_max_str_digits(0)
-    printed = json.dumps(json.loads(text), sort_keys=True, **layout)
+def _reprinted_layer(layer: str, **layout: object) -> str:
+    printed = json.dumps(json.loads(layer), sort_keys=True, **layout)
     if "Infinity" in printed:
         # That is how Python prints a number beyond a double's range, and it isn't JSON.
         printed = re.sub(f"({_STRING})|Infinity", lambda found: found[1] or "1e999", printed)
-    return printed.encode(errors="backslashreplace")
+    return printed
+
+
+def reprinted(text: str, **layout: object) -> bytes:
+    """Valid JSON of any depth with sorted keys, in a layout of ``json.dumps``. Integers keep all their digits.
+
+    Only the first layer is indented, as the spaces would grow with the square of the depth.
+    """
+    sys.set_int_max_str_digits(0)
+    token, compact = uuid.uuid4().hex, layout | {"indent": None, "separators": (",", ":")}
+    (*inner, outermost), _ = _layers(text, token)
+
+    def parts(printed: str) -> list[str | int]:
+        """Last first: the text between inner layers, and their numbers."""
+        split = re.split(f'"{token}([0-9]+)"', printed) if inner else [printed]
+        return [int(part) if place % 2 else part for place, part in enumerate(split)][::-1]
+
+    written, waiting = [], parts(_reprinted_layer(outermost, **layout))
+    while waiting:
+        if isinstance(part := waiting.pop(), int):
+            waiting += parts(_reprinted_layer(inner[part], **compact))
+        else:
+            written.append(part)
+    return "".join(written).encode(errors="backslashreplace")

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StringType, VariantType
 
-from deskmill.functions.jsonexact import as_document, first_object, reprinted, with_members
+from deskmill.functions.jsonexact import (
+    as_document,
+    first_object,
+    member_text,
+    object_in_reply,
+    reprinted,
+    with_members,
+)
 from deskmill.functions.text import let, trim
 
 # Reading a value as this type costs nothing and succeeds exactly for objects.
@@ -29,11 +36,14 @@ _FENCES = ("```json", "```JSON", "```")
 _LEAST_OVERSIZED_BYTES = 1000
 # What Spark may print as another value: a fraction, an exponent, a very long integer, or half of a surrogate pair.
 _FRAGILE = (
-    r"[:,\[]\s*+-?(?:[0-9]{38}|[0-9]++[.eE])"
+    r"[:,\[]\s*+-?(?:[0-9]{38}|[0-9]++[.eE])[-+.eE0-9]*+\s*+[,\]}]"
     r"|\\(?:\\u[dD]|u[dD][89abAB]..(?!\\u[dD][c-fC-F])|(?<!\\u[dD][89abAB]..\\)u[dD][c-fC-F])"
 )
 # Characters that Spark escapes in upper case, or sorts after those beyond U+FFFF.
 _SPELLED_OR_SORTED_OTHERWISE = r"\\u(?:00[01]|[eEfF])|[\uE000-\uFFFF]"
+# The last of the latter in a key.
+_KEY_SORTED_OTHERWISE = r'(?:[\uE000-\uFFFF]|\\u[eEfF])(?:[^"\\\uE000-\uFFFF]++|\\(?!\\?u[eEfF]).)*+"\s*+:'
+_PLAIN_OR_ESCAPED_RUN = r"(?:[ -\[\]-~]++|\\[^u])++|(?:\\u....)++|[^ -~]++"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A bracket and all that follows it on the same level. Empty lists and objects count as plain values.
 _RUN = rf'[\[\]{{}}](?:{_STRING}|[^"\[\]{{}}]++|\[\]|\{{\}})*+'
@@ -136,10 +146,26 @@ def find_object(reply: Column) -> Column:
     return let(_unfenced(reply), from_first_brace)
 
 
+def find_oversized_object(reply: Column, found: Column) -> Column:
+    """What ``find_object`` has ``found`` in a reply, or what it would have found but for Spark's size limits."""
+    # Those limits may hide the object itself, or that the whole reply is a list or a string.
+    is_doubtful = found.isNull() | reply.rlike(r'^[^{\["]*+[\["]')
+    suspect = (F.octet_length(reply) >= _LEAST_OVERSIZED_BYTES) & is_doubtful & reply.contains("}")
+    second_try = _for_the_few(object_in_reply, VariantType(), F.when(suspect, _unfenced(reply)))
+    return F.when(suspect, second_try).otherwise(found)
+
+
+def read_exactly(text: Column, document: Column, key: str) -> Column:
+    """``read`` of one top-level key as a string, with every digit and level of a value that isn't one."""
+    fragile = F.when(_is_fragile(text, document), text)
+    return F.coalesce(_for_the_few(partial(member_text, key=key), StringType(), fragile), read(document, key))
+
+
 def found_text(reply_column: str, found_column: str) -> Column:
     """JSON text of exactly the value that ``find_object`` found in a reply, given the names of both columns."""
     reply, found = F.col(reply_column), F.col(found_column)
-    fragile = F.when(found.isNotNull() & reply.rlike(_FRAGILE), _unfenced(reply))
+    may_be_deep = F.regexp_count(reply, F.lit(r"[\[{]")) >= _LEAST_OVERSIZED_BYTES
+    fragile = F.when(found.isNotNull() & (reply.rlike(_FRAGILE) | may_be_deep), _unfenced(reply))
     return F.coalesce(_for_the_few(first_object, StringType(), fragile), found.cast("string"))
 
 
@@ -159,14 +185,23 @@ def _is_fragile(text: Column, document: Column) -> Column:
     return document.isNotNull() & (F.try_variant_get(document, "$[1]", "string").isNull() | text.rlike(_FRAGILE))
 
 
-def canonical(text: Column, document: Column) -> Column:
-    """Valid JSON text in one spelling: sorted keys, no spacing, and escapes for all but printable ASCII.
+def _escaped(printed: Column) -> Column:
+    """JSON as Spark prints it, with lower-case escapes for all but printable ASCII."""
 
-    Spark prints just that as long as no such escape is needed.
-    """
-    needs_python = text.rlike(r"[^ -~]|\\u") | _is_fragile(text, document)
+    def escape(part: Column) -> Column:
+        units = F.regexp_replace(F.hex(F.encode(part, "UTF-16BE")), "....", r"\\u$0")
+        spelled = F.when(part.startswith("\\u"), part).when(F.ascii(part) > ord("~"), units)
+        return F.coalesce(F.lower(spelled), part)
+
+    parts = F.regexp_extract_all(printed, F.lit(_PLAIN_OR_ESCAPED_RUN), 0)
+    return F.when(printed.rlike(r"[^ -~]|\\u"), F.array_join(F.transform(parts, escape), "")).otherwise(printed)
+
+
+def canonical(text: Column, document: Column) -> Column:
+    """Valid JSON text in one spelling: sorted keys, no spacing, and escapes for all but printable ASCII."""
+    needs_python = text.rlike(_KEY_SORTED_OTHERWISE) | _is_fragile(text, document)
     compact = partial(reprinted, separators=(",", ":"))
-    printed = F.to_json(read(document, as_type="variant"))
+    printed = let(F.to_json(read(document, as_type="variant")), _escaped)
     return F.coalesce(_for_the_few(compact, StringType(), F.when(needs_python, text)), printed)
 
 

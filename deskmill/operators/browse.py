@@ -24,6 +24,7 @@ _SEARCH_SOURCES = {
     **{name: (name, f"incident_fields.{name}") for name in SUMMARY_FIELDS},
     "source_path": ("source_path",),
 }
+SEARCH_FIELDS = (*_SEARCH_SOURCES, "reasons", "search_blob")
 # The facts of the detail view, in the order shown.
 _FACTS = (
     "incident_number",
@@ -79,7 +80,9 @@ def with_search_fields(records: DataFrame) -> DataFrame:
     return with_steps(records, _search_steps())
 
 
-def _summary_line(width: int) -> Column:
+def summary_line(width: int = LINE_WIDTH) -> Column:
+    """A record with its ``list_index`` and searchable fields, summed up in at most ``width`` characters."""
+
     def cell(name: str, least: int) -> Column:
         shown = F.coalesce(filled(F.col(name)), F.lit("-"))
         return F.rpad(shown, F.greatest(F.length(shown), F.lit(least)), " ")
@@ -101,7 +104,7 @@ def list_lines(indexed: DataFrame, width: int = LINE_WIDTH) -> DataFrame:
     # Sorting reads its input twice, once for a sample; the cache spares a second parse.
     with cached(shown) as rows:
         numbered = number_rows(in_order(rows, "shard", "line_no"), "list_index").rows
-    return numbered.select("shard", "line_no", "list_index", _summary_line(width).alias("summary_line"))
+    return numbered.select("shard", "line_no", "list_index", summary_line(width).alias("summary_line"))
 
 
 @reusable

@@ -33,13 +33,17 @@ def record_tickets(records: DataFrame, record_id: Column | None = None, carry: S
     return with_ticket_blocks(records.withColumns(identity)).select(*identity, *TICKET_BLOCKS, *carry)
 
 
+def record_number() -> Column:
+    """The incident number by which a record is looked up; empty if it has none."""
+    return trim(F.coalesce(*(filled(jsontext.read("document", path)) for path in _NUMBER_SOURCES)))
+
+
 def first_matches(incidents: DataFrame, records: DataFrame, *carry: str) -> DataFrame:
     """The ``incidents`` (one row per incident_number) that occur in the records, with the number of ``matches``.
 
     Each gets the shard, line_no and ``carry`` columns of its first match in file order.
     """
-    number = trim(F.coalesce(*(filled(jsontext.read("document", path)) for path in _NUMBER_SOURCES)))
-    numbered = with_pinned(records, "incident_number", number).where("incident_number != ''")
+    numbered = with_pinned(records, "incident_number", record_number()).where("incident_number != ''")
     return (
         attach(numbered, incidents, ["incident_number"], "inner")
         .groupBy(*incidents.columns)
@@ -60,9 +64,10 @@ def look_up(lookups: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def with_embedded_ticket(rows: DataFrame, value: Column) -> DataFrame:
-    """Unpack a ticket embedded as the variant ``value``, adding its ``kind`` and the object ``ticket_json``.
+    """Unpack a ticket embedded as the text ``value`` into the object ``ticket_json``, whatever its size.
 
-    A string is parsed. The kind is 'missing' for null and blank, 'object' for an object, 'value' for any other
+    Also added are that object's ``top_level_keys`` and incident ``number``, and the ``kind`` of the text.
+    The kind is 'missing' for null and blank, 'object' for an object, 'value' for any other
     JSON, kept under ``_value``, and 'raw' for text that doesn't parse, kept under ``_raw``.
     """
     text, parsed, kind = F.col("_text"), F.col("_parsed"), F.col("kind")
@@ -77,10 +82,12 @@ def with_embedded_ticket(rows: DataFrame, value: Column) -> DataFrame:
         .when(kind == "value", F.concat(F.lit('{"_value":'), text, F.lit("}")))
         .when(kind == "raw", F.to_json(F.struct(text.alias("_raw"))))
     )
-    return (
-        rows.withColumn("_text", trim(value.cast("string")))
-        .withColumn("_parsed", jsontext.parse(text))
-        .withColumn("kind", kinds)
-        .withColumn("ticket_json", ticket)
-        .drop("_text", "_parsed")
-    )
+    wrapper_keys = F.when(kind == "missing", F.array()).otherwise(F.array(F.concat(F.lit("_"), kind)))
+    facts = {
+        "top_level_keys": F.coalesce(jsontext.keys(parsed), wrapper_keys),
+        "number": trim(jsontext.read(parsed, "incident_fields.number")),
+        "ticket_json": ticket,
+    }
+    first_try = with_pinned(rows.withColumn("_text", trim(value.cast("string"))), "_parsed", jsontext.parse(text))
+    second_try = with_pinned(first_try, "_parsed", jsontext.parse_oversized(text, parsed))
+    return second_try.withColumn("kind", kinds).withColumns(facts).drop("_text", "_parsed")

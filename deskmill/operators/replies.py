@@ -27,14 +27,21 @@ def each_call_once(log: DataFrame, *columns: str) -> DataFrame:
 
 
 @reusable
-def reply_object() -> Column:
-    """The JSON object in ``generated_text`` as a variant; null if there is none."""
-    return jsontext.find_object(F.col("generated_text"))
+def _both_tries() -> tuple[Column, Column]:
+    reply = F.col("generated_text")
+    return jsontext.find_object(reply), jsontext.find_oversized_object(reply, F.col("reply_object"))
 
 
-def _with_reply(rows: DataFrame, fields: str) -> DataFrame:
+def with_reply_object(rows: DataFrame, as_type: str = "variant") -> DataFrame:
+    """Add ``reply_object``: the JSON object in ``generated_text``, however large; null if there is none."""
     prepare(rows.sparkSession)
-    return with_pinned(rows, "_reply", F.try_variant_get(reply_object(), "$", f"struct<{fields}>"))
+    first_try, second_try = _both_tries()
+    found = with_pinned(rows, "reply_object", first_try)
+    return with_pinned(found, "reply_object", F.try_variant_get(second_try, "$", as_type))
+
+
+def _with_reply(rows: DataFrame, fields: str) -> DataFrame:
+    return with_reply_object(rows, f"struct<{fields}>").withColumnRenamed("reply_object", "_reply")
 
 
 def keeps(threshold: int) -> Column:

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from deskmill.functions.patterns import java_regex
 from deskmill.functions.reuse import reusable
 from deskmill.functions.text import fold
-from deskmill.operators.keyed import attach_measured, fits_broadcast
+from deskmill.operators.keyed import attach_measured
+from deskmill.operators.postings import (
+    candidates,
+    piece_counts,
+    posting_lists,
+    rarest_pieces,
+    record_pieces,
+    search_pieces,
+    shared_blocks,
+)
 from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage
 from deskmill.sources.tables import collect_if_few
 
@@ -34,8 +43,6 @@ _ANYWHERE = "search_blob"
 _RESULT = ("search_id", "shard", "line_no", "incident_number", "short_description")
 
 MAX_INLINE_SEARCHES = 200
-_ANCHOR_CHARS = 4
-_SALTS = 16
 
 
 @reusable
@@ -52,65 +59,42 @@ def _conditions() -> Column:
     return F.transform(F.regexp_extract_all(fold("query_text"), F.lit(java_regex(r"\S+")), 0), condition)
 
 
-def _with_haystacks(indexed: DataFrame) -> DataFrame:
-    haystacks = F.struct(*(F.lower(name).alias(name) for name in _FILTER_NAMES), _ANYWHERE)
-    return indexed.select(*_RESULT[1:], haystacks.alias("haystacks"))
+def parsed_searches(searches: DataFrame) -> DataFrame:
+    """Searches (search_id, query_text) as ``search_id`` and ``conditions``."""
+    return searches.select("search_id", _conditions().alias("conditions"))
+
+
+def verified(pairs: DataFrame, records: DataFrame, searches: DataFrame) -> DataFrame:
+    """Those ``pairs`` (search_id, serial), joined to their records, in which the record meets all conditions."""
+
+    def holds(condition: Column) -> Column:
+        fields = (F.when(condition["column"] == name, F.lower(name)) for name in _FILTER_NAMES)
+        return F.coalesce(*fields, _ANYWHERE).contains(condition["needle"])
 
+    return attach_measured(pairs, searches, ["search_id"]).join(records, "serial").where(F.forall("conditions", holds))
 
-def _match_inline(records: DataFrame, searches: Sequence[Row]) -> DataFrame:
+
+def _match_inline(indexed: DataFrame, searches: Sequence[Row]) -> DataFrame:
     """Test all searches as literal predicates in one pass, without a shuffle."""
     hits = []
     for search_id, conditions in searches:
         tests = (F.col(f"haystacks.{column}").contains(needle) for column, needle in conditions)
         hits.append(F.when(reduce(operator.and_, tests, F.lit(True)), search_id))
+    haystacks = F.struct(*(F.lower(name).alias(name) for name in _FILTER_NAMES), _ANYWHERE)
+    records = indexed.select(*_RESULT[1:], haystacks.alias("haystacks"))
     return records.withColumn("search_id", F.explode(F.array_compact(F.array(*hits).cast("array<bigint>"))))
 
 
-def _with_anchor(searches: DataFrame) -> DataFrame:
-    """Add the short ``piece`` that every match contains: the end of the longest needle, where numbers and paths differ.
-
-    Here and in the records, it doesn't matter that a sigma is written differently at a word's end.
-    """
-    longest = F.array_max(F.transform("conditions.needle", lambda text: F.struct(F.length(text), text.alias("text"))))
-    return searches.withColumn("piece", F.translate(F.right(longest["text"], F.lit(_ANCHOR_CHARS)), "ς", "σ"))
-
-
-def _each_piece(sizes: Sequence[int]) -> Column:
-    """The distinct pieces of a record that have one of the sizes. Every field is part of the search blob."""
-    blob = F.translate(f"haystacks.{_ANYWHERE}", "ς", "σ")
-    by_size = (F.regexp_extract_all(blob, F.lit(f"(?=([^ ]{{{size}}}))")) for size in sizes)
-    return F.explode(F.array_distinct(F.concat(F.array().cast("array<string>"), *by_size))).alias("piece")
-
-
-def _pair_through_shuffle(records: DataFrame, anchored: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Pair records with any number of searches. Only anchors are shuffled, salted and with just a record's serial."""
-    pieces = records.select("serial", _each_piece(sizes))
-    anchors = attach_measured(pieces, anchored.select("piece").distinct(), ["piece"], "left_semi")
-    salted = anchors.withColumn("salt", F.pmod(F.hash("serial"), _SALTS))
-    copies = anchored.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return salted.join(copies, ["piece", "salt"]).select("serial", "search_id", "conditions").join(records, "serial")
-
-
-def _match_by_anchor(records: DataFrame, searches: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """Join each search to the records that contain its anchor, then test it in full. Blank searches need no join."""
-    is_blank = F.size("conditions") == 0
-    anchored = cut_lineage(_with_anchor(searches.where(~is_blank)))
-    sizes = anchored.agg(F.collect_set(F.length("piece"))).first()[0]
-    if fits_broadcast(anchored, max_broadcast_bytes):
-        paired = records.select("*", _each_piece(sizes)).join(F.broadcast(anchored), "piece")
-    else:
-        records = cut_lineage(records.withColumn("serial", F.monotonically_increasing_id()))
-        paired = _pair_through_shuffle(records, anchored, sizes)
-
-    def holds(condition: Column) -> Column:
-        fields = (F.when(condition["column"] == name, F.col(f"haystacks.{name}")) for name in _FILTER_NAMES)
-        return F.coalesce(*fields, f"haystacks.{_ANYWHERE}").contains(condition["needle"])
-
-    found, blank = paired.where(F.forall("conditions", holds)).select(*_RESULT), searches.where(is_blank)
-    if blank.isEmpty():
-        return found
-    everything = records.withColumn("search_ids", blank.agg(F.collect_list("search_id")).scalar())
-    return found.union(everything.withColumn("search_id", F.explode("search_ids")).select(*_RESULT))
+def _match_by_postings(indexed: DataFrame, searches: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Make posting lists of the pieces that any search has, and test each search where its rarest ones meet."""
+    searchable = indexed.select(*dict.fromkeys([*_RESULT[1:], *_FILTER_NAMES, _ANYWHERE]))
+    records = cut_lineage(searchable.withColumn("serial", F.monotonically_increasing_id()))
+    wanted = search_pieces(searches)
+    distinct = wanted.select("piece").distinct()
+    held = attach_measured(record_pieces(records), distinct, ["piece"], "left_semi", max_broadcast_bytes)
+    postings = cut_lineage(posting_lists(held))
+    anchors = cut_lineage(rarest_pieces(wanted, piece_counts(postings)))
+    return verified(candidates(shared_blocks(anchors, postings, max_broadcast_bytes)), records, searches)
 
 
 def run_searches(
@@ -121,11 +105,10 @@ def run_searches(
 ) -> DataFrame:
     """One row for each search (search_id, query_text) and each record ``with_search_fields`` that it matches.
 
-    A filter on an unknown field looks everywhere, and a blank search matches every record. No record is shuffled
-    unless the searches are too many to broadcast.
+    A filter on an unknown field looks everywhere, and a blank search matches every record. Up to ``max_inline``
+    searches take one pass without a shuffle. Records that are searched again and again belong in a ``TicketCatalog``.
     """
-    searches = searches.select("search_id", _conditions().alias("conditions"))
-    records, few = _with_haystacks(indexed), collect_if_few(searches, max_inline)
-    if few is None:
-        return _match_by_anchor(records, searches, max_broadcast_bytes)
-    return _match_inline(records, few).select(*_RESULT)
+    searches = parsed_searches(searches)
+    few = collect_if_few(searches, max_inline)
+    found = _match_by_postings(indexed, searches, max_broadcast_bytes) if few is None else _match_inline(indexed, few)
+    return found.select(*_RESULT)

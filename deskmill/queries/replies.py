@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from deskmill.functions import jsontext
 from deskmill.models.chat import latest_calls
 from deskmill.models.prompts import GATE, GATE_TRIAL, QA, gate_request, prompt_context, prompt_docs, qa_request
-from deskmill.operators.columns import with_pinned
 from deskmill.operators.grounding import with_docs_context
 from deskmill.operators.keyed import attach
-from deskmill.operators.replies import each_call_once, reply_object, with_gate_scores, with_qa_fields, with_violations
+from deskmill.operators.replies import (
+    each_call_once,
+    with_gate_scores,
+    with_qa_fields,
+    with_reply_object,
+    with_violations,
+)
 from deskmill.operators.synthesis import with_model_input
 from deskmill.queries.desk import Desk
 from deskmill.reports import gate as reports
@@ -53,11 +58,11 @@ def replay_model_replies(spark: SparkSession, tables: str) -> DataFrame:
 def extract_reply_json(spark: SparkSession, tables: str) -> DataFrame:
     """The JSON object in each reply, recovered from code fences and chatter."""
     calls = each_call_once(Desk(spark, tables).table("model_replies"), "generated_text")
-    return with_pinned(calls, "object", reply_object()).select(
+    return with_reply_object(calls).select(
         "reply_id",
-        F.isnotnull("object").alias("found"),
-        jsontext.variant_keys("object").alias("object_keys"),
-        jsontext.found_text("generated_text", "object").alias("object_json"),
+        F.isnotnull("reply_object").alias("found"),
+        jsontext.variant_keys("reply_object").alias("object_keys"),
+        jsontext.found_text("generated_text", "reply_object").alias("object_json"),
     )
 
 

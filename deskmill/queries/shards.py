@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from deskmill.functions import jsontext
 from deskmill.functions.text import trim, trim_long
 from deskmill.operators.browse import details, list_lines, with_search_fields
-from deskmill.operators.records import look_up, with_embedded_ticket
+from deskmill.operators.records import look_up, parse_lines, with_embedded_ticket
 from deskmill.operators.search import run_searches
+from deskmill.plans.catalog import TicketCatalog
 from deskmill.plans.trace import TRACE_COLUMNS, trace
 from deskmill.queries.desk import Desk
 from deskmill.schemas import QA_COLUMNS
@@ -67,17 +68,41 @@ def lookup_incidents(spark: SparkSession, tables: str) -> DataFrame:
 
 def unpack_embedded_tickets(spark: SparkSession, tables: str) -> DataFrame:
     """The original ticket that flat records carry as embedded JSON. Whatever doesn't parse is kept as text."""
-    records = Desk(spark, tables).records
-    embedded = jsontext.read("document", "original_ticket_json", "variant")
-    unpacked = with_embedded_ticket(records.where(embedded.isNotNull()), embedded)
-    return unpacked.withColumn("original", jsontext.parse(F.col("ticket_json"))).select(
-        "shard",
-        "line_no",
-        "kind",
-        F.coalesce(jsontext.keys("original"), F.array()).alias("top_level_keys"),
-        trim(jsontext.read("original", "incident_fields.number")).alias("number"),
-        "ticket_json",
+    key = "original_ticket_json"
+    carrying = Desk(spark, tables).records.where(jsontext.read("document", key, "variant").isNotNull())
+    unpacked = with_embedded_ticket(carrying, jsontext.read_exactly(F.col("line"), F.col("document"), key))
+    return unpacked.select("shard", "line_no", "kind", "top_level_keys", "number", "ticket_json")
+
+
+def _answers(catalog: TicketCatalog, desk: Desk, run: int) -> DataFrame:
+    hits = {
+        "search": catalog.search(desk.table("saved_searches")),
+        "lookup": catalog.look_up(desk.table("incident_lookups")),
+    }
+    shown = ("shard", "line_no", "list_index", "incident_number", "short_description")
+    searched, looked_up = (
+        rows.selectExpr(f"{run} AS run", f"'{kind}' AS request_kind", f"{kind}_id AS request_id", *shown)
+        for kind, rows in hits.items()
     )
+    return searched.union(looked_up)
+
+
+def serve_ticket_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalog the plain shards, then add the compressed ones, and each time answer all searches and lookups from it."""
+    desk = Desk(spark, tables)
+    catalog = TicketCatalog(spark, desk.scratch("catalog"))
+    catalog.extend(desk.lines, suffixes=(".jsonl",))
+    first = _answers(catalog, desk, run=1)
+    catalog.extend(desk.lines)
+    return first.union(_answers(catalog, desk, run=2))
+
+
+def catalog_ticket_details(spark: SparkSession, tables: str) -> DataFrame:
+    """The detail view of each requested incident's first record, taken whole from a catalog instead of the shards."""
+    desk = Desk(spark, tables)
+    catalog = TicketCatalog(spark, desk.scratch("catalog"))
+    catalog.extend(desk.lines)
+    return details(parse_lines(catalog.lines_of(desk.table("incident_lookups"))))
 
 
 def trace_incidents(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from deskmill.functions.times import utc_date
 from deskmill.models.chat import CALL_ORDER, ChatModel, RecordedModel
 from deskmill.models.prompts import GATE, GATE_TRIAL
-from deskmill.operators.replies import each_call_once, reply_object, with_gate_scores
+from deskmill.operators.replies import each_call_once, with_gate_scores, with_reply_object
 from deskmill.operators.synthesis import qa_failure, with_gate, with_qa
 from deskmill.reports.common import agreement, by_field, with_all_keys
-from deskmill.session import prepare
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 
 
@@ -115,15 +114,14 @@ def score_stability(log: DataFrame, threshold: int = DEFAULT_SETTINGS.threshold)
 
 def failures_by_day(log: DataFrame) -> DataFrame:
     """Per UTC day, stage and finish reason, the calls, those without a JSON object, and the tokens spent on them."""
-    prepare(log.sparkSession)
     facts = {
         "reply_date": utc_date("replied_at"),
         "finish_reason": F.coalesce("finish_reason", F.lit("unknown")),
-        "failed": reply_object().isNull(),
+        "failed": F.isnull("reply_object"),
         "tokens": F.col("completion_tokens"),
     }
     return (
-        each_call_once(log.withColumns(facts), "stage", *facts)
+        each_call_once(with_reply_object(log).withColumns(facts), "stage", *facts)
         .groupBy("reply_date", "stage", "finish_reason")
         .agg(
             F.count("*").alias("replies"),

@@ -58,7 +58,7 @@ def row_at(rows: DataFrame, index: int = 0) -> DataFrame:
 def with_original_ticket(rows: DataFrame) -> DataFrame:
     """Unpack the original ticket, if the rows have one embedded."""
     embedded = F.col("original_ticket_json") if "original_ticket_json" in rows.columns else F.lit(None)
-    return with_embedded_ticket(rows, embedded)
+    return with_embedded_ticket(rows, embedded).drop("top_level_keys", "number")
 
 
 def field_by_field(indexed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from deskmill.locations import Location
 from deskmill.operators.browse import with_search_fields
 from deskmill.operators.records import parse_lines
 from deskmill.operators.search import run_searches
@@ -108,4 +109,23 @@ def test_thousands_of_searches_shuffle_no_record_once_for_each_piece(spark, conf
     searches = table(spark, "saved_searches", [(n, " " if n % 1000 == 999 else f"inc{n:05}") for n in range(5000)])
     found = run_searches(with_search_fields(parse_lines(lines)), searches, max_broadcast_bytes=max_broadcast_bytes)
     assert column(found, "search_id") == sorted([*range(200), *[*range(999, 5000, 1000)] * 200])
-    assert not [columns for columns in shuffled_columns(found) if {"piece", "haystacks"} <= columns]
+    assert not [columns for columns in shuffled_columns(found) if {"piece", "search_blob"} <= columns]
+
+
+@pytest.mark.parametrize(
+    ("glob", "lines"),
+    [("/{x,y/z}/_*", "ac"), ("/[!x]/_?.jsonl", "b"), ("/?", "abc"), ("/y/{_b,z/_{c,d}}.jsonl", "bc"), (r"/\[*", "d")],
+)
+def test_hidden_shards_are_matched_by_globs_as_visible_ones_are(spark, tmp_path, glob, lines):
+    root = write_tree(tmp_path, {"x/_a.jsonl": "a", "y/_b.jsonl": "b", "y/z/_c.jsonl": "c", "[w]/_d.jsonl": "d"})
+    assert column(read_shard_lines(spark, root + glob), "line") == list(lines)
+
+
+def test_no_list_of_shards_is_fetched(spark, tmp_path, monkeypatch):
+    root = write_tree(tmp_path, {f"{n % 3}/{'_' * (n % 2)}{n}.jsonl": "x" for n in range(60)})
+    frame_type, sizes = type(spark.range(1)), []
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", lambda frame: sizes.append(len(rows := collect(frame))) or rows)
+    monkeypatch.setattr(frame_type, "inputFiles", None)
+    monkeypatch.setattr(Location, "_paths_of", None)
+    assert read_shard_lines(spark, root).count() == 60 and max(sizes) == 1
