@@ -15,17 +15,21 @@ from deskmill.functions import jsontext
 from deskmill.functions.text import trim
 from deskmill.locations import Location
 from deskmill.models.backends import live_model
-from deskmill.models.chat import ChatModel, RecordedModel
+from deskmill.models.chat import ChatModel, GrowingLog, OfflineModel, RecordedModel
 from deskmill.models.encoders import Encoder, WordVectorEncoder, pretrained_encoder
-from deskmill.operators.browse import LINE_WIDTH, details, list_lines, with_search_fields
+from deskmill.operators.browse import LINE_WIDTH, details, list_lines, summary_line, with_search_fields
 from deskmill.operators.grounding import Documentation
 from deskmill.operators.pages import DEFAULT_CHUNKING, Chunking
 from deskmill.operators.records import first_matches, parse_lines
 from deskmill.operators.rules import RuleSet
 from deskmill.operators.search import run_searches
+from deskmill.plans.catalog import TicketCatalog
 from deskmill.plans.convert import DEFAULT_FORMAT, ShardFormat, convert_export
+from deskmill.plans.current_dataset import CurrentDataset
 from deskmill.plans.end_to_end import build_dataset
+from deskmill.plans.groundings import Groundings
 from deskmill.plans.index import DocsIndex, load_documentation
+from deskmill.plans.review import write_review_copy
 from deskmill.plans.suggest import suggest_answers
 from deskmill.plans.synthesize import Outputs, SynthesisRun
 from deskmill.plans.trace import trace
@@ -38,7 +42,7 @@ from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.outputs import check_outputs, write_parquet
 from deskmill.sources.shards import BROWSABLE_SUFFIXES, read_shard_lines
 from deskmill.sources.tables import literal_rows, read_parquet
-from deskmill.streaming.dataset import synthesize_arrivals
+from deskmill.streaming.dataset import appending_queue, merge_arrivals, synthesize_arrivals
 from deskmill.streaming.export import convert_arrivals
 from deskmill.streaming.manifest import ExportManifest
 from deskmill.streaming.runner import StreamRun, arriving_rows
@@ -82,6 +86,14 @@ def _browsed_records(spark: SparkSession, options: Options) -> DataFrame:
     return parse_lines(lines)
 
 
+def _merged_dataset(spark: SparkSession, options: Options) -> tuple[CurrentDataset, ChatModel]:
+    """The dataset and its model. A replayed log that lacks a reply queues the request, and withdraws nothing."""
+    dataset = CurrentDataset(spark, options.output, _settings(options), _documentation(spark, options))
+    if options.offline:
+        return dataset, OfflineModel()
+    return dataset, GrowingLog(_model(spark, options)) if options.replay else _model(spark, options)
+
+
 def _print(value: object) -> None:
     print(json.dumps(value, indent=2, ensure_ascii=False, default=str))
 
@@ -109,7 +121,9 @@ def _convert(spark: SparkSession, options: Options) -> None:
 def _index(spark: SparkSession, options: Options) -> None:
     """Build the search index of a folder of markdown pages."""
     index = DocsIndex(spark, options.output, _encoder(spark, options), _chunking(options))
-    _print(asdict(index.build(options.docs, overwrite=options.overwrite)))
+    report = index.build(options.docs, overwrite=options.overwrite)
+    index.prepare_search()
+    _print(asdict(report))
 
 
 def _refresh_index(spark: SparkSession, options: Options) -> None:
@@ -145,11 +159,58 @@ def _build(spark: SparkSession, options: Options) -> None:
     _print(asdict(report))
 
 
+def _merge(spark: SparkSession, options: Options) -> None:
+    """Merge ticket records into a dataset with one row per ticket. Without any, just work off its queue."""
+    dataset, model = _merged_dataset(spark, options)
+    if options.tickets:
+        _print(asdict(dataset.merge(read_parquet(spark, options.tickets, TABLES["ticket_records"]), model)))
+    elif dataset.exists():
+        _print(asdict(dataset.drain(model)))
+    else:
+        raise FileNotFoundError(f"{options.output} holds no merged dataset.")
+
+
+def _queue(spark: SparkSession, options: Options) -> None:
+    """Show the runs of a merged dataset or of a stream's output, and the requests that have waited longest."""
+    merged = CurrentDataset(spark, options.output)
+    queue = merged.queue if merged.exists() else appending_queue(spark, options.output)
+    waiting = queue.waiting().select("record_id", "source_path", "status", "runs")
+    longest = waiting.orderBy(waiting["runs"].desc(), "record_id").take(options.rows)
+    _print({"runs": list(map(asdict, queue.history())), "waiting": [row.asDict() for row in longest]})
+
+
+def _ground(spark: SparkSession, options: Options) -> None:
+    """Store the closest documentation of ticket records. Without any, just bring the stored ones up to date."""
+    index = DocsIndex(spark, options.index, _encoder(spark, options))
+    groundings = Groundings(spark, options.output, index, _settings(options).top_k)
+    if options.tickets:
+        tickets = read_parquet(spark, options.tickets, TABLES["ticket_records"])
+        groundings.add(tickets.select("record_id", "incident_fields.short_description"))
+    else:
+        _print(asdict(groundings.update()))
+
+
+def _attach(spark: SparkSession, options: Options) -> None:
+    """Write a copy of a dataset with each row's whole, unredacted ticket."""
+    folders = options.accepted, options.shards, options.output
+    _print(asdict(write_review_copy(spark, *folders, recursive=options.recursive, overwrite=options.overwrite)))
+
+
+def _catalog(spark: SparkSession, options: Options) -> None:
+    """Start a catalog of shard records for searching, or add the shards that it lacks."""
+    catalog = TicketCatalog(spark, options.catalog)
+    _print(asdict(catalog.extend(options.shards, recursive=options.recursive, suffixes=BROWSABLE_SUFFIXES)))
+
+
 def _search(spark: SparkSession, options: Options) -> None:
     """List the shard records that match words and field:value filters."""
-    indexed = with_search_fields(_browsed_records(spark, options))
-    found = run_searches(indexed, literal_rows(spark, [(0, options.query)], TABLES["saved_searches"]))
-    lines = list_lines(indexed, options.width).join(found, ["shard", "line_no"], "left_semi")
+    search = literal_rows(spark, [(0, options.query)], TABLES["saved_searches"])
+    if options.catalog:
+        found = TicketCatalog(spark, options.catalog).search(search)
+        lines = found.withColumn("summary_line", summary_line(options.width))
+    else:
+        indexed = with_search_fields(_browsed_records(spark, options))
+        lines = list_lines(indexed, options.width).join(run_searches(indexed, search), ["shard", "line_no"], "semi")
     for row in lines.orderBy("list_index").take(options.rows):
         print(row.summary_line)
 
@@ -157,7 +218,10 @@ def _search(spark: SparkSession, options: Options) -> None:
 def _show(spark: SparkSession, options: Options) -> None:
     """Show the first shard record of an incident."""
     wanted = literal_rows(spark, [(options.incident.strip(),)], "incident_number string")
-    found = parse_lines(first_matches(wanted, _browsed_records(spark, options), "line"))
+    if options.catalog:
+        found = parse_lines(TicketCatalog(spark, options.catalog).lines_of(wanted))
+    else:
+        found = parse_lines(first_matches(wanted, _browsed_records(spark, options), "line"))
     row = (found.select(jsontext.indented(trim("line"), found["document"])) if options.raw else details(found)).first()
     if row is None:
         raise ValueError(f"No record has the incident number {options.incident}.")
@@ -171,7 +235,10 @@ def _trace(spark: SparkSession, options: Options) -> None:
     """Follow incidents through retrieval, gate and synthesis, showing prompts and raw replies."""
     wanted = ((place, number, options.force_qa) for place, number in enumerate(options.incidents))
     lookups = literal_rows(spark, wanted, TABLES["incident_lookups"])
-    lines = read_shard_lines(spark, options.shards, recursive=options.recursive)
+    if options.catalog:
+        lines = TicketCatalog(spark, options.catalog).lines_of(lookups)
+    else:
+        lines = read_shard_lines(spark, options.shards, recursive=options.recursive)
     traced = trace(lookups, lines, _model(spark, options), _settings(options), _documentation(spark, options))
     _print_rows(traced.orderBy("lookup_id"))
 
@@ -214,6 +281,13 @@ def _watch_tickets(spark: SparkSession, options: Options) -> None:
     synthesize_arrivals(tickets, model, options.output, run, _settings(options), docs).awaitTermination()
 
 
+def _watch_merge(spark: SparkSession, options: Options) -> None:
+    """Merge Parquet files of ticket records into a dataset with one row per ticket as they arrive in a folder."""
+    dataset, model = _merged_dataset(spark, options)
+    tickets = arriving_rows(spark, options.tickets, "ticket_records")
+    merge_arrivals(tickets, model, dataset, StreamRun(options.checkpoint, options.interval)).awaitTermination()
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a job or report by name on a folder of Parquet tables."""
     check_outputs(spark, [options.output], options.overwrite)
@@ -230,7 +304,8 @@ _FLAGS = {
     "export": {"help": "folder with one .json file per ticket"},
     "docs": {"help": "folder of markdown pages"},
     "shards": {"nargs": "+", "help": "JSONL files, folders or globs"},
-    "tickets": {"help": "folder in which Parquet files of ticket records arrive"},
+    "tickets": {"help": "folder with Parquet files of ticket records"},
+    "catalog": {"help": "folder of a catalog of shard records"},
     "tables": {"help": "folder of Parquet tables"},
     "changes": {"help": "Parquet table of page edits and deletions"},
     "no-recursive": {"action": "store_false", "dest": "recursive", "help": "read only the top folder"},
@@ -246,6 +321,7 @@ _FLAGS = {
     "absolute-paths": {"action": "store_true", "help": "record source_path in full"},
     "settings": {"help": "TOML file of model settings"},
     "replay": {"help": "answer from this Parquet log of calls instead of a live model"},
+    "offline": {"action": "store_true", "help": "ask no model, and only queue the requests"},
     "state": {"help": "folder of saved model results; name it again to resume"},
     "accepted": {"help": "folder of the dataset"},
     "rejected": {"help": "folder of the tickets that the gate rejects"},
@@ -271,7 +347,7 @@ _PACKING = "shard-size prefix gzip keep-attachments absolute-paths"
 _ENCODING = "settings encoder word-vectors"
 _CHUNKING = "base-url max-chunk-chars"
 
-# Each subcommand with its required and its optional flags.
+# Each subcommand with its required and its optional flags. Of flags joined by "|", just one is required.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] = {
     "convert": (_convert, "export output rules", f"{_PACKING} quarantine limit no-recursive overwrite"),
     "index": (_index, "docs output", f"{_ENCODING} {_CHUNKING} overwrite"),
@@ -282,13 +358,19 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] =
         f"rejected redact-rejected state replay index {_ENCODING} limit no-recursive overwrite",
     ),
     "build": (_build, "export docs output rules", f"state replay {_ENCODING} {_CHUNKING} overwrite"),
-    "search": (_search, "shards", "query width rows no-recursive"),
-    "show": (_show, "shards incident", "raw no-recursive"),
-    "trace": (_trace, "shards incidents", f"force-qa replay index {_ENCODING} no-recursive"),
+    "merge": (_merge, "output", f"tickets replay offline index {_ENCODING}"),
+    "queue": (_queue, "output", "rows"),
+    "ground": (_ground, "index output", f"tickets {_ENCODING}"),
+    "attach": (_attach, "accepted shards output", "no-recursive overwrite"),
+    "catalog": (_catalog, "shards catalog", "no-recursive"),
+    "search": (_search, "shards|catalog", "query width rows no-recursive"),
+    "show": (_show, "shards|catalog incident", "raw no-recursive"),
+    "trace": (_trace, "shards|catalog incidents", f"force-qa replay index {_ENCODING} no-recursive"),
     "inspect": (_inspect, "", "accepted rejected columns rows row"),
     "suggest": (_suggest, "accepted export output", f"{_ENCODING} overwrite"),
     "watch-export": (_watch_export, "export output quarantine rules checkpoint", f"{_PACKING} interval"),
     "watch-tickets": (_watch_tickets, "tickets output checkpoint", f"replay index {_ENCODING} interval"),
+    "watch-merge": (_watch_merge, "tickets output checkpoint", f"replay offline index {_ENCODING} interval"),
     "query": (_query, "tables", "settings output overwrite rows"),
 }
 
@@ -301,8 +383,10 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, required, optional) in _COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subcommand.set_defaults(run=run)
-        for flag in required.split():
-            subcommand.add_argument(f"--{flag}", required=True, **_FLAGS[flag])
+        for choices in required.split():
+            one_of = subcommand.add_mutually_exclusive_group(required=True)
+            for flag in choices.split("|"):
+                one_of.add_argument(f"--{flag}", **_FLAGS[flag])
         for flag in optional.split():
             subcommand.add_argument(f"--{flag}", **_FLAGS[flag])
     subcommands.choices["query"].add_argument("name", choices=all_queries(), metavar="NAME", help="%(choices)s")

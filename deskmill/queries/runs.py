@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.times import utc_midnight
+from deskmill.models.chat import GrowingLog, OfflineModel
+from deskmill.models.prompts import GATE, QA
 from deskmill.operators.records import record_tickets
 from deskmill.operators.synthesis import accepted_rows, rejected_rows, with_qa
 from deskmill.operators.tickets import present, with_flat_fields
 from deskmill.plans.current_dataset import CurrentDataset
 from deskmill.plans.end_to_end import build_dataset
 from deskmill.plans.retry import gate_with_retries
+from deskmill.plans.review import write_review_copy
 from deskmill.plans.suggest import suggest_answers
 from deskmill.plans.synthesize import Outputs, SynthesisRun
 from deskmill.queries.desk import Desk
@@ -54,6 +59,13 @@ def _merged_dataset(desk: Desk) -> str:
     return folder
 
 
+def _dataset_of_raw_shards(desk: Desk) -> str:
+    """The accepted folder of a run on the records of shard_lines."""
+    outputs = Outputs(accepted=desk.scratch("accepted"))
+    desk.synthesis().run(record_tickets(desk.records), outputs)
+    return outputs.accepted
+
+
 def gate_tickets(spark: SparkSession, tables: str) -> DataFrame:
     """Score every ticket, write the rejected ones with their reasons, and return all verdicts."""
     desk = Desk(spark, tables)
@@ -82,10 +94,7 @@ def synthesize_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
 
 def synthesize_from_raw_shards(spark: SparkSession, tables: str) -> DataFrame:
     """The same job straight on the partly broken lines of shard_lines, without documentation."""
-    desk = Desk(spark, tables)
-    outputs = Outputs(accepted=desk.scratch("accepted"))
-    desk.synthesis().run(record_tickets(desk.records), outputs)
-    return read_parquet(spark, outputs.accepted, ACCEPTED)
+    return read_parquet(spark, _dataset_of_raw_shards(Desk(spark, tables)), ACCEPTED)
 
 
 def export_to_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
@@ -137,6 +146,46 @@ def merge_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
     return CurrentDataset(spark, _merged_dataset(Desk(spark, tables))).read()
 
 
+def _through_outage(desk: Desk, down_from: date) -> Iterator[CurrentDataset]:
+    """The stored dataset after each of three runs: before the model goes down, while it is down, and once it is back.
+
+    The first two bring the tickets loaded by then. The third has only what it finds in the stored queue.
+    """
+    folder, early = desk.scratch("dataset"), F.col("loaded_at") < utc_midnight(down_from)
+    model = GrowingLog(desk.model).for_many_runs(GATE, QA)
+    for run in (
+        lambda dataset: dataset.merge(desk.tickets.where(early), model),
+        lambda dataset: dataset.merge(desk.tickets.where(~early), OfflineModel()),
+        lambda dataset: dataset.drain(model),
+    ):
+        run(dataset := CurrentDataset(desk.spark, folder, desk.settings))
+        yield dataset
+
+
+def drain_pending_requests(spark: SparkSession, tables: str, down_from: date = date(2026, 1, 15)) -> DataFrame:
+    """Carry the dataset through a model outage, and show after each run where every ticket stands.
+
+    Unanswered requests are queued, and what is published of their tickets stays until a later run has the answers.
+    """
+    runs = enumerate(_through_outage(Desk(spark, tables), down_from), start=1)
+    return reduce(DataFrame.union, (dataset.statuses().selectExpr(f"{run} AS run", "*") for run, dataset in runs))
+
+
+def stuck_requests(spark: SparkSession, tables: str, down_from: date = date(2026, 1, 15)) -> DataFrame:
+    """The requests that are still queued after an outage is over, with how many ``runs`` have asked in vain."""
+    *_, dataset = _through_outage(Desk(spark, tables), down_from)
+    waiting = dataset.queue.waiting().withColumn("quality_score", F.when(F.col("quality_keep"), F.col("quality_score")))
+    return present(waiting, "record_id", "sys_id", "source_path", "status", "runs", "quality_score")
+
+
+def attach_original_tickets(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the dataset of the raw shards, then write a copy of it with each row's whole, unredacted ticket."""
+    desk = Desk(spark, tables)
+    dataset, copy = _dataset_of_raw_shards(desk), desk.scratch("review")
+    write_review_copy(spark, dataset, desk.lines, copy)
+    return read_parquet(spark, copy)
+
+
 def retry_failed_replies(spark: SparkSession, tables: str) -> DataFrame:
     """Ask the gate up to four times about tickets with unusable replies, setting aside those that keep failing."""
     desk = Desk(spark, tables)

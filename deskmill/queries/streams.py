@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskmill.plans.current_dataset import CurrentDataset
 from deskmill.queries.desk import Desk
 from deskmill.queries.export import written_tickets
 from deskmill.schemas import ACCEPTED
@@ -47,6 +48,15 @@ def stream_qa_dataset(spark: SparkSession, tables: str) -> DataFrame:
     return CommitLog(spark, f"{output}/accepted", ACCEPTED).read().drop("commit")
 
 
+def stream_merged_dataset(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep the one-row-per-ticket dataset current as tickets arrive, in whatever order, through its own queue."""
+    desk = Desk(spark, tables)
+    merged = CurrentDataset(spark, desk.scratch("dataset"), desk.settings)
+    tickets, run = _backfill(desk, "ticket_records")
+    dataset.merge_arrivals(tickets, desk.model, merged, run).awaitTermination()
+    return merged.read()
+
+
 def stream_docs_index(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the stored index current from page edits and deletions that may come late or twice."""
     desk = Desk(spark, tables)

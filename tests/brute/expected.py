@@ -654,3 +654,81 @@ def suggest_answers_for_open_tickets(desk):
             others = (entry for entry in entries if entry[0] != flat(t)[2])
             scored = sorted((-round(sum(a * b for a, b in zip(asked, vector)), 6), *entry) for *entry, vector in others)
             yield from ((t["source_path"], rank, *entry, -score) for rank, (score, *entry) in enumerate(scored[:3], 1))
+
+
+def _through_outage(desk):
+    """After each run: every ticket's newest record, its status and the runs that asked, and the published rows."""
+    state, published = {}, {}
+    arrivals = grouped(desk.tickets, lambda ticket: 1 if ticket["loaded_at"].isoformat() < "2026-01-15" else 2)
+    for run in (1, 2, 3):
+        for ticket in sorted(arrivals.get(run, []), key=lambda ticket: (ticket["loaded_at"], ticket["record_id"])):
+            state[flat(ticket)[2]] = ticket, "pending_gate", 0
+        state.pop("", None)
+        for identity, (ticket, status, runs) in state.items():
+            if not status.startswith("pending"):
+                continue
+            if run != 2 and desk.reply(ticket, "gate") is not None:
+                waits = desk.gate(ticket)[1] and desk.reply(ticket, "qa") is None
+                status = "pending_qa" if waits else desk.outcome(ticket)
+            if not status.startswith("pending"):
+                published[identity] = next(((row[0], row[9]) for row in desk.accepted([ticket])), None)
+            state[identity] = ticket, status, runs + 1
+        yield run, state, published
+
+
+def drain_pending_requests(desk):
+    for run, state, published in _through_outage(desk):
+        for identity, (ticket, status, _) in state.items():
+            yield run, identity, ticket["record_id"], status, *(published.get(identity) or (None, None))
+
+
+def stuck_requests(desk):
+    *_, (_, state, _) = _through_outage(desk)
+    for identity, (ticket, status, runs) in state.items():
+        if status.startswith("pending"):
+            score = desk.gate(ticket)[0] if status == "pending_qa" else None
+            yield ticket["record_id"], identity, flat(ticket)[0], status, runs, score
+
+
+def stream_merged_dataset(desk):
+    return merge_qa_dataset(desk)
+
+
+def serve_ticket_catalog(desk):
+    searched = list(search_tickets(desk))
+    for run, ending in ((1, ".jsonl"), (2, "")):
+        records = ((shard, n, _search_fields(record)) for shard, n, record in desk.records if shard.endswith(ending))
+        listed = {
+            (shard, n): (shard, n, index, values["incident_number"], values["short_description"])
+            for index, (shard, n, values) in enumerate(records)
+        }
+        yield from ((run, "search", hit[0], *listed[hit[1:3]]) for hit in searched if hit[1:3] in listed)
+        for lookup in desk.table("incident_lookups"):
+            found = desk.records_by_number.get(tidy(lookup["incident_number"]), [])
+            yield from [(run, "lookup", lookup["lookup_id"], *listed[at[:2]]) for at in found if at[:2] in listed][:1]
+
+
+def catalog_ticket_details(desk):
+    found = {row[3:5] for row in lookup_incidents(desk)}
+    return [row for row in ticket_details(desk) if row[:2] in found]
+
+
+def reground_tickets(desk):
+    search = desk.searcher(
+        {"chunk_id": (path.split("/"), position), "key": (path, content), "embedding": embedding}
+        for path, position, *_, content, embedding, _ in desk.refreshed
+    )
+    for ticket in desk.tickets:
+        before = [(chunk["path"], chunk["text"]) for chunk, _ in desk.in_index(ticket)]
+        for rank, (chunk, score) in enumerate(search(ticket), 1):
+            previous = before.index(chunk["key"]) + 1 if chunk["key"] in before else None
+            yield ticket["record_id"], rank, chunk["key"][0], chunk["chunk_id"][1], score, previous
+
+
+def attach_original_tickets(desk):
+    by_identity = grouped(desk.records, lambda record: flat(record[2])[2])
+    for row in synthesize_from_raw_shards(desk):
+        copies = [record for record in by_identity[row[2]] if flat(record[2])[:3] == row[:3]]
+        others = [record for record in by_identity[row[2]] if row[2] and flat(record[2])[0] != row[0]]
+        original = json.dumps(copies[0][2], sort_keys=True, separators=",:")
+        yield *row[:3], *row[9:11], len(copies), *copies[0][:2], original, len(others)

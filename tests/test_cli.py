@@ -99,3 +99,20 @@ def test_watching_folders(spark, run, tmp_path, made_up_tables):
 def test_a_query_by_name(run):
     assert json.loads(run("query synthesis_counts --tables TABLES"))[0]["loaded"] == 90
     assert json.loads(run("query flatten_tickets --tables TABLES --output ~/flat")) == {"rows": 90}
+
+
+def test_browsing_a_catalog(run):
+    assert json.loads(run("catalog --shards ~/export --catalog ~/catalog"))["records"] == 3
+    assert run("search --catalog ~/catalog --query vpn").split() == ["1", "INC2", "Closed", "-", "vpn", "down"]
+    assert json.loads(run("show --catalog ~/catalog --incident INC2 --raw")) == json.loads(EXPORT["2.json"])
+    [traced] = json.loads(run(f"trace --catalog ~/catalog --incidents INC2 --force-qa {MODELS}"))
+    assert traced["qa_question"] == "vpn down"
+    assert "holds no catalog" in run("search --catalog ~/missing", status=1)
+
+
+def test_merging_offline_and_working_off_the_queue(run):
+    queued = json.loads(run("merge --tickets TABLES/ticket_records.parquet --output ~/qa --offline"))["queued"]
+    shown = json.loads(run("queue --output ~/qa --rows 2"))
+    assert [row["status"] for row in shown["waiting"]] == ["pending_gate"] * 2 and len(shown["runs"]) == 1
+    assert json.loads(run(f"merge --output ~/qa {MODELS}"))["answered"] == queued > 0
+    assert "no merged dataset" in run(f"merge --output ~/missing {MODELS}", status=1)
