@@ -68,17 +68,25 @@ def join_counted(rows: DataFrame, lookup: DataFrame, count: int, keys: Sequence[
     return attach(rows, lookup, keys, how)
 
 
-def screen(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose ``key`` occurs in ``lookup``, and few others. The key must have the same type in both.
+def with_screen(rows: DataFrame, lookup: DataFrame, key: str, into: str) -> DataFrame:
+    """Add ``into``: true for all ``rows`` whose ``key`` occurs in ``lookup``, and for few others.
 
-    The rows aren't shuffled. They meet a Bloom filter, whose size is the same however large the lookup is.
+    The key must have the same type in both. The rows aren't shuffled. They meet a Bloom filter, whose size is bounded
+    however large the lookup is.
     """
     word, bits = spare_name("word"), spare_name("bits")
     place, one = F.pmod(F.xxhash64(key), _FILTER_WORDS), F.lit(1).cast("long")
     probes = (F.call_function("shiftleft", one, F.pmod(F.hash(key, F.lit(turn)), 64)) for turn in range(_BITS_PER_KEY))
     mask = reduce(Column.bitwiseOR, probes)
     words = F.broadcast(lookup.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits)))
-    return rows.join(words, (place == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask), "left_semi")
+    met = rows.join(words, place == F.col(word), "left")
+    return met.withColumn(into, F.col(bits).bitwiseAND(mask).eqNullSafe(mask)).drop(word, bits)
+
+
+def screen(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` that ``with_screen`` marks."""
+    possible = spare_name("possible")
+    return with_screen(rows, lookup, key, possible).where(F.col(possible)).drop(possible)
 
 
 def join_rare(rows: DataFrame, lookup: DataFrame, count: int, key: str) -> DataFrame:

@@ -1,199 +1,125 @@
-"""Two interpolated Kneser-Ney bigram models, one of toxic and one of ordinary text, counted and applied by Spark.
+"""Two interpolated Kneser-Ney bigram models, one of toxic and one of ordinary text, estimated and applied by Spark.
 
-For a class ``c``, discount ``D`` and token ``w`` after ``v``::
+For a class ``c`` and a token ``w`` after ``v``::
 
-    P_c(w | v) = max(pairs_c(v, w) - D, 0) / after_c(v)  +  backoff_c(v) * P_c(w)
-    P_c(w)     = max(contexts_c(w) - D, 0) / contexts_c  +  backoff_c    * shared contexts(w) / shared contexts
+    P_c(w | v) = (pairs_c(v, w) - discount)  / after_c(v)   +  backoff_c(v) * P_c(w)
+    P_c(w)     = (continued_c(w) - discount) / continued_c  +  backoff_c    * shared(w) / shared
 
-An expression keeps its own term only if it is *telling*: clearly several times likelier in one class. The counts of
-all others, the rare ones above all, move down to the backoff that both classes share, so chance differences between
-the classes add no noise. As in revised Kneser pruning, a kept pair is one context of its token, and a pruned pair
-passes on its whole count.
+Following Kneser and Ney, the counts of each level are the discounts of the level above. ``continued_c(w)`` sums those
+of the pairs that end in ``w``, and ``shared(w)``, on which both classes fall back, those of ``w`` in both classes.
+
+Nothing is pruned: every expression that was seen has its own term. But the discount is a share of the count, which
+is the greater the rarer an expression is and the more evenly the classes use it. With a constant discount, chance
+differences between the classes, such as their mix of languages, add up over a text and outweigh its few insults.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmill.llm.expressions import LOWER_HALF, TermTable
 from deskmill.llm.frames import join_counted, settle
 
 CLASSES = ("toxic", "ordinary")
-DISCOUNT = 0.75
-
-_PHRASE_END = r"[.,;:!?\n。、！？]+"
-# Long words are cut, so that inflected forms share their stem and scripts without spaces get tokens too.
-_TOKEN = r"[\p{L}\p{M}\p{N}]{1,6}"
-_LOWER_HALF = 0xFFFFFFFF
-_TELLING_ODDS = 4.0
-# Critical values of the G-test: one in a hundred for tokens, one in a million for the far more numerous pairs.
-_TOKEN_EVIDENCE, _PAIR_EVIDENCE = 6.63, 23.93
-
-
-def phrases_of(text: Column | str) -> Column:
-    """The lower-cased parts of a text between punctuation marks and line ends."""
-    return F.split(F.lower(text), _PHRASE_END)
-
-
-def _padded_tokens(phrases: DataFrame) -> DataFrame:
-    """Each ``phrase`` as its ``tokens`` between two empty ones, which mark its ends."""
-    edge = F.array(F.lit(""))
-    return phrases.withColumn("tokens", F.concat(edge, F.regexp_extract_all("phrase", F.lit(_TOKEN), 0), edge))
-
 
-def _pair_places() -> Column:
-    return F.when(F.size("tokens") > 2, F.sequence(F.lit(1), F.size("tokens") - 1))
 
+@dataclass(frozen=True)
+class Discounts:
+    """An expression keeps the share ``((a - b) / (a + b)) ** sharpness`` of its counts, and the rest is its discount.
 
-def _pair_at(place: Column) -> Column:
-    """Two neighbouring tokens as one number: the hash of the first in the upper half, never 0, and the second below."""
-    previous, token = (F.hash(F.col("tokens")[at]).bitwiseOR(1).cast("long") for at in (place - 1, place))
-    return F.shiftleft(previous, 32).bitwiseOR(token.bitwiseAND(_LOWER_HALF))
-
-
-def _with_halves(rows: DataFrame) -> DataFrame:
-    pair = F.col("pair")
-    return rows.withColumns({"previous": F.shiftrightunsigned(pair, 32), "token": pair.bitwiseAND(_LOWER_HALF)})
-
-
-def count_expressions(phrases: DataFrame, counted: dict[str, Column], passes: int = 2) -> DataFrame:
-    """For each ``pair``, the sum of each ``counted`` weight over the phrases that hold it. True weighs 1.
-
-    Rows whose ``previous`` or ``token`` is 0 hold the sums over that side. A pair seen once is too rare ever to be
-    kept, so it appears only in those sums. Such pairs make the shuffle larger than the text, so each of the ``passes``
-    counts its share of the pairs and frees that disk space for the next.
+    ``a`` and ``b`` are its counts in the two classes, each scaled to the size of both together, plus a prior count.
+    Pairs are far more numerous than tokens, so more of them lean to one class by chance, and their prior is greater.
     """
-    distinct_pairs = F.array_distinct(F.transform(_pair_places(), _pair_at))
-    pairs = _padded_tokens(phrases).withColumn("pair", F.explode(distinct_pairs))
-    sides = F.array("pair", F.col("pair").bitwiseAND(_LOWER_HALF), F.col("pair").bitwiseAND(~_LOWER_HALF))
-    grouped = pairs.withColumn("pair", F.explode(sides)).groupBy("pair")
-    counts = _with_halves(grouped.agg(*(F.sum(weight.cast("long")).alias(name) for name, weight in counted.items())))
-    needed = counts.where((F.least("previous", "token") == 0) | (sum(map(F.col, CLASSES)) > 1))
-    shares = (settle(needed.where(F.pmod(F.xxhash64("pair"), passes) == share)) for share in range(passes))
-    return reduce(DataFrame.union, shares)
 
+    token_prior: float = 10.0
+    pair_prior: float = 200.0
+    sharpness: float = 4.0
 
-def _is_telling(toxic_share: float, evidence: float) -> Column:
-    """Whether a G-test rejects that neither class uses an expression more than ``_TELLING_ODDS`` times as much."""
+    def __post_init__(self) -> None:
+        if min(self.token_prior, self.pair_prior, self.sharpness) <= 0:
+            raise ValueError("The priors and the sharpness must be positive.")
 
-    def favours(ours: Column, theirs: Column, share: float) -> Column:
-        expected = (ours + theirs) * (_TELLING_ODDS * share / (_TELLING_ODDS * share + 1 - share))
-        terms = (
-            F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0)
-            for seen, due in ((ours, expected), (theirs, ours + theirs - expected))
-        )
-        return (ours > expected) & (2 * sum(terms) >= evidence)
-
-    toxic, ordinary = map(F.col, CLASSES)
-    return favours(toxic, ordinary, toxic_share) | favours(ordinary, toxic, 1 - toxic_share)
-
-
-def _discounted(count: Column) -> Column:
-    return F.greatest(count - DISCOUNT, F.lit(0.0))
+    def with_kept(self, counts: DataFrame, prior: float, sizes: Mapping[str, float]) -> DataFrame:
+        """Add ``kept_*``: what is left of the count of each class, given the classes' ``sizes``."""
+        toxic, ordinary = (F.col(name) * (sum(sizes.values()) / sizes[name]) + prior for name in CLASSES)
+        share = F.pow(F.abs(toxic - ordinary) / (toxic + ordinary), self.sharpness)
+        return counts.withColumns({f"kept_{name}": share * F.col(name) for name in CLASSES})
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """What the two models differ in. Column names end in the class.
+    """The log-ratio of the two models, as ``terms`` that tokens and pairs add to that of an unseen token."""
 
-    ``tokens`` holds ``P_c(w)`` as ``alone_*`` and ``backoff_c(w)`` as ``backoff_*``; ``pairs`` holds a kept pair's own
-    term as ``own_*`` and its backed-off term as ``lower_*``. Any other token has the log-ratio ``shared_log_ratio``.
-    """
-
-    tokens: DataFrame
-    pairs: DataFrame
-    shared_log_ratio: float
+    terms: TermTable
+    unseen_log_ratio: float
 
     @classmethod
-    def from_counts(cls, counts: DataFrame) -> ClassModels | None:
-        """The models for ``count_expressions`` with one column for each class, or None if a class has no text."""
-        is_token, is_history = F.col("previous") == 0, F.col("token") == 0
-        totals = counts.where(is_token).agg(*(F.sum(name).alias(name) for name in CLASSES)).first()
-        if not all(totals):
+    def from_counts(cls, counts: DataFrame, discounts: Discounts = Discounts()) -> ClassModels | None:
+        """The models for ``count_pairs`` with one group for each class, or None if a class has no text."""
+        sizes = _sums(counts, *CLASSES)
+        if not all(sizes.values()):
             return None
-        share = totals["toxic"] / sum(totals)
-        is_kept_pair = ~is_token & ~is_history & _is_telling(share, _PAIR_EVIDENCE)
-        tokens = settle(_token_counts(counts, is_kept_pair, is_token & _is_telling(share, _TOKEN_EVIDENCE)))
-
-        telling = F.col("telling")
-        own = {name: F.when(telling, _discounted(F.col(f"contexts_{name}"))).otherwise(0.0) for name in CLASSES}
-        merged_and_own = (F.struct(F.sum(f"merged_{name}"), F.sum(own[name])).alias(name) for name in CLASSES)
-        sums = tokens.agg(*merged_and_own).first()
-        contexts = {name: totals[name] - (sums[name][0] or 0) for name in CLASSES}
-        backoff = {name: 1 - (sums[name][1] or 0) / contexts[name] for name in CLASSES}
-        shared = sum(F.col(f"contexts_{name}") for name in CLASSES) / sum(contexts.values())
-        tokens = tokens.select(
-            "token",
-            *((own[name] / contexts[name] + backoff[name] * shared).alias(f"alone_{name}") for name in CLASSES),
-            *((1 - F.col(f"spent_{name}") / F.col(f"after_{name}")).alias(f"backoff_{name}") for name in CLASSES),
-            *(f"after_{name}" for name in CLASSES),
-        )
-        pairs = settle(_pair_terms(counts.where(is_kept_pair), tokens))
-        return cls(tokens, pairs, math.log(backoff["toxic"] / backoff["ordinary"]))
+        seen = counts.select("pair", *CLASSES).where(_in_both("{}") > 0)
+        halves = {"previous": F.shiftrightunsigned("pair", 32), "token": F.col("pair").bitwiseAND(LOWER_HALF)}
+        pairs = discounts.with_kept(seen.withColumns(halves), discounts.pair_prior, sizes)
+        tokens = settle(discounts.with_kept(_token_counts(pairs), discounts.token_prior, sizes))
+
+        totals = _sums(tokens.withColumn("rows", F.lit(1)), "rows", *CLASSES, *(f"kept_{name}" for name in CLASSES))
+        given_up = {name: totals[name] - totals[f"kept_{name}"] for name in CLASSES}
+        shared = (_in_both("{}") - _in_both("kept_{}")) / sum(given_up.values())
+        alone = {f"alone_{name}": (F.col(f"kept_{name}") + given_up[name] * shared) / totals[name] for name in CLASSES}
+        tokens = tokens.withColumns(alone)
+        unseen = math.log((given_up["toxic"] / totals["toxic"]) / (given_up["ordinary"] / totals["ordinary"]))
+        # Each token is followed by exactly one other, so its backoff weight is looked up together with it.
+        of_token = _log_ratio("alone") + _log_ratio("backoff") - unseen
+        terms = tokens.select("token", of_token, _in_both("after_{}")).union(_pair_terms(pairs, tokens, totals["rows"]))
+        return cls(TermTable.of(terms.toDF("expression", "term", "count")), unseen)
 
     def log_ratios(self, texts: DataFrame, *keys: str) -> DataFrame:
-        """For each key whose ``text`` has tokens, ``log_ratio``: toxic minus ordinary log-likelihood, per token.
-
-        Each token is followed by exactly one other, so its backoff weight is looked up together with it.
-        """
-
-        def log_ratio(*terms: str) -> Column:
-            toxic, ordinary = (sum(F.col(f"{term}_{name}") for term in terms) for name in CLASSES)
-            return F.log(toxic / ordinary)
-
-        of_tokens = self.tokens.select("token", (log_ratio("alone") + log_ratio("backoff")).alias("of_token"))
-        of_pairs = self.pairs.select("pair", (log_ratio("own", "lower") - log_ratio("lower")).alias("of_pair"))
-        phrases = _padded_tokens(texts.select(*keys, F.explode(phrases_of("text")).alias("phrase")))
-        places = phrases.withColumn("place", F.explode(_pair_places()))
-        seen = _with_halves(places.withColumn("pair", _pair_at(F.col("place"))))
-        seen = join_counted(seen, of_tokens, of_tokens.count(), ["token"])
-        seen = join_counted(seen, of_pairs, of_pairs.count(), ["pair"])
-        each = F.coalesce("of_token", F.lit(self.shared_log_ratio)) + F.coalesce("of_pair", F.lit(0.0))
+        """For each key, ``log_ratio``: its ``text``'s toxic minus ordinary log-likelihood per token, if it has any."""
         # Rounding hides the last digits, which depend on the order of the sum.
-        return seen.groupBy(*keys).agg(F.round(F.avg(each), 9).alias("log_ratio"))
+        ratio = F.round(F.col("mean") + self.unseen_log_ratio, 11)
+        return self.terms.per_token(texts, *keys).select(*keys, ratio.alias("log_ratio"))
 
 
-def _token_counts(counts: DataFrame, is_kept_pair: Column, is_telling_token: Column) -> DataFrame:
-    """The counts of the tokens that are telling or stand in a kept pair.
+def _sums(rows: DataFrame, *columns: str) -> dict[str, float]:
+    return rows.agg(*(F.sum(name).alias(name) for name in columns)).first().asDict()
 
-    ``merged_*`` is what kept pairs take from a token's ``contexts_*``, and ``spent_*`` what they take from ``after_*``.
-    """
-    flagged = counts.withColumns({"kept": is_kept_pair, "telling": is_telling_token})
-    relevant = flagged.where(F.col("kept") | (F.least("previous", "token") == 0))
-    each_side = F.posexplode(F.array("previous", "token")).alias("side", "token")
-    sides = relevant.select(*CLASSES, "kept", "telling", each_side)
-    leads, kept = F.col("side") == 0, F.col("kept")
 
-    def total(condition: Column, value: Column) -> Column:
-        return F.sum(F.when(condition, value).otherwise(0))
+def _in_both(column: str) -> Column:
+    return sum(F.col(column.format(name)) for name in CLASSES)
 
-    sums = []
+
+def _log_ratio(quantity: str) -> Column:
+    return F.log(F.col(f"{quantity}_toxic") / F.col(f"{quantity}_ordinary"))
+
+
+def _token_counts(pairs: DataFrame) -> DataFrame:
+    """For each ``token``: its continuation count in each class, and the ``after_*`` and ``backoff_*`` of its pairs."""
+    each_side = F.posexplode(F.array("previous", "token")).alias("side", "either")
+    leads, sums = F.col("side") == 0, []
     for name in CLASSES:
-        merged = total(~leads & kept, F.greatest(F.col(name) - 1, F.lit(0)))
+        count, kept = F.col(name), F.col(f"kept_{name}")
+        after = F.sum(F.when(leads, count))
         sums += [
-            merged.alias(f"merged_{name}"),
-            (total(~leads & ~kept, F.col(name)) - merged).alias(f"contexts_{name}"),
-            total(leads & kept, _discounted(F.col(name))).alias(f"spent_{name}"),
-            F.greatest(total(leads & ~kept, F.col(name)), F.lit(1)).alias(f"after_{name}"),
+            F.sum(F.when(~leads, count - kept)).alias(name),
+            after.alias(f"after_{name}"),
+            (1 - F.sum(F.when(leads, kept)) / F.greatest(after, F.lit(1))).alias(f"backoff_{name}"),
         ]
-    flags = F.bool_or("telling").alias("telling"), F.bool_or("kept").alias("paired")
-    by_token = sides.where(F.col("token") != 0).groupBy("token").agg(*flags, *sums)
-    return by_token.where(F.col("telling") | F.col("paired"))
-
-
-def _pair_terms(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
-    before = tokens.select(
-        F.col("token").alias("previous"), *(f"{term}_{name}" for term in ("after", "backoff") for name in CLASSES)
-    )
-    count = tokens.count()
-    pairs = join_counted(pairs, before, count, ["previous"])
-    pairs = join_counted(pairs, tokens.select("token", *(f"alone_{name}" for name in CLASSES)), count, ["token"])
-    return pairs.select(
-        "pair",
-        *((_discounted(F.col(name)) / F.col(f"after_{name}")).alias(f"own_{name}") for name in CLASSES),
-        *((F.col(f"backoff_{name}") * F.col(f"alone_{name}")).alias(f"lower_{name}") for name in CLASSES),
-    )
+    return pairs.select("*", each_side).groupBy(F.col("either").alias("token")).agg(*sums)
+
+
+def _pair_terms(pairs: DataFrame, tokens: DataFrame, token_count: int) -> DataFrame:
+    """Each pair, the log-ratio of what it gains in each class over backing off, and its count."""
+    before = (f"{quantity}_{name}" for quantity in ("after", "backoff") for name in CLASSES)
+    pairs = join_counted(pairs, tokens.select(F.col("token").alias("previous"), *before), token_count, ["previous"])
+    pairs = join_counted(pairs, tokens.select("token", *(f"alone_{name}" for name in CLASSES)), token_count, ["token"])
+    for name in CLASSES:
+        own = F.col(f"kept_{name}") / F.greatest(f"after_{name}", F.lit(1))
+        pairs = pairs.withColumn(f"gain_{name}", 1 + own / (F.col(f"backoff_{name}") * F.col(f"alone_{name}")))
+    return pairs.select("pair", _log_ratio("gain"), _in_both("{}"))

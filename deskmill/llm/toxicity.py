@@ -8,15 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.llm.frames import digest, join_counted, join_rare, settle, spare_name, with_lookup
-from deskmill.llm.kneser_ney import CLASSES, ClassModels, count_expressions, phrases_of
+from deskmill.llm.expressions import count_pairs
+from deskmill.llm.frames import digest, join_rare, settle, spare_name, with_lookup
+from deskmill.llm.kneser_ney import CLASSES, ClassModels, Discounts
 
 # One labelled text in so many is held back to see which log-ratios mean what.
 _CALIBRATION_FOLDS = 4
 # A mean log-ratio beyond this counts as certain.
 _CERTAIN = 50.0
-# So many texts count in full for a phrase: enough to make even a pair telling where about a tenth of all text is toxic.
-_FULL_VOTES = 12
 
 # Points (log-ratio, chance of being toxic) of a rising line.
 Curve = list[tuple[float, float]]
@@ -38,31 +37,12 @@ def rising_curve(bins: Iterable[tuple[float, float, int, int]]) -> Curve:
     return [(edge, 0.998 * chances[edge] + 0.002 * place / (len(chances) - 1)) for place, edge in enumerate(chances)]
 
 
-def _weight(texts: Column) -> Column:
-    """Every text adds weight, but ever less, so that thousands of near copies can't pass for a class's whole speech."""
-    damped = _FULL_VOTES * (1 + F.log(texts / _FULL_VOTES))
-    return F.rint(F.when(texts <= _FULL_VOTES, texts).otherwise(damped)).cast("int")
-
-
-def _weigh_phrases(examples: DataFrame) -> DataFrame:
-    """By ``phrase`` and ``is_toxic``: the ``weight`` of its texts, and the ``trial_weight`` of those not held back.
-
-    The exact copies of a text share one vote, so that finding them shuffles only digests.
-    """
-    keys, keyed = ["text_key", "is_toxic"], examples.withColumn("text_key", digest("text"))
-    copied = settle(keyed.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
-    voters = join_counted(keyed, copied, copied.count(), keys).withColumn("vote", 1 / F.coalesce("copies", F.lit(1)))
-    spoken = voters.withColumn("phrase", F.explode(F.array_distinct(phrases_of("text"))))
-    votes = {"weight": F.col("vote"), "trial_weight": F.when(F.col("held_back"), 0.0).otherwise(F.col("vote"))}
-    return spoken.groupBy("phrase", "is_toxic").agg(*(_weight(F.sum(vote)).alias(name) for name, vote in votes.items()))
-
-
 def _calibrate(models: ClassModels | None, examples: DataFrame) -> Curve | None:
-    """The curve that labelled ``examples`` show, from under 200 bins, or None unless they hold both classes."""
+    """The curve that labelled ``examples`` show, from under 300 bins, or None unless they hold both classes."""
     if models is None:
         return None
-    ratios = models.log_ratios(examples.withColumn("text_key", digest("text")), "text_key", "is_toxic")
-    binned = ratios.groupBy(F.round(8 * F.asinh(500 * F.col("log_ratio"))).alias("bin"))
+    ratios = settle(models.log_ratios(examples.withColumn("text_key", digest("text")), "text_key", "is_toxic"))
+    binned = ratios.dropna().groupBy(F.round(8 * F.asinh(1e6 * F.col("log_ratio"))).alias("bin"))
     figures = F.min("log_ratio"), F.max("log_ratio"), F.count_if("is_toxic").alias("toxic"), F.count("*").alias("texts")
     bins = sorted(binned.agg(*figures).drop("bin").collect())
     return rising_curve(bins) if 0 < sum(row.toxic for row in bins) < sum(row.texts for row in bins) else None
@@ -83,27 +63,24 @@ class ToxicityModel:
     curve: Curve | None
 
     @classmethod
-    def fit(cls, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    def fit(cls, documents: DataFrame, labels: DataFrame, discounts: Discounts = Discounts()) -> ToxicityModel:
         """Learn from the whole texts of all ``documents`` that have ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-        A phrase counts once for each different text of a class that holds it, so exact copies add nothing, while a
-        stock phrase keeps its evidence. Null ids and labels are ignored, and a document with conflicting labels is
-        toxic.
+        A pair of tokens counts once for each different text of a class that holds it, so exact copies and repeats
+        within a text add nothing. Null ids and labels are ignored, and a document with conflicting labels is toxic.
         """
         known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         verdicts = settle(known.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("is_toxic")))
-        examples = join_rare(documents.select("doc_id", "text"), verdicts, verdicts.count(), "doc_id")
-        examples = examples.withColumn("held_back", F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0)
+        labelled = join_rare(documents.select("doc_id", "text"), verdicts, verdicts.count(), "doc_id")
+        examples = labelled.select("text", "is_toxic").distinct()
+        held_back = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
 
-        phrases = settle(_weigh_phrases(examples))
         classes = dict(zip(CLASSES, (F.col("is_toxic"), ~F.col("is_toxic"))))
-        weights = {name: member.cast("int") * F.col("weight") for name, member in classes.items()}
-        trial = {f"trial_{name}": member.cast("int") * F.col("trial_weight") for name, member in classes.items()}
-        counts = count_expressions(phrases, weights | trial)
-
-        models = ClassModels.from_counts(counts)
+        trial = {f"trial_{name}": member & ~held_back for name, member in classes.items()}
+        counts = count_pairs(examples, classes | trial)
         trial_counts = counts.withColumns({name: F.col(f"trial_{name}") for name in CLASSES})
-        curve = _calibrate(ClassModels.from_counts(trial_counts), examples.where("held_back"))
+        curve = _calibrate(ClassModels.from_counts(trial_counts, discounts), examples.where(held_back))
+        models = ClassModels.from_counts(counts, discounts)
         return cls(models, curve or _calibrate(models, examples))
 
     def score(self, documents: DataFrame, into: str = "score") -> DataFrame:
@@ -115,9 +92,12 @@ class ToxicityModel:
         """
         if self.curve is None:
             return documents.withColumn(into, F.lit(0.0))
+        return with_lookup(documents, digest("text"), settle(self._scores_by_text(documents, into)))
+
+    def _scores_by_text(self, documents: DataFrame, into: str) -> DataFrame:
         ratios = self.models.log_ratios(documents.select(digest("text").alias("text_key"), "text"), "text_key")
-        scores = ratios.select("text_key", _along(self.curve, F.col("log_ratio")).alias(into))
-        return with_lookup(documents, digest("text"), scores).withColumn(into, F.coalesce(into, F.lit(0.0)))
+        score = F.when(F.isnull("log_ratio"), 0.0).otherwise(_along(self.curve, F.col("log_ratio")))
+        return ratios.select("text_key", score.alias(into))
 
     def drop_toxic(self, documents: DataFrame, threshold: float) -> DataFrame:
         """The rows that score below ``threshold``, unchanged."""

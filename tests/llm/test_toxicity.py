@@ -2,14 +2,18 @@
 
 import math
 import random
+import string
+import zlib
 from collections import Counter
 from statistics import fmean
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from deskmill.llm import frames
-from deskmill.llm.kneser_ney import CLASSES, DISCOUNT, ClassModels, count_expressions
+from deskmill.llm import expressions, frames, recipe
+from deskmill.llm.expressions import count_pairs
+from deskmill.llm.kneser_ney import CLASSES, ClassModels, Discounts
 from deskmill.llm.queries import toxicity_scores
 from deskmill.llm.toxicity import ToxicityModel, rising_curve
 from deskmill.sources.tables import literal_rows
@@ -27,58 +31,111 @@ def labelled_texts(count):
         yield number, f"{prose(number, 10)} {insert} {prose(-number, 10)}", toxic
 
 
-class PlainModel:
-    """Pruned Kneser-Ney for one class, straight from the formulas."""
+def pairs_of(text):
+    tokens = regex.findall(r"[\p{L}\p{M}\p{N}]{1,5}", (text or "").lower())
+    return list(zip(["", *tokens], [*tokens, ""])) if tokens else []
 
-    def __init__(self, name, pairs, kept_pairs, kept_tokens):
-        self.pairs, self.kept_pairs, self.kept_tokens = pairs[name], kept_pairs, kept_tokens
-        contexts = {other: Counter() for other in pairs}
-        for other, counts in pairs.items():
-            for pair, count in counts.items():
-                contexts[other][pair[1]] += 1 if pair in kept_pairs else count
-        self.contexts, self.shared = contexts[name], sum(contexts.values(), Counter())
 
-    def alone(self, token):
-        own = {one: max(self.contexts[one] - DISCOUNT, 0) / self.contexts.total() for one in self.kept_tokens}
-        return own.get(token, 0) + (1 - sum(own.values())) * self.shared[token] / self.shared.total()
+class PlainModels:
+    """Both models straight from the formulas, by class: True is toxic."""
 
-    def chance(self, previous, token):
-        after = max(sum(count for pair, count in self.pairs.items() if pair[0] == previous), 1)
-        own = {pair[1]: max(self.pairs[pair] - DISCOUNT, 0) / after for pair in self.kept_pairs if pair[0] == previous}
-        return own.get(token, 0) + (1 - sum(own.values())) * self.alone(token)
+    def __init__(self, labelled, discounts=Discounts()):
+        pairs = {True: Counter(), False: Counter()}
+        for text, toxic in labelled:
+            pairs[toxic].update(set(pairs_of(text)))
+        scale = {toxic: (pairs[True].total() + pairs[False].total()) / pairs[toxic].total() for toxic in pairs}
 
+        def kept(counts, toxic, item, prior):
+            a, b = (counts[side][item] * scale[side] + prior for side in counts)
+            return counts[toxic][item] * (abs(a - b) / (a + b)) ** discounts.sharpness
 
-def test_log_ratios_are_those_of_two_proper_language_models(spark):
-    def pairs_of(text):
-        return list(zip(["", *text.split()], [*text.split(), ""]))
+        self.own, self.after, self.spare, continued = ({True: Counter(), False: Counter()} for _ in range(4))
+        self.shared = Counter()
+        for toxic in pairs:
+            for (previous, token), count in pairs[toxic].items():
+                self.own[toxic][previous, token] = own = kept(pairs, toxic, (previous, token), discounts.pair_prior)
+                self.after[toxic][previous] += count
+                self.spare[toxic][previous] += count - own
+                continued[toxic][token] += count - own
+        for toxic in pairs:
+            for token, count in continued[toxic].items():
+                self.own[toxic][None, token] = own = kept(continued, toxic, token, discounts.token_prior)
+                self.after[toxic][None] += count
+                self.spare[toxic][None] += count - own
+                self.shared[token] += count - own
 
+    def chance(self, toxic, previous, token):
+        # Any chance will do for an unseen token, as it is the same in both classes.
+        chance = self.shared.get(token, 1) / (self.spare[True][None] + self.spare[False][None])
+        for history in (None, previous):
+            if seen := self.after[toxic][history]:
+                chance = (self.own[toxic][history, token] + self.spare[toxic][history] * chance) / seen
+        return chance
+
+    def log_ratio(self, text):
+        ratios = [math.log(self.chance(True, *pair) / self.chance(False, *pair)) for pair in pairs_of(text)]
+        return fmean(ratios) if ratios else None
+
+
+def log_ratios(spark, models, texts):
+    found = dict(tuples(models.log_ratios(literal_rows(spark, enumerate(texts), "place int, text string"), "place")))
+    return [found[place] for place in range(len(texts))]
+
+
+def fitted(spark, labelled):
+    """The model of (doc_id, text, toxic) rows."""
+    labels = literal_rows(spark, [(number, int(toxic)) for number, _, toxic in labelled], LABELS)
+    return ToxicityModel.fit(documents(spark, [row[:2] for row in labelled]), labels)
+
+
+@pytest.mark.parametrize("broadcast_terms", [expressions.MAX_BROADCAST_TERMS, 40, 0])
+def test_log_ratios_are_those_of_two_proper_language_models(spark, monkeypatch, broadcast_terms):
+    monkeypatch.setattr(expressions, "MAX_BROADCAST_TERMS", broadcast_terms)
     chance, words = random.Random(0), ["a", "b", "c", "d", "e"]
     endings = [("zorb", True), ("grim nack", True), ("nack grim", False), ("a", False)] * 150
     rows = [(f"{' '.join(chance.choices(words, k=4))} {end} {chance.choice(words)}", toxic) for end, toxic in endings]
+    rows += [("Größenwahn, ÉCOLE 日本語のテキスト 🙂 e\u0301", True), ("once only", True), ("", True), (None, False)]
     classes = dict(zip(CLASSES, (F.col("is_toxic"), ~F.col("is_toxic"))))
-    phrases = literal_rows(spark, rows, "phrase string, is_toxic boolean")
-    models = ClassModels.from_counts(count_expressions(phrases, classes))
-
-    vocabulary = ["", "zorb", "grim", "nack", *words]
-    listed = literal_rows(spark, zip(vocabulary), "word string")
-    named = dict(tuples(listed.selectExpr("(hash(word) | 1) & 4294967295", "word")))
-    halves = tuples(models.pairs.selectExpr("shiftrightunsigned(pair, 32)", "pair & 4294967295"))
-    kept = {(named[previous], named[token]) for previous, token in halves}
-    assert ("grim", "nack") in kept and ("b", "c") not in kept
-
-    pairs = {name: Counter() for name in CLASSES}
-    for text, toxic in rows:
-        pairs[CLASSES[not toxic]].update(set(pairs_of(text)))
-    toxic, ordinary = (PlainModel(name, pairs, kept, {"zorb"}) for name in CLASSES)
-    for model in (toxic, ordinary):
-        for previous in vocabulary:
-            assert sum(model.chance(previous, token) for token in vocabulary) == pytest.approx(1)
-    texts = ["a zorb b", "grim nack", "nack grim", "a b c", "zorb zorb zorb", "e grim a nack"]
-    expected = {
-        text: fmean(math.log(toxic.chance(*pair) / ordinary.chance(*pair)) for pair in pairs_of(text)) for text in texts
-    }
-    asked = literal_rows(spark, zip(texts, texts), "name string, text string")
-    assert dict(tuples(models.log_ratios(asked, "name"))) == pytest.approx(expected)
+    models = ClassModels.from_counts(count_pairs(literal_rows(spark, rows, "text string, is_toxic boolean"), classes))
+    assert len(models.terms.frequent.value[0]) <= broadcast_terms + 1
+
+    plain = PlainModels(rows)
+    for toxic in (True, False):
+        for previous in plain.shared:
+            assert sum(plain.chance(toxic, previous, token) for token in plain.shared) == pytest.approx(1)
+    texts = ["a zorb b", "grim nack", None, "nack grim", "a b c", "zorb zorb zorb", "...", "e grim a nack", ""]
+    texts += ["once only", "only once", "never seen", "größenwahn: école 日本語のテ e\u0301!"]
+    assert log_ratios(spark, models, texts) == pytest.approx(list(map(plain.log_ratio, texts)), abs=1e-10)
+
+
+def ranking_quality(scores, toxic):
+    """The chance that a toxic text scores above an ordinary one."""
+    sides = ([score for score, flag in zip(scores, toxic) if flag == side] for side in (True, False))
+    higher, lower = sides
+    return fmean((one > other) + (one == other) / 2 for one in higher for other in lower)
+
+
+@pytest.mark.parametrize("evidence", ["rare", "diffuse"])
+def test_rare_insults_and_slightly_likelier_words_are_learned(spark, evidence):
+    chance = random.Random(1)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(4, 8))) for _ in range(620)]
+    insults, common = words[:120], words[120:]
+
+    def text(number):
+        toxic = number % 5 == 0
+        if evidence == "rare":
+            chosen = chance.choices(common, k=30) + [insults[number // 5 % 120]] * toxic
+        else:
+            chosen = chance.choices(common, [3 if toxic and place < 125 else 1 for place in range(500)], k=80)
+        return number, " ".join(chance.sample(chosen, len(chosen))), toxic
+
+    # Each insult stands in just four of the labelled texts.
+    model, unseen = fitted(spark, list(map(text, range(2400)))), list(map(text, range(2400, 3000)))
+    scored = dict(tuples(model.score(documents(spark, [row[:2] for row in unseen])), "doc_id", "score"))
+    scores, toxic = [scored[number] for number, _, _ in unseen], [flag for _, _, flag in unseen]
+    assert ranking_quality(scores, toxic) >= 0.95
+    outcomes = Counter((flag, score >= 0.3) for score, flag in zip(scores, toxic))
+    assert outcomes[True, True] >= 108 and outcomes[False, True] <= 24
 
 
 def test_the_curve_pools_bins_that_fall():
@@ -91,6 +148,7 @@ def test_the_curve_pools_bins_that_fall():
 @pytest.mark.parametrize("broadcast_rows", [frames.MAX_BROADCAST_ROWS, -1])
 def test_words_and_pairs_are_caught_among_odd_rows_by_broadcast_and_by_shuffle(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(expressions, "MAX_BROADCAST_TERMS", broadcast_rows)
     texts = list(labelled_texts(1000))
     labels = [(number, int(toxic)) for number, _, toxic in texts[:800]]
     labels += [(0, 0), (1, 0), (1, None), (None, 1), (900_000, 1)]
@@ -110,18 +168,16 @@ def test_a_stock_insult_is_learned_from_different_texts_but_not_from_copies_or_r
     def text(number):
         return f"{prose(number, 10)}. {'Good day' if number % 4 else 'Utter zorb'}! {prose(-number, 10)}"
 
-    labelled = [(number, text(number), int(number % 4 == 0)) for number in range(400)]
-    labelled += [(1000 + copy, "Utter zorb! " + "Quib wug. " * 50, 1) for copy in range(49)]
-    labelled += [(2000 + copy, f"Frell dask. {prose(2000 + copy, 3)}", 0) for copy in range(2500)]
-    labels = literal_rows(spark, [(number, toxic) for number, _, toxic in labelled], LABELS)
-    model = ToxicityModel.fit(documents(spark, [row[:2] for row in labelled]), labels)
+    labelled = [(number, text(number), number % 4 == 0) for number in range(400)]
+    labelled += [(2000 + copy, f"Frell dask. {prose(2000 + copy, 3)}", False) for copy in range(2500)]
+    model = fitted(spark, labelled + [(1000 + copy, "Utter zorb! " + "Quib wug. " * 50, True) for copy in range(49)])
 
     unseen = documents(spark, [(number, text(number)) for number in range(400, 500)])
     flagged = {doc_id for doc_id, score in tuples(model.score(unseen), "doc_id", "score") if score >= 0.3}
     assert flagged == set(range(400, 500, 4))
-    asked = [("copied", "quib wug"), ("nearly copied", "frell dask"), ("unknown", "yarp snib")]
-    ratios = dict(tuples(model.models.log_ratios(literal_rows(spark, asked, "name string, text string"), "name")))
-    assert ratios["copied"] == ratios["nearly copied"] == ratios["unknown"]
+    plain = PlainModels({row[1:] for row in labelled} | {("Utter zorb! Quib wug. Quib wug.", True)})
+    asked = ["quib wug", "frell dask", "yarp snib"]
+    assert log_ratios(spark, model.models, asked) == pytest.approx(list(map(plain.log_ratio, asked)), abs=1e-10)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "only one class")]])
@@ -130,6 +186,19 @@ def test_nothing_is_toxic_without_both_classes(spark, rows):
     assert tuples(model.score(documents(spark, rows)), "score") == [(0.0,)] * len(rows)
 
 
+def test_the_query_ranks_the_given_documents_as_the_plain_models_do(spark, data_dir):
+    texts = {row["doc_id"]: row["text"] for row in given(data_dir, "documents")}
+    training = [row for row in given(data_dir, "labels") if zlib.crc32(str(row["doc_id"]).encode()) % 4 != 2]
+    plain = PlainModels({(texts[row["doc_id"]], row["toxic"] == 1) for row in training})
+    expected, folder = {doc_id: plain.log_ratio(text) for doc_id, text in texts.items()}, str(data_dir / "sf0.01")
+    table = recipe.read(spark, folder, "documents")
+    found = recipe.toxicity_model(spark, table, folder).models.log_ratios(table, "doc_id")
+    assert dict(tuples(found)) == pytest.approx(expected, abs=1e-10)
+    scores = dict(tuples(toxicity_scores(spark, folder), "doc_id", "score"))
+    ranked = [scores[doc_id] for doc_id in sorted(texts, key=lambda doc_id: expected[doc_id] or -math.inf)]
+    assert ranked == pytest.approx(sorted(ranked), abs=1e-8)
+
+
 def test_held_out_accuracy_on_the_given_documents(spark, data_dir):
     labels = {row["doc_id"]: row["toxic"] for row in given(data_dir, "labels", "sf0.1")}
     scored = rows_of(toxicity_scores(spark, str(data_dir / "sf0.1")))
