@@ -67,8 +67,9 @@ class LicenseScan:
         """One row for each ``doc_id`` and ``license`` found, with the best ``containment`` of one of its wordings.
 
         ``near_word`` is the first word of the first window that led to it. Whole texts are searched; null, empty and
-        too short ones give no row. Rows with the same id, null included, are reported together. Other columns are
-        ignored, and no rows give no rows.
+        too short ones give no row. A passage that fits the wordings of several licenses gives them all; it is the key
+        phrases that keep a license apart from its relatives. Rows with the same id, null included, are reported
+        together. Other columns are ignored, and no rows give no rows.
         """
         found = reduce(DataFrame.union, (self._matches(documents, some) for some in self._batches()))
         best = F.max("containment").alias("containment"), F.min("start").cast("long").alias("near_word")

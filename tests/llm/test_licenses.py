@@ -10,6 +10,30 @@ from deskmill.llm.queries import license_notices
 from tests.llm.corpus import assert_native, documents, given, in_order, odd_rows, prose, tuples, with_clashing_columns
 
 FOUND = ("doc_id", "license", "containment")
+# The university's original BSD wording, which differs from the templates in who holds the rights.
+BSD = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+with the distribution.
+%s
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+NO_ENDORSEMENT = """
+3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+ADVERTISING = """
+* All advertising materials mentioning features or use of this software must display the following acknowledgement:
+This product includes software developed by the University of California, Berkeley and its contributors.
+"""
 
 
 def words_of(text):
@@ -25,18 +49,28 @@ def spaced(text):
     return f" {' '.join(words_of(text))} "
 
 
-def key_phrases(wording):
-    return [spaced(phrase) for phrase in regex.findall(r"\{\{(.*?)\}\}", wording)]
+def has_key_phrases(wording, whole):
+    """Whether the marked phrases stand in order, with at most twice the wording's words between two of them."""
+    parts, ends = regex.split(r"\{\{|\}\}", wording), None
+    for between, phrase in zip(parts[::2], parts[1::2]):
+        gap, spans = 2 * len(words_of(between)), (found.span() for found in regex.finditer(spaced(phrase), whole))
+        ends = [
+            stop - 1
+            for start, stop in spans
+            if ends is None or any(end <= start and whole.count(" ", end, start) <= gap for end in ends)
+        ]
+    return ends != []
 
 
 def plain_scan(rows):
-    best, templates = {}, [(name, shingles(wording), key_phrases(wording)) for name, wording in NOTICES]
+    best, templates = {}, [(name, shingles(wording), wording) for name, wording in NOTICES]
     for doc_id, text, *_ in rows:
         present, whole = shingles(text), spaced(text)
-        for name, wanted, keys in templates:
-            if all(key in whole for key in keys):
-                best[doc_id, name] = max(best.get((doc_id, name), 0), len(wanted & present) / len(wanted))
-    return in_order((*key, share) for key, share in best.items() if share >= LicenseScan().min_containment)
+        for name, wanted, wording in templates:
+            share = len(wanted & present) / len(wanted)
+            if share >= LicenseScan.min_containment and has_key_phrases(wording, whole):
+                best[doc_id, name] = max(best.get((doc_id, name), 0), share)
+    return in_order((*key, share) for key, share in best.items())
 
 
 @pytest.mark.parametrize("band_rows", [1, 2])
@@ -89,8 +123,30 @@ def test_a_standard_gnu_header_gives_its_own_license_and_no_related_one(spark):
     assert tuples(found, "doc_id", "license") == expected
 
 
+def test_texts_as_they_stand_in_the_wild_give_just_their_own_licenses(spark):
+    cases = {
+        BSD % "": ["BSD-2-Clause"],
+        BSD % NO_ENDORSEMENT: ["BSD-3-Clause"],
+        BSD % (ADVERTISING + NO_ENDORSEMENT): ["BSD-4-Clause"],
+        BSD % NO_ENDORSEMENT + BSD % "": ["BSD-2-Clause", "BSD-3-Clause"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main;": ["GPL-2.0"],
+        "# SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->": ["CC-BY-NC-SA-4.0"],
+        "    Apache License\n  Version 2.0, January 2004\n\nTERMS AND CONDITIONS FOR USE": ["Apache-2.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0;": ["CC-BY-SA-4.0"],
+        "licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License": ["CC-BY-NC-3.0"],
+        "Photo: a friend (CC BY-NC 3.0)": ["CC-BY-NC-3.0"],
+        '<a href="https://creativecommons.org/licenses/by-nd/2.5/">': ["CC-BY-ND-2.5"],
+        "Use it under the MIT license or the Apache License (Version 2.0).": ["Apache-2.0", "MIT"],
+        "Creative Commons wrote version 4.0 at MIT, under a driving license.": [],
+    }
+    found = LicenseScan().find(documents(spark, list(enumerate(cases))))
+    expected = in_order((number, name) for number, names in enumerate(cases.values()) for name in names)
+    assert tuples(found, "doc_id", "license") == expected
+
+
 def test_odd_rows_and_templates_in_several_batches(spark, monkeypatch):
-    monkeypatch.setattr(licenses, "_MAX_BROADCAST_CHARACTERS", 1200)
+    monkeypatch.setattr(licenses, "_MAX_BROADCAST_CHARACTERS", sum(len(wording) for _, wording in NOTICES) // 3)
     notice = "Released under the MIT License."
     rows = odd_rows() + [(1, f"{prose(1, 60_000)} {notice}"), (None, notice), (2, notice), (2, notice)]
     rows.append((3, "All rights reserved. " * 2000))
