@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +11,6 @@ from deskmill.llm.frames import settle
 from deskmill.llm.link_trust import spread_trust
 from deskmill.operators.keyed import attach
 
-# Words in a host's name that mark it as gambling, adult, pill-selling, spam or advertising.
-SPAM_TERMS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
-
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -59,10 +54,23 @@ def _winning_rule(path: Column) -> Column:
     return F.get(F.filter("rules", lambda rule: F.startswith(path, rule["path"])), 0)
 
 
+def _listed_seeds(hosts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The hosts at or below a domain of ``seeds``, with the verdict that the nearest such domain is ``listed`` with."""
+    as_rules = seeds.select("host", F.lit("").alias("path"), "verdict")
+    return _rules_by_host(hosts, as_rules).select("host", F.col("rules")[0]["verdict"].alias("listed"))
+
+
+def _ruled_majorities(located: DataFrame, ruled_hosts: DataFrame) -> DataFrame:
+    """For each host with rules and pages, the verdict that rules give to the ``majority`` of its pages, if any."""
+    ruled = attach(located, ruled_hosts, ["host"], "inner").withColumn("rule", _winning_rule(F.col("path")))
+    decided = (F.when(2 * F.count_if(F.col("rule.verdict") == one) > F.count("*"), one) for one in ("allow", "block"))
+    return ruled.groupBy("host").agg(F.coalesce(*decided).alias("majority"))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
-    spam_terms: Sequence[str] = SPAM_TERMS,
+    seeds: DataFrame | None = None,
     min_distrust: float = 0.05,
     damping: float = 0.85,
     tolerance: float = 1e-3,
@@ -73,21 +81,25 @@ def judge_urls(
     starts with its own. The longest wins, then the one with the longer host, then block. Rules that lack a host or
     verdict are ignored.
 
-    Without a fitting rule the host decides. It is a seed if a rule fits its front page, or else, as blocked, if one of
-    the ``spam_terms`` is a word of its name. A seed keeps its verdict. Any other host is blocked if its distrust is at
+    Without a fitting rule the host decides. A seed keeps its verdict, which is the first of these that it has: that of
+    its nearest domain in ``seeds`` (``host``, ``verdict``; block wins a tie), such as a blocklist; that of the rule for
+    its front page; or that which rules give to over half of its pages. Any other host is blocked if its distrust is at
     least ``min_distrust`` and more than its trust. Scores are exact to within ``tolerance``, so keep that well below
     ``min_distrust``.
 
-    A URL that is null or has no ``://`` has an empty host and path, and is allowed. Null ``html`` has no links. Null
-    ids and repeated rows each get their row, other columns are ignored, and no rows give no rows.
+    A URL that is null or has no ``://`` has an empty host and path, and is allowed. Null ``html`` has no links. URLs
+    and ``html`` are read whole, however long. Null ids and repeated rows each get their row, other columns are ignored,
+    and no rows give no rows.
     """
     located = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     links = settle(host_links(pages))
     hosts = located.select("host").union(links.select("target")).distinct()
-    spam = "|".join(re.escape(term.lower()) for term in spam_terms)
-    named_as_spam = F.col("host").rlike(f"(?<![a-z])(?:{spam})(?![a-z])") if spam_terms else F.lit(False)
-    seed = F.coalesce(_winning_rule(F.lit("/"))["verdict"], F.when(named_as_spam, "block"))
-    hosts = settle(hosts.join(_rules_by_host(hosts, rules), "host", "left").withColumn("seed", seed))
+    ruled_hosts = _rules_by_host(hosts, rules)
+    listed = _listed_seeds(hosts, rules.limit(0) if seeds is None else seeds)
+    for facts in (ruled_hosts, listed, _ruled_majorities(located, ruled_hosts)):
+        hosts = hosts.join(facts, "host", "left")
+    seed = F.coalesce("listed", _winning_rule(F.lit("/"))["verdict"], "majority")
+    hosts = settle(hosts.select("host", "rules", seed.alias("seed")))
 
     scores = spread_trust(links, hosts.withColumn("trusted", F.col("seed") == "allow"), damping, tolerance)
     scored = hosts.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from deskmill.sources.tables import literal_rows
 from tests.llm.corpus import assert_native, given, in_order, tuples, with_clashing_columns
 
 PAGES, RULES = "page_id long, url string, html string", "host string, path string, verdict string"
+SEEDS = "host string, verdict string"
 
 
 def plain_ruling(page_id, url):
@@ -29,9 +31,33 @@ def plain_ruling(page_id, url):
     return page_id, host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, None))
 
 
-def assert_rules_hold(judged, pages):
-    ruled = judged.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict)")
-    assert tuples(ruled) == in_order(plain_ruling(*page[:2]) for page in pages)
+def plain_verdicts(pages, links=(), listed=None, damping=0.85):
+    """Whole results for pages of (page_id, url), with the PageRank equations solved directly."""
+    ruled = [plain_ruling(*page[:2]) for page in pages]
+    hosts = sorted({row[1] for row in ruled} | {target for _, target in links})
+
+    def seed(host):
+        domains = [domain for domain in listed or () if f".{host}".endswith(f".{domain}")]
+        votes = Counter(row[4] for row in ruled if row[1] == host)
+        majority = next((verdict for verdict, count in votes.items() if 2 * count > votes.total()), None)
+        return listed[max(domains, key=len)] if domains else plain_ruling(0, f"://{host}/")[4] or majority
+
+    seeds, adjacent = list(map(seed, hosts)), np.zeros((len(hosts), len(hosts)))
+    for source, target in links:
+        adjacent[hosts.index(source), hosts.index(target)] = source != target
+
+    def solved(edges, verdict):
+        steps = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
+        return np.linalg.solve(np.eye(len(hosts)) - damping * steps.T, [one == verdict for one in seeds])
+
+    trust, distrust = solved(adjacent, "allow"), solved(adjacent.T, "block")
+    by_graph = np.where((distrust >= 0.05) & (distrust > trust), "block", "allow").tolist()
+    of_host = {host: own or other for host, own, other in zip(hosts, seeds, by_graph)}
+    return in_order((*row[:4], row[4] or of_host[row[1]]) for row in ruled)
+
+
+def assert_verdicts(judged, pages, *graph):
+    assert tuples(judged, "page_id", "host", "path", "rule", "verdict") == plain_verdicts(pages, *graph)
     assert set(tuples(judged, "verdict")) == {("allow",), ("block",)}
 
 
@@ -71,6 +97,20 @@ def test_a_step_leaves_the_links_where_they_are_and_a_hub_is_spread_over_tasks(s
         assert [mass for (mass,) in tuples(step, "mass")] == pytest.approx([1.0] * 3000)
 
 
+def test_whole_verdicts_on_linked_pages_equal_the_plain_version(spark):
+    chance = random.Random(3)
+    hosts = [f"{part}site{n}.{end}" for n in range(20) for part, end in (("", "net"), ("m.", "net"), ("", "com"))]
+    hosts += ["a.org", "b.org", "adult-education.edu"]
+    listed = {"site1.net": "block", "site2.net": "block", "m.site2.net": "allow", "b.org": "block"}
+    sites = [(host, chance.choice(["de", "fr", "en", "en"]), chance.choice(hosts)) for host in hosts for _ in range(3)]
+    pages = [(number, f"http://{host}/{top}/x", linking(target)) for number, (host, top, target) in enumerate(sites)]
+    seeds = literal_rows(spark, [*listed.items(), ("site1.net", "allow"), (None, "block"), ("net", None)], SEEDS)
+    rules = literal_rows(spark, URL_RULES, RULES)
+    judged = judge_urls(literal_rows(spark, pages, PAGES), rules, seeds, damping=0.5, tolerance=1e-4)
+    assert_verdicts(judged, pages, [(host, target) for host, _, target in sites], listed, 0.5)
+    assert judged.where("rule IS NULL AND verdict = 'block' AND distrust < 1").count() > 10
+
+
 def test_distrust_flows_backwards_and_trust_outweighs_it(spark):
     sites = {
         "library.org": (linking("review.net"), "allow"),
@@ -85,7 +125,8 @@ def test_distrust_flows_backwards_and_trust_outweighs_it(spark):
     pages = [(number, f"http://{host}/x", html) for number, (host, (html, _)) in enumerate(sites.items())]
     odd_rules = [("Banned.net", None, "block"), (None, "/", "block"), ("net", "/", None)]
     rules = literal_rows(spark, [*URL_RULES, *odd_rules], RULES)
-    judged = judge_urls(literal_rows(spark, pages, PAGES), rules)
+    seeds = literal_rows(spark, [("big-casino.net", "block")], SEEDS)
+    judged = judge_urls(literal_rows(spark, pages, PAGES), rules, seeds)
     assert_native(judged)
     assert dict(tuples(judged, "host", "verdict")) == {host: verdict for host, (_, verdict) in sites.items()}
 
@@ -94,10 +135,11 @@ def test_unlinked_seeds_change_no_score_and_no_verdict(spark):
     chain = ["big-casino.net", "farm.net", "feeder.net", "far.net"]
     linked = [(host, linking(target)) for target, host in zip(chain, chain[1:])]
     unlinked = [(f"site{n}.org", None) for n in range(1000)] + [(f"casino{n}.net", None) for n in range(2000)]
+    seeds = literal_rows(spark, [(host, "block") for host in (chain[0], *dict(unlinked[1000:]))], SEEDS)
 
     def judged(sites):
         pages = [(number, f"http://{host}/x", html) for number, (host, html) in enumerate(sites)]
-        verdicts = judge_urls(literal_rows(spark, pages, PAGES), literal_rows(spark, URL_RULES, RULES))
+        verdicts = judge_urls(literal_rows(spark, pages, PAGES), literal_rows(spark, URL_RULES, RULES), seeds)
         return tuples(verdicts.where(F.col("page_id") < len(linked)), "page_id", "verdict", "distrust")
 
     expected = [(number, "block", pytest.approx(0.85 ** (number + 1))) for number in range(len(linked))]
@@ -119,7 +161,7 @@ def test_odd_urls_and_clashing_columns(spark):
     urls += ["http://a.com:80/de/", "a?b://c.com/fr/://d.org/", "http://" + "a." * 50_000 + "com/de/"]
     pages = [*((number, url, None) for number, url in enumerate(urls)), *[(None, "http://a.com/fr/", "")] * 2]
     table = with_clashing_columns(literal_rows(spark, pages, PAGES), ["host", "path", "rule", "verdict", "target"])
-    assert_rules_hold(judge_urls(table, literal_rows(spark, URL_RULES, RULES)), pages)
+    assert_verdicts(judge_urls(table, literal_rows(spark, URL_RULES, RULES)), pages)
 
 
 def test_ties_between_rules_go_to_the_longer_host_and_then_to_block(spark):
@@ -135,4 +177,4 @@ def test_no_pages_and_no_rules(spark):
 
 def test_the_query_on_the_given_pages(spark, data_dir):
     pages = [(row["page_id"], row["url"]) for row in given(data_dir, "pages")]
-    assert_rules_hold(url_verdicts(spark, str(data_dir / "sf0.01")), pages)
+    assert_verdicts(url_verdicts(spark, str(data_dir / "sf0.01")), pages)
