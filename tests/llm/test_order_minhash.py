@@ -1,6 +1,7 @@
 """Order MinHash against a plain version, and its sensitivity to edits."""
 
 import random
+import re
 import struct
 from collections import Counter
 
@@ -20,7 +21,7 @@ def chained(*parts):
 
 
 def plain_fingerprint(text, sketch):
-    tokens = [chained(word) for word in (text or "").encode().split()]
+    tokens = [chained(word) for word in re.sub("([\u3400-\u9fff])", r" \1 ", text or "").encode().split()]
     starts = range(max(len(tokens) - sketch.kmer_tokens, 0) + 1)
     kmers, seen, ranks = [chained(*tokens[start : start + sketch.kmer_tokens]) for start in starts], Counter(), []
     for kmer in kmers:
@@ -41,7 +42,7 @@ def likeness_to(spark, original, others, sketch):
 
 
 def test_odd_and_repetitive_texts_match_the_plain_version(spark):
-    rows = [row for row in odd_rows() if row[0] != 904] + [(1, "a b " * 20_000), (2, "a b"), (3, "a b c d")]
+    rows = odd_rows() + [(1, "a b " * 20_000), (2, "a b"), (3, "a b c d")]
     table = with_clashing_columns(documents(spark, rows))
     for sketch in (OrderMinHash(), OrderMinHash(kmer_tokens=3, tuple_size=4, slots=5)):
         signed = table.select("doc_id", sketch.fingerprint("text"))
