@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.llm.batches import slices_of
-from deskmill.llm.frames import as_bytes, settle, with_screen
+from deskmill.llm.frames import as_bytes, store, with_screen
 from deskmill.operators.keyed import attach
 from deskmill.workers import once_per_worker
 
@@ -79,7 +79,7 @@ def count_pairs(texts: DataFrame, groups: dict[str, Column]) -> DataFrame:
     """Every ``pair`` of every ``text``, with the number of rows that hold it in each of the named ``groups``."""
     marked = texts.select(as_bytes("text").alias("text"), *(member.alias(name) for name, member in groups.items()))
     counted = marked.mapInArrow(_count, ", ".join(f"{name} long" for name in ("pair", *groups)))
-    return settle(counted.groupBy("pair").agg(*(F.sum(name).alias(name) for name in groups)))
+    return store(counted.groupBy("pair").agg(*(F.sum(name).alias(name) for name in groups)), "pair-counts")
 
 
 def _look_up(batches: Iterator[pa.RecordBatch], frequent: Broadcast, list_rest: bool) -> Iterator[pa.RecordBatch]:

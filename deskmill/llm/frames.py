@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from deskmill.operators.keyed import attach
-from deskmill.session import cut_lineage, prepare
+from deskmill.session import cut_lineage, prepare, scratch_folder
+from deskmill.sources.tables import read_parquet
 from deskmill.workers import once_per_worker
 
 # Lookups of a few numbers a row are broadcast up to this many rows, which take some tens of megabytes.
@@ -24,22 +26,36 @@ _FILTER_WORDS, _BITS_PER_KEY = 500_000, 3
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder, and free the shuffle files that it took right away."""
-    settings = prepare(rows.sparkSession).conf
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    settings = prepare(spark).conf
     # A global lock would keep the classes that call this from being sent to tasks.
     with once_per_worker("settings lock", None, threading.Lock):
         before = settings.get(_FREE_SHUFFLES)
         settings.set(_FREE_SHUFFLES, "true")
         try:
-            # A DataFrame reads the setting when it is made. Naming its columns anew also gives them new identities,
-            # without which Spark confuses two checkpoints of the same columns once they meet in a join.
-            freeing = rows.toDF(*rows.columns)
+            yield
         finally:
             settings.set(_FREE_SHUFFLES, before)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into the shared folder, and free the shuffle files that it took right away."""
+    with _freeing_shuffles(rows.sparkSession):
+        # A DataFrame reads the setting when it is made. Naming its columns anew also gives them new identities,
+        # without which Spark confuses two checkpoints of the same columns once they meet in a join.
+        freeing = rows.toDF(*rows.columns)
     return cut_lineage(freeing)
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """``settle`` as Parquet, in which many narrow rows take a fraction of the space and are read much faster."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
+    return read_parquet(rows.sparkSession, folder, rows.schema.toDDL())
+
+
 def spare_name(purpose: str) -> str:
     """A name for a working column that no input column has."""
     return f"_{purpose}_{uuid.uuid4().int % 10**12}"
