@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.llm.batches import slices_of
-from deskmill.llm.frames import as_bytes, store, with_screen
+from deskmill.llm.frames import as_bytes, settle, store, with_screen
 from deskmill.operators.keyed import attach
 from deskmill.workers import once_per_worker
 
@@ -122,11 +122,18 @@ class TermTable:
         rare = None if highest_rare is None else terms.where(is_rare).select("expression", "term")
         return cls(terms.sparkSession.sparkContext.broadcast(frequent), rare)
 
-    def per_token(self, texts: DataFrame, *keys: str) -> DataFrame:
+    def per_token(self, texts: DataFrame, *keys: str, passes: int = 1) -> DataFrame:
         """For each key, ``mean``: the terms of all tokens and pairs of its ``text``, per token; null without a token.
 
-        An expression that the table lacks counts as 0. Most of those are screened out before the join.
+        An expression that the table lacks counts as 0, and most of those are screened out before the join. What is left
+        can take as much space as the texts, so each of the ``passes`` joins its share and frees that for the next.
         """
+        if self.rare is None:
+            return settle(self._means(texts, keys))
+        shares = (texts.where(F.pmod(F.xxhash64(*keys), passes) == share) for share in range(passes))
+        return reduce(DataFrame.union, (settle(self._means(share, keys)) for share in shares))
+
+    def _means(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         held = [f"key_{place}" for place in range(len(keys))]
         keyed = texts.select(*keys, as_bytes("text")).toDF(*held, "text")
         schema = f"{keyed.drop('text').schema.toDDL()}, tokens long, total double, rest array<long>"

@@ -13,16 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from deskmill.operators.keyed import attach
+from deskmill.operators.keyed import attach, fits_broadcast
 from deskmill.session import cut_lineage, prepare, scratch_folder
 from deskmill.sources.tables import read_parquet
 from deskmill.workers import once_per_worker
 
 # Lookups of a few numbers a row are broadcast up to this many rows, which take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+MAX_LOOKUP_BYTES = 64 << 20
 
 # A Bloom filter of so many 64-bit words passes about 1 in 500 strangers at a million keys, and 1 in 20 at five million.
 _FILTER_WORDS, _BITS_PER_KEY = 500_000, 3
+# With more keys, it passes so many that it doesn't pay for a second scan.
+_MOST_FILTERED_KEYS = 15_000_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -112,6 +115,23 @@ def join_rare(rows: DataFrame, lookup: DataFrame, count: int, key: str) -> DataF
     return join_counted(candidates, lookup, count, [key], "inner")
 
 
+def join_sparse(rows: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
+    """``with_lookup`` for wide ``rows`` of which few match a stored ``lookup``, whose columns have spare names.
+
+    A small lookup is broadcast. With a larger one, the rows that a Bloom filter rules out go past the join.
+    """
+    name, possible = spare_name("key"), spare_name("possible")
+    rows, lookup = rows.withColumn(name, key), lookup.toDF(name, *lookup.columns[1:])
+    if fits_broadcast(lookup, MAX_LOOKUP_BYTES):
+        return rows.join(F.broadcast(lookup), name, "left").drop(name)
+    if lookup.count() > _MOST_FILTERED_KEYS:
+        return attach(rows, lookup, [name]).drop(name)
+    marked = with_screen(rows, lookup, name, possible)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in lookup.schema[1:]}
+    passed_by = marked.where(~F.col(possible)).withColumns(nulls)
+    return attach(marked.where(F.col(possible)), lookup, [name]).union(passed_by).drop(name, possible)
+
+
 def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
     """Add to ``rows`` the columns of the ``lookup`` row whose first column equals ``key``, or nulls if there is none.
 

@@ -80,11 +80,11 @@ class ClassModels:
         terms = tokens.select("token", of_token, _in_both("after_{}")).union(_pair_terms(pairs, tokens, totals["rows"]))
         return cls(TermTable.of(terms.toDF("expression", "term", "count")), unseen)
 
-    def log_ratios(self, texts: DataFrame, *keys: str) -> DataFrame:
+    def log_ratios(self, texts: DataFrame, *keys: str, passes: int = 1) -> DataFrame:
         """For each key, ``log_ratio``: its ``text``'s toxic minus ordinary log-likelihood per token, if it has any."""
         # Rounding hides the last digits, which depend on the order of the sum.
         ratio = F.round(F.col("mean") + self.unseen_log_ratio, 11)
-        return self.terms.per_token(texts, *keys).select(*keys, ratio.alias("log_ratio"))
+        return self.terms.per_token(texts, *keys, passes=passes).select(*keys, ratio.alias("log_ratio"))
 
 
 def _sums(rows: DataFrame, *columns: str) -> dict[str, float]:

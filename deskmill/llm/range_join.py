@@ -211,7 +211,8 @@ def group_near_vectors(embeddings: DataFrame, threshold: float = 0.9, block_size
     its own included) and ``kept`` (that id is its own). Vectors that are null, empty or zero, or hold a null or
     non-finite number, link with nothing, nor do vectors of different lengths. Repeated rows link with each other. Equal
     ids link nothing, and a null id is the smallest only where there is no other. Other columns are ignored, and no
-    rows give no rows. Links are counted inside the tiles, so the pairs of a dense group are never written out.
+    rows give no rows. Vectors count in full, however long. Links are counted inside the tiles, so the pairs of a dense
+    group are never written out.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1.")

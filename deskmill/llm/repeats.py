@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from deskmill.llm.batches import in_batches, per_value, rows_in
-from deskmill.llm.frames import as_bytes, digest, join_counted, settle, spare_name, with_lookup
+from deskmill.llm.frames import as_bytes, digest, join_counted, join_sparse, settle, spare_name, with_lookup
 from deskmill.llm.suffixes import bucket_pointers, find_stretches, runs_of
 from deskmill.operators.keyed import attach
 
@@ -134,6 +134,8 @@ def _spans(steps: list[int], window: int) -> list[tuple[int, int]]:
 
 
 def _spans_by_text(documents: DataFrame, window: int, max_bucket_bytes: int) -> DataFrame:
+    if window < 1:
+        raise ValueError("A repeat is at least one byte long.")
     anchor = max(1, window // 3)
     candidates = _candidates(documents, window, anchor)
     buckets = _bounded_buckets(candidates, window, anchor, max_bucket_bytes).groupBy("bucket")
@@ -166,8 +168,6 @@ def mark_repeats(
     full. Ids play no part, so repeated rows are copies of each other. A column named ``into`` is replaced, all others
     pass through, and no rows give no rows.
     """
-    if min_bytes < 1:
-        raise ValueError("A repeat is at least one byte long.")
     found = _spans_by_text(documents, min_bytes, max_bucket_bytes).withColumnRenamed("spans", into)
     return with_lookup(documents, digest("text"), found).withColumn(into, F.coalesce(into, F.array().cast(_SPANS)))
 
@@ -182,16 +182,17 @@ def kept_bytes(text: Column | str, spans: Column | str) -> Column:
     return per_value(lambda data, cuts: b"".join(_between(data, cuts)), "binary")(as_bytes(text), spans)
 
 
-def _kept_text(data: bytes | None, spans: list[dict]) -> bytes | None:
+def _kept_text(data: bytes | None, spans: list[dict] | None) -> bytes | None:
     return b"".join(part.decode(errors="ignore").encode() for part in _between(data, spans)) if spans else data
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_bytes: int = 200, max_bucket_bytes: int = 1 << 20) -> DataFrame:
     """The documents without the spans of ``mark_repeats``, nor the rest of any character that a span splits.
 
     A text without spans stays as it is, null included. A row goes if the removal leaves only white space.
     """
     spans = spare_name("spans")
-    marked = mark_repeats(documents, min_bytes, into=spans)
-    kept = per_value(_kept_text, "binary").asNondeterministic()(F.col("text").cast("binary"), spans).cast("string")
-    return marked.withColumn("text", kept).where((F.size(spans) == 0) | F.col("text").rlike(r"\S")).drop(spans)
+    found = _spans_by_text(documents, min_bytes, max_bucket_bytes).where(F.size("spans") > 0)
+    marked, is_cut = join_sparse(documents, digest("text"), found.toDF("text_key", spans)), F.isnotnull(spans)
+    kept = per_value(_kept_text, "binary").asNondeterministic()(F.when(is_cut, as_bytes("text")), spans).cast("string")
+    return marked.withColumn("text", F.coalesce(kept, "text")).where(~is_cut | F.col("text").rlike(r"\S")).drop(spans)

@@ -13,15 +13,15 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from deskmill.functions.vectors import strips
 from deskmill.llm.batches import per_value
 from deskmill.llm.components import LINKS, Forest, with_component_ids
-from deskmill.llm.frames import as_bytes, digest, join_counted, row_key, settle, spare_name
-from deskmill.operators.keyed import attach, top_per_key
+from deskmill.llm.frames import as_bytes, digest, join_counted, join_sparse, row_key, settle, spare_name
+from deskmill.operators.keyed import attach
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_535
@@ -117,12 +117,19 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_size
     return filled.mapInArrow(partial(_verify, max_distance=max_distance), LINKS)
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _document_key() -> Column:
+    return row_key("doc_id", digest("text"))
+
+
+def _signed(documents: DataFrame, shingle_words: int) -> DataFrame:
     fingerprint = per_value(partial(simhash, shingle_words=shingle_words), "long")(as_bytes("text"))
-    key = row_key("doc_id", digest("text")).alias("key")
-    signed = settle(documents.select("doc_id", key, fingerprint.alias("node")))
-    distinct = settle(signed.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    return attach(signed, with_component_ids(distinct, link_fingerprints(distinct, max_distance)), ["node"])
+    return settle(documents.select("doc_id", _document_key().alias("key"), fingerprint.alias("node")))
+
+
+def _components(signed: DataFrame, order: Column | str, max_distance: int) -> DataFrame:
+    """Each fingerprint, with the least ``order`` of its documents (``first_id``) and its group (``component_id``)."""
+    distinct = settle(signed.groupBy("node").agg(F.min(order).alias("first_id")))
+    return with_component_ids(distinct, link_fingerprints(distinct, max_distance))
 
 
 def group_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -133,7 +140,8 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance
     Equal ids link nothing. A row with a null id takes its component's id, which is null only if all its ids are.
     Other columns are ignored, and no rows give no rows.
     """
-    grouped = _grouped(documents, shingle_words, max_distance)
+    signed = _signed(documents, shingle_words)
+    grouped = attach(signed, _components(signed, "doc_id", max_distance), ["node"])
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
@@ -142,10 +150,17 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
 
     Null ids come last. Ties are decided by the text's digest and then by the other columns, so reruns agree.
     """
-    grouped = _grouped(documents, shingle_words, max_distance)
-    key, place = spare_name("key"), spare_name("place")
-    winners = top_per_key(grouped, ["root"], [F.asc_nulls_last("doc_id"), "key"], 1).select(F.col("key").alias(key))
-    rest = F.to_json(F.struct("*").dropFields("text"))
-    keyed = documents.withColumn(key, row_key("doc_id", digest("text")))
-    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
-    return numbered.where(F.col(place) == 1).join(winners, key, "semi").drop(key, place)
+    signed = _signed(documents, shingle_words)
+    key, wins, place = spare_name("key"), spare_name("wins"), spare_name("place")
+    groups = _components(signed, F.struct(F.isnull("doc_id"), "doc_id", "key"), max_distance)
+    winners = groups.where("first_id.key = component_id.key").select("first_id.key", F.lit(True).alias(wins))
+    fates = signed.groupBy("key").count().join(winners, "key", "left").withColumn(wins, F.isnotnull(wins))
+    contested = settle(fates.where(~F.col(wins) | (F.col("count") > 1)).select("key", wins))
+
+    judged = join_sparse(documents.withColumn(key, _document_key()), F.col(key), contested)
+    kept = judged.where(F.isnull(wins))
+    if not contested.where(F.col(wins)).isEmpty():
+        by_rest = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
+        tied = judged.where(F.col(wins)).withColumn(place, F.row_number().over(by_rest))
+        kept = kept.union(tied.where(F.col(place) == 1).drop(place))
+    return kept.drop(key, wins)

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.llm.expressions import count_pairs
-from deskmill.llm.frames import digest, join_rare, settle, spare_name, with_lookup
+from deskmill.llm.frames import digest, join_rare, join_sparse, settle, spare_name, with_lookup
 from deskmill.llm.kneser_ney import CLASSES, ClassModels, Discounts
 
 # One labelled text in so many is held back to see which log-ratios mean what.
 _CALIBRATION_FOLDS = 4
 # A mean log-ratio beyond this counts as certain.
 _CERTAIN = 50.0
+# A corpus meets the rare terms in so many shares, which keeps their shuffle files well below its own size.
+_SCORING_PASSES = 3
 
 # Points (log-ratio, chance of being toxic) of a rising line.
 Curve = list[tuple[float, float]]
@@ -41,7 +43,7 @@ def _calibrate(models: ClassModels | None, examples: DataFrame) -> Curve | None:
     """The curve that labelled ``examples`` show, from under 300 bins, or None unless they hold both classes."""
     if models is None:
         return None
-    ratios = settle(models.log_ratios(examples.withColumn("text_key", digest("text")), "text_key", "is_toxic"))
+    ratios = models.log_ratios(examples.withColumn("text_key", digest("text")), "text_key", "is_toxic")
     binned = ratios.dropna().groupBy(F.round(8 * F.asinh(1e6 * F.col("log_ratio"))).alias("bin"))
     figures = F.min("log_ratio"), F.max("log_ratio"), F.count_if("is_toxic").alias("toxic"), F.count("*").alias("texts")
     bins = sorted(binned.agg(*figures).drop("bin").collect())
@@ -92,14 +94,18 @@ class ToxicityModel:
         """
         if self.curve is None:
             return documents.withColumn(into, F.lit(0.0))
-        return with_lookup(documents, digest("text"), settle(self._scores_by_text(documents, into)))
+        return with_lookup(documents, digest("text"), self._scores_by_text(documents, into))
 
     def _scores_by_text(self, documents: DataFrame, into: str) -> DataFrame:
-        ratios = self.models.log_ratios(documents.select(digest("text").alias("text_key"), "text"), "text_key")
+        keyed = documents.select(digest("text").alias("text_key"), "text")
+        ratios = self.models.log_ratios(keyed, "text_key", passes=_SCORING_PASSES)
         score = F.when(F.isnull("log_ratio"), 0.0).otherwise(_along(self.curve, F.col("log_ratio")))
         return ratios.select("text_key", score.alias(into))
 
     def drop_toxic(self, documents: DataFrame, threshold: float) -> DataFrame:
         """The rows that score below ``threshold``, unchanged."""
+        if self.curve is None:
+            return documents.where(F.lit(threshold > 0))
         score = spare_name("score")
-        return self.score(documents, score).where(F.col(score) < threshold).drop(score)
+        toxic = self._scores_by_text(documents, score).where(F.col(score) >= threshold)
+        return join_sparse(documents, digest("text"), toxic).where(F.isnull(score)).drop(score)

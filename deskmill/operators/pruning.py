@@ -19,8 +19,9 @@ from deskmill.functions.nearest import SAMPLE_PER_CENTRE, best_possible, nearest
 from deskmill.functions.vectors import strips, to_lists, to_matrix, unit_rows
 from deskmill.operators.keyed import top_per_key
 from deskmill.operators.ordering import draw
-from deskmill.operators.tiles import search_in_tiles
+from deskmill.operators.tiles import search_in_tiles, vector_bytes
 from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage
+from deskmill.sources.tables import literal_rows
 
 # Smaller cells prune more. Where nothing can be pruned, a query is copied this many times for each tile of vectors.
 _CELLS_PER_TILE = 2
@@ -35,24 +36,30 @@ def cells_needed(vector_bytes: int, tile_bytes: int) -> int:
 
 @dataclass(frozen=True)
 class Cells:
-    """The ``centres``, the widest angle between each and its vectors, and the length of the ``longest`` vector."""
+    """The ``centres``, the widest angle between each and its vectors, and the bytes that those take.
+
+    ``longest`` is the length of the longest vector of all.
+    """
 
     centres: np.ndarray
     radii: np.ndarray
+    sizes: np.ndarray
     longest: float = 0.0
 
     @classmethod
-    def fit(cls, vectors: DataFrame, count: int, width: int, wanted: int) -> Cells:
-        """Empty cells for ``count`` vectors of ``width`` bytes. Only a sample of bounded size is collected.
+    def around(cls, centres: np.ndarray | None) -> Cells:
+        """Empty cells. None gives a single one, which needs no centre."""
+        centres = np.zeros((1, 0), np.float32) if centres is None else centres
+        return cls(centres, np.full(len(centres), _UNUSED, np.float32), np.zeros(len(centres), np.int64))
 
-        A single cell needs no centre.
-        """
-        centres = np.zeros((1, 0), np.float32)
-        if min(count, wanted) > 1:
-            size = min(SAMPLE_PER_CENTRE * wanted, MAX_BROADCAST_BYTES // width)
-            sample = draw(vectors.select("chunk_id", "embedding"), size, count, "chunk_id").toArrow()
-            centres = rough_centres(unit_rows(to_matrix(sample["embedding"].combine_chunks())), wanted)
-        return cls(centres, np.full(len(centres), _UNUSED, np.float32))
+    @classmethod
+    def fit(cls, vectors: DataFrame, count: int, width: int, wanted: int) -> Cells:
+        """Empty cells for ``count`` vectors of ``width`` bytes. Only a sample of bounded size is collected."""
+        if min(count, wanted) <= 1:
+            return cls.around(None)
+        size = min(SAMPLE_PER_CENTRE * wanted, MAX_BROADCAST_BYTES // width)
+        sample = draw(vectors.select("chunk_id", "embedding"), size, count, "chunk_id").toArrow()
+        return cls.around(rough_centres(unit_rows(to_matrix(sample["embedding"].combine_chunks())), wanted))
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the nearest ``cell`` to each ``embedding``, its ``angle`` to that centre, and its ``length``."""
@@ -70,10 +77,11 @@ class Cells:
 
     def covering(self, placed: DataFrame) -> Cells:
         """These cells, widened to hold the ``placed`` vectors as well."""
-        extents = placed.groupBy("cell").agg(F.max("angle"), F.max("length")).toArrow()
-        (used, angles, lengths), radii = (column.to_numpy() for column in extents.columns), self.radii.copy()
-        radii[used] = np.maximum(radii[used], angles)
-        return Cells(self.centres, radii, float(lengths.max(initial=self.longest)))
+        extents = placed.groupBy("cell").agg(F.max("angle"), F.max("length"), vector_bytes()).toArrow()
+        used, angles, lengths, added = (column.to_numpy() for column in extents.columns)
+        radii, sizes = self.radii.copy(), self.sizes.copy()
+        radii[used], sizes[used] = np.maximum(radii[used], angles), sizes[used] + added
+        return Cells(self.centres, radii, sizes, float(lengths.max(initial=self.longest)))
 
     def promising(self, queries: DataFrame) -> DataFrame:
         """Each query once for every other ``cell`` that may hold a score as high as its ``floor``, if it has one."""
@@ -107,12 +115,10 @@ class CellIndex:
         """Cluster vectors (chunk_id, embedding) for this session only."""
         vectors = cut_lineage(vectors)
         count, width = vectors.agg(F.count("*"), F.max(F.size("embedding")) * 4).first()
-        cells = Cells.fit(vectors, count, width, cells_needed(count * width, tile_bytes))
-        placed = cells.place(vectors)
-        if len(cells.centres) > 1:
-            placed = cut_lineage(placed)
-            cells = cells.covering(placed)
-        return cls(cells, lambda visits: placed, tile_bytes)
+        wanted = cells_needed(count * width, tile_bytes)
+        cells = Cells.fit(vectors, count, width, wanted) if wanted > 1 else Cells.around(None)
+        placed = cut_lineage(cells.place(vectors)) if len(cells.centres) > 1 else cells.place(vectors)
+        return cls(cells.covering(placed), lambda visits: placed, tile_bytes)
 
     def search(self, queries: DataFrame, top_k: int) -> DataFrame:
         """The best vectors of all for each query (query_key, embedding), as query_key, chunk_id, score and rank."""
@@ -125,4 +131,6 @@ class CellIndex:
         return top_per_key(first.unionByName(second), ["query_key"], [F.desc("score"), "chunk_id"], top_k)
 
     def _visit(self, visits: DataFrame, top_k: int) -> DataFrame:
-        return search_in_tiles(visits, self.members(visits), top_k, len(self.cells.centres), self.tile_bytes)
+        filled = ((cell, size) for cell, size in enumerate(self.cells.sizes.tolist()) if size)
+        sizes = literal_rows(visits.sparkSession, filled, "cell int, vector_bytes bigint")
+        return search_in_tiles(visits, self.members(visits), top_k, len(self.cells.centres), self.tile_bytes, sizes)

@@ -20,26 +20,34 @@ _MAX_TASKS = 100_000
 _TILE = ("cell", "query_block", "vector_block")
 
 
-def _grid(queries: DataFrame, vectors: DataFrame, tile_bytes: int, least_tiles_per_cell: float) -> DataFrame:
+def vector_bytes() -> Column:
+    """An aggregate: the ``vector_bytes`` that the embeddings take."""
+    return F.sum(F.size("embedding") * 4).alias("vector_bytes")
+
+
+def _grid(queries: DataFrame, sizes: DataFrame, tile_bytes: int, least_tiles_per_cell: float) -> DataFrame:
     """Every cell's numbers of blocks. Each is cut by its own counts, so no crowded or popular one overloads a task."""
-    blocks = F.ceil(F.sum(F.size("embedding") * 4) / tile_bytes)
     enough = F.ceil(least_tiles_per_cell / F.col("vector_blocks"))
     return (
         queries.groupBy("cell")
-        .agg(blocks.alias("query_blocks"))
-        .join(vectors.groupBy("cell").agg(blocks.alias("vector_blocks")), "cell")
+        .agg(F.ceil(vector_bytes() / tile_bytes).alias("query_blocks"))
+        .join(sizes.select("cell", F.ceil(F.col("vector_bytes") / tile_bytes).alias("vector_blocks")), "cell")
         .withColumn("query_blocks", F.greatest("query_blocks", enough))
     )
 
 
-def search_in_tiles(queries: DataFrame, vectors: DataFrame, top_k: int, cell_count: int, tile_bytes: int) -> DataFrame:
+def search_in_tiles(
+    queries: DataFrame, vectors: DataFrame, top_k: int, cell_count: int, tile_bytes: int, sizes: DataFrame | None = None
+) -> DataFrame:
     """Each query's best vectors among the cells that it visits, as query_key, chunk_id, score and rank.
 
     ``queries`` has a row (query_key, embedding, cell) for every visit, and ``vectors`` is (chunk_id, embedding, cell).
-    Both are read twice, so they should be stored.
+    Both should be stored, as they are measured before they are searched. ``sizes`` spares the vectors that first pass:
+    it has at least the ``vector_bytes`` of each filled ``cell``.
     """
     slots = queries.sparkSession.sparkContext.defaultParallelism
-    grid = cut_lineage(_grid(queries, vectors, tile_bytes, slots / cell_count))
+    sizes = vectors.groupBy("cell").agg(vector_bytes()) if sizes is None else sizes
+    grid = cut_lineage(_grid(queries, sizes, tile_bytes, slots / cell_count))
     tile_count = grid.agg(F.sum(F.col("query_blocks") * F.col("vector_blocks"))).first()[0] or 1
     # Tiles fall into tasks by hash. Small cells may share a task, but the tiles of a cut cell shouldn't pile up.
     tasks = min(max(slots, 4 * (tile_count - cell_count)), _MAX_TASKS)

@@ -8,12 +8,15 @@ Each update is one commit, which holds for its new shards
 
 and in ``shards`` all shards so far. Every table is sorted by the column that it is asked by and has a Bloom filter on
 it. A request names the values that it needs in the scan's filter, so Parquet skips the other row groups and pages.
+
+The last three tables are an *index*. A request has to look into each, so small ones are merged as they pile up. Records
+are never written again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +67,8 @@ _TABLES = {
 _SHARDS = "shard string, records bigint, first_serial bigint, first_index bigint"
 # A request that needs more values than this of a table reads all of it, and leaves the choice to its join.
 _MAX_NAMED_VALUES = 20_000
+# A large index is written again only once the newer ones amount to a quarter of it.
+_MOST_TIMES_LARGER = 4
 
 
 @dataclass(frozen=True)
@@ -79,12 +84,19 @@ class TicketCatalog:
     """The catalog in ``folder``. It holds whole tickets, which aren't redacted.
 
     ``page_rows`` and ``row_group_bytes`` are the least that a request reads of a table, and what a Bloom filter covers.
+    An update that would leave more than ``max_indexes`` merges the newest ones.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, page_rows: int = 1024, row_group_bytes: int = 32 << 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        page_rows: int = 1024,
+        row_group_bytes: int = 32 << 20,
+        max_indexes: int = 16,
     ) -> None:
         self._spark, self._folder, self._log = spark, folder, CommitLog(spark, folder)
+        self._max_indexes = max_indexes
         self._layout = {"parquet.page.row.count.limit": page_rows, "parquet.block.size": row_group_bytes}
 
     def exists(self) -> bool:
@@ -114,12 +126,17 @@ class TicketCatalog:
         numbered, count = number_rows(parsed.withColumn("lookup_number", record_number()).drop("document"), "serial")
         records = numbered.withColumn("serial", F.col("serial") + start).withColumn("block", block_of("serial"))
 
+        indexes = self._indexes(last)
+        absorbed = _worth_merging(indexes, count) if len(indexes) >= self._max_indexes else []
+        size = count + sum(indexes.pop(number) for number in absorbed)
+
         def write(folder: str) -> None:
             saved = self._write(records, folder, "records")
-            self._write_indexes(saved, folder)
+            self._write_index(saved, absorbed, folder)
             _with_new_shards(known, new_shards, saved).write.parquet(f"{folder}/shards")
 
-        self._log.commit(last + 1, write, {"records": stored + count, "next_serial": next_block_start(start + count)})
+        notes = {"records": stored + count, "next_serial": next_block_start(start + count)}
+        self._log.commit(last + 1, write, notes | {"indexes": [*indexes.items(), (last + 1, size)]})
         report = CatalogReport(shard_count, count, stored + count)
         LOG.info("Extended the catalog: %s", report)
         return report
@@ -155,14 +172,26 @@ class TicketCatalog:
         numbers = lookups.select(F.lit(0).alias("lookup_id"), trim("incident_number").alias("incident_number"))
         return self.look_up(numbers.distinct(), whole=True).select("shard", "line_no", "line")
 
-    def _write_indexes(self, records: DataFrame, folder: str) -> None:
-        postings = self._write(in_order(posting_lists(record_pieces(records)), "piece", "block"), folder, "postings")
+    def _write_index(self, records: DataFrame, absorbed: Sequence[int], folder: str) -> None:
+        """One index of the new records and of all that the ``absorbed`` indexes cover."""
+
+        def with_absorbed(rows: DataFrame, table: str) -> DataFrame:
+            return rows.union(self._log.read_inside(absorbed, table, _TABLES[table][0])) if absorbed else rows
+
+        lists = with_absorbed(posting_lists(record_pieces(records)), "postings")
+        postings = self._write(in_order(lists, "piece", "block"), folder, "postings")
         self._write(in_order(piece_counts(postings), "piece"), folder, "pieces")
-        first = F.min(F.struct("shard", "line_no", "serial")).alias("first")
-        numbered = records.where("lookup_number != ''").withColumn("number_hash", F.xxhash64("lookup_number"))
-        incidents = numbered.groupBy("number_hash", "lookup_number").agg(F.count("*").alias("matches"), first)
+        numbered = records.where("lookup_number != ''").selectExpr(
+            "xxhash64(lookup_number) number_hash", "lookup_number", "1L matches", "struct(shard, line_no, serial) first"
+        )
+        grouped = with_absorbed(numbered, "incidents").groupBy("number_hash", "lookup_number")
+        incidents = grouped.agg(F.sum("matches").alias("matches"), F.min("first").alias("first"))
         self._write(in_order(incidents, "number_hash"), folder, "incidents")
 
+    def _indexes(self, commit: int) -> dict[int, int]:
+        """The commits whose indexes serve the catalog as of ``commit``, oldest first, with how many records each."""
+        return dict(self._log.notes(commit).get("indexes", []))
+
     def _write(self, ordered: DataFrame, folder: str, table: str) -> DataFrame:
         schema, key = _TABLES[table]
         bloom = {f"parquet.bloom.filter.enabled#{key}": True, "parquet.bloom.filter.adaptive.enabled": True}
@@ -177,7 +206,7 @@ class TicketCatalog:
     def _read(self, commits: Sequence[int], table: str, asking: DataFrame, value: Column) -> DataFrame:
         """At least those rows of a table whose key is the ``value`` of a row of ``asking``."""
         schema, key = _TABLES[table]
-        rows = self._log.read_inside(commits, table, schema)
+        rows = self._log.read_inside(commits if table == "records" else list(self._indexes(commits[-1])), table, schema)
         needed = collect_if_few(asking.select(value).distinct(), _MAX_NAMED_VALUES)
         return rows if needed is None else rows.where(among(key, [row[0] for row in needed]))
 
@@ -191,6 +220,17 @@ class TicketCatalog:
         return attach_measured(hits, shifts, ["shard"]).select(*request, "shard", "line_no", list_index, *fields)
 
 
+def _worth_merging(indexes: Mapping[int, int], new_records: int) -> list[int]:
+    """The newest index, and each older one for as long as it isn't far larger than all that is merged with it."""
+    absorbed, size = [], new_records
+    for number in reversed(indexes):
+        if absorbed and indexes[number] > _MOST_TIMES_LARGER * size:
+            break
+        absorbed.append(number)
+        size += indexes[number]
+    return absorbed
+
+
 def _with_new_shards(known: DataFrame, new_shards: DataFrame, records: DataFrame) -> DataFrame:
     """All shards, each with the ``first_index`` of its records in file order. That renumbers no stored record."""
     spans = records.groupBy("shard").agg(F.count("*").alias("records"), F.min("serial").alias("first_serial"))

@@ -1,7 +1,7 @@
 """The search structure of the documentation index, saved beside it so that no later search has to build it.
 
-A *base* commit holds every embedded chunk in the folder of its cell, with the cells' centres and radii. A later commit
-holds only the pages that have changed since its base, placed in the same cells, and the radii that cover them too.
+A *base* commit holds every embedded chunk in the folder of its cell, with the cells' centres, radii and sizes. A later
+one holds only the pages changed since its base, placed in the same cells, and radii and sizes that cover them too.
 Commits are numbered as the versions of the index that they mirror.
 """
 
@@ -32,7 +32,7 @@ _ENTRY = (
     "chunk_id string, path string, position int, text_digest string, heading string, quote string, "
     "embedding array<float>, cell int"
 )
-_CELL = "cell int, centre array<float>, radius float"
+_CELL = "cell int, centre array<float>, radius float, vector_bytes bigint"
 
 
 @dataclass(frozen=True)
@@ -86,9 +86,10 @@ class SavedCells:
         self._save(replace(base, version=version), self.cells(base), entries, paths)
 
     def cells(self, edition: Edition) -> Cells:
-        """The centres and radii, which are few enough to be broadcast."""
+        """The centres, radii and sizes, which are few enough to be broadcast."""
         table = self._log.read_inside([edition.version], "cells", _CELL).toArrow().sort_by("cell")
-        return Cells(to_matrix(table["centre"].combine_chunks()), table["radius"].to_numpy(), edition.longest)
+        extents = table["radius"].to_numpy(), table["vector_bytes"].to_numpy()
+        return Cells(to_matrix(table["centre"].combine_chunks()), *extents, edition.longest)
 
     def entries(self, edition: Edition, cells: Collection[int] | None = None) -> DataFrame:
         """The current entries of some cells, by default of all. The folders of the others aren't even listed."""
@@ -112,7 +113,8 @@ class SavedCells:
         cells, size = cells.covering(placed), placed.agg(F.sum(entry_bytes(entries))).first()[0] or 0
         count, dimension = cells.centres.shape
         centres = to_lists(pa.array(cells.centres.ravel()), np.full(count, dimension))
-        described = pa.table({"cell": np.arange(count, dtype=np.int32), "centre": centres, "radius": cells.radii})
+        extents = {"radius": cells.radii, "vector_bytes": cells.sizes}
+        described = pa.table({"cell": np.arange(count, dtype=np.int32), "centre": centres, **extents})
 
         def write(folder: str) -> None:
             placed.select(*entries.columns, "cell").hint("rebalance", "cell").write.parquet(

@@ -1,7 +1,10 @@
 """Joining a large lookup to rows of which few match."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from deskmill.llm import frames
-from deskmill.llm.frames import join_rare, screen
+from deskmill.llm.frames import join_rare, join_sparse, screen
 from tests.llm.corpus import in_order, tuples
 
 
@@ -11,6 +14,17 @@ def test_the_screen_passes_every_match_and_few_strangers(spark):
     assert matches == 1_000_000 and strangers < 3_000
 
 
+@pytest.mark.parametrize(("lookup_bytes", "filtered_keys"), [(10**6, 100), (0, 100), (0, 0)])
+def test_a_sparse_join_keeps_every_row_whatever_the_size_of_the_lookup(spark, monkeypatch, lookup_bytes, filtered_keys):
+    monkeypatch.setattr(frames, "MAX_LOOKUP_BYTES", lookup_bytes)
+    monkeypatch.setattr(frames, "_MOST_FILTERED_KEYS", filtered_keys)
+    rows = spark.range(60).selectExpr("id AS `meta.data`", "nullif(id % 50, 10) AS key")
+    joined = join_sparse(rows, F.col("key"), spark.range(0, 100, 10).selectExpr("id", "array(id) AS found"))
+    keys = [None if number == 10 else number % 50 for number in range(60)]
+    assert joined.columns == ["meta.data", "key", "found"]
+    assert tuples(joined) == in_order((n, key, [key] if key in (0, 20, 30, 40) else None) for n, key in enumerate(keys))
+
+
 def test_rows_are_screened_before_their_shuffle_whatever_the_type_of_the_key(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)

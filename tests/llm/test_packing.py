@@ -1,9 +1,10 @@
 """Packing: an exact round trip of the token ids, and plans against their bounds."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,36 @@ def test_a_plan_uses_each_piece_once_and_leaves_at_most_one_sequence_half_empty(
     assert sum(repeats for pattern, repeats in plan if sum(pattern) <= 15) <= 1
 
 
+def plain_packing(lengths, capacity):
+    """Piece by piece: try all sets of up to three others as a complement, then put the rest into the narrowest gaps."""
+    waiting, residual, sequences = sorted(lengths, reverse=True), [], []
+    while waiting:
+        piece = waiting.pop(0)
+        fits = [some for size in range(4) for some in combinations(waiting, size) if piece + sum(some) == capacity]
+        if not fits:
+            residual.append(piece)
+            continue
+        sequences.append([piece, *min(fits, key=lambda some: (len(some), some))])
+        for other in sequences[-1][1:]:
+            waiting.remove(other)
+    for piece in residual:
+        sequences.append([])
+        max((sequence for sequence in sequences if sum(sequence) + piece <= capacity), key=sum).append(piece)
+    return sorted(tuple(sequence) for sequence in sequences if sequence)
+
+
+def test_plans_equal_packing_piece_by_piece():
+    chance = random.Random(0)
+    for _ in range(300):
+        lengths = chance.choices(range(1, chance.choice([12, 25, 41])), k=chance.randint(0, 24))
+        planned = sorted(pattern for pattern, times in plan_patterns(Counter(lengths), 40) for _ in range(times))
+        plain = plain_packing(lengths, 40)
+        # Gaps that are equally narrow may be chosen either way, which changes no sequence's total.
+        assert sorted(map(sum, planned)) == sorted(map(sum, plain))
+        ours, theirs = ([one for one in plan if sum(one) == 40 and len(one) <= 4] for plan in (planned, plain))
+        assert ours == theirs
+
+
 def test_exact_complements_succeed_where_best_fit_alone_needs_a_third_sequence():
     assert sorted(plan_patterns({9: 1, 8: 1, 6: 1, 5: 1, 4: 3}, 20)) == [((8, 4, 4, 4), 1), ((9, 6, 5), 1)]
 

@@ -50,6 +50,28 @@ def test_a_catalog_grows_by_new_shards_and_needs_no_shard_to_answer(spark, tmp_p
     assert sorted(listed.collect()) == list(enumerate(["INC2", "INC3", "INC1", "INC2", "INC4"]))
 
 
+def test_merged_indexes_answer_as_one_built_at_once_and_a_large_one_is_left_alone(spark, tmp_path):
+    catalog, root = TicketCatalog(spark, str(tmp_path / "catalog"), max_indexes=2), tmp_path / "shards"
+    for name, numbers in (("m", range(10, 100)), ("z", [1, 10]), ("a", [2, 1])):
+        catalog.extend(write_tree(root, {f"{name}.jsonl": shard(*numbers)}))
+    assert catalog._indexes(3) == {1: 90, 3: 4}
+
+    found = catalog.look_up(lookups(spark, "INC1", "INC10")).select("lookup_id", "matches", "list_index")
+    assert sorted(found.collect()) == [(0, 2, 1), (1, 2, 2)]
+    in_file_order = [f"INC{number}" for number in (2, 1, *range(10, 100), 1, 10)]
+    listed = catalog.search(searches(spark, "number:inc1")).select("list_index", "incident_number")
+    assert sorted(listed.collect()) == [hit for hit in enumerate(in_file_order) if hit[1].startswith("INC1")]
+
+
+def test_merging_writes_a_record_into_few_indexes_over_many_updates():
+    indexes, written = {}, 0
+    for update in range(1000):
+        absorbed = catalog_module._worth_merging(indexes, 1) if len(indexes) >= 16 else []
+        indexes[update] = 1 + sum(map(indexes.pop, absorbed))
+        written += indexes[update]
+    assert len(indexes) <= 16 and sum(indexes.values()) == 1000 and written < 12 * 1000
+
+
 @pytest.fixture(scope="module")
 def large(spark, tmp_path_factory):
     """Every title has the same common words, and one in 7,000 also a rare one."""
