@@ -121,7 +121,7 @@ class CellIndex:
         return cls(cells.covering(placed), lambda visits: placed, tile_bytes)
 
     def search(self, queries: DataFrame, top_k: int) -> DataFrame:
-        """The best vectors of all for each query (query_key, embedding), as query_key, chunk_id, score and rank."""
+        """The best vectors of all for each query (query_key, embedding), as ``search_in_tiles`` gives them."""
         at_home = cut_lineage(self.cells.place(queries).select("query_key", "embedding", "cell"))
         if len(self.cells.centres) == 1:
             return self._visit(at_home, top_k)

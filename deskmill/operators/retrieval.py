@@ -154,6 +154,6 @@ class VectorIndex:
         else:
             best, chunks = self._exact_search(queries, top_k)
         if len(self._carried) > 1:
-            best = best.join(chunks.select(*self._carried), "chunk_id")
+            best = best.drop("cell").join(chunks.select(*self._carried), "chunk_id")
         ranked = F.sort_array(F.collect_list(F.struct("rank", F.struct(*self._carried, "score").alias("hit"))))
         return best.groupBy("query_key").agg(ranked["hit"].alias("hits"))

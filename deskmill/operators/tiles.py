@@ -7,7 +7,7 @@ bounded size, and only a tile's best pairs leave its task.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from deskmill.functions.nearest import NO_MATCHES, Block
@@ -39,7 +39,7 @@ def _grid(queries: DataFrame, sizes: DataFrame, tile_bytes: int, least_tiles_per
 def search_in_tiles(
     queries: DataFrame, vectors: DataFrame, top_k: int, cell_count: int, tile_bytes: int, sizes: DataFrame | None = None
 ) -> DataFrame:
-    """Each query's best vectors among the cells that it visits, as query_key, chunk_id, score and rank.
+    """Each query's best vectors among the cells that it visits, as query_key, chunk_id, cell, score and rank.
 
     ``queries`` has a row (query_key, embedding, cell) for every visit, and ``vectors`` is (chunk_id, embedding, cell).
     Both should be stored, as they are measured before they are searched. ``sizes`` spares the vectors that first pass:
@@ -67,12 +67,13 @@ def search_in_tiles(
         members = members.sort_by("chunk_id")
         points, targets = (to_matrix(side["embedding"].combine_chunks()) for side in (asking, members))
         best = Block(targets, top_k).search(points) if len(targets) else NO_MATCHES
-        pairs = {"query_key": asking["query_key"].take(best.query), "chunk_id": members["chunk_id"].take(best.vector)}
-        return pa.table({**pairs, "score": best.score})
+        found = {name: members[name].take(best.vector) for name in ("chunk_id", "cell")}
+        return pa.table({"query_key": asking["query_key"].take(best.query), **found, "score": best.score})
 
+    named = ", ".join(map(" ".join, vectors.select("chunk_id", "cell").dtypes))
     candidates = (
         by_tile(queries, "query_key", "query_block", "vector_block")
         .cogroup(by_tile(vectors, "chunk_id", "vector_block", "query_block"))
-        .applyInArrow(search_tile, f"query_key string, chunk_id {dict(vectors.dtypes)['chunk_id']}, score double")
+        .applyInArrow(search_tile, f"query_key string, {named}, score double")
     )
     return top_per_key(candidates, ["query_key"], [F.desc("score"), "chunk_id"], top_k)

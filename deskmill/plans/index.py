@@ -16,7 +16,7 @@ from deskmill.operators.keyed import newest_per_key
 from deskmill.operators.ordering import Numbered, in_order, number_rows
 from deskmill.operators.pages import DEFAULT_CHUNKING, PAGE_SUFFIX, Chunking, chunk_pages, is_page
 from deskmill.operators.tiles import TILE_BYTES
-from deskmill.plans.saved_cells import SavedCells, SavedIndex, search_entries
+from deskmill.plans.saved_cells import Edition, SavedCells, SavedIndex, search_entries
 from deskmill.schemas import CHUNK_COLUMNS, TABLES
 from deskmill.session import cut_lineage
 from deskmill.sinks.commits import KeyedTable
@@ -114,9 +114,8 @@ class DocsIndex:
     def saved_search(self, **limits: int) -> SavedIndex | None:
         """The saved search structure, or None if there is none for the current chunks. Nothing is written."""
         self._check_encoder()
-        edition = self._cells.edition()
-        is_current = edition and edition.version == self._table.version()
-        return SavedIndex(self._cells, edition, **limits) if is_current else None
+        edition = self._current_edition()
+        return edition and SavedIndex(self._cells, edition, **limits)
 
     def changed_since(self, version: int) -> DataFrame | None:
         """The rows of the pages changed after a version, at least one each; None if the index was written anew."""
@@ -143,10 +142,16 @@ class DocsIndex:
         if edition and (changes := self.changed_since(edition.base)) is not None:
             self._cells.amend(version, changes.select("path").distinct(), search_entries(changes))
         else:
-            self._cells.fit(version, search_entries(self.stored_chunks()), cell_count)
+            self._cells.fit(version, search_entries(self.stored_chunks()), self.encoder.fingerprint(), cell_count)
+
+    def _current_edition(self) -> Edition | None:
+        edition = self._cells.edition()
+        return edition if edition and edition.version == self._table.version() else None
 
     def _check_encoder(self) -> None:
-        stored = None if self._encoder_checked else self._table.read().select("encoder").first()
+        if self._encoder_checked:
+            return
+        stored = self._current_edition() or self._table.read().select("encoder").first()
         if stored and stored.encoder != (given := self.encoder.fingerprint()):
             raise ValueError(f"{self._folder} was built with the encoder {stored.encoder}, not with {given}.")
         self._encoder_checked = True

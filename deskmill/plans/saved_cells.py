@@ -37,11 +37,15 @@ _CELL = "cell int, centre array<float>, radius float, vector_bytes bigint"
 
 @dataclass(frozen=True)
 class Edition:
-    """What a commit says of itself. ``fit`` names its centres, and ``size_bytes`` is at least its entries' size."""
+    """What a commit says of itself. ``fit`` names its centres, and ``size_bytes`` is at least its entries' size.
+
+    It repeats the fingerprint of the chunks' ``encoder``, so that a search can check its own without reading one.
+    """
 
     version: int
     base: int
     fit: str
+    encoder: str
     size_bytes: int = 0
     longest: float = 0.0
 
@@ -68,7 +72,7 @@ class SavedCells:
         """The newest commit, or None if there is none."""
         return Edition(**notes) if (notes := self._log.notes(self._log.last())) else None
 
-    def fit(self, version: int, entries: DataFrame, cell_count: int | None = None) -> None:
+    def fit(self, version: int, entries: DataFrame, encoder: str, cell_count: int | None = None) -> None:
         """Cluster all ``search_entries`` and save them as a new base.
 
         By default a cell is half a tile. An index that will be broadcast is best searched in smaller cells.
@@ -78,7 +82,7 @@ class SavedCells:
         is_small = (size or 0) <= MAX_BROADCAST_BYTES
         fitting = math.isqrt(count) if is_small else cells_needed(count * width, TILE_BYTES)
         cells = Cells.fit(entries, count, width, cell_count or fitting)
-        self._save(Edition(version, version, uuid.uuid4().hex), cells, entries)
+        self._save(Edition(version, version, uuid.uuid4().hex, encoder), cells, entries)
 
     def amend(self, version: int, paths: DataFrame, entries: DataFrame) -> None:
         """Save that the ``paths``, which are all that changed since the base, now have these entries."""
@@ -129,7 +133,10 @@ class SavedCells:
 
 
 class SavedIndex(VectorIndex):
-    """A ``VectorIndex`` on saved cells. Beyond the broadcast limit, a search reads only the cells that it visits."""
+    """A ``VectorIndex`` on saved cells.
+
+    Beyond the broadcast limit, a search reads the vectors of the cells that it visits, and the text of those with hits.
+    """
 
     def __init__(
         self,
@@ -157,12 +164,9 @@ class SavedIndex(VectorIndex):
         return super().size_bytes if may_be_empty else self.edition.size_bytes
 
     def _exact_search(self, queries: DataFrame, top_k: int) -> tuple[DataFrame, DataFrame]:
-        visited: set[int] = set()
-
-        def members(visits: DataFrame) -> DataFrame:
-            cells = [cell for (cell,) in visits.select("cell").distinct().collect()]
-            visited.update(cells)
-            return self._saved.entries(self.edition, cells).select("chunk_id", "embedding", "cell")
+        best = cut_lineage(CellIndex(self._layout, self._entries_in, self._tile_bytes).search(queries, top_k))
+        return best, self._entries_in(best)
 
-        best = CellIndex(self._layout, members, self._tile_bytes).search(queries, top_k)
-        return best, self._saved.entries(self.edition, visited)
+    def _entries_in(self, rows: DataFrame) -> DataFrame:
+        """The entries of each ``cell`` that the rows name."""
+        return self._saved.entries(self.edition, [cell for (cell,) in rows.select("cell").distinct().collect()])
