@@ -8,14 +8,15 @@ All texts are parsed and printed in the JVM. Only those that it would refuse for
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StringType, VariantType
+from pyspark.sql.types import DataType, StringType, StructType, VariantType
 
 from deskmill.functions.jsonexact import (
     as_document,
@@ -69,9 +70,13 @@ def parse(text: Column) -> Column:
     return let(sealed, lambda both: F.when(F.try_variant_get(both, "$[1]", "string") == seal, both))
 
 
+def _may_be_oversized(text: Column, document: Column) -> Column:
+    return document.isNull() & (F.octet_length(text) >= _LEAST_OVERSIZED_BYTES)
+
+
 def parse_oversized(text: Column, document: Column) -> Column:
     """``document``, or where that is null because Spark found the ``text`` too large, its document after all."""
-    suspect = F.when(document.isNull() & (F.octet_length(text) >= _LEAST_OVERSIZED_BYTES), text)
+    suspect = F.when(_may_be_oversized(text, document), text)
     return F.coalesce(document, _for_the_few(as_document, VariantType(), suspect))
 
 
@@ -169,15 +174,33 @@ def found_text(reply_column: str, found_column: str) -> Column:
     return F.coalesce(_for_the_few(first_object, StringType(), fragile), found.cast("string"))
 
 
-def with_member(text: Column, document: Column, key: str, value: Column, dropped: Collection[str] = ()) -> Column:
-    """An object on one line, with ``key`` set to a string and the ``dropped`` keys gone. No other value changes."""
-    members = F.map_filter(read(document, as_type="map<string, variant>"), lambda name, _: ~name.isin(key, *dropped))
-    printed = F.to_json(F.map_concat(members, F.create_map(F.lit(key), value.cast("variant"))))
+@dataclass(frozen=True)
+class MemberEdit:
+    """Sets an object's ``key`` to a string ``value`` and removes its ``dropped`` keys. No other value changes."""
+
+    key: str
+    value: Column
+    dropped: tuple[str, ...] = ()
+
+    def second_look(self, text: Column, document: Column) -> Column:
+        """All that takes Python, in one call: an oversized text's ``document``, and its or a fragile one's ``line``."""
+        key, dropped = self.key, self.dropped
+
+        def look(original: str, was_refused: bool, value: str) -> dict:
+            parsed = as_document(original) if was_refused else None
+            is_editable = (parsed or not was_refused) and original.lstrip().startswith("{")
+            return {"document": parsed, "line": with_members(original, dropped, {key: value}) if is_editable else None}
 
-    def edit(original: str, string: str) -> str:
-        return with_members(original, dropped, {key: string})
+        returns = StructType().add("document", VariantType()).add("line", StringType())
+        suspect = F.when(_may_be_oversized(text, document) | _is_fragile(text, document), text)
+        return _for_the_few(look, returns, suspect, document.isNull(), self.value)
 
-    return F.coalesce(_for_the_few(edit, StringType(), F.when(_is_fragile(text, document), text), value), printed)
+    def line(self, document: Column, second_look: Column) -> Column:
+        """The edited object on one line."""
+        members = read(document, as_type="map<string, variant>")
+        kept = F.map_filter(members, lambda name, _: ~name.isin(self.key, *self.dropped))
+        added = F.create_map(F.lit(self.key), self.value.cast("variant"))
+        return F.coalesce(second_look["line"], F.to_json(F.map_concat(kept, added)))
 
 
 def _is_fragile(text: Column, document: Column) -> Column:

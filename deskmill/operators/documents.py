@@ -24,3 +24,11 @@ def with_document(rows: DataFrame, column: str, *, trimmed: bool = False) -> Dat
     prepare(rows.sparkSession)
     first_try, second_try, sorted_out = _steps(column, trimmed)
     return with_pinned(with_pinned(rows, "document", first_try), "document", second_try).withColumns(sorted_out)
+
+
+def with_document_to_edit(rows: DataFrame, column: str, second_look: Column) -> DataFrame:
+    """``with_document``, whose one Python step is the ``second_look`` of a ``MemberEdit``, added under that name."""
+    prepare(rows.sparkSession)
+    first_try, _, sorted_out = _steps(column, False)
+    looked_at = with_pinned(with_pinned(rows, "document", first_try), "second_look", second_look)
+    return looked_at.withColumn("document", F.coalesce("document", "second_look.document")).withColumns(sorted_out)

@@ -12,7 +12,7 @@ from deskmill.functions import jsontext
 from deskmill.functions.reuse import reusable
 from deskmill.functions.text import trim
 from deskmill.operators.columns import with_pinned
-from deskmill.operators.documents import with_document
+from deskmill.operators.documents import with_document, with_document_to_edit
 from deskmill.operators.rules import RULE_FIELDS, RuleSet, rejection_reasons
 from deskmill.schemas import text_struct
 
@@ -54,8 +54,12 @@ def judge_files(files: DataFrame, rules: RuleSet) -> DataFrame:
 
     The status is 'ignored' (not a ticket file), 'parse_error', 'filtered' or 'written'.
     """
+    return _judged(with_documents(files), rules)
+
+
+def _judged(parsed: DataFrame, rules: RuleSet) -> DataFrame:
     tested_fields = jsontext.read("document", "incident_fields", text_struct(*RULE_FIELDS))
-    parsed = with_documents(files).withColumn("incident_fields", tested_fields)
+    parsed = parsed.withColumn("incident_fields", tested_fields)
     status = (
         F.when(~is_ticket_file(), "ignored")
         .when(F.col("document").isNull(), "parse_error")
@@ -90,11 +94,12 @@ def log_bad_files(count: int, bad_paths: str) -> None:
 
 
 @reusable
-def _shard_line(keep_attachments: bool, export_root: str | None) -> Column:
+def _reshaping(keep_attachments: bool, export_root: str | None) -> tuple[Column, Column]:
+    """A file's second look, and its shard line if it passes."""
     path = F.concat(F.lit(export_root.rstrip("/") + "/"), "path") if export_root else F.col("path")
-    written = F.when(F.col("status") == "written", F.col("document"))
-    dropped = () if keep_attachments else ("attachments",)
-    return jsontext.with_member(F.col("content"), written, "source_path", path, dropped)
+    edit = jsontext.MemberEdit("source_path", path, () if keep_attachments else ("attachments",))
+    line = F.when(F.col("status") == "written", edit.line(F.col("document"), F.col("second_look")))
+    return edit.second_look(F.col("content"), F.col("document")), line
 
 
 def convert_files(files: DataFrame, rules: RuleSet, keep_attachments: bool, export_root: str | None) -> DataFrame:
@@ -103,10 +108,10 @@ def convert_files(files: DataFrame, rules: RuleSet, keep_attachments: bool, expo
     A ticket that passed has a ``line``: its whole object, with its path as source_path, below ``export_root`` if
     that is given. A file that is no ticket has ``bad``: a struct of source_path, reason and content.
     """
-    status = F.col("status")
-    line = _shard_line(keep_attachments, export_root)
-    bad = F.when(status == "parse_error", F.struct("source_path", file_problem().alias("reason"), "content"))
-    return judge_files(files.where(is_ticket_file()), rules).select("status", line.alias("line"), bad.alias("bad"))
+    second_look, line = _reshaping(keep_attachments, export_root)
+    judged = _judged(with_document_to_edit(files.where(is_ticket_file()), "content", second_look), rules)
+    problem = F.struct(F.col("path").alias("source_path"), file_problem().alias("reason"), "content")
+    return judged.select("status", line.alias("line"), F.when(F.col("status") == "parse_error", problem).alias("bad"))
 
 
 def incident_field(name: str) -> Column:

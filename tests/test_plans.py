@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmill.models.chat import RecordedModel
+from deskmill.operators.rules import RuleSet
 from deskmill.operators.synthesis import with_gate, with_qa
+from deskmill.plans.convert import DEFAULT_FORMAT
 from deskmill.queries.catalog import all_queries
 from deskmill.reports.gate import score_stability
 from deskmill.sources.tables import read_table
@@ -46,6 +48,12 @@ def test_json_work_needs_no_shuffle_and_python_sees_only_long_refused_texts(plan
     assert re.search(r"ArrowEvalPython \[\w+\(CASE WHEN \(isnull\(document#\d+\) AND \(octet_length", plan)
 
 
+def test_conversion_parses_once_and_takes_one_python_step_and_no_shuffle(spark, made_up_tables, capsys):
+    DEFAULT_FORMAT.convert(read_table(spark, made_up_tables, "ticket_files"), RuleSet.of([])).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("parseJson"), plan.count("Python"), plan.count("Exchange")) == (1, 1, 0)
+
+
 def test_a_small_index_is_searched_in_one_python_step_without_a_shuffle(plan_of):
     plan = plan_of("format_docs_context")
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
