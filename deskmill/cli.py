@@ -88,7 +88,8 @@ def _browsed_records(spark: SparkSession, options: Options) -> DataFrame:
 
 def _merged_dataset(spark: SparkSession, options: Options) -> tuple[CurrentDataset, ChatModel]:
     """The dataset and its model. A replayed log that lacks a reply queues the request, and withdraws nothing."""
-    dataset = CurrentDataset(spark, options.output, _settings(options), _documentation(spark, options))
+    docs = _documentation(spark, options)
+    dataset = CurrentDataset(spark, options.output, _settings(options), docs, options.backoff_after)
     if options.offline:
         return dataset, OfflineModel()
     return dataset, GrowingLog(_model(spark, options)) if options.replay else _model(spark, options)
@@ -277,8 +278,8 @@ def _watch_tickets(spark: SparkSession, options: Options) -> None:
     """Gate and synthesize Parquet files of ticket records as they arrive in a folder."""
     tickets = arriving_rows(spark, options.tickets, "ticket_records")
     run = StreamRun(options.checkpoint, options.interval)
-    model, docs = _model(spark, options), _documentation(spark, options)
-    synthesize_arrivals(tickets, model, options.output, run, _settings(options), docs).awaitTermination()
+    model, settings, docs = _model(spark, options), _settings(options), _documentation(spark, options)
+    synthesize_arrivals(tickets, model, options.output, run, settings, docs, options.backoff_after).awaitTermination()
 
 
 def _watch_merge(spark: SparkSession, options: Options) -> None:
@@ -322,6 +323,7 @@ _FLAGS = {
     "settings": {"help": "TOML file of model settings"},
     "replay": {"help": "answer from this Parquet log of calls instead of a live model"},
     "offline": {"action": "store_true", "help": "ask no model, and only queue the requests"},
+    "backoff-after": {"type": int, "help": "ask ever less often about a request that has waited N runs"},
     "state": {"help": "folder of saved model results; name it again to resume"},
     "accepted": {"help": "folder of the dataset"},
     "rejected": {"help": "folder of the tickets that the gate rejects"},
@@ -358,7 +360,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] =
         f"rejected redact-rejected state replay index {_ENCODING} limit no-recursive overwrite",
     ),
     "build": (_build, "export docs output rules", f"state replay {_ENCODING} {_CHUNKING} overwrite"),
-    "merge": (_merge, "output", f"tickets replay offline index {_ENCODING}"),
+    "merge": (_merge, "output", f"tickets replay offline backoff-after index {_ENCODING}"),
     "queue": (_queue, "output", "rows"),
     "ground": (_ground, "index output", f"tickets {_ENCODING}"),
     "attach": (_attach, "accepted shards output", "no-recursive overwrite"),
@@ -369,8 +371,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] =
     "inspect": (_inspect, "", "accepted rejected columns rows row"),
     "suggest": (_suggest, "accepted export output", f"{_ENCODING} overwrite"),
     "watch-export": (_watch_export, "export output quarantine rules checkpoint", f"{_PACKING} interval"),
-    "watch-tickets": (_watch_tickets, "tickets output checkpoint", f"replay index {_ENCODING} interval"),
-    "watch-merge": (_watch_merge, "tickets output checkpoint", f"replay offline index {_ENCODING} interval"),
+    "watch-tickets": (_watch_tickets, "tickets output checkpoint", f"replay backoff-after index {_ENCODING} interval"),
+    "watch-merge": (
+        _watch_merge,
+        "tickets output checkpoint",
+        f"replay offline backoff-after index {_ENCODING} interval",
+    ),
     "query": (_query, "tables", "settings output overwrite rows"),
 }
 

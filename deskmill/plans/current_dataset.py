@@ -35,9 +35,10 @@ class CurrentDataset:
         folder: str,
         settings: ModelSettings = DEFAULT_SETTINGS,
         docs: Documentation | None = None,
+        backoff_after: int | None = None,
     ) -> None:
         self._table = KeyedTable(spark, folder, _STORED, ["sys_id"])
-        self.queue = RequestQueue(spark, f"{folder}/requests", self._publish, settings, docs)
+        self.queue = RequestQueue(spark, f"{folder}/requests", self._publish, settings, docs, backoff_after)
 
     def exists(self) -> bool:
         return self._table.version() > 0

@@ -14,7 +14,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,10 +69,22 @@ def _as(rows: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def _is_due(waited: Column, backoff_after: int | None) -> Column:
+    """Whether a request has ``waited`` fewer runs than ``backoff_after``, or that many times a power of two."""
+    if backoff_after is None:
+        return F.lit(True)
+    has_doubled = (waited % backoff_after == 0) & (F.bit_count(F.floor(waited / backoff_after)) == 1)
+    return (waited < backoff_after) | has_doubled
+
+
 class RequestQueue:
     """The runs saved in ``folder``, numbered from 1. They hold ticket text that isn't redacted.
 
     ``publish`` gets each run's decided records and its number. After a stop, it may get the same ones again.
+
+    A request that the model will never take, such as one that is too long, would cost a call in every batch of a
+    stream. With ``backoff_after``, one that has waited so many runs is asked only each time that its wait has doubled.
+    It stays queued meanwhile, and a run without new tickets always asks about all.
     """
 
     def __init__(
@@ -82,8 +94,11 @@ class RequestQueue:
         publish: Callable[[DataFrame, int], None],
         settings: ModelSettings = DEFAULT_SETTINGS,
         docs: Documentation | None = None,
+        backoff_after: int | None = None,
     ) -> None:
-        self._publish, self._settings, self._docs = publish, settings, docs
+        if backoff_after is not None and backoff_after < 1:
+            raise ValueError("backoff_after must be at least 1.")
+        self._publish, self._settings, self._docs, self._backoff_after = publish, settings, docs, backoff_after
         self._gated = CommitLog(spark, f"{folder}/gate", _REQUEST)
         self._results = CommitLog(spark, f"{folder}/results", _RESULT)
         self._finished = CommitLog(spark, f"{folder}/runs")
@@ -98,7 +113,7 @@ class RequestQueue:
         return self._report(self._finished.last())
 
     def waiting(self) -> DataFrame:
-        """The queued records, each with its ``status``, any gate answer, and the number of ``runs`` that have tried."""
+        """The queued records, each with its ``status``, any gate answer, and the number of ``runs`` it has been in."""
         latest = self.latest()
         results = self._results.read([latest.run] if latest.queued else [])
         return _as(results.where(F.col("status").isin(*PENDING)), _REQUEST)
@@ -131,7 +146,8 @@ class RequestQueue:
             requests = newest_per_key(requests, [key], [*ARRIVAL_ORDER, "runs"]) if key else requests
 
         number, notes = latest.run + 1, {"batch": last_batch if batch is None else batch}
-        gated = self._after_gate(requests, model)
+        notes["backoff_after"] = None if tickets is None else self._backoff_after
+        gated = self._after_gate(requests, model, notes["backoff_after"])
         if model.reads_requests:
             self._gated.append(gated, number, notes)
             gated = self._gated.read([number])
@@ -149,17 +165,19 @@ class RequestQueue:
         inputs = with_model_input(tickets, self._settings) if needs_context else with_flat_fields(tickets)
         return _as(inputs.withColumns({"status": F.lit(PENDING_GATE), "runs": F.lit(0)}), _REQUEST)
 
-    def _after_gate(self, requests: DataFrame, model: ChatModel) -> DataFrame:
+    def _after_gate(self, requests: DataFrame, model: ChatModel, backoff_after: int | None) -> DataFrame:
         """Records that wait for Q&A pass unasked, and keep the gate answer that they have."""
-        asked = F.col("status") == PENDING_GATE
+        at_gate = F.col("status") == PENDING_GATE
+        asked = at_gate & _is_due(F.col("runs"), backoff_after)
         scored = with_gate(requests.withColumn("stored", F.struct(*GATE_COLUMNS)), model, self._settings, where=asked)
         answers = {name: F.when(asked, F.col(name)).otherwise(F.col(f"stored.{name}")) for name in GATE_COLUMNS}
-        status = F.when(asked & unanswered(model, "gate_replied"), PENDING_GATE)
+        status = F.when(at_gate & (~asked | unanswered(model, "gate_replied")), PENDING_GATE)
         status = status.when(answers["quality_keep"], PENDING_QA).otherwise("gate_rejected")
         return _as(scored.withColumns(answers | {"status": status, "runs": F.col("runs") + 1}), _REQUEST)
 
     def _save_results(self, gated: DataFrame, model: ChatModel, number: int, notes: dict) -> None:
-        status, asked = F.col("status"), F.col("status") == PENDING_QA
+        status = F.col("status")
+        asked = (status == PENDING_QA) & _is_due(F.col("runs") - 1, notes.get("backoff_after"))
         facts = {
             "status": F.when(asked & ~unanswered(model, "qa_replied"), outcome()).otherwise(status),
             "request_digest": F.when(asked, F.xxhash64(qa_request(self._settings))),

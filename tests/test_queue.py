@@ -4,10 +4,12 @@ import json
 from dataclasses import astuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskmill.models.backends import load_stand_in
 from deskmill.models.chat import BatchedModel, OfflineModel
 from deskmill.plans.current_dataset import CurrentDataset
+from deskmill.plans.queue import _is_due
 from deskmill.settings import DEFAULT_SETTINGS, ModelSettings
 from deskmill.sinks.commits import KeyedTable
 from deskmill.streaming.dataset import appending_queue, merge_arrivals, synthesize_arrivals
@@ -74,6 +76,24 @@ def test_only_a_newer_record_displaces_a_queued_one(dataset, records, witness):
     assert column(dataset().read(), "incident_number") == ["INC4", "INC5", "INC9"]
 
 
+def test_requests_that_keep_being_refused_are_asked_ever_less_often_and_never_lost(spark, records, witness, tmp_path):
+    dataset = CurrentDataset(spark, str(tmp_path / "dataset"), backoff_after=1)
+    unwilling = BatchedModel(refusing("disk n1", "qa_record"))
+    dataset.merge(records((1, "a", 80), (2, "b", 80)), unwilling)
+    for _ in range(2):
+        dataset.drain(OfflineModel())
+
+    assert astuple(dataset.merge(records((3, "c", 80)), witness.model()))[:3] == (4, 1, 2)
+    assert asked_about(witness, "gate_verdict") == asked_about(witness, "qa_record") == [3]
+    assert astuple(dataset.merge(records((4, "d", 10)), witness.model()))[:3] == (5, 3, 0)
+    assert (asked_about(witness, "gate_verdict"), asked_about(witness, "qa_record")) == ([1, 3, 4], [1, 2, 3])
+
+
+def test_the_waits_between_two_calls_double(spark):
+    due = spark.range(100).where(_is_due(F.col("id"), backoff_after=3))
+    assert column(due, "id") == [0, 1, 2, 3, 6, 12, 24, 48, 96]
+
+
 @pytest.mark.parametrize("step", ["writing", "publishing"])
 def test_a_stopped_run_leaves_all_readable_and_its_answers_are_kept(dataset, records, witness, monkeypatch, step):
     dataset().merge(records((1, "a", 80)), OfflineModel())
