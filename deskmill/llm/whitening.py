@@ -12,19 +12,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.vectors import to_lists, to_matrix
 from deskmill.llm.frames import settle
 from deskmill.llm.spectra import Spectrum
 from deskmill.operators.totals import sum_over_batches
+from deskmill.sinks.outputs import write_parquet
+from deskmill.sources.tables import literal_rows, read_parquet
 
 # A spectrum of this many dimensions takes 128 MB, which is the most that is ever collected or broadcast.
 MAX_DIMENSION = 4096
 
 _BLOCK_BYTES = 32 << 20
 _NODE = "node int, spectrum binary"
+_SAVED = "component int, vector array<double>, variance double, count long, identity_error double"
 # Refining a few more directions than are wanted keeps the last wanted one apart from its close neighbours.
 _SPARE_DIRECTIONS = 8
 
@@ -91,10 +94,11 @@ class Whitening:
     """The ``mean`` of ``count`` vectors, and their unit ``components`` (columns) by falling ``variances``.
 
     Covariances have the divisor ``count``. ``identity_error`` is measured on the fitted vectors: it is the largest
-    difference between the covariance of their whitened forms and the identity. ``fitted`` holds each as ``vector``.
+    difference between the covariance of their whitened forms and the identity. ``fitted`` holds each as ``vector``,
+    unless the fit was loaded from a folder.
     """
 
-    fitted: DataFrame
+    fitted: DataFrame | None
     count: int
     mean: np.ndarray
     components: np.ndarray
@@ -137,6 +141,23 @@ class Whitening:
         error = float(np.abs(whitened - np.eye(len(leading))).max(initial=0.0))
         return cls(fitted, count, mean, axes, variances, total_variance, error)
 
+    def save(self, spark: SparkSession, folder: str, *, overwrite: bool = False) -> None:
+        """Write the fit as Parquet, so that vectors that arrive later can be whitened into the same space.
+
+        Each component is a row with its ``vector`` and ``variance``. Row 0 has the mean and the total variance.
+        """
+        axes = enumerate(zip((self.mean, *self.components.T), (self.total_variance, *self.variances)))
+        rows = ((number, vector, variance, self.count, self.identity_error) for number, (vector, variance) in axes)
+        write_parquet(literal_rows(spark, rows, _SAVED).coalesce(1), folder, overwrite=overwrite)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """The fit that ``save`` wrote."""
+        saved = read_parquet(spark, folder, _SAVED).toArrow().sort_by("component")
+        vectors, variances = np.stack(saved["vector"].to_numpy()), saved["variance"].to_numpy()
+        count, error = (saved[name][0].as_py() for name in ("count", "identity_error"))
+        return cls(None, count, vectors[0], vectors[1:].T, variances[1:], float(variances[0]), error)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

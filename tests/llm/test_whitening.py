@@ -131,3 +131,13 @@ def test_directions_without_variance_are_no_components(spark, vectors, component
 def test_vectors_too_long_for_a_spectrum_are_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         Whitening.fit(embeddings(spark, [[0.0] * (MAX_DIMENSION + 1)]), 1)
+
+
+@pytest.mark.parametrize("count", [40, 0], ids=["fitted", "empty"])
+def test_a_saved_fit_whitens_later_vectors_into_the_same_space(spark, tmp_path, count):
+    earlier, later = (CHANCE.normal(size=(size, 5)) * [9, 5, 3, 2, 1] + 100 for size in (count, 7))
+    Whitening.fit(embeddings(spark, earlier), 3).save(spark, str(tmp_path / "fit"))
+    loaded = Whitening.load(spark, str(tmp_path / "fit"))
+    found = [row.whitened for row in sorted(loaded.apply(embeddings(spark, later)).collect())]
+    assert loaded.count == count
+    assert np.allclose(found, plainly_whitened(earlier, later, 3)) if count else found == [None] * 7
