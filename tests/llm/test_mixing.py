@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import cycle
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from deskmill.llm.mixing import assign_copies, cycling_weights, listed_weights, mix_sources, pivot
+from deskmill.llm.mixing import _winners, assign_copies, cycling_weights, listed_weights, mix_sources, pivot
 from deskmill.llm.queries import source_mix
 from deskmill.sources.tables import literal_rows
 from tests.llm.corpus import documents, given, odd_rows, prose, tuples, with_clashing_columns
@@ -60,6 +62,34 @@ def test_pivoting_keeps_the_total_and_each_expected_value():
     assert np.allclose(results.mean(axis=0), chances, atol=0.015)
 
 
+def plain_tree(chances, sizes, leaves, widths, fan_in):
+    """The keys rounded up, in exact fractions. Of two open chances, the earlier moves as far up or down as it can."""
+    chances = {key: Fraction(chance) for key, chance in chances.items()}
+    for level, width in enumerate(widths):
+        for node in range(width):
+            met = [key for key in chances if leaves[key] // fan_in**level == node and 0 < chances[key] < 1]
+            met.sort(key=lambda key: (-sizes[key], key))
+            draws = np.random.default_rng([0, width, *met[0]]).random(len(met)) if met else []
+            for place in range(1, len(met)):
+                one, other = (key for key in met[: place + 1] if 0 < chances[key] < 1)
+                words = chances[one] * sizes[one] + chances[other] * sizes[other]
+                low, high = max(0, (words - sizes[other]) / sizes[one]), min(1, words / sizes[one])
+                chances[one] = high if draws[place] < (chances[one] - low) / (high - low) else low
+                chances[other] = (words - chances[one] * sizes[one]) / sizes[other]
+    return sorted(key for key, chance in chances.items() if chance >= 0.5)
+
+
+def test_the_tree_of_stages_rounds_up_the_same_documents_as_a_plain_one(spark):
+    chance = random.Random(5)
+    sizes = {chance.randbytes(16): chance.randint(1, 500) for _ in range(200)}
+    chances = {key: chance.random() for key in sizes}
+    rows = ((key, b"source", size, chances[key], len(sizes)) for key, size in sizes.items())
+    table = literal_rows(spark, rows, "key binary, source_key binary, size long, chance double, documents long")
+    leaves = dict(tuples(table.select("key", F.pmod(F.xxhash64("key", F.lit(0)), 34))))
+    found = sorted(key for (key,) in tuples(_winners(table, len(sizes), fan_in=6, seed=0)))
+    assert found == plain_tree(chances, sizes, leaves, widths=(34, 6, 1), fan_in=6)
+
+
 def test_a_deep_tree_meets_the_targets_on_odd_rows_however_they_are_partitioned(spark):
     table = with_clashing_columns(documents(spark, skewed_rows()))
     first, again = (
