@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,13 @@ def test_a_plan_uses_each_piece_once_and_leaves_at_most_one_sequence_half_empty(
     assert sum(repeats for pattern, repeats in plan if sum(pattern) <= 15) <= 1
 
 
+def most_even(fits):
+    """Of the smallest sets, that in which each piece in turn is the shortest to fill its share of what is left."""
+    orders = (order for some in fits for order in permutations(some))
+    fair = (order for order in orders if all(one * len(order[at:]) >= sum(order[at:]) for at, one in enumerate(order)))
+    return sorted(min(fair, key=lambda order: (len(order), order)), reverse=True)
+
+
 def plain_packing(lengths, capacity):
     """Piece by piece: try all sets of up to three others as a complement, then put the rest into the narrowest gaps."""
     waiting, residual, sequences = sorted(lengths, reverse=True), [], []
@@ -65,7 +72,7 @@ def plain_packing(lengths, capacity):
         if not fits:
             residual.append(piece)
             continue
-        sequences.append([piece, *min(fits, key=lambda some: (len(some), some))])
+        sequences.append([piece, *most_even(fits)])
         for other in sequences[-1][1:]:
             waiting.remove(other)
     for piece in residual:
