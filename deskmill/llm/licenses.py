@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.llm.arrays import let
-from deskmill.llm.frames import constant_rows
+from deskmill.llm.frames import constant_rows, digest, join_sparse, settle
 from deskmill.llm.license_notices import NOTICES
 
 _WORD = r"[\p{L}\p{N}]+"
@@ -96,15 +96,19 @@ class LicenseScan:
         bands = self.bands(shortest)
         index = self._band_keys(segments.withColumn("start", F.lit(0)), bands).select("band_key", "template", "reach")
 
-        texts = _with_words(documents.select("doc_id", "text"))
+        texts = _with_words(documents.select(digest("text").alias("text_key"), "text"))
         last_start = F.greatest(F.size("words") - self.shingle_words - self.stride, F.lit(0))
         windows = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(self.stride))))
         collisions = self._band_keys(windows, bands).join(F.broadcast(index.distinct()), "band_key")
+        # A window of a long license collides in most bands, so its passage is cut only after those have become one hit.
+        hits = collisions.select("text_key", "start", "template", "reach").distinct().groupBy("text_key")
+        by_text = settle(hits.agg(F.collect_list(F.struct("start", "template", "reach")).alias("hits")))
+        retrieved = join_sparse(documents.select("doc_id", "text"), digest("text"), by_text).where("hits IS NOT NULL")
 
         first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
         after = F.col("start") + 2 * self.stride + F.col("reach")
         passage = F.array_join(F.slice("words", first + 1, after - first), " ").alias("passage")
-        candidates = collisions.select("doc_id", "start", "template", passage).distinct()
+        candidates = _with_words(retrieved).select("*", F.inline("hits")).select("doc_id", "start", "template", passage)
         wanted = templates.select("template", "license", "key_pattern", self._shingles(F.col("words")).alias("wanted"))
         shared = F.size(F.array_intersect("wanted", self._shingles(F.split("passage", " "))))
         verified = candidates.join(F.broadcast(wanted), "template").withColumn("containment", shared / F.size("wanted"))
