@@ -123,8 +123,9 @@ def _one_level_down(depth: int) -> Column:
     def child(count: Column, now_spent: Column) -> Column:
         return F.struct(F.array_append("node", count).alias("node"), now_spent.alias("spent"))
 
-    aside = child(own + F.when(spent == _NOTHING, -1).otherwise(1), spent + 1)
-    return F.when(spent < _BOTH, F.array(child(own, spent), aside)).otherwise(F.array(child(own, spent)))
+    aside = own + F.when(spent == _NOTHING, -1).otherwise(1)
+    both_ways = F.array(child(own, spent), child(aside, spent + 1))
+    return F.when((spent < _BOTH) & (aside >= 0), both_ways).otherwise(F.array(child(own, spent)))
 
 
 def _visits(paths: DataFrame, groups: int, task_words: int) -> DataFrame:

@@ -74,6 +74,13 @@ def test_each_pair_of_a_large_leaf_is_found_once(spark):
     assert in_order(map(sorted, pairs)) == in_order(expected)
 
 
+def test_words_that_lack_a_group_of_letters_do_not_pile_up_at_a_negative_count(spark):
+    words = counted(spark, (("".join(letters), 1) for letters in product("abc", repeat=4)))
+    paths = words.select("word", letter_trie.letter_counts(words.word, 4).alias("counts"))
+    nodes = Counter(tuple(node) for (node,) in tuples(letter_trie._visits(paths, 4, task_words=40), "node"))
+    assert min(map(min, nodes)) == 0 and max(nodes.values()) < 3**4
+
+
 def test_a_flood_of_anagrams_is_not_compared_pair_by_pair(monkeypatch):
     words, compared = ["commonstart" + "".join(letters) for letters in permutations("abcdefg")], []
     monkeypatch.setattr(letter_trie, "one_edit_apart", lambda *pair: compared.append(pair))
