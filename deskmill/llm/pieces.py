@@ -44,6 +44,11 @@ class Codec:
         """The text of each list of ids."""
         return pa.array((self._decoded(ids.values, checked) for ids in lists), pa.string())
 
+    def round_trip(self, texts: pa.Array, checked: bool) -> pa.Array:
+        """Each text's ``ids``, and the text that they are ``decoded`` to."""
+        ids = self.encode(texts, checked)
+        return pa.StructArray.from_arrays([ids, self.decode(ids, checked)], ["ids", "decoded"])
+
     def _normalised(self, text: str) -> str:
         """A model's table of character rewrites is in a compiled form, which is left to the library to apply."""
         if self._model.maps_characters or self._model.squeezes_spaces:
@@ -94,6 +99,14 @@ class SentencePieces:
         """
         return rows.withColumn(into, self._on_batches(rows, Codec.decode, "string")(column))
 
+    def round_trip(self, rows: DataFrame, column: str = "text", into: str = "pieces") -> DataFrame:
+        """Add the struct ``into``: the ``ids`` of ``encode``, and as ``decoded`` what ``decode`` makes of them.
+
+        This shows what a model's normalisation loses of a text. It takes one Python step, so ids cross Arrow only once.
+        """
+        both = self._on_batches(rows, Codec.round_trip, "struct<ids: array<int>, decoded: string>")
+        return rows.withColumn(into, both(as_bytes(column)))
+
     def _on_batches(
         self, rows: DataFrame, work: Callable[[Codec, pa.Array, bool], pa.Array], returns: str
     ) -> Callable[[Column | str], Column]:

@@ -96,12 +96,12 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of those ids and of the text that they decode to."""
-    pieces = recipe.sentence_pieces()
-    return pieces.decode(pieces.encode(read(spark, tables, "documents"))).select(
+    coded = recipe.sentence_pieces().round_trip(read(spark, tables, "documents"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("pieces.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -105,7 +105,7 @@ def test_the_given_documents_have_the_digests_of_the_library(spark, data_dir):
     result = queries.piece_round_trips(spark, str(data_dir / "sf0.01"))
     assert tuples(result) == in_order(expected)
     plan = result._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("sentence_pieces(") == 2 and not shuffled_columns(result)
+    assert plan.count("sentence_pieces(") == 1 and not shuffled_columns(result)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
@@ -114,6 +114,7 @@ def test_odd_rows_make_the_round_trip_beside_clashing_columns(spark, rows):
     result = pieces.decode(pieces.encode(frame))
     assert result.columns == frame.columns
     assert tuples(result, "doc_id", "decoded") == in_order((row[0], row[1] or "") for row in rows)
+    assert tuples(pieces.round_trip(frame, into="ids"), "doc_id", "ids.*") == tuples(result, "doc_id", "ids", "decoded")
 
 
 def test_lists_that_are_no_ids_decode_to_null(spark):
