@@ -25,6 +25,8 @@ from deskmill.operators.keyed import attach
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_535
+# Nearly all blocks hold one fingerprint. Up to this many, they are compared by column expressions.
+_SMALL_BLOCK = 4
 
 
 def simhash(data: bytes, shingle_words: int = 3) -> int:
@@ -99,6 +101,13 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
         yield pa.record_batch([np.concatenate(side) for side in zip(*found)], ["node", "parent"])
 
 
+def _verify_small(blocks: DataFrame, max_distance: int) -> DataFrame:
+    # A plain explode would push a filter below the joins, whose shuffles the large blocks could then not share.
+    pairs = blocks.withColumn("ours", F.explode_outer("members")).withColumn("theirs", F.explode_outer("others"))
+    close = pairs.where(F.bit_count(F.col("ours").bitwiseXOR(F.col("theirs"))).between(1, max_distance))
+    return close.select(F.greatest("ours", "theirs").alias("node"), F.least("ours", "theirs").alias("parent"))
+
+
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_size: int = 16_384) -> DataFrame:
     """Links (``node``, ``parent``) that connect the distinct fingerprints in ``node`` as all their close pairs would.
 
@@ -114,7 +123,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_size
     paired = _close_values(blocks).join(own_blocks.select(ours), ours[:2]).join(other_blocks.select(theirs), theirs[:2])
     once = paired.where((F.col("value") != F.col("other")) | (F.col("block") <= F.col("other_block")))
     filled = once.join(own_blocks, ours).join(other_blocks, theirs).select("members", "others")
-    return filled.mapInArrow(partial(_verify, max_distance=max_distance), LINKS)
+    are_small = F.greatest(F.size("members"), F.size("others")) <= _SMALL_BLOCK
+    spanned = filled.where(~are_small).mapInArrow(partial(_verify, max_distance=max_distance), LINKS)
+    return spanned.union(_verify_small(filled.where(are_small), max_distance))
 
 
 def _document_key() -> Column:
