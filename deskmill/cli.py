@@ -200,7 +200,12 @@ def _attach(spark: SparkSession, options: Options) -> None:
 def _catalog(spark: SparkSession, options: Options) -> None:
     """Start a catalog of shard records for searching, or add the shards that it lacks."""
     catalog = TicketCatalog(spark, options.catalog)
-    _print(asdict(catalog.extend(options.shards, recursive=options.recursive, suffixes=BROWSABLE_SUFFIXES)))
+    choices = {"recursive": options.recursive, "suffixes": BROWSABLE_SUFFIXES}
+    if options.reread:
+        names = ((Location(spark, shard).absolute(),) for shard in options.reread)
+        catalog.withdraw(literal_rows(spark, names, "shard string"))
+    report = asdict(catalog.extend(options.shards, **choices))
+    _print(report | asdict(catalog.keep_only(options.shards, **choices)) if options.drop_missing else report)
 
 
 def _search(spark: SparkSession, options: Options) -> None:
@@ -307,6 +312,8 @@ _FLAGS = {
     "shards": {"nargs": "+", "help": "JSONL files, folders or globs"},
     "tickets": {"help": "folder with Parquet files of ticket records"},
     "catalog": {"help": "folder of a catalog of shard records"},
+    "reread": {"nargs": "+", "help": "cataloged files among the shards that have been written anew"},
+    "drop-missing": {"action": "store_true", "help": "withdraw the cataloged shards that aren't among those given"},
     "tables": {"help": "folder of Parquet tables"},
     "changes": {"help": "Parquet table of page edits and deletions"},
     "no-recursive": {"action": "store_false", "dest": "recursive", "help": "read only the top folder"},
@@ -364,7 +371,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] =
     "queue": (_queue, "output", "rows"),
     "ground": (_ground, "index output", f"tickets {_ENCODING}"),
     "attach": (_attach, "accepted shards output", "no-recursive overwrite"),
-    "catalog": (_catalog, "shards catalog", "no-recursive"),
+    "catalog": (_catalog, "shards catalog", "reread drop-missing no-recursive"),
     "search": (_search, "shards|catalog", "query width rows no-recursive"),
     "show": (_show, "shards|catalog incident", "raw no-recursive"),
     "trace": (_trace, "shards|catalog incidents", f"force-qa replay index {_ENCODING} no-recursive"),

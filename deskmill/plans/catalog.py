@@ -4,13 +4,16 @@ Each update is one commit, which holds for its new shards
 
 - ``records``: the searchable fields and the whole line of each record, in the order of a ``serial`` number,
 - ``postings`` and ``pieces``: which records hold each piece of text, and how many (see ``operators.postings``),
-- ``incidents``: each incident number's first record,
+- ``incidents``: each incident number's first record in each shard,
 
-and in ``shards`` all shards so far. Every table is sorted by the column that it is asked by and has a Bloom filter on
+and in ``shards`` all that are served. Every table is sorted by the column that it is asked by and has a Bloom filter on
 it. A request names the values that it needs in the scan's filter, so Parquet skips the other row groups and pages.
 
 The last three tables are an *index*. A request has to look into each, so small ones are merged as they pile up. Records
 are never written again.
+
+A shard owns a run of serials, and a record is served only while ``shards`` lists its run. So withdrawing a shard writes
+just that small table, and the shard may come back with other content under new serials.
 """
 
 from __future__ import annotations
@@ -44,7 +47,7 @@ from deskmill.operators.records import parse_lines, record_number
 from deskmill.operators.search import parsed_searches, verified
 from deskmill.session import cut_lineage
 from deskmill.sinks.commits import CommitLog
-from deskmill.sources.shards import SHARD_SUFFIXES, shard_lines_of
+from deskmill.sources.shards import SHARD_SUFFIXES, shard_lines_of, shard_names_of
 from deskmill.sources.tables import collect_if_few, read_parquet
 
 LOG = logging.getLogger(__name__)
@@ -80,6 +83,15 @@ class CatalogReport:
     records: int
 
 
+@dataclass(frozen=True)
+class WithdrawalReport:
+    """The shards and records that a withdrawal took out, and the records that the catalog then holds."""
+
+    withdrawn_shards: int
+    withdrawn_records: int
+    records: int
+
+
 class TicketCatalog:
     """The catalog in ``folder``. It holds whole tickets, which aren't redacted.
 
@@ -141,6 +153,39 @@ class TicketCatalog:
         LOG.info("Extended the catalog: %s", report)
         return report
 
+    def withdraw(self, shards: DataFrame) -> WithdrawalReport:
+        """Answer from now on as if each named ``shard`` had never been added. ``extend`` would read it anew.
+
+        Null, unknown and repeated names do no harm, and if none is known, nothing is written. The records are not
+        erased from the catalog's files.
+        """
+        last = self._commits()[-1]
+        known, notes = self._shards(last), self._log.notes(last)
+        gone = cut_lineage(known.join(shards.select("shard").distinct(), "shard", "left_semi"))
+        shard_count, count = gone.agg(F.count("*"), F.sum("records")).first()
+        if not shard_count:
+            return WithdrawalReport(0, 0, notes["records"])
+
+        def write(folder: str) -> None:
+            self._write(self._stored([], "records"), folder, "records")
+            _in_file_order(known.join(gone.select("shard"), "shard", "left_anti")).write.parquet(f"{folder}/shards")
+
+        report = WithdrawalReport(shard_count, count, notes["records"] - count)
+        self._log.commit(last + 1, write, notes | {"records": report.records})
+        LOG.info("Withdrew shards from the catalog: %s", report)
+        return report
+
+    def keep_only(
+        self,
+        shards: DataFrame | str | Sequence[str],
+        *,
+        recursive: bool = True,
+        suffixes: tuple[str, ...] = SHARD_SUFFIXES,
+    ) -> WithdrawalReport:
+        """Withdraw the shards that aren't among those given as to ``extend``, such as a replaced conversion's."""
+        present = shard_names_of(self._spark, shards, recursive=recursive, suffixes=suffixes)
+        return self.withdraw(self._shards(self._commits()[-1]).join(present, "shard", "left_anti"))
+
     def search(self, searches: DataFrame, *, whole: bool = False) -> DataFrame:
         """One row for each search (search_id, query_text) and each record that it matches as in ``run_searches``.
 
@@ -161,7 +206,8 @@ class TicketCatalog:
         The number is trimmed and must then match exactly.
         """
         commits, wanted = self._commits(), lookups.select("lookup_id", trim("incident_number").alias("lookup_number"))
-        incidents = self._read(commits, "incidents", wanted, F.xxhash64("lookup_number")).groupBy("lookup_number")
+        by_shard = self._read(commits, "incidents", wanted, F.xxhash64("lookup_number"))
+        incidents = self._served_incidents(commits[-1], by_shard).groupBy("lookup_number")
         firsts = incidents.agg(F.sum("matches").alias("matches"), F.min("first")["serial"].alias("serial"))
         found = cut_lineage(attach(wanted, firsts, ["lookup_number"], "inner").drop("lookup_number"))
         records = self._read(commits, "records", found, block_of("serial"))
@@ -174,18 +220,17 @@ class TicketCatalog:
 
     def _write_index(self, records: DataFrame, absorbed: Sequence[int], folder: str) -> None:
         """One index of the new records and of all that the ``absorbed`` indexes cover."""
-
-        def with_absorbed(rows: DataFrame, table: str) -> DataFrame:
-            return rows.union(self._log.read_inside(absorbed, table, _TABLES[table][0])) if absorbed else rows
-
-        lists = with_absorbed(posting_lists(record_pieces(records)), "postings")
-        postings = self._write(in_order(lists, "piece", "block"), folder, "postings")
-        self._write(in_order(piece_counts(postings), "piece"), folder, "pieces")
+        lists = posting_lists(record_pieces(records))
         numbered = records.where("lookup_number != ''").selectExpr(
             "xxhash64(lookup_number) number_hash", "lookup_number", "1L matches", "struct(shard, line_no, serial) first"
         )
-        grouped = with_absorbed(numbered, "incidents").groupBy("number_hash", "lookup_number")
-        incidents = grouped.agg(F.sum("matches").alias("matches"), F.min("first").alias("first"))
+        if absorbed:
+            lists = lists.union(self._stored(absorbed, "postings"))
+            numbered = numbered.union(self._served_incidents(self._log.last(), self._stored(absorbed, "incidents")))
+        postings = self._write(in_order(lists, "piece", "block"), folder, "postings")
+        self._write(in_order(piece_counts(postings), "piece"), folder, "pieces")
+        grouped = numbered.groupBy("number_hash", "lookup_number", F.col("first.shard").alias("shard"))
+        incidents = grouped.agg(F.sum("matches").alias("matches"), F.min("first").alias("first")).drop("shard")
         self._write(in_order(incidents, "number_hash"), folder, "incidents")
 
     def _indexes(self, commit: int) -> dict[int, int]:
@@ -205,19 +250,30 @@ class TicketCatalog:
 
     def _read(self, commits: Sequence[int], table: str, asking: DataFrame, value: Column) -> DataFrame:
         """At least those rows of a table whose key is the ``value`` of a row of ``asking``."""
-        schema, key = _TABLES[table]
-        rows = self._log.read_inside(commits if table == "records" else list(self._indexes(commits[-1])), table, schema)
+        _, key = _TABLES[table]
+        rows = self._stored(commits if table == "records" else list(self._indexes(commits[-1])), table)
         needed = collect_if_few(asking.select(value).distinct(), _MAX_NAMED_VALUES)
         return rows if needed is None else rows.where(among(key, [row[0] for row in needed]))
 
+    def _stored(self, commits: Sequence[int], table: str) -> DataFrame:
+        return self._log.read_inside(commits, table, _TABLES[table][0])
+
     def _shards(self, commit: int) -> DataFrame:
         return self._log.read_inside([commit] if commit else [], "shards", _SHARDS)
 
+    def _served(self, commit: int, rows: DataFrame) -> DataFrame:
+        """The ``rows`` (shard, serial) of records that aren't withdrawn as of ``commit``, with their ``list_index``."""
+        spans = self._shards(commit).select("shard", F.struct("first_serial", "records", "first_index").alias("span"))
+        offset = F.col("serial") - F.col("span.first_serial")
+        inside = attach_measured(rows, spans, ["shard"], "inner").where(offset.between(0, F.col("span.records") - 1))
+        return inside.withColumn("list_index", F.col("span.first_index") + offset).drop("span")
+
+    def _served_incidents(self, commit: int, incidents: DataFrame) -> DataFrame:
+        return self._served(commit, incidents.select("*", "first.shard", "first.serial")).select(*incidents.columns)
+
     def _listed(self, commits: Sequence[int], hits: DataFrame, request: Sequence[str], whole: bool) -> DataFrame:
-        shifts = self._shards(commits[-1]).selectExpr("shard", "first_index - first_serial AS shift")
-        list_index = (F.col("serial") + F.col("shift")).alias("list_index")
         fields = (*SEARCH_FIELDS, "line") if whole else SEARCH_FIELDS
-        return attach_measured(hits, shifts, ["shard"]).select(*request, "shard", "line_no", list_index, *fields)
+        return self._served(commits[-1], hits).select(*request, "shard", "line_no", "list_index", *fields)
 
 
 def _worth_merging(indexes: Mapping[int, int], new_records: int) -> list[int]:
@@ -231,8 +287,12 @@ def _worth_merging(indexes: Mapping[int, int], new_records: int) -> list[int]:
     return absorbed
 
 
+def _in_file_order(shards: DataFrame) -> DataFrame:
+    """The shards, each with the ``first_index`` of its records in file order. That renumbers no stored record."""
+    return with_sum_before(in_order(shards.drop("first_index"), "shard"), "records", "first_index")
+
+
 def _with_new_shards(known: DataFrame, new_shards: DataFrame, records: DataFrame) -> DataFrame:
-    """All shards, each with the ``first_index`` of its records in file order. That renumbers no stored record."""
     spans = records.groupBy("shard").agg(F.count("*").alias("records"), F.min("serial").alias("first_serial"))
     added = new_shards.join(spans, "shard", "left").fillna({"records": 0})
-    return with_sum_before(in_order(added.unionByName(known.drop("first_index")), "shard"), "records", "first_index")
+    return _in_file_order(added.unionByName(known.drop("first_index")))

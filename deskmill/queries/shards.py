@@ -97,6 +97,15 @@ def serve_ticket_catalog(spark: SparkSession, tables: str) -> DataFrame:
     return first.union(_answers(catalog, desk, run=2))
 
 
+def withdraw_catalog_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalog all shards, withdraw those that aren't compressed, and answer all searches and lookups from the rest."""
+    desk = Desk(spark, tables)
+    catalog = TicketCatalog(spark, desk.scratch("catalog"))
+    catalog.extend(desk.lines)
+    catalog.keep_only(desk.lines, suffixes=(".jsonl.gz",))
+    return _answers(catalog, desk, run=1).drop("run")
+
+
 def catalog_ticket_details(spark: SparkSession, tables: str) -> DataFrame:
     """The detail view of each requested incident's first record, taken whole from a catalog instead of the shards."""
     desk = Desk(spark, tables)

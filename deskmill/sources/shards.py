@@ -57,6 +57,17 @@ def _globs(spark: SparkSession, given: str, recursive: bool, suffixes: tuple[str
     return list(_at_every_depth(spark, given)) if recursive else [given]
 
 
+def _listed(
+    spark: SparkSession, inputs: str | Sequence[str], recursive: bool, suffixes: tuple[str, ...]
+) -> tuple[list[str], DataFrame]:
+    """The globs of the inputs that match anything, and each ``shard`` that tasks find under them."""
+    inputs = [inputs] if isinstance(inputs, str) else inputs
+    globs = [glob for given in inputs for glob in _globs(spark, given, recursive, suffixes)]
+    globs = [glob for glob in globs if Location(spark, glob).count_matches()]
+    found = list_matches(spark, globs, suffixes).withColumnRenamed("path", "shard")
+    return globs, found.where(~F.col("shard").rlike(_WORK_FOLDER))
+
+
 def _scan(spark: SparkSession, globs: Sequence[str], suffixes: tuple[str, ...]) -> DataFrame:
     names = "*{" + ",".join(suffixes) + "}"
     return prepare(spark).read.text(list(globs), recursiveFileLookup=True, pathGlobFilter=names)
@@ -122,11 +133,8 @@ def read_shard_lines(
 
     Each ``shard`` of ``skipped`` is left out, and then none need remain. If few remain, no other is even opened.
     """
-    inputs = [inputs] if isinstance(inputs, str) else inputs
-    globs = [glob for given in inputs for glob in _globs(spark, given, recursive, suffixes)]
-    globs = [glob for glob in globs if Location(spark, glob).count_matches()]
-    listed = list_matches(spark, globs, suffixes).withColumnRenamed("path", "shard")
-    listed = _without(listed.where(~F.col("shard").rlike(_WORK_FOLDER)), skipped)
+    globs, listed = _listed(spark, inputs, recursive, suffixes)
+    listed = _without(listed, skipped)
     remaining = None if skipped is None else collect_if_few(listed.select("shard"), _MAX_NAMED_SHARDS)
     scanned_globs = globs if remaining is None else [literal_glob(shard) for (shard,) in remaining]
 
@@ -153,5 +161,18 @@ def shard_lines_of(
     return _without(source.where(reduce(operator.or_, map(F.col("shard").endswith, suffixes))), skipped)
 
 
+def shard_names_of(
+    spark: SparkSession,
+    source: DataFrame | str | Sequence[str],
+    *,
+    recursive: bool = True,
+    suffixes: tuple[str, ...] = SHARD_SUFFIXES,
+) -> DataFrame:
+    """Each ``shard`` that ``shard_lines_of`` would read, once. No file is opened."""
+    if isinstance(source, DataFrame):
+        return shard_lines_of(spark, source, suffixes=suffixes).select("shard").distinct()
+    return _listed(spark, source, recursive, suffixes)[1].select("shard")
+
+
 def _without(rows: DataFrame, skipped: DataFrame | None) -> DataFrame:
     return rows if skipped is None else attach_measured(rows, skipped, ["shard"], "left_anti")

@@ -694,9 +694,9 @@ def stream_merged_dataset(desk):
     return merge_qa_dataset(desk)
 
 
-def serve_ticket_catalog(desk):
+def _catalog_answers(desk, endings):
     searched = list(search_tickets(desk))
-    for run, ending in ((1, ".jsonl"), (2, "")):
+    for run, ending in enumerate(endings, 1):
         records = ((shard, n, _search_fields(record)) for shard, n, record in desk.records if shard.endswith(ending))
         listed = {
             (shard, n): (shard, n, index, values["incident_number"], values["short_description"])
@@ -708,6 +708,14 @@ def serve_ticket_catalog(desk):
             yield from [(run, "lookup", lookup["lookup_id"], *listed[at[:2]]) for at in found if at[:2] in listed][:1]
 
 
+def serve_ticket_catalog(desk):
+    return _catalog_answers(desk, [".jsonl", ""])
+
+
+def withdraw_catalog_shards(desk):
+    return [row[1:] for row in _catalog_answers(desk, [".jsonl.gz"])]
+
+
 def catalog_ticket_details(desk):
     found = {row[3:5] for row in lookup_incidents(desk)}
     return [row for row in ticket_details(desk) if row[:2] in found]

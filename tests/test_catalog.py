@@ -7,8 +7,10 @@ from dataclasses import astuple
 import pytest
 from pyspark.sql import functions as F
 
+from deskmill.cli import main
 from deskmill.plans import catalog as catalog_module
 from deskmill.plans.catalog import TicketCatalog
+from deskmill.sources.tables import literal_rows
 from tests.made_up import ticket
 from tests.support import column, parquet_rows_read, snapshot, table, write_tree
 
@@ -63,6 +65,38 @@ def test_merged_indexes_answer_as_one_built_at_once_and_a_large_one_is_left_alon
     assert sorted(listed.collect()) == [hit for hit in enumerate(in_file_order) if hit[1].startswith("INC1")]
 
 
+def test_a_withdrawn_shard_is_not_served_and_may_come_back_with_other_records(spark, tmp_path):
+    catalog, folder = TicketCatalog(spark, str(tmp_path / "catalog"), max_indexes=1), tmp_path / "shards"
+    root = write_tree(folder, {"a.jsonl": shard(1, 2, 2), "b.jsonl": shard(3, 2), "bad.jsonl": "{cut"})
+    catalog.extend(root)
+
+    def found():
+        firsts = catalog.look_up(lookups(spark, "INC1", "INC2", "INC4"))
+        return sorted(firsts.select("incident_number", "matches", "list_index").collect())
+
+    names = [f"{root}/a.jsonl", f"{root}/a.jsonl", f"{root}/bad.jsonl", "unknown", None]
+    named = literal_rows(spark, zip(names), "shard string")
+    assert astuple(catalog.withdraw(named)) == (2, 3, 2) and found() == [("INC2", 1, 1)]
+    files = snapshot(tmp_path / "catalog")
+    assert astuple(catalog.withdraw(named)) == (0, 0, 2) and snapshot(tmp_path / "catalog") == files
+
+    assert astuple(catalog.extend(write_tree(folder, {"a.jsonl": shard(4, 4, 2)}))) == (2, 3, 5)
+    assert found() == [("INC2", 2, 2), ("INC4", 2, 0)]
+
+
+def test_the_command_follows_shards_that_are_gone_or_written_anew(spark, tmp_path):
+    root = write_tree(tmp_path / "shards", {"a.jsonl": shard(1), "b é+%.jsonl": shard(2), "_c.jsonl": shard(3)})
+    command = ["catalog", "--catalog", str(tmp_path / "catalog"), "--shards"]
+    assert main([*command, root]) == 0
+    write_tree(tmp_path / "shards", {"b é+%.jsonl": shard(4, 2)})
+    assert main([*command, f"{root}/[b_]*", "--drop-missing", "--reread", f"{root}/b é+%.jsonl"]) == 0
+
+    catalog = TicketCatalog(spark, str(tmp_path / "catalog"))
+    listed = catalog.search(searches(spark, "")).select("list_index", "incident_number")
+    assert sorted(listed.collect()) == list(enumerate(["INC3", "INC4", "INC2"]))
+    assert catalog.look_up(lookups(spark, "INC1", "INC2")).select("matches", "line_no").collect() == [(1, 1)]
+
+
 def test_merging_writes_a_record_into_few_indexes_over_many_updates():
     indexes, written = {}, 0
     for update in range(1000):
