@@ -6,14 +6,14 @@ most one count by 1 and lowers at most one by 1. So a search follows its word's
 since of two different paths only one starts to differ that way: each pair is then found once.
 
 Spark walks the top of the trie, where nodes are too crowded for a task, level by level. Each subtree below is
-searched depth first in one task.
+searched depth first in a task, and one that very many searches visit is copied to several.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 from os.path import commonprefix
 
@@ -149,19 +149,36 @@ def _visits(paths: DataFrame, groups: int, task_words: int) -> DataFrame:
     )
 
 
+def _in_lanes(visits: DataFrame, task_words: int) -> DataFrame:
+    """Deal the searches of each subtree over enough ``lane`` numbers that none gets many more than ``task_words``.
+
+    Every lane has all members. Each of them searches in one lane, and in the others its ``spent`` is null.
+    """
+    needed = F.ceil(F.count("*") / task_words).cast("int").alias("lanes")
+    busy = settle(visits.where(~F.col("is_member")).groupBy("node", "part").agg(needed).where("lanes > 1"))
+    lanes = F.coalesce("lanes", F.lit(1))
+    own = F.pmod(F.hash("word"), lanes)
+    reached = F.when(F.col("is_member"), F.sequence(F.lit(0), lanes - 1)).otherwise(F.array(own))
+    dealt = join_counted(visits, busy, busy.count(), ["node", "part"]).withColumn("lane", F.explode(reached))
+    spent = F.when(F.col("lane") == own, F.col("spent")).alias("spent")
+    return dealt.select("node", "part", "lane", "is_member", "word", "counts", spent)
+
+
 def _search_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come subtree by subtree, members first. Only the members are held; other searches stream past them."""
+    """Rows come lane by lane, members first. Only the members are held; other searches stream past them."""
 
     def pairs() -> Iterator[tuple[str, str]]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for _, at_subtree in groupby(rows, itemgetter(0, 1)):
+        for _, at_subtree in groupby(rows, itemgetter(0, 1, 2)):
             subtree = Subtree([])
-            for is_member, visits in groupby(at_subtree, itemgetter(2)):
-                searches = (visit[3:] for visit in visits)
+            for is_member, visits in groupby(at_subtree, itemgetter(3)):
+                searches = (visit[4:] for visit in visits)
                 if is_member:
                     searches = list(searches)
                     subtree = Subtree((word, counts) for word, counts, _ in searches)
-                yield from ((search[0], other) for search in searches for other in subtree.near(*search))
+                for word, counts, spent in searches:
+                    if spent is not None:
+                        yield from zip(repeat(word), subtree.near(word, counts, spent))
 
     return in_batches(pairs(), _PAIRS, _PAIRS_AT_ONCE)
 
@@ -170,11 +187,12 @@ def near_pairs(words: DataFrame, groups: int = 16, task_words: int = 20_000) ->
     """Each pair (``word``, ``other``) that differs by one inserted, deleted or replaced code point, once.
 
     ``words`` holds each ``word`` once, and none that is null. A task holds about ``task_words`` of them at most: a
-    crowded leaf is cut into parts, each of which is searched. Neither setting changes the result.
+    crowded leaf is cut into parts, each of which is searched. About as many other words search in one task at most.
+    Neither setting changes the result.
     """
     if groups < 1 or task_words < 1:
         raise ValueError("The trie needs at least one group of letters, and a task room for a word.")
     paths = settle(words.select("word", letter_counts(F.col("word"), groups).alias("counts")))
-    placed = _visits(paths, groups, task_words).repartition("node", "part")
-    ordered = placed.sortWithinPartitions("node", "part", F.desc("is_member"))
+    placed = _in_lanes(_visits(paths, groups, task_words), task_words).repartition("node", "part", "lane")
+    ordered = placed.sortWithinPartitions("node", "part", "lane", F.desc("is_member"))
     return ordered.mapInArrow(_search_subtrees, "word string, other string")

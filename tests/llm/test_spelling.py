@@ -81,6 +81,15 @@ def test_words_that_lack_a_group_of_letters_do_not_pile_up_at_a_negative_count(s
     assert min(map(min, nodes)) == 0 and max(nodes.values()) < 3**4
 
 
+def test_the_searches_that_flock_to_a_small_node_beside_a_large_one_are_split(spark):
+    words = counted(spark, [("abc", 1), *(("".join(letters), 1) for letters in product("abcd", repeat=4))])
+    paths = words.select("word", letter_trie.letter_counts(words.word, 1).alias("counts"))
+    visits = letter_trie._visits(paths, 1, task_words=30)
+    assert Counter(tuple(node) for (node,) in tuples(visits, "node"))[3,] == 257
+    lanes = letter_trie._in_lanes(visits, task_words=30).groupBy("node", "part", "lane").count()
+    assert max(tuples(lanes, "count")) < (3 * 30,)
+
+
 def test_a_flood_of_anagrams_is_not_compared_pair_by_pair(monkeypatch):
     words, compared = ["commonstart" + "".join(letters) for letters in permutations("abcdefg")], []
     monkeypatch.setattr(letter_trie, "one_edit_apart", lambda *pair: compared.append(pair))
