@@ -13,9 +13,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby, repeat
+from itertools import chain, groupby, pairwise, repeat
 from operator import itemgetter
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,7 +34,11 @@ _PAIRS_AT_ONCE = 10_000
 
 def one_edit_apart(word: str, other: str) -> bool:
     """Whether replacing or deleting exactly one code point of ``word`` gives ``other``."""
-    same = len(commonprefix((word, other)))
+    same = 0
+    for ours, theirs in zip(word, other):
+        if ours != theirs:
+            break
+        same += 1
     return same < len(word) and word[same + 1 :] == other[same + (len(word) == len(other)) :]
 
 
@@ -164,11 +167,19 @@ def _in_lanes(visits: DataFrame, task_words: int) -> DataFrame:
     return dealt.select("node", "part", "lane", "is_member", "word", "counts", spent)
 
 
+def _values(column: pa.Array) -> list:
+    """``to_pylist``, but lists of numbers are converted at once instead of through an Arrow scalar for each."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    numbers = column.values.to_numpy().tolist()
+    return [numbers[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
+
+
 def _search_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come lane by lane, members first. Only the members are held; other searches stream past them."""
 
     def pairs() -> Iterator[tuple[str, str]]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        rows = (row for batch in batches for row in zip(*map(_values, batch.columns)))
         for _, at_subtree in groupby(rows, itemgetter(0, 1, 2)):
             subtree = Subtree([])
             for is_member, visits in groupby(at_subtree, itemgetter(3)):
