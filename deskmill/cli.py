@@ -86,10 +86,14 @@ def _browsed_records(spark: SparkSession, options: Options) -> DataFrame:
     return parse_lines(lines)
 
 
+def _pacing(options: Options) -> dict[str, int | None]:
+    return {"backoff_after": options.backoff_after, "max_requests": options.max_requests}
+
+
 def _merged_dataset(spark: SparkSession, options: Options) -> tuple[CurrentDataset, ChatModel]:
     """The dataset and its model. A replayed log that lacks a reply queues the request, and withdraws nothing."""
     docs = _documentation(spark, options)
-    dataset = CurrentDataset(spark, options.output, _settings(options), docs, options.backoff_after)
+    dataset = CurrentDataset(spark, options.output, _settings(options), docs, **_pacing(options))
     if options.offline:
         return dataset, OfflineModel()
     return dataset, GrowingLog(_model(spark, options)) if options.replay else _model(spark, options)
@@ -175,7 +179,7 @@ def _queue(spark: SparkSession, options: Options) -> None:
     """Show the runs of a merged dataset or of a stream's output, and the requests that have waited longest."""
     merged = CurrentDataset(spark, options.output)
     queue = merged.queue if merged.exists() else appending_queue(spark, options.output)
-    waiting = queue.waiting().select("record_id", "source_path", "status", "runs")
+    waiting = queue.waiting().select("record_id", "source_path", "status", "runs", "asked_in")
     longest = waiting.orderBy(waiting["runs"].desc(), "record_id").take(options.rows)
     _print({"runs": list(map(asdict, queue.history())), "waiting": [row.asDict() for row in longest]})
 
@@ -284,7 +288,7 @@ def _watch_tickets(spark: SparkSession, options: Options) -> None:
     tickets = arriving_rows(spark, options.tickets, "ticket_records")
     run = StreamRun(options.checkpoint, options.interval)
     model, settings, docs = _model(spark, options), _settings(options), _documentation(spark, options)
-    synthesize_arrivals(tickets, model, options.output, run, settings, docs, options.backoff_after).awaitTermination()
+    synthesize_arrivals(tickets, model, options.output, run, settings, docs, **_pacing(options)).awaitTermination()
 
 
 def _watch_merge(spark: SparkSession, options: Options) -> None:
@@ -331,6 +335,7 @@ _FLAGS = {
     "replay": {"help": "answer from this Parquet log of calls instead of a live model"},
     "offline": {"action": "store_true", "help": "ask no model, and only queue the requests"},
     "backoff-after": {"type": int, "help": "ask ever less often about a request that has waited N runs"},
+    "max-requests": {"type": int, "help": "ask about at most N records in a run or batch, and keep the rest queued"},
     "state": {"help": "folder of saved model results; name it again to resume"},
     "accepted": {"help": "folder of the dataset"},
     "rejected": {"help": "folder of the tickets that the gate rejects"},
@@ -355,6 +360,7 @@ _FLAGS = {
 _PACKING = "shard-size prefix gzip keep-attachments absolute-paths"
 _ENCODING = "settings encoder word-vectors"
 _CHUNKING = "base-url max-chunk-chars"
+_PACING = "backoff-after max-requests"
 
 # Each subcommand with its required and its optional flags. Of flags joined by "|", just one is required.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] = {
@@ -367,7 +373,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] =
         f"rejected redact-rejected state replay index {_ENCODING} limit no-recursive overwrite",
     ),
     "build": (_build, "export docs output rules", f"state replay {_ENCODING} {_CHUNKING} overwrite"),
-    "merge": (_merge, "output", f"tickets replay offline backoff-after index {_ENCODING}"),
+    "merge": (_merge, "output", f"tickets replay offline {_PACING} index {_ENCODING}"),
     "queue": (_queue, "output", "rows"),
     "ground": (_ground, "index output", f"tickets {_ENCODING}"),
     "attach": (_attach, "accepted shards output", "no-recursive overwrite"),
@@ -378,11 +384,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] =
     "inspect": (_inspect, "", "accepted rejected columns rows row"),
     "suggest": (_suggest, "accepted export output", f"{_ENCODING} overwrite"),
     "watch-export": (_watch_export, "export output quarantine rules checkpoint", f"{_PACKING} interval"),
-    "watch-tickets": (_watch_tickets, "tickets output checkpoint", f"replay backoff-after index {_ENCODING} interval"),
+    "watch-tickets": (_watch_tickets, "tickets output checkpoint", f"replay {_PACING} index {_ENCODING} interval"),
     "watch-merge": (
         _watch_merge,
         "tickets output checkpoint",
-        f"replay offline backoff-after index {_ENCODING} interval",
+        f"replay offline {_PACING} index {_ENCODING} interval",
     ),
     "query": (_query, "tables", "settings output overwrite rows"),
 }

@@ -49,6 +49,8 @@ class ChatModel(ABC):
     reads_requests = True
     # False for a model that has nothing more to say about a request that it left unanswered.
     may_answer_later = True
+    # True for a model that is known to answer nothing, so that no request counts as asked.
+    is_offline = False
 
     def fingerprint(self) -> str:
         """Tells this model from others. Saved results record it, and a run with another model refuses them."""
@@ -227,7 +229,7 @@ class GrowingLog(ChatModel):
 class OfflineModel(ChatModel):
     """Answers nothing. A run with it takes in new records while the real model is down, and queues them."""
 
-    reads_requests = False
+    reads_requests, is_offline = False, True
 
     def answer(self, rows: DataFrame, stage: str, request: Column, where: Column | None = None) -> DataFrame:
         reply_id, text = F.lit(None).cast("bigint"), F.lit(None).cast("string")

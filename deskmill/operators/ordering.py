@@ -60,14 +60,16 @@ def take_first(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:
     return number_rows(in_order(rows, *order), "_place").rows.where(F.col("_place") < limit).drop("_place")
 
 
-def filter_first(rows: DataFrame, limit: int, unique_key: Column) -> DataFrame:
-    """The ``limit`` rows with the lowest keys, for wide rows.
-
-    Only the keys are ranked. The last one taken then becomes a filter, which lets the scan skip the rest.
-    """
+def is_among_first(rows: DataFrame, limit: int, unique_key: Column) -> Column:
+    """Whether a row is one of the ``limit`` ``rows`` with the lowest keys. Only the keys are ranked."""
     last = take_first(rows.select(unique_key.alias("key")), limit, "key").agg(F.max("key").alias("key"))
     as_json = last.select(F.to_json(F.struct("key"))).first()[0]
-    return rows.where(unique_key <= F.from_json(F.lit(as_json), last.schema)["key"])
+    return unique_key <= F.from_json(F.lit(as_json), last.schema)["key"]
+
+
+def filter_first(rows: DataFrame, limit: int, unique_key: Column) -> DataFrame:
+    """The ``limit`` wide rows with the lowest keys. The last key becomes a filter, so the scan can skip the rest."""
+    return rows.where(is_among_first(rows, limit, unique_key))
 
 
 def draw(rows: DataFrame, size: int, total: int, unique_key: str) -> DataFrame:

@@ -36,9 +36,12 @@ class CurrentDataset:
         settings: ModelSettings = DEFAULT_SETTINGS,
         docs: Documentation | None = None,
         backoff_after: int | None = None,
+        max_requests: int | None = None,
     ) -> None:
         self._table = KeyedTable(spark, folder, _STORED, ["sys_id"])
-        self.queue = RequestQueue(spark, f"{folder}/requests", self._publish, settings, docs, backoff_after)
+        self.queue = RequestQueue(
+            spark, f"{folder}/requests", self._publish, settings, docs, backoff_after, max_requests, key="sys_id"
+        )
 
     def exists(self) -> bool:
         return self._table.version() > 0
@@ -51,7 +54,7 @@ class CurrentDataset:
         model = self.queue.narrowed(model, tickets)
         identified = with_only_fields(tickets).withColumn("sys_id", ticket_identity()).where("sys_id != ''")
         fresh = self._table.newer_than_stored(newest_per_key(identified, ["sys_id"], ARRIVAL_ORDER), ARRIVAL_ORDER)
-        return self.queue.run(model, fresh, key="sys_id")
+        return self.queue.run(model, fresh)
 
     def drain(self, model: ChatModel) -> RunReport:
         """Ask about the queued records alone. With none, nothing runs, and the last run's report is returned."""

@@ -6,6 +6,9 @@ asks about the waiting records together with its new ones. The weekly merge and
 A run saves its gate answers, then its results, and then has those published. The waiting records among the results
 are the queue, so results and queue change in one commit. A run that stopped halfway is completed by the next, from
 the last step that it saved.
+
+A run that asks about only some requests leaves the others where they were saved, so a long queue isn't written again
+with every batch. The queue is then what waits in the results of several runs, less what a later one has taken up.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from pyspark.sql.types import StructType
 from deskmill.models.chat import ChatModel
 from deskmill.models.prompts import qa_request
 from deskmill.operators.grounding import Documentation
-from deskmill.operators.keyed import newest_per_key
+from deskmill.operators.keyed import attach
+from deskmill.operators.ordering import is_among_first
 from deskmill.operators.synthesis import outcome, unanswered, with_gate, with_model_input, with_qa
 from deskmill.operators.tickets import with_flat_fields
 from deskmill.schemas import FLAT_COLUMNS, GATE_COLUMNS
@@ -36,12 +40,14 @@ ARRIVAL_ORDER = ("loaded_at", "record_id")
 _REQUEST = (
     f"record_id bigint, loaded_at timestamp, {', '.join(f'{name} string' for name in FLAT_COLUMNS)}, "
     "ticket_context string, quality_score int, quality_keep boolean, quality_reason string, quality_raw string, "
-    "status string, runs int"
+    "status string, runs int, asked_in int"
 )
 _RESULT = (
     f"{_REQUEST}, qa_replied boolean, qa_parse_ok boolean, qa_question string, qa_answer string, qa_summary string, "
     "qa_tags array<string>, qa_raw string, docs_chunks array<string>, request_digest bigint"
 )
+# The queue is gathered into one run's results once it is spread over this many.
+_MOST_SPREAD = 256
 
 
 @dataclass(frozen=True)
@@ -77,14 +83,37 @@ def _is_due(waited: Column, backoff_after: int | None) -> Column:
     return (waited < backoff_after) | has_doubled
 
 
+def _count_statuses(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy("status").count().collect())
+
+
+def _may_stay_spread(notes: dict, latest: RunReport) -> bool:
+    """Whether over half of the rows ``saved`` since the ``oldest`` run that holds some of the queue still wait.
+
+    Otherwise the queue is gathered, which so writes no more rows than have left it since it was last gathered.
+    """
+    spread = latest.run - notes.get("oldest", latest.run) + 1
+    return spread < _MOST_SPREAD and 0 < notes.get("saved", 0) < 2 * latest.queued
+
+
+def _place_in_line() -> Column:
+    """Requests that were never asked come first, then those asked longest ago, each in the order of arrival."""
+    arrived = F.unix_micros("loaded_at").alias("arrived")
+    return F.struct(F.coalesce("asked_in", F.lit(0)).alias("asked_in"), arrived, "record_id")
+
+
 class RequestQueue:
     """The runs saved in ``folder``, numbered from 1. They hold ticket text that isn't redacted.
 
-    ``publish`` gets each run's decided records and its number. After a stop, it may get the same ones again.
+    ``publish`` gets each run's decided records and its number. After a stop, it may get the same ones again. Of a queued
+    and a new record with the same ``key``, only the later arrival goes on; a run's new records must differ in it.
 
     A request that the model will never take, such as one that is too long, would cost a call in every batch of a
-    stream. With ``backoff_after``, one that has waited so many runs is asked only each time that its wait has doubled.
-    It stays queued meanwhile, and a run without new tickets always asks about all.
+    stream. With ``backoff_after``, one that was refused and has waited so many runs is asked only each time that its
+    wait has doubled. It stays queued meanwhile, and a run without new tickets holds none back for that reason.
+
+    ``max_requests`` fits a run into a quota or a time slot: it asks about so many records at most, and the others stay
+    queued. They take turns, so requests that are always refused can't keep any other from being asked.
     """
 
     def __init__(
@@ -95,10 +124,13 @@ class RequestQueue:
         settings: ModelSettings = DEFAULT_SETTINGS,
         docs: Documentation | None = None,
         backoff_after: int | None = None,
+        max_requests: int | None = None,
+        key: str | None = None,
     ) -> None:
-        if backoff_after is not None and backoff_after < 1:
-            raise ValueError("backoff_after must be at least 1.")
-        self._publish, self._settings, self._docs, self._backoff_after = publish, settings, docs, backoff_after
+        if any(limit is not None and limit < 1 for limit in (backoff_after, max_requests)):
+            raise ValueError("backoff_after and max_requests must be at least 1.")
+        self._publish, self._settings, self._docs, self._key = publish, settings, docs, key
+        self._backoff_after, self._max_requests = backoff_after, max_requests
         self._gated = CommitLog(spark, f"{folder}/gate", _REQUEST)
         self._results = CommitLog(spark, f"{folder}/results", _RESULT)
         self._finished = CommitLog(spark, f"{folder}/runs")
@@ -113,10 +145,12 @@ class RequestQueue:
         return self._report(self._finished.last())
 
     def waiting(self) -> DataFrame:
-        """The queued records, each with its ``status``, any gate answer, and the number of ``runs`` it has been in."""
+        """The queued records, each with its ``status``, any gate answer, and the number of ``runs`` it has been in.
+
+        ``asked_in`` is the last run that asked about it, or null if none has.
+        """
         latest = self.latest()
-        results = self._results.read([latest.run] if latest.queued else [])
-        return _as(results.where(F.col("status").isin(*PENDING)), _REQUEST)
+        return self._waiting_after(latest.run) if latest.queued else _as(self._results.read([]), _REQUEST)
 
     def complete_stopped_run(self, model: ChatModel) -> None:
         """Finish the run that stopped after saving something, if there is one."""
@@ -127,27 +161,28 @@ class RequestQueue:
         if number == self._results.last():
             self._finish(number)
 
-    def run(
-        self, model: ChatModel, tickets: DataFrame | None = None, *, key: str | None = None, batch: int | None = None
-    ) -> RunReport:
+    def run(self, model: ChatModel, tickets: DataFrame | None = None, *, batch: int | None = None) -> RunReport:
         """Ask about the queued records and the new ``tickets``, and publish those that get their answers.
 
-        Of a queued and a new record with the same ``key``, only the later arrival goes on. A stream names its
-        ``batch``, and one that has had its run already is passed over.
+        A stream names its ``batch``, and one that has had its run already is passed over.
         """
         self.complete_stopped_run(model)
         latest = self.latest()
-        last_batch = self._finished.notes(latest.run).get("batch")
-        if (tickets is None and not latest.queued) or (batch is not None and batch == last_batch):
+        earlier = self._finished.notes(latest.run)
+        if (tickets is None and not latest.queued) or (batch is not None and batch == earlier.get("batch")):
             return latest
+        number, notes = latest.run + 1, {"batch": earlier.get("batch") if batch is None else batch}
+
         requests = self.waiting() if tickets is None else self._new_requests(tickets, model)
         if tickets is not None and latest.queued:
-            requests = requests.union(self.waiting())
-            requests = newest_per_key(requests, [key], [*ARRIVAL_ORDER, "runs"]) if key else requests
-
-        number, notes = latest.run + 1, {"batch": last_batch if batch is None else batch}
-        notes["backoff_after"] = None if tickets is None else self._backoff_after
-        gated = self._after_gate(requests, model, notes["backoff_after"])
+            requests = self._with_queued(requests)
+        turn = self._whose_turn(requests, model, None if tickets is None else self._backoff_after)
+        if turn is not None and _may_stay_spread(earlier, latest):
+            requests = requests.where(turn | (F.col("runs") == 0))
+            notes |= {"oldest": earlier.get("oldest", latest.run), "saved": earlier["saved"]}
+        asked_in = F.lit(number) if turn is None else F.when(turn, number).otherwise(F.col("asked_in"))
+
+        gated = self._after_gate(requests.withColumn("asked_in", asked_in), model, number)
         if model.reads_requests:
             self._gated.append(gated, number, notes)
             gated = self._gated.read([number])
@@ -165,10 +200,40 @@ class RequestQueue:
         inputs = with_model_input(tickets, self._settings) if needs_context else with_flat_fields(tickets)
         return _as(inputs.withColumns({"status": F.lit(PENDING_GATE), "runs": F.lit(0)}), _REQUEST)
 
-    def _after_gate(self, requests: DataFrame, model: ChatModel, backoff_after: int | None) -> DataFrame:
+    def _waiting_after(self, number: int) -> DataFrame:
+        oldest, is_pending = self._results.notes(number).get("oldest", number), F.col("status").isin(*PENDING)
+        saved = self._results.read(range(oldest, number + 1))
+        if oldest == number:
+            return _as(saved.where(is_pending), _REQUEST)
+        # Counted up to now, the runs are the same in every saved state of a request.
+        aged = saved.withColumn("runs", F.col("runs") + number - F.col("commit"))
+        named = aged.withColumn("request", F.col(self._key) if self._key else F.struct(*ARRIVAL_ORDER, "runs"))
+        taken_up = named.where(F.col("commit") > oldest).groupBy("request").agg(F.max("commit").alias("last_commit"))
+        pending = attach(named.where(is_pending), taken_up, ["request"])
+        return _as(pending.where(F.col("commit") == F.coalesce("last_commit", "commit")), _REQUEST)
+
+    def _with_queued(self, new: DataFrame) -> DataFrame:
+        """The ``new`` requests and the queue. Only keys are compared, so texts that stay queued needn't be moved."""
+        waiting, arrival = self.waiting(), F.struct(*ARRIVAL_ORDER)
+        if self._key:
+            compared = attach(new, waiting.select(self._key, arrival.alias("queued")), [self._key])
+            new = compared.where(F.isnull("queued") | (arrival > F.col("queued"))).drop("queued")
+            waiting = waiting.join(new.select(self._key), self._key, "left_anti")
+        return new.unionByName(waiting)
+
+    def _whose_turn(self, requests: DataFrame, model: ChatModel, backoff_after: int | None) -> Column | None:
+        """Whether this run asks about a request; None if it asks about all."""
+        if model.is_offline:
+            return F.lit(False)
+        is_due = F.isnull("asked_in") | _is_due(F.col("runs"), backoff_after)
+        if self._max_requests:
+            return is_due & is_among_first(requests.where(is_due), self._max_requests, _place_in_line())
+        return is_due if backoff_after else None
+
+    def _after_gate(self, requests: DataFrame, model: ChatModel, number: int) -> DataFrame:
         """Records that wait for Q&A pass unasked, and keep the gate answer that they have."""
         at_gate = F.col("status") == PENDING_GATE
-        asked = at_gate & _is_due(F.col("runs"), backoff_after)
+        asked = at_gate & F.col("asked_in").eqNullSafe(number)
         scored = with_gate(requests.withColumn("stored", F.struct(*GATE_COLUMNS)), model, self._settings, where=asked)
         answers = {name: F.when(asked, F.col(name)).otherwise(F.col(f"stored.{name}")) for name in GATE_COLUMNS}
         status = F.when(at_gate & (~asked | unanswered(model, "gate_replied")), PENDING_GATE)
@@ -177,7 +242,7 @@ class RequestQueue:
 
     def _save_results(self, gated: DataFrame, model: ChatModel, number: int, notes: dict) -> None:
         status = F.col("status")
-        asked = (status == PENDING_QA) & _is_due(F.col("runs") - 1, notes.get("backoff_after"))
+        asked = (status == PENDING_QA) & F.col("asked_in").eqNullSafe(number)
         facts = {
             "status": F.when(asked & ~unanswered(model, "qa_replied"), outcome()).otherwise(status),
             "request_digest": F.when(asked, F.xxhash64(qa_request(self._settings))),
@@ -187,12 +252,15 @@ class RequestQueue:
         self._results.append(_as(results.withColumn("ticket_context", needed_again), _RESULT), number, notes)
 
     def _finish(self, number: int) -> RunReport:
-        results = self._results.read([number])
-        counts = dict(results.groupBy("status").count().collect())
+        results, notes = self._results.read([number]), self._results.notes(number)
+        counts = _count_statuses(results)
+        notes["saved"] = notes.get("saved", 0) + sum(counts.values())
+        if "oldest" in notes:
+            counts |= _count_statuses(self._waiting_after(number))
         queued = sum(counts.get(status, 0) for status in PENDING)
         report = RunReport(number, sum(counts.values()) - queued, queued, **counts)
         self._publish(results.where(~F.col("status").isin(*PENDING)), number)
-        self._finished.commit(number, notes=self._results.notes(number) | {"report": asdict(report)})
+        self._finished.commit(number, notes=notes | {"report": asdict(report)})
         LOG.log(logging.WARNING if queued else logging.INFO, "Finished a run of the model stages: %s", report)
         return report
 

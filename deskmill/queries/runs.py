@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
@@ -178,6 +179,23 @@ def stuck_requests(spark: SparkSession, tables: str, down_from: date = date(2026
     return present(waiting, "record_id", "sys_id", "source_path", "status", "runs", "quality_score")
 
 
+def drain_in_portions(spark: SparkSession, tables: str, portions: int = 3) -> DataFrame:
+    """Queue all tickets without a model, then work them off in equal ``portions``, as under a quota of calls.
+
+    After each ``portion`` it shows where every ticket stands. The earliest arrivals go first, and a request that gets
+    no answer goes to the end of the line, so that after the last portion all have been asked.
+    """
+    desk = Desk(spark, tables)
+    folder, model = desk.scratch("dataset"), GrowingLog(desk.model).for_many_runs(GATE, QA)
+    queued = CurrentDataset(spark, folder, desk.settings).merge(desk.tickets, OfflineModel()).queued
+    dataset = CurrentDataset(spark, folder, desk.settings, max_requests=math.ceil(max(queued, 1) / portions))
+    states = []
+    for portion in range(1, portions + 1):
+        dataset.drain(model)
+        states.append(dataset.statuses().selectExpr(f"{portion} AS portion", "*"))
+    return reduce(DataFrame.union, states)
+
+
 def attach_original_tickets(spark: SparkSession, tables: str) -> DataFrame:
     """Store the dataset of the raw shards, then write a copy of it with each row's whole, unredacted ticket."""
     desk = Desk(spark, tables)

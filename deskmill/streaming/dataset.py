@@ -25,6 +25,7 @@ def appending_queue(
     settings: ModelSettings = DEFAULT_SETTINGS,
     docs: Documentation | None = None,
     backoff_after: int | None = None,
+    max_requests: int | None = None,
 ) -> RequestQueue:
     """The queue under ``output`` whose runs each append one commit to accepted and rejected there."""
 
@@ -32,7 +33,7 @@ def appending_queue(
         for name, rows in (("accepted", accepted_rows), ("rejected", rejected_rows)):
             CommitLog(spark, f"{output}/{name}").append(rows(decided), number)
 
-    return RequestQueue(spark, output, publish, settings, docs, backoff_after)
+    return RequestQueue(spark, output, publish, settings, docs, backoff_after, max_requests)
 
 
 def synthesize_arrivals(
@@ -43,15 +44,17 @@ def synthesize_arrivals(
     settings: ModelSettings = DEFAULT_SETTINGS,
     docs: Documentation | None = None,
     backoff_after: int | None = None,
+    max_requests: int | None = None,
 ) -> StreamingQuery:
     """Gate, ground and synthesize arriving tickets, appending to accepted and rejected under ``output``.
 
     A batch that is repeated after a restart goes on from the last stage that it finished. A record without an answer
     is in neither output: it is queued, and asked about again at every start and with every batch, or less often with
-    ``backoff_after``. A restart with another model, prompt or threshold is refused, but the documentation may change.
+    ``backoff_after`` and ``max_requests`` (see ``RequestQueue``). A restart with another model, prompt or threshold is
+    refused, but the documentation may change.
     """
     spark = tickets.sparkSession
-    queue = appending_queue(spark, output, settings, docs, backoff_after)
+    queue = appending_queue(spark, output, settings, docs, backoff_after, max_requests)
     run.check_owns(spark, queue.logs)
     Basis(spark, model, settings, None).claim(output, has_results=any(log.numbers() for log in queue.logs))
     model = model.for_many_runs(GATE, QA)

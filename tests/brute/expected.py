@@ -690,6 +690,21 @@ def stuck_requests(desk):
             yield ticket["record_id"], identity, flat(ticket)[0], status, runs, score
 
 
+def drain_in_portions(desk):
+    def arrival(ticket):
+        return ticket["loaded_at"], ticket["record_id"]
+
+    newest = {flat(ticket)[2]: ticket for ticket in sorted(desk.tickets, key=arrival) if flat(ticket)[2]}
+    for place, ticket in enumerate(sorted(newest.values(), key=arrival)):
+        status = "pending_gate"
+        if desk.reply(ticket, "gate") is not None:
+            status = "pending_qa" if desk.gate(ticket)[1] and desk.reply(ticket, "qa") is None else desk.outcome(ticket)
+        published = next(((row[0], row[9]) for row in desk.accepted([ticket])), (None, None))
+        for portion in (1, 2, 3):
+            state = (status, *published) if place < portion * -(-len(newest) // 3) else ("pending_gate", None, None)
+            yield portion, flat(ticket)[2], ticket["record_id"], *state
+
+
 def stream_merged_dataset(desk):
     return merge_qa_dataset(desk)
 

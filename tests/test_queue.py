@@ -89,6 +89,46 @@ def test_requests_that_keep_being_refused_are_asked_ever_less_often_and_never_lo
     assert (asked_about(witness, "gate_verdict"), asked_about(witness, "qa_record")) == ([1, 3, 4], [1, 2, 3])
 
 
+def test_a_request_that_only_waited_out_an_outage_is_not_held_back(spark, records, witness, tmp_path):
+    dataset = CurrentDataset(spark, str(tmp_path / "dataset"), backoff_after=1)
+    dataset.merge(records((1, "a", 10)), OfflineModel())
+    for _ in range(2):
+        dataset.drain(OfflineModel())
+    assert astuple(dataset.merge(records((2, "b", 10)), witness.model()))[:3] == (4, 2, 0)
+
+
+def test_under_a_quota_requests_take_turns_and_refused_ones_block_no_other(spark, records, witness, tmp_path):
+    dataset = CurrentDataset(spark, str(tmp_path / "dataset"), max_requests=2)
+    tickets = records(*((number, f"id{number}", 80) for number in range(1, 6)))
+    assert astuple(dataset.merge(tickets, BatchedModel(refusing("disk n1", "qa_record"))))[:3] == (1, 0, 5)
+    assert astuple(dataset.drain(witness.model()))[:3] == (2, 2, 3)
+    assert asked_about(witness, "gate_verdict") == asked_about(witness, "qa_record") == [3, 4]
+    assert astuple(dataset.drain(witness.model()))[:3] == (3, 2, 1)
+    assert dataset.queue.waiting().select("record_id", "status", "runs", "asked_in").collect() == [(2, "pending_qa", 3, 1)]
+    assert astuple(dataset.drain(witness.model()))[:3] == (4, 1, 0)
+    assert (asked_about(witness, "gate_verdict"), asked_about(witness, "qa_record")) == ([1, 3, 4, 5], [1, 2, 3, 4, 5])
+
+
+def test_during_an_outage_a_run_writes_only_its_new_requests(spark, dataset, records, witness, tmp_path):
+    dataset().merge(records((2, "a", 80), (3, "b", 80), (4, "c", 80), (5, "d", 80)), OfflineModel())
+    dataset().merge(records((6, "a", 80), (1, "b", 10), (7, "e", 80)), OfflineModel())
+    assert dataset().merge(records((8, "a", 10), (4, "c", 80)), OfflineModel()).pending_gate == 5
+    saved = spark.read.parquet(str(tmp_path / "dataset/requests/results")).where("commit > 1")
+    assert sorted(saved.select("commit", "record_id").collect()) == [(2, 6), (2, 7), (3, 8)]
+    assert dict(dataset().queue.waiting().select("record_id", "runs").collect()) == {3: 3, 4: 3, 5: 3, 7: 2, 8: 1}
+
+    assert astuple(dataset().drain(witness.model()))[:3] == (4, 5, 0)
+    assert asked_about(witness, "gate_verdict") == [3, 4, 5, 7, 8]
+
+
+def test_a_queue_without_a_key_keeps_a_record_that_arrives_twice_as_two_requests(spark, records, tmp_path):
+    queue = appending_queue(spark, str(tmp_path), max_requests=1)
+    queue.run(OfflineModel(), records((1, "a", 10), (2, "a", 10)))
+    assert queue.run(OfflineModel(), records((2, "a", 10))).queued == 3
+    assert astuple(queue.run(BatchedModel(load_stand_in)))[:3] == (3, 1, 2)
+    assert sorted(queue.waiting().select("record_id", "runs").collect()) == [(2, 2), (2, 3)]
+
+
 def test_the_waits_between_two_calls_double(spark):
     due = spark.range(100).where(_is_due(F.col("id"), backoff_after=3))
     assert column(due, "id") == [0, 1, 2, 3, 6, 12, 24, 48, 96]
