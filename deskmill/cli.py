@@ -23,6 +23,7 @@ from deskmill.operators.pages import DEFAULT_CHUNKING, Chunking
 from deskmill.operators.records import first_matches, parse_lines
 from deskmill.operators.rules import RuleSet
 from deskmill.operators.search import run_searches
+from deskmill.plans.alerts import SearchAlerts
 from deskmill.plans.catalog import TicketCatalog
 from deskmill.plans.convert import DEFAULT_FORMAT, ShardFormat, convert_export
 from deskmill.plans.current_dataset import CurrentDataset
@@ -212,6 +213,18 @@ def _catalog(spark: SparkSession, options: Options) -> None:
     _print(report | asdict(catalog.keep_only(options.shards, **choices)) if options.drop_missing else report)
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Copy a catalog without its withdrawn records, and without any incidents that are named."""
+    erase = literal_rows(spark, zip(options.incidents or ()), "incident_number string")
+    _print(asdict(TicketCatalog(spark, options.catalog).compact_into(options.output, erase)))
+
+
+def _alerts(spark: SparkSession, options: Options) -> None:
+    """Save the hits in a catalog that a table of searches hasn't reported yet."""
+    alerts = SearchAlerts(spark, options.output, TicketCatalog(spark, options.catalog))
+    _print(asdict(alerts.poll(read_parquet(spark, options.searches, TABLES["saved_searches"]))))
+
+
 def _search(spark: SparkSession, options: Options) -> None:
     """List the shard records that match words and field:value filters."""
     search = literal_rows(spark, [(0, options.query)], TABLES["saved_searches"])
@@ -318,6 +331,7 @@ _FLAGS = {
     "catalog": {"help": "folder of a catalog of shard records"},
     "reread": {"nargs": "+", "help": "cataloged files among the shards that have been written anew"},
     "drop-missing": {"action": "store_true", "help": "withdraw the cataloged shards that aren't among those given"},
+    "searches": {"help": "Parquet table of saved searches"},
     "tables": {"help": "folder of Parquet tables"},
     "changes": {"help": "Parquet table of page edits and deletions"},
     "no-recursive": {"action": "store_false", "dest": "recursive", "help": "read only the top folder"},
@@ -378,6 +392,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str, str]] =
     "ground": (_ground, "index output", f"tickets {_ENCODING}"),
     "attach": (_attach, "accepted shards output", "no-recursive overwrite"),
     "catalog": (_catalog, "shards catalog", "reread drop-missing no-recursive"),
+    "compact": (_compact, "catalog output", "incidents"),
+    "alerts": (_alerts, "catalog searches output", ""),
     "search": (_search, "shards|catalog", "query width rows no-recursive"),
     "show": (_show, "shards|catalog incident", "raw no-recursive"),
     "trace": (_trace, "shards|catalog incidents", f"force-qa replay index {_ENCODING} no-recursive"),

@@ -40,8 +40,8 @@ _FILTER_NAMES = {
     "source_path": ("source_path", "source", "path"),
 }
 _ANYWHERE = "search_blob"
-_RESULT = ("search_id", "shard", "line_no", "incident_number", "short_description")
 
+HIT_COLUMNS = ("search_id", "shard", "line_no", "incident_number", "short_description")
 MAX_INLINE_SEARCHES = 200
 
 
@@ -64,6 +64,11 @@ def parsed_searches(searches: DataFrame) -> DataFrame:
     return searches.select("search_id", _conditions().alias("conditions"))
 
 
+def search_digest() -> Column:
+    """The same for every ``query_text`` with the same set of conditions."""
+    return F.sha2(F.to_json(F.sort_array(F.array_distinct(_conditions()))), 256)
+
+
 def verified(pairs: DataFrame, records: DataFrame, searches: DataFrame) -> DataFrame:
     """Those ``pairs`` (search_id, serial), joined to their records, in which the record meets all conditions."""
 
@@ -81,13 +86,13 @@ def _match_inline(indexed: DataFrame, searches: Sequence[Row]) -> DataFrame:
         tests = (F.col(f"haystacks.{column}").contains(needle) for column, needle in conditions)
         hits.append(F.when(reduce(operator.and_, tests, F.lit(True)), search_id))
     haystacks = F.struct(*(F.lower(name).alias(name) for name in _FILTER_NAMES), _ANYWHERE)
-    records = indexed.select(*_RESULT[1:], haystacks.alias("haystacks"))
+    records = indexed.select(*HIT_COLUMNS[1:], haystacks.alias("haystacks"))
     return records.withColumn("search_id", F.explode(F.array_compact(F.array(*hits).cast("array<bigint>"))))
 
 
 def _match_by_postings(indexed: DataFrame, searches: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     """Make posting lists of the pieces that any search has, and test each search where its rarest ones meet."""
-    searchable = indexed.select(*dict.fromkeys([*_RESULT[1:], *_FILTER_NAMES, _ANYWHERE]))
+    searchable = indexed.select(*dict.fromkeys([*HIT_COLUMNS[1:], *_FILTER_NAMES, _ANYWHERE]))
     records = cut_lineage(searchable.withColumn("serial", F.monotonically_increasing_id()))
     wanted = search_pieces(searches)
     distinct = wanted.select("piece").distinct()
@@ -111,4 +116,4 @@ def run_searches(
     searches = parsed_searches(searches)
     few = collect_if_few(searches, max_inline)
     found = _match_by_postings(indexed, searches, max_broadcast_bytes) if few is None else _match_inline(indexed, few)
-    return found.select(*_RESULT)
+    return found.select(*HIT_COLUMNS)

@@ -13,7 +13,8 @@ The last three tables are an *index*. A request has to look into each, so small
 are never written again.
 
 A shard owns a run of serials, and a record is served only while ``shards`` lists its run. So withdrawing a shard writes
-just that small table, and the shard may come back with other content under new serials.
+just that small table, and the shard may come back with other content under new serials. To be rid of withdrawn
+records, or of single incidents, the catalog is compacted into a new one. Its first commit lists those as ``erased``.
 """
 
 from __future__ import annotations
@@ -68,6 +69,8 @@ _TABLES = {
     ),
 }
 _SHARDS = "shard string, records bigint, first_serial bigint, first_index bigint"
+_FILE_ORDER = ("shard", "line_no")
+_ERASED = "number string"
 # A request that needs more values than this of a table reads all of it, and leaves the choice to its join.
 _MAX_NAMED_VALUES = 20_000
 # A large index is written again only once the newer ones amount to a quarter of it.
@@ -92,6 +95,15 @@ class WithdrawalReport:
     records: int
 
 
+@dataclass(frozen=True)
+class CompactionReport:
+    """The stored records that a compaction left behind as withdrawn or erased, and those of the new catalog."""
+
+    withdrawn_records: int
+    erased_records: int
+    records: int
+
+
 class TicketCatalog:
     """The catalog in ``folder``. It holds whole tickets, which aren't redacted.
 
@@ -107,12 +119,15 @@ class TicketCatalog:
         row_group_bytes: int = 32 << 20,
         max_indexes: int = 16,
     ) -> None:
-        self._spark, self._folder, self._log = spark, folder, CommitLog(spark, folder)
-        self._max_indexes = max_indexes
-        self._layout = {"parquet.page.row.count.limit": page_rows, "parquet.block.size": row_group_bytes}
+        self._spark, self.folder, self._log = spark, folder, CommitLog(spark, folder)
+        self._page_rows, self._row_group_bytes, self._max_indexes = page_rows, row_group_bytes, max_indexes
+
+    def version(self) -> int:
+        """How often the catalog has been written; 0 if it doesn't exist."""
+        return self._log.last()
 
     def exists(self) -> bool:
-        return self._log.last() > 0
+        return self.version() > 0
 
     def extend(
         self,
@@ -124,40 +139,51 @@ class TicketCatalog:
         """Add the shards that the catalog lacks, from files, folders and globs or from a table of their lines.
 
         A shard is known by its name and is parsed only once, so it must be finished. If none is new, nothing is
-        written. A stopped update leaves the catalog as it was.
+        written. A stopped update leaves the catalog as it was. Records of erased incidents are left out.
         """
-        last, known = self._log.last(), self._shards(self._log.last())
-        stored, start = (self._log.notes(last).get(name, 0) for name in ("records", "next_serial"))
-        skipped = known.select("shard") if last else None
+        last = self._log.last()
+        skipped = self._shards(last).select("shard") if last else None
         lines = shard_lines_of(self._spark, shards, recursive=recursive, suffixes=suffixes, skipped=skipped)
         new_shards = cut_lineage(lines.select("shard").distinct())
+        stored = self._log.notes(last).get("records", 0)
         if not (shard_count := new_shards.count()) and last:
             return CatalogReport(0, 0, stored)
 
-        parsed = with_search_fields(parse_lines(in_order(lines, "shard", "line_no")))
-        numbered, count = number_rows(parsed.withColumn("lookup_number", record_number()).drop("document"), "serial")
-        records = numbered.withColumn("serial", F.col("serial") + start).withColumn("block", block_of("serial"))
-
-        indexes = self._indexes(last)
-        absorbed = _worth_merging(indexes, count) if len(indexes) >= self._max_indexes else []
-        size = count + sum(indexes.pop(number) for number in absorbed)
-
-        def write(folder: str) -> None:
-            saved = self._write(records, folder, "records")
-            self._write_index(saved, absorbed, folder)
-            _with_new_shards(known, new_shards, saved).write.parquet(f"{folder}/shards")
-
-        notes = {"records": stored + count, "next_serial": next_block_start(start + count)}
-        self._log.commit(last + 1, write, notes | {"indexes": [*indexes.items(), (last + 1, size)]})
+        if self._log.notes(last).get("erased"):
+            ordered = in_order(cut_lineage(_without(_as_records(lines), self._erased())), *_FILE_ORDER)
+        else:
+            ordered = _as_records(in_order(lines, *_FILE_ORDER))
+        count = self._add(ordered, new_shards)
         report = CatalogReport(shard_count, count, stored + count)
         LOG.info("Extended the catalog: %s", report)
         return report
 
+    def compact_into(self, folder: str, erase: DataFrame | None = None) -> CompactionReport:
+        """Write a new catalog with one index, whose files hold only the records that this one serves.
+
+        It also lacks every record that is looked up or listed under an ``incident_number`` of ``erase``, and keeps out
+        those that later shards bring. The numbers are trimmed; blank, repeated and unknown ones do no harm. No shard is
+        read. This catalog stays as it is, so the records are gone only once its folder has been retired.
+        """
+        target = TicketCatalog(self._spark, folder, self._page_rows, self._row_group_bytes, self._max_indexes)
+        if target.exists():
+            raise FileExistsError(f"{folder} holds a catalog already.")
+        commits, numbers = self._commits(), self._erased()
+        if erase is not None:
+            numbers = cut_lineage(numbers.union(erase.select(trim("incident_number"))).where("number != ''").distinct())
+        stored = self._stored(commits, "records")
+        kept = _without(self._served(commits[-1], stored).drop("list_index"), numbers)
+        count = target._add(in_order(kept, *_FILE_ORDER), self._shards(commits[-1]).select("shard"), numbers)
+        served = self._log.notes(commits[-1])["records"]
+        report = CompactionReport(stored.count() - served, served - count, count)
+        LOG.info("Compacted the catalog: %s", report)
+        return report
+
     def withdraw(self, shards: DataFrame) -> WithdrawalReport:
         """Answer from now on as if each named ``shard`` had never been added. ``extend`` would read it anew.
 
-        Null, unknown and repeated names do no harm, and if none is known, nothing is written. The records are not
-        erased from the catalog's files.
+        Null, unknown and repeated names do no harm, and if none is known, nothing is written. The records stay in
+        the catalog's files; see ``compact_into``.
         """
         last = self._commits()[-1]
         known, notes = self._shards(last), self._log.notes(last)
@@ -186,38 +212,73 @@ class TicketCatalog:
         present = shard_names_of(self._spark, shards, recursive=recursive, suffixes=suffixes)
         return self.withdraw(self._shards(self._commits()[-1]).join(present, "shard", "left_anti"))
 
-    def search(self, searches: DataFrame, *, whole: bool = False) -> DataFrame:
+    def search(
+        self, searches: DataFrame, *, whole: bool = False, since: int = 0, as_of: int | None = None
+    ) -> DataFrame:
         """One row for each search (search_id, query_text) and each record that it matches as in ``run_searches``.
 
         A record comes with its shard, line_no, searchable fields and ``list_index``, its number among all records in
         file order. ``whole`` adds its ``line``. Later updates don't affect the result.
+
+        ``as_of`` searches an earlier ``version``. ``since`` gives only the records added after that version, and opens
+        no records or index written up to it.
         """
-        commits, searches = self._commits(), parsed_searches(searches)
-        wanted, piece = search_pieces(searches), F.col("piece")
-        counts = self._read(commits, "pieces", wanted, piece).groupBy(piece).agg(F.sum("records").alias("records"))
+        last = self._commits()[-1] if as_of is None else as_of
+        if not 0 <= since <= last <= self.version():
+            raise ValueError(f"{self.folder} has no versions from {since} to {last}.")
+        searches, piece = parsed_searches(searches), F.col("piece")
+        wanted = search_pieces(searches)
+        counts = self._read(last, "pieces", wanted, piece, since).groupBy(piece).agg(F.sum("records").alias("records"))
         anchors = cut_lineage(rarest_pieces(wanted, counts))
-        blocks = cut_lineage(shared_blocks(anchors, self._read(commits, "postings", anchors, piece)))
-        records = self._read(commits, "records", blocks, F.col("block"))
-        return self._listed(commits, verified(candidates(blocks), records, searches), ["search_id"], whole)
+        # A merged index also lists older records.
+        is_new = F.col("block") >= block_of(F.lit(self._log.notes(since).get("next_serial", 0)))
+        blocks = cut_lineage(shared_blocks(anchors, self._read(last, "postings", anchors, piece, since).where(is_new)))
+        records = self._read(last, "records", blocks, F.col("block"), since)
+        return self._listed(last, verified(candidates(blocks), records, searches), ["search_id"], whole)
 
     def look_up(self, lookups: DataFrame, *, whole: bool = False) -> DataFrame:
         """For each lookup (lookup_id, incident_number) that has ``matches``, the first of them, given as by ``search``.
 
         The number is trimmed and must then match exactly.
         """
-        commits, wanted = self._commits(), lookups.select("lookup_id", trim("incident_number").alias("lookup_number"))
-        by_shard = self._read(commits, "incidents", wanted, F.xxhash64("lookup_number"))
-        incidents = self._served_incidents(commits[-1], by_shard).groupBy("lookup_number")
+        last, wanted = self._commits()[-1], lookups.select("lookup_id", trim("incident_number").alias("lookup_number"))
+        by_shard = self._read(last, "incidents", wanted, F.xxhash64("lookup_number"))
+        incidents = self._served_incidents(last, by_shard).groupBy("lookup_number")
         firsts = incidents.agg(F.sum("matches").alias("matches"), F.min("first")["serial"].alias("serial"))
         found = cut_lineage(attach(wanted, firsts, ["lookup_number"], "inner").drop("lookup_number"))
-        records = self._read(commits, "records", found, block_of("serial"))
-        return self._listed(commits, attach(found, records, ["serial"], "inner"), ["lookup_id", "matches"], whole)
+        records = self._read(last, "records", found, block_of("serial"))
+        return self._listed(last, attach(found, records, ["serial"], "inner"), ["lookup_id", "matches"], whole)
 
     def lines_of(self, lookups: DataFrame) -> DataFrame:
         """The shard lines that the lookups find, each once, for tracing and showing incidents without the shards."""
         numbers = lookups.select(F.lit(0).alias("lookup_id"), trim("incident_number").alias("incident_number"))
         return self.look_up(numbers.distinct(), whole=True).select("shard", "line_no", "line")
 
+    def _add(self, ordered: DataFrame, new_shards: DataFrame, erased: DataFrame | None = None) -> int:
+        """Commit the records of some shards, given in file order, and return their number."""
+        last = self._log.last()
+        notes, indexes = self._log.notes(last), self._indexes(last)
+        start = notes.get("next_serial", 0)
+        numbered, count = number_rows(ordered, "serial")
+        records = numbered.withColumn("serial", F.col("serial") + start).withColumn("block", block_of("serial"))
+        absorbed = _worth_merging(indexes, count) if len(indexes) >= self._max_indexes else []
+        size = count + sum(indexes.pop(number) for number in absorbed)
+
+        def write(folder: str) -> None:
+            saved = self._write(records, folder, "records")
+            self._write_index(saved, absorbed, folder)
+            _with_new_shards(self._shards(last), new_shards, saved).write.parquet(f"{folder}/shards")
+            if erased is not None:
+                erased.write.parquet(f"{folder}/erased")
+
+        notes |= {"records": notes.get("records", 0) + count, "next_serial": next_block_start(start + count)}
+        notes |= {} if erased is None else {"erased": erased.count()}
+        self._log.commit(last + 1, write, notes | {"indexes": [*indexes.items(), (last + 1, size)]})
+        return count
+
+    def _erased(self) -> DataFrame:
+        return self._log.read_inside([1] if self._log.notes(1).get("erased") else [], "erased", _ERASED)
+
     def _write_index(self, records: DataFrame, absorbed: Sequence[int], folder: str) -> None:
         """One index of the new records and of all that the ``absorbed`` indexes cover."""
         lists = posting_lists(record_pieces(records))
@@ -239,19 +300,21 @@ class TicketCatalog:
 
     def _write(self, ordered: DataFrame, folder: str, table: str) -> DataFrame:
         schema, key = _TABLES[table]
+        layout = {"parquet.page.row.count.limit": self._page_rows, "parquet.block.size": self._row_group_bytes}
         bloom = {f"parquet.bloom.filter.enabled#{key}": True, "parquet.bloom.filter.adaptive.enabled": True}
-        ordered.write.options(**self._layout, **bloom).parquet(f"{folder}/{table}")
+        ordered.write.options(**layout, **bloom).parquet(f"{folder}/{table}")
         return read_parquet(self._spark, f"{folder}/{table}", schema)
 
     def _commits(self) -> list[int]:
         if not (numbers := self._log.numbers()):
-            raise FileNotFoundError(f"{self._folder} holds no catalog.")
+            raise FileNotFoundError(f"{self.folder} holds no catalog.")
         return numbers
 
-    def _read(self, commits: Sequence[int], table: str, asking: DataFrame, value: Column) -> DataFrame:
-        """At least those rows of a table whose key is the ``value`` of a row of ``asking``."""
+    def _read(self, last: int, table: str, asking: DataFrame, value: Column, since: int = 0) -> DataFrame:
+        """At least those rows written after ``since`` whose key is the ``value`` of a row of ``asking``."""
         _, key = _TABLES[table]
-        rows = self._stored(commits if table == "records" else list(self._indexes(commits[-1])), table)
+        commits = range(1, last + 1) if table == "records" else self._indexes(last)
+        rows = self._stored([number for number in commits if number > since], table)
         needed = collect_if_few(asking.select(value).distinct(), _MAX_NAMED_VALUES)
         return rows if needed is None else rows.where(among(key, [row[0] for row in needed]))
 
@@ -271,9 +334,20 @@ class TicketCatalog:
     def _served_incidents(self, commit: int, incidents: DataFrame) -> DataFrame:
         return self._served(commit, incidents.select("*", "first.shard", "first.serial")).select(*incidents.columns)
 
-    def _listed(self, commits: Sequence[int], hits: DataFrame, request: Sequence[str], whole: bool) -> DataFrame:
+    def _listed(self, commit: int, hits: DataFrame, request: Sequence[str], whole: bool) -> DataFrame:
         fields = (*SEARCH_FIELDS, "line") if whole else SEARCH_FIELDS
-        return self._served(commits[-1], hits).select(*request, "shard", "line_no", "list_index", *fields)
+        return self._served(commit, hits).select(*request, "shard", "line_no", "list_index", *fields)
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    return with_search_fields(parse_lines(lines)).withColumn("lookup_number", record_number()).drop("document")
+
+
+def _without(records: DataFrame, numbers: DataFrame) -> DataFrame:
+    """A record that mixes layouts may be looked up under one number and listed under another. Either removes it."""
+    for name in ("lookup_number", "incident_number"):
+        records = attach_measured(records, numbers.toDF(name), [name], "left_anti")
+    return records
 
 
 def _worth_merging(indexes: Mapping[int, int], new_records: int) -> list[int]:

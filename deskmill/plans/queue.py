@@ -105,8 +105,8 @@ def _place_in_line() -> Column:
 class RequestQueue:
     """The runs saved in ``folder``, numbered from 1. They hold ticket text that isn't redacted.
 
-    ``publish`` gets each run's decided records and its number. After a stop, it may get the same ones again. Of a queued
-    and a new record with the same ``key``, only the later arrival goes on; a run's new records must differ in it.
+    ``publish`` gets each run's decided records and its number. After a stop, it may get the same ones again. Of a
+    queued and a new record with the same ``key``, only the later arrival goes on; new records must differ in it.
 
     A request that the model will never take, such as one that is too long, would cost a call in every batch of a
     stream. With ``backoff_after``, one that was refused and has waited so many runs is asked only each time that its

@@ -9,7 +9,8 @@ from deskmill.functions import jsontext
 from deskmill.functions.text import trim, trim_long
 from deskmill.operators.browse import details, list_lines, with_search_fields
 from deskmill.operators.records import look_up, parse_lines, with_embedded_ticket
-from deskmill.operators.search import run_searches
+from deskmill.operators.search import HIT_COLUMNS, run_searches
+from deskmill.plans.alerts import SearchAlerts
 from deskmill.plans.catalog import TicketCatalog
 from deskmill.plans.trace import TRACE_COLUMNS, trace
 from deskmill.queries.desk import Desk
@@ -106,6 +107,30 @@ def withdraw_catalog_shards(spark: SparkSession, tables: str) -> DataFrame:
     return _answers(catalog, desk, run=1).drop("run")
 
 
+def erase_catalog_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Compact a catalog of the plain shards without the requested incidents, add the other shards, and search it.
+
+    The result is that of shards which never held those incidents.
+    """
+    desk = Desk(spark, tables)
+    old, compacted = (TicketCatalog(spark, desk.scratch(name)) for name in ("catalog", "compacted"))
+    old.extend(desk.lines, suffixes=(".jsonl",))
+    old.compact_into(compacted.folder, erase=desk.table("incident_lookups"))
+    compacted.extend(desk.lines)
+    return compacted.search(desk.table("saved_searches")).select(*HIT_COLUMNS, "list_index")
+
+
+def standing_search_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Poll the saved searches after the plain shards and again after the compressed ones. No hit comes twice."""
+    desk = Desk(spark, tables)
+    catalog = TicketCatalog(spark, desk.scratch("catalog"))
+    alerts = SearchAlerts(spark, desk.scratch("alerts"), catalog)
+    for suffix in (".jsonl", ".jsonl.gz"):
+        catalog.extend(desk.lines, suffixes=(suffix,))
+        alerts.poll(desk.table("saved_searches"))
+    return alerts.hits()
+
+
 def catalog_ticket_details(spark: SparkSession, tables: str) -> DataFrame:
     """The detail view of each requested incident's first record, taken whole from a catalog instead of the shards."""
     desk = Desk(spark, tables)

@@ -731,6 +731,18 @@ def withdraw_catalog_shards(desk):
     return [row[1:] for row in _catalog_answers(desk, [".jsonl.gz"])]
 
 
+def erase_catalog_incidents(desk):
+    numbers = {tidy(lookup["incident_number"]) for lookup in desk.table("incident_lookups")} - {""}
+    erased = {found[:2] for number in numbers for found in desk.records_by_number.get(number, [])}
+    erased |= {found[:2] for found in desk.records if _search_fields(found[2])["incident_number"] in numbers}
+    listed = {place: index for index, place in enumerate(at[:2] for at in desk.records if at[:2] not in erased)}
+    return [(*hit, listed[hit[1:3]]) for hit in search_tickets(desk) if hit[1:3] in listed]
+
+
+def standing_search_alerts(desk):
+    return [(1 if hit[1].endswith(".jsonl") else 2, *hit) for hit in search_tickets(desk)]
+
+
 def catalog_ticket_details(desk):
     found = {row[3:5] for row in lookup_incidents(desk)}
     return [row for row in ticket_details(desk) if row[:2] in found]

@@ -97,6 +97,28 @@ def test_the_command_follows_shards_that_are_gone_or_written_anew(spark, tmp_pat
     assert catalog.look_up(lookups(spark, "INC1", "INC2")).select("matches", "line_no").collect() == [(1, 1)]
 
 
+def test_a_compacted_catalog_holds_nothing_withdrawn_or_erased_and_keeps_it_out(spark, tmp_path):
+    old, new, newest = (TicketCatalog(spark, str(tmp_path / name)) for name in ("old", "new", "newest"))
+    listed_otherwise = json.dumps(ticket(7) | {"incident_number": "INC2"})
+    files = {"a.jsonl": shard(1), "b.jsonl": shard(2, 3, 2) + listed_otherwise + "\n{}", "c.jsonl": shard(2)}
+    old.extend(root := write_tree(tmp_path / "shards", files))
+    old.keep_only(f"{root}/[bc]*")
+    before = snapshot(tmp_path / "old")
+
+    assert astuple(old.compact_into(new.folder, lookups(spark, " INC2", "INC2", "INC9", "", None))) == (1, 4, 2)
+    assert column(spark.read.parquet(f"{new.folder}/commit=1/records"), "line") == [shard(3).strip(), "{}"]
+    assert snapshot(tmp_path / "old") == before
+    with pytest.raises(FileExistsError):
+        old.compact_into(new.folder)
+
+    assert main(["compact", "--catalog", new.folder, "--output", newest.folder, "--incidents", "INC4"]) == 0
+    write_tree(tmp_path / "shards", {"d.jsonl": shard(9, 4, 5, 2)})
+    assert astuple(newest.extend(f"{root}/[bcd]*")) == (1, 1, 3)
+    found = newest.look_up(lookups(spark, *(f"INC{number}" for number in range(10))))
+    places = found.select("incident_number", "line_no", "list_index")
+    assert sorted(places.collect()) == [("INC3", 1, 0), ("INC5", 2, 2)]
+
+
 def test_merging_writes_a_record_into_few_indexes_over_many_updates():
     indexes, written = {}, 0
     for update in range(1000):

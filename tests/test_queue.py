@@ -104,7 +104,8 @@ def test_under_a_quota_requests_take_turns_and_refused_ones_block_no_other(spark
     assert astuple(dataset.drain(witness.model()))[:3] == (2, 2, 3)
     assert asked_about(witness, "gate_verdict") == asked_about(witness, "qa_record") == [3, 4]
     assert astuple(dataset.drain(witness.model()))[:3] == (3, 2, 1)
-    assert dataset.queue.waiting().select("record_id", "status", "runs", "asked_in").collect() == [(2, "pending_qa", 3, 1)]
+    left = dataset.queue.waiting().select("record_id", "status", "runs", "asked_in")
+    assert left.collect() == [(2, "pending_qa", 3, 1)]
     assert astuple(dataset.drain(witness.model()))[:3] == (4, 1, 0)
     assert (asked_about(witness, "gate_verdict"), asked_about(witness, "qa_record")) == ([1, 3, 4, 5], [1, 2, 3, 4, 5])
 
