@@ -6,7 +6,11 @@ import re
 import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = "▁"
 
@@ -94,21 +98,25 @@ class PieceDecoder:
                 return bytes.fromhex(piece[3:5])
             return {CONTROL: b"", UNKNOWN: model.unknown_surface}.get(kind, piece.replace(SPACE, " ").encode())
 
-        self._model, self._surfaces = model, list(map(surface, model.pieces, model.kinds))
-        self._controls = frozenset(model.ids_of(CONTROL).values())
+        self._model, self._surfaces = model, pa.array(map(surface, model.pieces, model.kinds), pa.binary())
+        self._is_control = np.array(model.kinds) == CONTROL
+
+    def decode(self, lists: Sequence[np.ndarray]) -> Iterator[str]:
+        """The text of each list of valid ids. Control ids have none, and each byte that makes no character is U+FFFD.
 
-    def decode(self, ids: Sequence[int]) -> str:
-        """The text of valid ids. Control ids have none, and each byte that makes no character becomes U+FFFD."""
-        controls = self._controls
-        runs = [ids] if controls.isdisjoint(ids) else (run for _, run in groupby(ids, controls.__contains__))
-        text = "".join(_as_text(b"".join(map(self._surfaces.__getitem__, run))) for run in runs)
-        return text[self._added_spaces(ids) :]
+        The bytes of all lists are gathered at once, in runs that end at control ids, since no character spans one.
+        """
+        numbers, bounds = np.concatenate([np.empty(0, np.int32), *lists]), np.cumsum([0, *map(len, lists)])
+        cuts = np.union1d(bounds, np.flatnonzero(self._is_control[numbers]))
+        runs = pc.binary_join(pa.ListArray.from_arrays(cuts, self._surfaces.take(numbers)), b"").to_pylist()
+        for ids, (first, end) in zip(lists, pairwise(cuts.searchsorted(bounds))):
+            yield "".join(map(_as_text, runs[first:end]))[self._added_spaces(ids) :]
 
-    def _added_spaces(self, ids: Sequence[int]) -> int:
+    def _added_spaces(self, ids: np.ndarray) -> int:
         """How many leading spaces stem from encoding rather than from the text."""
         model, count = self._model, 0
         if model.adds_space or model.squeezes_spaces:
-            for piece in (model.pieces[number] for number in ids if number not in self._controls):
+            for piece in (model.pieces[number] for number in ids if not self._is_control[number]):
                 count += piece.startswith(SPACE)
                 if piece != SPACE or not model.squeezes_spaces:
                     break

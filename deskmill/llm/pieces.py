@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +37,19 @@ class Codec:
         readable = [text.decode(errors="replace") for text in texts.to_pylist()]
         found = self._encoder.encode([self._normalised(text) for text in readable])
         for text, ids in zip(readable, found) if checked else ():
-            if ids.values.to_numpy().tolist() != self._library.encode(text):
+            if not np.array_equal(ids.values.to_numpy(), self._library.encode_as_numpy(text)):
                 raise ValueError(f"The sentencepiece library encodes this text otherwise: {text[:80]!r}")
         return found
 
     def decode(self, lists: pa.Array, checked: bool) -> pa.Array:
         """The text of each list of ids."""
-        return pa.array((self._decoded(ids.values, checked) for ids in lists), pa.string())
+        given = enumerate(self._valid_ids(ids.values) for ids in lists)
+        valid = {place: ids for place, ids in given if ids is not None}
+        texts = dict(zip(valid, self._decoder.decode(list(valid.values()))))
+        for place, ids in valid.items() if checked else ():
+            if len(ids) and texts[place] != self._library.decode(ids):
+                raise ValueError(f"The sentencepiece library decodes these ids otherwise: {ids[:20].tolist()}")
+        return pa.array(map(texts.get, range(len(lists))), pa.string())
 
     def round_trip(self, texts: pa.Array, checked: bool) -> pa.Array:
         """Each text's ``ids``, and the text that they are ``decoded`` to."""
@@ -55,16 +62,11 @@ class Codec:
             return self._library.normalize(text)
         return (SPACE if text and self._model.adds_space else "") + text.replace(" ", SPACE)
 
-    def _decoded(self, values: pa.Array | None, checked: bool) -> str | None:
+    def _valid_ids(self, values: pa.Array | None) -> np.ndarray | None:
         if values is None or values.null_count:
             return None
-        numbers = values.to_numpy()
-        if numbers.min(initial=0) < 0 or numbers.max(initial=0) >= len(self._model.pieces):
-            return None
-        text = self._decoder.decode(ids := numbers.tolist())
-        if checked and ids and text != self._library.decode(ids):
-            raise ValueError(f"The sentencepiece library decodes these ids otherwise: {ids[:20]}")
-        return text
+        ids = values.to_numpy()
+        return ids if ids.min(initial=0) >= 0 and ids.max(initial=0) < len(self._model.pieces) else None
 
 
 @dataclass(frozen=True)

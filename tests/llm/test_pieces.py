@@ -12,7 +12,7 @@ from hypothesis import settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from deskmill.llm import piece_agenda, queries, recipe
+from deskmill.llm import piece_agenda, piece_model, queries, recipe
 from deskmill.llm.pieces import Codec, SentencePieces
 from deskmill.sources.tables import literal_rows
 from tests.llm.corpus import documents, given, in_order, odd_rows, tuples, with_clashing_columns
@@ -77,6 +77,15 @@ def test_decoding_any_ids_equals_the_library(name, data):
     assert codec.decode(pa.array([ids]), checked=False)[0].as_py() == library.decode(ids)
 
 
+def test_no_character_is_put_together_from_bytes_of_two_lists_or_around_a_control_id():
+    codec, library = both("public")
+    _, *spelled = library.encode("𒀀")
+    lists = [[], spelled[:2], None, spelled[2:], [], [*spelled[:2], 1, *spelled[2:]], [1, 2], spelled, []]
+    expected = [None if ids is None else library.decode(ids) if ids else "" for ids in lists]
+    assert codec.decode(pa.array(lists), checked=True).to_pylist() == expected
+    assert codec.decode(pa.array(lists)[:0], checked=True).to_pylist() == []
+
+
 @pytest.mark.parametrize("text", [" " * 5000, "a" * 50_000, "日本語" * 20_000], ids=["spaces", "letter", "no spaces"])
 def test_one_very_long_segment_is_merged_whole(text):
     codec, library = both("public")
@@ -87,6 +96,9 @@ def test_a_difference_from_the_library_fails_the_batch(monkeypatch):
     monkeypatch.setattr(piece_agenda, "merge_symbols", lambda text, ranks: list(text))
     with pytest.raises(ValueError, match="encodes this text otherwise"):
         Codec(small_model()).encode(pa.array([b"c", b"abab" * 20]), checked=True)
+    monkeypatch.setattr(piece_model, "_as_text", repr)
+    with pytest.raises(ValueError, match="decodes these ids otherwise"):
+        Codec(small_model()).decode(pa.array([None, [], [2, 3]]), checked=True)
 
 
 @pytest.mark.parametrize("content", [small_model(model_type=1), small_model(("cc", 0, UNUSED))], ids=["type", "unused"])
