@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from deskmill.llm.batches import slices_of
 from deskmill.llm.frames import as_bytes, settle, store, with_screen
 from deskmill.operators.keyed import attach
-from deskmill.workers import once_per_worker
+from deskmill.workers import once_per_worker, return_free_memory
 
 # Long words are cut, so that inflected forms share their stem and scripts without spaces get tokens too.
 TOKEN_LETTERS = 5
@@ -32,11 +32,12 @@ MAX_BROADCAST_TERMS = 2_000_000
 
 _TEXT_EDGE = 1
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_BYTES_AT_ONCE = 1 << 20
+# Working arrays take some fifty times the size of a text. Counting gains from more at once, as it merges equal pairs.
+_BYTES_COUNTED_AT_ONCE, _BYTES_SCORED_AT_ONCE = 1 << 20, 1 << 18
 
 
 def _word_characters() -> np.ndarray:
-    return np.array([unicodedata.category(chr(point))[0] in "LMN" for point in range(sys.maxunicode + 1)])
+    return np.fromiter((unicodedata.category(chr(point))[0] in "LMN" for point in range(sys.maxunicode + 1)), bool)
 
 
 def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +47,8 @@ def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     lowered = [text.decode(errors="replace").lower() for text in texts.to_pylist()]
     points = np.frombuffer(" ".join(["", *lowered, " " * TOKEN_LETTERS]).encode("utf-32-le"), np.uint32)
-    in_word = once_per_worker("word characters", None, _word_characters)[points]
+    # Taking the tokenizer's slot frees the words that this worker remembers from any earlier packing.
+    in_word = once_per_worker("tokenizer", "word characters", _word_characters)[points]
     word_starts, word_ends = (np.flatnonzero(np.diff(in_word)) + 1).reshape(-1, 2).T
     cuts = (word_ends - word_starts - 1) // TOKEN_LETTERS + 1
     starts = (word_starts - TOKEN_LETTERS * (cuts.cumsum() - cuts)).repeat(cuts) + TOKEN_LETTERS * np.arange(cuts.sum())
@@ -60,12 +62,13 @@ def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.roll(tokens, 1) << 32 | tokens).view(np.int64), np.arange(len(texts)).repeat(sizes + (sizes > 0))
 
 
-def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (some for batch in batches for some in slices_of(batch, pc.binary_length(batch["text"]), _BYTES_AT_ONCE))
+def _small_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    yield from (some for batch in batches for some in slices_of(batch, pc.binary_length(batch["text"]), size))
+    return_free_memory()
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in _small_batches(batches):
+    for some in _small_batches(batches, _BYTES_COUNTED_AT_ONCE):
         pairs, owners = token_pairs(some["text"])
         distinct, which = np.unique(pairs, return_inverse=True)
         held = np.sort(which * len(some) + owners)
@@ -84,7 +87,7 @@ def count_pairs(texts: DataFrame, groups: dict[str, Column]) -> DataFrame:
 
 def _look_up(batches: Iterator[pa.RecordBatch], frequent: Broadcast, list_rest: bool) -> Iterator[pa.RecordBatch]:
     known, terms = frequent.value
-    for some in _small_batches(batches):
+    for some in _small_batches(batches, _BYTES_SCORED_AT_ONCE):
         pairs, owners = token_pairs(some["text"])
         tokens = np.bincount(owners, minlength=len(some))
         expressions, owners = np.column_stack([pairs, pairs & LOWER_HALF]).ravel(), owners.repeat(2)
@@ -98,6 +101,16 @@ def _look_up(batches: Iterator[pa.RecordBatch], frequent: Broadcast, list_rest:
         yield pa.record_batch([*keys.columns, tokens, totals, rest], [*keys.column_names, "tokens", "total", "rest"])
 
 
+def _broadcast_sorted(terms: DataFrame) -> Broadcast:
+    known, values = (column.to_numpy() for column in terms.select("expression", "term").toArrow())
+    return_free_memory()
+    order = np.argsort(known)
+    # A last entry that nothing exceeds gives every search a place to end.
+    known = np.append(known[order], np.iinfo(np.int64).max)
+    values = np.append(values[order], 0.0)
+    return terms.sparkSession.sparkContext.broadcast((known, values))
+
+
 @dataclass(frozen=True)
 class TermTable:
     """A number for each of any amount of expressions. The ``frequent`` ones are broadcast, and the ``rare`` joined."""
@@ -115,12 +128,10 @@ class TermTable:
                 highest_rare = candidate
                 break
         is_rare = F.lit(False) if highest_rare is None else level <= highest_rare
-        known, values = (column.to_numpy() for column in terms.where(~is_rare).select("expression", "term").toArrow())
-        order = np.argsort(known)
-        # A last entry that nothing exceeds gives every search a place to end.
-        frequent = np.append(known[order], np.iinfo(np.int64).max), np.append(values[order], 0.0)
+        frequent = _broadcast_sorted(terms.where(~is_rare))
+        return_free_memory()
         rare = None if highest_rare is None else terms.where(is_rare).select("expression", "term")
-        return cls(terms.sparkSession.sparkContext.broadcast(frequent), rare)
+        return cls(frequent, rare)
 
     def per_token(self, texts: DataFrame, *keys: str, passes: int = 1) -> DataFrame:
         """For each key, ``mean``: the terms of all tokens and pairs of its ``text``, per token; null without a token.

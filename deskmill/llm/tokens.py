@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from deskmill.llm.batches import in_batches, slices_of
 from deskmill.session import MAX_BROADCAST_BYTES, share
-from deskmill.workers import once_per_worker
+from deskmill.workers import once_per_worker, return_free_memory
 
 # From texts to their ids as unsigned 32-bit numbers, without special tokens or the end id.
 Encode = Callable[[pa.Array], Iterator[bytes]]
@@ -156,7 +156,7 @@ def _pieces(
         for piece, start in enumerate(range(0, len(ids) // _ID_BYTES, capacity)):
             cut = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
             yield doc_id, piece, start, len(cut) // _ID_BYTES, zlib.crc32(cut), cut if keep_ids else None
-    pa.default_memory_pool().release_unused()
+    return_free_memory()
 
 
 def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, keep_ids: bool = True) -> DataFrame:

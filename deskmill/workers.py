@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Hashable
 from types import ModuleType
 from typing import TypeVar
 
+import pyarrow as pa
+
 Loaded = TypeVar("Loaded")
 
 # This package reaches each task as a fresh copy, so its own globals don't last. The interpreter's module table does.
 _SHELF = "_deskmill_worker_shelf"
 
 
+def return_free_memory() -> None:
+    """Give back to the system what Arrow and the C library keep of freed memory, which an idle worker would sit on."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def once_per_worker(slot: str, identity: Hashable, load: Callable[[], Loaded]) -> Loaded:
     """What ``load`` returns, loaded at most once in this process for as long as ``identity`` stays the same.
 
@@ -21,6 +31,7 @@ def once_per_worker(slot: str, identity: Hashable, load: Callable[[], Loaded]) -
     """
     shelf = vars(sys.modules.setdefault(_SHELF, ModuleType(_SHELF)))
     if slot not in shelf or shelf[slot][0] != identity:
-        shelf.pop(slot, None)
+        if shelf.pop(slot, None):
+            return_free_memory()
         shelf[slot] = identity, load()
     return shelf[slot][1]

@@ -3,10 +3,12 @@
 import math
 import random
 import string
+import weakref
 import zlib
 from collections import Counter
 from statistics import fmean
 
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -138,6 +140,15 @@ def test_rare_insults_and_slightly_likelier_words_are_learned(spark, evidence):
     assert outcomes[True, True] >= 108 and outcomes[False, True] <= 24
 
 
+def test_a_worker_forgets_the_words_of_an_earlier_packing_before_it_scores(spark):
+    load, texts = recipe.vocabulary().send(spark), pa.array(["some plain words"])
+    ids, remembered = list(load()(texts)), weakref.ref(load().__self__)
+    assert len(remembered()) >= 3
+    expressions.token_pairs(texts.cast(pa.binary()))
+    assert remembered() is None
+    assert list(load()(texts)) == ids
+
+
 def test_the_curve_pools_bins_that_fall():
     curve = rising_curve([(-3, -1, 0, 10), (0, 0, 6, 10), (1, 2, 2, 10), (3, 3, 10, 10)])
     assert [ratio for ratio, _ in curve[1:-1]] == [-3, -1, 0, 2, 3]
