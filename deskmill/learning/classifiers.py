@@ -8,14 +8,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmill.functions.reuse import reusable
 from deskmill.functions.words import ANY_SCRIPT_WORDS
+from deskmill.learning.logistic import fit_logistic
 from deskmill.operators.keyed import attach_measured
 from deskmill.schemas import TEXT_FIELDS, THREADS
 from deskmill.session import cut_lineage
@@ -24,7 +26,6 @@ from deskmill.sources.tables import read_parquet
 # All words are hashed into this many weights, which every task receives.
 _PRESCREEN_WEIGHTS = 1 << 18
 _PRESCREEN_PENALTY = 0.03
-_UNTIL_CONVERGED = 2**31 - 1
 _SMOOTHING = 0.05
 
 
@@ -43,20 +44,24 @@ def _words_and_title_words() -> Column:
     return F.concat(_ticket_words(), marked)
 
 
+def _regression_model(weights: DenseVector, intercept: float) -> LogisticRegressionModel:
+    """Fitted weights as MLlib's model, which stores and applies them. PySpark has no constructor for it."""
+    kind, uid = "org.apache.spark.ml.classification.LogisticRegressionModel", LogisticRegression().uid
+    return LogisticRegressionModel(LogisticRegressionModel._new_java_obj(kind, uid, weights, intercept))
+
+
 def fit_prescreen(judged: DataFrame) -> PipelineModel:
     """Learn the ``quality_keep`` of tickets by logistic regression. Without both decisions, it is a constant."""
     features = HashingTF(numFeatures=_PRESCREEN_WEIGHTS, binary=True, inputCol="words", outputCol="features")
     labelled = judged.select(_ticket_words().alias("words"), F.col("quality_keep").cast("double").alias("label"))
-    training = cut_lineage(features.transform(labelled).drop("words"))
+    present = F.unwrap_udt(F.col("features"))["indices"].alias("present")
+    training = cut_lineage(features.transform(labelled).select(present, "label"))
     kept_share = training.agg(F.avg("label")).first()[0]
     if kept_share in (None, 0, 1):
         constant = f"double({0.5 if kept_share is None else kept_share})"
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {constant} AS keep_probability FROM __THIS__")])
-    fit = LogisticRegression(regParam=_PRESCREEN_PENALTY, standardization=False, maxIter=_UNTIL_CONVERGED, tol=1e-6)
-    regression = fit.fit(training)
-    # The training summary holds on to the session, which can't be sent to the tasks that apply the model.
-    regression._java_obj.setSummary(judged.sparkSession._jvm.scala.Option.empty())
-    return PipelineModel([features, regression])
+    weights, intercept = fit_logistic(training, _PRESCREEN_WEIGHTS, _PRESCREEN_PENALTY)
+    return PipelineModel([features, _regression_model(DenseVector(weights), intercept)])
 
 
 def with_keep_probability(tickets: DataFrame, prescreen: PipelineModel) -> DataFrame:

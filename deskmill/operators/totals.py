@@ -23,15 +23,17 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (np.load(io.BytesIO(value.as_py())) for batch in batches for value in batch["total"])
 
 
-def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+def sum_over_batches(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], collected: int = _FAN_IN
+) -> np.ndarray:
     """The sum of ``measure`` over all Arrow batches of checkpointed ``rows``.
 
-    Tasks add up their own batches and then each other's sums, level by level, so that only a handful of arrays
-    is ever collected, however many tasks there are.
+    Tasks add up their own batches and then each other's sums, level by level, so that at most ``collected``
+    arrays are ever collected, however many tasks there are.
     """
     parts = rows.rdd.getNumPartitions()
     sums = rows.mapInArrow(lambda batches: _packed_sum(map(measure, batches)), "total binary")
-    while parts > _FAN_IN:
+    while parts > collected:
         parts = math.ceil(parts / _FAN_IN)
         sums = sums.repartition(parts).mapInArrow(lambda batches: _packed_sum(_unpacked(batches)), "total binary")
     return sum(_unpacked(sums.toArrow().to_batches()))

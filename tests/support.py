@@ -153,9 +153,14 @@ def assert_same_rows(actual, expected):
         assert not differing, f"in row {str(left)[:200]}"
 
 
-@contextmanager
 def parquet_rows_read(spark):
     """Gives a list that afterwards holds how many rows the stages of the block read from files."""
+    return stage_total(spark, "inputRecords")
+
+
+@contextmanager
+def stage_total(spark, metric):
+    """Gives a list that afterwards holds the sum of a task metric over the stages of the block."""
     context, group, total = spark.sparkContext, uuid.uuid4().hex, []
     context.setJobGroup(group, "counted")
     try:
@@ -165,4 +170,4 @@ def parquet_rows_read(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    total.append(sum(store.lastStageAttempt(stage).inputRecords() for stage in stages))
+    total.append(sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages))

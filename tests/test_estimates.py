@@ -7,6 +7,8 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from deskmill.learning.classifiers import (
@@ -17,6 +19,7 @@ from deskmill.learning.classifiers import (
     with_predicted_category,
 )
 from deskmill.learning.docs_encoder import learn_encoder
+from deskmill.learning.logistic import fit_logistic
 from deskmill.models.encoders import WordVectorEncoder
 from deskmill.queries import learning
 from deskmill.sources.tables import literal_rows
@@ -24,7 +27,7 @@ from tests.brute import expected, text
 from tests.brute.desk import BruteDesk, flat, grouped
 from tests.brute.text import field
 from tests.made_up import record
-from tests.support import column, rows_of, table
+from tests.support import column, rows_of, stage_total, table
 
 TRAINED_UNTIL = datetime(2026, 1, 22, tzinfo=UTC)
 
@@ -190,6 +193,29 @@ def test_the_stored_prescreen_finds_a_signal_in_rare_words(spark, tmp_path):
     assert min(kept) > max(rejected)
 
 
+def test_words_of_very_different_frequency_do_not_prolong_the_fit_of_the_prescreen(spark):
+    chance = np.random.default_rng(0)
+    titles = (" ".join(f"w{word}" for word in chance.zipf(1.3, 12)) for _ in range(4000))
+    tickets = table(spark, "ticket_records", [record(n, short_description=title) for n, title in enumerate(titles)])
+    keep = F.col("incident_fields.short_description").contains("w3") != (F.col("record_id") % 5 == 0)
+    with stage_total(spark, "resultSize") as collected:
+        fit_prescreen(tickets.coalesce(2).withColumn("quality_keep", keep))
+    assert collected[0] < 50e6
+
+
+def test_the_logistic_fit_finds_the_weights_that_mllib_converges_to(spark):
+    chance = np.random.default_rng(1)
+    marks = chance.random((300, 6)) < [0, 0.02, 0.1, 0.3, 0.5, 0.7]
+    labels = marks @ chance.normal(size=6) + chance.logistic(size=300) > 1
+    rows = ((np.flatnonzero(row), row.astype(float), float(label)) for row, label in zip(marks, labels))
+    examples = literal_rows(spark, rows, "present array<int>, marks array<double>, label double").coalesce(1)
+    regression = LogisticRegression(regParam=0.03, standardization=False, tol=1e-12)
+    wanted = regression.fit(examples.withColumn("features", array_to_vector("marks")))
+    # At least one partition stays empty.
+    weights, intercept = fit_logistic(examples.repartition(3, "label"), 6, 0.03)
+    assert [*weights, intercept] == pytest.approx([*wanted.coefficients, wanted.intercept], abs=1e-4)
+
+
 def test_the_learned_encoder_knows_every_word_of_a_large_vocabulary(spark, tmp_path):
     texts = literal_rows(spark, [(" ".join(f"w{n}x{k}" for k in range(30)),) for n in range(4000)], "text string")
     encoder = learn_encoder(texts, str(tmp_path / "encoder"))
