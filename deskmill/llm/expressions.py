@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.llm.batches import slices_of
-from deskmill.llm.frames import as_bytes, settle, store, with_screen
-from deskmill.operators.keyed import attach
+from deskmill.llm.frames import as_bytes, settle, store
+from deskmill.operators.keyed import attach, with_screen
 from deskmill.workers import once_per_worker, return_free_memory
 
 # Long words are cut, so that inflected forms share their stem and scripts without spaces get tokens too.

@@ -7,13 +7,12 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from deskmill.operators.keyed import attach, fits_broadcast
+from deskmill.operators.keyed import attach, fits_broadcast, with_screen
 from deskmill.session import cut_lineage, prepare, scratch_folder
 from deskmill.sources.tables import read_parquet
 from deskmill.workers import once_per_worker
@@ -22,9 +21,7 @@ from deskmill.workers import once_per_worker
 MAX_BROADCAST_ROWS = 500_000
 MAX_LOOKUP_BYTES = 64 << 20
 
-# A Bloom filter of so many 64-bit words passes about 1 in 500 strangers at a million keys, and 1 in 20 at five million.
-_FILTER_WORDS, _BITS_PER_KEY = 500_000, 3
-# With more keys, it passes so many that it doesn't pay for a second scan.
+# With more keys, the Bloom filter passes so many that it doesn't pay for a second scan.
 _MOST_FILTERED_KEYS = 15_000_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -87,21 +84,6 @@ def join_counted(rows: DataFrame, lookup: DataFrame, count: int, keys: Sequence[
     return attach(rows, lookup, keys, how)
 
 
-def with_screen(rows: DataFrame, lookup: DataFrame, key: str, into: str) -> DataFrame:
-    """Add ``into``: true for all ``rows`` whose ``key`` occurs in ``lookup``, and for few others.
-
-    The key must have the same type in both. The rows aren't shuffled. They meet a Bloom filter, whose size is bounded
-    however large the lookup is.
-    """
-    word, bits = spare_name("word"), spare_name("bits")
-    place, one = F.pmod(F.xxhash64(key), _FILTER_WORDS), F.lit(1).cast("long")
-    probes = (F.call_function("shiftleft", one, F.pmod(F.hash(key, F.lit(turn)), 64)) for turn in range(_BITS_PER_KEY))
-    mask = reduce(Column.bitwiseOR, probes)
-    words = F.broadcast(lookup.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits)))
-    met = rows.join(words, place == F.col(word), "left")
-    return met.withColumn(into, F.col(bits).bitwiseAND(mask).eqNullSafe(mask)).drop(word, bits)
-
-
 def screen(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """The ``rows`` that ``with_screen`` marks."""
     possible = spare_name("possible")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmill.operators.keyed import attach, having_keys_of, newest_per_key, sort_friendly, top_per_key
+from deskmill.operators.keyed import attach, having_keys_of, newest_per_key, sort_friendly, top_per_key, with_screen
 from deskmill.operators.parts import by_hash, in_parts, only_touched
 from deskmill.session import cut_lineage, scratch_folder
 from deskmill.sources.tables import read_parquet
@@ -174,7 +174,10 @@ class _ReplyTable(ChatModel):
 
 
 class _StoredReplies(_ReplyTable):
-    """Replies saved in the order of their paths' hashes, so that a small run reads only the pages that it needs."""
+    """Replies saved in the order of their paths' hashes, so that a small run reads only the pages that it needs.
+
+    A larger run reads them all, but a Bloom filter drops nearly all replies to other tickets before they are shuffled.
+    """
 
     def __init__(self, replies: DataFrame) -> None:
         folder = scratch_folder(replies.sparkSession, "replies")
@@ -183,7 +186,8 @@ class _StoredReplies(_ReplyTable):
         super().__init__(self._stored)
 
     def about(self, tickets: DataFrame) -> ChatModel:
-        return _ReplyTable(self._stored.where(only_touched(tickets, by_hash("source_path")))).about(tickets)
+        touched = self._stored.where(only_touched(tickets, by_hash("source_path")))
+        return _ReplyTable(with_screen(touched, tickets, "source_path", "_possible").where("_possible")).about(tickets)
 
 
 class RecordedModel(_ReplyTable):
