@@ -101,16 +101,22 @@ class Block:
             for ring in np.split(members, _ring_starts(len(members)))
         ]
 
-    def search(self, queries: np.ndarray, probes: int | None = None) -> Matches:
-        """Each query's best vectors by rounded inner product: of all, or of just its ``probes`` nearest cells."""
+    def search(self, queries: np.ndarray, probes: int | None = None, floors: np.ndarray | None = None) -> Matches:
+        """Each query's best vectors by rounded inner product: of all, or of just its ``probes`` nearest cells.
+
+        With ``floors``, a query gets only the matches that score at least as high as its floor.
+        """
         best = np.full((len(queries), self._count), _NO_MATCH)
+        floors = np.full(len(queries), -np.inf) if floors is None else floors
         for strip in strips(len(queries), max(len(self._centres), _MAX_RING_SIZE)):
-            self._improve(best[strip], queries[strip], probes)
+            self._improve(best[strip], queries[strip], probes, floors[strip])
         found = best != _NO_MATCH
         negated_points, vector = np.divmod(-best[found], len(self._vectors))
-        return Matches(np.nonzero(found)[0], vector, -negated_points / _POINTS)
+        query, score = np.nonzero(found)[0], -negated_points / _POINTS
+        enough = score >= floors[query]
+        return Matches(query[enough], vector[enough], score[enough])
 
-    def _improve(self, best: np.ndarray, queries: np.ndarray, probes: int | None) -> None:
+    def _improve(self, best: np.ndarray, queries: np.ndarray, probes: int | None, least: np.ndarray) -> None:
         """Fill ``best`` with merits: integers that order matches by rounded score first and by vector second.
 
         Single precision tells whether a ring can improve on a query's matches; only then is it scored in double.
@@ -122,7 +128,8 @@ class Block:
         nearest = np.zeros(angles.shape, bool)
         np.put_along_axis(nearest, closest_rows(queries, self._centres, probes or 1).T, True, axis=0)
 
-        floor, reach = np.full(len(queries), -np.inf), np.full(len(queries), np.pi, np.float32)
+        floor = least - doubt
+        reach = np.where(floor > 0, _angles(floor / ceiling), np.pi).astype(np.float32)
         # The nearest cells come first, because they set a floor that rules out most of the others.
         for wanted in [nearest] if probes else [nearest, ~nearest]:
             for cell, radius, members in self._rings:
@@ -133,5 +140,6 @@ class Block:
                     points = np.rint(queries[asking].astype(np.float64) @ ring.T.astype(np.float64) * _POINTS)
                     merits = np.hstack([best[asking], points.astype(np.int64) * len(self._vectors) - members])
                     best[asking] = _largest(merits, self._count)
-                    floor[asking] = low = best[asking, -1] / len(self._vectors) / _POINTS - doubt[asking]
+                    last = best[asking, -1] / len(self._vectors) / _POINTS
+                    floor[asking] = low = np.maximum(last, least[asking]) - doubt[asking]
                     reach[asking] = np.where(low > 0, _angles(low / ceiling[asking]), np.pi)

@@ -2,28 +2,30 @@
 
 The vectors are grouped into cells, whose radii are measured once. A query first searches its nearest cell, where its
 k-th best score sets a floor. By the triangle inequality, it then needs only the cells that reach above that floor.
+Where those are few, the queries are copied to them. Where they are many, the cells are swept past the queries instead.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.nearest import SAMPLE_PER_CENTRE, best_possible, nearest_cells, rough_centres
 from deskmill.functions.vectors import strips, to_lists, to_matrix, unit_rows
 from deskmill.operators.keyed import top_per_key
 from deskmill.operators.ordering import draw
+from deskmill.operators.sweeps import sweep_cells
 from deskmill.operators.tiles import search_in_tiles, vector_bytes
 from deskmill.session import MAX_BROADCAST_BYTES, cut_lineage
 from deskmill.sources.tables import literal_rows
 
-# Smaller cells prune more. Where nothing can be pruned, a query is copied this many times for each tile of vectors.
+# Smaller cells prune more, and larger ones are searched faster.
 _CELLS_PER_TILE = 2
 # The radius of a cell without vectors.
 _UNUSED = -1.0
@@ -127,10 +129,28 @@ class CellIndex:
             return self._visit(at_home, top_k)
         first = cut_lineage(self._visit(at_home, top_k))
         floors = first.where(F.col("rank") == top_k).select("query_key", F.col("score").alias("floor"))
-        second = self._visit(cut_lineage(self.cells.promising(at_home.join(floors, "query_key", "left"))), top_k)
-        return top_per_key(first.unionByName(second), ["query_key"], [F.desc("score"), "chunk_id"], top_k)
+        second = self._search_other_cells(cut_lineage(at_home.join(floors, "query_key", "left")), top_k)
+        return top_per_key(first.drop("rank").unionByName(second), ["query_key"], [F.desc("score"), "chunk_id"], top_k)
+
+    def _search_other_cells(self, queries: DataFrame, top_k: int) -> DataFrame:
+        spark, visits, longest = queries.sparkSession, self.cells.promising(queries), self.cells.longest
+        visitors = dict(visits.groupBy("cell").count().collect())
+        # A sweep shuffles each query once, so copies pay only if there are no more of them than that.
+        if sum(visitors.values()) <= queries.count():
+            return self._visit(cut_lineage(visits), top_k).drop("rank")
+        shared = spark.sparkContext.broadcast((self.cells.centres, self.cells.radii))
+
+        def reach(points: np.ndarray, cell: int) -> np.ndarray:
+            centres, radii = shared.value
+            return best_possible(points, centres[[cell]], radii[[cell]], longest).ravel()
+
+        visited = self._sizes(spark, visitors)
+        return sweep_cells(queries, self.members(visited), visited, top_k, self.tile_bytes, reach)
+
+    def _sizes(self, spark: SparkSession, cells: Iterable[int]) -> DataFrame:
+        filled = ((cell, int(self.cells.sizes[cell])) for cell in cells if self.cells.sizes[cell])
+        return literal_rows(spark, filled, "cell int, vector_bytes bigint")
 
     def _visit(self, visits: DataFrame, top_k: int) -> DataFrame:
-        filled = ((cell, size) for cell, size in enumerate(self.cells.sizes.tolist()) if size)
-        sizes = literal_rows(visits.sparkSession, filled, "cell int, vector_bytes bigint")
+        sizes = self._sizes(visits.sparkSession, range(len(self.cells.centres)))
         return search_in_tiles(visits, self.members(visits), top_k, len(self.cells.centres), self.tile_bytes, sizes)

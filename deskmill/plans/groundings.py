@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskmill.operators.retrieval import VectorIndex, ranked_hits
 from deskmill.plans.index import DocsIndex
-from deskmill.plans.saved_cells import SavedIndex, search_entries
+from deskmill.plans.saved_cells import QUOTED, SavedIndex, search_entries
 from deskmill.session import cut_lineage
 from deskmill.settings import DEFAULT_SETTINGS
 from deskmill.sinks.commits import CommitLog
@@ -78,7 +78,7 @@ class Groundings:
         """
         if self.exists():
             self.update()
-        saved = self._index.prepare_search(**self._limits)
+        saved = self._index.prepare_search(**self._limits).without_quotes()
         embedded = self._index.encoder.with_embedding(titles, F.col("short_description"))
         found = saved.with_hits(embedded.select("record_id", "embedding"), self._top_k)
         added = _with_previous_ranks(found.withColumn("earlier", F.slice("hits", 1, 0)))
@@ -90,7 +90,7 @@ class Groundings:
         earlier, notes = self._stored().withColumnRenamed("hits", "earlier"), self._log.notes(self._log.last())
         if notes["encoder"] != (given := self._index.encoder.fingerprint()):
             raise ValueError(f"{self._folder} was made with the encoder {notes['encoder']}, not with {given}.")
-        saved = self._index.prepare_search(**self._limits)
+        saved = self._index.prepare_search(**self._limits).without_quotes()
         if notes == self._notes(saved):
             return RegroundingReport(0, 0)
         if (notes["fit"], notes["top_k"]) == (saved.edition.fit, self._top_k):
@@ -119,7 +119,7 @@ class Groundings:
         cited = earlier.select("record_id", F.explode("earlier.path").alias("path"))
         lost = cited.join(changes.select("path").distinct(), "path").groupBy("record_id")
         marked = earlier.join(lost.agg(F.collect_set("path").alias("lost")), "record_id", "left")
-        changed_chunks = VectorIndex(search_entries(changes).drop("heading", "quote"), **self._limits)
+        changed_chunks = VectorIndex(search_entries(changes).drop(*QUOTED), **self._limits)
 
         surviving = F.filter("earlier", lambda hit: F.isnull("lost") | ~F.array_contains("lost", hit["path"]))
         contenders = F.concat(_bare(surviving), _bare("hits"))

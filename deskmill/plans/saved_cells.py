@@ -32,6 +32,8 @@ _ENTRY = (
     "chunk_id string, path string, position int, text_digest string, heading string, quote string, "
     "embedding array<float>, cell int"
 )
+# What only a prompt needs of an entry, which is most of its size.
+QUOTED = ("heading", "quote")
 _CELL = "cell int, centre array<float>, radius float, vector_bytes bigint"
 
 
@@ -136,25 +138,31 @@ class SavedIndex(VectorIndex):
     """A ``VectorIndex`` on saved cells.
 
     Beyond the broadcast limit, a search reads the vectors of the cells that it visits, and the text of those with hits.
+    Hits carry all that is saved of their entries but the columns ``left_out``.
     """
 
     def __init__(
         self,
         saved: SavedCells,
         edition: Edition,
+        left_out: Collection[str] = (),
         *,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
         tile_bytes: int = TILE_BYTES,
     ) -> None:
-        self._saved, self.edition, self._layout = saved, edition, saved.cells(edition)
-        limits = {"max_broadcast_bytes": max_broadcast_bytes, "tile_bytes": tile_bytes}
+        self._saved, self.edition, self._layout, self._left_out = saved, edition, saved.cells(edition), left_out
+        self._limits = {"max_broadcast_bytes": max_broadcast_bytes, "tile_bytes": tile_bytes}
         centres = self._layout.centres if self._layout.centres.size else None
         # The base class gets only the columns here. The rows are listed if a broadcast ever asks for them.
-        super().__init__(saved.entries(edition, ()).drop("cell"), centres, **limits)
+        super().__init__(saved.entries(edition, ()).drop("cell", *left_out), centres, **self._limits)
+
+    def without_quotes(self) -> SavedIndex:
+        """The same index for a search that only has to tell which chunks it found. Their texts aren't even read."""
+        return SavedIndex(self._saved, self.edition, QUOTED, **self._limits)
 
     @cached_property
     def _chunks(self) -> DataFrame:
-        return self._saved.entries(self.edition).drop("cell")
+        return self._saved.entries(self.edition).drop("cell", *self._left_out)
 
     @cached_property
     def size_bytes(self) -> int:

@@ -17,7 +17,7 @@ from deskmill.operators.tiles import search_in_tiles
 from deskmill.queries.desk import Desk
 from deskmill.sources.tables import literal_rows
 from tests.brute import expected
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, stage_total
 
 
 def clustered(seed, count, dimension=8, spread=0.3):
@@ -50,6 +50,15 @@ def test_skipping_rings_keeps_the_search_exact(size, dimension, spread, count, u
     assert list(zip(*Block(vectors, count).search(queries))) == best_pairs(queries, vectors, count)
 
 
+@pytest.mark.parametrize("spread", [0, 0.3, 5])
+def test_floors_leave_out_lower_scores_and_keep_equal_ones(spread):
+    vectors, queries = clustered(1, 900, spread=spread), np.vstack([clustered(2, 30), -clustered(3, 9)])
+    pairs = best_pairs(queries, vectors, 3)
+    floors = np.array([score for _, _, score in pairs[1::3]])
+    wanted = [(query, vector, score) for query, vector, score in pairs if score >= floors[query]]
+    assert list(zip(*Block(vectors, 3).search(queries, floors=floors))) == wanted
+
+
 def search(spark, queries, vectors, count, probes=None, **options):
     chunks = [(10 * number, f"chunk {number}", vector) for number, vector in enumerate(vectors)] + [(5, "none", None)]
     stored = literal_rows(spark, chunks[::-1], "chunk_id bigint, name string, embedding array<float>")
@@ -86,6 +95,16 @@ def test_clustered_queries_are_shuffled_to_a_small_part_of_the_grid(spark, monke
     assert sum(visits) < len(queries) * vector_blocks / 10
 
 
+def test_queries_that_need_every_cell_are_not_copied_for_each(spark):
+    points = unit_rows(np.random.default_rng(2).normal(size=(1100, 32))).astype(np.float32)
+    queries, vectors = points[:300], np.vstack([points[300:], points[300:500]])
+    with stage_total(spark, "shuffleWriteRecords") as shuffled:
+        found = search(spark, queries, vectors, 3, max_broadcast_bytes=0, tile_bytes=vectors.nbytes // 20)
+    pairs = [(row["query"], row["chunk_id"] // 10, row["score"]) for row in found]
+    assert sorted(pairs) == sorted(best_pairs(queries, vectors, 3))
+    assert shuffled[0] < 25 * (len(queries) + len(vectors))
+
+
 def test_both_ways_agree_when_only_some_cells_are_visited(spark):
     queries, vectors = clustered(4, 60), clustered(5, 150)
     cells = {"centres": vectors[:12].astype(float), "probes": 2}
