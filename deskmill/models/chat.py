suggest_answers_for_open_tickets: read only a week's own replies

Symptom: Catching up on a backlog read all saved replies twice for every week, so the cost grew with weeks times replies.
Evidence: On 80,000 tickets in five weeks, ten scans of the replies made 2.94 of the 4.53 million rows read, and each week's tickets were scanned four times.
Fix: Match the log with the backlog and the queue once, and save the replies by stage and week, so that a merge opens only its own folders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1063 -> 995 s, shuffle 3.39 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 2.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 176 -> 210 MB; at 6 GB of input CPU 3439 -> 3035 s, shuffle 21.84 -> 17.56 GB, spill 0.00 -> 0.00 GB, read 43.12 -> 12.99 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 604 -> 339 MB; with hot keys, at 1 GB of input CPU 1176 -> 1026 s, shuffle 2.86 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 1.96 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -11,14 +11,14 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence, S
 from functools import partial
 from pathlib import PurePath
 from types import CodeType, FunctionType, MethodType, ModuleType
-from typing import TypedDict
+from typing import NamedTuple, TypedDict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmill.operators.keyed import attach, having_keys_of, newest_per_key, sort_friendly, top_per_key, with_screen
-from deskmill.operators.parts import by_hash, in_parts, only_touched
+from deskmill.operators.parts import PART, by_hash, in_parts, only_touched
 from deskmill.session import cut_lineage, scratch_folder
 from deskmill.sources.tables import read_parquet
 from deskmill.workers import once_per_worker
@@ -42,6 +42,13 @@ class Request(TypedDict):
 Generate = Callable[[Sequence[Request]], Sequence[str | None]]
 
 
+class Backlog(NamedTuple):
+    """All ``tickets`` that a series of runs will ask about, and the ``run`` of each: a whole number, never null."""
+
+    tickets: DataFrame
+    run: Column
+
+
 class ChatModel(ABC):
     """Anything that can answer a request for each ticket."""
 
@@ -71,8 +78,11 @@ class ChatModel(ABC):
         """This model for a run that will ask about these tickets only, which are few among all."""
         return self
 
-    def for_many_runs(self, *stages: str) -> ChatModel:
-        """This model, with any work done up front that each run through these stages would repeat."""
+    def for_many_runs(self, *stages: str, backlog: Backlog | None = None) -> ChatModel:
+        """This model, with any work done up front that each run through these stages would repeat.
+
+        With a ``backlog``, it may be asked only about those tickets, in rows that have the columns to tell their run.
+        """
         return self
 
 
@@ -169,8 +179,16 @@ class _ReplyTable(ChatModel):
     def about(self, tickets: DataFrame) -> ChatModel:
         return _ReplyTable(having_keys_of(self._replies, tickets, ["source_path"]))
 
-    def for_many_runs(self, *stages: str) -> ChatModel:
-        return _StoredReplies(self._replies.where(F.col("stage").isin(*stages)))
+    def for_many_runs(self, *stages: str, backlog: Backlog | None = None) -> ChatModel:
+        return _StoredReplies(self._at(stages))
+
+    def _at(self, stages: Sequence[str]) -> DataFrame:
+        return self._replies.where(F.col("stage").isin(*stages))
+
+
+def _screened(replies: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The replies to the tickets and few others, found without a shuffle."""
+    return with_screen(replies, tickets, "source_path", "_possible").where("_possible")
 
 
 class _StoredReplies(_ReplyTable):
@@ -187,7 +205,26 @@ class _StoredReplies(_ReplyTable):
 
     def about(self, tickets: DataFrame) -> ChatModel:
         touched = self._stored.where(only_touched(tickets, by_hash("source_path")))
-        return _ReplyTable(with_screen(touched, tickets, "source_path", "_possible").where("_possible")).about(tickets)
+        return _ReplyTable(_screened(touched, tickets)).about(tickets)
+
+
+class _RepliesByRun(_ReplyTable):
+    """Replies saved in a folder for each stage and ``run`` that needs them, so that a run reads only its own."""
+
+    def __init__(self, stored: DataFrame, run: Column) -> None:
+        super().__init__(stored)
+        self._stored, self._run = stored, run
+
+    def answer(self, rows: DataFrame, stage: str, request: Column, where: Column | None = None) -> DataFrame:
+        asked = rows.withColumn(PART, self._run if where is None else F.when(where, self._run))
+        answered = attach(asked, self._stored.where(F.col("stage") == stage).drop("stage"), ["source_path", PART])
+        return answered.drop(PART).withColumn("replied", F.isnotnull("reply_id"))
+
+    def about(self, tickets: DataFrame) -> ChatModel:
+        return _RepliesByRun(self._stored.where(only_touched(tickets, self._run)), self._run)
+
+    def for_many_runs(self, *stages: str, backlog: Backlog | None = None) -> ChatModel:
+        return self
 
 
 class RecordedModel(_ReplyTable):
@@ -203,6 +240,17 @@ class RecordedModel(_ReplyTable):
     def about(self, tickets: DataFrame) -> ChatModel:
         return RecordedModel(having_keys_of(self._log, tickets, ["source_path"]))
 
+    def for_many_runs(self, *stages: str, backlog: Backlog | None = None) -> ChatModel:
+        if backlog is None:
+            return super().for_many_runs(*stages)
+        spark, folder = self._log.sparkSession, scratch_folder(self._log.sparkSession, "replies")
+        asked = cut_lineage(backlog.tickets.select("source_path", backlog.run.alias(PART)))
+        latest = RecordedModel(_screened(self._log, asked))._at(stages)
+        by_run = having_keys_of(latest, asked, ["source_path"], per=[PART])
+        # Without the rebalance, every task would write a small file for every run.
+        by_run.hint("rebalance", "stage", PART).write.partitionBy("stage", PART).parquet(folder)
+        return _RepliesByRun(read_parquet(spark, folder, by_run.schema.toDDL()), backlog.run)
+
     def attempts(self, stage: str, count: int) -> list[ChatModel]:
         calls = self._log.where(F.col("stage") == stage).distinct()
         earliest = cut_lineage(top_per_key(calls, ["source_path"], CALL_ORDER, count))
@@ -226,8 +274,8 @@ class GrowingLog(ChatModel):
     def about(self, tickets: DataFrame) -> ChatModel:
         return GrowingLog(self._replay.about(tickets))
 
-    def for_many_runs(self, *stages: str) -> ChatModel:
-        return GrowingLog(self._replay.for_many_runs(*stages))
+    def for_many_runs(self, *stages: str, backlog: Backlog | None = None) -> ChatModel:
+        return GrowingLog(self._replay.for_many_runs(*stages, backlog=backlog))
 
 
 class OfflineModel(ChatModel):

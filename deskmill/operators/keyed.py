@@ -83,7 +83,11 @@ def with_screen(rows: DataFrame, lookup: DataFrame, key: str, into: str) -> Data
     return met.withColumn(into, F.col(bits).bitwiseAND(mask).eqNullSafe(mask)).drop(word, bits)
 
 
-def having_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``. Both may have hot keys."""
+def having_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. Both may have hot keys.
+
+    With ``per``, a row comes once for each value of those columns that its key has in ``others``, and carries it.
+    """
+    how = "inner" if per else "left_semi"
     # With the digest of attach, the result would look partitioned for it already, and its hot keys would stay whole.
-    return _join_from_shuffles(rows, others.select(*keys).distinct(), keys, "left_semi", F.xxhash64)
+    return _join_from_shuffles(rows, others.select(*keys, *per).distinct(), keys, how, F.xxhash64)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.times import utc_midnight, utc_monday
-from deskmill.models.chat import ChatModel
+from deskmill.models.chat import Backlog, ChatModel
 from deskmill.models.prompts import GATE, QA
 from deskmill.operators.grounding import Documentation
 from deskmill.operators.keyed import newest_per_key
@@ -62,7 +62,9 @@ class CurrentDataset:
 
     def merge_by_week(self, tickets: DataFrame, model: ChatModel) -> None:
         """Catch up on a backlog with one merge per week of ``loaded_at``, oldest first."""
-        model = model.for_many_runs(GATE, QA)
+        self.queue.complete_stopped_run(model)
+        week = F.coalesce(F.unix_date(utc_monday("loaded_at")), F.lit(0))
+        model = model.for_many_runs(GATE, QA, backlog=Backlog(self.queue.to_ask(tickets), week))
         for (monday,) in sorted(tickets.select(utc_monday("loaded_at")).distinct().collect()):
             start, end = utc_midnight(monday), utc_midnight(monday, days_later=7)
             self.merge(tickets.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), model)

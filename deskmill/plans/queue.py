@@ -192,8 +192,13 @@ class RequestQueue:
     def narrowed(self, model: ChatModel, tickets: DataFrame) -> ChatModel:
         """``model.about`` the tickets and all that is queued or was left by a stopped run."""
         self.complete_stopped_run(model)
-        paths = tickets.select("source_path")
-        return model.about(paths.union(self.waiting().select("source_path")) if self.latest().queued else paths)
+        return model.about(self.to_ask(tickets))
+
+    def to_ask(self, tickets: DataFrame) -> DataFrame:
+        """The ``source_path`` and ``loaded_at`` of the tickets and of all that is queued."""
+        columns = "source_path string, loaded_at timestamp"
+        new = _as(tickets, columns)
+        return new.union(_as(self.waiting(), columns)) if self.latest().queued else new
 
     def _new_requests(self, tickets: DataFrame, model: ChatModel) -> DataFrame:
         needs_context = model.reads_requests or model.may_answer_later or self._docs

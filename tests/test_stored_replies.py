@@ -1,9 +1,26 @@
-"""Replaying one log of replies over many runs. The log is made up."""
+"""Replaying one log of replies over many runs. The log and the tickets are made up."""
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
-from deskmill.models.chat import RecordedModel
-from tests.support import stage_total
+from deskmill.models.chat import GrowingLog, OfflineModel, RecordedModel
+from deskmill.plans.current_dataset import CurrentDataset
+from tests.made_up import call, moment, record, verdict
+from tests.support import column, parquet_rows_read, stage_total, table
+
+
+def tickets_of(spark, *described):
+    """Ticket records from (number, source_path, sys_id, day of arrival)."""
+    rows = ((n, path, day and moment(day), *record(n, sys_id=identity)[3:]) for n, path, identity, day in described)
+    return table(spark, "ticket_records", rows)
+
+
+def accepting(number, path, question):
+    """The two calls by which a ticket is accepted."""
+    answer = json.dumps({"question": question, "answer": "So."})
+    return [call(2 * number, path, "gate", verdict(90)), call(2 * number + 1, path, "qa", answer)]
 
 
 def test_a_run_shuffles_only_the_replies_to_its_own_tickets(spark, configure):
@@ -17,3 +34,41 @@ def test_a_run_shuffles_only_the_replies_to_its_own_tickets(spark, configure):
         answers = model.about(tickets).answer(tickets, "gate", F.lit(None)).select("id", "generated_text").collect()
     assert sorted(answers) == [(n, f"TICKET {n}" if 0 < n < 50_000 else None) for n in range(0, 51_000, 50)]
     assert shuffled[0] < 10 * len(answers)
+
+
+def test_weekly_merges_read_the_log_once_and_then_only_their_own_replies(spark, tmp_path):
+    calls = [row for n in range(10_000) for row in accepting(n, f"t{n}", f"q{n}")]
+    table(spark, "model_replies", calls).write.parquet(str(tmp_path / "log"))
+    model = RecordedModel(spark.read.parquet(str(tmp_path / "log")))
+    tickets = tickets_of(spark, *((n, f"t{n}", f"id{n}", 1 + n % 2 * 7) for n in range(1200)))
+    dataset = CurrentDataset(spark, str(tmp_path / "dataset"))
+    with parquet_rows_read(spark) as read:
+        dataset.merge_by_week(tickets, model)
+    assert column(dataset.read(), "qa_question") == sorted(f"q{n}" for n in range(1200))
+    assert read[0] < 1.5 * len(calls)
+
+
+@pytest.mark.parametrize("max_requests", [None, 3])
+def test_weekly_merges_answer_queued_requests_and_repeated_or_missing_paths(spark, tmp_path, max_requests):
+    replies = enumerate([("queued", "q"), ("again", "old"), ("again", "new"), (None, "nobody's")])
+    calls = [row for n, reply in replies for row in accepting(n, *reply)] + [call(9, "mute", "gate", None)]
+    dataset = CurrentDataset(spark, str(tmp_path), max_requests=max_requests)
+    dataset.merge(tickets_of(spark, (0, "queued", "a", None)), OfflineModel())
+    first_week = (1, "mute", "b", 1), (2, None, "c", 1), (3, "again", "d", 1), (3, "again", "d", 1)
+    tickets = tickets_of(spark, *first_week, (4, "again", "e", 8))
+    dataset.merge_by_week(tickets, GrowingLog(RecordedModel(table(spark, "model_replies", calls * 2))))
+    assert sorted(dataset.statuses().select("sys_id", "status", "published_question").collect()) == [
+        ("a", "accepted", "q"),
+        ("b", "pending_gate", None),
+        ("c", "pending_gate", None),
+        ("d", "accepted", "new"),
+        ("e", "accepted", "new"),
+    ]
+
+
+def test_weekly_merges_take_an_empty_backlog_and_an_empty_log(spark, tmp_path):
+    dataset, model = CurrentDataset(spark, str(tmp_path)), RecordedModel(table(spark, "model_replies", []))
+    dataset.merge_by_week(tickets_of(spark), model)
+    assert not dataset.exists()
+    dataset.merge_by_week(tickets_of(spark, (1, "t1", "a", 1)), model)
+    assert column(dataset.statuses(), "status") == ["gate_rejected"]
