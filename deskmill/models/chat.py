stream_qa_dataset: stop rescanning replies, tickets and results

Symptom: Every batch scanned all saved replies twice, its own tickets four times and its results three times.
Evidence: On 80,000 tickets in three batches, six scans of the replies made 1.76 of the 2.79 million rows read, as each model stage also read the other's replies.
Fix: Save the replies in a folder per stage, take a batch's paths once for all three lookups, and count statuses while the results are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 866 s, shuffle 3.00 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 2.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2616 -> 2259 s, shuffle 19.82 -> 19.82 GB, spill 0.00 -> 0.00 GB, read 30.91 -> 17.69 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 862 -> 730 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 2.63 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -192,20 +192,24 @@ def _screened(replies: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 class _StoredReplies(_ReplyTable):
-    """Replies saved in the order of their paths' hashes, so that a small run reads only the pages that it needs.
+    """Replies saved by stage in the order of their paths' hashes, so that a small run reads only the pages it needs.
 
-    A larger run reads them all, but a Bloom filter drops nearly all replies to other tickets before they are shuffled.
+    A larger run reads each once, but a Bloom filter drops nearly all replies to other tickets before they are shuffled.
     """
 
     def __init__(self, replies: DataFrame) -> None:
         folder = scratch_folder(replies.sparkSession, "replies")
-        in_parts(replies, by_hash("source_path"), together=True).write.parquet(folder)
-        self._stored = read_parquet(replies.sparkSession, folder)
+        # Unless the rows are sorted by stage first, the writer sorts them by stage alone.
+        ordered = in_parts(replies, by_hash("source_path"), together=True).sortWithinPartitions("stage", PART)
+        ordered.write.partitionBy("stage").parquet(folder)
+        self._stored = read_parquet(replies.sparkSession, folder, ordered.schema.toDDL())
         super().__init__(self._stored)
 
     def about(self, tickets: DataFrame) -> ChatModel:
-        touched = self._stored.where(only_touched(tickets, by_hash("source_path")))
-        return _ReplyTable(_screened(touched, tickets)).about(tickets)
+        # The paths are needed three times, and each scan of a stream's batch reads all its columns.
+        paths = cut_lineage(tickets.select("source_path"))
+        touched = self._stored.where(only_touched(paths, by_hash("source_path")))
+        return _ReplyTable(_screened(touched, paths)).about(paths)
 
 
 class _RepliesByRun(_ReplyTable):

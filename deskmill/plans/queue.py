@@ -17,7 +17,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,7 @@ LOG = logging.getLogger(__name__)
 PENDING_GATE, PENDING_QA = PENDING = ("pending_gate", "pending_qa")
 ARRIVAL_ORDER = ("loaded_at", "record_id")
 
+_STATUSES = ("accepted", "gate_rejected", "qa_failed", *PENDING)
 _REQUEST = (
     f"record_id bigint, loaded_at timestamp, {', '.join(f'{name} string' for name in FLAT_COLUMNS)}, "
     "ticket_context string, quality_score int, quality_keep boolean, quality_reason string, quality_raw string, "
@@ -83,8 +84,13 @@ def _is_due(waited: Column, backoff_after: int | None) -> Column:
     return (waited < backoff_after) | has_doubled
 
 
-def _count_statuses(rows: DataFrame) -> dict[str, int]:
-    return dict(rows.groupBy("status").count().collect())
+def _count_statuses(rows: DataFrame, write: Callable[[DataFrame], None] | None = None) -> dict[str, int]:
+    """How many rows have each status. With ``write``, they are written by it and counted on the way."""
+    if write is None:
+        return dict(rows.groupBy("status").count().collect())
+    seen = Observation()
+    write(rows.observe(seen, *(F.count_if(F.col("status") == status).alias(status) for status in _STATUSES)))
+    return seen.get
 
 
 def _may_stay_spread(notes: dict, latest: RunReport) -> bool:
@@ -159,7 +165,7 @@ class RequestQueue:
             gated = self._gated.read([number])
             self._save_results(gated, model.about(gated), number, self._gated.notes(number))
         if number == self._results.last():
-            self._finish(number)
+            self._finish(number, _count_statuses(self._results.read([number])))
 
     def run(self, model: ChatModel, tickets: DataFrame | None = None, *, batch: int | None = None) -> RunReport:
         """Ask about the queued records and the new ``tickets``, and publish those that get their answers.
@@ -186,8 +192,8 @@ class RequestQueue:
         if model.reads_requests:
             self._gated.append(gated, number, notes)
             gated = self._gated.read([number])
-        self._save_results(gated, model, number, notes)
-        return self._finish(number)
+        counts = self._save_results(gated, model, number, notes)
+        return self._finish(number, counts)
 
     def narrowed(self, model: ChatModel, tickets: DataFrame) -> ChatModel:
         """``model.about`` the tickets and all that is queued or was left by a stopped run."""
@@ -245,7 +251,8 @@ class RequestQueue:
         status = status.when(answers["quality_keep"], PENDING_QA).otherwise("gate_rejected")
         return _as(scored.withColumns(answers | {"status": status, "runs": F.col("runs") + 1}), _REQUEST)
 
-    def _save_results(self, gated: DataFrame, model: ChatModel, number: int, notes: dict) -> None:
+    def _save_results(self, gated: DataFrame, model: ChatModel, number: int, notes: dict) -> dict[str, int]:
+        """Save the results of a run that has none yet, and return their counts by status."""
         status = F.col("status")
         asked = (status == PENDING_QA) & F.col("asked_in").eqNullSafe(number)
         facts = {
@@ -254,11 +261,11 @@ class RequestQueue:
         }
         results = with_qa(gated, model, self._settings, self._docs, where=asked).withColumns(facts)
         needed_again = F.when(status.isin(*PENDING), F.col("ticket_context"))
-        self._results.append(_as(results.withColumn("ticket_context", needed_again), _RESULT), number, notes)
+        saved = _as(results.withColumn("ticket_context", needed_again), _RESULT)
+        return _count_statuses(saved, lambda rows: self._results.append(rows, number, notes))
 
-    def _finish(self, number: int) -> RunReport:
+    def _finish(self, number: int, counts: dict[str, int]) -> RunReport:
         results, notes = self._results.read([number]), self._results.notes(number)
-        counts = _count_statuses(results)
         notes["saved"] = notes.get("saved", 0) + sum(counts.values())
         if "oldest" in notes:
             counts |= _count_statuses(self._waiting_after(number))

@@ -1,12 +1,14 @@
 """Replaying one log of replies over many runs. The log and the tickets are made up."""
 
 import json
+from dataclasses import astuple
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskmill.models.chat import GrowingLog, OfflineModel, RecordedModel
 from deskmill.plans.current_dataset import CurrentDataset
+from deskmill.streaming.dataset import appending_queue
 from tests.made_up import call, moment, record, verdict
 from tests.support import column, parquet_rows_read, stage_total, table
 
@@ -72,3 +74,23 @@ def test_weekly_merges_take_an_empty_backlog_and_an_empty_log(spark, tmp_path):
     assert not dataset.exists()
     dataset.merge_by_week(tickets_of(spark, (1, "t1", "a", 1)), model)
     assert column(dataset.statuses(), "status") == ["gate_rejected"]
+
+
+def test_a_batch_reads_each_reply_once_and_its_tickets_and_results_twice(spark, tmp_path):
+    calls = [row for n in range(1000) for row in accepting(n, f"t{n}", f"q{n}")]
+    model = RecordedModel(table(spark, "model_replies", calls)).for_many_runs("gate", "qa")
+    tickets_of(spark, *((n, f"t{n}", f"id{n}", 1) for n in range(600))).write.parquet(str(tmp_path / "in"))
+    batch, queue = spark.read.parquet(str(tmp_path / "in")), appending_queue(spark, str(tmp_path / "out"))
+    with parquet_rows_read(spark) as read:
+        assert queue.run(queue.narrowed(model, batch), batch).accepted == 600
+    assert read[0] <= len(calls) + 4 * 600
+
+
+def test_batches_count_repeated_records_missing_paths_and_no_rows_at_all(spark, tmp_path):
+    calls = [*accepting(1, "t1", "q"), *accepting(2, None, "nobody's"), call(9, "t3", "gate", verdict(90))]
+    odd = tickets_of(spark, (1, "t1", "a", 1), (1, "t1", "a", 1), (2, None, None, 1), (3, "t3", "c", 1))
+    queue = appending_queue(spark, str(tmp_path))
+    for log, batch in ((calls * 2, odd), (calls, tickets_of(spark)), ([], odd)):
+        model = RecordedModel(table(spark, "model_replies", log)).for_many_runs("gate", "qa")
+        queue.run(queue.narrowed(model, batch), batch)
+    assert [astuple(report)[3:6] for report in queue.history()] == [(2, 1, 1), (0, 0, 0), (0, 4, 0)]
