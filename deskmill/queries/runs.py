drain_pending_requests: save and reread only the tickets' own replies

Symptom: The latest replies to all paths in the log were saved, and both runs that ask the model read them all again.
Evidence: On 80,000 tickets, four scans of the saved replies made 587,922 of the 1,705,604 rows read, and the latest replies were picked twice, once only to sample ranges.
Fix: Match the log with the tickets once and save the replies by stage and run, so that the first run opens only its own folders and the drain shuffles no replies to unknown paths; stuck_requests shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 875 -> 849 s, shuffle 4.24 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.97 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 220 -> 220 MB; at 6 GB of input CPU 2586 -> 2328 s, shuffle 27.88 -> 22.64 GB, spill 0.00 -> 0.00 GB, read 22.13 -> 11.81 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 604 -> 478 MB; with hot keys, at 1 GB of input CPU 876 -> 865 s, shuffle 4.02 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.96 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 223 -> 223 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmill.functions.times import utc_midnight
-from deskmill.models.chat import GrowingLog, OfflineModel
+from deskmill.models.chat import Backlog, GrowingLog, OfflineModel
 from deskmill.models.prompts import GATE, QA
 from deskmill.operators.records import record_tickets
 from deskmill.operators.synthesis import accepted_rows, rejected_rows, with_qa
@@ -153,7 +153,8 @@ def _through_outage(desk: Desk, down_from: date) -> Iterator[CurrentDataset]:
     The first two bring the tickets loaded by then. The third has only what it finds in the stored queue.
     """
     folder, early = desk.scratch("dataset"), F.col("loaded_at") < utc_midnight(down_from)
-    model = GrowingLog(desk.model).for_many_runs(GATE, QA)
+    backlog = Backlog(desk.tickets, run=F.when(early, 1).otherwise(2))
+    model = GrowingLog(desk.model).for_many_runs(GATE, QA, backlog=backlog)
     for run in (
         lambda dataset: dataset.merge(desk.tickets.where(early), model),
         lambda dataset: dataset.merge(desk.tickets.where(~early), OfflineModel()),

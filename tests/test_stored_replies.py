@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from deskmill.models.chat import GrowingLog, OfflineModel, RecordedModel
 from deskmill.plans.current_dataset import CurrentDataset
+from deskmill.queries.runs import drain_pending_requests
 from deskmill.streaming.dataset import appending_queue
 from tests.made_up import call, moment, record, verdict
 from tests.support import column, parquet_rows_read, stage_total, table
@@ -94,3 +95,42 @@ def test_batches_count_repeated_records_missing_paths_and_no_rows_at_all(spark,
         model = RecordedModel(table(spark, "model_replies", log)).for_many_runs("gate", "qa")
         queue.run(queue.narrowed(model, batch), batch)
     assert [astuple(report)[3:6] for report in queue.history()] == [(2, 1, 1), (0, 0, 0), (0, 4, 0)]
+
+
+def states_through_outage(spark, folder, tickets, calls):
+    """Each ticket's status and question after each run of an outage from day 15, and how many rows the runs read."""
+    tickets.write.parquet(str(folder / "ticket_records.parquet"))
+    table(spark, "model_replies", calls).write.parquet(str(folder / "model_replies.parquet"))
+    with parquet_rows_read(spark) as read:
+        states = drain_pending_requests(spark, str(folder))
+    return sorted(states.select("run", "sys_id", "status", "published_question").collect()), read[0]
+
+
+def test_runs_through_an_outage_read_the_replies_to_other_tickets_only_once(spark, tmp_path):
+    calls = [row for n in range(2000) for row in accepting(n, f"t{n}", f"q{n}")]
+    tickets = tickets_of(spark, (1, "t1", "a", 1), (2, "t2", "b", 20))
+    states, read = states_through_outage(spark, tmp_path, tickets, calls)
+    assert states[-2:] == [(3, "a", "accepted", "q1"), (3, "b", "accepted", "q2")]
+    assert read < 1.5 * len(calls)
+
+
+def test_runs_through_an_outage_take_repeated_records_and_missing_paths_times_or_texts(spark, tmp_path):
+    replies = enumerate([("again", "old"), ("again", "new"), (None, "nobody's"), ("undated", "q")])
+    calls = [row for n, reply in replies for row in accepting(n, *reply)] + [call(9, "mute", "gate", None)]
+    early = (1, "again", "a", 1), (1, "again", "a", 1), (2, "mute", "b", 1)
+    tickets = tickets_of(spark, *early, (3, "again", "c", 15), (4, None, "d", 20), (5, "undated", "e", None))
+    states, _ = states_through_outage(spark, tmp_path, tickets, calls * 2)
+    assert [state for state in states if state.sys_id > "b"] == [
+        (2, "c", "pending_gate", None),
+        (2, "d", "pending_gate", None),
+        (3, "c", "accepted", "new"),
+        (3, "d", "pending_gate", None),
+    ]
+    unchanged = ("a", "accepted", "new"), ("b", "pending_gate", None)
+    assert [state for state in states if state.sys_id <= "b"] == [(n, *row) for n in (1, 2, 3) for row in unchanged]
+
+
+def test_runs_through_an_outage_take_no_tickets_and_an_empty_log(spark, tmp_path):
+    assert states_through_outage(spark, tmp_path / "idle", tickets_of(spark), accepting(1, "t1", "q"))[0] == []
+    states, _ = states_through_outage(spark, tmp_path / "mute", tickets_of(spark, (1, "t1", "a", 20)), [])
+    assert states == [(2, "a", "pending_gate", None), (3, "a", "pending_gate", None)]
